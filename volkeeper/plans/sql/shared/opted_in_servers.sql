@@ -1,0 +1 @@
+SELECT * FROM cloud_servers WHERE lower(metadata['backup']) = 'true'
