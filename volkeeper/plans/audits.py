@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from volkeeper.operators import audits, calls, history, planning
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
-from volkeeper.sources.tables import Tables
+from volkeeper.sources.fleet import Tables
 
 
 def backup_method(

@@ -23,8 +23,8 @@ from volkeeper.schemas import (
     RUNNING,
 )
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
-from volkeeper.sources.store import Change, Store, begin_job
-from volkeeper.sources.tables import Tables
+from volkeeper.sources.fleet import Tables, begin_job
+from volkeeper.sources.store import Change, Store
 
 _IS_PLANNED = f"backup_status = {PLANNED}"
 _IS_CLAIMED = f"backup_status = {CLAIMED}"

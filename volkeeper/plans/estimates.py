@@ -11,8 +11,7 @@ from volkeeper.functions.times import sql_instant
 from volkeeper.operators import calls, learning, permission, sketches
 from volkeeper.session import checkpointed, new_folder
 from volkeeper.settings import DEFAULT_NOW
-from volkeeper.sources.store import begin_job
-from volkeeper.sources.tables import Tables
+from volkeeper.sources.fleet import Tables, begin_job
 
 # Models learn from what was known this long ago and predict the backups started since.
 HELD_OUT = timedelta(days=1)

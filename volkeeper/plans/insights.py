@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from volkeeper.functions.times import DAY
 from volkeeper.operators import calls, history, lineage
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
-from volkeeper.sources.tables import Tables
+from volkeeper.sources.fleet import Tables
 
 
 def protection_coverage(

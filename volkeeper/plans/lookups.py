@@ -15,8 +15,7 @@ from volkeeper.operators import listing, permission, requests
 from volkeeper.operators.keyed import stacked
 from volkeeper.schemas import FAILED, HISTORY, NO_BACKUP, QUEUE, REPORT_TIMES, RUNNING
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
-from volkeeper.sources.store import begin_job
-from volkeeper.sources.tables import Tables
+from volkeeper.sources.fleet import Tables, begin_job
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,8 @@ from volkeeper.operators import reports
 from volkeeper.operators.keyed import stacked
 from volkeeper.schemas import IS_FINISHED, QUEUE, REPORT_PAGES, REPORT_RECEIVERS, REPORT_TIMES
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
-from volkeeper.sources.store import Change, begin_job
-from volkeeper.sources.tables import Tables
+from volkeeper.sources.fleet import Tables, begin_job
+from volkeeper.sources.store import Change
 
 # One example of each way to deliver reports: log, fixed list, domain and members.
 DELIVERY_EXAMPLES = (

@@ -13,8 +13,7 @@ from volkeeper.operators import forecast, retention
 from volkeeper.operators.keyed import stacked
 from volkeeper.schemas import CLOUD_DELETES, HISTORY
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
-from volkeeper.sources.store import begin_job
-from volkeeper.sources.tables import Tables
+from volkeeper.sources.fleet import Tables, begin_job
 
 _TO_REQUEST = "action = 'request_delete'"
 _STAYS_RECORDED = "action <> 'delete_row'"

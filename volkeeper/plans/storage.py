@@ -25,8 +25,9 @@ from volkeeper.schemas import (
 from volkeeper.session import run_together
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources import landing, revisions
-from volkeeper.sources.store import Change, Store, begin_job
-from volkeeper.sources.tables import Tables, file_name
+from volkeeper.sources.fleet import Tables, begin_job
+from volkeeper.sources.store import Change, Store
+from volkeeper.sources.tables import file_name
 
 
 def load_inventory(

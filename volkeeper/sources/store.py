@@ -28,11 +28,11 @@ from volkeeper.operators.keyed import last_per
 from volkeeper.schemas import COLUMNS, SERVICE_TABLES, ddl
 from volkeeper.session import new_folder, run_together
 from volkeeper.sources.files import Folder
-from volkeeper.sources.tables import Tables, conformed, empty_table, file_name
+from volkeeper.sources.tables import conformed, empty_table, file_name
 
-# A table with this many folders of upserts is rewritten as one.
-MAX_PATCHES = 32
-_PATCH_VERSION = "_version"
+# Once a table has gathered this many folders of appends or of upserts, they are merged.
+MAX_FOLDERS = 32
+_PATCH_NUMBER = "_patch"
 
 
 class ConcurrentCommit(RuntimeError):
@@ -71,8 +71,8 @@ class Version:
 class Store:
     """The versions in one folder.
 
-    With a ``seed_dir``, a store without versions starts from the service tables that lie there.
-    They are referred to in place, not copied.
+    With a ``seed_dir``, a store without versions starts from the service tables that lie there,
+    plain or in a store of their own. They are referred to in place, not copied.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, seed_dir: str | None = None):
@@ -99,9 +99,13 @@ class Store:
             return self.version(count - 1)
         start = Version(-1)
         if self._seed_dir:
-            seed = Folder(self.spark, self._seed_dir)
+            seed = Store(self.spark, self._seed_dir)
+            stored = seed.latest().tables
             for name in SERVICE_TABLES:
-                start.tables[name] = StoredTable(COLUMNS[name], [seed.path(file_name(name))])
+                table = stored.get(name) or StoredTable(COLUMNS[name], [file_name(name)])
+                table.parts = [seed.folder.path(part) for part in table.parts]
+                table.patches = [seed.folder.path(patch) for patch in table.patches]
+                start.tables[name] = table
         return start
 
     def read(self, name: str, version: Version | None = None) -> DataFrame:
@@ -112,8 +116,8 @@ class Store:
         rows = self.read_folders(table.parts, table.columns)
         if not table.patches:
             return rows
-        patches = self.read_folders(table.patches, table.columns | {_PATCH_VERSION: "int"})
-        newest = last_per(patches, table.key, _PATCH_VERSION).drop(_PATCH_VERSION)
+        patches = self.read_folders(table.patches, table.columns | {_PATCH_NUMBER: "int"})
+        newest = last_per(patches, table.key, _PATCH_NUMBER).drop(_PATCH_NUMBER)
         unpatched = rows.join(patches.select(table.key), table.key, "anti")
         return unpatched.unionByName(newest).select(*table.columns)
 
@@ -198,21 +202,26 @@ class Change:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table without rewriting those it has."""
-        if name in self.version.tables:
-            self.version.tables[name].parts.append(self._folder_for(name, rows))
-        else:
+        table = self.version.tables.get(name)
+        if table is None:
             self.replace(name, rows)
+            return
+        if len(table.parts) > MAX_FOLDERS:
+            self._write(table.parts)
+            appended = self.store.read_folders(table.parts[1:], table.columns)
+            table.parts[1:] = [self._folder_for(name, appended)]
+        table.parts.append(self._folder_for(name, rows))
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> None:
         """Add or override rows by a unique, non-null key. Only these rows are written."""
         if name not in self.version.tables:
             self.replace(name, rows)
             return
-        if len(self.version.tables[name].patches) >= MAX_PATCHES:
+        if len(self.version.tables[name].patches) >= MAX_FOLDERS:
             self.replace(name, self.read(name))
         table = self.version.tables[name]
         table.key = key
-        patch = rows.select(*table.columns).withColumn(_PATCH_VERSION, F.lit(self.version.number))
+        patch = rows.select(*table.columns).withColumn(_PATCH_NUMBER, F.lit(len(table.patches)))
         table.patches.append(self._schedule(f"tables/{name}", patch))
 
     def send(self, name: str, rows: DataFrame) -> None:
@@ -256,18 +265,5 @@ class Change:
             del self._unwritten[folder]
 
 
-def begin_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None, job: str, now: datetime | None = None
-) -> tuple[Tables, Change]:
-    """A job's inputs and its change to the store in ``out_dir``.
-
-    The service's tables are those of the store's newest version, or those in ``data_dir`` while
-    it has none. Without ``out_dir``, the store is a new folder in ``spark.checkpoint.dir``.
-    """
-    store = Store(spark, out_dir, seed_dir=data_dir)
-    change = store.begin(job, now)
-    return Tables(spark, data_dir, partial(store.read, version=change.base)), change
-
-
 def _manifest_name(number: int) -> str:
     return f"versions/{number:08d}.json"

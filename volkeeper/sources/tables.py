@@ -2,15 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
-from volkeeper import schemas
 from volkeeper.schemas import COLUMNS, ddl
-from volkeeper.session import split_skewed_joins
-from volkeeper.sources.files import Folder
 
 
 def file_name(table: str) -> str:
@@ -49,52 +43,3 @@ def conformed(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
 def empty_table(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
     """No rows with these columns. Joins and unions with it are optimized away."""
     return conformed(spark.range(0).limit(0), columns)
-
-
-def _table(name: str) -> cached_property:
-    return cached_property(lambda tables: tables.read(name))
-
-
-class Tables:
-    """The tables that a job works on, each opened when it is first used.
-
-    Listings and logs come from ``data_dir``. So do the service's own tables, unless ``state``
-    reads them from somewhere else, such as a version of the store.
-    """
-
-    projects = _table(schemas.PROJECTS)
-    servers = _table(schemas.SERVERS)
-    volumes = _table(schemas.VOLUMES)
-    remote = _table(schemas.REMOTE)
-    roles = _table(schemas.ROLES)
-    users = _table(schemas.USERS)
-    history = _table(schemas.HISTORY)
-    queue = _table(schemas.QUEUE)
-    report_times = _table(schemas.REPORT_TIMES)
-    calls = _table(schemas.CALLS)
-    delete_requests = _table(schemas.DELETE_REQUESTS)
-    store_requests = _table(schemas.STORE_REQUESTS)
-
-    def __init__(
-        self, spark: SparkSession, data_dir: str, state: Callable[[str], DataFrame] | None = None
-    ):
-        split_skewed_joins(spark)
-        self.spark = spark
-        self.data_dir = data_dir
-        self._state = state
-
-    def read(self, table: str) -> DataFrame:
-        if self._state and table in schemas.SERVICE_TABLES:
-            return self._state(table)
-        return read_table(self.spark, self.data_dir, table)
-
-    def used_task_ids(self) -> DataFrame:
-        """Every ``id`` that a new task must avoid.
-
-        That includes purged tasks that the call log still names: a new task with such an id
-        would take their replies for its own.
-        """
-        ids = self.queue.select("id")
-        if Folder(self.spark, self.data_dir).exists(file_name(schemas.CALLS)):
-            return ids.union(self.calls.select("task_id"))
-        return ids
