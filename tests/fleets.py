@@ -48,7 +48,10 @@ def add_file(folder: Path | str, table: str, rows: list[dict]) -> None:
     """Let one more file of rows arrive in a table's folder."""
     parent = Path(folder) / f"{table}.parquet"
     parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), parent / f"{len(list(parent.iterdir())):04d}.parquet")
+    name = f"{len(list(parent.iterdir())):04d}.parquet"
+    # Spark skips hidden files, so a running stream never sees one that is half written.
+    pq.write_table(arrow_table(table, rows), parent / f".{name}")
+    (parent / f".{name}").rename(parent / name)
 
 
 def write_fleet(folder: Path, **tables: list[dict]) -> str:

@@ -54,12 +54,16 @@ class Duration:
             seconds=sum(count * seconds for count, (_, _, seconds) in counted),
         )
 
+    def after(self, moment: datetime) -> datetime:
+        """The instant this long after ``moment``."""
+        year, month = divmod(moment.year * 12 + moment.month - 1 + self.months, 12)
+        day = min(moment.day, calendar.monthrange(year, month + 1)[1])
+        return moment.replace(year, month + 1, day) + timedelta(seconds=self.seconds)
+
     def before(self, moment: datetime) -> datetime:
         """The instant this long before ``moment``; ``ValueError`` if that precedes year 1."""
-        year, month = divmod(moment.year * 12 + moment.month - 1 - self.months, 12)
         try:
-            day = min(moment.day, calendar.monthrange(year, month + 1)[1])
-            return moment.replace(year, month + 1, day) - timedelta(seconds=self.seconds)
+            return Duration(-self.months, -self.seconds).after(moment)
         except (OverflowError, ValueError) as error:
             raise ValueError(f"{self} reaches from {moment} back before year 1") from error
 

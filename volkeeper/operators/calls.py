@@ -33,7 +33,7 @@ def earliest(condition: str, *columns: str) -> str:
 
 
 def create_replies(calls: DataFrame) -> DataFrame:
-    """The latest ``reply`` to the create request of each task ``id``."""
+    """The latest ``reply`` to the create request of each task ``id``, and its ``reply_id``."""
     replies = calls.where(f"{CREATE} AND task_id IS NOT NULL").selectExpr(
         "task_id AS id",
         "ts",
@@ -43,7 +43,7 @@ def create_replies(calls: DataFrame) -> DataFrame:
         f"contains(error, '{NO_PARENT_ERROR}') AS lacks_parent",
     )
     return last_per(replies, "id", "ts", "event_id").selectExpr(
-        "id", "struct(ts, backup_id, error, lacks_parent) AS reply"
+        "id", "event_id AS reply_id", "struct(ts, backup_id, error, lacks_parent) AS reply"
     )
 
 

@@ -19,7 +19,9 @@ from volkeeper.sources.files import Folder
 
 # Hashing keeps the model this small however many volume types there are.
 _HASHED_FEATURES = 256
-_REGULARIZATION = 1e-3
+# Coefficients are held back as if by this many uninformative runs, so that a small fleet does not
+# yield certainties. The effect fades as runs accumulate.
+_PRIOR_RUNS = 5
 _RECORD_SCHEMA = "volume_id string, runs bigint, label_sum double"
 
 _VOLUME_FEATURES = {
@@ -102,7 +104,8 @@ class RunModel:
         record = training.groupBy("volume_id").agg(
             F.expr("count(*) AS runs"), F.expr("sum(label) AS label_sum")
         )
-        if training.isEmpty():
+        count = training.count()
+        if count == 0:
             return cls(target, record, None)
         # A run must not see its own label in its volume's record.
         others = lookup(training, record, "volume_id").withColumns(
@@ -111,7 +114,7 @@ class RunModel:
         names = [*_VOLUME_FEATURES, *target.record_features]
         stages = [
             FeatureHasher(inputCols=names, outputCol="features", numFeatures=_HASHED_FEATURES),
-            GeneralizedLinearRegression(family=target.family, regParam=_REGULARIZATION),
+            GeneralizedLinearRegression(family=target.family, regParam=_PRIOR_RUNS / count),
         ]
         features = checkpointed(_with_features(others, target).select("label", *names))
         return cls(target, record, Pipeline(stages=stages).fit(features))

@@ -77,8 +77,24 @@ def drop_unstartable(tasks: DataFrame) -> DataFrame:
     return _advance(tasks, CLAIMED, outcome, {"dropped": {"backup_status": None}})
 
 
-def start(tasks: DataFrame, calls: DataFrame) -> DataFrame:
-    """Apply the cloud's latest create reply to each claimed task.
+def fresh_replies(calls: DataFrame, spent: DataFrame) -> DataFrame:
+    """Each task's latest create reply, unless it is among the :func:`spent_refusals`."""
+    return call_log.create_replies(calls).join(spent, ["id", "reply_id"], "anti")
+
+
+def spent_refusals(earlier: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The refusals that have made a task fall back to a full backup, until that task is over.
+
+    Such a refusal stays the task's latest reply until its new request is answered. Acting on it
+    again would replan the task in every cycle, and the full backup would never be asked for.
+    """
+    over = tasks.where(f"({IS_OPEN}) IS NOT TRUE")
+    replanned = tasks.where("outcome = 'retry_full'").select("id", "reply_id")
+    return stacked(earlier.join(over, "id", "anti"), replanned)
+
+
+def start(tasks: DataFrame, replies: DataFrame) -> DataFrame:
+    """Apply the :func:`fresh_replies` to the claimed tasks.
 
     An incremental that the cloud has nothing to build on is planned again as a full backup.
     """
@@ -96,7 +112,7 @@ def start(tasks: DataFrame, calls: DataFrame) -> DataFrame:
         "retry_full": {"backup_status": PLANNED, "incremental": False},
         "failed": {"backup_status": FAILED, "reason": F.substring(reason, 1, REASON_LENGTH)},
     }
-    answered = drop_unstartable(tasks).join(call_log.create_replies(calls), "id", "left")
+    answered = drop_unstartable(tasks).join(replies, "id", "left")
     return _advance(answered, CLAIMED, outcome, effects).drop("reply")
 
 
@@ -146,24 +162,15 @@ def follow_until_timeout(tasks: DataFrame, remote: DataFrame, calls: DataFrame)
     return cancel(follow(with_delete_error(with_remote_status(tasks, remote), calls)))
 
 
-def run_all_stages(
-    queue: DataFrame, projects: DataFrame, remote: DataFrame, calls: DataFrame
-) -> DataFrame:
-    """The open tasks of a queue after one whole cycle of a worker."""
-    started = start(claim(open_tasks(queue, projects), queue), calls)
-    return follow_until_timeout(started, remote, calls)
-
-
-def reclaim(tasks: DataFrame, calls: DataFrame) -> DataFrame:
+def reclaim(tasks: DataFrame, replies: DataFrame) -> DataFrame:
     """After a stop, claim each volume's oldest task that still owes the cloud a create request.
 
     Tasks that were claimed before the stop compete with planned ones.
     """
-    answered = calls.where(call_log.CREATE).selectExpr("task_id AS id").distinct()
     owed = (
         tasks.where(f"backup_status IN ({PLANNED}, {CLAIMED}) AND listed AND {HAS_NO_BACKUP}")
         .where("volume_id IS NOT NULL")
-        .join(answered, "id", "anti")
+        .join(replies.select("id"), "id", "anti")
         .groupBy("volume_id")
         .agg(F.expr("min(id) AS id"))
         .selectExpr("id", "true AS is_owed")

@@ -21,6 +21,7 @@ from volkeeper.schemas import (
     PLANNED,
     QUEUE,
     RUNNING,
+    SPENT_REFUSALS,
 )
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.fleet import Tables, begin_job
@@ -125,7 +126,8 @@ def create_results(
     tables, change = begin_job(spark, data_dir, out_dir, "create_results", now)
     if change.is_new:
         claimed = tasks.open_tasks(tables.queue.where(_IS_CLAIMED), tables.projects)
-        done = change.record("tasks", tasks.start(claimed, tables.calls))
+        done = change.record("tasks", tasks.start(claimed, _replies(tables, change)))
+        change.replace(SPENT_REFUSALS, tasks.spent_refusals(change.read(SPENT_REFUSALS), done))
         change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_CLAIMED, now))
         change.commit()
     return change.read("tasks").select(
@@ -241,8 +243,8 @@ def store_claims(spark: SparkSession, data_dir: str, out_dir: str, now: datetime
     """First step of a restart: store which tasks still owe the cloud a create request."""
     tables, change = begin_job(spark, data_dir, out_dir, "restart_claims", now)
     if change.is_new:
-        found = tasks.reclaim(tasks.open_tasks(tables.queue, tables.projects), tables.calls)
-        done = change.record("tasks", found)
+        found = tasks.open_tasks(tables.queue, tables.projects)
+        done = change.record("tasks", tasks.reclaim(found, _replies(tables, change)))
         change.replace(QUEUE, tasks.next_queue(tables.queue, done, IS_OPEN, now))
         change.commit()
 
@@ -253,11 +255,13 @@ def resume_from_claims(
     """Second step of a restart: send the stored claims' requests and settle running tasks."""
     tables, change = begin_job(spark, data_dir, out_dir, "restart_requests", now)
     if change.is_new:
-        claimed = change.store.read("tasks", change.store.last_of("restart_claims"))
+        store = change.store
+        claimed = store.read("tasks", store.last_of("restart_claims")).where("outcome = 'claimed'")
+        owed, sent = tasks.create_requests(claimed, now), store.outbox(CLOUD_CREATES)
+        change.send(CLOUD_CREATES, owed.join(sent, ["task_id", "incremental"], "anti"))
         followed = tasks.follow_until_timeout(_running_tasks(tables), tables.remote, tables.calls)
         done = change.record("tasks", followed)
         change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_RUNNING, now))
-        change.send(CLOUD_CREATES, tasks.create_requests(claimed.where("outcome = 'claimed'"), now))
         _settle(done, tables, change, settings, now)
         change.commit()
 
@@ -274,13 +278,18 @@ def _running_tasks(tables: Tables) -> DataFrame:
     return tasks.open_tasks(tables.queue.where(_IS_RUNNING), tables.projects)
 
 
+def _replies(tables: Tables, change: Change) -> DataFrame:
+    return tasks.fresh_replies(tables.calls, change.read(SPENT_REFUSALS))
+
+
 def _work_off(
     queue: DataFrame, tables: Tables, change: Change, settings: Settings, now: datetime
 ) -> DataFrame:
     """Run all stages on a queue, add their effects to ``change``, and return the next queue."""
-    done = change.record(
-        "tasks", tasks.run_all_stages(queue, tables.projects, tables.remote, tables.calls)
-    )
+    claimed = tasks.claim(tasks.open_tasks(queue, tables.projects), queue)
+    started = tasks.start(claimed, _replies(tables, change))
+    done = change.record("tasks", tasks.follow_until_timeout(started, tables.remote, tables.calls))
+    change.replace(SPENT_REFUSALS, tasks.spent_refusals(change.read(SPENT_REFUSALS), done))
     unanswered = done.where(f"previous_status = {PLANNED} AND outcome = 'waiting'")
     change.send(CLOUD_CREATES, tasks.create_requests(unanswered, now))
     _settle(done, tables, change, settings, now)

@@ -1,5 +1,8 @@
 """The service: backup and retention cycles, each at its own period, over one store.
 
+The cloud answers a backup cycle's requests after that cycle has committed. A worker cycle
+therefore follows at the cycle timeout, to record the backups that finished and cancel the rest.
+
 All that the service remembers is in the store, including when each cycle last ran. A new process
 therefore carries on where the last one stopped.
 """
@@ -15,16 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volkeeper import schemas
+from volkeeper.functions.durations import Duration
 from volkeeper.functions.times import as_utc, sql_instant
 from volkeeper.operators.keyed import stacked
-from volkeeper.plans.backup import backup_cycle
+from volkeeper.plans.backup import backup_cycle, worker_cycle
 from volkeeper.plans.retention import retention_cycle
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.store import Store
 
 RETRY_SECONDS = 60
 
-_CYCLES = {"backup_cycle": backup_cycle, "retention_cycle": retention_cycle}
+CYCLES = {cycle.__name__: cycle for cycle in (backup_cycle, worker_cycle, retention_cycle)}
 _OUTBOXES = (schemas.CLOUD_CREATES, schemas.CLOUD_DELETES, schemas.REPORT_PAGES)
 
 _log = logging.getLogger(__name__)
@@ -32,18 +36,20 @@ _log = logging.getLogger(__name__)
 
 def next_cycle(store: Store, settings: Settings, now: datetime) -> tuple[datetime, str]:
     """When the next cycle is due, and its name. Periods that were missed are not made up for."""
-    periods = {
-        "backup_cycle": settings.backup_service_period,
-        "retention_cycle": settings.retention_service_period,
-    }
     progress = store.latest().progress
-    due, name = min(
-        (as_utc(progress[name].step) + timedelta(seconds=period), name)
-        if name in progress
-        else (datetime.min, name)
-        for name, period in periods.items()
-    )
-    return max(due, now), name
+
+    def after(name: str, wait: Duration) -> datetime:
+        return wait.after(as_utc(progress[name].step)) if name in progress else datetime.min
+
+    backup, worker = progress.get("backup_cycle"), progress.get("worker_cycle")
+    if backup and (worker is None or worker.version < backup.version):
+        for_backups = after("backup_cycle", settings.cycle_timeout), "worker_cycle"
+    else:
+        period = Duration(0, settings.backup_service_period)
+        for_backups = after("backup_cycle", period), "backup_cycle"
+    period = Duration(0, settings.retention_service_period)
+    due, name = min(for_backups, (after("retention_cycle", period), "retention_cycle"))
+    return max(due, now, after(name, Duration(0, 1))), name
 
 
 def serve(
@@ -64,7 +70,7 @@ def serve(
         due, name = next_cycle(store, settings, now)
         sleep((due - now).total_seconds())
         try:
-            _CYCLES[name](spark, data_dir, out_dir, settings, due)
+            CYCLES[name](spark, data_dir, out_dir, settings, due)
             _log.info("%s for %s is committed", name, due)
         except Exception:
             _log.exception("%s for %s failed and will be tried again", name, due)
@@ -90,7 +96,7 @@ def conductor_service(
     first_version = store.version_count()
     while (cycle := next_cycle(store, settings, now))[0] <= until:
         now, name = cycle
-        _CYCLES[name](spark, data_dir, store.folder.root, settings, now)
+        CYCLES[name](spark, data_dir, store.folder.root, settings, now)
     return journal(store, range(first_version, store.version_count()))
 
 

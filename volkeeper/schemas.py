@@ -30,6 +30,9 @@ REPORT_RECEIVERS = "report_receivers"
 DELETE_ANSWERS = "delete_answers"
 TIMEOUT_NOTICES = "timeout_notices"
 
+# Refusals of an incremental that have been acted on, for tasks that are still open.
+SPENT_REFUSALS = "spent_refusals"
+
 # Which store requests have been applied, and those of them that had no effect.
 APPLIED_REQUESTS = "applied_requests"
 REJECTED_REQUESTS = "rejected_requests"
@@ -154,6 +157,7 @@ COLUMNS: dict[str, dict[str, str]] = {
         "backup_id": "string",
     },
     STORE_REQUESTS: _STORE_REQUEST,
+    SPENT_REFUSALS: {"id": "bigint", "reply_id": "bigint"},
     APPLIED_REQUESTS: {"request_id": "bigint"},
     REJECTED_REQUESTS: {**_STORE_REQUEST, "cause": "string"},
     CLOUD_CREATES: {

@@ -14,6 +14,11 @@ _PACKAGE = Path(__file__).parent
 _JOB_FOLDERS = (_PACKAGE / "plans" / "sql", _PACKAGE / "streaming" / "sql")
 
 
+def statement(name: str) -> str:
+    """One statement or shared piece, ready to run."""
+    return _expanded(next(_PACKAGE.rglob(f"{name}.sql")))
+
+
 def statements_in(folder: Path) -> dict[str, str]:
     """The statements in a folder, by the name of their file."""
     return {path.stem: _expanded(path) for path in sorted(folder.glob("*.sql"))}
@@ -25,7 +30,5 @@ def all_statements() -> dict[str, str]:
 
 
 def _expanded(path: Path) -> str:
-    def piece(mention: re.Match) -> str:
-        return f"(\n{_expanded(next(_PACKAGE.rglob(f'{mention[1]}.sql')))})"
-
-    return re.sub(r"\$(\w+)", piece, path.read_text(encoding="utf-8"))
+    text = path.read_text(encoding="utf-8")
+    return re.sub(r"\$(\w+)", lambda mention: f"(\n{statement(mention[1])})", text)
