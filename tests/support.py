@@ -74,7 +74,7 @@ def configured(spark: SparkSession, settings: dict[str, object]):
                 spark.conf.set(key, value)
 
 
-def as_if_huge(spark: SparkSession, slice_rows: int = 8):
+def as_if_huge(spark: SparkSession, slice_rows: int = 4):
     """Make small tables take the paths of huge ones: groups are cut, and joins shuffle."""
     return configured(
         spark, {SLICE_ROWS_CONF: slice_rows, "spark.sql.autoBroadcastJoinThreshold": -1}

@@ -53,7 +53,7 @@ def test_scans_equal_a_walk_along_each_group(spark, slice_rows):
     table = spark.createDataFrame(pa.Table.from_pylist(rows))
     with as_if_huge(spark, slice_rows):
         ordered = OrderedGroups(table, "key", "time", "id")
-        assert by_key(ordered.scan(table.where("id >= 100"), **columns), "id", *columns) == expected
+        assert by_key(ordered.scan(table.where("id >= 100"), columns), "id", *columns) == expected
 
 
 def test_a_hot_group_is_cut_even_when_all_its_times_are_equal(spark):

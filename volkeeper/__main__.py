@@ -1,12 +1,15 @@
-"""Run a job or the whole service: ``python -m volkeeper JOB DATA_DIR [options]``."""
+"""Run a job or the whole service: ``python -m volkeeper JOB INPUT [options]``."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from pathlib import Path
+from typing import NamedTuple
 
 from volkeeper.functions.times import as_utc
 from volkeeper.jobs import JOBS
@@ -15,19 +18,49 @@ from volkeeper.session import build_session
 from volkeeper.settings import Settings
 from volkeeper.streaming.runner import Trigger
 
-# The job parameters that can be given on the command line: name -> (option, reader, help).
-_OPTIONS: dict[str, tuple[str, Callable[[str], object], str]] = {
-    "out_dir": ("--out", str, "folder of the store that the job commits to"),
-    "model_dir": ("--model", str, "new folder to save the model in"),
-    "settings": ("--config", Settings.from_file, "INI file with the settings"),
-    "now": ("--now", as_utc, "ISO 8601 instant to run for; the present by default"),
-    "until": ("--until", as_utc, "ISO 8601 instant up to which cycles are run"),
-    "cycle_start": ("--cycle-start", as_utc, "ISO 8601 instant at which the cycle began"),
-    "trigger": (
-        "--every",
-        lambda seconds: Trigger(period=int(seconds)),
-        "keep running, with a trigger every so many seconds",
-    ),
+
+class _Option(NamedTuple):
+    flag: str
+    read: Callable[[str], object]
+    about: str
+
+
+def _is_descending(direction: str) -> bool:
+    if direction not in ("asc", "desc"):
+        raise ValueError(f"the sort direction must be asc or desc, got {direction!r}")
+    return direction == "desc"
+
+
+def _json_file(path: str) -> object:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def _every(seconds: str) -> Trigger:
+    return Trigger(period=int(seconds))
+
+
+# The job parameters that can be given on the command line.
+_OPTIONS = {
+    "out_dir": _Option("--out", str, "folder of the store that the job commits to"),
+    "model_dir": _Option("--model", str, "new folder to save the model in"),
+    "settings": _Option("--config", Settings.from_file, "INI file with the settings"),
+    "now": _Option("--now", as_utc, "ISO 8601 instant to run for; the present by default"),
+    "until": _Option("--until", as_utc, "ISO 8601 instant up to which cycles are run"),
+    "cycle_start": _Option("--cycle-start", as_utc, "ISO 8601 instant at which the cycle began"),
+    "trigger": _Option("--every", _every, "keep running, with a trigger every so many seconds"),
+    "table": _Option("--table", str, "backup_data, queue_data or report_timestamp"),
+    "filters": _Option("--filter", json.loads, 'JSON object such as {"backup_status__gte": 2}'),
+    "sort_key": _Option("--sort-key", str, "column to sort by"),
+    "descending": _Option("--sort-dir", _is_descending, "asc or desc"),
+    "marker": _Option("--marker", json.loads, "JSON object with id and sort key of the last row"),
+    "size": _Option("--size", int, "rows on a page"),
+    "days": _Option("--days", int, "days to look ahead or back"),
+    "fresh_seconds": _Option("--fresh", int, "seconds for which a backup counts as fresh"),
+    "choices": _Option("--choices", str.split, "durations to compare, separated by spaces"),
+    "version": _Option("--version", int, "number of a version of the store"),
+    "keep": _Option("--keep", int, "number of versions that must stay readable"),
+    "options": _Option("--jdbc", _json_file, "JSON file with JDBC properties such as the login"),
+    "connections": _Option("--connections", int, "database connections to read over at once"),
 }
 
 
@@ -38,13 +71,15 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("folder", help="folder with the job's input")
+        _, source, *parameters = inspect.signature(job).parameters.values()
+        command.add_argument("source", metavar=source.name.upper())
         command.add_argument("--result", help="new folder for the returned rows, as Parquet")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name in _OPTIONS:
-                option, _, text = _OPTIONS[parameter.name]
+        for parameter in parameters:
+            if option := _OPTIONS.get(parameter.name):
                 required = parameter.default is parameter.empty
-                command.add_argument(option, dest=parameter.name, required=required, help=text)
+                command.add_argument(
+                    option.flag, dest=parameter.name, required=required, help=option.about
+                )
     return parser
 
 
@@ -53,21 +88,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = vars(parser.parse_args(argv))
     try:
-        options = {
-            name: read(given[name]) for name, (_, read, _) in _OPTIONS.items() if given.get(name)
-        }
+        options = {name: _OPTIONS[name].read(given[name]) for name in _OPTIONS if given.get(name)}
     except (OSError, ValueError) as error:
         parser.error(str(error))
     if "now" in given:
         options.setdefault("now", as_utc(datetime.now(timezone.utc)))
-    rows = given["job"](build_session(), given["folder"], **options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("volkeeper").setLevel(logging.INFO)
+    rows = given["job"](build_session(), given["source"], **options)
     if given["result"]:
         rows.write.parquet(given["result"])
     else:
-        rows.show()
+        rows.show(truncate=100)
 
 
 if __name__ == "__main__":
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("volkeeper").setLevel(logging.INFO)
     main()

@@ -8,6 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
+
+# Microseconds in a second, and seconds in an hour and in a day.
+MICROS = 1_000_000
 HOUR = 3600
 DAY = 86_400
 
@@ -30,16 +33,36 @@ def instant(moment: datetime | str, seconds_before: int = 0) -> Column:
     return F.expr(sql_instant(moment, seconds_before))
 
 
+def micros_between(start: str, end: str) -> Column:
+    """Microseconds from one time expression to another."""
+    return F.expr(_micros(start, end))
+
+
 def seconds_between(start: str, end: str) -> Column:
-    """Exact seconds, with their fraction, from one time expression to another."""
-    return F.expr(f"CAST(({end}) - ({start}) AS DECIMAL(18, 6))")
+    """Seconds, with their fraction, from one time expression to another."""
+    return F.expr(f"{_micros(start, end)} / {MICROS}")
+
+
+def whole_seconds_between(start: str, end: str) -> Column:
+    """:func:`seconds_between` rounded down, also where it is negative."""
+    micros = _micros(start, end)
+    return F.expr(f"({micros} - pmod({micros}, {MICROS})) DIV {MICROS}")
 
 
 def unix_seconds(time: str) -> Column:
     """Whole seconds since 1970, rounded down."""
-    return F.floor(seconds_between(sql_instant(EPOCH), time)).cast("bigint")
+    return whole_seconds_between(sql_instant(EPOCH), time)
+
+
+def hour_start(time: str) -> Column:
+    """The full hour at or before a time."""
+    return F.expr(f"timestampadd(HOUR, hour({time}), CAST(date({time}) AS TIMESTAMP_NTZ))")
 
 
 def clock_text(time: str) -> Column:
     """A time as ``yyyy-MM-dd HH:mm:ss``."""
     return F.expr(f"substring_index(CAST({time} AS STRING), '.', 1)")
+
+
+def _micros(start: str, end: str) -> str:
+    return f"((({end}) - ({start})) DIV INTERVAL 1 MICROSECOND)"

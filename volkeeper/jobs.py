@@ -13,14 +13,17 @@ from volkeeper.plans import (
     estimates,
     insights,
     lookups,
+    previews,
     reporting,
     retention,
     service,
     storage,
+    upkeep,
 )
 from volkeeper.streaming import backups, requests
 
-_BATCH = (backup, retention, reporting, service, storage, lookups, audits, insights, estimates)
+_CHANGING = (backup, retention, reporting, service, storage, upkeep)
+_ANSWERING = (lookups, previews, audits, insights, estimates)
 _STREAMS = (backups, requests)
 
 
@@ -36,7 +39,7 @@ def _is_job(function: Callable) -> bool:
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (*_BATCH, *_STREAMS)
+    for module in (*_CHANGING, *_ANSWERING, *_STREAMS)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
 }

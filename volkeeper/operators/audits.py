@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volkeeper.functions.text import reason_pattern
-from volkeeper.functions.times import as_utc, seconds_between, sql_instant
+from volkeeper.functions.times import as_utc, sql_instant, whole_seconds_between
 from volkeeper.operators.inventory import attachments, metadata_value, opted_in, with_listed
 from volkeeper.operators.keyed import flag, lookup, one_row_per_finding
 from volkeeper.operators.permission import with_managed
@@ -102,12 +102,11 @@ def queue_findings(
             f"project_id IS NULL OR volume_id IS NULL OR ({IS_OPEN} OR {IS_FINISHED}) IS NOT TRUE"
         ),
     }
-    idle = F.floor(seconds_between("touched_at", sql_instant(now))).cast("bigint")
     tasks = (
         with_managed(queue, history)
         .join(oldest_open, "id", "left")
         .selectExpr("*", "coalesce(updated_at, created_at) AS touched_at")
-        .withColumn("idle_s", idle)
+        .withColumn("idle_s", whole_seconds_between("touched_at", sql_instant(now)))
     )
     return one_row_per_finding(tasks, findings).select(
         "id", "finding", "volume_id", "backup_status", "idle_s"
@@ -164,6 +163,22 @@ def disagreements(
     )
 
 
+def quota_mismatches(projects: DataFrame, remote: DataFrame) -> DataFrame:
+    """The quotas whose ``in_use`` is not what the cloud holds for the project, and by how much."""
+    held = remote.groupBy("project_id").agg(
+        F.expr("sum(size_gb) AS held_gb"), F.expr("count(*) AS held_backups")
+    )
+    by_resource = """
+        stack(2, 'backup_gigabytes', backup_gigabytes.in_use, coalesce(held_gb, 0),
+                 'backups', backups.in_use, coalesce(held_backups, 0))"""
+    return (
+        projects.join(held, "project_id", "left")
+        .selectExpr("project_id", f"{by_resource} AS (resource, in_use, held)")
+        .where("in_use <> held")
+        .selectExpr("*", "in_use - held AS drift")
+    )
+
+
 def orphans(
     history: DataFrame,
     remote: DataFrame,

@@ -5,13 +5,17 @@ Calls are ordered by when they happened (``ts``, then ``event_id``), never by wh
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volkeeper.functions.durations import Duration, time_after
-from volkeeper.functions.times import EPOCH, HOUR, seconds_between, sql_instant
-from volkeeper.operators.keyed import last_per
+from volkeeper.functions.times import HOUR, MICROS, hour_start, micros_between, sql_instant
+from volkeeper.operators.keyed import last_per, lookup, stacked
 from volkeeper.operators.ordered import Greatest, OrderedGroups
+from volkeeper.session import written
 
 CREATE = "kind = 'create'"
 POLL = "kind = 'status'"
@@ -26,9 +30,13 @@ HAS_CHILDREN_ERROR = "Incremental backups exist for this backup"
 # How much of an error is quoted in a task's reason, in code points.
 QUOTED_ERROR_LENGTH = 64
 
+# Times are counted from the start of the calendar, so that integer division rounds them down.
+_ORIGIN = sql_instant(datetime.min)
+_HOUR_MICROS = HOUR * MICROS
+
 
 def earliest(condition: str, *columns: str) -> str:
-    """SQL aggregate: ``ts``, ``event_id`` and more columns of the first call meeting a condition."""
+    """SQL aggregate: ``ts``, ``event_id`` and ``columns`` of the first call with a condition."""
     return f"min(struct({', '.join(['ts', 'event_id', *columns])})) FILTER (WHERE {condition})"
 
 
@@ -87,14 +95,29 @@ def delete_attempts(calls: DataFrame, remote: DataFrame) -> DataFrame:
     )
 
 
-def _since_start(calls: DataFrame, polls: str) -> tuple[OrderedGroups, DataFrame]:
-    """Each backup's create calls and chosen polls from its start on, without copies."""
-    wanted = calls.where(f"backup_id IS NOT NULL AND ({CREATE} OR {polls})").selectExpr(
-        "* EXCEPT (received_at, task_id, error)", "error IS NOT NULL AS call_failed"
+def hourly_errors(calls: DataFrame) -> DataFrame:
+    """Per hour and kind of call: how many failed, and whose fault that was.
+
+    No answer and server errors are worth retrying, unauthorized calls need a new session or more
+    rights, and the rest were refused for what they asked.
+    """
+    faults = {
+        "unanswered": "http_status IS NULL",
+        "unauthorized": "http_status IN (401, 403)",
+        "server_errors": "http_status >= 500",
+        "refused": "http_status < 500 AND http_status NOT IN (401, 403)",
+    }
+    return (
+        calls.selectExpr("event_id", "ts", "kind", "http_status", "error IS NOT NULL AS has_error")
+        .distinct()
+        .groupBy(hour_start("ts").alias("hour_start"), "kind")
+        .agg(
+            F.expr("count(*) AS calls"),
+            F.expr("count_if(has_error) AS failed"),
+            *(F.expr(f"count_if(has_error AND {sign}) AS {name}") for name, sign in faults.items()),
+        )
+        .selectExpr("*", "failed / calls AS error_rate")
     )
-    # 'create' sorts before 'status', so a poll at the very instant of the start belongs to the run.
-    runs = OrderedGroups(wanted, "backup_id", "ts", "kind", "event_id")
-    return runs, runs.scan(wanted.distinct(), started=Greatest(CREATE)).where("started")
 
 
 def backup_runs(calls: DataFrame) -> DataFrame:
@@ -102,19 +125,32 @@ def backup_runs(calls: DataFrame) -> DataFrame:
 
     ``closed_at`` is when a poll first saw it ended or gone, ``ended_at`` and ``end_status`` are
     those of the first final status, and ``available_at`` is when it was first seen available.
+
+    Polls from before the start do not count. They are rare, so one pass folds all calls, and only
+    the backups that seem to end before they start are folded again without those polls.
     """
-    _, calls = _since_start(calls, CLOSING_POLL)
+    calls = calls.where(f"backup_id IS NOT NULL AND ({CREATE} OR {CLOSING_POLL})")
+    runs = written(_folded_runs(calls))
+    ends_early = "closed_at < started_at"
+    starts = runs.where(ends_early).select("backup_id", "started_at")
+    if starts.isEmpty():
+        return runs
+    in_time = lookup(calls, starts, "backup_id", "inner").where("ts >= started_at")
+    return stacked(runs.where(f"({ends_early}) IS NOT TRUE"), _folded_runs(in_time))
+
+
+def _folded_runs(calls: DataFrame) -> DataFrame:
     return (
         calls.groupBy("backup_id")
         .agg(
-            F.expr(f"{earliest(CREATE, 'project_id', 'volume_id', 'incremental')} AS start"),
+            F.expr(f"{earliest(CREATE, 'volume_id', 'incremental')} AS start"),
             F.expr(f"{earliest(FINAL_POLL, 'status')} AS final"),
             F.expr(f"min(ts) FILTER (WHERE {POLL}) AS closed_at"),
             F.expr(f"min(ts) FILTER (WHERE {POLL} AND status = 'available') AS available_at"),
         )
+        .where("start IS NOT NULL")
         .selectExpr(
             "* EXCEPT (start, final)",
-            "start.project_id",
             "start.volume_id",
             "start.incremental",
             "start.ts AS started_at",
@@ -126,10 +162,23 @@ def backup_runs(calls: DataFrame) -> DataFrame:
 
 def polled_runs(calls: DataFrame) -> DataFrame:
     """One row per backup that was started: how long it took and how often it was polled."""
-    runs, calls = _since_start(calls, POLL)
+    calls = calls.where(f"backup_id IS NOT NULL AND ({CREATE} OR {POLL})").selectExpr(
+        "backup_id",
+        "ts",
+        "kind",
+        "event_id",
+        "http_status",
+        "status",
+        f"IF({CREATE}, volume_id, NULL) AS volume_id",
+        "error IS NOT NULL AS call_failed",
+    )
+    phase = {"started": Greatest(CREATE)}
+    closed = {"closed_earlier": Greatest(f"started AND {CLOSING_POLL}", inclusive=False)}
+    # 'create' sorts before 'status', so a poll at the very instant of the start belongs to the run.
     return (
-        runs.scan(calls, closed_earlier=Greatest(CLOSING_POLL, inclusive=False))
-        .where("closed_earlier IS NOT TRUE")
+        OrderedGroups(calls, "backup_id", "ts", "kind", "event_id")
+        .scan(calls.distinct(), phase, closed)
+        .where("started AND closed_earlier IS NOT TRUE")
         .groupBy("backup_id")
         .agg(
             F.expr(f"{earliest(CREATE, 'volume_id')} AS start"),
@@ -137,19 +186,46 @@ def polled_runs(calls: DataFrame) -> DataFrame:
             F.expr(f"count_if({POLL}) AS polls"),
             F.expr(f"count_if({POLL} AND call_failed) AS failed_polls"),
         )
-        .withColumn("seconds", seconds_between("start.ts", "closing.ts"))
+        .withColumn("micros", micros_between("start.ts", "closing.ts"))
         .selectExpr(
             "backup_id",
             "start.volume_id",
             "start.ts AS started_at",
             "IF(closing.http_status = 404, 'gone', closing.status) AS final_status",
-            "bigint(floor(seconds * 1000)) AS duration_ms",
+            "micros DIV 1000 AS duration_ms",
             "polls",
             "failed_polls",
         )
     )
 
 
+def timeout_choices(runs: DataFrame, volumes: DataFrame, choices: Sequence[str]) -> DataFrame:
+    """Per candidate timeout and volume type: the successful :func:`backup_runs` it would cancel.
+
+    ``volumes_never_done`` counts the volumes that would lose every one of their successes.
+    """
+    timeouts = (
+        F.struct(F.lit(choice).alias("timeout"), Duration.parse(choice).span().alias("span"))
+        for choice in choices
+    )
+    per_volume = (
+        runs.where("available_at IS NOT NULL")
+        .select("*", F.inline(F.array(*timeouts)))
+        .withColumn("deadline", time_after("started_at", "span"))
+        .groupBy("volume_id", "timeout")
+        .agg(F.expr("count(*) AS successes"), F.expr("count_if(available_at >= deadline) AS late"))
+    )
+    return (
+        per_volume.join(volumes.select("volume_id", "volume_type"), "volume_id", "left")
+        .groupBy("timeout", F.expr("coalesce(volume_type, 'unknown') AS volume_type"))
+        .agg(
+            F.expr("sum(successes) AS successes"),
+            F.expr("sum(late) AS cut_short"),
+            F.expr("count(volume_id) FILTER (WHERE late = successes) AS volumes_never_done"),
+        )
+    )
+
+
 def hourly_concurrency(runs: DataFrame, timeout: Duration) -> DataFrame:
     """Per hour in which :func:`backup_runs` start: how many, and the most that ran at once.
 
@@ -162,22 +238,22 @@ def hourly_concurrency(runs: DataFrame, timeout: Duration) -> DataFrame:
         runs.withColumn("timeout", timeout.span())
         .withColumn("deadline", time_after("started_at", "timeout"))
         .select(
-            seconds_between(sql_instant(EPOCH), "started_at").alias("start"),
-            seconds_between(sql_instant(EPOCH), "least(closed_at, deadline)").alias("stop"),
+            micros_between(_ORIGIN, "started_at").alias("start"),
+            micros_between(_ORIGIN, "least(closed_at, deadline)").alias("stop"),
         )
     )
-    hours = f"sequence(bigint(floor(start / {HOUR})), bigint(floor(stop / {HOUR})))"
+    hours = f"sequence(start DIV {_HOUR_MICROS}, stop DIV {_HOUR_MICROS})"
     steps = (
         spans.selectExpr("*", f"explode({hours}) AS hour")
         .selectExpr(
             "hour",
             f"""inline(array(
-                struct(greatest(start, hour * {HOUR}) AS at, 1 AS step,
-                       start >= hour * {HOUR} AS is_start),
+                struct(greatest(start, hour * {_HOUR_MICROS}) AS at, 1 AS step,
+                       start >= hour * {_HOUR_MICROS} AS is_start),
                 struct(stop AS at, -1 AS step, false AS is_start)))""",
         )
-        .where(f"at < (hour + 1) * {HOUR}")
-        .groupBy("hour", F.expr("bigint(floor(at)) AS second"), "at")
+        .where(f"at < (hour + 1) * {_HOUR_MICROS}")
+        .groupBy("hour", F.expr(f"at DIV {MICROS} AS second"), "at")
         .agg(F.expr("sum(step) AS step"), F.expr("count_if(is_start) AS started"))
     )
     seconds = (
@@ -194,9 +270,5 @@ def hourly_concurrency(runs: DataFrame, timeout: Duration) -> DataFrame:
         .groupBy("hour")
         .agg(F.expr("sum(started) AS started"), F.expr("max(base + rise) AS peak_running"))
         .where("started > 0")
-        .selectExpr(
-            f"timestampadd(HOUR, hour, {sql_instant(EPOCH)}) AS hour_start",
-            "started",
-            "peak_running",
-        )
+        .selectExpr(f"timestampadd(HOUR, hour, {_ORIGIN}) AS hour_start", "started", "peak_running")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from volkeeper.functions.quotas import RED_ABOVE
 from volkeeper.functions.times import DAY, seconds_between, sql_instant
+from volkeeper.operators.keyed import stacked
 
 _PACE_DAYS = 7
 # Sizes are counted in so many parts of a gigabyte that every daily pace is a whole number. Sums
@@ -28,41 +29,59 @@ def quota_outlook(held: DataFrame, projects: DataFrame, now: datetime, days: int
 
     ``held`` has the history rows of backups in the cloud, with ``size_gb`` and release times.
     """
-    use_on_day = f"""
-        day -> aggregate(
-            coalesce(flows, array()),
-            used_gb * {_PARTS},
-            (use, flow) -> use + flow.pace * least(day, flow.day) - IF(flow.day <= day, flow.leaving, 0)
-        )"""
-    red_days = f"transform(uses, use -> use > {RED_ABOVE} * {_PARTS} * quota_limit)"
+    quotas = projects.selectExpr(
+        "project_id",
+        "backup_gigabytes.limit AS quota_limit",
+        "try_add(backup_gigabytes.in_use, backup_gigabytes.reserved) AS used_gb",
+    )
+    headroom = f"({RED_ABOVE}D * {_PARTS} * quota_limit - double(used_gb) * {_PARTS})"
+    first_red_day = f"""
+        CASE WHEN base + slope * first_day > {headroom} THEN first_day
+             WHEN base + slope * last_day > {headroom} THEN int(({headroom} - base) / slope) + 1
+             END"""
+    growth = "base + greatest(slope * first_day, slope * last_day)"
     return (
-        projects.selectExpr(
-            "project_id",
-            "backup_gigabytes.limit AS quota_limit",
-            "backup_gigabytes.in_use + backup_gigabytes.reserved AS used_gb",
+        quotas.join(_stretches(_daily_flows(held, now, days), projects, days), "project_id")
+        .groupBy(*quotas.columns)
+        .agg(
+            F.expr(f"min_by(slope, first_day) / {_PARTS} AS daily_new_gb"),
+            F.expr(f"used_gb + max({growth}) / {_PARTS} AS peak_gb"),
+            F.expr(f"min({first_red_day}) FILTER (WHERE quota_limit > 0) AS days_to_red"),
         )
-        .join(_daily_flows(held, now, days), "project_id", "left")
-        .selectExpr("*", f"transform(sequence(0, {days:d}), {use_on_day}) AS uses")
-        .selectExpr("*", f"IF(quota_limit > 0, array_position({red_days}, true), 0) AS first_red")
         .selectExpr(
-            "project_id",
-            "quota_limit",
-            "used_gb",
-            f"coalesce(pace, 0) / {_PARTS} AS daily_new_gb",
-            f"array_max(uses) / {_PARTS} AS peak_gb",
-            "IF(first_red > 0, int(first_red) - 1, NULL) AS days_to_red",
+            "*",
             f"date_add(date({sql_instant(now)}), days_to_red) AS red_on",
             """CASE WHEN quota_limit < 0 THEN 'unlimited'
                     WHEN quota_limit IS NULL OR quota_limit = 0 OR used_gb IS NULL THEN 'unknown'
-                    WHEN first_red = 1 THEN 'red_now'
-                    WHEN first_red > 1 THEN 'turns_red'
+                    WHEN days_to_red = 0 THEN 'red_now'
+                    WHEN days_to_red > 0 THEN 'turns_red'
                     ELSE 'stays_below' END AS outlook""",
         )
     )
 
 
+def _stretches(flows: DataFrame, projects: DataFrame, days: int) -> DataFrame:
+    """The stretches of days between a project's flows, in each of which its use is a straight line.
+
+    From ``first_day`` to ``last_day``, the use lies ``base + slope * day`` above today's.
+    """
+    today = projects.selectExpr("project_id", "0 AS day", "0L AS leaving", "0L AS pace")
+    so_far = "OVER (PARTITION BY project_id ORDER BY day)"
+    return (
+        stacked(today, flows)
+        .selectExpr(
+            "project_id",
+            "day AS first_day",
+            f"coalesce(lead(day) {so_far} - 1, {days:d}) AS last_day",
+            f"sum(pace * day - leaving) {so_far} AS base",
+            f"sum(pace) OVER (PARTITION BY project_id) - sum(pace) {so_far} AS slope",
+        )
+        .where(f"first_day <= {days:d}")
+    )
+
+
 def _daily_flows(held: DataFrame, now: datetime, days: int) -> DataFrame:
-    """Per project, its whole ``pace`` and its ``flows``, at most one for each coming day.
+    """At most one flow per project and coming ``day``; all beyond ``days`` fall on the day after.
 
     A flow says how much is ``leaving`` on that day, and at what ``pace`` backups arrive that stay
     for that many days.
@@ -90,6 +109,4 @@ def _daily_flows(held: DataFrame, now: datetime, days: int) -> DataFrame:
         )
         .groupBy("project_id", "day")
         .agg(F.expr("sum(leaving) AS leaving"), F.expr("sum(pace) AS pace"))
-        .groupBy("project_id")
-        .agg(F.expr("collect_list(struct(day, leaving, pace)) AS flows"), F.expr("sum(pace) AS pace"))
     )

@@ -18,15 +18,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volkeeper.operators.keyed import lookup, stacked
+from volkeeper.operators.keyed import lookup, restricted, stacked
 from volkeeper.operators.ordered import SLICE, OrderedGroups
 from volkeeper.schemas import ddl
-from volkeeper.session import checkpointed
+from volkeeper.session import written
 
 LINK_COLUMNS = ("backup_id", "parent_id", "volume_id", "created_at")
 
 # Blocks are on average this many times smaller than a slice, so that they spread evenly.
-_BLOCKS_PER_SLICE = 8
+_BLOCKS_PER_SLICE = 4
 
 
 class Forest:
@@ -38,10 +38,11 @@ class Forest:
 
     def __init__(self, remote: DataFrame):
         self._volumes = OrderedGroups(remote, "volume_id", "created_at", "backup_id")
+        self._blocks = 1 + self._volumes.row_count * _BLOCKS_PER_SLICE // self._volumes.slice_rows
 
     def ancestors(self, backups: DataFrame, sums: Sequence[str]) -> DataFrame:
         """Add each backup's ``root_id``, its ``depth``, and ``path_NAME`` from it to the root."""
-        local = self._within_blocks(backups, path_sums=sums)
+        local = written(_solved(self._by_volume(backups), path_sums=sums))
         totals = ["depth", *(f"path_{name}" for name in sums)]
         links = _links_between_fragments(local, totals)
         if links.isEmpty():
@@ -56,40 +57,46 @@ class Forest:
     def descendants(
         self, backups: DataFrame, sums: Sequence[str] = (), least: Sequence[str] = ()
     ) -> DataFrame:
-        """Add ``children``, ``height``, and ``subtree_NAME`` over a backup and all below it."""
+        """Each backup's values, ``children``, ``height``, and ``subtree_NAME`` from it down."""
         folds = {f"subtree_{name}": "sum" if name in sums else "min" for name in (*sums, *least)}
-        own_values = (f"{name} AS subtree_{name}" for name in (*sums, *least))
-        backups = backups.selectExpr("*", "0L AS children", "0L AS height", *own_values)
-        local = self._within_blocks(backups, subtree_folds=folds)
-        links = _links_between_fragments(local, ["depth"])
+        alone = {"children": F.expr("0L"), "height": F.expr("0L")}
+        alone |= {f"subtree_{name}": F.col(name) for name in (*sums, *least)}
+        local = written(_solved(self._by_volume(backups.withColumns(alone)), subtree_folds=folds))
+        links = _links_between_fragments(local, ["depth"], carried=["height", *folds])
+        wanted = [*backups.drop(*LINK_COLUMNS[1:]).columns, *alone]
         if links.isEmpty():
-            return local
-        fragments = local.where("backup_id = top").select("top", "height", *folds)
+            return local.select(wanted)
         carried = folds | {"height": "max"}
-        whole = _gather(links.drop("parent_id").join(fragments, "top"), carried)
-        # Each fragment's totals enter the backup it hangs from, and the blocks are solved again.
+        whole = _gather(links.drop("parent_id"), carried)
+        # Each fragment's totals enter the backup it hangs from, whose fragment is solved again.
         entering = whole.join(links.select("top", "parent_id"), "top").selectExpr(
             "parent_id AS backup_id", "1L AS children", "height + 1 AS height", *folds
         )
-        seeded = _absorb(backups, entering, "backup_id", carried | {"children": "sum"})
-        return self._within_blocks(seeded, subtree_folds=folds)
-
-    def _within_blocks(
-        self,
-        backups: DataFrame,
-        path_sums: Sequence[str] = (),
-        subtree_folds: dict[str, str] | None = None,
-    ) -> DataFrame:
-        columns = dict(backups.drop("volume_id").dtypes) | {"top": "string", "depth": "bigint"}
-        columns |= {f"path_{name}": "bigint" for name in path_sums}
-        blocks = 1 + self._volumes.row_count * _BLOCKS_PER_SLICE // self._volumes.slice_rows
-        return checkpointed(
-            self._volumes.sliced(backups)
-            .withColumn("_block", F.expr(f"pmod(xxhash64(volume_id, {SLICE}), {blocks})"))
-            .drop(SLICE, "volume_id")
-            .groupBy("_block")
-            .applyInArrow(_block_solver(path_sums, subtree_folds), ddl(columns))
-        )
+        entered = links.selectExpr("up AS top").distinct()
+        inner_link = {"parent_id": F.expr("IF(backup_id = top, NULL, parent_id)")}
+        unsolved = lookup(local, entered, "top", "semi").withColumns(alone | inner_link)
+        seeded = _absorb(unsolved, entering, "backup_id", carried | {"children": "sum"})
+        again = _solved(self._dealt(seeded, "top"), subtree_folds=folds)
+        return stacked(lookup(local, entered, "top", "anti"), again).select(wanted)
+
+    def _by_volume(self, backups: DataFrame) -> DataFrame:
+        together = ("volume_id", SLICE)
+        return self._dealt(self._volumes.sliced(backups), *together).drop(*together)
+
+    def _dealt(self, backups: DataFrame, *together: str) -> DataFrame:
+        """Add a ``_block`` that keeps rows with equal values in some columns together."""
+        block = f"pmod(xxhash64({', '.join(together)}), {self._blocks})"
+        return backups.withColumn("_block", F.expr(block))
+
+
+def _solved(
+    blocks: DataFrame, path_sums: Sequence[str] = (), subtree_folds: dict[str, str] | None = None
+) -> DataFrame:
+    """Follow the links inside each block. Adds ``top``, ``depth`` and the wanted totals."""
+    columns = dict(blocks.drop("_block").dtypes) | {"top": "string", "depth": "bigint"}
+    columns |= {f"path_{name}": "bigint" for name in path_sums}
+    solve = _block_solver(path_sums, subtree_folds)
+    return blocks.groupBy("_block").applyInArrow(solve, ddl(columns))
 
 
 def _block_solver(path_sums: Sequence[str], subtree_folds: dict[str, str] | None):
@@ -149,20 +156,25 @@ def _block_solver(path_sums: Sequence[str], subtree_folds: dict[str, str] | None
     return solve
 
 
-def _links_between_fragments(local: DataFrame, totals: Sequence[str]) -> DataFrame:
+def _links_between_fragments(
+    local: DataFrame, totals: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
     """Each fragment ``top`` with a parent elsewhere, and the ``up`` top of that parent's fragment.
 
     ``totals`` are those of the path from the parent to ``up``; ``depth`` also counts the link.
+    ``carried`` columns are those of ``top`` itself.
     """
     parents = local.selectExpr(
         "backup_id AS parent_id", "created_at AS parent_created_at", "top AS up", *totals
     )
-    loose = local.where("backup_id = top AND parent_id IS NOT NULL")
-    return checkpointed(
-        lookup(loose.select("top", "parent_id", "created_at"), parents, "parent_id", "inner")
+    loose = local.where("backup_id = top AND parent_id IS NOT NULL").select(
+        "top", "parent_id", "created_at", *carried
+    )
+    return written(
+        lookup(loose, parents, "parent_id", "inner")
         .where("parent_created_at < created_at")
         .withColumn("depth", F.expr("depth + 1"))
-        .select("top", "parent_id", "up", *totals)
+        .select("top", "parent_id", "up", *totals, *carried)
     )
 
 
@@ -172,8 +184,8 @@ def _climb(links: DataFrame, totals: Sequence[str]) -> DataFrame:
     climbing = links.selectExpr("top", "up", *totals, "false AS at_root")
     while not climbing.isEmpty():
         onward = stacked(climbing, *arrived).selectExpr("top AS up", "struct(*) AS onward")
-        stepped = checkpointed(
-            lookup(climbing, onward, "up").selectExpr(
+        stepped = written(
+            lookup(climbing, restricted(onward, climbing, "up"), "up").selectExpr(
                 "top",
                 "coalesce(onward.up, up) AS up",
                 *(f"{name} + coalesce(onward.{name}, 0) AS {name}" for name in totals),
@@ -199,7 +211,7 @@ def _gather(links: DataFrame, folds: dict[str, str]) -> DataFrame:
         doubled = lookup(links, onward, "up", "inner").selectExpr(
             "top", "onward.up", "depth + onward.depth AS depth", *folds
         )
-        links = checkpointed(_absorb(doubled, parts[-1], "top", folds))
+        links = written(_absorb(doubled, parts[-1], "top", folds))
     return _folded(stacked(*parts), "top", folds)
 
 

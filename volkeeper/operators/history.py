@@ -8,7 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volkeeper.functions.times import DAY, seconds_between, sql_instant
+from volkeeper.functions.times import (
+    DAY,
+    MICROS,
+    micros_between,
+    sql_instant,
+    whole_seconds_between,
+)
 from volkeeper.operators.inventory import attachments, opted_in
 from volkeeper.operators.keyed import lookup
 from volkeeper.operators.ordered import Greatest, Nearest, OrderedGroups, Total
@@ -24,20 +30,18 @@ def chains(history: DataFrame) -> DataFrame:
     rows = history.where("volume_id IS NOT NULL").selectExpr(
         "id", "backup_id", "volume_id", "created_at", f"{IS_FULL} AS is_full"
     )
+    numbers = {
+        "row_no": Total("1"),
+        "chain_no": Total("int(is_full)"),
+        "base_backup_id": Nearest("IF(is_full, backup_id, NULL)"),
+    }
+    bounds = {
+        "first_no": Greatest("IF(is_full, row_no, 1)"),
+        "next_full_no": Nearest("IF(is_full, row_no, NULL)", backward=True, inclusive=False),
+        "last_no": Greatest("row_no", backward=True),
+    }
     volumes = OrderedGroups(rows, "volume_id", "created_at", "id")
-    rows = volumes.scan(
-        rows,
-        row_no=Total("1"),
-        chain_no=Total("int(is_full)"),
-        base_backup_id=Nearest("IF(is_full, backup_id, NULL)"),
-    )
-    rows = volumes.scan(
-        rows,
-        first_no=Greatest("IF(is_full, row_no, 1)"),
-        next_full_no=Nearest("IF(is_full, row_no, NULL)", backward=True, inclusive=False),
-        last_no=Greatest("row_no", backward=True),
-    )
-    return rows.selectExpr(
+    return volumes.scan(rows, numbers, bounds).selectExpr(
         "backup_id",
         "volume_id",
         "chain_no",
@@ -52,11 +56,11 @@ def depth_rule_departures(history: DataFrame, depth: int) -> DataFrame:
     rows = history.where("volume_id IS NOT NULL").selectExpr(
         "id", "backup_id", "volume_id", f"{IS_FULL} AS is_full"
     )
-    volumes = OrderedGroups(rows, "volume_id", "id")
-    rows = volumes.scan(rows, row_no=Total("1"))
-    rows = volumes.scan(rows, full_no=Greatest("IF(is_full, row_no, NULL)", inclusive=False))
+    last_full = Greatest("IF(is_full, row_no, NULL)", inclusive=False)
     return (
-        rows.selectExpr("*", "row_no - 1 - coalesce(full_no, 0) AS incrementals_before")
+        OrderedGroups(rows, "volume_id", "id")
+        .scan(rows, {"row_no": Total("1")}, {"full_no": last_full})
+        .selectExpr("*", "row_no - 1 - coalesce(full_no, 0) AS incrementals_before")
         .where(f"row_no > {depth:d} AND is_full <> (incrementals_before >= {depth:d})")
         .selectExpr(
             "backup_id",
@@ -76,13 +80,15 @@ def streaks(history: DataFrame, shortest: int) -> DataFrame:
     rows = history.where("volume_id IS NOT NULL AND backup_completed IN (0, 1)").selectExpr(
         "id", "volume_id", "IF(backup_completed = 1, created_at, NULL) AS good_at"
     )
+    before = {
+        "successes_before": Total("int(good_at IS NOT NULL)", inclusive=False),
+        "last_good_at": Nearest("good_at", inclusive=False),
+        "follows_failure": Nearest("good_at IS NULL", inclusive=False),
+    }
     return (
         OrderedGroups(rows, "volume_id", "id")
-        .scan(
-            rows,
-            successes_before=Total("int(good_at IS NOT NULL)", inclusive=False),
-            last_good_at=Nearest("good_at", inclusive=False),
-        )
+        .scan(rows, before)
+        .where("good_at IS NULL OR follows_failure")
         .groupBy("volume_id", "successes_before")
         .agg(
             F.expr("min(id) AS first_id"),
@@ -108,9 +114,9 @@ def spacing(history: DataFrame, min_interval: int) -> DataFrame:
     )
     lengths = (
         OrderedGroups(rows, "volume_id", "created_at", "id")
-        .scan(rows, previous_at=Nearest("created_at", inclusive=False))
+        .scan(rows, {"previous_at": Nearest("created_at", inclusive=False)})
         .where("previous_at IS NOT NULL")
-        .withColumn("gap", seconds_between("previous_at", "created_at").cast("bigint"))
+        .withColumn("gap", whole_seconds_between("previous_at", "created_at"))
         .groupBy("volume_id", "gap")
         .agg(F.expr("count(*) AS times"), F.expr("min(previous_at) AS first_from"))
     )
@@ -132,6 +138,30 @@ def spacing(history: DataFrame, min_interval: int) -> DataFrame:
     )
 
 
+def lapses(history: DataFrame, fresh_seconds: int, since: datetime, now: datetime) -> DataFrame:
+    """Per volume, how often and how long its newest successful backup was no longer fresh.
+
+    Only the time from ``since`` to ``now`` counts, and none before the volume's first backup.
+    Volumes without a lapse are left out.
+    """
+    rows = history.where(
+        f"backup_completed = 1 AND volume_id IS NOT NULL AND created_at <= {sql_instant(now)}"
+    ).select("id", "volume_id", "created_at")
+    stale_from = f"greatest(created_at + INTERVAL {fresh_seconds:d} SECOND, {sql_instant(since)})"
+    return (
+        OrderedGroups(rows, "volume_id", "created_at", "id")
+        .scan(rows, {"next_at": Nearest("created_at", backward=True, inclusive=False)})
+        .withColumn("micros", micros_between(stale_from, f"coalesce(next_at, {sql_instant(now)})"))
+        .where("micros > 0")
+        .groupBy("volume_id")
+        .agg(
+            F.expr("count(*) AS lapses"),
+            F.expr(f"sum(micros) DIV {MICROS} AS exposed_s"),
+            F.expr(f"max(micros) DIV {MICROS} AS longest_s"),
+        )
+    )
+
+
 def usable(history: DataFrame, remote: DataFrame) -> DataFrame:
     """The completed backups that the cloud can restore right now."""
     available = remote.where("status = 'available'").select("backup_id")
@@ -154,7 +184,7 @@ def latest_as_of(
         f"struct({days:d} AS days_back, {target} AS target, latest_{n} AS latest)"
         for n, (days, target) in enumerate(targets.items())
     )
-    loss = seconds_between("latest.created_at", "target").cast("bigint").alias("loss_s")
+    loss = whole_seconds_between("latest.created_at", "target").alias("loss_s")
     return (
         volumes.select("volume_id")
         .join(found, "volume_id", "left")

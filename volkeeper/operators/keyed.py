@@ -20,15 +20,17 @@ def lookup(
 
     Adaptive execution broadcasts the table if it proves small, and otherwise spreads a hot key
     over many tasks. It can only do the latter when both inputs come straight from a shuffle, and
-    a table that was just grouped by the key would skip its shuffle. Null-safe equality hashes on
-    a different expression than the grouping does, which keeps that shuffle in place.
+    a table that was just grouped by the key would skip its shuffle. Joining to ``greatest(k, k)``,
+    which is ``k`` under another name, keeps that shuffle in place.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    if not nulls_match:
-        table = table.where(" AND ".join(f"{name} IS NOT NULL" for name in keys))
-    renamed = {name: f"_{name}_sought" for name in keys}
-    matches = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    sought = {name: f"_{name}_sought" for name in ([key] if isinstance(key, str) else key)}
+    renamed = table.selectExpr(
+        f"* EXCEPT ({', '.join(sought)})",
+        *(f"greatest({name}, {name}) AS {other}" for name, other in sought.items()),
+    )
+    equals = "<=>" if nulls_match else "="
+    matches = " AND ".join(f"{name} {equals} {other}" for name, other in sought.items())
+    return rows.join(renamed, F.expr(matches), how).drop(*sought.values())
 
 
 def flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
@@ -37,6 +39,15 @@ def flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     return found.withColumn(name, F.expr(f"{name} IS NOT NULL"))
 
 
+def restricted(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``table`` whose key occurs in ``wanted``, to be joined to that next.
+
+    An outer join cannot broadcast the side that it keeps, so it would shuffle the whole table
+    for a handful of rows. Here, the table is only scanned whenever Spark finds ``wanted`` small.
+    """
+    return lookup(table, wanted.select(key).distinct(), key, "semi")
+
+
 def first_per(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """The first row of each key in the given order. Each task ships one row per key."""
     return _extreme_per(rows, key, order, "min")

@@ -94,7 +94,7 @@ def paged_by_project(history: DataFrame, size: int) -> DataFrame:
     """Add each row's ``page`` in its project's list, newest first, and its ``position`` there."""
     return (
         OrderedGroups(history, "project_id", "created_at", "id")
-        .scan(history, newer=Total("1", backward=True, inclusive=False))
+        .scan(history, {"newer": Total("1", backward=True, inclusive=False)})
         .selectExpr(
             "* EXCEPT (newer)",
             f"newer DIV {size:d} + 1 AS page",

@@ -30,7 +30,8 @@ def with_rising_ids(rows: DataFrame, used: DataFrame, *order: str) -> DataFrame:
     ``rows`` are read more than once and should be stored.
     """
     laned = rows.withColumn("_lane", _lane("volume_id"))
-    return _numbered(OrderedGroups(laned, "_lane", *order).scan(laned, _place=Total("1")), used)
+    lanes = OrderedGroups(laned, "_lane", *order)
+    return _numbered(lanes.scan(laned, {"_place": Total("1")}), used)
 
 
 def _lane(key: str) -> Column:

@@ -3,7 +3,8 @@
 A plain window hands a whole group to one task, which fails when one volume, server or project
 holds a large share of a table. :class:`OrderedGroups` cuts such groups into slices of consecutive
 rows, runs the window inside each slice, and adds what the slices before it contribute. Small
-groups stay in one piece, so a table without a large group costs a single shuffle.
+groups stay in one piece. The table is shuffled once either way; only the rows of large groups are
+read again, to sum up their slices.
 
 A sample chooses where the cuts fall. It decides only how the work is divided: every row is
 processed, and the result is the same wherever the cuts are.
@@ -11,7 +12,7 @@ processed, and the result is the same wherever the cuts are.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -21,13 +22,15 @@ from volkeeper.operators.keyed import lookup
 from volkeeper.session import checkpointed
 
 SLICE_ROWS_CONF = "spark.volkeeper.sliceRows"
-DEFAULT_SLICE_ROWS = 200_000
+DEFAULT_SLICE_ROWS = 25_000
 SLICE = "_slice"
 
 # Slices grow once a table would need more than this many. That bounds the sample, and the cuts and
 # slice summaries that are broadcast, to a few megabytes for a table of any size.
-_MAX_SLICES = 32_768
+_MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 32
+# A whole table of no more than this many slices is too small to be worth cutting.
+_SMALL_TABLE_SLICES = 8
 
 
 @dataclass(frozen=True)
@@ -113,52 +116,46 @@ class OrderedGroups:
     """
 
     def __init__(self, table: DataFrame, key: str, *order: str):
-        self.table = table
         self.key = key
         self.order = order
         self.row_count = table.count()
         wanted = int(table.sparkSession.conf.get(SLICE_ROWS_CONF, str(DEFAULT_SLICE_ROWS)))
         self.slice_rows = max(wanted, self.row_count // _MAX_SLICES)
         self._place = f"struct({', '.join(order)})"
-        self._cuts, self._most_cuts = self._choose_cuts()
+        self._cuts, self._most_cuts = self._choose_cuts(table)
 
-    def scan(self, rows: DataFrame, /, **columns: Running) -> DataFrame:
-        """``rows`` with one more column for each running value."""
+    def scan(self, rows: DataFrame, *passes: Mapping[str, Running]) -> DataFrame:
+        """``rows`` with a column for each running value. A pass may use those of earlier passes."""
         if not self._most_cuts:
-            return self._windowed(rows, [self.key], columns)
-        if rows is not self.table:
-            rows = checkpointed(rows)
-        within = self._windowed(self.sliced(rows), [self.key, SLICE], columns)
-        carried = F.broadcast(self._carried(rows, columns))
-        merged = {
-            name: F.expr(running.merge(name, f"_{name}_carried"))
-            for name, running in columns.items()
-        }
-        return (
-            lookup(within, carried, [self.key, SLICE], nulls_match=True)
-            .withColumns(merged)
-            .drop(SLICE, *(f"_{name}_carried" for name in columns))
-        )
-
-    def sliced(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """``rows`` with the number of their slice; ``how="inner"`` keeps only groups with cuts."""
+            for columns in passes:
+                rows = self._windowed(rows, [self.key], columns)
+            return rows
+        large = lookup(rows, F.broadcast(self._cuts), self.key, "semi", nulls_match=True)
+        rows, large = self.sliced(rows), self.sliced(large)
+        for columns in passes:
+            carried = F.broadcast(self._carried(large, columns))
+            rows, large = (self._continued(part, carried, columns) for part in (rows, large))
+        return rows.drop(SLICE)
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the number of their slice, which is 0 throughout a small group."""
         rows = rows.withColumn(SLICE, F.lit(0))
         if not self._most_cuts:
             return rows
-        rows = lookup(rows, F.broadcast(self._cuts), self.key, how, nulls_match=True)
+        rows = lookup(rows, F.broadcast(self._cuts), self.key, nulls_match=True)
         # A binary search in the group's cuts, unrolled so that it stays in generated code.
         for bit in reversed(range(self._most_cuts.bit_length())):
             passed = f"get(_cuts, {SLICE} + {2**bit - 1}) < {self._place}"
             rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF({passed}, {2**bit}, 0)"))
         return rows.drop("_cuts")
 
-    def _choose_cuts(self) -> tuple[DataFrame | None, int]:
+    def _choose_cuts(self, table: DataFrame) -> tuple[DataFrame | None, int]:
         """The sorted cuts of each large group, and the length of the longest such list."""
-        if self.row_count <= self.slice_rows:
+        if self.row_count <= _SMALL_TABLE_SLICES * self.slice_rows:
             return None, 0
         stride = min(_SAMPLES_PER_SLICE, self.slice_rows)
         cuts = checkpointed(
-            self.table.selectExpr(self.key, f"{self._place} AS place")
+            table.selectExpr(self.key, f"{self._place} AS place")
             .sample(stride / self.slice_rows, seed=0)
             .selectExpr("*", f"row_number() OVER (PARTITION BY {self.key} ORDER BY place) AS rank")
             .where(f"rank % {stride} = 0")
@@ -167,17 +164,32 @@ class OrderedGroups:
         )
         return cuts, cuts.selectExpr("coalesce(max(size(_cuts)), 0)").first()[0]
 
-    def _windowed(self, rows: DataFrame, keys: list[str], columns: dict[str, Running]) -> DataFrame:
+    def _windowed(
+        self, rows: DataFrame, keys: list[str], columns: Mapping[str, Running]
+    ) -> DataFrame:
         return rows.withColumns(
             {name: F.expr(running.over(keys, self.order)) for name, running in columns.items()}
         )
 
-    def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """For each slice of a large group, what the slices before it add up to."""
-        summaries = (
-            self.sliced(rows, "inner")
-            .groupBy(self.key, SLICE)
-            .agg(*(F.expr(f"{r.summary(self.order)} AS _{name}") for name, r in columns.items()))
+    def _continued(
+        self, sliced: DataFrame, carried: DataFrame, columns: Mapping[str, Running]
+    ) -> DataFrame:
+        """Run along each slice, starting from what is carried into it."""
+        within = self._windowed(sliced, [self.key, SLICE], columns)
+        merged = {
+            name: F.expr(running.merge(name, f"_{name}_carried"))
+            for name, running in columns.items()
+        }
+        return (
+            lookup(within, carried, [self.key, SLICE], nulls_match=True)
+            .withColumns(merged)
+            .drop(*(f"_{name}_carried" for name in columns))
+        )
+
+    def _carried(self, sliced: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+        """For each slice, what the slices before it in its group add up to."""
+        summaries = sliced.groupBy(self.key, SLICE).agg(
+            *(F.expr(f"{r.summary(self.order)} AS _{name}") for name, r in columns.items())
         )
         earlier = (
             replace(running, value=f"_{name}", inclusive=False).over([self.key], [SLICE])

@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from volkeeper.operators.keyed import flag, lookup
+from volkeeper.operators.keyed import flag, lookup, restricted
 
 _MISSING_ID = "Error: backup_id is missing."
 
 
 def with_managed(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``managed``: whether the row's ``backup_id`` is in the history.
-
-    The history is first narrowed to the ids asked for. When those are few, it is only scanned.
-    """
-    asked = rows.select("backup_id").distinct()
-    known = lookup(history.select("backup_id"), asked, "backup_id", "semi").distinct()
-    return flag(rows, known, "managed")
+    """Add ``managed``: whether the row's ``backup_id`` is in the history."""
+    known = restricted(history.select("backup_id"), rows, "backup_id")
+    return flag(rows, known.distinct(), "managed")
 
 
 def answers(requests: DataFrame, history: DataFrame) -> DataFrame:
@@ -28,3 +25,22 @@ def answers(requests: DataFrame, history: DataFrame) -> DataFrame:
                  WHEN managed THEN 'False'
                  ELSE 'True' END AS body""",
     )
+
+
+def requests_by_caller(requests: DataFrame, history: DataFrame, remote: DataFrame) -> DataFrame:
+    """Per calling project: its delete requests, those denied, and those for others' backups."""
+    asked = requests.groupBy("project_id", "backup_id").agg(
+        F.expr("count(DISTINCT request_id) AS times")
+    )
+    owners = restricted(remote.selectExpr("backup_id", "project_id AS owner"), asked, "backup_id")
+    return (
+        lookup(with_managed(asked, history), owners, "backup_id")
+        .groupBy("project_id")
+        .agg(
+            F.expr("sum(times) AS requests"),
+            F.expr("count(backup_id) AS backups"),
+            F.expr("sum(IF(backup_id IS NULL, times, 0)) AS without_id"),
+            F.expr("sum(IF(managed, times, 0)) AS denied"),
+            F.expr("sum(IF(owner <> project_id, times, 0)) AS for_other_projects"),
+        )
+    )

@@ -51,9 +51,10 @@ def newest_full(history: DataFrame, depth: int) -> DataFrame:
 def candidates(
     servers: DataFrame, projects: DataFrame, volumes: DataFrame, settings: Settings
 ) -> DataFrame:
-    """One row per existing volume of an opted-in server in a listed project, with its ``status``.
+    """One row per existing volume of an opted-in server in a listed project.
 
-    A volume on several servers belongs to the one with the smallest id.
+    ``can_back_up`` tells whether its ``status`` allows a backup right now. A volume on several
+    servers belongs to the one with the smallest id.
     """
     wanted = attachments(of_listed_projects(servers.where(opted_in(settings)), projects))
     named = wanted.where("volume_id IS NOT NULL").selectExpr(
@@ -65,7 +66,8 @@ def candidates(
         f"left(IF(volume_name <> '', volume_name, volume_id), {NAME_LENGTH}) AS volume_name",
     )
     owned = first_per(named, "volume_id", "instance_id", "position").drop("position")
-    return owned.join(volumes.select("volume_id", "status"), "volume_id")
+    states = volumes.selectExpr("volume_id", "status", f"{_CAN_BACK_UP} AS can_back_up")
+    return owned.join(states, "volume_id")
 
 
 def new_tasks(
@@ -90,11 +92,11 @@ def new_tasks(
             f"'{NO_BACKUP}' AS backup_id",
             "project_id",
             "instance_id",
-            f"IF({_CAN_BACK_UP}, {PLANNED}, {FAILED}) AS backup_status",
+            f"IF(can_back_up, {PLANNED}, {FAILED}) AS backup_status",
             "instance_name",
             "volume_name",
             "full_rank IS NOT NULL AS incremental",
-            f"IF({_CAN_BACK_UP}, NULL, refusal) AS reason",
+            "IF(can_back_up, NULL, refusal) AS reason",
         )
     )
 
@@ -173,7 +175,7 @@ def quota_check(queue: DataFrame, volumes: DataFrame, projects: DataFrame) -> Da
     planned = queue.where(f"backup_status = {PLANNED}").select("id", "project_id", "volume_id")
     sized = lookup(planned, volumes.select("volume_id", "size_gb"), "volume_id", "inner")
     summed = OrderedGroups(planned, "project_id", "id").scan(
-        sized, position=Total("1"), needed_gb=Total("size_gb")
+        sized, {"position": Total("1"), "needed_gb": Total("size_gb")}
     )
     verdict = (
         F.when(quotas.exceeded("backup_gigabytes", "needed_gb"), "over_size")

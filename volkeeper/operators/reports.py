@@ -84,8 +84,9 @@ def next_report_times(
 
 def quota_ratings(projects: DataFrame) -> DataFrame:
     """Two rows per project: its use of the quota on size, and of that on number."""
+    by_resource = "map('backup_gigabytes', backup_gigabytes, 'backups', backups)"
     return (
-        projects.unpivot("project_id", ["backup_gigabytes", "backups"], "resource", "quota")
+        projects.selectExpr("project_id", f"explode({by_resource}) AS (resource, quota)")
         .withColumn("quota_usage", quotas.usage("quota"))
         .selectExpr(
             "project_id",
@@ -100,7 +101,7 @@ def quota_ratings(projects: DataFrame) -> DataFrame:
 
 
 def finished_counts(queue: DataFrame) -> DataFrame:
-    """Per project with finished tasks: how many ``succeeded`` and ``failed``, and the ``oldest``."""
+    """Per project: how many of its tasks ``succeeded`` and ``failed``, and the ``oldest``."""
     return (
         queue.where(IS_FINISHED)
         .groupBy("project_id")
@@ -239,7 +240,7 @@ def _report_lines(queue: DataFrame) -> DataFrame:
     line = F.when(F.expr(f"backup_status = {COMPLETED}"), success).otherwise(failure)
     return (
         OrderedGroups(finished, "project_id", "backup_status", "id")
-        .scan(finished, earlier=Total("1", inclusive=False))
+        .scan(finished, {"earlier": Total("1", inclusive=False)})
         .selectExpr("*", "IF(incremental, 'Incremental', 'Full') AS mode")
         .withColumns({name: clock_text(name) for name in ("created_at", "updated_at")})
         .withColumns({name: html_value(name) for name in shown})
@@ -248,7 +249,8 @@ def _report_lines(queue: DataFrame) -> DataFrame:
 
 
 def _joined_lines(status: int) -> str:
-    lines = f"sort_array(collect_list(struct(earlier, line)) FILTER (WHERE backup_status = {status}))"
+    """SQL aggregate: a page's lines of one status, in order. The page size bounds the list."""
+    lines = f"sort_array(collect_list(IF(backup_status = {status}, struct(earlier, line), NULL)))"
     return f"IF(size({lines}) = 0, '<br>', array_join({lines}.line, '<br>'))"
 
 

@@ -47,7 +47,7 @@ def parsed(requests: DataFrame) -> DataFrame:
 
 
 def validated_tasks(requests: DataFrame) -> DataFrame:
-    """Each insert for the queue with its ``problem``, or with its typed members if it has none."""
+    """Each insert for the queue with its ``problem`` and payload, or else its typed members."""
     inserts = parsed(addressed_to(requests, QUEUE, "insert").distinct())
     texts = {name: f"nullif(members['{name}'], '')" for name in _UUID_MEMBERS}
     too_long = " OR ".join(f"length(members['{name}']) > {n}" for name, n in _WIDTHS.items())
@@ -65,7 +65,7 @@ def validated_tasks(requests: DataFrame) -> DataFrame:
         .selectExpr("*", f"{problem} AS problem")
         .selectExpr(
             "request_id",
-            "payload",
+            "IF(problem IS NULL, NULL, payload) AS payload",
             "problem",
             *(f"IF(problem IS NULL, {value}, NULL) AS {name}" for name, value in values.items()),
         )
@@ -168,12 +168,12 @@ def versions(requests: DataFrame, queue: DataFrame) -> DataFrame:
     assignments = readable.selectExpr(
         "row_id", "ts", "request_id", *(f"{payloads.assignment(n)} AS own_{n}" for n in TASK_STATE)
     )
-    states = OrderedGroups(updates, "row_id", "ts", "request_id").scan(
-        assignments,
-        version=Total("1"),
-        valid_to=Nearest("ts", backward=True, inclusive=False),
+    running = {
+        "version": Total("1"),
+        "valid_to": Nearest("ts", backward=True, inclusive=False),
         **{f"set_{name}": Greatest(f"own_{name}") for name in TASK_STATE},
-    )
+    }
+    states = OrderedGroups(updates, "row_id", "ts", "request_id").scan(assignments, running)
     tasks = queue.selectExpr("id AS row_id", *TASK_STATE)
     return lookup(states, tasks, "row_id", "inner").selectExpr(
         "row_id AS id",

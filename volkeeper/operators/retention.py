@@ -24,6 +24,7 @@ from volkeeper.settings import Settings
 
 # Statuses in which the cloud deletes a backup without being forced to.
 _DELETABLE = "('available', 'error', 'error_restoring')"
+_CHAIN_ACTION = "IF(pinned, 'blocked', 'request_delete')"
 
 
 def with_parsed_duration(rows: DataFrame, now: datetime) -> DataFrame:
@@ -67,47 +68,70 @@ def _with_own_cutoff(
     return lookup(history, cutoffs, "instance_id")
 
 
-def assess(
+def with_standing(
     history: DataFrame, servers: DataFrame, remote: DataFrame, settings: Settings, now: datetime
 ) -> DataFrame:
-    """Add ``cutoff``, ``expired``, ``held`` with the remote ``size_gb``, and ``pinned``.
-
-    A row is pinned if a later row of its chain is unexpired and held by the cloud. Looking ahead
-    from the row, that is so if such a row comes before the next full backup does.
-    """
-    rows = (
+    """Add ``cutoff``, ``expired``, and whether the cloud still ``held`` it, with ``size_gb``."""
+    return (
         with_cutoff(history, servers, settings, now)
         .join(remote.selectExpr("backup_id", "size_gb", "true AS held"), "backup_id", "left")
         .withColumn("held", F.expr("held IS NOT NULL"))
     )
+
+
+def with_pinned(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``pinned`` to the rows of a history, given :func:`with_standing`.
+
+    A row is pinned if a later row of its chain is unexpired and held by the cloud. Looking ahead
+    from the row, that is so if such a row comes before the next full backup does.
+    """
     needs_earlier = f"CASE WHEN {IS_FULL} THEN false WHEN held AND NOT expired THEN true END"
     return (
         OrderedGroups(history, "volume_id", "created_at", "id")
-        .scan(rows, pinned=Nearest(needs_earlier, backward=True, inclusive=False))
+        .scan(rows, {"pinned": Nearest(needs_earlier, backward=True, inclusive=False)})
         .withColumn("pinned", F.expr("pinned IS TRUE AND volume_id IS NOT NULL"))
     )
 
 
-def with_action(assessed: DataFrame, projects: DataFrame) -> DataFrame:
-    """Add the ``action`` that the retention cycle takes on each assessed row.
+def with_action(rows: DataFrame, projects: DataFrame) -> DataFrame:
+    """Add the ``action`` that follows from a row's own standing; null if its chain must decide.
 
     A row leaves the history only once the cloud no longer holds its backup, so a delete request
     that fails is made again by the next cycle.
     """
-    return with_listed(assessed, projects).selectExpr(
-        "* EXCEPT (expired, listed, held, size_gb, pinned)",
+    return with_listed(rows, projects).selectExpr(
+        "* EXCEPT (listed, size_gb)",
         """CASE WHEN NOT expired THEN 'keep'
                 WHEN NOT listed THEN 'retry'
-                WHEN NOT held THEN 'delete_row'
-                WHEN pinned THEN 'blocked'
-                ELSE 'request_delete' END AS action""",
+                WHEN NOT held THEN 'delete_row' END AS action""",
     )
 
 
+def chain_actions(rows: DataFrame) -> DataFrame:
+    """The rows that :func:`with_action` left open, each either ``blocked`` or ``request_delete``.
+
+    The other rows take part in the shuffle without their ids, as their chains need nothing more.
+    ``rows`` are read more than once and should be stored.
+    """
+    ids = "struct(backup_id, project_id, instance_id, cutoff)"
+    slim = rows.withColumn("due", F.expr(f"IF(action IS NULL, {ids}, NULL)"))
+    return (
+        with_pinned(slim, rows)
+        .where("due IS NOT NULL")
+        .selectExpr("due.*", "created_at", "id", f"{_CHAIN_ACTION} AS action")
+    )
+
+
+def with_final_action(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """All rows of :func:`with_action`, with the open actions decided by their chains."""
+    decided = F.expr(f"coalesce(action, {_CHAIN_ACTION})")
+    return with_pinned(rows, history).withColumn("action", decided)
+
+
 def with_delete_order(rows: DataFrame) -> DataFrame:
     """Number each server's rows newest first, so incrementals go before what they build on."""
     servers = OrderedGroups(rows, "instance_id", "created_at", "id")
-    return servers.scan(rows, delete_order=Total("1", backward=True))
+    return servers.scan(rows, {"delete_order": Total("1", backward=True)})
 
 
 def gentle_removal(history: DataFrame, remote: DataFrame, cutoff: datetime) -> DataFrame:
@@ -117,6 +141,7 @@ def gentle_removal(history: DataFrame, remote: DataFrame, cutoff: datetime) -> D
         .join(remote.selectExpr("backup_id", "status AS remote_status"), "backup_id", "left")
         .selectExpr(
             "*",
+            f"{sql_instant(cutoff)} AS cutoff",
             f"""CASE WHEN remote_status IS NULL THEN 'delete_row'
                      WHEN remote_status IN {_DELETABLE} THEN 'request_delete'
                      ELSE 'skip' END AS action""",
@@ -124,10 +149,13 @@ def gentle_removal(history: DataFrame, remote: DataFrame, cutoff: datetime) -> D
     )
 
 
-def reclaimable(assessed: DataFrame, projects: DataFrame) -> DataFrame:
-    """Per listed project: the gigabytes held, freed by the next cycle, and expired but pinned."""
+def reclaimable(rows: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per listed project: the gigabytes held, freed by the next cycle, and expired but pinned.
+
+    ``rows`` come from :func:`with_pinned`.
+    """
     sums = (
-        assessed.where("held")
+        rows.where("held")
         .groupBy("project_id")
         .agg(
             F.expr("sum(size_gb) AS held_gb"),
@@ -196,12 +224,12 @@ def release_times(
         .withColumn("expires_at", durations.time_after("created_at", "span"))
         .drop("own", "span")
     )
-    volumes = OrderedGroups(history, "volume_id", "created_at", "id")
-    rows = volumes.scan(rows, chain_no=Total(f"int({IS_FULL})"))
+    chains = {"chain_no": Total(f"int({IS_FULL})")}
     # Later chains have higher numbers, so with the number negated the row's own chain wins.
     outlasts = "struct(-chain_no AS chain, expires_at, created_at, id, backup_id)"
     is_held = "volume_id IS NOT NULL AND holder.expires_at > expires_at"
-    return volumes.scan(rows, holder=Greatest(outlasts, backward=True)).selectExpr(
+    volumes = OrderedGroups(history, "volume_id", "created_at", "id")
+    return volumes.scan(rows, chains, {"holder": Greatest(outlasts, backward=True)}).selectExpr(
         "* EXCEPT (chain_no, holder)",
         f"IF({is_held}, holder.expires_at, expires_at) AS releasable_at",
         f"IF({is_held}, holder.backup_id, NULL) AS held_by",

@@ -27,31 +27,27 @@ _IDS_PER_BLOCK = 12
 def distinct_volumes_by_day(history: DataFrame) -> DataFrame:
     """Per project and for the fleet: volumes backed up on each day and in the week up to it.
 
-    The history is read once into a sketch per day; weeks are unions of those sketches.
+    The history is read once into a sketch per project and day. Weeks and the fleet are unions of
+    those sketches, so a window holds one row per day however large its project is.
     """
-    days = (
+    per_project = (
         history.where("backup_completed = 1 AND project_id IS NOT NULL AND volume_id IS NOT NULL")
-        .selectExpr(
-            "explode(array(project_id, NULL)) AS project_id",
-            "date(created_at) AS day",
-            "xxhash64(volume_id) AS volume",
-        )
+        .selectExpr("project_id", "date(created_at) AS day", "xxhash64(volume_id) AS volume")
         .groupBy("project_id", "day")
         .agg(
             F.expr("count(*) AS backups"),
             F.expr(f"hll_sketch_agg(volume, {_HLL_PRECISION}) AS volumes"),
         )
     )
-    return (
-        days.selectExpr("*", f"explode(sequence(0, {_WEEK_DAYS - 1})) AS days_on")
-        .groupBy("project_id", F.expr("date_add(day, days_on) AS day"))
-        .agg(
-            F.expr("max(backups) FILTER (WHERE days_on = 0) AS backups"),
-            F.expr("max(hll_sketch_estimate(volumes)) FILTER (WHERE days_on = 0) AS volumes_day"),
-            F.expr("hll_sketch_estimate(hll_union_agg(volumes)) AS volumes_week"),
-        )
-        .where("backups IS NOT NULL")
-        .selectExpr("IF(project_id IS NULL, 'fleet', 'project') AS level", "*")
+    fleet = per_project.groupBy("day").agg(
+        F.expr("sum(backups) AS backups"), F.expr("hll_union_agg(volumes) AS volumes")
+    )
+    week = f"PARTITION BY project_id ORDER BY day RANGE {_WEEK_DAYS - 1} PRECEDING"
+    return stacked(per_project, fleet).selectExpr(
+        "IF(project_id IS NULL, 'fleet', 'project') AS level",
+        "* EXCEPT (volumes)",
+        "hll_sketch_estimate(volumes) AS volumes_day",
+        f"hll_sketch_estimate(hll_union_agg(volumes) OVER ({week})) AS volumes_week",
     )
 
 
@@ -69,7 +65,7 @@ def duration_quantiles(runs: DataFrame, volumes: DataFrame) -> DataFrame:
         )
         .agg(
             F.expr("count(*) AS backups"),
-            F.expr(f"percentile_approx(double(seconds), {shares}, {_QUANTILE_ACCURACY}) AS found"),
+            F.expr(f"percentile_approx(seconds, {shares}, {_QUANTILE_ACCURACY}) AS found"),
         )
         .selectExpr(
             "* EXCEPT (found)", *(f"found[{n}] AS {name}" for n, name in enumerate(_QUANTILES))

@@ -17,7 +17,7 @@ from volkeeper.functions.text import fill
 from volkeeper.functions.times import instant, sql_instant, unix_seconds
 from volkeeper.operators import calls as call_log
 from volkeeper.operators.inventory import with_listed
-from volkeeper.operators.keyed import first_per, lookup, stacked
+from volkeeper.operators.keyed import first_per, lookup, restricted, stacked
 from volkeeper.operators.numbering import with_new_ids
 from volkeeper.schemas import (
     CLAIMED,
@@ -58,6 +58,12 @@ def open_tasks(queue: DataFrame, projects: DataFrame) -> DataFrame:
     return with_listed(tasks, projects)
 
 
+def running_tasks(queue: DataFrame, projects: DataFrame, remote: DataFrame) -> DataFrame:
+    """Of the :func:`open_tasks`, only the running ones, each :func:`with_remote_status`."""
+    running = queue.where(f"backup_status = {RUNNING}")
+    return open_tasks(with_remote_status(running, remote), projects)
+
+
 def claim(tasks: DataFrame, queue: DataFrame) -> DataFrame:
     """Claim each volume's oldest planned task in ``queue``; its other planned tasks wait."""
     oldest = (
@@ -118,7 +124,8 @@ def start(tasks: DataFrame, replies: DataFrame) -> DataFrame:
 
 def with_remote_status(tasks: DataFrame, remote: DataFrame) -> DataFrame:
     """Add the ``remote_status`` of each task's backup, null if the cloud does not hold it."""
-    return lookup(tasks, remote.selectExpr("backup_id", "status AS remote_status"), "backup_id")
+    statuses = remote.selectExpr("backup_id", "status AS remote_status")
+    return lookup(tasks, restricted(statuses, tasks, "backup_id"), "backup_id")
 
 
 def with_delete_error(tasks: DataFrame, calls: DataFrame) -> DataFrame:
@@ -157,9 +164,9 @@ def cancel(tasks: DataFrame) -> DataFrame:
     return _advance(tasks, RUNNING, outcome, effects)
 
 
-def follow_until_timeout(tasks: DataFrame, remote: DataFrame, calls: DataFrame) -> DataFrame:
+def follow_until_timeout(tasks: DataFrame, calls: DataFrame) -> DataFrame:
     """:func:`follow` the running tasks, then :func:`cancel` those that are still running."""
-    return cancel(follow(with_delete_error(with_remote_status(tasks, remote), calls)))
+    return cancel(follow(with_delete_error(tasks, calls)))
 
 
 def reclaim(tasks: DataFrame, replies: DataFrame) -> DataFrame:
@@ -254,7 +261,8 @@ def history_rows(
         f"IF({completed}, {sql_instant(now)}, {backdated}) AS created_at",
         "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at",
     )
-    unrecorded = first_per(rows, "backup_id", "id").join(history, "backup_id", "anti")
+    recorded = restricted(history, tasks, "backup_id")
+    unrecorded = first_per(rows, "backup_id", "id").join(recorded, "backup_id", "anti")
     return with_new_ids(unrecorded, history, "backup_id").select(*COLUMNS[HISTORY])
 
 

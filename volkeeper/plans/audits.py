@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volkeeper.operators import audits, calls, history, planning
+from volkeeper.operators import audits, calls, history, permission, planning
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.fleet import Tables
 
@@ -83,6 +83,12 @@ def orphaned_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quota_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find quotas whose recorded use differs from the backups that the cloud holds."""
+    tables = Tables(spark, data_dir)
+    return audits.quota_mismatches(tables.projects, tables.remote)
+
+
 def failure_streaks(spark: SparkSession, data_dir: str, shortest: int = 2) -> DataFrame:
     """Find volumes whose backups failed several times in a row, and whether they recovered."""
     return history.streaks(Tables(spark, data_dir).history, shortest)
@@ -97,3 +103,14 @@ def delete_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow delete calls over retention cycles, to find backups whose deletion keeps failing."""
     tables = Tables(spark, data_dir)
     return calls.delete_attempts(tables.calls, tables.remote)
+
+
+def call_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each hour and kind of call how often the cloud failed, and for what cause."""
+    return calls.hourly_errors(Tables(spark, data_dir).calls)
+
+
+def delete_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which projects keep asking to delete managed backups or those of other projects."""
+    tables = Tables(spark, data_dir)
+    return permission.requests_by_caller(tables.delete_requests, tables.history, tables.remote)

@@ -148,8 +148,7 @@ def wip_transition(
     """
     tables, change = begin_job(spark, data_dir, out_dir, "wip_transition", now)
     if change.is_new:
-        running = tasks.with_remote_status(_running_tasks(tables), tables.remote)
-        done = change.record("tasks", tasks.follow(running))
+        done = change.record("tasks", tasks.follow(_running_tasks(tables)))
         finished = done.where("outcome IN ('completed', 'failed')")
         change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_RUNNING, now))
         change.append(HISTORY, tasks.history_rows(finished, tables.history, settings, now))
@@ -173,8 +172,7 @@ def cancel_overdue(
     """
     latest_start = settings.cycle_timeout.before(as_utc(now))
     tables, change = begin_job(spark, data_dir, out_dir, "cancel_overdue", now)
-    running = tasks.with_remote_status(_running_tasks(tables), tables.remote)
-    done = tasks.cancel(tasks.with_delete_error(running, tables.calls))
+    done = tasks.cancel(tasks.with_delete_error(_running_tasks(tables), tables.calls))
     if as_utc(cycle_start or latest_start) > latest_start:
         done = done.where("false")
     elif change.is_new:
@@ -207,7 +205,7 @@ def record_history(
     """Record the backups of running tasks as they stand at the timeout; return the history."""
     tables, change = begin_job(spark, data_dir, out_dir, "record_history", now)
     if change.is_new:
-        done = tasks.follow_until_timeout(_running_tasks(tables), tables.remote, tables.calls)
+        done = tasks.follow_until_timeout(_running_tasks(tables), tables.calls)
         rows = tasks.history_rows(tasks.settled(done), tables.history, settings, now)
         change.append(HISTORY, change.record("recorded_backups", rows))
         change.commit()
@@ -259,7 +257,7 @@ def resume_from_claims(
         claimed = store.read("tasks", store.last_of("restart_claims")).where("outcome = 'claimed'")
         owed, sent = tasks.create_requests(claimed, now), store.outbox(CLOUD_CREATES)
         change.send(CLOUD_CREATES, owed.join(sent, ["task_id", "incremental"], "anti"))
-        followed = tasks.follow_until_timeout(_running_tasks(tables), tables.remote, tables.calls)
+        followed = tasks.follow_until_timeout(_running_tasks(tables), tables.calls)
         done = change.record("tasks", followed)
         change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_RUNNING, now))
         _settle(done, tables, change, settings, now)
@@ -275,7 +273,7 @@ def _planned_tasks(tables: Tables, settings: Settings, now: datetime) -> DataFra
 
 
 def _running_tasks(tables: Tables) -> DataFrame:
-    return tasks.open_tasks(tables.queue.where(_IS_RUNNING), tables.projects)
+    return tasks.running_tasks(tables.queue, tables.projects, tables.remote)
 
 
 def _replies(tables: Tables, change: Change) -> DataFrame:
@@ -287,8 +285,9 @@ def _work_off(
 ) -> DataFrame:
     """Run all stages on a queue, add their effects to ``change``, and return the next queue."""
     claimed = tasks.claim(tasks.open_tasks(queue, tables.projects), queue)
-    started = tasks.start(claimed, _replies(tables, change))
-    done = change.record("tasks", tasks.follow_until_timeout(started, tables.remote, tables.calls))
+    started = change.record("tasks", tasks.start(claimed, _replies(tables, change)))
+    observed = tasks.with_remote_status(started, tables.remote)
+    done = change.record("tasks", tasks.follow_until_timeout(observed, tables.calls))
     change.replace(SPENT_REFUSALS, tasks.spent_refusals(change.read(SPENT_REFUSALS), done))
     unanswered = done.where(f"previous_status = {PLANNED} AND outcome = 'waiting'")
     change.send(CLOUD_CREATES, tasks.create_requests(unanswered, now))

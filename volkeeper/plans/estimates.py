@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from volkeeper.functions.times import sql_instant
 from volkeeper.operators import calls, learning, permission, sketches
-from volkeeper.session import checkpointed, new_folder
+from volkeeper.session import checkpointed, new_folder, written
 from volkeeper.settings import DEFAULT_NOW
 from volkeeper.sources.fleet import Tables, begin_job
 
@@ -75,7 +75,7 @@ def _train_and_predict(
     target: learning.Target, tables: Tables, model_dir: str | None, now: datetime
 ) -> DataFrame:
     split = now - HELD_OUT
-    runs = checkpointed(learning.examples(calls.backup_runs(tables.calls), tables.volumes))
+    runs = written(learning.examples(calls.backup_runs(tables.calls), tables.volumes))
     model = learning.RunModel.fit(target, runs, split)
     model.save(model_dir or new_folder(tables.spark, "model"))
     return model.predict(runs.where(f"started_at >= {sql_instant(split)}"))

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from volkeeper.functions.times import DAY
-from volkeeper.operators import calls, history, lineage
+from volkeeper.operators import calls, history, lineage, planning
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.fleet import Tables
 
@@ -28,6 +28,21 @@ def protection_coverage(
     return covered.join(tables.projects, "project_id", "semi")
 
 
+def recovery_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    fresh_seconds: int = DAY,
+    days: int = 7,
+    settings: Settings = DEFAULTS,
+    now: datetime = DEFAULT_NOW,
+) -> DataFrame:
+    """Find protected volumes that went without a fresh backup in the last days, and how long."""
+    tables = Tables(spark, data_dir)
+    wanted = planning.candidates(tables.servers, tables.projects, tables.volumes, settings)
+    lapses = history.lapses(tables.history, fresh_seconds, now - timedelta(days=days), now)
+    return wanted.select("volume_id", "project_id").join(lapses, "volume_id")
+
+
 def restore_points(
     spark: SparkSession,
     data_dir: str,
@@ -78,3 +93,11 @@ def backup_concurrency(
     """Find for each hour how many backups ran at once across the fleet."""
     runs = calls.backup_runs(Tables(spark, data_dir).calls)
     return calls.hourly_concurrency(runs, settings.cycle_timeout)
+
+
+def timeout_setting_sweep(
+    spark: SparkSession, data_dir: str, choices: Sequence[str] = ("2min", "5min", "15min", "1h")
+) -> DataFrame:
+    """Show per volume type how many good backups each of several cycle timeouts would cancel."""
+    tables = Tables(spark, data_dir)
+    return calls.timeout_choices(calls.backup_runs(tables.calls), tables.volumes, choices)

@@ -13,7 +13,16 @@ from volkeeper.functions.ids import short_id_of
 from volkeeper.functions.times import as_utc
 from volkeeper.operators import listing, permission, requests
 from volkeeper.operators.keyed import stacked
-from volkeeper.schemas import FAILED, HISTORY, NO_BACKUP, QUEUE, REPORT_TIMES, RUNNING
+from volkeeper.schemas import (
+    COLUMNS,
+    FAILED,
+    HISTORY,
+    NO_BACKUP,
+    QUEUE,
+    REPORT_TIMES,
+    RUNNING,
+    SERVICE_TABLES,
+)
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.fleet import Tables, begin_job
 
@@ -27,6 +36,12 @@ class Listing:
     sort_key: str | None = None
     descending: bool = False
 
+    def __post_init__(self) -> None:
+        if self.table not in SERVICE_TABLES:
+            raise ValueError(f"the table must be one of {', '.join(SERVICE_TABLES)}")
+        if self.sort_key is not None and self.sort_key not in COLUMNS[self.table]:
+            raise ValueError(f"{self.table} has no column {self.sort_key!r} to sort by")
+
     def rows(self, tables: Tables) -> DataFrame:
         return listing.filtered(tables.read(self.table), self.table, self.filters)
 
@@ -54,6 +69,21 @@ EXAMPLE_ORDERS = {
 }
 
 
+def list_rows(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = HISTORY,
+    filters: Mapping[str, object] | None = None,
+    sort_key: str | None = None,
+    descending: bool = False,
+    marker: Row | Mapping | None = None,
+    size: int | None = None,
+) -> DataFrame:
+    """List the rows of a service table that meet a filter; with ``size``, one sorted page."""
+    wanted, tables = Listing(table, filters or {}, sort_key, descending), Tables(spark, data_dir)
+    return wanted.rows(tables) if size is None else wanted.page(tables, size, marker)
+
+
 def filter_dsl(
     spark: SparkSession, data_dir: str, listings: Mapping[str, Listing] = EXAMPLE_FILTERS
 ) -> DataFrame:

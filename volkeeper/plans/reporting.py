@@ -126,6 +126,20 @@ def purge_finished(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return change.read(QUEUE).select("id", "project_id", "volume_id", "backup_status")
 
 
+def purge_reports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    now: datetime = DEFAULT_NOW,
+) -> DataFrame:
+    """Remove the report times that are more than ten periods old; return the rest."""
+    tables, change = begin_job(spark, data_dir, out_dir, "purge_reports")
+    change.replace(REPORT_TIMES, reports.without_outdated(tables.report_times, settings, now))
+    change.commit()
+    return change.read(REPORT_TIMES)
+
+
 def report_due(
     spark: SparkSession,
     data_dir: str,

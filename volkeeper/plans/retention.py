@@ -16,7 +16,7 @@ from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.fleet import Tables, begin_job
 
 _TO_REQUEST = "action = 'request_delete'"
-_STAYS_RECORDED = "action <> 'delete_row'"
+_IS_GONE = "action = 'delete_row'"
 
 
 def retention_cycle(
@@ -33,16 +33,20 @@ def retention_cycle(
     """
     tables, change = begin_job(spark, data_dir, out_dir, "retention_cycle", now)
     if change.is_new:
-        assessed = retention.assess(tables.history, tables.servers, tables.remote, settings, now)
-        actions = change.record("actions", retention.with_action(assessed, tables.projects))
-        deletes = change.record("deletes", retention.with_delete_order(actions.where(_TO_REQUEST)))
-        change.replace(HISTORY, actions.where(_STAYS_RECORDED))
+        rows = retention.with_standing(tables.history, tables.servers, tables.remote, settings, now)
+        rated = retention.with_action(rows, tables.projects)
+        _, kept = change.divide(rated, _IS_GONE, "gone_backups", "kept_backups")
+        due = change.record("due_backups", retention.chain_actions(kept))
+        deletes = retention.with_delete_order(due.where(_TO_REQUEST))
+        change.replace(HISTORY, kept)
         change.send(CLOUD_DELETES, _as_requests(deletes, now))
         change.commit()
-    others = change.read("actions").where(f"NOT {_TO_REQUEST}")
-    return stacked(others, change.read("deletes")).select(
-        "backup_id", "instance_id", "cutoff", "action", "delete_order"
-    )
+    return stacked(
+        change.read("gone_backups"),
+        change.read("kept_backups").where("action IS NOT NULL"),
+        change.read("due_backups").where(f"NOT {_TO_REQUEST}"),
+        change.sent(CLOUD_DELETES).selectExpr("*", "'request_delete' AS action"),
+    ).select("backup_id", "instance_id", "cutoff", "action", "delete_order")
 
 
 def soft_remove(
@@ -57,12 +61,13 @@ def soft_remove(
     tables, change = begin_job(spark, data_dir, out_dir, "soft_remove", now)
     if change.is_new:
         old = retention.gentle_removal(tables.history, tables.remote, cutoff)
-        actions = change.record("actions", old)
-        young = tables.history.where(f"created_at >= {sql_instant(cutoff)}")
-        change.replace(HISTORY, stacked(young, actions.where(_STAYS_RECORDED)))
-        change.send(CLOUD_DELETES, _as_requests(actions.where(_TO_REQUEST), now))
+        _, kept = change.divide(old, _IS_GONE, "gone_backups", "kept_backups")
+        change.replace(HISTORY, tables.history.where(f"created_at >= {sql_instant(cutoff)}"))
+        change.append(HISTORY, kept)
+        change.send(CLOUD_DELETES, _as_requests(kept.where(_TO_REQUEST), now))
         change.commit()
-    return change.read("actions").select("backup_id", "remote_status", "action")
+    old = stacked(change.read("gone_backups"), change.read("kept_backups"))
+    return old.select("backup_id", "remote_status", "action")
 
 
 def _as_requests(backups: DataFrame, now: datetime) -> DataFrame:
@@ -87,8 +92,8 @@ def retention_reclaim(
 ) -> DataFrame:
     """Show per project how much the next cycle can free and how much live incrementals pin."""
     tables = Tables(spark, data_dir)
-    assessed = retention.assess(tables.history, tables.servers, tables.remote, settings, now)
-    return retention.reclaimable(assessed, tables.projects)
+    rows = retention.with_standing(tables.history, tables.servers, tables.remote, settings, now)
+    return retention.reclaimable(retention.with_pinned(rows, tables.history), tables.projects)
 
 
 def retention_setting_sweep(

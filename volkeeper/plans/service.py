@@ -71,7 +71,6 @@ def serve(
         sleep((due - now).total_seconds())
         try:
             CYCLES[name](spark, data_dir, out_dir, settings, due)
-            _log.info("%s for %s is committed", name, due)
         except Exception:
             _log.exception("%s for %s failed and will be tried again", name, due)
             sleep(RETRY_SECONDS)
@@ -111,15 +110,14 @@ def journal(store: Store, numbers: range) -> DataFrame:
     for version in map(store.version, numbers):
         ran_at = sql_instant(version.progress[version.job].step)
         cycles.append(f"({version.number}, '{version.job}', {ran_at})")
-        rows += [
-            store.read(name, version).selectExpr(f"{version.number} AS version", f"'{name}' counted")
-            for name in (schemas.QUEUE, schemas.HISTORY)
-        ]
+        for name in (schemas.QUEUE, schemas.HISTORY):
+            stored = store.read(name, version)
+            rows.append(stored.selectExpr(f"{version.number} AS version", f"'{name}' AS counted"))
     names = [schemas.QUEUE, schemas.HISTORY, *_OUTBOXES]
     counts = (
         stacked(*rows)
         .groupBy("version")
         .agg(*(F.expr(f"count_if(counted = '{name}') AS {name}") for name in names))
     )
-    listed = store.spark.sql(f"SELECT * FROM VALUES {', '.join(cycles)} AS (version, cycle, ran_at)")
+    listed = store.spark.sql(f"VALUES {', '.join(cycles)} AS (version, cycle, ran_at)")
     return listed.where(in_range).join(counts, "version", "left").fillna(0, names)

@@ -12,6 +12,7 @@ from volkeeper.functions.ids import drawn_short_id
 from volkeeper.operators import inventory, reports, requests
 from volkeeper.operators.keyed import stacked
 from volkeeper.operators.numbering import with_rising_ids
+from volkeeper.plans.upkeep import table_profiles
 from volkeeper.schemas import (
     APPLIED_REQUESTS,
     HISTORY,
@@ -90,26 +91,7 @@ def store_snapshot(
         trim.replace(QUEUE, trim.read(QUEUE).where(f"({IS_FINISHED}) IS NOT TRUE"))
         trim.replace(REPORT_TIMES, reports.without_outdated(trim.read(REPORT_TIMES), settings, now))
         trim.commit()
-    return stacked(
-        *(
-            _profile(store.read(table, version), version.number, table)
-            for version in (store.version(0), load.version, trim.version)
-            for table in SERVICE_TABLES
-        )
-    )
-
-
-def _profile(rows: DataFrame, version: int, table: str) -> DataFrame:
-    nulls = " + ".join(f"int({name} IS NULL)" for name in rows.columns)
-    return rows.selectExpr(
-        f"{version} AS version",
-        f"'{table}' AS table_name",
-        "count(*) AS row_count",
-        f"coalesce(sum({nulls}), 0) AS null_cells",
-        "min(id) AS min_id",
-        "max(id) AS max_id",
-        "max(created_at) AS newest",
-    )
+    return table_profiles(store, store.version(0), load.version, trim.version)
 
 
 def conform_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,12 +100,10 @@ def conform_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Good records are stored in the table ``valid_tasks``, bad ones in ``quarantined_tasks``.
     """
     tables, change = begin_job(spark, data_dir, out_dir, "conform_queue")
-    checked = change.record("checked_tasks", requests.validated_tasks(tables.store_requests))
-    bad = checked.where("problem IS NOT NULL")
-    change.replace("valid_tasks", checked.where("problem IS NULL").drop("problem", "payload"))
-    change.replace("quarantined_tasks", bad.select("request_id", "problem", "payload"))
+    checked = requests.validated_tasks(tables.store_requests)
+    halves = change.divide(checked, "problem IS NULL", "valid_tasks", "quarantined_tasks")
     change.commit()
-    return checked.drop("payload")
+    return stacked(*halves).drop("payload")
 
 
 def append_backups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -195,7 +175,8 @@ def delete_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Delete history and queue rows by id in bulk; return the rows that remain."""
     tables, change = begin_job(spark, data_dir, out_dir, "delete_rows")
     targets = (HISTORY, QUEUE)
-    deletes = _take_new(change, tables.store_requests.where(f"op = 'delete' AND target IN {targets}"))
+    log = tables.store_requests.where(f"op = 'delete' AND target IN {targets}")
+    deletes = _take_new(change, log)
     for table in targets:
         rows, own = tables.read(table), requests.addressed_to(deletes, table, "delete")
         change.replace(table, requests.without_deleted(rows, own))

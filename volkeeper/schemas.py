@@ -174,6 +174,7 @@ COLUMNS: dict[str, dict[str, str]] = {
         "instance_id": "string",
         "task_id": "bigint",
         "cause": "string",
+        "cutoff": "timestamp_ntz",
         "delete_order": "bigint",
         "requested_at": "timestamp_ntz",
     },

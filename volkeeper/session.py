@@ -18,6 +18,9 @@ _SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A cycle compiles more pieces of code than Spark keeps by default, and the next needs them too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -64,6 +67,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet, for large results.
+
+    Later steps read only the columns they need, and Spark knows the size when it plans their joins.
+    """
+    path = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Submit independent Spark actions at once and wait for all; the first failure is raised."""
     with ThreadPoolExecutor() as pool:

@@ -25,6 +25,19 @@ class Folder:
         """The number of entries that match a glob pattern."""
         return len(self._fs.globStatus(self._entry(pattern)) or ())
 
+    def older_than(self, name: str, pattern: str) -> list[str]:
+        """The entries that match a glob pattern and were last changed before another entry was."""
+        moment = self._fs.getFileStatus(self._entry(name)).getModificationTime()
+        return [
+            found.getPath().toString().removeprefix(f"{self.root}/")
+            for found in self._fs.globStatus(self._entry(pattern)) or ()
+            if found.getModificationTime() < moment
+        ]
+
+    def make(self, name: str) -> None:
+        """Create a folder unless it exists."""
+        self._fs.mkdirs(self._entry(name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:

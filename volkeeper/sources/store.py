@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import uuid
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -33,6 +34,9 @@ from volkeeper.sources.tables import conformed, empty_table, file_name
 # Once a table has gathered this many folders of appends or of upserts, they are merged.
 MAX_FOLDERS = 32
 _PATCH_NUMBER = "_patch"
+_HALF = "half"
+
+_log = logging.getLogger(__name__)
 
 
 class ConcurrentCommit(RuntimeError):
@@ -84,30 +88,21 @@ class Store:
         return self.folder.count("versions/*.json")
 
     def version(self, number: int) -> Version:
+        """A version by its number. What lies before version 0 is the seed."""
+        if number < 0:
+            return self._seed()
         manifest = json.loads(self.folder.read_text(_manifest_name(number)))
         tables = {name: StoredTable(**table) for name, table in manifest.pop("tables").items()}
         progress = {job: Progress(**last) for job, last in manifest.pop("progress").items()}
         return Version(tables=tables, progress=progress, **manifest)
 
+    def latest(self) -> Version:
+        return self.version(self.version_count() - 1)
+
     def last_of(self, job: str) -> Version:
         """The version that a job's last step made."""
         return self.version(self.latest().progress[job].version)
 
-    def latest(self) -> Version:
-        """The newest version; before the first commit, the seed as version -1."""
-        if count := self.version_count():
-            return self.version(count - 1)
-        start = Version(-1)
-        if self._seed_dir:
-            seed = Store(self.spark, self._seed_dir)
-            stored = seed.latest().tables
-            for name in SERVICE_TABLES:
-                table = stored.get(name) or StoredTable(COLUMNS[name], [file_name(name)])
-                table.parts = [seed.folder.path(part) for part in table.parts]
-                table.patches = [seed.folder.path(patch) for patch in table.patches]
-                start.tables[name] = table
-        return start
-
     def read(self, name: str, version: Version | None = None) -> DataFrame:
         """A table as of a version, by default the newest. A declared table starts out empty."""
         table = (version or self.latest()).tables.get(name)
@@ -148,9 +143,40 @@ class Store:
     def release(self, version: Version) -> None:
         """Move a committed version's outbox batches into view, unless they are there."""
         for name, draft in version.outbox.items():
-            released = f"outbox/{name}/version={version.number}"
             if self.folder.exists(draft):
-                self.folder.publish(draft, released)
+                self.folder.publish(draft, _batch_name(name, version.number))
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """What neither the last ``keep`` versions need, nor the last step of any job.
+
+        Folders that a running job may still commit are younger than those versions and not listed.
+        """
+        if keep < 1:
+            raise ValueError("at least one version must be kept")
+        latest = self.latest()
+        recent = range(latest.number + 1)[-keep:]
+        if not recent:
+            return []
+        used = set()
+        for number in {*recent, *(last.version for last in latest.progress.values())}:
+            version = self.version(number)
+            used.update(version.outbox.values())
+            for table in version.tables.values():
+                used.update(part.partition(f"/{_HALF}=")[0] for part in table.parts + table.patches)
+        older = self.folder.older_than(_manifest_name(recent[0]), "{tables/*,drafts}/*")
+        return [self.folder.path(name) for name in older if name not in used]
+
+    def _seed(self) -> Version:
+        start = Version(-1)
+        if self._seed_dir:
+            seed = Store(self.spark, self._seed_dir)
+            stored = seed.latest().tables
+            for name in SERVICE_TABLES:
+                table = stored.get(name) or StoredTable(COLUMNS[name], [file_name(name)])
+                table.parts = [seed.folder.path(part) for part in table.parts]
+                table.patches = [seed.folder.path(patch) for patch in table.patches]
+                start.tables[name] = table
+        return start
 
 
 class Change:
@@ -195,6 +221,20 @@ class Change:
         self._folders[stored] = self._folders[rows]
         return stored
 
+    def divide(self, rows: DataFrame, condition: str, met: str, unmet: str) -> list[DataFrame]:
+        """:meth:`record` two tables in one pass: the rows that meet a condition, and the rest."""
+        folder = f"tables/{unmet}/{uuid.uuid4().hex}"
+        labelled = rows.withColumn(_HALF, F.expr(f"IF({condition}, '{met}', '{unmet}')"))
+        labelled.write.partitionBy(_HALF).parquet(self.store.folder.path(folder))
+        halves = []
+        for name in (met, unmet):
+            part = f"{folder}/{_HALF}={name}"
+            self.store.folder.make(part)
+            self.version.tables[name] = StoredTable(dict(rows.dtypes), [part])
+            halves.append(self.read(name))
+            self._folders[halves[-1]] = part
+        return halves
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         columns = COLUMNS.get(name) or dict(rows.dtypes)
@@ -230,7 +270,7 @@ class Change:
 
     def sent(self, name: str) -> DataFrame:
         """What this version, once committed, released to an outbox."""
-        return self.store.outbox(name).where(f"version = {self.version.number}").drop("version")
+        return self.store.read_folders([_batch_name(name, self.version.number)], COLUMNS[name])
 
     def commit(self) -> None:
         """Write what is still unwritten, publish the version, and release its outbox batches."""
@@ -242,6 +282,12 @@ class Change:
         except FileExistsError as error:
             raise ConcurrentCommit(f"version {self.version.number} already exists") from error
         self.store.release(self.version)
+        _log.info(
+            "%s committed version %d of %s",
+            self.version.job,
+            self.version.number,
+            self.store.folder.root,
+        )
 
     def _folder_for(self, name: str, rows: DataFrame) -> str:
         """The folder that will hold ``rows``. A frame used for two tables is written once."""
@@ -267,3 +313,7 @@ class Change:
 
 def _manifest_name(number: int) -> str:
     return f"versions/{number:08d}.json"
+
+
+def _batch_name(outbox: str, number: int) -> str:
+    return f"outbox/{outbox}/version={number}"

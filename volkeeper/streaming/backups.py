@@ -215,7 +215,8 @@ def _record_backups(changed: DataFrame, change: Change) -> None:
     """Append backups seen for the first time, and correct own rows that a late call changed."""
     history = change.read(HISTORY)
     seen = change.read(STREAMED_BACKUPS).selectExpr("backup_id", "id", "true AS seen")
-    matched = change.record("matched", with_managed(changed, history).join(seen, "backup_id", "left"))
+    matched = with_managed(changed, history).join(seen, "backup_id", "left")
+    matched = change.record("matched_backups", matched)
     is_new = "seen IS NULL AND NOT managed"
     numbered = with_rising_ids(matched.where(is_new), history, "created_at", "backup_id")
     added = change.record("recorded_backups", conformed(numbered, COLUMNS[HISTORY]))

@@ -30,12 +30,12 @@ def stream_dedup(
         .groupBy("volume_id")
         .agg(F.expr("count(*) AS requests"), F.expr("min(struct(ts, request_id)) AS first"))
     )
-    stream.run(asked, _admit)
+    stream.run(asked, lambda changed, change: _admit(changed, stream.inputs().queue, change))
     return stream.store.read(ADMISSIONS)
 
 
-def _admit(changed: DataFrame, change: Change) -> None:
-    busy = change.read(QUEUE).where(BLOCKS_NEW_TASK).selectExpr("volume_id", "true AS busy")
+def _admit(changed: DataFrame, queue: DataFrame, change: Change) -> None:
+    busy = queue.where(BLOCKS_NEW_TASK).selectExpr("volume_id", "true AS busy")
     admissions = changed.join(busy.distinct(), "volume_id", "left").selectExpr(
         "volume_id",
         "requests",
@@ -62,12 +62,15 @@ def _patch_queue(patches: DataFrame, change: Change) -> None:
 def stream_delete_permission(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger: Trigger = ONCE
 ) -> DataFrame:
-    """Answer each of the tenants' delete requests once, as it arrives, through an outbox."""
+    """Answer each of the tenants' delete requests once, as it arrives, through an outbox.
+
+    Every trigger looks at the history anew, so backups are protected as soon as they are recorded.
+    """
     stream = StoreStream(spark, data_dir, out_dir, "stream_delete_permission", trigger)
     asked = stream.log(DELETE_REQUESTS).drop("project_id").dropDuplicates(["request_id"])
-    stream.run(asked, _answer)
-    return stream.store.outbox(DELETE_ANSWERS).drop("version")
 
+    def answer(batch: DataFrame, change: Change) -> None:
+        change.send(DELETE_ANSWERS, permission.answers(batch, stream.inputs().history))
 
-def _answer(asked: DataFrame, change: Change) -> None:
-    change.send(DELETE_ANSWERS, permission.answers(asked, change.read(HISTORY)))
+    stream.run(asked, answer)
+    return stream.store.outbox(DELETE_ANSWERS).drop("version")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from volkeeper.session import set_unless_chosen, split_skewed_joins
-from volkeeper.sources.store import Change, Store
+from volkeeper.sources.fleet import Tables
+from volkeeper.sources.store import Change, ConcurrentCommit, Store
 from volkeeper.sources.tables import read_log_stream
 
 # State grows with the fleet, so it is kept on disk, and only its changes are checkpointed.
@@ -19,6 +21,8 @@ _STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+Apply = Callable[[DataFrame, Change], None]
+
 
 @dataclass(frozen=True)
 class Trigger:
@@ -59,24 +63,18 @@ class StoreStream:
         """A log of the input folder as a stream."""
         return read_log_stream(self.store.spark, self._data_dir, table, self._trigger.max_files)
 
-    def run(self, rows: DataFrame, apply: Callable[[DataFrame, Change], None]) -> None:
-        """At every trigger, have ``apply`` turn the new and changed ``rows`` into a version."""
-
-        def commit_batch(batch: DataFrame, number: int) -> None:
-            change = self.store.begin(self._job, number)
-            if change.is_new:
-                apply(change.record("batch", batch), change)
-                change.commit()
-            else:
-                # Spark is repeating a batch that was stored, and must run it to rebuild its state.
-                batch.write.format("noop").mode("append").save()
+    def inputs(self) -> Tables:
+        """The tables of the input folder as they stand right now."""
+        return Tables(self.store.spark, self._data_dir)
 
+    def run(self, rows: DataFrame, apply: Apply) -> None:
+        """At every trigger, have ``apply`` turn the new and changed ``rows`` into a version."""
         period = self._trigger.period
         timing = {"processingTime": f"{period} seconds"} if period else {"availableNow": True}
         query = (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", self.store.folder.path(f"streams/{self._job}"))
-            .foreachBatch(commit_batch)
+            .foreachBatch(partial(self._commit_batch, apply))
             .trigger(**timing)
             .start()
         )
@@ -84,3 +82,15 @@ class StoreStream:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _commit_batch(self, apply: Apply, batch: DataFrame, number: int) -> None:
+        """Commit one batch. If another job commits first, apply the batch to what that one left."""
+        change = self.store.begin(self._job, number)
+        # A batch that was committed before a stop runs too, since that rebuilds Spark's state.
+        stored = change.record("batch", batch)
+        while change.is_new:
+            apply(stored, change)
+            try:
+                return change.commit()
+            except ConcurrentCommit:
+                change = self.store.begin(self._job, number)
