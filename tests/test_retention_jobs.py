@@ -37,6 +37,20 @@ def test_two_chains_expire_from_their_oldest_backup(
     assert sent == {place: f"b{n}" for place, n in enumerate(delete_order, start=1)}
 
 
+def test_a_full_backup_that_is_gone_still_ends_the_chain_before_it(spark, fleet):
+    data = fleet(
+        cloud_projects=[project()],
+        backup_data=[
+            recorded(1, created_at=ago(days=30)),
+            recorded(2, created_at=ago(days=20)),
+            recorded(3, created_at=ago(days=10), incremental=True),
+        ],
+        remote_backups=[held("b1"), held("b3")],
+    )
+    taken = by_key(retention.retention_cycle(spark, data), "backup_id", "action")
+    assert taken == {"b1": "request_delete", "b2": "delete_row", "b3": "keep"}
+
+
 @pytest.mark.parametrize(("key", "action"), [("retention", "delete_row"), (None, "keep")])
 def test_a_servers_own_retention_counts_only_under_a_key(spark, fleet, key, action):
     data = fleet(

@@ -35,8 +35,8 @@ def retention_cycle(
     if change.is_new:
         rows = retention.with_standing(tables.history, tables.servers, tables.remote, settings, now)
         rated = retention.with_action(rows, tables.projects)
-        _, kept = change.divide(rated, _IS_GONE, "gone_backups", "kept_backups")
-        due = change.record("due_backups", retention.chain_actions(kept))
+        gone, kept = change.divide(rated, _IS_GONE, "gone_backups", "kept_backups")
+        due = change.record("due_backups", retention.chain_actions(stacked(gone, kept)))
         deletes = retention.with_delete_order(due.where(_TO_REQUEST))
         change.replace(HISTORY, kept)
         change.send(CLOUD_DELETES, _as_requests(deletes, now))
