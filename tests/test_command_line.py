@@ -1,13 +1,19 @@
+import re
+from dataclasses import fields
 from pathlib import Path
 
 import pytest
 
-from tests.fleets import NOW, project, server, volume
+from tests.fleets import NOW, project, server, task, volume
 from tests.support import by_key, values
+from volkeeper import Settings
 from volkeeper import __main__ as command_line
+from volkeeper.jobs import JOBS
 from volkeeper.schemas import QUEUE
 from volkeeper.sources.store import Store
 
+README = Path(__file__).parents[1] / "README.md"
+
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
@@ -33,3 +39,28 @@ def test_bad_settings_stop_the_job_before_anything_is_written(hostile, out, tmp_
         command_line.main(["retention_cycle", hostile, "--out", out, "--config", str(config)])
     assert "'3m' is not a duration" in capsys.readouterr().err
     assert not Path(out).exists()
+
+
+def test_a_page_is_listed_by_filter_order_and_marker(spark, fleet, tmp_path):
+    data = fleet(queue_data=[task(n, n % 5) for n in range(20)])
+    result = str(tmp_path / "result")
+    options = ["--table", QUEUE, "--filter", '{"backup_status__gte": 3}', "--sort-dir", "desc"]
+    paging = ["--marker", '{"id": 18}', "--size", "3", "--result", result]
+    command_line.main(["list_rows", data, *options, *paging])
+    assert by_key(spark.read.parquet(result), "position", "id") == {1: 14, 2: 13, 3: 9}
+
+
+@pytest.mark.parametrize("name", [*JOBS, "serve"])
+def test_every_job_has_help_and_is_in_the_readme(capsys, name):
+    with pytest.raises(SystemExit, match="0"):
+        command_line.main([name, "--help"])
+    assert f"volkeeper {name}" in capsys.readouterr().out
+    assert re.search(rf"\b{name}\b", README.read_text(encoding="utf-8"))
+
+
+def test_the_readme_shows_the_defaults_of_a_settings_file(tmp_path):
+    shown, blank = tmp_path / "shown.conf", tmp_path / "blank.conf"
+    shown.write_text(re.search("```ini(.*?)```", README.read_text(encoding="utf-8"), re.S)[1])
+    blank.touch()
+    assert Settings.from_file(str(shown)) == Settings.from_file(str(blank))
+    assert all(f"\n{field.name} =" in shown.read_text() for field in fields(Settings))

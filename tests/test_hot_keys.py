@@ -11,7 +11,7 @@ from volkeeper.functions.ids import drawn_short_id
 from volkeeper.operators import numbering
 from volkeeper.operators.keyed import lookup
 from volkeeper.operators.ordered import SLICE, Greatest, Nearest, OrderedGroups, Total
-from volkeeper.session import split_skewed_joins
+from volkeeper.session import configure
 
 BY_HAND = {
     Total: sum,
@@ -66,7 +66,7 @@ def test_a_hot_group_is_cut_even_when_all_its_times_are_equal(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_lookup_in_a_grouped_table_splits_its_hot_key(spark, how):
-    split_skewed_joins(spark)
+    configure(spark)
     rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
     table = spark.range(30_000).selectExpr("id DIV 2 AS key").distinct()
     small_partitions = {

@@ -4,10 +4,11 @@ from unittest import mock
 import pytest
 
 from tests.fleets import NOW, ago, task
-from tests.support import by_key, stopped_before, values
+from tests.support import by_key, configured, stopped_before, values
 from volkeeper import session
 from volkeeper.schemas import CLOUD_CREATES, COLUMNS, QUEUE, SERVICE_TABLES
 from volkeeper.sources import store as store_module
+from volkeeper.sources.files import Folder
 from volkeeper.sources.fleet import Tables
 from volkeeper.sources.store import ConcurrentCommit, Store
 
@@ -59,6 +60,26 @@ def test_the_next_job_releases_what_a_stopped_one_committed(spark, out):
     assert values(store.outbox(CLOUD_CREATES), "task_id") == [0, 1, 2]
 
 
+def test_two_jobs_may_release_the_same_batch_at_once(spark, out):
+    store, publish = Store(spark, out), Folder.publish
+
+    def publish_after_a_rival(folder, draft, name):
+        if name.startswith("outbox/"):
+            publish(folder, draft, name)
+        publish(folder, draft, name)
+
+    with mock.patch.object(Folder, "publish", publish_after_a_rival):
+        commit(store, "send", CLOUD_CREATES, spark.range(2).toDF("task_id"))
+    assert values(store.outbox(CLOUD_CREATES), "task_id") == [0, 1]
+
+
+def test_the_newest_version_is_found_whatever_their_number(spark, out):
+    store = Store(spark, out)
+    for count in range(18):
+        assert store.version_count() == count
+        store.begin("test").commit()
+
+
 def test_of_two_concurrent_changes_only_the_first_takes_effect(spark, out):
     store = Store(spark, out)
     loser = store.begin("slow")
@@ -105,8 +126,9 @@ def test_jobs_see_the_newest_version_of_a_store_in_their_input_folder(spark, fle
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
-    root = session.checkpoint_root(spark)
-    assert session.new_folder(spark, "x").startswith(root)
+    root = session.checkpoint_root(spark).removeprefix("file:")
+    assert root in session.new_folder(spark, "x")
+    assert all(root in file for file in session.written(spark.range(3)).inputFiles())
     session.checkpointed(spark.range(3))
     assert list(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
 
@@ -117,3 +139,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.checkpoint_root(cluster)
+
+
+def test_settings_that_the_user_chose_are_left_alone(spark):
+    key = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    with configured(spark, {key: "false"}):
+        session.configure(spark)
+        assert spark.conf.get(key) == "false"

@@ -82,6 +82,24 @@ def test_a_late_poll_empties_the_period_that_its_backup_leaves(spark, fleet, out
     assert counts == {ago(hours=36): (0, 1)}
 
 
+def test_a_batch_is_applied_on_top_of_a_job_that_committed_first(spark, fleet, out):
+    data = fleet(
+        queue_data=[task(n, 0) for n in (1, 2, 3)],
+        store_requests=[request(1, QUEUE, "delete", row_id=1)],
+    )
+    store, commit = Store(spark, out, seed_dir=data), Change.commit
+
+    def commit_after_a_rival(change):
+        if store.version_count() == 0:
+            rival = store.begin("rival")
+            rival.replace(QUEUE, rival.read(QUEUE).where("id <> 2"))
+            commit(rival)
+        commit(change)
+
+    with mock.patch.object(Change, "commit", commit_after_a_rival):
+        assert values(requests.stream_queue_merge(spark, data, out), "id") == [3]
+
+
 def test_a_periodic_stream_commits_a_version_per_trigger(spark, fleet, out):
     data = fleet(
         queue_data=[task(n, 0) for n in (1, 2, 3)],

@@ -31,6 +31,10 @@ def _is_descending(direction: str) -> bool:
     return direction == "desc"
 
 
+def _integers(text: str) -> list[int]:
+    return [int(word) for word in text.split()]
+
+
 def _json_file(path: str) -> object:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
@@ -57,6 +61,11 @@ _OPTIONS = {
     "days": _Option("--days", int, "days to look ahead or back"),
     "fresh_seconds": _Option("--fresh", int, "seconds for which a backup counts as fresh"),
     "choices": _Option("--choices", str.split, "durations to compare, separated by spaces"),
+    "periods": _Option("--periods", _integers, "seconds to compare, separated by spaces"),
+    "days_back": _Option("--days-back", _integers, "days to go back, separated by spaces"),
+    "schedules": _Option("--schedules", json.loads, "JSON list of [depth, minimum interval]"),
+    "shortest": _Option("--shortest", int, "fewest failures in a row that count as a streak"),
+    "share": _Option("--share", float, "share of all requests from which a backup is reported"),
     "version": _Option("--version", int, "number of a version of the store"),
     "keep": _Option("--keep", int, "number of versions that must stay readable"),
     "options": _Option("--jdbc", _json_file, "JSON file with JDBC properties such as the login"),

@@ -27,6 +27,7 @@ LINK_COLUMNS = ("backup_id", "parent_id", "volume_id", "created_at")
 
 # Blocks are on average this many times smaller than a slice, so that they spread evenly.
 _BLOCKS_PER_SLICE = 4
+_IS_TOP = "backup_id = top"
 
 
 class Forest:
@@ -42,7 +43,8 @@ class Forest:
 
     def ancestors(self, backups: DataFrame, sums: Sequence[str]) -> DataFrame:
         """Add each backup's ``root_id``, its ``depth``, and ``path_NAME`` from it to the root."""
-        local = written(_solved(self._by_volume(backups), path_sums=sums))
+        solved = _solved(self._by_volume(backups), path_sums=sums)
+        local = written(solved.withColumn("parent_id", F.expr(f"IF({_IS_TOP}, parent_id, NULL)")))
         totals = ["depth", *(f"path_{name}" for name in sums)]
         links = _links_between_fragments(local, totals)
         if links.isEmpty():
@@ -57,13 +59,17 @@ class Forest:
     def descendants(
         self, backups: DataFrame, sums: Sequence[str] = (), least: Sequence[str] = ()
     ) -> DataFrame:
-        """Each backup's values, ``children``, ``height``, and ``subtree_NAME`` from it down."""
+        """Each backup's ``children``, ``height``, and ``subtree_NAME`` from it down.
+
+        Its other values are kept, except for its own ones in ``least``.
+        """
         folds = {f"subtree_{name}": "sum" if name in sums else "min" for name in (*sums, *least)}
         alone = {"children": F.expr("0L"), "height": F.expr("0L")}
-        alone |= {f"subtree_{name}": F.col(name) for name in (*sums, *least)}
-        local = written(_solved(self._by_volume(backups.withColumns(alone)), subtree_folds=folds))
+        alone |= {f"subtree_{name}": F.col(name) for name in sums}
+        backups = backups.withColumnsRenamed({n: f"subtree_{n}" for n in least}).withColumns(alone)
+        local = written(_solved(self._by_volume(backups), subtree_folds=folds))
         links = _links_between_fragments(local, ["depth"], carried=["height", *folds])
-        wanted = [*backups.drop(*LINK_COLUMNS[1:]).columns, *alone]
+        wanted = backups.drop(*LINK_COLUMNS[1:]).columns
         if links.isEmpty():
             return local.select(wanted)
         carried = folds | {"height": "max"}
@@ -73,7 +79,7 @@ class Forest:
             "parent_id AS backup_id", "1L AS children", "height + 1 AS height", *folds
         )
         entered = links.selectExpr("up AS top").distinct()
-        inner_link = {"parent_id": F.expr("IF(backup_id = top, NULL, parent_id)")}
+        inner_link = {"parent_id": F.expr(f"IF({_IS_TOP}, NULL, parent_id)")}
         unsolved = lookup(local, entered, "top", "semi").withColumns(alone | inner_link)
         seeded = _absorb(unsolved, entering, "backup_id", carried | {"children": "sum"})
         again = _solved(self._dealt(seeded, "top"), subtree_folds=folds)
@@ -167,9 +173,9 @@ def _links_between_fragments(
     parents = local.selectExpr(
         "backup_id AS parent_id", "created_at AS parent_created_at", "top AS up", *totals
     )
-    loose = local.where("backup_id = top AND parent_id IS NOT NULL").select(
-        "top", "parent_id", "created_at", *carried
-    )
+    # These are usually few. Once written, Spark sees that and need not shuffle all the parents.
+    tops = local.where(f"{_IS_TOP} AND parent_id IS NOT NULL")
+    loose = written(tops.select("top", "parent_id", "created_at", *carried))
     return written(
         lookup(loose, parents, "parent_id", "inner")
         .where("parent_created_at < created_at")

@@ -34,19 +34,19 @@ def chains(history: DataFrame) -> DataFrame:
         "row_no": Total("1"),
         "chain_no": Total("int(is_full)"),
         "base_backup_id": Nearest("IF(is_full, backup_id, NULL)"),
+        "continued": Nearest("NOT is_full", backward=True, inclusive=False),
     }
     bounds = {
         "first_no": Greatest("IF(is_full, row_no, 1)"),
-        "next_full_no": Nearest("IF(is_full, row_no, NULL)", backward=True, inclusive=False),
-        "last_no": Greatest("row_no", backward=True),
+        "last_no": Nearest("IF(continued, NULL, row_no)", backward=True),
     }
-    volumes = OrderedGroups(rows, "volume_id", "created_at", "id")
+    volumes = OrderedGroups(history, "volume_id", "created_at", "id")
     return volumes.scan(rows, numbers, bounds).selectExpr(
         "backup_id",
         "volume_id",
         "chain_no",
         "row_no - first_no + 1 AS position",
-        "coalesce(next_full_no, last_no + 1) - first_no AS chain_length",
+        "last_no - first_no + 1 AS chain_length",
         "base_backup_id",
     )
 
@@ -58,7 +58,7 @@ def depth_rule_departures(history: DataFrame, depth: int) -> DataFrame:
     )
     last_full = Greatest("IF(is_full, row_no, NULL)", inclusive=False)
     return (
-        OrderedGroups(rows, "volume_id", "id")
+        OrderedGroups(history, "volume_id", "id")
         .scan(rows, {"row_no": Total("1")}, {"full_no": last_full})
         .selectExpr("*", "row_no - 1 - coalesce(full_no, 0) AS incrementals_before")
         .where(f"row_no > {depth:d} AND is_full <> (incrementals_before >= {depth:d})")
@@ -86,7 +86,7 @@ def streaks(history: DataFrame, shortest: int) -> DataFrame:
         "follows_failure": Nearest("good_at IS NULL", inclusive=False),
     }
     return (
-        OrderedGroups(rows, "volume_id", "id")
+        OrderedGroups(history, "volume_id", "id")
         .scan(rows, before)
         .where("good_at IS NULL OR follows_failure")
         .groupBy("volume_id", "successes_before")
@@ -113,7 +113,7 @@ def spacing(history: DataFrame, min_interval: int) -> DataFrame:
         "id", "volume_id", "created_at"
     )
     lengths = (
-        OrderedGroups(rows, "volume_id", "created_at", "id")
+        OrderedGroups(history, "volume_id", "created_at", "id")
         .scan(rows, {"previous_at": Nearest("created_at", inclusive=False)})
         .where("previous_at IS NOT NULL")
         .withColumn("gap", whole_seconds_between("previous_at", "created_at"))
@@ -149,7 +149,7 @@ def lapses(history: DataFrame, fresh_seconds: int, since: datetime, now: datetim
     ).select("id", "volume_id", "created_at")
     stale_from = f"greatest(created_at + INTERVAL {fresh_seconds:d} SECOND, {sql_instant(since)})"
     return (
-        OrderedGroups(rows, "volume_id", "created_at", "id")
+        OrderedGroups(history, "volume_id", "created_at", "id")
         .scan(rows, {"next_at": Nearest("created_at", backward=True, inclusive=False)})
         .withColumn("micros", micros_between(stale_from, f"coalesce(next_at, {sql_instant(now)})"))
         .where("micros > 0")

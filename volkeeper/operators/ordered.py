@@ -12,6 +12,7 @@ processed, and the result is the same wherever the cuts are.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -26,15 +27,15 @@ DEFAULT_SLICE_ROWS = 25_000
 SLICE = "_slice"
 
 # Slices grow once a table would need more than this many. That bounds the sample, and the cuts and
-# slice summaries that are broadcast, to a few megabytes for a table of any size.
-_MAX_SLICES = 65_536
+# slice summaries that are broadcast, to some tens of megabytes for a table of any size.
+_MAX_SLICES = 262_144
 _SAMPLES_PER_SLICE = 32
 # A whole table of no more than this many slices is too small to be worth cutting.
 _SMALL_TABLE_SLICES = 8
 
 
 @dataclass(frozen=True)
-class Running:
+class Running(ABC):
     """A value accumulated along a group. Null values are passed over.
 
     Attributes:
@@ -47,24 +48,20 @@ class Running:
     backward: bool = False
     inclusive: bool = True
 
-    def aggregate(self) -> str:
-        """SQL that accumulates rows met in order."""
-        raise NotImplementedError
+    @abstractmethod
+    def aggregate(self, order: Sequence[str]) -> str:
+        """SQL that accumulates a set of rows, in whatever order Spark meets them."""
 
+    @abstractmethod
     def merge(self, own: str, carried: str) -> str:
         """SQL that joins a result within a slice to the result of the slices before it."""
-        raise NotImplementedError
-
-    def summary(self, order: Sequence[str]) -> str:
-        """SQL that accumulates a whole slice whose rows are met in any order."""
-        return self.aggregate()
 
     def over(self, keys: Sequence[str], order: Sequence[str]) -> str:
         """SQL of the window expression."""
         direction = " DESC" if self.backward else ""
         end = "CURRENT ROW" if self.inclusive else "1 PRECEDING"
         return f"""
-            {self.aggregate()} OVER (
+            {self.aggregate(order)} OVER (
                 PARTITION BY {", ".join(keys)}
                 ORDER BY {", ".join(name + direction for name in order)}
                 ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"""
@@ -73,7 +70,7 @@ class Running:
 class Total(Running):
     """The sum so far, 0 before any value. ``Total("1")`` numbers the rows."""
 
-    def aggregate(self) -> str:
+    def aggregate(self, order: Sequence[str]) -> str:
         return f"sum({self.value})"
 
     def merge(self, own: str, carried: str) -> str:
@@ -86,7 +83,7 @@ class Total(Running):
 class Greatest(Running):
     """The largest value so far."""
 
-    def aggregate(self) -> str:
+    def aggregate(self, order: Sequence[str]) -> str:
         return f"max({self.value})"
 
     def merge(self, own: str, carried: str) -> str:
@@ -94,25 +91,35 @@ class Greatest(Running):
 
 
 class Nearest(Running):
-    """The value met last. Without the row's own, that is a lag, or a lead when run backward."""
+    """The value met last. Without the row's own, that is a lag, or a lead when run backward.
+
+    It needs no second sort to run backward, unlike the others.
+    """
 
-    def aggregate(self) -> str:
-        return f"last({self.value}, true)"
+    def aggregate(self, order: Sequence[str]) -> str:
+        place = f"IF(({self.value}) IS NULL, NULL, struct({', '.join(order)}))"
+        return f"{'min_by' if self.backward else 'max_by'}({self.value}, {place})"
 
     def merge(self, own: str, carried: str) -> str:
         return f"coalesce({own}, {carried})"
 
-    def summary(self, order: Sequence[str]) -> str:
-        place = f"IF(({self.value}) IS NULL, NULL, struct({', '.join(order)}))"
-        return f"{'min_by' if self.backward else 'max_by'}({self.value}, {place})"
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> str:
+        neighbour = f"""
+            {"lead" if self.backward else "lag"}({self.value}) IGNORE NULLS
+            OVER (PARTITION BY {", ".join(keys)} ORDER BY {", ".join(order)})"""
+        return self.merge(self.value, neighbour) if self.inclusive else neighbour
 
 
 class OrderedGroups:
     """The groups of a table, each in ascending ``order``. Null keys form one group.
 
-    ``table`` is counted, and sampled if it is large, so it should be cheap to read. The rows that
-    are later scanned may be any selection of it, joined to anything. ``order`` must tell the
-    scanned rows of a group apart.
+    ``table`` is counted, and sampled if it is large, so it should be stored and unfiltered. The
+    rows that are later scanned may be any selection of it, joined to anything. ``order`` must tell
+    the scanned rows of a group apart. This numbers each volume's backups and finds the next one::
+
+        volumes = OrderedGroups(history, "volume_id", "created_at", "id")
+        following = Nearest("backup_id", backward=True, inclusive=False)
+        volumes.scan(history, {"number": Total("1"), "next_id": following})
     """
 
     def __init__(self, table: DataFrame, key: str, *order: str):
@@ -189,7 +196,7 @@ class OrderedGroups:
     def _carried(self, sliced: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         """For each slice, what the slices before it in its group add up to."""
         summaries = sliced.groupBy(self.key, SLICE).agg(
-            *(F.expr(f"{r.summary(self.order)} AS _{name}") for name, r in columns.items())
+            *(F.expr(f"{r.aggregate(self.order)} AS _{name}") for name, r in columns.items())
         )
         earlier = (
             replace(running, value=f"_{name}", inclusive=False).over([self.key], [SLICE])

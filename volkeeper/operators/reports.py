@@ -47,9 +47,9 @@ def _is_outdated(period: int, now: datetime) -> str:
     return f"created_at < {sql_instant(now, period * PERIODS_KEPT)}"
 
 
-def is_due(report_times: DataFrame, settings: Settings, now: datetime) -> bool:
-    """Whether a whole period has passed since any project was last reported to."""
-    return report_times.where(_is_recent(settings.report_period, now)).isEmpty()
+def within_period(report_times: DataFrame, settings: Settings, now: datetime) -> DataFrame:
+    """The reports that are less than a period old, and so keep the next from being due."""
+    return report_times.where(_is_recent(settings.report_period, now))
 
 
 def due_by_period(report_times: DataFrame, periods: Sequence[int], now: datetime) -> DataFrame:

@@ -17,14 +17,13 @@ from volkeeper.functions.durations import Duration
 from volkeeper.functions.times import as_utc, sql_instant
 from volkeeper.operators import forest
 from volkeeper.operators.inventory import metadata_value, of_listed_projects, with_listed
-from volkeeper.operators.keyed import lookup
+from volkeeper.operators.keyed import lookup, stacked
 from volkeeper.operators.ordered import Greatest, Nearest, OrderedGroups, Total
 from volkeeper.schemas import IS_FULL
 from volkeeper.settings import Settings
 
 # Statuses in which the cloud deletes a backup without being forced to.
 _DELETABLE = "('available', 'error', 'error_restoring')"
-_CHAIN_ACTION = "IF(pinned, 'blocked', 'request_delete')"
 
 
 def with_parsed_duration(rows: DataFrame, now: datetime) -> DataFrame:
@@ -93,41 +92,32 @@ def with_pinned(rows: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def pinned_among(expired: DataFrame, unexpired: DataFrame) -> DataFrame:
+    """:func:`with_pinned` for just the expired rows of a stored history.
+
+    The other rows take part in the shuffle with only the columns that their chains need.
+    """
+    chain_columns = ("volume_id", "created_at", "id", "incremental", "held", "expired")
+    rows = stacked(expired, unexpired.select(*chain_columns))
+    return with_pinned(rows, rows).where("expired")
+
+
 def with_action(rows: DataFrame, projects: DataFrame) -> DataFrame:
-    """Add the ``action`` that follows from a row's own standing; null if its chain must decide.
+    """Add the ``action`` that retention takes on each row of :func:`with_pinned`.
 
     A row leaves the history only once the cloud no longer holds its backup, so a delete request
     that fails is made again by the next cycle.
     """
     return with_listed(rows, projects).selectExpr(
-        "* EXCEPT (listed, size_gb)",
+        "* EXCEPT (listed)",
         """CASE WHEN NOT expired THEN 'keep'
                 WHEN NOT listed THEN 'retry'
-                WHEN NOT held THEN 'delete_row' END AS action""",
-    )
-
-
-def chain_actions(rows: DataFrame) -> DataFrame:
-    """The rows that :func:`with_action` left open, each either ``blocked`` or ``request_delete``.
-
-    The other rows take part in the shuffle without their ids, as their chains need nothing more.
-    ``rows`` are read more than once and should be stored.
-    """
-    ids = "struct(backup_id, project_id, instance_id, cutoff)"
-    slim = rows.withColumn("due", F.expr(f"IF(action IS NULL, {ids}, NULL)"))
-    return (
-        with_pinned(slim, rows)
-        .where("due IS NOT NULL")
-        .selectExpr("due.*", "created_at", "id", f"{_CHAIN_ACTION} AS action")
+                WHEN NOT held THEN 'delete_row'
+                WHEN pinned THEN 'blocked'
+                ELSE 'request_delete' END AS action""",
     )
 
 
-def with_final_action(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """All rows of :func:`with_action`, with the open actions decided by their chains."""
-    decided = F.expr(f"coalesce(action, {_CHAIN_ACTION})")
-    return with_pinned(rows, history).withColumn("action", decided)
-
-
 def with_delete_order(rows: DataFrame) -> DataFrame:
     """Number each server's rows newest first, so incrementals go before what they build on."""
     servers = OrderedGroups(rows, "instance_id", "created_at", "id")
@@ -224,13 +214,13 @@ def release_times(
         .withColumn("expires_at", durations.time_after("created_at", "span"))
         .drop("own", "span")
     )
-    chains = {"chain_no": Total(f"int({IS_FULL})")}
-    # Later chains have higher numbers, so with the number negated the row's own chain wins.
-    outlasts = "struct(-chain_no AS chain, expires_at, created_at, id, backup_id)"
+    chains = {"later_chains": Total(f"int({IS_FULL})", backward=True, inclusive=False)}
+    # Of the rows from this one on, those of its own chain have the most chains after them.
+    outlasts = "struct(later_chains, expires_at, created_at, id, backup_id)"
     is_held = "volume_id IS NOT NULL AND holder.expires_at > expires_at"
     volumes = OrderedGroups(history, "volume_id", "created_at", "id")
     return volumes.scan(rows, chains, {"holder": Greatest(outlasts, backward=True)}).selectExpr(
-        "* EXCEPT (chain_no, holder)",
+        "* EXCEPT (later_chains, holder)",
         f"IF({is_held}, holder.expires_at, expires_at) AS releasable_at",
         f"IF({is_held}, holder.backup_id, NULL) AS held_by",
     )

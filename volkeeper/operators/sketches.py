@@ -18,6 +18,9 @@ _WEEK_DAYS = 7
 _QUANTILE_ACCURACY = 10_000
 _QUANTILES = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
 
+# Frequent-items sketches are merged in this many groups first, so no task reads all of them.
+_MERGE_GROUPS = 256
+
 # A Bloom filter block is four 64-bit words, and an id sets two bits in each. With its number, a
 # block takes 40 bytes, or 3.3 bytes per id, and about one absent id in 3,000 passes for present.
 _BLOCK_WORDS = 4
@@ -82,9 +85,17 @@ def frequent_ids(requests: DataFrame, share: float) -> DataFrame:
     cutoff = 0.75 * share
     most_reported = math.ceil(1 / (0.5 * share))
     tracked = math.ceil(3.5 / (0.25 * share))
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})"
     return (
         requests.where("backup_id IS NOT NULL")
-        .selectExpr("count(*) AS total", f"approx_top_k(backup_id, {most_reported}, {tracked}) top")
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(
+            F.expr("count(*) AS seen"),
+            F.expr(f"approx_top_k_accumulate(backup_id, {tracked}) AS sketch"),
+        )
+        # Spark fails to combine no sketches at all, and with a key it never has to.
+        .groupBy(F.lit("all"))
+        .agg(F.expr("sum(seen) AS total"), F.expr(f"{top} AS top"))
         .selectExpr("total", "inline(top) AS (backup_id, requests)")
         .where(f"requests >= total * {cutoff}")
         .drop("total")

@@ -206,7 +206,8 @@ def record_history(
     tables, change = begin_job(spark, data_dir, out_dir, "record_history", now)
     if change.is_new:
         done = tasks.follow_until_timeout(_running_tasks(tables), tables.calls)
-        rows = tasks.history_rows(tasks.settled(done), tables.history, settings, now)
+        settled = change.record("tasks", tasks.settled(done))
+        rows = tasks.history_rows(settled, tables.history, settings, now)
         change.append(HISTORY, change.record("recorded_backups", rows))
         change.commit()
     is_new = _is_among(change.read("recorded_backups"))

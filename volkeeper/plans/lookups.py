@@ -130,7 +130,8 @@ def page_after(
     tables = Tables(spark, data_dir)
     if marker is None:
         aged = {"created_at__lte": settings.retention.before(as_utc(now))}
-        marker = Listing(HISTORY, aged, sort_key, descending).page(tables, 1).first()
+        first = Listing(HISTORY, aged, sort_key, descending).page(tables, 1)
+        marker = first.select("id", sort_key).first()
     whole = Listing(HISTORY, sort_key=sort_key, descending=descending)
     page = whole.page(tables, size if marker else 0, marker)
     return page.select("position", "id", "backup_id", "volume_id", "created_at")

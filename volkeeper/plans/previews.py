@@ -64,8 +64,8 @@ def retention_plan(
     """Rehearse a retention cycle: show its action for every backup, but request no deletion."""
     tables = Tables(spark, data_dir)
     rows = retention.with_standing(tables.history, tables.servers, tables.remote, settings, now)
-    rated = retention.with_action(rows, tables.projects)
-    return retention.with_final_action(rated, tables.history).select("backup_id", "action")
+    decided = retention.with_action(retention.with_pinned(rows, tables.history), tables.projects)
+    return decided.select("backup_id", "action")
 
 
 def member_emails(spark: SparkSession, data_dir: str) -> DataFrame:

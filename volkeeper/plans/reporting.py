@@ -8,9 +8,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from volkeeper.functions.times import instant
 from volkeeper.operators import reports
 from volkeeper.operators.keyed import stacked
-from volkeeper.schemas import IS_FINISHED, QUEUE, REPORT_PAGES, REPORT_RECEIVERS, REPORT_TIMES
+from volkeeper.schemas import (
+    IS_FINISHED,
+    PROJECT_REPORTS,
+    QUEUE,
+    REPORT_PAGES,
+    REPORT_RECEIVERS,
+    REPORT_TIMES,
+)
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.fleet import Tables, begin_job
 from volkeeper.sources.store import Change
@@ -62,10 +70,15 @@ def publish_reports(
     """
     members = reports.member_addresses(tables.roles, tables.users)
     summaries = reports.summaries(queue, tables.projects, tables.servers, members, settings)
-    if not reports.is_due(tables.report_times, settings, now):
+    served = reports.within_period(change.read(PROJECT_REPORTS), settings, now)
+    if settings.report_per_project:
+        summaries = summaries.join(served, "project_id", "anti")
+    elif not reports.within_period(tables.report_times, settings, now).isEmpty():
         change.record("report_summaries", summaries.where("false"))
         return queue
     published = change.record("report_summaries", summaries).where("published")
+    just_served = published.select("project_id", instant(now).alias("created_at"))
+    change.replace(PROJECT_REPORTS, stacked(served, just_served))
     change.send(REPORT_PAGES, reports.pages(queue, published, settings, now))
     change.send(REPORT_RECEIVERS, reports.envelopes(published, members, settings))
     change.replace(
@@ -92,12 +105,13 @@ def report_outbox(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    deliveries: Sequence[Settings] = DELIVERY_EXAMPLES,
+    settings: Settings | None = None,
 ) -> DataFrame:
-    """Address every listed project's report under each of several delivery settings.
+    """Address every listed project's report as the settings say, or else in each of the four ways.
 
     Projects whose members have no address are noted in the table ``unreachable_projects``.
     """
+    deliveries = [settings] if settings else DELIVERY_EXAMPLES
     tables, change = begin_job(spark, data_dir, out_dir, "report_outbox")
     with_tasks = tables.queue.where(IS_FINISHED).select("project_id").distinct()
     lines = reports.address_lines(reports.member_addresses(tables.roles, tables.users))

@@ -34,17 +34,18 @@ def retention_cycle(
     tables, change = begin_job(spark, data_dir, out_dir, "retention_cycle", now)
     if change.is_new:
         rows = retention.with_standing(tables.history, tables.servers, tables.remote, settings, now)
-        rated = retention.with_action(rows, tables.projects)
-        gone, kept = change.divide(rated, _IS_GONE, "gone_backups", "kept_backups")
-        due = change.record("due_backups", retention.chain_actions(stacked(gone, kept)))
-        deletes = retention.with_delete_order(due.where(_TO_REQUEST))
-        change.replace(HISTORY, kept)
+        expired, young = change.divide(rows, "expired", "expired_backups", "young_backups")
+        decided = retention.with_action(retention.pinned_among(expired, young), tables.projects)
+        _, kept = change.divide(decided, _IS_GONE, "gone_backups", "kept_backups")
+        deletes = retention.with_delete_order(kept.where(_TO_REQUEST))
+        change.replace(HISTORY, young)
+        change.append(HISTORY, kept)
         change.send(CLOUD_DELETES, _as_requests(deletes, now))
         change.commit()
     return stacked(
+        change.read("young_backups").selectExpr("*", "'keep' AS action"),
         change.read("gone_backups"),
-        change.read("kept_backups").where("action IS NOT NULL"),
-        change.read("due_backups").where(f"NOT {_TO_REQUEST}"),
+        change.read("kept_backups").where(f"NOT {_TO_REQUEST}"),
         change.sent(CLOUD_DELETES).selectExpr("*", "'request_delete' AS action"),
     ).select("backup_id", "instance_id", "cutoff", "action", "delete_order")
 

@@ -61,8 +61,7 @@ def upgrade_schema(spark: SparkSession, old_dir: str, out_dir: str | None = None
     if change.is_new:
         for table in SERVICE_TABLES:
             rows = revisions.read_all_revisions(spark, old_dir, table)
-            change.replace(f"upgraded_{table}", rows)
-            change.replace(table, rows)
+            change.replace(table, change.record(f"upgraded_{table}", rows))
         change.commit()
     return stacked(*(_named(change.read(f"upgraded_{table}"), table) for table in (QUEUE, HISTORY)))
 
@@ -113,9 +112,7 @@ def append_backups(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     tables, change = begin_job(spark, data_dir, out_dir, "append_backups")
     inserts = _take_new(change, requests.addressed_to(tables.store_requests, HISTORY, "insert"))
-    screened = change.record(
-        "screened_backups", requests.screened_backups(requests.parsed(inserts), tables.history)
-    )
+    screened = change.record("screened_backups", requests.screened_backups(inserts, tables.history))
     accepted = requests.with_short_ids(screened.where("cause IS NULL"), tables.history)
     named = accepted.withColumn("backup_id", F.coalesce("backup_id", "new_id"))
     causes = screened.where("cause IS NOT NULL").select("request_id", "cause")
@@ -146,15 +143,13 @@ def queue_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     tables, change = begin_job(spark, data_dir, out_dir, "queue_merge")
     writes = _take_new(change, tables.store_requests.where(f"target = '{QUEUE}'"))
-    parsed = requests.parsed(writes)
-    kept = requests.patched(tables.queue, requests.task_patches(parsed))
-    inserted = requests.inserted_rows(parsed.where("op = 'insert'"), requests.TASK_MEMBERS)
+    kept = requests.patched(tables.queue, requests.task_patches(writes))
+    inserted = requests.inserted_rows(writes.where("op = 'insert'"), requests.TASK_MEMBERS)
     given_id = F.expr("nullif(backup_id, '')")
     named = inserted.withColumn("backup_id", F.coalesce(given_id, drawn_short_id("request_id")))
-    change.replace(QUEUE, kept)
-    kept = change.read(QUEUE)
+    kept = change.record(QUEUE, kept)
     change.append(QUEUE, with_rising_ids(named, tables.used_task_ids(), "created_at", "request_id"))
-    change.append(REJECTED_REQUESTS, requests.without_effect(parsed, tables.queue))
+    change.append(REJECTED_REQUESTS, requests.without_effect(writes, tables.queue))
     change.commit()
     return stacked(
         kept.selectExpr("'queue' AS source", "id AS source_id", "*"),
@@ -187,9 +182,9 @@ def delete_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def _take_new(change: Change, log: DataFrame) -> DataFrame:
-    """The requests that no earlier version applied, each once. This change marks them applied."""
+    """The requests that no earlier version applied, each once and parsed; now marked applied."""
     new = log.distinct().join(change.read(APPLIED_REQUESTS), "request_id", "anti")
-    taken = change.record("taken_requests", new)
+    taken = change.record("taken_requests", requests.parsed(new))
     change.append(APPLIED_REQUESTS, taken)
     return taken
 

@@ -33,6 +33,9 @@ TIMEOUT_NOTICES = "timeout_notices"
 # Refusals of an incremental that have been acted on, for tasks that are still open.
 SPENT_REFUSALS = "spent_refusals"
 
+# When each project was last reported to, if within its period. Report times name no project.
+PROJECT_REPORTS = "project_reports"
+
 # Which store requests have been applied, and those of them that had no effect.
 APPLIED_REQUESTS = "applied_requests"
 REJECTED_REQUESTS = "rejected_requests"
@@ -158,6 +161,7 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
     STORE_REQUESTS: _STORE_REQUEST,
     SPENT_REFUSALS: {"id": "bigint", "reply_id": "bigint"},
+    PROJECT_REPORTS: {"project_id": "string", "created_at": "timestamp_ntz"},
     APPLIED_REQUESTS: {"request_id": "bigint"},
     REJECTED_REQUESTS: {**_STORE_REQUEST, "cause": "string"},
     CLOUD_CREATES: {

@@ -10,8 +10,20 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Without it, Spark leaves a hot key in one task whenever splitting it costs another shuffle.
-_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+from volkeeper.sources.files import Folder
+
+# What the jobs' plans count on. These can be set in a session that is already running.
+_JOB_CONF = {
+    # Otherwise Spark leaves a hot key in one task whenever splitting it costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise rows that are divided between two folders are sorted before they are written.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # A stream's state grows with the fleet, so it is kept on disk and only changes are uploaded.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _SESSION_CONF = {
     "spark.ui.enabled": "false",
@@ -30,15 +42,11 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_unless_chosen(spark: SparkSession, key: str, value: str) -> None:
-    """Give a session setting a value, unless the cluster or the user has chosen one."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
-
-
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have adaptive execution split the hot keys of every shuffled join."""
-    set_unless_chosen(spark, _SPLIT_SKEWED_JOINS, "true")
+def configure(spark: SparkSession) -> None:
+    """Apply the settings that jobs count on, except where the cluster or the user chose others."""
+    for key, value in _JOB_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -72,9 +80,10 @@ def written(rows: DataFrame) -> DataFrame:
 
     Later steps read only the columns they need, and Spark knows the size when it plans their joins.
     """
-    path = new_folder(rows.sparkSession, "step")
+    spark = rows.sparkSession
+    path = f"{Folder(spark, checkpoint_root(spark)).make_temporary()}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:

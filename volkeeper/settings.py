@@ -47,6 +47,8 @@ class Settings:
         retention_time: how long backups are kept unless their server says otherwise.
         retention_metadata_key: server metadata key with its own retention; unset ignores them.
         report_period: least time between two reports.
+        report_per_project: whether each project has a period of its own. If not, a project that
+            could not be reached waits until the whole fleet is reported to again.
         report_page_size: tasks on one page of a report.
         sender_email: sender of reports; unset records them in the log only.
         receiver: addresses that get the reports of all projects.
@@ -65,6 +67,7 @@ class Settings:
     retention_time: str = "2w3d"
     retention_metadata_key: str | None = "retention"
     report_period: int = 86_400
+    report_per_project: bool = False
     report_page_size: int = 500
     sender_email: str | None = "backups@cloud.example"
     receiver: tuple[str, ...] = ()

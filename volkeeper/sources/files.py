@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder whose entries are addressed by relative name. Nothing here deletes or overwrites."""
+    """A folder whose entries are addressed by relative name. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -21,10 +23,6 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob pattern."""
-        return len(self._fs.globStatus(self._entry(pattern)) or ())
-
     def older_than(self, name: str, pattern: str) -> list[str]:
         """The entries that match a glob pattern and were last changed before another entry was."""
         moment = self._fs.getFileStatus(self._entry(name)).getModificationTime()
@@ -38,6 +36,13 @@ class Folder:
         """Create a folder unless it exists."""
         self._fs.mkdirs(self._entry(name))
 
+    def make_temporary(self) -> str:
+        """Create a folder with a random name that lasts until the application ends; its path."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self.make(name)
+        self._fs.deleteOnExit(self._entry(name))
+        return self.path(name)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:
@@ -56,10 +61,11 @@ class Folder:
         """Give a finished entry its final name, which must be free."""
         target = self._entry(name)
         self._fs.mkdirs(target.getParent())
+        if not self._fs.exists(target) and self._fs.rename(self._entry(draft), target):
+            return
         if self._fs.exists(target):
             raise FileExistsError(self.path(name))
-        if not self._fs.rename(self._entry(draft), target):
-            raise OSError(f"could not rename {self.path(draft)} to {self.path(name)}")
+        raise OSError(f"could not rename {self.path(draft)} to {self.path(name)}")
 
     def _entry(self, name: str):
         return self._path_type(self.path(name))

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from volkeeper import schemas
-from volkeeper.session import split_skewed_joins
+from volkeeper.session import configure
 from volkeeper.sources.files import Folder
 from volkeeper.sources.store import Change, Store, Version
 from volkeeper.sources.tables import file_name, read_table
@@ -39,7 +39,7 @@ class Tables:
     store_requests = _table(schemas.STORE_REQUESTS)
 
     def __init__(self, spark: SparkSession, data_dir: str, change: Change | None = None):
-        split_skewed_joins(spark)
+        configure(spark)
         self.spark = spark
         self._data_dir = data_dir
         self._change = change

@@ -17,6 +17,8 @@ import copy
 import json
 import logging
 import uuid
+from bisect import bisect_left
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial
@@ -85,7 +87,15 @@ class Store:
         self._seed_dir = seed_dir
 
     def version_count(self) -> int:
-        return self.folder.count("versions/*.json")
+        """Versions have no gaps, so the first unused number is found without listing them all."""
+
+        def is_unused(number: int) -> bool:
+            return not self.folder.exists(_manifest_name(number))
+
+        bound = 0
+        while not is_unused(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, key=is_unused)
 
     def version(self, number: int) -> Version:
         """A version by its number. What lies before version 0 is the seed."""
@@ -141,10 +151,11 @@ class Store:
         return Change(self, latest, job, step)
 
     def release(self, version: Version) -> None:
-        """Move a committed version's outbox batches into view, unless they are there."""
+        """Move a committed version's outbox batches into view, unless another job has done so."""
         for name, draft in version.outbox.items():
             if self.folder.exists(draft):
-                self.folder.publish(draft, _batch_name(name, version.number))
+                with suppress(FileExistsError):
+                    self.folder.publish(draft, _batch_name(name, version.number))
 
     def unused_folders(self, keep: int) -> list[str]:
         """What neither the last ``keep`` versions need, nor the last step of any job.

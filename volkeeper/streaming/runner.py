@@ -8,19 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volkeeper.session import set_unless_chosen, split_skewed_joins
+from volkeeper.session import configure
 from volkeeper.sources.fleet import Tables
 from volkeeper.sources.store import Change, ConcurrentCommit, Store
 from volkeeper.sources.tables import read_log_stream
 
-# State grows with the fleet, so it is kept on disk, and only its changes are checkpointed.
-_STATE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 Apply = Callable[[DataFrame, Change], None]
 
 
@@ -51,9 +43,7 @@ class StoreStream:
     def __init__(
         self, spark: SparkSession, data_dir: str, out_dir: str | None, job: str, trigger: Trigger
     ):
-        split_skewed_joins(spark)
-        for key, value in _STATE_CONF.items():
-            set_unless_chosen(spark, key, value)
+        configure(spark)
         self.store = Store(spark, out_dir, seed_dir=data_dir)
         self._data_dir = data_dir
         self._job = job
