@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from volkeeper.functions import payloads
 from volkeeper.functions.ids import is_uuid_like
-from volkeeper.operators.keyed import lookup, stacked
+from volkeeper.operators.keyed import lookup, restricted, stacked
 from volkeeper.operators.numbering import unused_short_ids
 from volkeeper.operators.ordered import Greatest, Nearest, OrderedGroups, Total
 from volkeeper.operators.permission import with_managed
-from volkeeper.schemas import COLUMNS, HISTORY, NAME_LENGTH, PLANNED, QUEUE, REASON_LENGTH
+from volkeeper.schemas import (
+    BLOCKS_NEW_TASK,
+    COLUMNS,
+    HISTORY,
+    NAME_LENGTH,
+    PLANNED,
+    QUEUE,
+    REASON_LENGTH,
+)
 
 # The store sets these columns itself, whatever a payload says.
 _STORE_COLUMNS = ("id", "created_at", "updated_at")
@@ -214,3 +222,31 @@ def planned_task_requests(requests: DataFrame) -> DataFrame:
         .selectExpr("request_id", "ts", "members['volume_id'] AS volume_id")
         .where("volume_id <> ''")
     )
+
+
+def admissions(asked: DataFrame, earlier: DataFrame, queue: DataFrame) -> DataFrame:
+    """Fold new :func:`planned_task_requests` into the ``earlier`` admissions of their volumes.
+
+    A request that meets a task under way is counted, but not admitted.
+    """
+    per_volume = asked.groupBy("volume_id").agg(
+        F.expr("count(*) AS added"), F.expr("min(struct(ts, request_id)) AS first")
+    )
+    busy = queue.where(BLOCKS_NEW_TASK).selectExpr("volume_id", "true AS busy").distinct()
+    known = restricted(earlier, asked, "volume_id").selectExpr(
+        "volume_id",
+        "requests",
+        """IF(admitted_at IS NULL, NULL,
+              struct(admitted_at AS ts, admitted_request_id AS request_id)) AS admitted""",
+    )
+    return (
+        per_volume.join(busy, "volume_id", "left")
+        .join(known, "volume_id", "left")
+        .withColumn("admitted", F.expr("least(admitted, IF(busy, NULL, first))"))
+        .selectExpr(
+            "volume_id",
+            "coalesce(requests, 0) + added AS requests",
+            "admitted.request_id AS admitted_request_id",
+            "admitted.ts AS admitted_at",
+        )
+    )

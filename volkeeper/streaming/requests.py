@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from volkeeper.operators import permission, requests
 from volkeeper.schemas import (
     ADMISSIONS,
-    BLOCKS_NEW_TASK,
     DELETE_ANSWERS,
     DELETE_REQUESTS,
     HISTORY,
@@ -19,30 +18,34 @@ from volkeeper.sources.store import Change
 from volkeeper.streaming.runner import ONCE, StoreStream, Trigger
 
 
+def first_deliveries(log: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would send all copies of a row to one task, while an aggregation merges them
+    before the shuffle. In a stream, the current time is that of the batch, so it names the batch.
+    """
+    return (
+        log.withColumn("batch", F.current_timestamp())
+        .groupBy(*log.columns)
+        .agg(F.expr("min(batch) = max(batch) AS is_first"))
+        .where("is_first")
+        .drop("is_first")
+    )
+
+
 def stream_dedup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger: Trigger = ONCE
 ) -> DataFrame:
     """Admit each volume's earliest request for a task, unless the volume has one under way."""
     stream = StoreStream(spark, data_dir, out_dir, "stream_dedup", trigger)
-    asked = (
-        requests.planned_task_requests(stream.log(STORE_REQUESTS))
-        .dropDuplicates(["request_id"])
-        .groupBy("volume_id")
-        .agg(F.expr("count(*) AS requests"), F.expr("min(struct(ts, request_id)) AS first"))
-    )
-    stream.run(asked, lambda changed, change: _admit(changed, stream.inputs().queue, change))
-    return stream.store.read(ADMISSIONS)
+    asked = first_deliveries(requests.planned_task_requests(stream.log(STORE_REQUESTS)))
 
+    def admit(batch: DataFrame, change: Change) -> None:
+        changed = requests.admissions(batch, change.read(ADMISSIONS), stream.inputs().queue)
+        change.upsert(ADMISSIONS, changed, "volume_id")
 
-def _admit(changed: DataFrame, queue: DataFrame, change: Change) -> None:
-    busy = queue.where(BLOCKS_NEW_TASK).selectExpr("volume_id", "true AS busy")
-    admissions = changed.join(busy.distinct(), "volume_id", "left").selectExpr(
-        "volume_id",
-        "requests",
-        "IF(busy, NULL, first.request_id) AS admitted_request_id",
-        "IF(busy, NULL, first.ts) AS admitted_at",
-    )
-    change.upsert(ADMISSIONS, admissions, "volume_id")
+    stream.run(asked, admit)
+    return stream.store.read(ADMISSIONS)
 
 
 def stream_queue_merge(
@@ -67,7 +70,7 @@ def stream_delete_permission(
     Every trigger looks at the history anew, so backups are protected as soon as they are recorded.
     """
     stream = StoreStream(spark, data_dir, out_dir, "stream_delete_permission", trigger)
-    asked = stream.log(DELETE_REQUESTS).drop("project_id").dropDuplicates(["request_id"])
+    asked = first_deliveries(stream.log(DELETE_REQUESTS).drop("project_id"))
 
     def answer(batch: DataFrame, change: Change) -> None:
         change.send(DELETE_ANSWERS, permission.answers(batch, stream.inputs().history))
