@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import random
+from collections import defaultdict
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -159,7 +161,7 @@ class _Dice(random.Random):
 
 
 def hostile_fleet(seed: int) -> dict[str, list[dict]]:
-    """A small fleet full of hot keys, nulls, copies, ties, edge times and deliberately broken text."""
+    """A small fleet of hot keys, nulls, copies, ties, edge times and deliberately broken text."""
     dice = _Dice(seed)
     return _listings(dice) | _service_tables(dice) | _logs(dice)
 
@@ -168,7 +170,7 @@ def _listings(dice: _Dice) -> dict[str, list[dict]]:
     def metadata():
         flag = dice.pick("true", "true", "true", "TRUE", "false", " true", "yes", None)
         entries = {"backup": flag, "retention": dice.choice(_RETENTIONS)}
-        kept = {dice.pick(*[key] * 8, key.title(), "other"): value for key, value in entries.items()}
+        kept = {dice.pick(*[key] * 8, key.title(), "other"): text for key, text in entries.items()}
         return None if dice.random() < 0.05 else kept
 
     def attached():
@@ -343,3 +345,51 @@ def _logs(dice: _Dice) -> dict[str, list[dict]]:
         schemas.DELETE_REQUESTS: dice.with_copies(asked),
         schemas.STORE_REQUESTS: dice.with_copies([write(n) for n in range(900)]),
     }
+
+
+def every_task() -> dict[str, list[dict]]:
+    """A task for each combination of its own state with what the cloud has said about it."""
+    cases = product(
+        (0, 1, 2, 3, 4, None),
+        ("p", "unlisted", None),
+        (False, True),
+        ("no reply", None, NO_PARENT_ERROR, "over quota"),
+        (None, "creating", "error", "available", "deleting"),
+        ("not asked", None, "busy"),
+        (False, True),
+    )
+    tables = defaultdict(list, cloud_projects=[project()])
+    for n, (status, project_id, started, create, remote, delete, known) in enumerate(cases):
+        backup_id = f"b{n}"
+        named = backup_id if started else "NULL"
+        row = task(n, status, project_id=project_id, backup_id=named, incremental=True)
+        tables[schemas.QUEUE].append(row)
+        about = {"task_id": n, "backup_id": backup_id}
+        if create != "no reply":
+            tables[schemas.CALLS].append(call(2 * n, "create", NOW, error=create, **about))
+        if delete != "not asked":
+            tables[schemas.CALLS].append(call(2 * n + 1, "delete", NOW, error=delete, **about))
+        if remote:
+            tables[schemas.REMOTE].append(held(backup_id, status=remote))
+        if known:
+            tables[schemas.HISTORY].append(recorded(n))
+    return tables
+
+
+def every_chain() -> dict[str, list[dict]]:
+    """A volume for each way in which four backups can be incremental, expired and held."""
+    kinds = list(product((False, True), ("brief", "lasting"), (False, True)))
+    history, remote = [], []
+    for number, backups in enumerate(product(kinds, repeat=4)):
+        for place, (incremental, instance_id, is_held) in enumerate(backups):
+            owner = {"volume_id": f"v{number}", "instance_id": instance_id}
+            made = {"incremental": incremental, "created_at": ago(days=5 - place)}
+            history.append(recorded(len(history), **owner, **made))
+            if is_held:
+                remote.append(held(history[-1]["backup_id"]))
+    return {
+        schemas.PROJECTS: [project()],
+        schemas.SERVERS: [server("brief", metadata={"retention": "1d"}), server("lasting")],
+        schemas.HISTORY: history,
+        schemas.REMOTE: remote,
+    }

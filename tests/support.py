@@ -74,11 +74,14 @@ def configured(spark: SparkSession, settings: dict[str, object]):
                 spark.conf.set(key, value)
 
 
-def as_if_huge(spark: SparkSession, slice_rows: int = 4):
+def huge_table_settings(slice_rows: int = 4) -> dict[str, object]:
     """Make small tables take the paths of huge ones: groups are cut, and joins shuffle."""
-    return configured(
-        spark, {SLICE_ROWS_CONF: slice_rows, "spark.sql.autoBroadcastJoinThreshold": -1}
-    )
+    return {SLICE_ROWS_CONF: slice_rows, "spark.sql.autoBroadcastJoinThreshold": -1}
+
+
+def as_if_huge(spark: SparkSession, slice_rows: int = 4):
+    """The :func:`huge_table_settings` for the length of a block."""
+    return configured(spark, huge_table_settings(slice_rows))
 
 
 @contextmanager

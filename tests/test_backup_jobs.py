@@ -185,7 +185,9 @@ def test_recording_its_own_result_adds_nothing(spark, running, out):
         (backup.cycle_restart, ["versions/00000000", "versions/00000001", "outbox/cloud_deletes"]),
     ],
 )
-def test_a_job_stopped_at_every_step_ends_like_an_unbroken_one(spark, hostile, tmp_path, job, stops):
+def test_a_job_stopped_at_every_step_ends_like_an_unbroken_one(
+    spark, hostile, tmp_path, job, stops
+):
     unbroken, broken = str(tmp_path / "unbroken"), str(tmp_path / "broken")
     expected = bag(job(spark, hostile, unbroken))
     for stop in stops:

@@ -89,7 +89,8 @@ def assert_hot_targets(spark, data):
     counts = Counter(row["backup_id"] for row in table_rows(data, "delete_requests"))
     del counts[None]
     history = {row["backup_id"] for row in table_rows(data, "backup_data")}
-    hot = by_key(estimates.approx_hot_delete_targets(spark, data), "backup_id", "requests", "managed")
+    reported = estimates.approx_hot_delete_targets(spark, data)
+    hot = by_key(reported, "backup_id", "requests", "managed")
     total = counts.total()
     assert hot.keys() >= {name for name, count in counts.items() if count >= 0.002 * total}
     for name, (estimate, managed) in hot.items():
@@ -130,9 +131,8 @@ def test_predicted_durations_beat_the_median(spark, sample):
     predicted = estimates.backup_duration_model(spark, sample(0.1))
     expected = {name: run.get("seconds") for name, run in runs.items() if run["ts"] >= SPLIT}
     assert by_key(predicted, "backup_id", "actual_s") == expected
-    median = statistics.median(
-        run["seconds"] for run in runs.values() if "seconds" in run and run["available"]["ts"] < SPLIT
-    )
+    timed = [run for run in runs.values() if "seconds" in run]
+    median = statistics.median(run["seconds"] for run in timed if run["available"]["ts"] < SPLIT)
     known = predicted.where("actual_s IS NOT NULL").collect()
     error = sum(abs(row.predicted_s - row.actual_s) for row in known)
     assert error <= 0.85 * sum(abs(median - row.actual_s) for row in known)
@@ -159,7 +159,8 @@ def test_a_saved_model_predicts_the_same_and_saw_nothing_after_the_split(
 
     tables = Tables(spark, hostile)
     runs = learning.examples(calls.backup_runs(tables.calls), tables.volumes)
-    loaded = by_key(learning.RunModel.load(spark, target, out).predict(runs), "backup_id", "estimate")
+    model = learning.RunModel.load(spark, target, out)
+    loaded = by_key(model.predict(runs), "backup_id", "estimate")
     assert {name: loaded[name] for name in predicted} == pytest.approx(predicted)
 
     blind = hostile_fleet(seed=1)

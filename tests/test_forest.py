@@ -46,7 +46,8 @@ def test_paths_and_subtrees(spark, fleet, shape, volumes, slice_rows):
     backups = remote.selectExpr(*LINK_COLUMNS, "bigint(size_gb) AS gb", "status AS mark")
     with as_if_huge(spark, slice_rows):
         forest = Forest(remote)
-        upward = by_key(forest.ancestors(backups, ["gb"]), "backup_id", "root_id", "depth", "path_gb")
+        to_roots = forest.ancestors(backups, ["gb"])
+        upward = by_key(to_roots, "backup_id", "root_id", "depth", "path_gb")
         subtrees = forest.descendants(backups, sums=["gb"], least=["mark"])
         downward = by_key(subtrees, "backup_id", "children", "height", "subtree_gb", "subtree_mark")
 

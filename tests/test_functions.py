@@ -60,7 +60,9 @@ def test_invalid_durations_in_settings(written):
         Duration.parse(written).before(NOW)
 
 
-@pytest.mark.parametrize("now", [datetime(2024, 2, 29, 23, 59, 59, 7), datetime(2024, 3, 10, 2, 30)])
+@pytest.mark.parametrize(
+    "now", [datetime(2024, 2, 29, 23, 59, 59, 7), datetime(2024, 3, 10, 2, 30)]
+)
 def test_random_durations_follow_the_calendar(spark, now):
     dice = random.Random(0)
     expected = {}
@@ -121,9 +123,9 @@ def test_reason_patterns(spark):
 
 def test_only_whole_json_objects_are_payloads(spark):
     # The damaged payloads are made up for this test.
-    damaged = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}, {}', '[{"a": 1}]', "{'a': 1}", "null", "", None]
+    damaged = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}, {}', '[{"a": 1}]', "{'a': 1}", "null", ""]
     expected = {' {"a": 1, "b": null}\n': [("a", "1"), ("b", None)], "{}": []}
-    expected |= dict.fromkeys(damaged)
+    expected |= dict.fromkeys([*damaged, None])
     rows = parsed(spark.createDataFrame(pa.table({"payload": list(expected)})))
     found = {row["payload"]: row["members"] for row in rows.toArrow().to_pylist()}
     assert found == expected

@@ -93,7 +93,8 @@ def test_new_ids_are_unused_and_do_not_depend_on_partitioning(spark):
     numbered = by_key(numbering.with_new_ids(rows, used, "name"), "name", "id")
     assert len(set(numbered.values())) == 20_000
     assert min(numbered.values()) >= 500
-    assert by_key(numbering.with_new_ids(rows.repartition(5), used, "name"), "name", "id") == numbered
+    again = numbering.with_new_ids(rows.repartition(5), used, "name")
+    assert by_key(again, "name", "id") == numbered
 
 
 def test_rising_ids_keep_the_order_of_a_hot_volume(spark):

@@ -4,8 +4,9 @@ import pytest
 
 from tests.fleets import NOW
 from tests.support import configured, plan_of
+from volkeeper.jobs import JOBS
 from volkeeper.operators import planning
-from volkeeper.plans import audits, insights, lookups
+from volkeeper.plans import lookups
 from volkeeper.sources.fleet import Tables
 
 
@@ -35,8 +36,12 @@ def test_the_depth_rule_trims_the_history_before_shuffling_it(spark, sample):
 
 
 @pytest.mark.parametrize(
-    "job",
-    [insights.backup_chains, insights.backup_spacing, audits.failure_streaks, audits.method_rule_audit],
+    "name", ["backup_chains", "backup_spacing", "failure_streaks", "method_rule_audit"]
 )
-def test_history_scans_shuffle_once_without_a_hot_volume(spark, sample, job):
-    assert plan_of(job(spark, sample(0.001))).count("Exchange") == 1
+def test_history_scans_shuffle_once_without_a_hot_volume(spark, sample, name):
+    assert plan_of(JOBS[name](spark, sample(0.001))).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["backup_chains", "expiry_calendar", "task_versions"])
+def test_scans_that_look_both_ways_sort_once(spark, sample, name):
+    assert plan_of(JOBS[name](spark, sample(0.001))).count("Sort [") == 1

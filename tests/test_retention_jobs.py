@@ -1,15 +1,22 @@
-from datetime import date
+"""What retention deletes and keeps, how it restarts, and what it means for quotas."""
+
+import math
+from datetime import date, timedelta
+from fractions import Fraction
 from pathlib import Path
 
 import pytest
 
-from tests.fleets import ago, held, project, quota, recorded, server
-from tests.support import bag, by_key, stopped_before, values
+from tests.fleets import NOW, ago, held, hostile_fleet, project, quota, recorded, server
+from tests.support import bag, by_key, run_sql, stopped_before, values
 from volkeeper import Settings
 from volkeeper.plans import retention
-from volkeeper.schemas import CLOUD_DELETES, HISTORY
+from volkeeper.schemas import CLOUD_DELETES, HISTORY, PROJECTS
 from volkeeper.sources.fleet import Tables
 from volkeeper.sources.store import Store
+from volkeeper.statements import statement
+
+DAY = timedelta(days=1)
 
 
 @pytest.mark.parametrize(
@@ -102,7 +109,7 @@ def test_the_forecast_levels_off_where_retention_catches_up(spark, fleet):
             project("idle", backup_gigabytes=quota(100, 80)),
             project("blank", backup_gigabytes=None),
         ],
-        cloud_servers=[server(p, metadata={"retention": text}) for p, (text, _) in policies.items()],
+        cloud_servers=[server(p, metadata={"retention": own}) for p, (own, _) in policies.items()],
         backup_data=rows,
         remote_backups=[held(row["backup_id"]) for row in rows],
     )
@@ -115,3 +122,44 @@ def test_the_forecast_levels_off_where_retention_catches_up(spark, fleet):
         "idle": ("stays_below", 0, 80, None, None),
         "blank": ("unknown", 0, None, None, None),
     }
+
+
+def daily_growth(backups, days):
+    """Gigabytes above today's use on each coming day, by adding up every arrival and release."""
+    growth = [Fraction(0)] * (days + 1)
+    for backup in backups:
+        size, made = backup["size_gb"] or 0, backup["created_at"]
+        leaves_on = max(math.ceil((backup["releasable_at"] - NOW) / DAY), 1)
+        stays_for = max(math.ceil((backup["releasable_at"] - made) / DAY), 1)
+        window = min(max((backup["expires_at"] - made) // DAY, 1), 7)
+        pace = Fraction(size, window) if NOW - window * DAY < made <= NOW else 0
+        for day in range(days + 1):
+            growth[day] += pace * min(day, stays_for) - size * (day >= leaves_on)
+    return growth
+
+
+def test_the_forecast_equals_a_walk_through_the_days(spark, fleet):
+    tables = hostile_fleet(seed=3)
+    for n, row in enumerate(tables[PROJECTS][::2]):
+        row["backup_gigabytes"] = quota(40 + 7 * n, 30)
+    tables[PROJECTS].append(project("full", backup_gigabytes=quota(10, 9)))
+    data = fleet(**tables)
+    backups = run_sql(
+        data,
+        f"""SELECT b.project_id, b.created_at, expires_at, releasable_at, size_gb
+            FROM ({statement("expiry_calendar")})
+            JOIN backup_data b USING (backup_id) JOIN remote_backups USING (backup_id)""",
+    ).to_pylist()
+    rows = retention.quota_forecast(spark, data, days=40).collect()
+    assert len(rows) == len(tables[PROJECTS])
+    assert {"red_now", "turns_red", "stays_below", "unknown"} <= {row.outlook for row in rows}
+    for row in rows:
+        if row.used_gb is None:
+            assert (row.peak_gb, row.days_to_red) == (None, None)
+            continue
+        own = [backup for backup in backups if backup["project_id"] == row.project_id]
+        use = [row.used_gb + more for more in daily_growth(own, 40)]
+        limit = max(row.quota_limit or 0, 0)
+        red = (day for day, gb in enumerate(use) if limit and gb > Fraction(4, 5) * limit)
+        assert row.days_to_red == next(red, None)
+        assert row.peak_gb == pytest.approx(float(max(use)))

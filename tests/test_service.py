@@ -82,6 +82,9 @@ def test_a_refused_incremental_is_made_up_for_by_a_full_backup(spark, fleet, out
 def test_serving_waits_for_each_cycle_and_retries_a_failed_one(spark, out):
     waited, ran = [], []
 
+    def clock():
+        return later(sum(waited) / 60)
+
     def cycle(name):
         def run(spark, data_dir, out_dir, settings, now):
             ran.append((name, now))
@@ -95,7 +98,7 @@ def test_serving_waits_for_each_cycle_and_retries_a_failed_one(spark, out):
 
     with mock.patch.dict(service.CYCLES, {name: cycle(name) for name in service.CYCLES}):
         with pytest.raises(KeyboardInterrupt):
-            service.serve(spark, "", out, clock=lambda: later(sum(waited) / 60), sleep=waited.append)
+            service.serve(spark, "", out, clock=clock, sleep=waited.append)
     assert ran == [
         ("backup_cycle", NOW),
         ("retention_cycle", NOW),

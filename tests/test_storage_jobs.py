@@ -110,9 +110,10 @@ def test_a_growing_log_is_appended_once_and_rejections_are_kept(spark, fleet, ou
 
 
 def test_merging_stores_the_queue_once_and_says_what_it_skipped(spark, fleet, out):
+    earlier = ago(hours=1)
     log = [
         request(1, QUEUE, "insert", {"volume_id": "fresh"}),
-        request(2, QUEUE, "update", {"reason": None, "volume_name": "n"}, row_id=1, ts=ago(hours=1)),
+        request(2, QUEUE, "update", {"reason": None, "volume_name": "n"}, row_id=1, ts=earlier),
         request(3, QUEUE, "delete", row_id=2),
         request(4, QUEUE, "update", {"reason": "x"}, row_id=77),
         request(5, QUEUE, "update", "[]", row_id=1),
@@ -123,7 +124,7 @@ def test_merging_stores_the_queue_once_and_says_what_it_skipped(spark, fleet, ou
     for _ in range(2):
         storage.queue_merge(spark, data, out)
         updated, inserted = store.read(QUEUE).orderBy("id").collect()
-        assert (updated.reason, updated.volume_name, updated.updated_at) == (None, "n", ago(hours=1))
+        assert (updated.reason, updated.volume_name, updated.updated_at) == (None, "n", earlier)
         assert inserted.id > 2 and SHORT_ID.fullmatch(inserted.backup_id)
         causes = by_key(store.read(REJECTED_REQUESTS), "request_id", "cause")
         assert causes == {4: "unknown_row", 5: "bad_json", 6: "not_a_write"}
@@ -135,7 +136,8 @@ def test_deletes_that_match_nothing_are_kept(spark, fleet, out):
         request(2, QUEUE, "delete", row_id=2),
         request(3, HISTORY, "delete"),
     ]
-    data = fleet(backup_data=[recorded(1), recorded(2)], queue_data=[task(1, 0)], store_requests=log)
+    history = [recorded(1), recorded(2)]
+    data = fleet(backup_data=history, queue_data=[task(1, 0)], store_requests=log)
     before = sorted(Path(data).rglob("*"))
     storage.delete_rows(spark, data, out)
     store = Store(spark, out)

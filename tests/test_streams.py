@@ -75,7 +75,7 @@ def test_a_late_poll_corrects_the_history_row_in_place(spark, fleet, out):
     backups.stream_history_append(spark, data, out)
     ids = by_key(store.read(HISTORY), "backup_id", "id")
     assert ids["fresh"] > ids["b1"] == 1
-    late = [call(9 + n, "status", ago(minutes=8), backup_id=b, status="error") for b, n in ids.items()]
+    late = [call(9 + ids[b], "status", ago(minutes=8), backup_id=b, status="error") for b in ids]
     add_file(data, CALLS, late)
     backups.stream_history_append(spark, data, out)
     stored = by_key(store.read(HISTORY), "backup_id", "id", "backup_completed")

@@ -1 +1,4 @@
-"""Column expressions: durations, times, ids, payloads, quotas and text."""
+"""Column expressions: durations, times, ids, payloads, quotas and text.
+
+Where an argument stands for a value of the row, it is SQL text, usually just a column's name.
+"""

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and write no tables."""
+"""Transformations from DataFrames to DataFrames. They know nothing of input folders or stores.
+
+``keyed``, ``ordered``, ``forest`` and ``numbering`` are building blocks that keep hot keys spread
+over many tasks. The other modules state the service's rules in terms of them.
+"""

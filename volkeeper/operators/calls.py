@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from volkeeper.functions.durations import Duration, time_after
 from volkeeper.functions.times import HOUR, MICROS, hour_start, micros_between, sql_instant
-from volkeeper.operators.keyed import last_per, lookup, stacked
+from volkeeper.operators.keyed import flag, last_per, lookup, stacked
 from volkeeper.operators.ordered import Greatest, OrderedGroups
+from volkeeper.schemas import HAS_NO_BACKUP, IS_OPEN
 from volkeeper.session import written
 
 CREATE = "kind = 'create'"
@@ -95,6 +96,27 @@ def delete_attempts(calls: DataFrame, remote: DataFrame) -> DataFrame:
     )
 
 
+def untracked_backups(
+    calls: DataFrame, remote: DataFrame, history: DataFrame, queue: DataFrame
+) -> DataFrame:
+    """The backups that the service made and the cloud holds, but that will never be recorded.
+
+    They are in no history row, and no open task names them or awaits the reply that does.
+    """
+    made = calls.where(f"{CREATE} AND backup_id IS NOT NULL").select("backup_id", "task_id")
+    unrecorded = made.distinct().join(history, "backup_id", "anti")
+    open_tasks = queue.where(IS_OPEN)
+    return (
+        flag(unrecorded, open_tasks.where(HAS_NO_BACKUP).selectExpr("id AS task_id"), "awaited")
+        .groupBy("backup_id")
+        .agg(F.expr("any(awaited) AS awaited"), F.expr("min(task_id) AS task_id"))
+        .where("NOT awaited")
+        .join(open_tasks.select("backup_id").distinct(), "backup_id", "anti")
+        .join(remote, "backup_id")
+        .drop("awaited", "parent_id")
+    )
+
+
 def hourly_errors(calls: DataFrame) -> DataFrame:
     """Per hour and kind of call: how many failed, and whose fault that was.
 

@@ -71,10 +71,11 @@ def with_standing(
     history: DataFrame, servers: DataFrame, remote: DataFrame, settings: Settings, now: datetime
 ) -> DataFrame:
     """Add ``cutoff``, ``expired``, and whether the cloud still ``held`` it, with ``size_gb``."""
+    sizes = remote.selectExpr("backup_id", "coalesce(size_gb, 0) AS size_gb")
     return (
         with_cutoff(history, servers, settings, now)
-        .join(remote.selectExpr("backup_id", "size_gb", "true AS held"), "backup_id", "left")
-        .withColumn("held", F.expr("held IS NOT NULL"))
+        .join(sizes, "backup_id", "left")
+        .selectExpr("*", "size_gb IS NOT NULL AS held")
     )
 
 

@@ -83,6 +83,16 @@ def orphaned_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def leaked_backups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find backups that the service made but lost track of, which retention will never remove.
+
+    That happens when a cancelled backup cannot be deleted, a task asks for its backup twice, or a
+    task is removed while its project is out of sight.
+    """
+    tables = Tables(spark, data_dir)
+    return calls.untracked_backups(tables.calls, tables.remote, tables.history, tables.queue)
+
+
 def quota_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find quotas whose recorded use differs from the backups that the cloud holds."""
     tables = Tables(spark, data_dir)

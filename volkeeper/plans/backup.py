@@ -27,6 +27,11 @@ from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.fleet import Tables, begin_job
 from volkeeper.sources.store import Change, Store
 
+# Tables in which a version keeps its job's decisions, for the job to return now and on a rerun.
+_TASKS = "tasks"
+_NEW_TASKS = "planned_tasks"
+_NEW_BACKUPS = "recorded_backups"
+
 _IS_PLANNED = f"backup_status = {PLANNED}"
 _IS_CLAIMED = f"backup_status = {CLAIMED}"
 _IS_RUNNING = f"backup_status = {RUNNING}"
@@ -45,11 +50,11 @@ def backup_cycle(
     """
     tables, change = begin_job(spark, data_dir, out_dir, "backup_cycle", now)
     if change.is_new:
-        planned = change.record("planned_tasks", _planned_tasks(tables, settings, now))
+        planned = change.record(_NEW_TASKS, _planned_tasks(tables, settings, now))
         worked = _work_off(stacked(tables.queue, planned), tables, change, settings, now)
         change.replace(QUEUE, publish_reports(worked, tables, change, settings, now))
         change.commit()
-    old_id = F.when(~_is_among(change.read("planned_tasks")), F.col("id")).alias("old_id")
+    old_id = F.when(~_is_among(change.read(_NEW_TASKS)), F.col("id")).alias("old_id")
     return change.read(QUEUE).select(
         old_id, "volume_id", "project_id", "backup_id", "backup_status", "incremental"
     )
@@ -85,9 +90,9 @@ def backup_plan(
     """Queue a full or incremental task for every volume that needs a backup; return the tasks."""
     tables, change = begin_job(spark, data_dir, out_dir, "backup_plan", now)
     if change.is_new:
-        change.append(QUEUE, change.record("planned_tasks", _planned_tasks(tables, settings, now)))
+        change.append(QUEUE, change.record(_NEW_TASKS, _planned_tasks(tables, settings, now)))
         change.commit()
-    return change.read("planned_tasks").drop("id", "created_at", "updated_at")
+    return change.read(_NEW_TASKS).drop("id", "created_at", "updated_at")
 
 
 def backup_dispatch(
@@ -100,12 +105,12 @@ def backup_dispatch(
     tables, change = begin_job(spark, data_dir, out_dir, "backup_dispatch", now)
     if change.is_new:
         planned = tasks.open_tasks(tables.queue.where(_IS_PLANNED), tables.projects)
-        done = change.record("tasks", tasks.drop_unstartable(tasks.claim(planned, tables.queue)))
+        done = change.record(_TASKS, tasks.drop_unstartable(tasks.claim(planned, tables.queue)))
         change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_PLANNED, now))
         change.send(CLOUD_CREATES, tasks.create_requests(done.where(_IS_CLAIMED), now))
         change.commit()
     return (
-        change.read("tasks")
+        change.read(_TASKS)
         .withColumn("backup_name", tasks.backup_name(sql_instant(now)))
         .selectExpr(
             "id",
@@ -126,11 +131,11 @@ def create_results(
     tables, change = begin_job(spark, data_dir, out_dir, "create_results", now)
     if change.is_new:
         claimed = tasks.open_tasks(tables.queue.where(_IS_CLAIMED), tables.projects)
-        done = change.record("tasks", tasks.start(claimed, _replies(tables, change)))
+        done = change.record(_TASKS, tasks.start(claimed, _replies(tables, change)))
         change.replace(SPENT_REFUSALS, tasks.spent_refusals(change.read(SPENT_REFUSALS), done))
         change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_CLAIMED, now))
         change.commit()
-    return change.read("tasks").select(
+    return change.read(_TASKS).select(
         "id", "outcome", "backup_status", "backup_id", "incremental", "reason"
     )
 
@@ -148,13 +153,13 @@ def wip_transition(
     """
     tables, change = begin_job(spark, data_dir, out_dir, "wip_transition", now)
     if change.is_new:
-        done = change.record("tasks", tasks.follow(_running_tasks(tables)))
+        done = change.record(_TASKS, tasks.follow(_running_tasks(tables)))
         finished = done.where("outcome IN ('completed', 'failed')")
         change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_RUNNING, now))
         change.append(HISTORY, tasks.history_rows(finished, tables.history, settings, now))
         change.send(CLOUD_DELETES, tasks.delete_requests(done.where("outcome = 'failed'"), now))
         change.commit()
-    return change.read("tasks").select("id", "backup_id", "outcome", "backup_status", "reason")
+    return change.read(_TASKS).select("id", "backup_id", "outcome", "backup_status", "reason")
 
 
 def cancel_overdue(
@@ -176,14 +181,14 @@ def cancel_overdue(
     if as_utc(cycle_start or latest_start) > latest_start:
         done = done.where("false")
     elif change.is_new:
-        done = change.record("tasks", done)
+        done = change.record(_TASKS, done)
         cancelled = done.where("outcome = 'cancelled'")
         change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_RUNNING, now))
         change.append(HISTORY, tasks.history_rows(cancelled, tables.history, settings, now))
         change.send(CLOUD_DELETES, tasks.delete_requests(cancelled, now))
         change.commit()
     else:
-        done = change.read("tasks")
+        done = change.read(_TASKS)
     backdated = sql_instant(now, settings.failed_backup_age)
     return done.selectExpr(
         "id",
@@ -206,11 +211,11 @@ def record_history(
     tables, change = begin_job(spark, data_dir, out_dir, "record_history", now)
     if change.is_new:
         done = tasks.follow_until_timeout(_running_tasks(tables), tables.calls)
-        settled = change.record("tasks", tasks.settled(done))
+        settled = change.record(_TASKS, tasks.settled(done))
         rows = tasks.history_rows(settled, tables.history, settings, now)
-        change.append(HISTORY, change.record("recorded_backups", rows))
+        change.append(HISTORY, change.record(_NEW_BACKUPS, rows))
         change.commit()
-    is_new = _is_among(change.read("recorded_backups"))
+    is_new = _is_among(change.read(_NEW_BACKUPS))
     return change.read(HISTORY).withColumn("is_new", is_new).drop("id", "updated_at")
 
 
@@ -243,7 +248,7 @@ def store_claims(spark: SparkSession, data_dir: str, out_dir: str, now: datetime
     tables, change = begin_job(spark, data_dir, out_dir, "restart_claims", now)
     if change.is_new:
         found = tasks.open_tasks(tables.queue, tables.projects)
-        done = change.record("tasks", tasks.reclaim(found, _replies(tables, change)))
+        done = change.record(_TASKS, tasks.reclaim(found, _replies(tables, change)))
         change.replace(QUEUE, tasks.next_queue(tables.queue, done, IS_OPEN, now))
         change.commit()
 
@@ -255,11 +260,11 @@ def resume_from_claims(
     tables, change = begin_job(spark, data_dir, out_dir, "restart_requests", now)
     if change.is_new:
         store = change.store
-        claimed = store.read("tasks", store.last_of("restart_claims")).where("outcome = 'claimed'")
+        claimed = store.read(_TASKS, store.last_of("restart_claims")).where("outcome = 'claimed'")
         owed, sent = tasks.create_requests(claimed, now), store.outbox(CLOUD_CREATES)
         change.send(CLOUD_CREATES, owed.join(sent, ["task_id", "incremental"], "anti"))
         followed = tasks.follow_until_timeout(_running_tasks(tables), tables.calls)
-        done = change.record("tasks", followed)
+        done = change.record(_TASKS, followed)
         change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_RUNNING, now))
         _settle(done, tables, change, settings, now)
         change.commit()
@@ -286,9 +291,9 @@ def _work_off(
 ) -> DataFrame:
     """Run all stages on a queue, add their effects to ``change``, and return the next queue."""
     claimed = tasks.claim(tasks.open_tasks(queue, tables.projects), queue)
-    started = change.record("tasks", tasks.start(claimed, _replies(tables, change)))
+    started = change.record(_TASKS, tasks.start(claimed, _replies(tables, change)))
     observed = tasks.with_remote_status(started, tables.remote)
-    done = change.record("tasks", tasks.follow_until_timeout(observed, tables.calls))
+    done = change.record(_TASKS, tasks.follow_until_timeout(observed, tables.calls))
     change.replace(SPENT_REFUSALS, tasks.spent_refusals(change.read(SPENT_REFUSALS), done))
     unanswered = done.where(f"previous_status = {PLANNED} AND outcome = 'waiting'")
     change.send(CLOUD_CREATES, tasks.create_requests(unanswered, now))

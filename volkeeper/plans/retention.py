@@ -15,6 +15,12 @@ from volkeeper.schemas import CLOUD_DELETES, HISTORY
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.fleet import Tables, begin_job
 
+# Tables in which a version keeps its job's decisions. Expired rows are either gone or kept.
+_YOUNG = "young_backups"
+_EXPIRED = "expired_backups"
+_GONE = "gone_backups"
+_KEPT = "kept_backups"
+
 _TO_REQUEST = "action = 'request_delete'"
 _IS_GONE = "action = 'delete_row'"
 
@@ -34,18 +40,18 @@ def retention_cycle(
     tables, change = begin_job(spark, data_dir, out_dir, "retention_cycle", now)
     if change.is_new:
         rows = retention.with_standing(tables.history, tables.servers, tables.remote, settings, now)
-        expired, young = change.divide(rows, "expired", "expired_backups", "young_backups")
+        expired, young = change.divide(rows, "expired", _EXPIRED, _YOUNG)
         decided = retention.with_action(retention.pinned_among(expired, young), tables.projects)
-        _, kept = change.divide(decided, _IS_GONE, "gone_backups", "kept_backups")
+        _, kept = change.divide(decided, _IS_GONE, _GONE, _KEPT)
         deletes = retention.with_delete_order(kept.where(_TO_REQUEST))
         change.replace(HISTORY, young)
         change.append(HISTORY, kept)
         change.send(CLOUD_DELETES, _as_requests(deletes, now))
         change.commit()
     return stacked(
-        change.read("young_backups").selectExpr("*", "'keep' AS action"),
-        change.read("gone_backups"),
-        change.read("kept_backups").where(f"NOT {_TO_REQUEST}"),
+        change.read(_YOUNG).selectExpr("*", "'keep' AS action"),
+        change.read(_GONE),
+        change.read(_KEPT).where(f"NOT {_TO_REQUEST}"),
         change.sent(CLOUD_DELETES).selectExpr("*", "'request_delete' AS action"),
     ).select("backup_id", "instance_id", "cutoff", "action", "delete_order")
 
@@ -62,12 +68,12 @@ def soft_remove(
     tables, change = begin_job(spark, data_dir, out_dir, "soft_remove", now)
     if change.is_new:
         old = retention.gentle_removal(tables.history, tables.remote, cutoff)
-        _, kept = change.divide(old, _IS_GONE, "gone_backups", "kept_backups")
+        _, kept = change.divide(old, _IS_GONE, _GONE, _KEPT)
         change.replace(HISTORY, tables.history.where(f"created_at >= {sql_instant(cutoff)}"))
         change.append(HISTORY, kept)
         change.send(CLOUD_DELETES, _as_requests(kept.where(_TO_REQUEST), now))
         change.commit()
-    old = stacked(change.read("gone_backups"), change.read("kept_backups"))
+    old = stacked(change.read(_GONE), change.read(_KEPT))
     return old.select("backup_id", "remote_status", "action")
 
 

@@ -15,7 +15,6 @@ from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from volkeeper import schemas
 from volkeeper.functions.durations import Duration
@@ -24,12 +23,20 @@ from volkeeper.operators.keyed import stacked
 from volkeeper.plans.backup import backup_cycle, worker_cycle
 from volkeeper.plans.retention import retention_cycle
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
-from volkeeper.sources.store import Store
+from volkeeper.sources.store import Store, Version
+from volkeeper.sources.tables import empty_table
 
 RETRY_SECONDS = 60
 
 CYCLES = {cycle.__name__: cycle for cycle in (backup_cycle, worker_cycle, retention_cycle)}
 _OUTBOXES = (schemas.CLOUD_CREATES, schemas.CLOUD_DELETES, schemas.REPORT_PAGES)
+_COUNTED = (schemas.QUEUE, schemas.HISTORY, *_OUTBOXES)
+_JOURNAL = {
+    "version": "int",
+    "cycle": "string",
+    "ran_at": "timestamp_ntz",
+    **dict.fromkeys(_COUNTED, "bigint"),
+}
 
 _log = logging.getLogger(__name__)
 
@@ -96,28 +103,18 @@ def conductor_service(
     while (cycle := next_cycle(store, settings, now))[0] <= until:
         now, name = cycle
         CYCLES[name](spark, data_dir, store.folder.root, settings, now)
-    return journal(store, range(first_version, store.version_count()))
-
-
-def journal(store: Store, numbers: range) -> DataFrame:
-    """One row for each of some consecutive versions that cycles committed."""
-    in_range = f"version >= {numbers.start} AND version < {numbers.stop}"
-    rows = [
-        store.outbox(name).where(in_range).selectExpr("version", f"'{name}' AS counted")
-        for name in _OUTBOXES
-    ]
-    cycles = ["(-1, '', CAST(NULL AS TIMESTAMP_NTZ))"]
-    for version in map(store.version, numbers):
-        ran_at = sql_instant(version.progress[version.job].step)
-        cycles.append(f"({version.number}, '{version.job}', {ran_at})")
-        for name in (schemas.QUEUE, schemas.HISTORY):
-            stored = store.read(name, version)
-            rows.append(stored.selectExpr(f"{version.number} AS version", f"'{name}' AS counted"))
-    names = [schemas.QUEUE, schemas.HISTORY, *_OUTBOXES]
-    counts = (
-        stacked(*rows)
-        .groupBy("version")
-        .agg(*(F.expr(f"count_if(counted = '{name}') AS {name}") for name in names))
+    versions = map(store.version, range(first_version, store.version_count()))
+    return stacked(empty_table(spark, _JOURNAL), *(_journal_row(store, v) for v in versions))
+
+
+def _journal_row(store: Store, version: Version) -> DataFrame:
+    """The cycle that committed a version, and the rows in its tables and outbox batches."""
+    parts = {name: store.read(name, version) for name in (schemas.QUEUE, schemas.HISTORY)}
+    parts |= {name: store.released(name, version) for name in _OUTBOXES if name in version.outbox}
+    rows = stacked(*(part.selectExpr(f"'{name}' AS part") for name, part in parts.items()))
+    return rows.selectExpr(
+        f"{version.number} AS version",
+        f"'{version.job}' AS cycle",
+        f"{sql_instant(version.progress[version.job].step)} AS ran_at",
+        *(f"count_if(part = '{name}') AS {name}" for name in _COUNTED),
     )
-    listed = store.spark.sql(f"VALUES {', '.join(cycles)} AS (version, cycle, ran_at)")
-    return listed.where(in_range).join(counts, "version", "left").fillna(0, names)

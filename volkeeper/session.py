@@ -29,8 +29,9 @@ _SESSION_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the call site of every column makes a cycle's plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A cycle compiles more pieces of code than Spark keeps by default, and the next needs them too.
+    # These two let a cycle or trigger reuse the code that Spark compiled for the one before it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }

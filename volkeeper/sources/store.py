@@ -136,6 +136,10 @@ class Store:
             return empty_table(self.spark, columns)
         return self.read_folders([f"outbox/{name}"], columns)
 
+    def released(self, name: str, version: Version) -> DataFrame:
+        """What one committed version released to an outbox."""
+        return self.read_folders([_batch_name(name, version.number)], COLUMNS[name])
+
     def create(self) -> None:
         """Commit the service's tables, empty. A store that has versions is left as it is."""
         if self.version_count() == 0:
@@ -194,7 +198,17 @@ class Change:
     """The next version of a store. Nothing is visible to others until :meth:`commit`.
 
     ``is_new`` is false if the job has already committed this step or a later one. A restarted
-    job then skips its work, and reads what it stored the last time.
+    job then skips its work, and reads what it stored the last time::
+
+        change = store.begin("job", now)
+        if change.is_new:
+            decisions = change.record("decisions", decide(change.read(QUEUE)))
+            change.replace(QUEUE, next_queue(decisions))
+            change.send(CLOUD_CREATES, requests(decisions))
+            change.commit()
+        return change.read("decisions")
+
+    Rows are written when they are first read back, or else all at once by the commit.
     """
 
     def __init__(self, store: Store, base: Version, job: str, step: datetime | int | None):
@@ -203,6 +217,7 @@ class Change:
         self.version = Version(
             base.number + 1, job, copy.deepcopy(base.tables), progress=dict(base.progress)
         )
+        # The folder that each frame was given, and the frames that are still to be written there.
         self._folders: dict[DataFrame, str] = {}
         self._unwritten: dict[str, DataFrame] = {}
         if step is not None:
@@ -281,7 +296,7 @@ class Change:
 
     def sent(self, name: str) -> DataFrame:
         """What this version, once committed, released to an outbox."""
-        return self.store.read_folders([_batch_name(name, self.version.number)], COLUMNS[name])
+        return self.store.released(name, self.version)
 
     def commit(self) -> None:
         """Write what is still unwritten, publish the version, and release its outbox batches."""
