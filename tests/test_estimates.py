@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from tests.fleets import NOW, ago, call, hostile_fleet, write_fleet
-from tests.support import bag, by_key, run_sql, values
+from tests.support import by_key, run_sql, values
 from volkeeper.operators import calls, learning, sketches
 from volkeeper.plans import estimates
 from volkeeper.schemas import CALLS

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -112,12 +112,10 @@ class RunModel:
             {"runs": F.expr("runs - 1"), "label_sum": F.expr("label_sum - label")}
         )
         names = [*_VOLUME_FEATURES, *target.record_features]
-        stages = [
-            FeatureHasher(inputCols=names, outputCol="features", numFeatures=_HASHED_FEATURES),
-            GeneralizedLinearRegression(family=target.family, regParam=_PRIOR_RUNS / count),
-        ]
-        features = checkpointed(_with_features(others, target).select("label", *names))
-        return cls(target, record, Pipeline(stages=stages).fit(features))
+        hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=_HASHED_FEATURES)
+        regression = GeneralizedLinearRegression(family=target.family, regParam=_PRIOR_RUNS / count)
+        vectors = hasher.transform(_with_features(others, target)).select("label", "features")
+        return cls(target, record, PipelineModel([hasher, regression.fit(checkpointed(vectors))]))
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add the ``estimate`` for each of the :func:`examples`."""

@@ -30,6 +30,8 @@ SLICE = "_slice"
 # slice summaries that are broadcast, to some tens of megabytes for a table of any size.
 _MAX_SLICES = 262_144
 _SAMPLES_PER_SLICE = 32
+# Each large group numbers its slices in a range of its own.
+_NUMBERS_PER_GROUP = 2**32
 # A whole table of no more than this many slices is too small to be worth cutting.
 _SMALL_TABLE_SLICES = 8
 
@@ -137,27 +139,21 @@ class OrderedGroups:
             for columns in passes:
                 rows = self._windowed(rows, [self.key], columns)
             return rows
-        large = lookup(rows, F.broadcast(self._cuts), self.key, "semi", nulls_match=True)
-        rows, large = self.sliced(rows), self.sliced(large)
+        rows, large = self._with_slice(rows, "left"), self._with_slice(rows, "inner")
         for columns in passes:
             carried = F.broadcast(self._carried(large, columns))
-            rows, large = (self._continued(part, carried, columns) for part in (rows, large))
+            rows = _merged(self._windowed(rows, [self.key, SLICE], columns), carried, columns)
+            large = _merged(self._windowed(large, [SLICE], columns), carried, columns)
         return rows.drop(SLICE)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the number of their slice, which is 0 throughout a small group."""
-        rows = rows.withColumn(SLICE, F.lit(0))
+        """``rows`` with the number of their slice, which is null throughout a small group."""
         if not self._most_cuts:
-            return rows
-        rows = lookup(rows, F.broadcast(self._cuts), self.key, nulls_match=True)
-        # A binary search in the group's cuts, unrolled so that it stays in generated code.
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            passed = f"get(_cuts, {SLICE} + {2**bit - 1}) < {self._place}"
-            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} + IF({passed}, {2**bit}, 0)"))
-        return rows.drop("_cuts")
+            return rows.withColumn(SLICE, F.lit(None).cast("bigint"))
+        return self._with_slice(rows, "left")
 
     def _choose_cuts(self, table: DataFrame) -> tuple[DataFrame | None, int]:
-        """The sorted cuts of each large group, and the length of the longest such list."""
+        """The number and sorted cuts of each large group, and the length of the longest list."""
         if self.row_count <= _SMALL_TABLE_SLICES * self.slice_rows:
             return None, 0
         stride = min(_SAMPLES_PER_SLICE, self.slice_rows)
@@ -168,9 +164,22 @@ class OrderedGroups:
             .where(f"rank % {stride} = 0")
             .groupBy(self.key)
             .agg(F.expr("sort_array(collect_list(place)) AS _cuts"))
+            # There are few enough cuts for one partition, which numbers their groups from 0.
+            .coalesce(1)
+            .withColumn("_group", F.monotonically_increasing_id())
         )
         return cuts, cuts.selectExpr("coalesce(max(size(_cuts)), 0)").first()[0]
 
+    def _with_slice(self, rows: DataFrame, how: str) -> DataFrame:
+        rows = lookup(rows, F.broadcast(self._cuts), self.key, how, nulls_match=True)
+        rows = rows.selectExpr("*", f"{self._place} AS _place", "0 AS _passed")
+        # A binary search in the group's cuts, unrolled so that it stays in generated code.
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            beyond = f"get(_cuts, _passed + {2**bit - 1}) < _place"
+            rows = rows.withColumn("_passed", F.expr(f"_passed + IF({beyond}, {2**bit}, 0)"))
+        number = F.expr(f"_group * {_NUMBERS_PER_GROUP} + _passed")
+        return rows.withColumn(SLICE, number).drop("_group", "_cuts", "_place", "_passed")
+
     def _windowed(
         self, rows: DataFrame, keys: list[str], columns: Mapping[str, Running]
     ) -> DataFrame:
@@ -178,29 +187,22 @@ class OrderedGroups:
             {name: F.expr(running.over(keys, self.order)) for name, running in columns.items()}
         )
 
-    def _continued(
-        self, sliced: DataFrame, carried: DataFrame, columns: Mapping[str, Running]
-    ) -> DataFrame:
-        """Run along each slice, starting from what is carried into it."""
-        within = self._windowed(sliced, [self.key, SLICE], columns)
-        merged = {
-            name: F.expr(running.merge(name, f"_{name}_carried"))
-            for name, running in columns.items()
-        }
-        return (
-            lookup(within, carried, [self.key, SLICE], nulls_match=True)
-            .withColumns(merged)
-            .drop(*(f"_{name}_carried" for name in columns))
-        )
-
     def _carried(self, sliced: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         """For each slice, what the slices before it in its group add up to."""
-        summaries = sliced.groupBy(self.key, SLICE).agg(
+        summaries = sliced.groupBy(SLICE).agg(
             *(F.expr(f"{r.aggregate(self.order)} AS _{name}") for name, r in columns.items())
         )
+        group = f"{SLICE} DIV {_NUMBERS_PER_GROUP}"
         earlier = (
-            replace(running, value=f"_{name}", inclusive=False).over([self.key], [SLICE])
+            replace(running, value=f"_{name}", inclusive=False).over([group], [SLICE])
             + f" AS _{name}_carried"
             for name, running in columns.items()
         )
-        return summaries.selectExpr(self.key, SLICE, *earlier)
+        return summaries.selectExpr(SLICE, *earlier)
+
+
+def _merged(within: DataFrame, carried: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+    """Join what was accumulated within each slice to what is carried into it."""
+    totals = {name: F.expr(r.merge(name, f"_{name}_carried")) for name, r in columns.items()}
+    joined = within.join(carried, SLICE, "left").withColumns(totals)
+    return joined.drop(*(f"_{name}_carried" for name in columns))

@@ -42,7 +42,8 @@ REJECTED_REQUESTS = "rejected_requests"
 
 # Tables that streams keep up to date.
 BACKUP_STATES = "backup_states"
-UNCLOSED_BACKUPS = "unclosed_backups"
+AWAITED_BACKUPS = "awaited_backups"
+TIMEOUTS = "backup_timeouts"
 BACKUP_ENDS = "backup_ends"
 PERIOD_COUNTS = "period_counts"
 STREAMED_BACKUPS = "streamed_backups"
@@ -75,6 +76,14 @@ _STORE_REQUEST = {
     "row_id": "bigint",
     "payload": "string",
 }
+_DEADLINE = {
+    "backup_id": "string",
+    "task_id": "bigint",
+    "volume_id": "string",
+    "started_at": "timestamp_ntz",
+    "deadline": "timestamp_ntz",
+    "closed_late_at": "timestamp_ntz",
+}
 
 COLUMNS: dict[str, dict[str, str]] = {
     PROJECTS: {
@@ -203,15 +212,8 @@ COLUMNS: dict[str, dict[str, str]] = {
         "backup_status": "int",
         "decided_at": "timestamp_ntz",
     },
-    UNCLOSED_BACKUPS: {
-        "backup_id": "string",
-        "task_id": "bigint",
-        "volume_id": "string",
-        "started_at": "timestamp_ntz",
-        "deadline": "timestamp_ntz",
-        "closed_late_at": "timestamp_ntz",
-        "timed_out": "boolean",
-    },
+    AWAITED_BACKUPS: _DEADLINE,
+    TIMEOUTS: {**_DEADLINE, "timed_out": "boolean"},
     BACKUP_ENDS: {
         "backup_id": "string",
         "project_id": "string",
@@ -220,6 +222,7 @@ COLUMNS: dict[str, dict[str, str]] = {
         "failed": "boolean",
     },
     PERIOD_COUNTS: {
+        "period_key": "string",
         "project_id": "string",
         "period_start": "timestamp_ntz",
         "completed": "bigint",

@@ -12,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        given = self._path_type(path)
+        given = self._path_type(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.root: str = self._fs.makeQualified(given).toString()
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from volkeeper.functions.durations import time_after
 from volkeeper.functions.times import EPOCH, as_utc, sql_instant, unix_seconds
 from volkeeper.operators.calls import CLOSING_POLL, CREATE, FINAL_POLL, POLL, earliest
-from volkeeper.operators.keyed import lookup, stacked
+from volkeeper.operators.keyed import flag, lookup, restricted, stacked
 from volkeeper.operators.numbering import with_rising_ids
 from volkeeper.operators.permission import with_managed
 from volkeeper.schemas import (
+    AWAITED_BACKUPS,
     BACKUP_ENDS,
     BACKUP_STATES,
     CALLS,
@@ -25,7 +26,7 @@ from volkeeper.schemas import (
     RUNNING,
     STREAMED_BACKUPS,
     TIMEOUT_NOTICES,
-    UNCLOSED_BACKUPS,
+    TIMEOUTS,
 )
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.store import Change
@@ -91,34 +92,34 @@ def stream_timeouts(
     )
 
     def watch(changed: DataFrame, change: Change) -> None:
-        unclosed = stacked(
-            change.read(UNCLOSED_BACKUPS).join(changed, "backup_id", "anti"),
-            changed.where("deadline IS NOT NULL AND (closed_late_at < deadline) IS NOT TRUE"),
-        )
+        unchanged = change.read(AWAITED_BACKUPS).join(changed, "backup_id", "anti")
         seen = changed.selectExpr("max(last_call_at)").first()[0] or datetime.min
-        _advance_clock(change, unclosed, min(seen, clock_end))
+        _advance_clock(change, stacked(unchanged, changed), min(seen, clock_end))
 
     stream.run(watched, watch)
     if not trigger.period:
         change = stream.store.begin("stream_timeouts_end")
-        _advance_clock(change, change.read(UNCLOSED_BACKUPS), clock_end)
+        _advance_clock(change, change.read(AWAITED_BACKUPS), clock_end)
         change.commit()
-    return stream.store.read(UNCLOSED_BACKUPS).where("timed_out").drop("timed_out")
+    return stream.store.read(TIMEOUTS).where("timed_out").drop("timed_out")
 
 
-def _advance_clock(change: Change, unclosed: DataFrame, clock: datetime) -> None:
-    """Store which backups have timed out by now, and give notice of every difference."""
-    clock_sql = sql_instant(change.advance("timeout_clock", clock))
-    rated = unclosed.withColumn("timed_out", F.expr(f"deadline <= {clock_sql}"))
-    before = change.read(UNCLOSED_BACKUPS).where("timed_out").selectExpr("backup_id", "true AS was")
-    notices = (
-        before.join(rated.where("timed_out"), "backup_id", "full")
-        .where("was IS NULL OR timed_out IS NULL")
-        .selectExpr(
-            "backup_id", "IF(was, 'withdrawn', 'raised') AS notice", f"{clock_sql} AS noticed_at"
-        )
+def _advance_clock(change: Change, backups: DataFrame, clock: datetime) -> None:
+    """Judge the awaited and the changed backups by the clock, and give notice of each difference.
+
+    Only backups whose deadline lies ahead are awaited, so a trigger rewrites none from the past.
+    """
+    now = sql_instant(change.advance("timeout_clock", clock))
+    unclosed = "deadline IS NOT NULL AND (closed_late_at < deadline) IS NOT TRUE"
+    raised = change.read(TIMEOUTS).where("timed_out").select("backup_id")
+    judged = flag(backups, restricted(raised, backups, "backup_id"), "was_raised").selectExpr(
+        "*", f"{unclosed} AND deadline <= {now} AS timed_out"
+    )
+    notices = judged.where("timed_out <> was_raised").selectExpr(
+        "backup_id", "IF(timed_out, 'raised', 'withdrawn') AS notice", f"{now} AS noticed_at"
     )
-    change.replace(UNCLOSED_BACKUPS, rated)
+    change.replace(AWAITED_BACKUPS, backups.where(f"{unclosed} AND deadline > {now}"))
+    change.upsert(TIMEOUTS, judged.where("timed_out OR was_raised"), "backup_id")
     change.send(TIMEOUT_NOTICES, notices)
 
 
@@ -147,14 +148,15 @@ def stream_report(
         )
     )
     stream.run(ends, _recount_periods)
-    return stream.store.read(PERIOD_COUNTS)
+    return stream.store.read(PERIOD_COUNTS).where("completed + failed > 0").drop("period_key")
 
 
 def _recount_periods(changed: DataFrame, change: Change) -> None:
     """Count again the periods that backups entered or, because of a late poll, left.
 
     A late poll only ever moves a backup to an earlier time, so no stored backup from before the
-    earliest changed period is concerned, and the files that hold those are skipped.
+    earliest changed period is concerned, and the files that hold those are skipped. A period that
+    its last backup has left keeps a row of zeros.
     """
     group = ["project_id", "period_start"]
     first_period = changed.selectExpr("min(period_start)").scalar()
@@ -162,16 +164,16 @@ def _recount_periods(changed: DataFrame, change: Change) -> None:
     touched = stacked(changed, stored.join(changed, "backup_id", "semi")).select(*group).distinct()
     neighbours = lookup(stored, touched, group, "semi", nulls_match=True)
     counts = (
-        stacked(changed, neighbours.join(changed, "backup_id", "anti"))
+        stacked(touched, changed, neighbours.join(changed, "backup_id", "anti"))
         .groupBy(*group)
         .agg(
             F.expr("count_if(NOT failed) AS completed"),
             F.expr("count_if(failed) AS failed"),
             F.expr("max(finished_at) AS last_finished_at"),
         )
+        .withColumn("period_key", F.concat_ws("/", "period_start", "project_id"))
     )
-    untouched = lookup(change.read(PERIOD_COUNTS), touched, group, "anti", nulls_match=True)
-    change.replace(PERIOD_COUNTS, stacked(untouched, counts))
+    change.upsert(PERIOD_COUNTS, counts, "period_key")
     change.upsert(BACKUP_ENDS, changed, "backup_id")
 
 

@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volkeeper.operators import permission, requests
-from volkeeper.schemas import (
-    ADMISSIONS,
-    DELETE_ANSWERS,
-    DELETE_REQUESTS,
-    HISTORY,
-    QUEUE,
-    STORE_REQUESTS,
-)
+from volkeeper.schemas import ADMISSIONS, DELETE_ANSWERS, DELETE_REQUESTS, QUEUE, STORE_REQUESTS
 from volkeeper.sources.store import Change
 from volkeeper.streaming.runner import ONCE, StoreStream, Trigger
 
