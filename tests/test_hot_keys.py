@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -64,22 +65,45 @@ def test_a_hot_group_is_cut_even_when_all_its_times_are_equal(spark):
         assert sizes.where(f"key >= 0 AND {SLICE} > 0").isEmpty()
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_a_lookup_in_a_grouped_table_splits_its_hot_key(spark, how):
+@pytest.fixture
+def half_hot(spark):
+    """Rows of which half share key 0, in a session where that is enough to count as skew."""
     configure(spark)
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
-    table = spark.range(30_000).selectExpr("id DIV 2 AS key").distinct()
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with as_if_huge(spark), configured(spark, small_partitions):
-        joined = lookup(rows, table, "key", how)
+        yield spark.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+
+
+@pytest.mark.parametrize(
+    ("how", "partitions"), [("left", 8), ("inner", 8), ("semi", 8), ("anti", 8), ("left", 2500)]
+)
+def test_a_lookup_in_a_grouped_table_splits_its_hot_key(spark, half_hot, how, partitions):
+    table = spark.range(30_000).selectExpr("id DIV 2 AS key").distinct()
+    with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+        joined = lookup(half_hot, table, "key", how)
         assert joined.toArrow().num_rows == {"left": 60_000, "anti": 22_500}.get(how, 37_500)
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_lookup_that_turns_into_a_broadcast_keeps_its_hot_key_spread(spark, half_hot):
+    with configured(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "10k"}):
+        counts = lookup(half_hot, spark.range(99).toDF("key"), "key", "semi").groupBy("key").count()
+        assert counts.toArrow().num_rows == 50
+        probed, _ = plan_of(counts).split("BroadcastHashJoin")[1].split("BroadcastQueryStage")
+        assert "AQEShuffleRead local" in probed
+
+
+def test_a_session_that_would_overlook_hot_keys_is_warned_about():
+    foreign = mock.Mock()
+    foreign.conf.get = {"spark.sql.shuffle.partitions": "20000"}.get
+    with pytest.warns(UserWarning, match="accurateBlockSkewedFactor"):
+        configure(foreign)
+
+
 def test_null_keys_match_only_on_request(spark):
     rows = spark.sql("SELECT * FROM VALUES (1, 'a'), (2, NULL), (3, '') AS (id, key)")
     table = spark.sql("SELECT * FROM VALUES ('a', 'A'), (NULL, 'N') AS (key, found)")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,18 +19,23 @@ def lookup(
     """Join ``rows``, where a key may be hot, to a ``table`` that has each key once.
 
     Adaptive execution broadcasts the table if it proves small, and otherwise spreads a hot key
-    over many tasks. It can only do the latter when both inputs come straight from a shuffle, and
-    a table that was just grouped by the key would skip its shuffle. Joining to ``greatest(k, k)``,
-    which is ``k`` under another name, keeps that shuffle in place.
+    over many tasks. Either way, the hot key stays in one task if the step before or after the join
+    shares its partitioning, so the join is detached from both.
     """
     sought = {name: f"_{name}_sought" for name in ([key] if isinstance(key, str) else key)}
-    renamed = table.selectExpr(
-        f"* EXCEPT ({', '.join(sought)})",
-        *(f"greatest({name}, {name}) AS {other}" for name, other in sought.items()),
-    )
     equals = "<=>" if nulls_match else "="
     matches = " AND ".join(f"{name} {equals} {other}" for name, other in sought.items())
-    return rows.join(renamed, F.expr(matches), how).drop(*sought.values())
+    renamed = _detached(table, sought).withColumnsRenamed(sought)
+    joined = _detached(rows, sought).join(renamed, F.expr(matches), how)
+    return _detached(joined.drop(*sought.values()), sought)
+
+
+def _detached(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """The same rows, but Spark no longer knows whether they are partitioned by these keys.
+
+    ``greatest(k, k)`` is ``k`` in a form that the optimizer does not see through.
+    """
+    return rows.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
 
 
 def flag(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:

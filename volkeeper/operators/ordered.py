@@ -30,8 +30,10 @@ SLICE = "_slice"
 # slice summaries that are broadcast, to some tens of megabytes for a table of any size.
 _MAX_SLICES = 262_144
 _SAMPLES_PER_SLICE = 32
-# Each large group numbers its slices in a range of its own.
-_NUMBERS_PER_GROUP = 2**32
+# Each task numbers its large groups, and each group its slices, in a range of its own. The numbers
+# are checkpointed with the cuts, so they hold when a task is run again.
+_RANGE = 4 * _MAX_SLICES
+_GROUP_NUMBER = f"spark_partition_id() * {_RANGE}L + monotonically_increasing_id() % {_RANGE}"
 # A whole table of no more than this many slices is too small to be worth cutting.
 _SMALL_TABLE_SLICES = 8
 
@@ -164,9 +166,7 @@ class OrderedGroups:
             .where(f"rank % {stride} = 0")
             .groupBy(self.key)
             .agg(F.expr("sort_array(collect_list(place)) AS _cuts"))
-            # There are few enough cuts for one partition, which numbers their groups from 0.
-            .coalesce(1)
-            .withColumn("_group", F.monotonically_increasing_id())
+            .withColumn("_group", F.expr(_GROUP_NUMBER))
         )
         return cuts, cuts.selectExpr("coalesce(max(size(_cuts)), 0)").first()[0]
 
@@ -177,7 +177,7 @@ class OrderedGroups:
         for bit in reversed(range(self._most_cuts.bit_length())):
             beyond = f"get(_cuts, _passed + {2**bit - 1}) < _place"
             rows = rows.withColumn("_passed", F.expr(f"_passed + IF({beyond}, {2**bit}, 0)"))
-        number = F.expr(f"_group * {_NUMBERS_PER_GROUP} + _passed")
+        number = F.expr(f"_group * {_RANGE} + _passed")
         return rows.withColumn(SLICE, number).drop("_group", "_cuts", "_place", "_passed")
 
     def _windowed(
@@ -192,7 +192,7 @@ class OrderedGroups:
         summaries = sliced.groupBy(SLICE).agg(
             *(F.expr(f"{r.aggregate(self.order)} AS _{name}") for name, r in columns.items())
         )
-        group = f"{SLICE} DIV {_NUMBERS_PER_GROUP}"
+        group = f"{SLICE} DIV {_RANGE}"
         earlier = (
             replace(running, value=f"_{name}", inclusive=False).over([group], [SLICE])
             + f" AS _{name}_carried"

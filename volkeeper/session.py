@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -25,7 +26,13 @@ _JOB_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Beyond this many shuffle partitions, Spark notes only the average size of a task's blocks, and a
+# hot key goes unnoticed. The setting has it note the outsized ones too.
+_MOST_EXACT_PARTITIONS = 2000
+_NOTE_LARGE_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
 _SESSION_CONF = {
+    _NOTE_LARGE_BLOCKS: "5",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -48,6 +55,9 @@ def configure(spark: SparkSession) -> None:
     for key, value in _JOB_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions > _MOST_EXACT_PARTITIONS and spark.conf.get(_NOTE_LARGE_BLOCKS, None) is None:
+        warnings.warn(f"start Spark with {_NOTE_LARGE_BLOCKS}=5, or it may not split hot join keys")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
