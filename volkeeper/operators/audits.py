@@ -14,6 +14,7 @@ from volkeeper.operators.keyed import flag, lookup, one_row_per_finding
 from volkeeper.operators.permission import with_managed
 from volkeeper.operators.retention import with_parsed_duration
 from volkeeper.schemas import CLAIMED, COMPLETED, FAILED, IS_FINISHED, IS_OPEN, RUNNING
+from volkeeper.session import written
 from volkeeper.settings import Settings
 
 
@@ -209,7 +210,7 @@ def orphans(
         )
     )
     return (
-        lookup(history, lost, owner, "inner", nulls_match=True)
+        lookup(history, written(lost), owner, "inner", nulls_match=True)
         .join(remote.select("backup_id", "size_gb"), "backup_id")
         .select("backup_id", "cause", "project_id", "volume_id", "created_at", "size_gb")
     )

@@ -157,7 +157,7 @@ def backup_runs(calls: DataFrame) -> DataFrame:
     starts = runs.where(ends_early).select("backup_id", "started_at")
     if starts.isEmpty():
         return runs
-    in_time = lookup(calls, starts, "backup_id", "inner").where("ts >= started_at")
+    in_time = lookup(calls, written(starts), "backup_id", "inner").where("ts >= started_at")
     return stacked(runs.where(f"({ends_early}) IS NOT TRUE"), _folded_runs(in_time))
 
 

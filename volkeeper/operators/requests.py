@@ -232,7 +232,8 @@ def admissions(asked: DataFrame, earlier: DataFrame, queue: DataFrame) -> DataFr
     per_volume = asked.groupBy("volume_id").agg(
         F.expr("count(*) AS added"), F.expr("min(struct(ts, request_id)) AS first")
     )
-    busy = queue.where(BLOCKS_NEW_TASK).selectExpr("volume_id", "true AS busy").distinct()
+    under_way = restricted(queue.where(BLOCKS_NEW_TASK), asked, "volume_id")
+    busy = under_way.selectExpr("volume_id", "true AS busy").distinct()
     known = restricted(earlier, asked, "volume_id").selectExpr(
         "volume_id",
         "requests",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from volkeeper.functions.times import sql_instant
 from volkeeper.operators import calls, learning, permission, sketches
-from volkeeper.session import checkpointed, new_folder, written
+from volkeeper.session import new_folder, written
 from volkeeper.settings import DEFAULT_NOW
 from volkeeper.sources.fleet import Tables, begin_job
 
@@ -33,7 +33,7 @@ def approx_hot_delete_targets(
 ) -> DataFrame:
     """Find the backups that at least a share of delete requests name, a sign of stuck scripts."""
     tables = Tables(spark, data_dir)
-    hot = checkpointed(sketches.frequent_ids(tables.delete_requests, share))
+    hot = written(sketches.frequent_ids(tables.delete_requests, share))
     return permission.with_managed(hot, tables.history)
 
 

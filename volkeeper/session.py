@@ -87,9 +87,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, but as Parquet, for large results.
+    """Like :func:`checkpointed`, but as Parquet.
 
-    Later steps read only the columns they need, and Spark knows the size when it plans their joins.
+    Later steps read only the columns they need. Spark also knows the size when it plans their
+    joins, so it does not shuffle a large table to meet rows that are few enough to broadcast.
     """
     spark = rows.sparkSession
     path = f"{Folder(spark, checkpoint_root(spark)).make_temporary()}/rows"

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from volkeeper.functions.durations import Duration
 
-# The instant (UTC) that a job judges the tables at unless it is given another. Jobs never read
+# The instant (UTC) that a job takes as the present unless it is given another. Jobs never read
 # the wall clock, so the same inputs always lead to the same decisions.
 DEFAULT_NOW = datetime(2024, 3, 31, 12)
 

@@ -105,21 +105,21 @@ def stream_timeouts(
 
 
 def _advance_clock(change: Change, backups: DataFrame, clock: datetime) -> None:
-    """Judge the awaited and the changed backups by the clock, and give notice of each difference.
+    """Rate the awaited and the changed backups by the clock, and give notice of each difference.
 
     Only backups whose deadline lies ahead are awaited, so a trigger rewrites none from the past.
     """
     now = sql_instant(change.advance("timeout_clock", clock))
     unclosed = "deadline IS NOT NULL AND (closed_late_at < deadline) IS NOT TRUE"
     raised = change.read(TIMEOUTS).where("timed_out").select("backup_id")
-    judged = flag(backups, restricted(raised, backups, "backup_id"), "was_raised").selectExpr(
+    rated = flag(backups, restricted(raised, backups, "backup_id"), "was_raised").selectExpr(
         "*", f"{unclosed} AND deadline <= {now} AS timed_out"
     )
-    notices = judged.where("timed_out <> was_raised").selectExpr(
+    notices = rated.where("timed_out <> was_raised").selectExpr(
         "backup_id", "IF(timed_out, 'raised', 'withdrawn') AS notice", f"{now} AS noticed_at"
     )
     change.replace(AWAITED_BACKUPS, backups.where(f"{unclosed} AND deadline > {now}"))
-    change.upsert(TIMEOUTS, judged.where("timed_out OR was_raised"), "backup_id")
+    change.upsert(TIMEOUTS, rated.where("timed_out OR was_raised"), "backup_id")
     change.send(TIMEOUT_NOTICES, notices)
 
 
@@ -161,7 +161,8 @@ def _recount_periods(changed: DataFrame, change: Change) -> None:
     group = ["project_id", "period_start"]
     first_period = changed.selectExpr("min(period_start)").scalar()
     stored = change.read(BACKUP_ENDS).where(F.col("period_start") >= first_period)
-    touched = stacked(changed, stored.join(changed, "backup_id", "semi")).select(*group).distinct()
+    moved = stacked(changed, stored.join(changed, "backup_id", "semi"))
+    touched = change.record("touched_periods", moved.select(*group).distinct())
     neighbours = lookup(stored, touched, group, "semi", nulls_match=True)
     counts = (
         stacked(touched, changed, neighbours.join(changed, "backup_id", "anti"))
@@ -216,7 +217,8 @@ def stream_history_append(
 def _record_backups(changed: DataFrame, change: Change) -> None:
     """Append backups seen for the first time, and correct own rows that a late call changed."""
     history = change.read(HISTORY)
-    seen = change.read(STREAMED_BACKUPS).selectExpr("backup_id", "id", "true AS seen")
+    streamed = restricted(change.read(STREAMED_BACKUPS), changed, "backup_id")
+    seen = streamed.selectExpr("backup_id", "id", "true AS seen")
     matched = with_managed(changed, history).join(seen, "backup_id", "left")
     matched = change.record("matched_backups", matched)
     is_new = "seen IS NULL AND NOT managed"
