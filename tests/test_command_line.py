@@ -1,3 +1,5 @@
+"""The command line, and what the README says about it."""
+
 import re
 from dataclasses import fields
 from pathlib import Path

@@ -1,3 +1,5 @@
+"""Filters, sort orders and pages."""
+
 import pytest
 
 from tests.fleets import NOW

@@ -1,3 +1,5 @@
+"""Settings are checked when they are made, and read from INI files."""
+
 import pytest
 
 from volkeeper import Settings

@@ -1,3 +1,5 @@
+"""Loading, upgrading, and applying callers' writes exactly once."""
+
 import re
 from pathlib import Path
 

@@ -1,3 +1,5 @@
+"""Versions are atomic and immutable, whatever stops a job or runs beside it."""
+
 from pathlib import Path
 from unittest import mock
 
