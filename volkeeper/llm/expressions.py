@@ -1,0 +1,20 @@
+"""Column expressions that several operators share."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A run of anything but ASCII white space.
+NON_SPACE = r"[^\x20\x09-\x0D]+"
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once per row.
+
+    The optimizer would otherwise move it into a lambda that uses it, to be computed again for each
+    element. For the words or lines of a long text, that takes quadratic time.
+    """
+    return F.transform(F.array(value), body)[0]
