@@ -68,9 +68,8 @@ def recurring_lines(
             .join(templates.select(*keys, "template").distinct(), keys)
         )
         found = lookup(matched, recurring, keys, "inner")
-        return workspace.result(
-            found.select("row_id", "row_id.doc_id", "line_no", "template", "n_documents")
-        )
+        columns = "row_id", "row_id.doc_id", "line_no", "template", "n_documents"
+        return workspace.result(found.select(*columns).distinct())
 
 
 def drop_recurring_lines(
