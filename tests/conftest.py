@@ -31,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample():
     """The folder of the sample fleet at a scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / f"sf{scale}")
 
 

@@ -17,7 +17,7 @@ from volkeeper.operators.calls import HAS_CHILDREN_ERROR, NO_PARENT_ERROR
 from volkeeper.settings import DEFAULT_NOW as NOW
 
 LOGS = (schemas.CALLS, schemas.DELETE_REQUESTS, schemas.STORE_REQUESTS)
-INPUT_TABLES = (*schemas.LISTINGS, *schemas.SERVICE_TABLES, *LOGS)
+INPUT_TABLES = (*schemas.LISTINGS, schemas.LATER_REMOTE, *schemas.SERVICE_TABLES, *LOGS)
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -234,6 +234,11 @@ def _listings(dice: _Dice) -> dict[str, list[dict]]:
             for n in range(600)
             if dice.random() < 0.93
         ],
+        schemas.LATER_REMOTE: [
+            held(f"b{n}", parent_id=(None, "b1", f"b{n}", f"b{n - 3}")[n % 4])
+            for n in range(650)
+            if n % 5
+        ],
         schemas.ROLES: dice.with_copies(roles),
         schemas.USERS: [
             {"user_id": f"u{n}", "user_name": "someone", "email": dice.choice(emails)}

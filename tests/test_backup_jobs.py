@@ -203,3 +203,57 @@ def test_a_job_stopped_at_every_step_ends_like_an_unbroken_one(
 def test_a_later_restart_repeats_no_request(spark, hostile, out):
     sent = bag(backup.cycle_restart(spark, hostile, out))
     assert bag(backup.cycle_restart(spark, hostile, out, now=ago(hours=-1))) == sent
+
+
+def test_each_poll_commits_what_it_saw_and_the_rest_times_out(spark, fleet, out):
+    names = ["quick", "broken", "stubborn", "slow"]
+    data = fleet(
+        cloud_projects=[project()],
+        queue_data=[task(n, RUNNING, backup_id=name) for n, name in enumerate([*names, "quick"])],
+        backup_calls=[
+            call(1, "status", ago(minutes=4), backup_id="quick", status="available"),
+            call(2, "status", ago(seconds=239), backup_id="broken", status="error"),
+            call(3, "status", ago(seconds=59), backup_id="slow", status="available"),
+            call(4, "delete", NOW, backup_id="stubborn", error="busy"),
+        ],
+    )
+    with stopped_before("versions/00000002"):
+        backup.backup_polling(spark, data, out)
+    assert by_key(backup.backup_polling(spark, data, out), "id", "outcome", "decided_at") == {
+        0: ("completed", ago(minutes=4)),
+        1: ("failed", ago(minutes=3)),
+        2: ("timed_out", NOW),
+        3: ("timed_out", NOW),
+        4: ("completed", ago(minutes=4)),
+    }
+    store = Store(spark, out)
+    assert values(store.read(HISTORY, store.version(1)), "backup_id") == ["quick"]
+    assert by_key(store.read(HISTORY), "backup_id", "backup_completed", "created_at") == {
+        "quick": (1, ago(minutes=4)),
+        "broken": (0, ago(minutes=3, seconds=315_360_000)),
+        "slow": (0, ago(seconds=315_360_000)),
+    }
+    assert values(store.outbox(CLOUD_DELETES), "backup_id") == ["broken", "slow", "stubborn"]
+    assert values(store.read(QUEUE).where("reason IS NOT NULL"), "id") == [1, 2, 3]
+
+
+def test_polling_stops_once_no_task_runs(spark, fleet, out):
+    data = fleet(queue_data=[task(1, RUNNING)])
+    for _ in range(2):
+        assert by_key(backup.backup_polling(spark, data, out), "id", "outcome") == {1: "prefailed"}
+    assert Store(spark, out).version_count() == 1
+    assert backup.backup_polling(spark, data, out, now=ago(minutes=-30)).isEmpty()
+
+
+def test_a_failed_backup_that_the_cloud_will_not_delete_stays_out_of_the_history(spark, fleet, out):
+    data = fleet(
+        cloud_projects=[project()],
+        queue_data=[task(n, RUNNING, backup_id=f"b{n}") for n in (1, 2)],
+        remote_backups=[held(f"b{n}", status="error") for n in (1, 2)],
+        backup_calls=[call(1, "delete", NOW, backup_id="b2", error="busy")],
+    )
+    dated = by_key(backup.wip_transition(spark, data, out), "id", "history_created_at")
+    assert dated == {1: ago(seconds=315_360_000), 2: None}
+    store = Store(spark, out)
+    assert values(store.read(HISTORY), "backup_id") == ["b1"]
+    assert values(store.outbox(CLOUD_DELETES), "backup_id") == ["b1", "b2"]

@@ -1,11 +1,14 @@
 """Properties of the physical plans that the jobs' cost depends on."""
 
+import re
+from unittest import mock
+
 import pytest
 
 from tests.fleets import NOW
-from tests.support import configured, plan_of
+from tests.support import as_if_huge, configured, plan_of
 from volkeeper.jobs import JOBS
-from volkeeper.operators import planning
+from volkeeper.operators import ordered, permission, planning, tasks
 from volkeeper.plans import lookups
 from volkeeper.sources.fleet import Tables
 
@@ -45,3 +48,41 @@ def test_history_scans_shuffle_once_without_a_hot_volume(spark, sample, name):
 @pytest.mark.parametrize("name", ["backup_chains", "expiry_calendar", "task_versions"])
 def test_scans_that_look_both_ways_sort_once(spark, sample, name):
     assert plan_of(JOBS[name](spark, sample(0.001))).count("Sort [") == 1
+
+
+def shuffles(plan):
+    return len(re.findall(r"\bExchange", plan))
+
+
+def test_permissions_and_statuses_take_one_join_each(spark, sample):
+    tables = Tables(spark, sample(0.001))
+    with as_if_huge(spark):
+        answers = plan_of(permission.answers(tables.delete_requests.distinct(), tables.history))
+        statuses = plan_of(tasks.with_remote_status(tables.queue, tables.remote))
+    assert (shuffles(answers), answers.count("FileScan")) == (4, 2)
+    assert (shuffles(statuses), statuses.count("FileScan")) == (2, 2)
+
+
+def test_replies_are_folded_only_for_open_tasks(spark, sample):
+    tables = Tables(spark, sample(0.001))
+    spent = spark.range(0).selectExpr("id", "id AS reply_id")
+    for replies in (
+        tasks.fresh_replies(tables.queue, tables.calls, spent),
+        tasks.delete_refusals(tables.queue, tables.calls),
+    ):
+        _, before_fold = plan_of(replies).split("partial_max")
+        assert "LeftSemi" in before_fold
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans", "most_shuffles"),
+    [("retention_reclaim", "remote_backups", 1, 11), ("backup_chains", "backup_data", 2, 7)],
+)
+def test_large_groups_cost_no_second_pass_over_a_join(
+    spark, hostile, name, table, scans, most_shuffles
+):
+    with as_if_huge(spark), mock.patch.object(ordered, "written", wraps=ordered.written) as written:
+        steps = [JOBS[name](spark, hostile), *(call.args[0] for call in written.call_args_list)]
+        plans = "".join(map(plan_of, steps))
+    assert plans.count(f"{table}.parquet") == scans
+    assert shuffles(plans) <= most_shuffles

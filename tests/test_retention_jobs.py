@@ -2,16 +2,16 @@
 
 import math
 from datetime import date, timedelta
-from fractions import Fraction
 from pathlib import Path
 
+import numpy as np
 import pytest
 
-from tests.fleets import NOW, ago, held, hostile_fleet, project, quota, recorded, server
+from tests.fleets import NOW, ago, held, hostile_fleet, project, quota, recorded, request, server
 from tests.support import bag, by_key, run_sql, stopped_before, values
 from volkeeper import Settings
-from volkeeper.plans import retention
-from volkeeper.schemas import CLOUD_DELETES, HISTORY, PROJECTS
+from volkeeper.plans import retention, storage
+from volkeeper.schemas import CLOUD_DELETES, HISTORY, PACED_DELETES, PROJECTS
 from volkeeper.sources.fleet import Tables
 from volkeeper.sources.store import Store
 from volkeeper.statements import statement
@@ -83,6 +83,41 @@ def test_restarts_lose_no_row_and_double_no_request(spark, hostile, out, job):
     assert values(store.outbox(CLOUD_DELETES), "backup_id") == requested
 
 
+@pytest.mark.parametrize(
+    "job", [retention.retention_cycle, retention.soft_remove, storage.delete_rows]
+)
+def test_removing_a_row_copies_no_unexpired_one(spark, fleet, out, job):
+    data = fleet(
+        cloud_projects=[project()],
+        backup_data=[recorded(1, backup_id="young"), recorded(2, created_at=ago(days=30))],
+        store_requests=[request(1, HISTORY, "delete", row_id=2)],
+    )
+    job(spark, data, out)
+    store = Store(spark, out, seed_dir=data)
+    assert values(store.read(HISTORY), "id") == [1]
+    assert store.latest().tables[HISTORY].parts == store.version(-1).tables[HISTORY].parts
+    assert not any(b"young" in path.read_bytes() for path in Path(out).rglob("*.parquet"))
+
+
+def test_paced_requests_go_server_by_server_and_are_released_once(spark, fleet, out):
+    owners = ["late", None, "late", "early", None, "early", "early"]
+    rows = [
+        recorded(n, instance_id=owner, volume_id=None, created_at=ago(days=30))
+        for n, owner in enumerate(owners, start=2)
+    ]
+    data = fleet(
+        cloud_projects=[project()],
+        backup_data=[recorded(1, instance_id="early"), *rows],
+        remote_backups=[held(row["backup_id"]) for row in rows if row["id"] != 7],
+    )
+    for _ in range(2):
+        retention.delete_pacing(spark, data, out)
+    turns = {"b8": 1, "b5": 3, "b4": 4, "b2": 5, "b6": 6, "b3": 7}
+    assert by_key(Store(spark, out).outbox(PACED_DELETES), "backup_id", "turn", "not_before") == {
+        backup_id: (turn, ago(seconds=2 - 2 * turn)) for backup_id, turn in turns.items()
+    }
+
+
 def test_a_default_beyond_the_calendar_is_refused_before_anything_is_written(spark, hostile, out):
     with pytest.raises(ValueError, match="before year 1"):
         retention.retention_cycle(spark, hostile, out, Settings(retention_time="3000y"))
@@ -92,6 +127,7 @@ def test_a_default_beyond_the_calendar_is_refused_before_anything_is_written(spa
 def test_the_forecast_levels_off_where_retention_catches_up(spark, fleet):
     # Each project has made a full backup of 10 GB on each of the last seven days.
     policies = {"long": ("1y", 200), "short": ("1w", 200), "over": ("1w", 80), "free": ("1y", -1)}
+    policies |= {"slow": ("1y", 2580), "roomy": ("1y", 4600)}
     rows = [
         recorded(
             100 * n + day,
@@ -115,26 +151,28 @@ def test_the_forecast_levels_off_where_retention_catches_up(spark, fleet):
     )
     columns = ("outlook", "daily_new_gb", "peak_gb", "days_to_red", "red_on")
     assert by_key(retention.quota_forecast(spark, data), "project_id", *columns) == {
-        "long": ("turns_red", 10, 970, 10, date(2024, 4, 10)),
+        "long": ("turns_red", 10, 3650, 10, date(2024, 4, 10)),
+        "slow": ("turns_red", 10, 3650, 200, date(2024, 10, 17)),
+        "roomy": ("stays_below", 10, 3650, None, None),
         "short": ("stays_below", 10, 70, None, None),
         "over": ("red_now", 10, 70, 0, date(2024, 3, 31)),
-        "free": ("unlimited", 10, 970, None, None),
+        "free": ("unlimited", 10, 3650, None, None),
         "idle": ("stays_below", 0, 80, None, None),
         "blank": ("unknown", 0, None, None, None),
     }
 
 
-def daily_growth(backups, days):
-    """Gigabytes above today's use on each coming day, by adding up every arrival and release."""
-    growth = [Fraction(0)] * (days + 1)
+def daily_growth(backups):
+    """420ths of a gigabyte above today's use on each day until well after the last release."""
+    days = np.arange(100 + max([0, *((b["releasable_at"] - NOW).days for b in backups)]))
+    growth = np.zeros_like(days)
     for backup in backups:
-        size, made = backup["size_gb"] or 0, backup["created_at"]
+        size, made = 420 * (backup["size_gb"] or 0), backup["created_at"]
         leaves_on = max(math.ceil((backup["releasable_at"] - NOW) / DAY), 1)
         stays_for = max(math.ceil((backup["releasable_at"] - made) / DAY), 1)
         window = min(max((backup["expires_at"] - made) // DAY, 1), 7)
-        pace = Fraction(size, window) if NOW - window * DAY < made <= NOW else 0
-        for day in range(days + 1):
-            growth[day] += pace * min(day, stays_for) - size * (day >= leaves_on)
+        pace = size // window if NOW - window * DAY < made <= NOW else 0
+        growth += pace * np.minimum(days, stays_for) - size * (days >= leaves_on)
     return growth
 
 
@@ -150,7 +188,7 @@ def test_the_forecast_equals_a_walk_through_the_days(spark, fleet):
             FROM ({statement("expiry_calendar")})
             JOIN backup_data b USING (backup_id) JOIN remote_backups USING (backup_id)""",
     ).to_pylist()
-    rows = retention.quota_forecast(spark, data, days=40).collect()
+    rows = retention.quota_forecast(spark, data).collect()
     assert len(rows) == len(tables[PROJECTS])
     assert {"red_now", "turns_red", "stays_below", "unknown"} <= {row.outlook for row in rows}
     for row in rows:
@@ -158,8 +196,8 @@ def test_the_forecast_equals_a_walk_through_the_days(spark, fleet):
             assert (row.peak_gb, row.days_to_red) == (None, None)
             continue
         own = [backup for backup in backups if backup["project_id"] == row.project_id]
-        use = [row.used_gb + more for more in daily_growth(own, 40)]
+        use = 420 * row.used_gb + daily_growth(own)
         limit = max(row.quota_limit or 0, 0)
-        red = (day for day, gb in enumerate(use) if limit and gb > Fraction(4, 5) * limit)
-        assert row.days_to_red == next(red, None)
-        assert row.peak_gb == pytest.approx(float(max(use)))
+        red = np.flatnonzero(use > 336.0 * limit) if limit else []
+        assert row.days_to_red == next(iter(red), None)
+        assert row.peak_gb == pytest.approx(use.max() / 420)

@@ -4,13 +4,21 @@ from unittest import mock
 
 import pytest
 
-from tests.fleets import NOW, add_file, ago, call, held, project, recorded, server, volume
+from tests.fleets import NOW, add_file, ago, call, held, project, recorded, server, task, volume
 from tests.support import bag, by_key, values
 from volkeeper import Settings
 from volkeeper.operators.calls import NO_PARENT_ERROR
 from volkeeper.plans import service
 from volkeeper.plans.backup import backup_cycle
-from volkeeper.schemas import CALLS, CLOUD_CREATES, CLOUD_DELETES, HISTORY, REMOTE, REPORT_PAGES
+from volkeeper.schemas import (
+    CALLS,
+    CLOUD_CREATES,
+    CLOUD_DELETES,
+    HISTORY,
+    QUEUE,
+    REMOTE,
+    REPORT_PAGES,
+)
 from volkeeper.sources.store import Store
 
 
@@ -45,10 +53,10 @@ def test_a_backup_is_made_reported_and_expired_across_restarts(spark, fleet, out
     assert by_key(first, "cycle", "cloud_creates") == {"backup_cycle": 2, "retention_cycle": 0}
     assert [request.incremental for request in answer(store, data, NOW)] == [False, False]
 
-    assert service.conductor_service(spark, data, out, settings, until=later(4)).isEmpty()
-    second = service.conductor_service(spark, data, out, settings, later(4), until=later(30))
+    assert service.conductor_service(spark, data, out, settings, until=later(0.5)).isEmpty()
+    second = service.conductor_service(spark, data, out, settings, later(0.5), until=later(30))
     assert sorted(bag(second, "ran_at", "cycle", "backup_data")) == [
-        (later(5), "worker_cycle", 2),
+        (later(1), "worker_cycle", 2),
         (later(20), "retention_cycle", 2),
         (later(30), "backup_cycle", 2),
     ]
@@ -79,19 +87,45 @@ def test_a_refused_incremental_is_made_up_for_by_a_full_backup(spark, fleet, out
     assert made[f"backup-{refused.task_id}"] is False
 
 
-def test_serving_waits_for_each_cycle_and_retries_a_failed_one(spark, out):
-    waited, ran = [], []
+def test_a_long_timeout_keeps_the_period_and_no_claims_pile_up(spark, fleet, out, monkeypatch):
+    monkeypatch.setattr(service, "POLL_SECONDS", 1200)
+    data = fleet(
+        cloud_projects=[project()],
+        cloud_servers=[server(volumes=["unanswered"])],
+        cloud_volumes=[volume("unanswered")],
+        queue_data=[task(n, 1, backup_id=f"b{n}", updated_at=NOW) for n in (1, 2)],
+        remote_backups=[held("b1", status="creating")],
+    )
+    store, settings = Store(spark, out), Settings(backup_cycle_timeout="1h")
+    journal = service.conductor_service(spark, data, out, settings, until=later(60))
+    assert sorted(bag(journal.where("cycle <> 'retention_cycle'"), "ran_at", "cycle")) == [
+        (later(minutes), "worker_cycle" if minutes % 30 else "backup_cycle")
+        for minutes in (0, 20, 30, 50, 60)
+    ]
+    waiting = store.read(QUEUE, store.last_of("worker_cycle"))
+    assert by_key(waiting, "volume_id", "backup_status") == {"v1": 1, "v2": 1, "unanswered": 4}
+    assert by_key(store.read(QUEUE), "volume_id", "backup_status") == {"v1": 3, "unanswered": 3}
+    assert values(store.outbox(CLOUD_CREATES), "volume_id") == ["unanswered"]
+    assert values(store.outbox(CLOUD_DELETES).where("cause = 'cancelled'"), "backup_id") == ["b1"]
+
+
+@pytest.mark.parametrize(
+    ("failing", "other", "period"),
+    [("retention_cycle", "backup_cycle", 30), ("backup_cycle", "retention_cycle", 20)],
+)
+def test_a_cycle_that_keeps_failing_does_not_hold_up_the_other(spark, out, failing, other, period):
+    waited, ran = [], {name: [] for name in service.CYCLES}
 
     def clock():
         return later(sum(waited) / 60)
 
     def cycle(name):
         def run(spark, data_dir, out_dir, settings, now):
-            ran.append((name, now))
-            if len(ran) == 4:
-                raise OSError("the store is out of reach")
-            if len(ran) == 8:
+            if now >= later(360):
                 raise KeyboardInterrupt
+            ran[name].append(now)
+            if name == failing:
+                raise OSError("a listing is out of reach")
             Store(spark, out_dir).begin(name, now).commit()
 
         return run
@@ -99,13 +133,5 @@ def test_serving_waits_for_each_cycle_and_retries_a_failed_one(spark, out):
     with mock.patch.dict(service.CYCLES, {name: cycle(name) for name in service.CYCLES}):
         with pytest.raises(KeyboardInterrupt):
             service.serve(spark, "", out, clock=clock, sleep=waited.append)
-    assert ran == [
-        ("backup_cycle", NOW),
-        ("retention_cycle", NOW),
-        ("worker_cycle", later(5)),
-        ("retention_cycle", later(20)),
-        ("retention_cycle", later(21)),
-        ("backup_cycle", later(30)),
-        ("worker_cycle", later(35)),
-        ("retention_cycle", later(41)),
-    ]
+    assert ran[other] == [later(minutes) for minutes in range(0, 360, period)]
+    assert ran[failing] == [later(minutes) for minutes in range(360)]

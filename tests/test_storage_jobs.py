@@ -6,9 +6,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.fleets import add_file, ago, arrow_table, recorded, request, task
+from tests.fleets import NOW, add_file, ago, arrow_table, held, project, recorded, request, task
 from tests.support import as_if_huge, assert_matches, bag, by_key, run_sql, values
-from volkeeper.plans import storage
+from volkeeper.plans import backup, storage
 from volkeeper.schemas import (
     COLUMNS,
     HISTORY,
@@ -24,6 +24,7 @@ from volkeeper.sources import landing, revisions
 from volkeeper.sources.store import Store
 from volkeeper.sources.tables import read_table
 from volkeeper.statements import statement
+from volkeeper.streaming.requests import stream_queue_merge
 
 SHORT_ID = re.compile("[a-z2-7]{12}")
 
@@ -132,6 +133,30 @@ def test_merging_stores_the_queue_once_and_says_what_it_skipped(spark, fleet, ou
         assert causes == {4: "unknown_row", 5: "bad_json", 6: "not_a_write"}
 
 
+@pytest.mark.parametrize("merge", [storage.queue_merge, stream_queue_merge])
+def test_a_later_run_applies_only_what_is_newer(spark, fleet, out, merge):
+    def update(request_id, minutes_ago, **members):
+        return request(request_id, QUEUE, "update", members, row_id=1, ts=ago(minutes=minutes_ago))
+
+    def merged():
+        merge(spark, data, out)
+        columns = "backup_status", "reason", "volume_name", "updated_at"
+        return by_key(Store(spark, out).read(QUEUE), "id", *columns)[1]
+
+    data = fleet(
+        cloud_projects=[project()],
+        queue_data=[task(1, PLANNED, backup_id="b")],
+        remote_backups=[held("b")],
+        store_requests=[update(1, 2, backup_status=1, reason="newer")],
+    )
+    assert merged() == (1, "newer", None, ago(minutes=2))
+    add_file(data, STORE_REQUESTS, [update(2, 30, reason="older", volume_name="late")])
+    assert merged() == (1, "newer", "late", ago(minutes=2))
+    backup.wip_transition(spark, data, out)
+    add_file(data, STORE_REQUESTS, [update(3, 1, reason="newest")])
+    assert merged() == (2, "newest", "late", NOW)
+
+
 def test_deletes_that_match_nothing_are_kept(spark, fleet, out):
     log = [
         request(1, QUEUE, "delete", row_id=1),

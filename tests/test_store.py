@@ -119,6 +119,30 @@ def test_appends_and_upserts_survive_being_merged(spark, out, monkeypatch):
         assert len(table.parts) <= 3 and len(table.patches) <= 2
 
 
+def test_removals_are_merged_and_in_the_end_rewritten(spark, out, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "REWRITE_ROWS", 2)
+    store, shapes = Store(spark, out), []
+    commit(store, "replace", "t", spark.range(32))
+    for gone in range(5):
+        commit(store, "remove", "t", spark.range(32 - gone, min(33 - gone, 32)))
+        assert values(store.read("t"), "id") == list(range(32 - gone))
+        highest = max(values(store.used_ids("t", store.latest()), "id"))
+        shapes.append((len(store.latest().tables["t"].removals), highest))
+    assert shapes == [(0, 31), (1, 31), (2, 31), (1, 31), (0, 27)]
+
+
+def test_a_store_follows_its_seed_until_it_changes_a_service_table(spark, fleet, out):
+    data = fleet(queue_data=[task(n, 0) for n in range(4)])
+    seed, store = Store(spark, data, seed_dir=data), Store(spark, out, seed_dir=data)
+    commit(store, "replace", "answers", spark.range(1))
+    commit(seed, "remove", QUEUE, spark.range(1))
+    assert values(store.read(QUEUE), "id") == [1, 2, 3]
+    commit(store, "remove", QUEUE, spark.range(3, 4))
+    commit(seed, "remove", QUEUE, spark.range(1, 2))
+    assert values(store.read(QUEUE), "id") == [1, 2]
+
+
 def test_jobs_see_the_newest_version_of_a_store_in_their_input_folder(spark, fleet, out):
     data = fleet(queue_data=[task(1, 0), task(2, 0)])
     store = Store(spark, data, seed_dir=data)

@@ -3,11 +3,12 @@
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from unittest import mock
 
 import pytest
 
-from tests.fleets import LOGS, add_file, ago, call, hostile_fleet, recorded, request, task
+from tests.fleets import LOGS, NOW, add_file, ago, call, hostile_fleet, recorded, request, task
 from tests.support import assert_matches, bag, by_key, run_sql, stopped_before, values
 from volkeeper.jobs import JOBS
 from volkeeper.schemas import (
@@ -125,28 +126,67 @@ def test_a_batch_is_applied_on_top_of_a_job_that_committed_first(spark, fleet, o
         assert values(requests.stream_queue_merge(spark, data, out), "id") == [3]
 
 
-def test_a_periodic_stream_commits_a_version_per_trigger(spark, fleet, out):
+def test_streams_see_what_batch_jobs_stored_in_the_same_place(spark, fleet, out):
+    planned = {"volume_id": "v", "backup_status": 0}
     data = fleet(
-        queue_data=[task(n, 0) for n in (1, 2, 3)],
-        store_requests=[request(1, QUEUE, "delete", row_id=1)],
+        delete_requests=[{"request_id": 1, "ts": NOW, "backup_id": "new"}],
+        store_requests=[
+            request(1, HISTORY, "insert", {"backup_id": "new"}),
+            request(2, QUEUE, "insert", planned),
+        ],
     )
-    store = Store(spark, out)
+    for name in ("append_backups", "queue_merge"):
+        JOBS[name](spark, data, out)
+    for name in ("delete_permission", "stream_delete_permission"):
+        assert values(JOBS[name](spark, data, out), "body") == ["False"]
+    assert values(requests.stream_dedup(spark, data, out), "admitted_request_id") == [None]
+
 
-    def wait_for(versions):
+@contextmanager
+def running_stream(spark, job, *arguments, **options):
+    """A periodic stream for the length of a block; gives its future and a way to wait on it."""
+
+    def wait_until(condition):
         deadline = time.monotonic() + 120
-        while store.version_count() < versions:
+        while not condition():
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(requests.stream_queue_merge, spark, data, out, Trigger(period=1))
+        running = pool.submit(job, spark, *arguments, Trigger(period=1), **options)
         try:
-            wait_for(1)
-            add_file(data, STORE_REQUESTS, [request(2, QUEUE, "delete", row_id=2)])
-            wait_for(2)
+            yield running, wait_until
             spark.streams.active[0].processAllAvailable()
         finally:
             for query in spark.streams.active:
                 query.stop()
+
+
+def test_a_silent_log_raises_timeouts_and_a_future_row_does_not(spark, fleet, out):
+    data = fleet(
+        backup_calls=[
+            call(1, "create", ago(minutes=1), backup_id="silent"),
+            call(2, "create", ago(days=-900), backup_id="future"),
+        ]
+    )
+    store, clock = Store(spark, out), mock.Mock(return_value=NOW)
+    with running_stream(spark, backups.stream_timeouts, data, out, clock=clock) as (_, wait_until):
+        wait_until(lambda: store.version_count() == 1)
+        clock.return_value = ago(minutes=-4)
+        wait_until(lambda: store.version_count() == 2)
+    notices = by_key(store.outbox(TIMEOUT_NOTICES), "backup_id", "notice", "noticed_at")
+    assert notices == {"silent": ("raised", ago(minutes=-4))}
+
+
+def test_a_periodic_stream_commits_a_version_per_trigger(spark, fleet, out):
+    data = fleet(
+        queue_data=[task(n, 0) for n in (1, 2, 3)],
+        store_requests=[request(1, QUEUE, "delete", row_id=1)],
+    )
+    store = Store(spark, out)
+    with running_stream(spark, requests.stream_queue_merge, data, out) as (running, wait_until):
+        wait_until(lambda: store.version_count() >= 1)
+        add_file(data, STORE_REQUESTS, [request(2, QUEUE, "delete", row_id=2)])
+        wait_until(lambda: store.version_count() >= 2)
     assert values(store.read(QUEUE, store.version(0)), "id") == [2, 3]
     assert values(running.result(), "id") == [3]

@@ -7,11 +7,10 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
 from pathlib import Path
 from typing import NamedTuple
 
-from volkeeper.functions.times import as_utc
+from volkeeper.functions.times import as_utc, present
 from volkeeper.jobs import JOBS
 from volkeeper.plans.service import serve
 from volkeeper.session import build_session
@@ -58,7 +57,7 @@ _OPTIONS = {
     "descending": _Option("--sort-dir", _is_descending, "asc or desc"),
     "marker": _Option("--marker", json.loads, "JSON object with id and sort key of the last row"),
     "size": _Option("--size", int, "rows on a page"),
-    "days": _Option("--days", int, "days to look ahead or back"),
+    "days": _Option("--days", int, "days to look back"),
     "fresh_seconds": _Option("--fresh", int, "seconds for which a backup counts as fresh"),
     "choices": _Option("--choices", str.split, "durations to compare, separated by spaces"),
     "periods": _Option("--periods", _integers, "seconds to compare, separated by spaces"),
@@ -101,7 +100,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (OSError, ValueError) as error:
         parser.error(str(error))
     if "now" in given:
-        options.setdefault("now", as_utc(datetime.now(timezone.utc)))
+        options.setdefault("now", present())
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("volkeeper").setLevel(logging.INFO)
     rows = given["job"](build_session(), given["source"], **options)

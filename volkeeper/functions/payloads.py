@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from volkeeper.functions.binding import let
+
 # The texts that each typed column accepts.
 _ACCEPTED = {
     "backup_status": ("int", "'0', '1', '2', '3', '4'"),
@@ -16,18 +18,26 @@ _ACCEPTED = {
     "incremental": ("boolean", "'true', 'false'"),
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The numbers that a JSON parser would write in another way than their writer did.
+_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)(?=\s*+[,}])"
+_UP_TO_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_NUMBER}))*+:\s*+)({_NUMBER})'
+
 
-def json_objects(payload: str) -> Column:
-    """An array that holds exactly one map if the payload is exactly one JSON object.
+def json_object(payload: str) -> Column:
+    """The members as a map of texts; null unless the whole payload is one JSON object.
 
-    The parser ignores whatever follows a complete value. Inside brackets, such a tail is an error
-    or a second element.
+    The parser ignores whatever follows a complete value. So the payload is parsed as the first
+    element of an array, and must be followed there by its own digest, which it cannot contain.
     """
-    return F.expr(rf"""
-        from_json(
-            IF({payload} RLIKE r'\}}\s*\z', '[' || {payload} || ']', NULL),
-            'array<map<string,string>>',
-            map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))""")
+    digest = F.sha1(payload)
+    quoted = F.regexp_replace(payload, _UP_TO_NUMBER, '$1"$2"')
+    objects = F.from_json(
+        F.concat(F.lit("["), quoted, F.lit(', {"end": "'), digest, F.lit('"}]')),
+        "array<map<string,string>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    return let(objects, lambda both: F.when(F.get(both, 1)["end"] == digest, both[0]))
 
 
 def member_value(name: str) -> str:

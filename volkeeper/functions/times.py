@@ -22,6 +22,11 @@ def as_utc(moment: datetime | str) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def present() -> datetime:
+    """The time right now, for the command line and for whatever runs without end."""
+    return as_utc(datetime.now(timezone.utc))
+
+
 def sql_instant(moment: datetime | str, seconds_before: int = 0) -> str:
     """The SQL literal of an instant, or of the one so many seconds before it."""
     shifted = as_utc(moment) - timedelta(seconds=seconds_before)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from volkeeper.functions.durations import Duration, time_after
 from volkeeper.functions.times import HOUR, MICROS, hour_start, micros_between, sql_instant
-from volkeeper.operators.keyed import flag, last_per, lookup, stacked
+from volkeeper.operators.keyed import flag, last_per, lookup, restricted, stacked
 from volkeeper.operators.ordered import Greatest, OrderedGroups
 from volkeeper.schemas import HAS_NO_BACKUP, IS_OPEN
 from volkeeper.session import written
@@ -41,8 +41,8 @@ def earliest(condition: str, *columns: str) -> str:
     return f"min(struct({', '.join(['ts', 'event_id', *columns])})) FILTER (WHERE {condition})"
 
 
-def create_replies(calls: DataFrame) -> DataFrame:
-    """The latest ``reply`` to the create request of each task ``id``, and its ``reply_id``."""
+def create_replies(calls: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The latest ``reply`` to the create request of each of the tasks, and its ``reply_id``."""
     replies = calls.where(f"{CREATE} AND task_id IS NOT NULL").selectExpr(
         "task_id AS id",
         "ts",
@@ -51,20 +51,30 @@ def create_replies(calls: DataFrame) -> DataFrame:
         f"left(error, {QUOTED_ERROR_LENGTH}) AS error",
         f"contains(error, '{NO_PARENT_ERROR}') AS lacks_parent",
     )
-    return last_per(replies, "id", "ts", "event_id").selectExpr(
+    return last_per(restricted(replies, tasks, "id"), "id", "ts", "event_id").selectExpr(
         "id", "event_id AS reply_id", "struct(ts, backup_id, error, lacks_parent) AS reply"
     )
 
 
-def refused_deletes(calls: DataFrame) -> DataFrame:
-    """The backups whose latest delete call failed, with its ``delete_error``."""
+def refused_deletes(calls: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Those of the tasks' backups whose latest delete call failed, with its ``delete_error``."""
     deletes = calls.where(f"{DELETE} AND backup_id IS NOT NULL").selectExpr(
         "backup_id", "ts", "event_id", f"left(error, {QUOTED_ERROR_LENGTH}) AS delete_error"
     )
-    latest = last_per(deletes, "backup_id", "ts", "event_id")
+    latest = last_per(restricted(deletes, tasks, "backup_id"), "backup_id", "ts", "event_id")
     return latest.where("delete_error IS NOT NULL").select("backup_id", "delete_error")
 
 
+def polled_statuses(calls: DataFrame, tasks: DataFrame, now: datetime) -> DataFrame:
+    """What the latest answered poll up to ``now`` saw of each task's backup, or that it is ``gone``."""
+    answered = f"{POLL} AND (http_status = 404 OR status IS NOT NULL) AND ts <= {sql_instant(now)}"
+    polls = calls.where(answered).selectExpr(
+        "backup_id", "ts", "event_id", "status", "http_status <=> 404 AS gone"
+    )
+    latest = last_per(restricted(polls, tasks, "backup_id"), "backup_id", "ts", "event_id")
+    return latest.select("backup_id", "status", "gone")
+
+
 def delete_attempts(calls: DataFrame, remote: DataFrame) -> DataFrame:
     """Per backup: how often its deletion was asked for and refused, and where that stands."""
     attempts = (

@@ -24,8 +24,8 @@ _PACE_DAYS = 7
 _PARTS = math.lcm(*range(1, _PACE_DAYS + 1))
 
 
-def quota_outlook(held: DataFrame, projects: DataFrame, now: datetime, days: int) -> DataFrame:
-    """Per project, whether and when its size quota turns red within the next ``days``.
+def quota_outlook(held: DataFrame, projects: DataFrame, now: datetime) -> DataFrame:
+    """Per project, whether its size quota ever turns red, and when.
 
     ``held`` has the history rows of backups in the cloud, with ``size_gb`` and release times.
     """
@@ -41,7 +41,7 @@ def quota_outlook(held: DataFrame, projects: DataFrame, now: datetime, days: int
              END"""
     growth = "base + greatest(slope * first_day, slope * last_day)"
     return (
-        quotas.join(_stretches(_daily_flows(held, now, days), projects, days), "project_id")
+        quotas.join(_stretches(_daily_flows(held, now), projects), "project_id")
         .groupBy(*quotas.columns)
         .agg(
             F.expr(f"min_by(slope, first_day) / {_PARTS} AS daily_new_gb"),
@@ -60,28 +60,25 @@ def quota_outlook(held: DataFrame, projects: DataFrame, now: datetime, days: int
     )
 
 
-def _stretches(flows: DataFrame, projects: DataFrame, days: int) -> DataFrame:
+def _stretches(flows: DataFrame, projects: DataFrame) -> DataFrame:
     """The stretches of days between a project's flows, in each of which its use is a straight line.
 
-    From ``first_day`` to ``last_day``, the use lies ``base + slope * day`` above today's.
+    From ``first_day`` to ``last_day``, the use lies ``base + slope * day`` above today's. After
+    the last flow it stays level for good. The calendar bounds how many flows a project has.
     """
     today = projects.selectExpr("project_id", "0 AS day", "0L AS leaving", "0L AS pace")
     so_far = "OVER (PARTITION BY project_id ORDER BY day)"
-    return (
-        stacked(today, flows)
-        .selectExpr(
-            "project_id",
-            "day AS first_day",
-            f"coalesce(lead(day) {so_far} - 1, {days:d}) AS last_day",
-            f"sum(pace * day - leaving) {so_far} AS base",
-            f"sum(pace) OVER (PARTITION BY project_id) - sum(pace) {so_far} AS slope",
-        )
-        .where(f"first_day <= {days:d}")
+    return stacked(today, flows).selectExpr(
+        "project_id",
+        "day AS first_day",
+        f"coalesce(lead(day) {so_far} - 1, day) AS last_day",
+        f"double(sum(CAST(pace AS DECIMAL(19)) * day - leaving) {so_far}) AS base",
+        f"double(sum(pace) OVER (PARTITION BY project_id) - sum(pace) {so_far}) AS slope",
     )
 
 
-def _daily_flows(held: DataFrame, now: datetime, days: int) -> DataFrame:
-    """At most one flow per project and coming ``day``; all beyond ``days`` fall on the day after.
+def _daily_flows(held: DataFrame, now: datetime) -> DataFrame:
+    """At most one flow per project and coming ``day``.
 
     A flow says how much is ``leaving`` on that day, and at what ``pace`` backups arrive that stay
     for that many days.
@@ -93,7 +90,7 @@ def _daily_flows(held: DataFrame, now: datetime, days: int) -> DataFrame:
     }
 
     def whole_days(seconds: str) -> str:
-        return f"int(least(greatest(ceil(({seconds}) / {DAY}), 1), {days + 1}))"
+        return f"int(greatest(ceil(({seconds}) / {DAY}), 1))"
 
     # Backups older than their retention are mostly gone, so the pace is taken from younger ones.
     window = f"int(least(greatest(floor(retained / {DAY}), 1), {_PACE_DAYS}))"

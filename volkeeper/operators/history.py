@@ -16,7 +16,7 @@ from volkeeper.functions.times import (
     whole_seconds_between,
 )
 from volkeeper.operators.inventory import attachments, opted_in
-from volkeeper.operators.keyed import lookup
+from volkeeper.operators.keyed import lookup, stacked
 from volkeeper.operators.ordered import Greatest, Nearest, OrderedGroups, Total
 from volkeeper.schemas import IS_FULL
 from volkeeper.settings import Settings
@@ -138,15 +138,23 @@ def spacing(history: DataFrame, min_interval: int) -> DataFrame:
     )
 
 
-def lapses(history: DataFrame, fresh_seconds: int, since: datetime, now: datetime) -> DataFrame:
-    """Per volume, how often and how long its newest successful backup was no longer fresh.
+def lapses(
+    volumes: DataFrame, history: DataFrame, fresh_seconds: int, since: datetime, now: datetime
+) -> DataFrame:
+    """For each of the ``volumes``, how often and how long it had no fresh successful backup.
 
-    Only the time from ``since`` to ``now`` counts, and none before the volume's first backup.
-    Volumes without a lapse are left out.
+    All the time from ``since`` to ``now`` counts, also that before a volume's first backup. Volumes
+    without a lapse are left out.
     """
-    rows = history.where(
-        f"backup_completed = 1 AND volume_id IS NOT NULL AND created_at <= {sql_instant(now)}"
-    ).select("id", "volume_id", "created_at")
+    # Every volume starts with a backup that goes stale at `since`. It stands for all older ones.
+    opening = sql_instant(since, fresh_seconds)
+    recent = history.where(
+        f"backup_completed = 1 AND created_at > {opening} AND created_at <= {sql_instant(now)}"
+    )
+    rows = stacked(
+        volumes.selectExpr("0L AS id", "volume_id", f"{opening} AS created_at"),
+        recent.select("id", "volume_id", "created_at"),
+    )
     stale_from = f"greatest(created_at + INTERVAL {fresh_seconds:d} SECOND, {sql_instant(since)})"
     return (
         OrderedGroups(history, "volume_id", "created_at", "id")
@@ -159,6 +167,8 @@ def lapses(history: DataFrame, fresh_seconds: int, since: datetime, now: datetim
             F.expr(f"sum(micros) DIV {MICROS} AS exposed_s"),
             F.expr(f"max(micros) DIV {MICROS} AS longest_s"),
         )
+        .join(volumes, "volume_id")
+        .select(*volumes.columns, "lapses", "exposed_s", "longest_s")
     )
 
 
@@ -224,15 +234,21 @@ def daily_totals(history: DataFrame, remote: DataFrame) -> DataFrame:
     """Totals per project and day, per project, per day and for the fleet."""
     return (
         history.join(remote.select("backup_id", "size_gb"), "backup_id", "left")
-        .selectExpr("*", "date(created_at) AS day")
-        .cube("project_id", "day")
+        .groupBy("project_id", F.expr("date(created_at) AS day"), "volume_id")
         .agg(
-            F.expr("array('project_day', 'project', 'day', 'fleet')[int(grouping_id())] AS level"),
             F.expr("count(*) AS backups"),
             F.expr("count_if(backup_completed = 1) AS completed"),
             F.expr("count_if(incremental) AS incrementals"),
-            F.expr("count(DISTINCT volume_id) AS volumes"),
             F.expr("coalesce(sum(size_gb), 0) AS stored_gb"),
         )
+        .cube("project_id", "day")
+        .agg(
+            F.expr("array('project_day', 'project', 'day', 'fleet')[int(grouping_id())] AS level"),
+            F.expr("sum(backups) AS backups"),
+            F.expr("sum(completed) AS completed"),
+            F.expr("sum(incrementals) AS incrementals"),
+            F.expr("count(DISTINCT volume_id) AS volumes"),
+            F.expr("sum(stored_gb) AS stored_gb"),
+        )
         .selectExpr("level", "* EXCEPT (level)", "completed / backups AS success_rate")
     )

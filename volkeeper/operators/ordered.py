@@ -3,8 +3,8 @@
 A plain window hands a whole group to one task, which fails when one volume, server or project
 holds a large share of a table. :class:`OrderedGroups` cuts such groups into slices of consecutive
 rows, runs the window inside each slice, and adds what the slices before it contribute. Small
-groups stay in one piece. The table is shuffled once either way; only the rows of large groups are
-read again, to sum up their slices.
+groups stay in one piece. Only the rows of large groups are set aside and read again, to sum up their
+slices.
 
 A sample chooses where the cuts fall. It decides only how the work is divided: every row is
 processed, and the result is the same wherever the cuts are.
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volkeeper.operators.keyed import lookup
-from volkeeper.session import checkpointed
+from volkeeper.session import checkpointed, written
 
 SLICE_ROWS_CONF = "spark.volkeeper.sliceRows"
 DEFAULT_SLICE_ROWS = 25_000
@@ -135,18 +135,25 @@ class OrderedGroups:
         self._place = f"struct({', '.join(order)})"
         self._cuts, self._most_cuts = self._choose_cuts(table)
 
-    def scan(self, rows: DataFrame, *passes: Mapping[str, Running]) -> DataFrame:
-        """``rows`` with a column for each running value. A pass may use those of earlier passes."""
+    def scan(
+        self, rows: DataFrame, *passes: Mapping[str, Running], joined: bool = False
+    ) -> DataFrame:
+        """``rows`` with a column for each running value. A pass may use those of earlier passes.
+
+        If there are large groups, ``rows`` are read twice. Say that they are ``joined``, and they
+        are stored first so that they are computed only once.
+        """
         if not self._most_cuts:
-            for columns in passes:
-                rows = self._windowed(rows, [self.key], columns)
-            return rows
-        rows, large = self._with_slice(rows, "left"), self._with_slice(rows, "inner")
+            return self._whole_groups(rows, passes)
+        rows = written(rows) if joined else rows
+        large = self._with_slice(rows, "inner")
         for columns in passes:
+            large = written(large)
             carried = F.broadcast(self._carried(large, columns))
-            rows = _merged(self._windowed(rows, [self.key, SLICE], columns), carried, columns)
             large = _merged(self._windowed(large, [SLICE], columns), carried, columns)
-        return rows.drop(SLICE)
+        keys = F.broadcast(self._cuts.select(self.key))
+        small = lookup(rows, keys, self.key, "anti", nulls_match=True)
+        return self._whole_groups(small, passes).unionByName(large.drop(SLICE))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the number of their slice, which is null throughout a small group."""
@@ -180,6 +187,11 @@ class OrderedGroups:
         number = F.expr(f"_group * {_RANGE} + _passed")
         return rows.withColumn(SLICE, number).drop("_group", "_cuts", "_place", "_passed")
 
+    def _whole_groups(self, rows: DataFrame, passes: Sequence[Mapping[str, Running]]) -> DataFrame:
+        for columns in passes:
+            rows = self._windowed(rows, [self.key], columns)
+        return rows
+
     def _windowed(
         self, rows: DataFrame, keys: list[str], columns: Mapping[str, Running]
     ) -> DataFrame:

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volkeeper.operators.keyed import flag, lookup, restricted
+from volkeeper.operators.keyed import flag, lookup
 
 _MISSING_ID = "Error: backup_id is missing."
 
 
 def with_managed(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``managed``: whether the row's ``backup_id`` is in the history."""
-    known = restricted(history.select("backup_id"), rows, "backup_id")
-    return flag(rows, known.distinct(), "managed")
+    """Add ``managed``: whether the row's ``backup_id`` is in the history.
+
+    For a few rows, pass a history that is :func:`~volkeeper.operators.keyed.restricted` to them.
+    """
+    return flag(rows, history.select("backup_id").distinct(), "managed")
 
 
 def answers(requests: DataFrame, history: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def requests_by_caller(requests: DataFrame, history: DataFrame, remote: DataFram
     asked = requests.groupBy("project_id", "backup_id").agg(
         F.expr("count(DISTINCT request_id) AS times")
     )
-    owners = restricted(remote.selectExpr("backup_id", "project_id AS owner"), asked, "backup_id")
+    owners = remote.selectExpr("backup_id", "project_id AS owner")
     return (
         lookup(with_managed(asked, history), owners, "backup_id")
         .groupBy("project_id")

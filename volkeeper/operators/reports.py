@@ -129,7 +129,7 @@ def delivery_mode(settings: Settings) -> str:
     return "domain" if settings.project_receiver_domain else "members"
 
 
-def envelopes(projects: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
+def envelopes(projects: DataFrame, members: DataFrame | None, settings: Settings) -> DataFrame:
     """Sender, receiver and subject of each project's report.
 
     A project gets one row, or in ``members`` mode one for each of its rows in ``members``.

@@ -13,19 +13,14 @@ from volkeeper.operators.ordered import Greatest, Nearest, OrderedGroups, Total
 from volkeeper.operators.permission import with_managed
 from volkeeper.schemas import (
     BLOCKS_NEW_TASK,
-    COLUMNS,
-    HISTORY,
+    HISTORY_MEMBERS,
     NAME_LENGTH,
     PLANNED,
     QUEUE,
     REASON_LENGTH,
+    TASK_MEMBERS,
 )
 
-# The store sets these columns itself, whatever a payload says.
-_STORE_COLUMNS = ("id", "created_at", "updated_at")
-TASK_MEMBERS = tuple(name for name in COLUMNS[QUEUE] if name not in _STORE_COLUMNS)
-HISTORY_MEMBERS = tuple(name for name in COLUMNS[HISTORY] if name not in _STORE_COLUMNS)
-
 # The columns that change in the course of a task's life.
 TASK_STATE = ("backup_id", "backup_status", "incremental", "reason")
 
@@ -49,9 +44,7 @@ def parsed(requests: DataFrame) -> DataFrame:
 
     Taking the object out by ``explode`` keeps later filters from parsing the payload again.
     """
-    return requests.withColumn("_objects", payloads.json_objects("payload")).selectExpr(
-        "* EXCEPT (_objects)", "explode_outer(IF(size(_objects) = 1, _objects, NULL)) AS members"
-    )
+    return requests.withColumn("members", F.explode(F.array(payloads.json_object("payload"))))
 
 
 def validated_tasks(requests: DataFrame) -> DataFrame:
@@ -117,7 +110,8 @@ def screened_backups(inserts: DataFrame, history: DataFrame) -> DataFrame:
     earliest = rows.groupBy("backup_id").agg(
         F.expr("min(struct(created_at, request_id)).request_id AS earliest_id")
     )
-    screened = lookup(rows, with_managed(earliest, history), "backup_id").selectExpr(
+    recorded = restricted(history, rows, "backup_id")
+    screened = lookup(rows, with_managed(earliest, recorded), "backup_id").selectExpr(
         "* EXCEPT (earliest_id, managed)",
         """CASE WHEN managed THEN 'in_history'
                 WHEN request_id <> earliest_id THEN 'requested_earlier' END AS cause""",
@@ -151,8 +145,25 @@ def task_patches(requests: DataFrame) -> DataFrame:
     )
 
 
+def unapplied(patches: DataFrame, applied: DataFrame) -> DataFrame:
+    """:func:`task_patches` without the assignments that are no later than one ``applied`` before.
+
+    ``applied`` has, per task and column, the time and id of the last request that set it. The
+    result has those columns too, as they stand once it is applied.
+    """
+    fresh, stamps = [], []
+    for name in TASK_MEMBERS:
+        stamp = f"IF(set_{name} IS NULL, NULL, struct(set_{name}.ts, set_{name}.request_id))"
+        fresh.append(f"IF({stamp} <= {name}_set_by, NULL, set_{name}) AS set_{name}")
+        stamps.append(f"greatest({stamp}, {name}_set_by) AS {name}_set_by")
+    earlier = restricted(applied, patches, "id").withColumn("patched_before", F.lit(True))
+    return patches.join(earlier, "id", "left").selectExpr(
+        "id", "deleted", "patched_at", "patched_before", *stamps, *fresh
+    )
+
+
 def patched(queue: DataFrame, patches: DataFrame) -> DataFrame:
-    """The queue after :func:`task_patches`. Applying a patch again changes nothing."""
+    """The queue after the :func:`unapplied` patches. A late one does not turn back the time."""
     return (
         queue.join(patches, "id", "left")
         .where("deleted IS NOT TRUE")
@@ -160,7 +171,8 @@ def patched(queue: DataFrame, patches: DataFrame) -> DataFrame:
             "id",
             *map(_after_assignment, TASK_MEMBERS),
             "created_at",
-            "coalesce(patched_at, updated_at) AS updated_at",
+            """IF(patched_before, greatest(patched_at, updated_at),
+                  coalesce(patched_at, updated_at)) AS updated_at""",
         )
     )
 
@@ -193,9 +205,9 @@ def versions(requests: DataFrame, queue: DataFrame) -> DataFrame:
     )
 
 
-def without_deleted(rows: DataFrame, deletes: DataFrame) -> DataFrame:
-    """The rows whose ``id`` no delete names."""
-    return rows.join(deletes.selectExpr("row_id AS id").distinct(), "id", "anti")
+def deleted_ids(rows: DataFrame, deletes: DataFrame) -> DataFrame:
+    """The ``id`` of each of the rows that a delete names."""
+    return restricted(rows.select("id"), deletes.selectExpr("row_id AS id"), "id")
 
 
 def unmatched(requests: DataFrame, rows: DataFrame) -> DataFrame:

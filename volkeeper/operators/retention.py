@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from volkeeper.functions import durations
 from volkeeper.functions.durations import Duration
-from volkeeper.functions.times import as_utc, sql_instant
+from volkeeper.functions.times import as_utc, sql_instant, whole_seconds_between
 from volkeeper.operators import forest
 from volkeeper.operators.inventory import metadata_value, of_listed_projects, with_listed
-from volkeeper.operators.keyed import lookup, stacked
+from volkeeper.operators.keyed import lookup, restricted, stacked
 from volkeeper.operators.ordered import Greatest, Nearest, OrderedGroups, Total
 from volkeeper.schemas import IS_FULL
 from volkeeper.settings import Settings
@@ -48,25 +48,28 @@ def server_retentions(servers: DataFrame, settings: Settings, now: datetime) ->
     return with_parsed_duration(texts.distinct(), now)
 
 
+def own_cutoffs(servers: DataFrame, settings: Settings, now: datetime) -> DataFrame:
+    """The ``cutoff`` of each server that sets its own retention; null if that is not valid."""
+    return server_retentions(servers, settings, now).select("instance_id", "cutoff")
+
+
 def with_cutoff(
     history: DataFrame, servers: DataFrame, settings: Settings, now: datetime
 ) -> DataFrame:
     """Add each row's ``cutoff``, by its server's retention or the default, and ``expired``."""
-    default = sql_instant(settings.retention.before(as_utc(now)))
+    default = settings.retention.before(as_utc(now))
+    return aged(history, own_cutoffs(servers, settings, now), default)
+
+
+def aged(history: DataFrame, cutoffs: DataFrame, default: datetime) -> DataFrame:
+    """:func:`with_cutoff`, given the servers' :func:`own_cutoffs` and the default one."""
     return (
-        _with_own_cutoff(history, servers, settings, now)
-        .withColumn("cutoff", F.expr(f"coalesce(cutoff, {default})"))
+        lookup(history, cutoffs, "instance_id")
+        .withColumn("cutoff", F.expr(f"coalesce(cutoff, {sql_instant(default)})"))
         .selectExpr("*", "created_at < cutoff AS expired")
     )
 
 
-def _with_own_cutoff(
-    history: DataFrame, servers: DataFrame, settings: Settings, now: datetime
-) -> DataFrame:
-    cutoffs = server_retentions(servers, settings, now).select("instance_id", "cutoff")
-    return lookup(history, cutoffs, "instance_id")
-
-
 def with_standing(
     history: DataFrame, servers: DataFrame, remote: DataFrame, settings: Settings, now: datetime
 ) -> DataFrame:
@@ -86,21 +89,25 @@ def with_pinned(rows: DataFrame, history: DataFrame) -> DataFrame:
     from the row, that is so if such a row comes before the next full backup does.
     """
     needs_earlier = f"CASE WHEN {IS_FULL} THEN false WHEN held AND NOT expired THEN true END"
+    pinned = {"pinned": Nearest(needs_earlier, backward=True, inclusive=False)}
     return (
         OrderedGroups(history, "volume_id", "created_at", "id")
-        .scan(rows, {"pinned": Nearest(needs_earlier, backward=True, inclusive=False)})
+        .scan(rows, pinned, joined=True)
         .withColumn("pinned", F.expr("pinned IS TRUE AND volume_id IS NOT NULL"))
     )
 
 
-def pinned_among(expired: DataFrame, unexpired: DataFrame) -> DataFrame:
-    """:func:`with_pinned` for just the expired rows of a stored history.
+def expired_with_pinned(rows: DataFrame, history: DataFrame, remote: DataFrame) -> DataFrame:
+    """Of the :func:`aged` rows of a history the expired ones, with ``held`` and ``pinned``.
 
-    The other rows take part in the shuffle with only the columns that their chains need.
+    Unexpired rows take part only for volumes that have an expired one, and only with the columns
+    that their chains need.
     """
-    chain_columns = ("volume_id", "created_at", "id", "incremental", "held", "expired")
-    rows = stacked(expired, unexpired.select(*chain_columns))
-    return with_pinned(rows, rows).where("expired")
+    expired = rows.where("expired")
+    young = rows.where("NOT expired").drop("project_id", "instance_id", "cutoff")
+    concerned = stacked(expired, restricted(young, expired, "volume_id"))
+    in_cloud = concerned.join(remote.selectExpr("backup_id", "true AS held"), "backup_id", "left")
+    return with_pinned(in_cloud.fillna({"held": False}), history).where("expired")
 
 
 def with_action(rows: DataFrame, projects: DataFrame) -> DataFrame:
@@ -125,6 +132,53 @@ def with_delete_order(rows: DataFrame) -> DataFrame:
     return servers.scan(rows, {"delete_order": Total("1", backward=True)})
 
 
+def with_server_rank(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``server_rank``, which is the higher the earlier a row's server entered the history."""
+    ranks = history.groupBy("instance_id").agg(F.expr("~min(id) AS server_rank"))
+    return lookup(rows, ranks, "instance_id", nulls_match=True)
+
+
+def with_turn(rows: DataFrame) -> DataFrame:
+    """Number stored rows :func:`with_server_rank` across the fleet: by server, then newest first."""
+    fleet = rows.withColumn("fleet", F.lit(0))
+    turns = OrderedGroups(fleet, "fleet", "server_rank", "instance_id", "created_at", "id")
+    return turns.scan(fleet, {"turn": Total("1", backward=True)})
+
+
+def fates(rows: DataFrame, projects: DataFrame, remote: DataFrame, later: DataFrame) -> DataFrame:
+    """What a ``later`` listing shows of each backup in ``remote``. ``rows`` are :func:`aged` by it."""
+    children = (
+        later.where("parent_id <> backup_id")
+        .groupBy(F.expr("parent_id AS backup_id"))
+        .agg(F.expr("count(*) AS children"))
+    )
+    overdue = F.when(
+        F.expr("expired AND later_status IS NOT NULL"), whole_seconds_between("created_at", "cutoff")
+    )
+    return (
+        with_listed(rows, projects)
+        .join(remote.select("backup_id", "size_gb"), "backup_id")
+        .join(later.selectExpr("backup_id", "status AS later_status"), "backup_id", "left")
+        .join(children, "backup_id", "left")
+        .fillna({"children": 0})
+        .withColumn("overdue_s", overdue)
+        .selectExpr(
+            "backup_id",
+            "project_id",
+            "size_gb",
+            "later_status",
+            "children",
+            """CASE WHEN later_status IS NULL
+                    THEN IF(expired OR backup_completed = 0, 'deleted', 'lost')
+                    WHEN NOT expired THEN 'kept'
+                    WHEN NOT listed THEN 'unreachable'
+                    WHEN children > 0 THEN 'pinned'
+                    ELSE 'left_over' END AS outcome""",
+            "overdue_s",
+        )
+    )
+
+
 def gentle_removal(history: DataFrame, remote: DataFrame, cutoff: datetime) -> DataFrame:
     """An ``action`` for each row before the cutoff that leaves busy backups alone."""
     return (
@@ -192,7 +246,7 @@ def default_choices(
                    sum(expired_{n}) AS expired,
                    count_if(bare_{n} AND volume_id IS NOT NULL) AS volumes_left_bare)""")
     return (
-        _with_own_cutoff(history, servers, settings, now)
+        lookup(history, own_cutoffs(servers, settings, now), "instance_id")
         .groupBy("project_id", "volume_id")
         .agg(F.expr("count(*) AS backups"), *per_volume)
         .groupBy("project_id")
@@ -220,7 +274,8 @@ def release_times(
     outlasts = "struct(later_chains, expires_at, created_at, id, backup_id)"
     is_held = "volume_id IS NOT NULL AND holder.expires_at > expires_at"
     volumes = OrderedGroups(history, "volume_id", "created_at", "id")
-    return volumes.scan(rows, chains, {"holder": Greatest(outlasts, backward=True)}).selectExpr(
+    holder = {"holder": Greatest(outlasts, backward=True)}
+    return volumes.scan(rows, chains, holder, joined=True).selectExpr(
         "* EXCEPT (later_chains, holder)",
         f"IF({is_held}, holder.expires_at, expires_at) AS releasable_at",
         f"IF({is_held}, holder.backup_id, NULL) AS held_by",

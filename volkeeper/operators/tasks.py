@@ -43,6 +43,7 @@ _BACKUP_NAME_LENGTH = 255
 _CREATE_FAILED = "Backup (name: {name}) creation for the volume {volume_id} failed. {reply.error}"
 _PREFAILED = "The backup creation for the volume {volume_id} was prefailed."
 _ENDED_IN_ERROR = "The status of backup for the volume {volume_id} is error."
+_UNANSWERED = "The backup creation for the volume {volume_id} got no reply in time."
 _CANCELLED = "Cancel backup {backup_id} because of timeout."
 _DELETE_FAILED = "Backup {backup_id} deletion failed. Need delete manually: {delete_error}"
 
@@ -83,9 +84,10 @@ def drop_unstartable(tasks: DataFrame) -> DataFrame:
     return _advance(tasks, CLAIMED, outcome, {"dropped": {"backup_status": None}})
 
 
-def fresh_replies(calls: DataFrame, spent: DataFrame) -> DataFrame:
-    """Each task's latest create reply, unless it is among the :func:`spent_refusals`."""
-    return call_log.create_replies(calls).join(spent, ["id", "reply_id"], "anti")
+def fresh_replies(queue: DataFrame, calls: DataFrame, spent: DataFrame) -> DataFrame:
+    """Each unstarted task's latest create reply, unless it is among the :func:`spent_refusals`."""
+    unstarted = queue.where(f"backup_status IN ({PLANNED}, {CLAIMED})")
+    return call_log.create_replies(calls, unstarted).join(spent, ["id", "reply_id"], "anti")
 
 
 def spent_refusals(earlier: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -124,13 +126,24 @@ def start(tasks: DataFrame, replies: DataFrame) -> DataFrame:
 
 def with_remote_status(tasks: DataFrame, remote: DataFrame) -> DataFrame:
     """Add the ``remote_status`` of each task's backup, null if the cloud does not hold it."""
-    statuses = remote.selectExpr("backup_id", "status AS remote_status")
-    return lookup(tasks, restricted(statuses, tasks, "backup_id"), "backup_id")
+    return lookup(tasks, remote.selectExpr("backup_id", "status AS remote_status"), "backup_id")
 
 
-def with_delete_error(tasks: DataFrame, calls: DataFrame) -> DataFrame:
-    """Add the ``delete_error`` with which the cloud last refused to delete a task's backup."""
-    return lookup(tasks, call_log.refused_deletes(calls), "backup_id")
+def with_polled_status(tasks: DataFrame, calls: DataFrame, now: datetime) -> DataFrame:
+    """Like :func:`with_remote_status`, by the polls up to ``now``. Without any it is being created."""
+    return lookup(tasks, call_log.polled_statuses(calls, tasks, now), "backup_id").selectExpr(
+        "* EXCEPT (status, gone)", "IF(gone, NULL, coalesce(status, 'creating')) AS remote_status"
+    )
+
+
+def delete_refusals(queue: DataFrame, calls: DataFrame) -> DataFrame:
+    """The ``delete_error`` with which the cloud last refused to delete a running task's backup."""
+    return call_log.refused_deletes(calls, queue.where(f"backup_status = {RUNNING}"))
+
+
+def with_delete_error(tasks: DataFrame, refusals: DataFrame) -> DataFrame:
+    """Add the ``delete_error`` of the :func:`delete_refusals`."""
+    return lookup(tasks, refusals, "backup_id")
 
 
 def follow(tasks: DataFrame) -> DataFrame:
@@ -150,10 +163,11 @@ def follow(tasks: DataFrame) -> DataFrame:
     return _advance(tasks, RUNNING, outcome, effects)
 
 
-def cancel(tasks: DataFrame) -> DataFrame:
-    """Give up on every running task. Needs ``remote_status`` and ``delete_error``."""
-    outcome = """
-        CASE WHEN NOT listed OR remote_status IS NULL THEN 'removed'
+def cancel(tasks: DataFrame, overdue: str = "true") -> DataFrame:
+    """Give up on the ``overdue`` running tasks. Needs ``remote_status`` and ``delete_error``."""
+    outcome = f"""
+        CASE WHEN NOT {overdue} THEN NULL
+             WHEN NOT listed OR remote_status IS NULL THEN 'removed'
              WHEN delete_error IS NOT NULL THEN 'delete_failed'
              ELSE 'cancelled' END"""
     effects = {
@@ -164,9 +178,27 @@ def cancel(tasks: DataFrame) -> DataFrame:
     return _advance(tasks, RUNNING, outcome, effects)
 
 
-def follow_until_timeout(tasks: DataFrame, calls: DataFrame) -> DataFrame:
+def follow_until_timeout(tasks: DataFrame, refusals: DataFrame) -> DataFrame:
     """:func:`follow` the running tasks, then :func:`cancel` those that are still running."""
-    return cancel(follow(with_delete_error(tasks, calls)))
+    return cancel(follow(with_delete_error(tasks, refusals)))
+
+
+def follow_by_age(tasks: DataFrame, refusals: DataFrame, deadline: datetime) -> DataFrame:
+    """:func:`follow` the running tasks, and give up only on those that have not moved since the
+    ``deadline``: a running one is cancelled, and a claimed one fails.
+
+    Until then, a backup that the listing does not show yet is taken to be under way.
+    """
+    overdue = f"""backup_status <=> previous_status
+        AND coalesce(updated_at, created_at) <= {sql_instant(deadline)}"""
+    rated = (
+        with_delete_error(tasks, refusals)
+        .withColumn("overdue", F.expr(overdue))
+        .withColumn("remote_status", F.expr("coalesce(remote_status, IF(overdue, NULL, 'creating'))"))
+    )
+    effects = {"unanswered": {"backup_status": FAILED, "reason": fill(_UNANSWERED)}}
+    done = cancel(follow(rated), "overdue")
+    return _advance(done, CLAIMED, "IF(overdue, 'unanswered', NULL)", effects).drop("overdue")
 
 
 def reclaim(tasks: DataFrame, replies: DataFrame) -> DataFrame:
@@ -242,7 +274,7 @@ def delete_requests(tasks: DataFrame, now: datetime) -> DataFrame:
 
 
 def history_rows(
-    tasks: DataFrame, history: DataFrame, settings: Settings, now: datetime
+    tasks: DataFrame, history: DataFrame, used_ids: DataFrame, settings: Settings, now: datetime
 ) -> DataFrame:
     """The rows that finished tasks add to the history, which keeps each backup once.
 
@@ -263,11 +295,11 @@ def history_rows(
     )
     recorded = restricted(history, tasks, "backup_id")
     unrecorded = first_per(rows, "backup_id", "id").join(recorded, "backup_id", "anti")
-    return with_new_ids(unrecorded, history, "backup_id").select(*COLUMNS[HISTORY])
+    return with_new_ids(unrecorded, used_ids, "backup_id").select(*COLUMNS[HISTORY])
 
 
 def settled(tasks: DataFrame) -> DataFrame:
-    """Of tasks followed until the timeout, those that leave a history row.
+    """Of followed tasks :func:`with_delete_error`, those that leave a history row.
 
     A backup that the cloud refused to delete gets none; it is left for an operator.
     """

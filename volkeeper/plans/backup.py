@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +27,15 @@ from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.fleet import Tables, begin_job
 from volkeeper.sources.store import Change, Store
 
+POLL_SECONDS = 60
+
 # Tables in which a version keeps its job's decisions, for the job to return now and on a rerun.
 _TASKS = "tasks"
 _NEW_TASKS = "planned_tasks"
 _NEW_BACKUPS = "recorded_backups"
+_POLLED_TASKS = "polled_tasks"
+# The timeout of the cycle that the polled tasks belong to.
+_POLLED_CYCLE = "polled_cycle"
 
 _IS_PLANNED = f"backup_status = {PLANNED}"
 _IS_CLAIMED = f"backup_status = {CLAIMED}"
@@ -43,15 +48,20 @@ def backup_cycle(
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
     now: datetime = DEFAULT_NOW,
+    timeout_by_age: bool = False,
 ) -> DataFrame:
     """Run the leader's cycle: plan, start, follow and time out tasks, then report and purge.
 
     Returns the final queue. ``old_id`` is null for the tasks that this cycle planned.
+
+    A cycle ends at its timeout, and cancels whatever still runs. With ``timeout_by_age``, later
+    cycles carry on instead: each claimed or running task has the whole timeout from its last change
+    of status, and its volume gets no other task meanwhile.
     """
     tables, change = begin_job(spark, data_dir, out_dir, "backup_cycle", now)
     if change.is_new:
-        planned = change.record(_NEW_TASKS, _planned_tasks(tables, settings, now))
-        worked = _work_off(stacked(tables.queue, planned), tables, change, settings, now)
+        queue = stacked(tables.queue, _plan(tables, change, settings, now, timeout_by_age))
+        worked = _work_off(queue, tables, change, settings, now, timeout_by_age)
         change.replace(QUEUE, publish_reports(worked, tables, change, settings, now))
         change.commit()
     old_id = F.when(~_is_among(change.read(_NEW_TASKS)), F.col("id")).alias("old_id")
@@ -66,14 +76,16 @@ def worker_cycle(
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
     now: datetime = DEFAULT_NOW,
+    timeout_by_age: bool = False,
 ) -> DataFrame:
     """Claim, start, follow and time out the queued tasks, without planning or reporting.
 
-    Returns the queue afterwards.
+    Returns the queue afterwards. Tasks time out as in :func:`backup_cycle`.
     """
     tables, change = begin_job(spark, data_dir, out_dir, "worker_cycle", now)
     if change.is_new:
-        change.replace(QUEUE, _work_off(tables.queue, tables, change, settings, now))
+        worked = _work_off(tables.queue, tables, change, settings, now, timeout_by_age)
+        change.replace(QUEUE, worked)
         change.commit()
     return change.read(QUEUE).select(
         "id", "project_id", "volume_id", "backup_id", "backup_status", "incremental", "reason"
@@ -90,7 +102,7 @@ def backup_plan(
     """Queue a full or incremental task for every volume that needs a backup; return the tasks."""
     tables, change = begin_job(spark, data_dir, out_dir, "backup_plan", now)
     if change.is_new:
-        change.append(QUEUE, change.record(_NEW_TASKS, _planned_tasks(tables, settings, now)))
+        change.append(QUEUE, _plan(tables, change, settings, now))
         change.commit()
     return change.read(_NEW_TASKS).drop("id", "created_at", "updated_at")
 
@@ -149,17 +161,71 @@ def wip_transition(
 ) -> DataFrame:
     """Complete, fail, keep or remove each running task by its backup's status in the cloud.
 
-    Finished backups enter the history, and the cloud is asked to delete the failed ones.
+    Finished backups enter the history, and the cloud is asked to delete the failed ones. One that
+    it has last refused to delete stays out of the history.
     """
     tables, change = begin_job(spark, data_dir, out_dir, "wip_transition", now)
     if change.is_new:
-        done = change.record(_TASKS, tasks.follow(_running_tasks(tables)))
-        finished = done.where("outcome IN ('completed', 'failed')")
-        change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_RUNNING, now))
-        change.append(HISTORY, tasks.history_rows(finished, tables.history, settings, now))
-        change.send(CLOUD_DELETES, tasks.delete_requests(done.where("outcome = 'failed'"), now))
+        running = tasks.with_delete_error(_running_tasks(tables), _refusals(tables))
+        _conclude(tasks.follow(running), tables, change, settings, now)
         change.commit()
-    return change.read(_TASKS).select("id", "backup_id", "outcome", "backup_status", "reason")
+    return change.read(_TASKS).selectExpr(
+        "id",
+        "backup_id",
+        "outcome",
+        "backup_status",
+        "reason",
+        f"""CASE WHEN outcome = 'completed' THEN {sql_instant(now)}
+                 WHEN outcome = 'failed' AND delete_error IS NULL
+                 THEN {sql_instant(now, settings.failed_backup_age)} END AS history_created_at""",
+    )
+
+
+def backup_polling(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    now: datetime = DEFAULT_NOW,
+) -> DataFrame:
+    """Follow the running tasks minute by minute through the call log, until the timeout at ``now``.
+
+    Each poll commits the backups that it saw end, and polling stops once none runs. Those still
+    running at the timeout are cancelled. Returns each task's outcome and when it was decided.
+    """
+    store, timeout = Store(spark, out_dir), as_utc(now)
+    moment = settings.cycle_timeout.before(timeout)
+    while True:
+        tables, change = begin_job(spark, data_dir, store.folder.root, "backup_polling", moment)
+        if change.is_new:
+            _poll(tables, change, settings, moment, timeout)
+            change.commit()
+        if moment == timeout or change.read(QUEUE).where(_IS_RUNNING).isEmpty():
+            return change.read(_POLLED_TASKS)
+        moment = min(moment + timedelta(seconds=POLL_SECONDS), timeout)
+
+
+def _poll(
+    tables: Tables, change: Change, settings: Settings, moment: datetime, timeout: datetime
+) -> None:
+    """Add one poll to ``change``, or at the timeout the cancelling of what still runs."""
+    running = tables.queue.where(_IS_RUNNING)
+    if moment < timeout:
+        seen, stage = tasks.with_polled_status(running, tables.calls, moment), tasks.follow
+    else:
+        seen, stage = running.withColumn("remote_status", F.lit("creating")), tasks.cancel
+    ready = tasks.with_delete_error(tasks.open_tasks(seen, tables.projects), _refusals(tables))
+    done = _conclude(stage(ready), tables, change, settings, moment)
+    decided = done.where("outcome <> 'running'").selectExpr(
+        "id",
+        "backup_id",
+        "IF(outcome IN ('cancelled', 'delete_failed'), 'timed_out', outcome) AS outcome",
+        "backup_status",
+        f"{sql_instant(moment)} AS decided_at",
+    )
+    cycle = change.base.progress.get(_POLLED_CYCLE)
+    continues = change.advance(_POLLED_CYCLE, timeout) == (cycle and cycle.step)
+    (change.append if continues else change.replace)(_POLLED_TASKS, decided)
 
 
 def cancel_overdue(
@@ -177,14 +243,14 @@ def cancel_overdue(
     """
     latest_start = settings.cycle_timeout.before(as_utc(now))
     tables, change = begin_job(spark, data_dir, out_dir, "cancel_overdue", now)
-    done = tasks.cancel(tasks.with_delete_error(_running_tasks(tables), tables.calls))
+    done = tasks.cancel(tasks.with_delete_error(_running_tasks(tables), _refusals(tables)))
     if as_utc(cycle_start or latest_start) > latest_start:
         done = done.where("false")
     elif change.is_new:
         done = change.record(_TASKS, done)
         cancelled = done.where("outcome = 'cancelled'")
         change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_RUNNING, now))
-        change.append(HISTORY, tasks.history_rows(cancelled, tables.history, settings, now))
+        change.append(HISTORY, _history_rows(cancelled, change, settings, now))
         change.send(CLOUD_DELETES, tasks.delete_requests(cancelled, now))
         change.commit()
     else:
@@ -210,9 +276,9 @@ def record_history(
     """Record the backups of running tasks as they stand at the timeout; return the history."""
     tables, change = begin_job(spark, data_dir, out_dir, "record_history", now)
     if change.is_new:
-        done = tasks.follow_until_timeout(_running_tasks(tables), tables.calls)
+        done = tasks.follow_until_timeout(_running_tasks(tables), _refusals(tables))
         settled = change.record(_TASKS, tasks.settled(done))
-        rows = tasks.history_rows(settled, tables.history, settings, now)
+        rows = _history_rows(settled, change, settings, now)
         change.append(HISTORY, change.record(_NEW_BACKUPS, rows))
         change.commit()
     is_new = _is_among(change.read(_NEW_BACKUPS))
@@ -263,19 +329,24 @@ def resume_from_claims(
         claimed = store.read(_TASKS, store.last_of("restart_claims")).where("outcome = 'claimed'")
         owed, sent = tasks.create_requests(claimed, now), store.outbox(CLOUD_CREATES)
         change.send(CLOUD_CREATES, owed.join(sent, ["task_id", "incremental"], "anti"))
-        followed = tasks.follow_until_timeout(_running_tasks(tables), tables.calls)
-        done = change.record(_TASKS, followed)
-        change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_RUNNING, now))
-        _settle(done, tables, change, settings, now)
+        followed = tasks.follow_until_timeout(_running_tasks(tables), _refusals(tables))
+        _conclude(followed, tables, change, settings, now)
         change.commit()
 
 
-def _planned_tasks(tables: Tables, settings: Settings, now: datetime) -> DataFrame:
+def _plan(
+    tables: Tables, change: Change, settings: Settings, now: datetime, claims_block: bool = False
+) -> DataFrame:
+    """Store the new tasks in ``change`` and return them."""
     wanted = planning.candidates(tables.servers, tables.projects, tables.volumes, settings)
-    planned = planning.new_tasks(wanted, tables.history, tables.queue, settings, now)
-    return with_new_ids(planned, tables.used_task_ids(), "volume_id").selectExpr(
+    queue = tables.queue.replace(CLAIMED, PLANNED, "backup_status") if claims_block else tables.queue
+    planned = planning.new_tasks(wanted, tables.history, queue, settings, now)
+    numbered = with_new_ids(planned, tables.used_task_ids(), "volume_id").selectExpr(
         "*", f"{sql_instant(now)} AS created_at", "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at"
     )
+    stored = change.record(_NEW_TASKS, numbered)
+    tables.note_task_ids(stored)
+    return stored
 
 
 def _running_tasks(tables: Tables) -> DataFrame:
@@ -283,28 +354,54 @@ def _running_tasks(tables: Tables) -> DataFrame:
 
 
 def _replies(tables: Tables, change: Change) -> DataFrame:
-    return tasks.fresh_replies(tables.calls, change.read(SPENT_REFUSALS))
+    return tasks.fresh_replies(tables.queue, tables.calls, change.read(SPENT_REFUSALS))
+
+
+def _refusals(tables: Tables) -> DataFrame:
+    return tasks.delete_refusals(tables.queue, tables.calls)
+
+
+def _history_rows(done: DataFrame, change: Change, settings: Settings, now: datetime) -> DataFrame:
+    return tasks.history_rows(done, change.read(HISTORY), change.used_ids(HISTORY), settings, now)
 
 
 def _work_off(
-    queue: DataFrame, tables: Tables, change: Change, settings: Settings, now: datetime
+    queue: DataFrame,
+    tables: Tables,
+    change: Change,
+    settings: Settings,
+    now: datetime,
+    timeout_by_age: bool,
 ) -> DataFrame:
     """Run all stages on a queue, add their effects to ``change``, and return the next queue."""
     claimed = tasks.claim(tasks.open_tasks(queue, tables.projects), queue)
     started = change.record(_TASKS, tasks.start(claimed, _replies(tables, change)))
     observed = tasks.with_remote_status(started, tables.remote)
-    done = change.record(_TASKS, tasks.follow_until_timeout(observed, tables.calls))
+    refusals = tasks.delete_refusals(started, tables.calls)
+    if timeout_by_age:
+        followed = tasks.follow_by_age(observed, refusals, settings.cycle_timeout.before(as_utc(now)))
+    else:
+        followed = tasks.follow_until_timeout(observed, refusals)
+    done = change.record(_TASKS, followed)
     change.replace(SPENT_REFUSALS, tasks.spent_refusals(change.read(SPENT_REFUSALS), done))
     unanswered = done.where(f"previous_status = {PLANNED} AND outcome = 'waiting'")
     change.send(CLOUD_CREATES, tasks.create_requests(unanswered, now))
-    _settle(done, tables, change, settings, now)
+    _settle(done, change, settings, now)
     return tasks.next_queue(queue, done, IS_OPEN, now)
 
 
-def _settle(
-    done: DataFrame, tables: Tables, change: Change, settings: Settings, now: datetime
-) -> None:
-    change.append(HISTORY, tasks.history_rows(tasks.settled(done), tables.history, settings, now))
+def _conclude(
+    followed: DataFrame, tables: Tables, change: Change, settings: Settings, now: datetime
+) -> DataFrame:
+    """Store what became of the running tasks, and add its effects to ``change``."""
+    done = change.record(_TASKS, followed)
+    change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_RUNNING, now))
+    _settle(done, change, settings, now)
+    return done
+
+
+def _settle(done: DataFrame, change: Change, settings: Settings, now: datetime) -> None:
+    change.append(HISTORY, _history_rows(tasks.settled(done), change, settings, now))
     change.send(CLOUD_DELETES, tasks.delete_requests(done.where(tasks.ABANDONED), now))
 
 

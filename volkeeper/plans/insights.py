@@ -39,8 +39,8 @@ def recovery_gaps(
     """Find protected volumes that went without a fresh backup in the last days, and how long."""
     tables = Tables(spark, data_dir)
     wanted = planning.candidates(tables.servers, tables.projects, tables.volumes, settings)
-    lapses = history.lapses(tables.history, fresh_seconds, now - timedelta(days=days), now)
-    return wanted.select("volume_id", "project_id").join(lapses, "volume_id")
+    volumes = wanted.select("volume_id", "project_id")
+    return history.lapses(volumes, tables.history, fresh_seconds, now - timedelta(days=days), now)
 
 
 def restore_points(

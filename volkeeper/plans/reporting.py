@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from volkeeper.functions.times import instant
 from volkeeper.operators import reports
-from volkeeper.operators.keyed import stacked
+from volkeeper.operators.keyed import lookup, stacked
 from volkeeper.schemas import (
+    EXAMPLE_RECEIVERS,
     IS_FINISHED,
     PROJECT_REPORTS,
     QUEUE,
@@ -106,28 +107,32 @@ def report_outbox(
     data_dir: str,
     out_dir: str | None = None,
     settings: Settings | None = None,
+    now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
     """Address every listed project's report as the settings say, or else in each of the four ways.
 
-    Projects whose members have no address are noted in the table ``unreachable_projects``.
+    The four ways are only for comparison, so they go to an outbox of their own, from which nothing
+    is delivered. Projects that are skipped because their members have no address are noted in the
+    table ``unreachable_projects``. A second run for the same instant releases nothing.
     """
     deliveries = [settings] if settings else DELIVERY_EXAMPLES
-    tables, change = begin_job(spark, data_dir, out_dir, "report_outbox")
-    with_tasks = tables.queue.where(IS_FINISHED).select("project_id").distinct()
-    lines = reports.address_lines(reports.member_addresses(tables.roles, tables.users))
-    projects = change.record(
-        "addressed_projects",
-        tables.projects.select("project_id", "project_name")
-        .join(with_tasks, "project_id", "semi")
-        .join(lines, "project_id", "left"),
-    )
-    members = projects.where("email IS NOT NULL")
-    change.send(
-        REPORT_RECEIVERS, stacked(*(reports.envelopes(projects, members, s) for s in deliveries))
-    )
-    change.replace("unreachable_projects", projects.where("email IS NULL").drop("email"))
-    change.commit()
-    return change.sent(REPORT_RECEIVERS)
+    outbox = REPORT_RECEIVERS if settings else EXAMPLE_RECEIVERS
+    job = "report_outbox" if settings else "report_outbox_examples"
+    tables, change = begin_job(spark, data_dir, out_dir, job, now)
+    if change.is_new:
+        with_tasks = tables.queue.where(IS_FINISHED).select("project_id").distinct()
+        listed = tables.projects.select("project_id", "project_name")
+        projects = change.record("addressed_projects", listed.join(with_tasks, "project_id", "semi"))
+        lines, unreachable = None, projects.where("false")
+        if "members" in map(reports.delivery_mode, deliveries):
+            roles = lookup(tables.roles, projects.select("project_id"), "project_id", "semi")
+            members = reports.member_addresses(roles, tables.users)
+            lines = change.record("address_lines", reports.address_lines(members))
+            unreachable = projects.join(lines, "project_id", "anti")
+        change.send(outbox, stacked(*(reports.envelopes(projects, lines, s) for s in deliveries)))
+        change.replace("unreachable_projects", unreachable)
+        change.commit()
+    return change.sent(outbox)
 
 
 def purge_finished(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

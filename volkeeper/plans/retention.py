@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +11,16 @@ from volkeeper.functions.durations import UNITS
 from volkeeper.functions.times import as_utc, sql_instant
 from volkeeper.operators import forecast, retention
 from volkeeper.operators.keyed import stacked
-from volkeeper.schemas import CLOUD_DELETES, HISTORY
+from volkeeper.schemas import CLOUD_DELETES, HISTORY, PACED_DELETES
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.fleet import Tables, begin_job
 
-# Tables in which a version keeps its job's decisions. Expired rows are either gone or kept.
-_YOUNG = "young_backups"
+# The seconds that the cloud is given for each expired backup.
+TURN_SECONDS = 2
+
+# Tables in which a version keeps its job's decisions, for the job to return now and on a rerun.
+_CUTOFFS = "server_cutoffs"
 _EXPIRED = "expired_backups"
-_GONE = "gone_backups"
-_KEPT = "kept_backups"
 
 _TO_REQUEST = "action = 'request_delete'"
 _IS_GONE = "action = 'delete_row'"
@@ -34,28 +35,58 @@ def retention_cycle(
 ) -> DataFrame:
     """Ask the cloud to delete expired backups that no live incremental needs, newest first.
 
-    Expired backups that the cloud no longer holds leave the history. Returns the action taken on
-    every history row.
+    Expired backups that the cloud no longer holds leave the history, whose other rows stay where
+    they are. Returns the action taken on every history row.
     """
     tables, change = begin_job(spark, data_dir, out_dir, "retention_cycle", now)
+    default = settings.retention.before(as_utc(change.version.progress["retention_cycle"].step))
     if change.is_new:
-        rows = retention.with_standing(tables.history, tables.servers, tables.remote, settings, now)
-        expired, young = change.divide(rows, "expired", _EXPIRED, _YOUNG)
-        decided = retention.with_action(retention.pinned_among(expired, young), tables.projects)
-        _, kept = change.divide(decided, _IS_GONE, _GONE, _KEPT)
-        deletes = retention.with_delete_order(kept.where(_TO_REQUEST))
-        change.replace(HISTORY, young)
-        change.append(HISTORY, kept)
+        cutoffs = change.record(_CUTOFFS, retention.own_cutoffs(tables.servers, settings, now))
+        rows = retention.aged(tables.history, cutoffs, default)
+        decided = change.record(_EXPIRED, _expired_actions(rows, tables))
+        deletes = retention.with_delete_order(decided.where(_TO_REQUEST))
+        change.remove(HISTORY, decided.where(_IS_GONE))
         change.send(CLOUD_DELETES, _as_requests(deletes, now))
         change.commit()
+    rows = retention.aged(change.read(HISTORY), change.read(_CUTOFFS), default)
     return stacked(
-        change.read(_YOUNG).selectExpr("*", "'keep' AS action"),
-        change.read(_GONE),
-        change.read(_KEPT).where(f"NOT {_TO_REQUEST}"),
+        rows.where("NOT expired").selectExpr("*", "'keep' AS action"),
+        change.read(_EXPIRED).where(f"NOT {_TO_REQUEST}"),
         change.sent(CLOUD_DELETES).selectExpr("*", "'request_delete' AS action"),
     ).select("backup_id", "instance_id", "cutoff", "action", "delete_order")
 
 
+def delete_pacing(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    now: datetime = DEFAULT_NOW,
+) -> DataFrame:
+    """Give each delete request of a retention cycle the earliest time at which it may be sent.
+
+    Every expired backup takes a turn of two seconds, whether or not it leads to a request. Servers
+    follow one another in the order in which they entered the history. The requests are released to
+    the outbox ``paced_deletes``, for a cloud that cannot take those of the cycle all at once.
+    """
+    tables, change = begin_job(spark, data_dir, out_dir, "delete_pacing", now)
+    if change.is_new:
+        rows = retention.with_cutoff(tables.history, tables.servers, settings, now)
+        expired = _expired_actions(rows, tables)
+        ranked = change.record(_EXPIRED, retention.with_server_rank(expired, tables.history))
+        not_before = f"timestampadd(SECOND, {TURN_SECONDS} * (turn - 1), {sql_instant(now)})"
+        requests = retention.with_turn(ranked).where(_TO_REQUEST)
+        change.send(PACED_DELETES, requests.selectExpr("*", f"{not_before} AS not_before"))
+        change.commit()
+    return change.sent(PACED_DELETES)
+
+
+def _expired_actions(rows: DataFrame, tables: Tables) -> DataFrame:
+    narrow = rows.drop("backup_completed", "updated_at")
+    expired = retention.expired_with_pinned(narrow, tables.history, tables.remote)
+    return retention.with_action(expired, tables.projects)
+
+
 def soft_remove(
     spark: SparkSession,
     data_dir: str,
@@ -68,13 +99,11 @@ def soft_remove(
     tables, change = begin_job(spark, data_dir, out_dir, "soft_remove", now)
     if change.is_new:
         old = retention.gentle_removal(tables.history, tables.remote, cutoff)
-        _, kept = change.divide(old, _IS_GONE, _GONE, _KEPT)
-        change.replace(HISTORY, tables.history.where(f"created_at >= {sql_instant(cutoff)}"))
-        change.append(HISTORY, kept)
-        change.send(CLOUD_DELETES, _as_requests(kept.where(_TO_REQUEST), now))
+        decided = change.record(_EXPIRED, old)
+        change.remove(HISTORY, decided.where(_IS_GONE))
+        change.send(CLOUD_DELETES, _as_requests(decided.where(_TO_REQUEST), now))
         change.commit()
-    old = stacked(change.read(_GONE), change.read(_KEPT))
-    return old.select("backup_id", "remote_status", "action")
+    return change.read(_EXPIRED).select("backup_id", "remote_status", "action")
 
 
 def _as_requests(backups: DataFrame, now: datetime) -> DataFrame:
@@ -135,15 +164,27 @@ def delete_waves(
     )
 
 
-def quota_forecast(
+def retention_followup(
     spark: SparkSession,
     data_dir: str,
-    days: int = 90,
     settings: Settings = DEFAULTS,
-    now: datetime = DEFAULT_NOW,
+    now: datetime = DEFAULT_NOW + timedelta(days=7),
+) -> DataFrame:
+    """Check by a later listing, taken at ``now``, what became of every managed backup.
+
+    One that is gone was ``deleted`` rightly or ``lost`` early. One that is still there is ``kept``,
+    or though expired is ``unreachable``, ``pinned`` by an incremental or simply ``left_over``.
+    """
+    tables = Tables(spark, data_dir)
+    rows = retention.with_cutoff(tables.history, tables.servers, settings, now)
+    return retention.fates(rows, tables.projects, tables.remote, tables.later_remote)
+
+
+def quota_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Forecast when each project's size quota turns red, from its new backups and its expiries."""
     tables = Tables(spark, data_dir)
     released = retention.release_times(tables.history, tables.servers, settings, now)
     held = released.join(tables.remote.select("backup_id", "size_gb"), "backup_id")
-    return forecast.quota_outlook(held, tables.projects, now, days)
+    return forecast.quota_outlook(held, tables.projects, now)

@@ -1,7 +1,8 @@
 """The service: backup and retention cycles, each at its own period, over one store.
 
-The cloud answers a backup cycle's requests after that cycle has committed. A worker cycle
-therefore follows at the cycle timeout, to record the backups that finished and cancel the rest.
+The cloud answers a backup cycle's requests after that cycle has committed. While any task is open,
+a worker cycle therefore follows every minute. It records the backups that finished, and gives up
+on tasks that have been running or unanswered for the cycle timeout.
 
 All that the service remembers is in the store, including when each cycle last ran. A new process
 therefore carries on where the last one stopped.
@@ -11,16 +12,17 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
-from datetime import datetime, timedelta, timezone
+from collections.abc import Callable, Mapping
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from volkeeper import schemas
 from volkeeper.functions.durations import Duration
-from volkeeper.functions.times import as_utc, sql_instant
+from volkeeper.functions.times import as_utc, present, sql_instant
 from volkeeper.operators.keyed import stacked
-from volkeeper.plans.backup import backup_cycle, worker_cycle
+from volkeeper.plans.backup import POLL_SECONDS, backup_cycle, worker_cycle
 from volkeeper.plans.retention import retention_cycle
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.store import Store, Version
@@ -28,7 +30,11 @@ from volkeeper.sources.tables import empty_table
 
 RETRY_SECONDS = 60
 
-CYCLES = {cycle.__name__: cycle for cycle in (backup_cycle, worker_cycle, retention_cycle)}
+CYCLES = {
+    "backup_cycle": partial(backup_cycle, timeout_by_age=True),
+    "worker_cycle": partial(worker_cycle, timeout_by_age=True),
+    "retention_cycle": retention_cycle,
+}
 _OUTBOXES = (schemas.CLOUD_CREATES, schemas.CLOUD_DELETES, schemas.REPORT_PAGES)
 _COUNTED = (schemas.QUEUE, schemas.HISTORY, *_OUTBOXES)
 _JOURNAL = {
@@ -41,22 +47,52 @@ _JOURNAL = {
 _log = logging.getLogger(__name__)
 
 
-def next_cycle(store: Store, settings: Settings, now: datetime) -> tuple[datetime, str]:
-    """When the next cycle is due, and its name. Periods that were missed are not made up for."""
-    progress = store.latest().progress
+def next_cycle(
+    store: Store, settings: Settings, now: datetime, retry_at: Mapping[str, datetime]
+) -> tuple[datetime, str]:
+    """When the next cycle is due, and its name. Periods that were missed are not made up for.
+
+    A cycle that failed is not due before its ``retry_at``, so it keeps no other waiting.
+    """
+    latest = store.latest()
 
-    def after(name: str, wait: Duration) -> datetime:
-        return wait.after(as_utc(progress[name].step)) if name in progress else datetime.min
+    def after(name: str, seconds: int) -> datetime:
+        last = latest.progress.get(name)
+        return Duration(0, seconds).after(as_utc(last.step)) if last else datetime.min
 
-    backup, worker = progress.get("backup_cycle"), progress.get("worker_cycle")
-    if backup and (worker is None or worker.version < backup.version):
-        for_backups = after("backup_cycle", settings.cycle_timeout), "worker_cycle"
-    else:
-        period = Duration(0, settings.backup_service_period)
-        for_backups = after("backup_cycle", period), "backup_cycle"
-    period = Duration(0, settings.retention_service_period)
-    due, name = min(for_backups, (after("retention_cycle", period), "retention_cycle"))
-    return max(due, now, after(name, Duration(0, 1))), name
+    due = {
+        "backup_cycle": after("backup_cycle", settings.backup_service_period),
+        "retention_cycle": after("retention_cycle", settings.retention_service_period),
+    }
+    if not store.read(schemas.QUEUE, latest).where(schemas.IS_OPEN).isEmpty():
+        due["worker_cycle"] = max(after(n, POLL_SECONDS) for n in ("backup_cycle", "worker_cycle"))
+    moment, name = min((max(at, retry_at.get(name, at)), name) for name, at in due.items())
+    return max(moment, now), name
+
+
+def _run_cycles(
+    data_dir: str,
+    store: Store,
+    settings: Settings,
+    clock: Callable[[], datetime],
+    sleep: Callable[[float], None],
+    until: datetime | None = None,
+) -> None:
+    """Run cycles as they fall due. A failure ends only a run that has an ``until``."""
+    retry_at: dict[str, datetime] = {}
+    while True:
+        now = as_utc(clock())
+        due, name = next_cycle(store, settings, now, retry_at)
+        if until and due > until:
+            return
+        sleep((due - now).total_seconds())
+        try:
+            CYCLES[name](store.spark, data_dir, store.folder.root, settings, due)
+        except Exception:
+            if until:
+                raise
+            _log.exception("%s for %s failed and will be tried again", name, due)
+            retry_at[name] = as_utc(clock()) + timedelta(seconds=RETRY_SECONDS)
 
 
 def serve(
@@ -64,23 +100,15 @@ def serve(
     data_dir: str,
     out_dir: str,
     settings: Settings = DEFAULTS,
-    clock: Callable[[], datetime] = lambda: datetime.now(timezone.utc),
+    clock: Callable[[], datetime] = present,
     sleep: Callable[[float], None] = time.sleep,
 ) -> None:
     """Run cycles as they fall due, until the process is stopped.
 
-    Every cycle reads ``data_dir`` anew. One that fails has changed nothing and is tried again.
+    Every cycle reads ``data_dir`` anew. One that fails has changed nothing and is tried again a
+    minute later, while the others keep their periods.
     """
-    store = Store(spark, out_dir)
-    while True:
-        now = as_utc(clock())
-        due, name = next_cycle(store, settings, now)
-        sleep((due - now).total_seconds())
-        try:
-            CYCLES[name](spark, data_dir, out_dir, settings, due)
-        except Exception:
-            _log.exception("%s for %s failed and will be tried again", name, due)
-            sleep(RETRY_SECONDS)
+    _run_cycles(data_dir, Store(spark, out_dir), settings, clock, sleep)
 
 
 def conductor_service(
@@ -100,9 +128,12 @@ def conductor_service(
     now = as_utc(now)
     until = as_utc(until or now + timedelta(seconds=settings.backup_service_period))
     first_version = store.version_count()
-    while (cycle := next_cycle(store, settings, now))[0] <= until:
-        now, name = cycle
-        CYCLES[name](spark, data_dir, store.folder.root, settings, now)
+
+    def skip(seconds: float) -> None:
+        nonlocal now
+        now += timedelta(seconds=seconds)
+
+    _run_cycles(data_dir, store, settings, lambda: now, skip, until)
     versions = map(store.version, range(first_version, store.version_count()))
     return stacked(empty_table(spark, _JOURNAL), *(_journal_row(store, v) for v in versions))
 

@@ -1,10 +1,14 @@
-WITH lapses AS (
+WITH successes AS (
+    SELECT volume_id, created_at FROM backup_data
+    WHERE backup_completed = 1 AND created_at <= TIMESTAMP '2024-03-31 12:00:00'
+    UNION ALL
+    SELECT volume_id, TIMESTAMP '2024-03-31 12:00:00' FROM $backup_candidates
+), lapses AS (
     SELECT volume_id,
-           epoch_us(lead(created_at, 1, TIMESTAMP '2024-03-31 12:00:00')
-                    OVER (PARTITION BY volume_id ORDER BY created_at, id))
-           - epoch_us(greatest(created_at + INTERVAL 1 DAY, TIMESTAMP '2024-03-24 12:00:00'))
-           AS micros
-    FROM backup_data WHERE backup_completed = 1 AND created_at <= TIMESTAMP '2024-03-31 12:00:00'
+           epoch_us(created_at) - epoch_us(greatest(
+               lag(created_at) OVER (PARTITION BY volume_id ORDER BY created_at) + INTERVAL 1 DAY,
+               TIMESTAMP '2024-03-24 12:00:00')) AS micros
+    FROM successes
 )
 SELECT volume_id, project_id, count(*) AS lapses,
        CAST(sum(micros) // 1000000 AS BIGINT) AS exposed_s, max(micros) // 1000000 AS longest_s

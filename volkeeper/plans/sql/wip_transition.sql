@@ -17,5 +17,11 @@ SELECT id, backup_id, outcome,
                THEN concat('The backup creation for the volume ', volume_id, ' was prefailed.')
            WHEN 'failed'
                THEN concat('The status of backup for the volume ', volume_id, ' is error.')
-           ELSE reason END AS reason
+           ELSE reason END AS reason,
+       CASE WHEN outcome = 'completed' THEN TIMESTAMP '2024-03-31 12:00:00'
+            WHEN outcome = 'failed' AND NOT EXISTS (
+                     SELECT 1 FROM $latest_deletes d
+                     WHERE d.backup_id = running.backup_id AND d.error IS NOT NULL)
+                THEN TIMESTAMP '2024-03-31 12:00:00' - INTERVAL 315360000 SECOND
+            END AS history_created_at
 FROM running

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from volkeeper.functions.ids import drawn_short_id
 from volkeeper.operators import inventory, reports, requests
-from volkeeper.operators.keyed import stacked
+from volkeeper.operators.keyed import lookup, stacked
 from volkeeper.operators.numbering import with_rising_ids
 from volkeeper.plans.upkeep import table_profiles
 from volkeeper.schemas import (
     APPLIED_REQUESTS,
+    APPLIED_UPDATES,
     HISTORY,
     IS_FINISHED,
     LISTINGS,
@@ -22,6 +23,7 @@ from volkeeper.schemas import (
     REJECTED_REQUESTS,
     REPORT_TIMES,
     SERVICE_TABLES,
+    TASK_MEMBERS,
 )
 from volkeeper.session import run_together
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
@@ -116,7 +118,8 @@ def append_backups(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     accepted = requests.with_short_ids(screened.where("cause IS NULL"), tables.history)
     named = accepted.withColumn("backup_id", F.coalesce("backup_id", "new_id"))
     causes = screened.where("cause IS NOT NULL").select("request_id", "cause")
-    change.append(HISTORY, with_rising_ids(named, tables.history, "created_at", "request_id"))
+    numbered = with_rising_ids(named, change.used_ids(HISTORY), "created_at", "request_id")
+    change.append(HISTORY, numbered)
     change.append(REJECTED_REQUESTS, inserts.join(causes, "request_id"))
     change.commit()
     return stacked(
@@ -143,12 +146,15 @@ def queue_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     tables, change = begin_job(spark, data_dir, out_dir, "queue_merge")
     writes = _take_new(change, tables.store_requests.where(f"target = '{QUEUE}'"))
-    kept = requests.patched(tables.queue, requests.task_patches(writes))
-    inserted = requests.inserted_rows(writes.where("op = 'insert'"), requests.TASK_MEMBERS)
+    patch_queue(change.record("task_patches", requests.task_patches(writes)), change)
+    kept = change.read(QUEUE)
+    inserted = requests.inserted_rows(writes.where("op = 'insert'"), TASK_MEMBERS)
     given_id = F.expr("nullif(backup_id, '')")
     named = inserted.withColumn("backup_id", F.coalesce(given_id, drawn_short_id("request_id")))
-    kept = change.record(QUEUE, kept)
-    change.append(QUEUE, with_rising_ids(named, tables.used_task_ids(), "created_at", "request_id"))
+    numbered = with_rising_ids(named, tables.used_task_ids(), "created_at", "request_id")
+    added = change.record("inserted_tasks", numbered)
+    tables.note_task_ids(added)
+    change.append(QUEUE, added)
     change.append(REJECTED_REQUESTS, requests.without_effect(writes, tables.queue))
     change.commit()
     return stacked(
@@ -166,6 +172,13 @@ def queue_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
+def patch_queue(patches: DataFrame, change: Change) -> None:
+    """Apply stored task patches to the queue, but nothing that an earlier version has outdated."""
+    fresh = requests.unapplied(patches, change.read(APPLIED_UPDATES))
+    change.replace(QUEUE, requests.patched(change.read(QUEUE), fresh))
+    change.upsert(APPLIED_UPDATES, fresh, "id")
+
+
 def delete_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete history and queue rows by id in bulk; return the rows that remain."""
     tables, change = begin_job(spark, data_dir, out_dir, "delete_rows")
@@ -174,7 +187,7 @@ def delete_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     deletes = _take_new(change, log)
     for table in targets:
         rows, own = tables.read(table), requests.addressed_to(deletes, table, "delete")
-        change.replace(table, requests.without_deleted(rows, own))
+        change.remove(table, requests.deleted_ids(rows, own))
         change.append(REJECTED_REQUESTS, requests.unmatched(own, rows))
     change.commit()
     remaining = stacked(*(_named(change.read(table), table) for table in targets))
@@ -182,9 +195,15 @@ def delete_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def _take_new(change: Change, log: DataFrame) -> DataFrame:
-    """The requests that no earlier version applied, each once and parsed; now marked applied."""
-    new = log.distinct().join(change.read(APPLIED_REQUESTS), "request_id", "anti")
-    taken = change.record("taken_requests", requests.parsed(new))
+    """The requests that no earlier version applied, each once and parsed; now marked applied.
+
+    They are picked out by their ids alone, so the payloads of old requests are not shuffled.
+    """
+    if APPLIED_REQUESTS in change.base.tables:
+        ids = log.select("request_id").distinct()
+        new_ids = ids.join(change.read(APPLIED_REQUESTS), "request_id", "anti")
+        log = lookup(log, change.record("new_request_ids", new_ids), "request_id", "semi")
+    taken = change.record("taken_requests", requests.parsed(log.distinct()))
     change.append(APPLIED_REQUESTS, taken)
     return taken
 

@@ -10,6 +10,8 @@ REMOTE = "remote_backups"
 ROLES = "role_assignments"
 USERS = "cloud_users"
 LISTINGS = (PROJECTS, SERVERS, VOLUMES, REMOTE, ROLES, USERS)
+# The cloud's backups once more, as they stand some days after the other listings.
+LATER_REMOTE = "remote_backups_later"
 
 # State that the backup service owns.
 HISTORY = "backup_data"
@@ -25,8 +27,10 @@ STORE_REQUESTS = "store_requests"
 # Outboxes, from which other systems call the cloud and deliver reports.
 CLOUD_CREATES = "cloud_creates"
 CLOUD_DELETES = "cloud_deletes"
+PACED_DELETES = "paced_deletes"
 REPORT_PAGES = "report_pages"
 REPORT_RECEIVERS = "report_receivers"
+EXAMPLE_RECEIVERS = "example_receivers"
 DELETE_ANSWERS = "delete_answers"
 TIMEOUT_NOTICES = "timeout_notices"
 
@@ -39,6 +43,8 @@ PROJECT_REPORTS = "project_reports"
 # Which store requests have been applied, and those of them that had no effect.
 APPLIED_REQUESTS = "applied_requests"
 REJECTED_REQUESTS = "rejected_requests"
+# The last request that set each column of a task, against which late ones are held.
+APPLIED_UPDATES = "applied_updates"
 
 # Tables that streams keep up to date.
 BACKUP_STATES = "backup_states"
@@ -76,6 +82,7 @@ _STORE_REQUEST = {
     "row_id": "bigint",
     "payload": "string",
 }
+_ENVELOPE = dict.fromkeys(("project_id", "mode", "sender", "receiver", "subject"), "string")
 _DEADLINE = {
     "backup_id": "string",
     "task_id": "bigint",
@@ -191,14 +198,16 @@ COLUMNS: dict[str, dict[str, str]] = {
         "delete_order": "bigint",
         "requested_at": "timestamp_ntz",
     },
-    REPORT_PAGES: {"project_id": "string", "page": "int", "subject": "string", "content": "string"},
-    REPORT_RECEIVERS: {
+    PACED_DELETES: {
+        "backup_id": "string",
         "project_id": "string",
-        "mode": "string",
-        "sender": "string",
-        "receiver": "string",
-        "subject": "string",
+        "instance_id": "string",
+        "turn": "bigint",
+        "not_before": "timestamp_ntz",
     },
+    REPORT_PAGES: {"project_id": "string", "page": "int", "subject": "string", "content": "string"},
+    REPORT_RECEIVERS: _ENVELOPE,
+    EXAMPLE_RECEIVERS: _ENVELOPE,
     DELETE_ANSWERS: {
         "request_id": "bigint",
         "ts": "timestamp_ntz",
@@ -246,6 +255,15 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
 }
 
+# What callers may write. The store sets the other columns itself, whatever a payload says.
+TASK_MEMBERS = tuple(name for name in COLUMNS[QUEUE] if name not in ("id", *_ROW_TIMES))
+HISTORY_MEMBERS = tuple(name for name in COLUMNS[HISTORY] if name not in ("id", *_ROW_TIMES))
+
+COLUMNS[LATER_REMOTE] = COLUMNS[REMOTE]
+COLUMNS[APPLIED_UPDATES] = {"id": "bigint"} | {
+    f"{name}_set_by": "struct<ts:timestamp_ntz,request_id:bigint>" for name in TASK_MEMBERS
+}
+
 # Widths of the text columns, in code points.
 NAME_LENGTH = 100
 REASON_LENGTH = 255

@@ -13,6 +13,8 @@ from volkeeper.sources.files import Folder
 from volkeeper.sources.store import Change, Store, Version
 from volkeeper.sources.tables import file_name, read_table
 
+_HIGHEST_TASK_ID = "highest_task_id"
+
 
 def _table(name: str) -> cached_property:
     return cached_property(lambda tables: tables.read(name))
@@ -29,6 +31,7 @@ class Tables:
     servers = _table(schemas.SERVERS)
     volumes = _table(schemas.VOLUMES)
     remote = _table(schemas.REMOTE)
+    later_remote = _table(schemas.LATER_REMOTE)
     roles = _table(schemas.ROLES)
     users = _table(schemas.USERS)
     history = _table(schemas.HISTORY)
@@ -54,13 +57,22 @@ class Tables:
         """Every ``id`` that a new task must avoid.
 
         That includes purged tasks that the call log still names: a new task with such an id
-        would take their replies for its own.
+        would take their replies for its own. The log is searched only until the store has
+        :meth:`noted <note_task_ids>` an id above all those.
         """
-        ids = self.queue.select("id")
+        store, version = self._state
+        ids = store.used_ids(schemas.QUEUE, version)
+        if highest := version.progress.get(_HIGHEST_TASK_ID):
+            return ids.union(self.spark.range(highest.step, highest.step + 1, numPartitions=1))
         if Folder(self.spark, self._data_dir).exists(file_name(schemas.CALLS)):
             return ids.union(self.calls.select("task_id"))
         return ids
 
+    def note_task_ids(self, new_tasks: DataFrame) -> None:
+        """Keep the highest id of these stored tasks in the manifest."""
+        if (highest := new_tasks.selectExpr("max(id)").first()[0]) is not None:
+            self._change.advance(_HIGHEST_TASK_ID, highest)
+
     @cached_property
     def _state(self) -> tuple[Store, Version]:
         if self._change:
@@ -74,8 +86,9 @@ def begin_job(
 ) -> tuple[Tables, Change]:
     """A job's inputs and its change to the store in ``out_dir``.
 
-    The service's tables are those of the store's newest version, or those of ``data_dir`` while
-    it has none. Without ``out_dir``, the store is a new folder in ``spark.checkpoint.dir``.
+    The service's tables are those of the store's newest version, or those of ``data_dir`` as long
+    as no job has changed one there. Streams go by the same rule. Without ``out_dir``, the store is
+    a new folder in ``spark.checkpoint.dir``.
     """
     change = Store(spark, out_dir, seed_dir=data_dir).begin(job, now)
     return Tables(spark, data_dir, change), change

@@ -33,10 +33,14 @@ from volkeeper.session import new_folder, run_together
 from volkeeper.sources.files import Folder
 from volkeeper.sources.tables import conformed, empty_table, file_name
 
-# Once a table has gathered this many folders of appends or of upserts, they are merged.
+# Once a table has gathered this many folders of appends, upserts or removals, they are merged.
 MAX_FOLDERS = 32
+# A table is rewritten without its removed rows once they are both this many and this share of it.
+REWRITE_ROWS = 1_000_000
+REWRITE_SHARE = 0.125
 _PATCH_NUMBER = "_patch"
 _HALF = "half"
+_ID = {"id": "bigint"}
 
 _log = logging.getLogger(__name__)
 
@@ -47,12 +51,18 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass
 class StoredTable:
-    """A table is its ``parts``, overridden by the newest row of each ``key`` in ``patches``."""
+    """A table is its ``parts``, overridden by the newest row of each ``key`` in ``patches``, less
+    the rows whose ``id`` is in ``removals``."""
 
     columns: dict[str, str]
     parts: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     key: str | None = None
+    removals: list[str] = field(default_factory=list)
+
+    @property
+    def folders(self) -> list[str]:
+        return self.parts + self.patches + self.removals
 
 
 @dataclass(frozen=True)
@@ -65,20 +75,24 @@ class Progress:
 
 @dataclass
 class Version:
-    """A manifest: every table, the outbox batches to release, and how far each job has come."""
+    """A manifest: every table, the outbox batches to release, and how far each job has come.
+
+    It ``follows_seed`` as long as no job has changed one of the service's tables in this store.
+    """
 
     number: int
     job: str | None = None
     tables: dict[str, StoredTable] = field(default_factory=dict)
     outbox: dict[str, str] = field(default_factory=dict)
     progress: dict[str, Progress] = field(default_factory=dict)
+    follows_seed: bool = False
 
 
 class Store:
     """The versions in one folder.
 
-    With a ``seed_dir``, a store without versions starts from the service tables that lie there,
-    plain or in a store of their own. They are referred to in place, not copied.
+    With a ``seed_dir``, the service's tables are those that lie there right now, plain or in a store
+    of their own, until a job changes one of them here. They are referred to in place, not copied.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, seed_dir: str | None = None):
@@ -107,7 +121,10 @@ class Store:
         return Version(tables=tables, progress=progress, **manifest)
 
     def latest(self) -> Version:
-        return self.version(self.version_count() - 1)
+        version = self.version(self.version_count() - 1)
+        if version.follows_seed and version.number >= 0:
+            version.tables |= self._seed().tables
+        return version
 
     def last_of(self, job: str) -> Version:
         """The version that a job's last step made."""
@@ -119,12 +136,18 @@ class Store:
         if table is None:
             return empty_table(self.spark, COLUMNS[name])
         rows = self.read_folders(table.parts, table.columns)
-        if not table.patches:
-            return rows
-        patches = self.read_folders(table.patches, table.columns | {_PATCH_NUMBER: "int"})
-        newest = last_per(patches, table.key, _PATCH_NUMBER).drop(_PATCH_NUMBER)
-        unpatched = rows.join(patches.select(table.key), table.key, "anti")
-        return unpatched.unionByName(newest).select(*table.columns)
+        if table.patches:
+            patches = self.read_folders(table.patches, table.columns | {_PATCH_NUMBER: "int"})
+            newest = last_per(patches, table.key, _PATCH_NUMBER).drop(_PATCH_NUMBER)
+            rows = rows.join(patches.select(table.key), table.key, "anti").unionByName(newest)
+        if table.removals:
+            rows = rows.join(self.read_folders(table.removals, _ID), "id", "anti")
+        return rows.select(*table.columns)
+
+    def used_ids(self, name: str, version: Version) -> DataFrame:
+        """Each ``id`` that a new row of a table must avoid, which includes the removed ones."""
+        table = version.tables.get(name)
+        return self.read_folders(table.folders, _ID) if table else empty_table(self.spark, _ID)
 
     def read_folders(self, folders: list[str], columns: dict[str, str]) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(*map(self.folder.path, folders))
@@ -177,19 +200,19 @@ class Store:
             version = self.version(number)
             used.update(version.outbox.values())
             for table in version.tables.values():
-                used.update(part.partition(f"/{_HALF}=")[0] for part in table.parts + table.patches)
+                used.update(part.partition(f"/{_HALF}=")[0] for part in table.folders)
         older = self.folder.older_than(_manifest_name(recent[0]), "{tables/*,drafts}/*")
         return [self.folder.path(name) for name in older if name not in used]
 
     def _seed(self) -> Version:
-        start = Version(-1)
+        start = Version(-1, follows_seed=bool(self._seed_dir))
         if self._seed_dir:
             seed = Store(self.spark, self._seed_dir)
             stored = seed.latest().tables
             for name in SERVICE_TABLES:
                 table = stored.get(name) or StoredTable(COLUMNS[name], [file_name(name)])
-                table.parts = [seed.folder.path(part) for part in table.parts]
-                table.patches = [seed.folder.path(patch) for patch in table.patches]
+                for folders in (table.parts, table.patches, table.removals):
+                    folders[:] = map(seed.folder.path, folders)
                 start.tables[name] = table
         return start
 
@@ -237,7 +260,7 @@ class Change:
     def read(self, name: str) -> DataFrame:
         """A table with the changes made to it so far."""
         if table := self.version.tables.get(name):
-            self._write(table.parts + table.patches)
+            self._write(table.folders)
         return self.store.read(name, self.version)
 
     def record(self, name: str, rows: DataFrame) -> DataFrame:
@@ -290,6 +313,24 @@ class Change:
         patch = rows.select(*table.columns).withColumn(_PATCH_NUMBER, F.lit(len(table.patches)))
         table.patches.append(self._schedule(f"tables/{name}", patch))
 
+    def remove(self, name: str, rows: DataFrame) -> None:
+        """Drop a table's rows by their ``id``, for good. As a rule, only these ids are written."""
+        table, read = self.version.tables.get(name), self.store.read_folders
+        folder = self._schedule(f"tables/{name}", rows.select("id"))
+        self._write([folder, *(table.folders if table else ())])
+        if table is None or read([folder], _ID).isEmpty():
+            return
+        table.removals.append(folder)
+        removed = read(table.removals, _ID)
+        if REWRITE_ROWS <= removed.count() >= REWRITE_SHARE * read(table.parts, _ID).count():
+            self.replace(name, self.read(name))
+        elif len(table.removals) > MAX_FOLDERS:
+            table.removals = [self._schedule(f"tables/{name}", removed)]
+
+    def used_ids(self, name: str) -> DataFrame:
+        """The :meth:`Store.used_ids` of the version that this change builds on."""
+        return self.store.used_ids(name, self.base)
+
     def send(self, name: str, rows: DataFrame) -> None:
         """Release rows to an outbox once the version is committed."""
         self.version.outbox[name] = self._schedule("drafts", conformed(rows, COLUMNS[name]))
@@ -301,6 +342,9 @@ class Change:
     def commit(self) -> None:
         """Write what is still unwritten, publish the version, and release its outbox batches."""
         self._write(list(self._unwritten))
+        self.version.follows_seed = self.base.follows_seed and all(
+            self.version.tables[name] == self.base.tables[name] for name in SERVICE_TABLES
+        )
         draft = f"drafts/{uuid.uuid4().hex}.json"
         self.store.folder.write_text(draft, json.dumps(asdict(self.version), indent=1))
         try:

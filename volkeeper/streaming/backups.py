@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volkeeper.functions.durations import time_after
-from volkeeper.functions.times import EPOCH, as_utc, sql_instant, unix_seconds
+from volkeeper.functions.times import EPOCH, as_utc, present, sql_instant, unix_seconds
 from volkeeper.operators.calls import CLOSING_POLL, CREATE, FINAL_POLL, POLL, earliest
 from volkeeper.operators.keyed import flag, lookup, restricted, stacked
 from volkeeper.operators.numbering import with_rising_ids
@@ -29,7 +31,7 @@ from volkeeper.schemas import (
     TIMEOUTS,
 )
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
-from volkeeper.sources.store import Change
+from volkeeper.sources.store import Change, ConcurrentCommit
 from volkeeper.sources.tables import conformed
 from volkeeper.streaming.runner import ONCE, StoreStream, Trigger
 
@@ -67,14 +69,17 @@ def stream_timeouts(
     trigger: Trigger = ONCE,
     settings: Settings = DEFAULTS,
     now: datetime = DEFAULT_NOW,
+    clock: Callable[[], datetime] = present,
 ) -> DataFrame:
     """Raise a timeout for every backup that is not seen to end within the cycle timeout.
 
-    The clock follows the times in the log. A stream that runs once ends with the clock at ``now``.
-    Timeouts are raised, and withdrawn if a late row disproves them, through an outbox.
+    Time follows the log, but never passes the present. That is ``now`` for a stream that runs once,
+    and it ends there. A periodic stream reads the ``clock`` every period, so backups time out even
+    while the log is silent. Timeouts are raised, and withdrawn if a late row disproves them,
+    through an outbox.
     """
     stream = StoreStream(spark, data_dir, out_dir, "stream_timeouts", trigger)
-    clock_end = datetime.max if trigger.period else as_utc(now)
+    read_clock = clock if trigger.period else lambda: now
     watched = (
         stream.log(CALLS)
         .where(f"backup_id IS NOT NULL AND ({CREATE} OR {POLL})")
@@ -94,13 +99,21 @@ def stream_timeouts(
     def watch(changed: DataFrame, change: Change) -> None:
         unchanged = change.read(AWAITED_BACKUPS).join(changed, "backup_id", "anti")
         seen = changed.selectExpr("max(last_call_at)").first()[0] or datetime.min
-        _advance_clock(change, stacked(unchanged, changed), min(seen, clock_end))
-
-    stream.run(watched, watch)
+        _advance_clock(change, stacked(unchanged, changed), min(seen, as_utc(read_clock())))
+
+    def catch_up() -> None:
+        while True:
+            change, moment = stream.store.begin("stream_timeouts_clock"), as_utc(read_clock())
+            awaited = change.read(AWAITED_BACKUPS)
+            if awaited.where(f"deadline <= {sql_instant(moment)}").isEmpty():
+                return
+            _advance_clock(change, awaited, moment)
+            with suppress(ConcurrentCommit):
+                return change.commit()
+
+    stream.run(watched, watch, catch_up)
     if not trigger.period:
-        change = stream.store.begin("stream_timeouts_end")
-        _advance_clock(change, change.read(AWAITED_BACKUPS), clock_end)
-        change.commit()
+        catch_up()
     return stream.store.read(TIMEOUTS).where("timed_out").drop("timed_out")
 
 
@@ -216,13 +229,14 @@ def stream_history_append(
 
 def _record_backups(changed: DataFrame, change: Change) -> None:
     """Append backups seen for the first time, and correct own rows that a late call changed."""
-    history = change.read(HISTORY)
+    history = restricted(change.read(HISTORY), changed, "backup_id")
     streamed = restricted(change.read(STREAMED_BACKUPS), changed, "backup_id")
     seen = streamed.selectExpr("backup_id", "id", "true AS seen")
     matched = with_managed(changed, history).join(seen, "backup_id", "left")
     matched = change.record("matched_backups", matched)
     is_new = "seen IS NULL AND NOT managed"
-    numbered = with_rising_ids(matched.where(is_new), history, "created_at", "backup_id")
+    used_ids = change.used_ids(HISTORY)
+    numbered = with_rising_ids(matched.where(is_new), used_ids, "created_at", "backup_id")
     added = change.record("recorded_backups", conformed(numbered, COLUMNS[HISTORY]))
     change.append(HISTORY, added)
     change.upsert(STREAMED_BACKUPS, stacked(matched.where(f"NOT ({is_new})"), added), "backup_id")

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volkeeper.operators import permission, requests
-from volkeeper.schemas import ADMISSIONS, DELETE_ANSWERS, DELETE_REQUESTS, QUEUE, STORE_REQUESTS
+from volkeeper.operators.keyed import restricted
+from volkeeper.plans.storage import patch_queue
+from volkeeper.schemas import (
+    ADMISSIONS,
+    DELETE_ANSWERS,
+    DELETE_REQUESTS,
+    HISTORY,
+    QUEUE,
+    STORE_REQUESTS,
+)
 from volkeeper.sources.store import Change
 from volkeeper.streaming.runner import ONCE, StoreStream, Trigger
 
@@ -34,7 +43,7 @@ def stream_dedup(
     asked = first_deliveries(requests.planned_task_requests(stream.log(STORE_REQUESTS)))
 
     def admit(batch: DataFrame, change: Change) -> None:
-        changed = requests.admissions(batch, change.read(ADMISSIONS), stream.inputs().queue)
+        changed = requests.admissions(batch, change.read(ADMISSIONS), change.read(QUEUE))
         change.upsert(ADMISSIONS, changed, "volume_id")
 
     stream.run(asked, admit)
@@ -47,14 +56,10 @@ def stream_queue_merge(
     """Merge streamed updates and deletes into the queue, one whole version per trigger."""
     stream = StoreStream(spark, data_dir, out_dir, "stream_queue_merge", trigger)
     writes = requests.addressed_to(stream.log(STORE_REQUESTS), QUEUE, "update", "delete")
-    stream.run(requests.task_patches(requests.parsed(writes)), _patch_queue)
+    stream.run(requests.task_patches(requests.parsed(writes)), patch_queue)
     return stream.store.read(QUEUE).select("id", *requests.TASK_STATE, "updated_at")
 
 
-def _patch_queue(patches: DataFrame, change: Change) -> None:
-    change.replace(QUEUE, requests.patched(change.read(QUEUE), patches))
-
-
 def stream_delete_permission(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger: Trigger = ONCE
 ) -> DataFrame:
@@ -66,7 +71,8 @@ def stream_delete_permission(
     asked = first_deliveries(stream.log(DELETE_REQUESTS).drop("project_id"))
 
     def answer(batch: DataFrame, change: Change) -> None:
-        change.send(DELETE_ANSWERS, permission.answers(batch, stream.inputs().history))
+        recorded = restricted(change.read(HISTORY), batch, "backup_id")
+        change.send(DELETE_ANSWERS, permission.answers(batch, recorded))
 
     stream.run(asked, answer)
     return stream.store.outbox(DELETE_ANSWERS).drop("version")

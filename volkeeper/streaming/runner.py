@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from volkeeper.session import configure
-from volkeeper.sources.fleet import Tables
 from volkeeper.sources.store import Change, ConcurrentCommit, Store
 from volkeeper.sources.tables import read_log_stream
 
@@ -48,17 +48,17 @@ class StoreStream:
         self._data_dir = data_dir
         self._job = job
         self._trigger = trigger
+        self._turn = Lock()
 
     def log(self, table: str) -> DataFrame:
         """A log of the input folder as a stream."""
         return read_log_stream(self.store.spark, self._data_dir, table, self._trigger.max_files)
 
-    def inputs(self) -> Tables:
-        """The tables of the input folder as they stand right now."""
-        return Tables(self.store.spark, self._data_dir)
+    def run(self, rows: DataFrame, apply: Apply, tick: Callable[[], None] = lambda: None) -> None:
+        """At every trigger, have ``apply`` turn the new and changed ``rows`` into a version.
 
-    def run(self, rows: DataFrame, apply: Apply) -> None:
-        """At every trigger, have ``apply`` turn the new and changed ``rows`` into a version."""
+        A periodic stream also calls ``tick`` once a period, between batches, even if no row comes.
+        """
         period = self._trigger.period
         timing = {"processingTime": f"{period} seconds"} if period else {"availableNow": True}
         query = (
@@ -69,18 +69,22 @@ class StoreStream:
             .start()
         )
         try:
+            while period and not query.awaitTermination(period):
+                with self._turn:
+                    tick()
             query.awaitTermination()
         finally:
             query.stop()
 
     def _commit_batch(self, apply: Apply, batch: DataFrame, number: int) -> None:
         """Commit one batch. If another job commits first, apply the batch to what that one left."""
-        change = self.store.begin(self._job, number)
-        # A batch that was committed before a stop runs too, since that rebuilds Spark's state.
-        stored = change.record("batch", batch)
-        while change.is_new:
-            apply(stored, change)
-            try:
-                return change.commit()
-            except ConcurrentCommit:
-                change = self.store.begin(self._job, number)
+        with self._turn:
+            change = self.store.begin(self._job, number)
+            # A batch that was committed before a stop runs too, since that rebuilds Spark's state.
+            stored = change.record("batch", batch)
+            while change.is_new:
+                apply(stored, change)
+                try:
+                    return change.commit()
+                except ConcurrentCommit:
+                    change = self.store.begin(self._job, number)
