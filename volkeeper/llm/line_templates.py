@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volkeeper.llm.corpus import row_id
-from volkeeper.llm.expressions import NON_SPACE, let
+from volkeeper.functions.binding import let
+from volkeeper.llm.corpus import NON_SPACE, row_id
 from volkeeper.llm.runtime import Workspace
 from volkeeper.operators.keyed import lookup
 

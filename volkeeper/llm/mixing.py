@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from volkeeper.llm.expressions import NON_SPACE
+from volkeeper.llm.corpus import NON_SPACE
 from volkeeper.llm.runtime import Workspace
 from volkeeper.operators.keyed import lookup
 from volkeeper.operators.ordered import OrderedGroups, Total
