@@ -34,15 +34,15 @@ def test_groups_are_those_of_equal_texts(spark, options):
 
 def test_only_overfull_buckets_split_and_the_directory_doubles_for_them():
     directory = Directory()
-    directory.split_overfull(np.array([6, 1, 2, 1, 6, 1, 2, 1]), capacity=10)
-    assert directory.buckets().tolist() == [0, 1, 2, 1, 4, 1, 2, 1]
-    assert directory.local_depths.tolist() == [3, 1, 2, 1, 3, 1, 2, 1]
+    directory.split_overfull(np.array([6, 6, 2, 2, 1, 1, 1, 1]), capacity=10)
+    assert (directory.buckets() >> 60).tolist() == [0, 1, 2, 2, 4, 4, 4, 4]
+    assert directory.local_depths.tolist() == [3, 3, 2, 2, 1, 1, 1, 1]
 
 
 def test_a_bucket_that_no_bit_can_split_stays_overfull():
     directory = Directory()
     directory.split_overfull(np.array([0, 0, 0, 99]), capacity=10)
-    assert directory.local_depths.tolist() == [1, 2, 1, 2]
+    assert directory.local_depths.tolist() == [1, 1, 2, 2]
 
 
 def test_a_later_batch_is_held_against_the_stored_index(spark, tmp_path):
@@ -60,7 +60,7 @@ def test_a_later_batch_is_held_against_the_stored_index(spark, tmp_path):
     assert after.depth > before.depth
     pages = by_key(spark.read.parquet(f"{second}/pages"), "key", "bucket")
     assert len(pages) == 40
-    assert all(after.buckets()[key % (1 << after.depth)] == bucket for key, bucket in pages.items())
+    assert all(after.buckets()[key >> 63 - after.depth] == bucket for key, bucket in pages.items())
 
 
 def test_copies_reach_their_owner_once_per_task(spark, out):

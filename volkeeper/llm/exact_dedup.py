@@ -1,10 +1,10 @@
 """Exact deduplication through an extendible-hash index that is kept in shared files.
 
-An index is a folder of two tables. ``directory`` maps the last bits of a text's key to a bucket,
-and ``pages`` holds each bucket's distinct texts. Where a bucket would be overfull it is split by
-one more bit, and the directory doubles whenever that is a bit more than it has. One task owns each
-bucket. It chains the texts that share a key and tells them apart by their bytes, so a collision
-never merges different texts.
+An index is a folder of two tables. ``directory`` maps the first bits of a text's key to a bucket,
+which is a range of keys, and ``pages`` holds each bucket's distinct texts in key order. A bucket
+that would be overfull is split by one more bit, and the directory doubles whenever that is a bit
+more than it has. One task owns each bucket. It chains the texts that share a key and tells them
+apart by their bytes, so a collision never merges different texts.
 
 Texts are equal if they are identical once every run of ASCII white space is a single space.
 """
@@ -16,13 +16,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from volkeeper.llm.runtime import Workspace, in_batches, stored
 
 BUCKET_BYTES = 16 << 20
+KEY_BITS = 63
 # Bounds the directory, which is broadcast, to four million slots. Buckets then grow instead.
 MAX_DEPTH = 22
 # A task merges the copies among this many bytes of distinct texts before it passes them on.
@@ -34,7 +35,7 @@ _ID_BYTES = 40
 _ODD_SPACING = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 _PAGE = pa.schema(
     {
-        "bucket": pa.int32(),
+        "bucket": pa.int64(),
         "key": pa.int64(),
         "text": pa.binary(),
         "n_bytes": pa.int32(),
@@ -52,7 +53,7 @@ def exact_duplicates(
     index_dir: str | None = None,
     earlier_index: str | None = None,
     bucket_bytes: int = BUCKET_BYTES,
-    key_bits: int = 63,
+    key_bits: int = KEY_BITS,
 ) -> DataFrame:
     """Group equal texts and keep the row with the smallest id of each group.
 
@@ -65,10 +66,10 @@ def exact_duplicates(
         earlier_index: the index of documents that were deduplicated before. Their rows stay and
             count toward the groups, and the new index holds their texts too.
         bucket_bytes: the distinct text that one owner task holds at a time.
-        key_bits: the width of the keys, which must be that of ``earlier_index``.
+        key_bits: how many of a key's bits come from the text; the same as in ``earlier_index``.
     """
     spark = documents.sparkSession
-    key = F.xxhash64("text").bitwiseAND((1 << key_bits) - 1).alias("key")
+    key = F.xxhash64("text").bitwiseAND(2**KEY_BITS - 2 ** (KEY_BITS - key_bits)).alias("key")
     with Workspace(spark, "exact-dedup") as workspace:
         index_dir = index_dir or workspace.path("steps/index")
         runs = workspace.step(
@@ -90,7 +91,7 @@ def exact_duplicates(
             entries = entries.unionByName(earlier.select(entries.columns))
         directory.split_overfull(_loads(entries, directory.depth, bucket_bytes), bucket_bytes)
         slots = stored(spark.createDataFrame(directory.slots()), f"{index_dir}/directory")
-        routed = entries.join(F.broadcast(slots), F.expr(f"key % {1 << directory.depth} = slot"))
+        routed = entries.join(F.broadcast(slots), _slot(directory.depth) == F.col("slot"))
         owned = routed.groupBy("bucket").applyInArrow(_own_bucket, from_arrow_schema(_PAGE))
         pages = stored(owned, f"{index_dir}/pages")
         verdicts = pages.selectExpr("explode(tickets) AS ticket", "keep_id", "group_size", "keeper")
@@ -112,15 +113,15 @@ def exact_duplicates(
 class Directory:
     """The local depth of the bucket behind each slot.
 
-    A bucket of local depth ``d`` holds the keys that agree in their last ``d`` bits, and those bits
-    are its number.
+    A bucket of local depth ``d`` holds the keys that agree in their first ``d`` bits, and is named
+    by the lowest of them.
     """
 
     local_depths: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int32))
 
     @property
     def depth(self) -> int:
-        """How many of a key's last bits choose its slot."""
+        """How many of a key's first bits choose its slot."""
         return len(self.local_depths).bit_length() - 1
 
     @classmethod
@@ -130,24 +131,25 @@ class Directory:
 
     def buckets(self) -> np.ndarray:
         """The bucket of each slot."""
-        return np.arange(len(self.local_depths), dtype=np.int32) % (1 << self.local_depths)
+        leading = np.arange(len(self.local_depths)) >> self.depth - self.local_depths
+        return leading << KEY_BITS - self.local_depths
 
     def slots(self) -> pa.Table:
-        numbers = np.arange(len(self.local_depths))
-        return pa.table({"slot": numbers, "bucket": self.buckets(), "local_depth": self.local_depths})
+        columns = [np.arange(len(self.local_depths)), self.buckets(), self.local_depths]
+        return pa.table(columns, ["slot", "bucket", "local_depth"])
 
     def split_overfull(self, loads: np.ndarray, capacity: int) -> None:
-        """Split buckets until they fit. ``loads`` are by last bits, and no split goes deeper."""
+        """Split buckets until they fit. ``loads`` are by first bits, and no split goes deeper."""
         deepest = len(loads).bit_length() - 1
         while True:
-            buckets = self.buckets()
-            filled = np.bincount(buckets, loads.reshape(-1, len(buckets)).sum(axis=0))
+            _, buckets = np.unique(self.buckets(), return_inverse=True)
+            filled = np.bincount(buckets, loads.reshape(len(buckets), -1).sum(axis=1))
             splits = (filled[buckets] > capacity) & (self.local_depths < deepest)
             if not splits.any():
                 return
             self.local_depths[splits] += 1
             if self.local_depths.max() > self.depth:
-                self.local_depths = np.tile(self.local_depths, 2)
+                self.local_depths = self.local_depths.repeat(2)
 
 
 def _merged_copies(documents: DataFrame) -> DataFrame:
@@ -174,12 +176,16 @@ def _merged_copies(documents: DataFrame) -> DataFrame:
     return texts.mapInArrow(merge, from_arrow_schema(schema))
 
 
+def _slot(depth: int) -> Column:
+    return F.shiftright("key", KEY_BITS - depth)
+
+
 def _loads(entries: DataFrame, least_depth: int, bucket_bytes: int) -> np.ndarray:
-    """The bytes of distinct text by last bits of the key, a few bits finer than buckets will be."""
+    """The bytes of distinct text by first bits of the key, a few more than buckets will need."""
     sizes = entries.selectExpr("key", f"n_bytes + {_ENTRY_BYTES}L AS size")
     total = sizes.selectExpr("coalesce(sum(size), 0)").first()[0]
     depth = max(least_depth, min((total // bucket_bytes).bit_length() + 2, MAX_DEPTH))
-    cells = sizes.distinct().groupBy(F.col("key") % (1 << depth)).sum("size").toArrow()
+    cells = sizes.distinct().groupBy(_slot(depth)).sum("size").toArrow()
     loads = np.zeros(1 << depth, np.int64)
     loads[cells[0].to_numpy()] = cells[1].to_numpy()
     return loads
