@@ -188,7 +188,7 @@ def _products(
         for row, own in zip(presence, spectra):
             row[column_of[own]] = 1
         parts = (slice(at, at + _BLOCK_FEATURES) for at in range(0, len(features), _BLOCK_FEATURES))
-        product = sum(presence[:, part] @ rows_of(features[part]).astype(float) for part in parts)
+        product = sum(presence[:, part] @ rows_of(features[part]) for part in parts)
         products.append(product / np.sqrt([[len(own)] for own in spectra]))
     return np.concatenate(products)
 
