@@ -1,7 +1,6 @@
 """The stages together, and what all operators have in common."""
 
 from collections import Counter
-from pathlib import Path
 from unittest import mock
 
 import pyarrow as pa
@@ -12,6 +11,7 @@ import corpus_pipeline
 from tests.llm.corpora import BENCHMARK, DOCUMENTS, doc, frame, odd_documents, table_rows
 from tests.support import bag, plan_of
 from volkeeper.llm import jobs, runtime
+from volkeeper.llm.__main__ import main
 from volkeeper.llm.revisits import resolve_revisits
 from volkeeper.llm.runtime import Workspace
 from volkeeper.llm.token_files import read_token_files
@@ -29,7 +29,8 @@ def nothing(tmp_path_factory):
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample, tmp_path):
     data = sample(0.001)
     rows, item = table_rows(data), table_rows(data, "benchmark")[0]["text"]
-    first, second = (" ".join(row["text"].split()[::-1]) for row in sorted(rows, key=len_of)[-2:])
+    richest = sorted({tuple(row["text"].split()) for row in rows}, key=lambda w: (len(set(w)), w))
+    first, second = (" ".join(words[::-1]) for words in richest[-2:])
     planted = [
         doc(1001, first),
         doc(1002, first.upper()),
@@ -53,10 +54,6 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample, tmp_path):
     assert bag(last(spark, docs, data), "doc_id") == bag(docs, "doc_id")
 
 
-def len_of(row):
-    return len(set(row["text"].split()))
-
-
 def test_the_pipeline_takes_an_empty_corpus(spark, nothing, out):
     written = corpus_pipeline.run(spark, nothing, out)
     assert written.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
@@ -93,9 +90,16 @@ def test_native_jobs_run_no_python_and_no_cross_join(spark, sample, job):
     assert not any(step in plans for step in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_the_command_line_runs_a_job(spark, sample, tmp_path):
+    tokens, result = str(tmp_path / "tokens"), str(tmp_path / "result")
+    main(["token_export", sample(0.001), "--out", tokens, "--result", result])
+    columns = "doc_id", "start", "n_tokens"
+    assert bag(pq.read_table(result), *columns) == bag(read_token_files(spark, tokens), *columns)
+
+
 def test_a_workspace_keeps_results_and_removes_steps_even_after_a_failure(spark):
     with pytest.raises(OSError, match="made up"), Workspace(spark, "test") as workspace:
         result = workspace.result(workspace.step(spark.range(3)))
         raise OSError("made up for this test")
-    assert [path.name for path in Path(workspace.root.removeprefix("file:")).iterdir()] == ["results"]
+    assert workspace.exists("results") and not workspace.exists("steps")
     assert result.count() == 3
