@@ -42,7 +42,7 @@ def test_the_report_equals_a_sliding_search(spark, monkeypatch):
     dice = random.Random(0)
     rows = [doc(n, " ".join(prose(n, dice.randrange(80), vocabulary=5))) for n in range(60)]
     rows += [doc(100, "É, é!"), doc(101, "é é"), doc(102, "la " * 3000), *odd_documents()]
-    benchmark = [(n, ", ".join(prose(-n, dice.randrange(3, 9), vocabulary=5))) for n in range(1, 13)]
+    benchmark = [(n, ", ".join(prose(-n, 3 + n % 6, vocabulary=5))) for n in range(1, 13)]
     benchmark += [(20, "One"), (20, "One"), (21, None), (22, "?!"), (None, "no ID"), (23, "É é")]
     benchmark += [(24, "la la la la la"), (25, " ".join(prose("long", 60_000)[-30:]))]
     found = contamination(frame(spark, rows), items(spark, benchmark), window=4)

@@ -17,6 +17,7 @@ AWKWARD = [
     *" \t\n\r\x0b\x1c\x00\x7f\x85\xa0 　'.,<|>aZs7é×÷ÿßĀ٣日𝔘́",
     *("'s", "'re", "'ll", "  ", "\n\n", " the", "<|endoftext|>"),
 ]
+TEXTS = st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join) | st.text()
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,7 @@ def assert_as_the_library(encoder, tokenizer, texts):
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join) | st.text(), max_size=6))
+@given(st.lists(TEXTS, max_size=6))
 def test_awkward_texts(tokenizer, texts):
     assert_as_the_library(encoder_for(tokenizer_file()), tokenizer, texts)
 

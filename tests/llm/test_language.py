@@ -14,7 +14,11 @@ from volkeeper.llm import jobs, language
 from volkeeper.llm.language import LanguageModel, fit_languages, identify_languages, spectrum
 
 # Syllables of three languages that are made up for these tests.
-SYLLABLES = {"ka": ["ka", "ki", "tu", "ra"], "lo": ["lö", "mer", "sch", "ra"], "ru": ["да", "ни", "ко"]}
+SYLLABLES = {
+    "ka": ["ka", "ki", "tu", "ra"],
+    "lo": ["lö", "mer", "sch", "ra"],
+    "ru": ["да", "ни", "ко"],
+}
 
 
 def sentence(lang, seed, n_words=12):
@@ -57,7 +61,8 @@ def test_with_every_text_as_a_landmark_it_is_exact_kernel_ridge_regression(model
 
 
 def test_every_row_gets_a_language_unless_it_has_no_letter(spark, model):
-    rows = [*odd_documents(), doc(1, "12 + 3 ½"), doc(2, "0 " * 600_000 + sentence("ru", 0).upper())]
+    letters_at_the_end = "0 " * 600_000 + sentence("ru", 0).upper()
+    rows = [*odd_documents(), doc(1, "12 + 3 ½"), doc(2, letters_at_the_end)]
     found = identify_languages(frame(spark, rows), model).collect()
     assert Counter(row.doc_id for row in found) == Counter(row["doc_id"] for row in rows)
     assert {(row.doc_id, row.score) for row in found if row.lang_pred == "und"} == {
@@ -68,7 +73,8 @@ def test_every_row_gets_a_language_unless_it_has_no_letter(spark, model):
 
 
 def test_texts_in_no_known_language_are_dropped(spark, model):
-    rows = [*[doc(1, sentence("lo", 5), "ru")] * 2, doc(2, "日本語の文章です" * 3), doc(3, "42"), doc(4, None)]
+    rows = [doc(1, sentence("lo", 5), "ru")] * 2
+    rows += [doc(2, "日本語の文章です" * 3), doc(3, "42"), doc(4, None)]
     documents = frame(spark, rows)
     kept = language.drop_unidentified(documents, model)
     assert kept.columns == documents.columns

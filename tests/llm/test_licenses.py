@@ -1,4 +1,4 @@
-"""Rules are reached through their keywords, and the right one of several overlapping ones stands."""
+"""Rules are reached through their keywords, and of overlapping ones the right one stands."""
 
 import re
 from collections import Counter
@@ -65,7 +65,12 @@ def test_the_most_telling_detection_stands(spark):
 
 @pytest.mark.parametrize(
     ("priorities", "standing"),
-    [((1, 1, 1), ["abc", "cd"]), ((1, 2, 1), ["b", "cd"]), ((2, 2, 1), ["abc"]), ((1, 0, 2), ["b", "cd"])],
+    [
+        ((1, 1, 1), ["abc", "cd"]),
+        ((1, 2, 1), ["b", "cd"]),
+        ((2, 2, 1), ["abc"]),
+        ((1, 0, 2), ["b", "cd"]),
+    ],
 )
 def test_priority_and_containment_resolve_overlaps(spark, priorities, standing):
     rules = [

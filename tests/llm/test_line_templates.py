@@ -31,7 +31,8 @@ def by_hand(rows, depth=2, similarity="0.6", min_documents=3):
             rest = list(enumerate(line))[depth:]
             ranked = sorted((support[field] for field in rest), reverse=True)
             bar = ranked[math.ceil(Fraction(similarity) * len(rest)) - 1] if rest else 0
-            templates[line] = line[:depth] + tuple(f[1] if support[f] >= bar else "<*>" for f in rest)
+            fields = (token if support[place, token] >= bar else "<*>" for place, token in rest)
+            templates[line] = (*line[:depth], *fields)
     for key, own in lines.items():
         for line in filter(None, map(masked, own)):
             holders[templates[line]].add(key)

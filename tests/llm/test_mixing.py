@@ -52,7 +52,8 @@ def uneven_corpus():
 
 
 def test_duels_keep_each_chance_and_the_total():
-    sizes, chances, wins, runs = [9, 7, 4, 4, 2, 0, 1], [0.2, 0.9, 0.5, 0, 0.35, 0, 0.6], Counter(), 4000
+    sizes, chances = [9, 7, 4, 4, 2, 0, 1], [0.2, 0.9, 0.5, 0, 0.35, 0, 0.6]
+    wins, runs = Counter(), 4000
     for lot in range(runs):
         rows = (
             {"n": n, "size": size, "mass": size * chance, "copies": 0, "lot": lot, "nodes": 2}
@@ -60,8 +61,9 @@ def test_duels_keep_each_chance_and_the_total():
         )
         settled = list(pivotal_rounding(rows))
         assert sum(row["mass"] > 0 for row in settled) <= 1
-        assert sum(row["copies"] * row["size"] + row["mass"] for row in settled) == pytest.approx(11.4)
-        wins.update({row["n"]: row["copies"] + row["mass"] / max(row["size"], 1) for row in settled})
+        shares = {row["n"]: row["copies"] + row["mass"] / max(row["size"], 1) for row in settled}
+        assert sum(shares[n] * size for n, size in enumerate(sizes)) == pytest.approx(11.4)
+        wins.update(shares)
     assert [wins[n] / runs for n in range(7)] == pytest.approx(chances, abs=0.03)
 
 

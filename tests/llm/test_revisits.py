@@ -40,7 +40,7 @@ def test_spellings_of_a_url(spark):
         "https://example.org:443/A/b?z=1&utm_source=x&a=2&#top": "https://example.org/A/b?a=2&z=1",
         "https://example.org:80/?gclid=1": "https://example.org:80/",
         " http://example.org/a/./b/../../../c//d/.. ": "http://example.org/c//",
-        "http://example.org/%7euser/%2f%e9%zz%/.hidden": "http://example.org/~user/%2F%E9%zz%/.hidden",
+        "http://example.org/%7eme/%2f%e9%zz%/.hidden": "http://example.org/~me/%2F%E9%zz%/.hidden",
         "example.org/path": None,
         "": None,
         None: None,
@@ -113,7 +113,8 @@ def test_odd_records(spark):
         record("also-no-url", "", 1, 200),
         record("no-date", url, 9999, 304),
     ]
-    found = resolved(spark, records).selectExpr("record_id", "outcome", "original_id", "len(payload)")
+    columns = "record_id", "outcome", "original_id", "length(payload)"
+    found = resolved(spark, records).selectExpr(*columns)
     assert sorted(map(tuple, found.collect())) == [
         ("bare", "resolved", "tie-b", len(large)),
         ("early", "no_original", None, None),
@@ -126,19 +127,17 @@ def test_odd_records(spark):
 def test_a_hot_url_is_joined_as_of_each_revisit(spark):
     dice = random.Random(0)
     fetches = [
-        (f"r{n:03}", f"http://a.example/{max(dice.randrange(-9, 9), 0)}", dice.randrange(90), status)
+        (f"r{n:03}", f"http://a.example/{dice.choice('00000123')}", dice.randrange(90), status)
         for n, status in enumerate(dice.choices([200, 304, 304, 304, 404], k=400))
     ]
     with as_if_huge(spark, slice_rows=9):
         found = by_key(resolved(spark, [record(*f) for f in fetches]), "record_id", "original_id")
-    assert found == {
-        name: max(
-            ((at, full) for full, same, at, code in fetches if (same, code) == (url, 200) and at < second),
-            default=(0, None),
-        )[1]
-        for name, url, second, status in fetches
-        if status == 304
-    }
+    expected = {}
+    for name, url, second, status in fetches:
+        earlier = [(f[2], f[0]) for f in fetches if f[1] == url and f[2] < second and f[3] == 200]
+        if status == 304:
+            expected[name] = max(earlier)[1] if earlier else None
+    assert found == expected
 
 
 def test_records_are_read_from_plain_and_compressed_files(spark, tmp_path):

@@ -62,7 +62,8 @@ def test_any_spans_are_counted_by_the_rule(spark, token_spans, rule):
 
 
 def test_fields_share_the_token_that_forms_at_their_seam(spark):
-    records = spark.createDataFrame([(1, "hel", "lo world", None)], "doc_id long, a string, b string, c string")
+    schema = "doc_id long, a string, b string, c string"
+    records = spark.createDataFrame([(1, "hel", "lo world", None)], schema)
     (row,) = count_by_field(records, ["a", "c", "b"], separator="", rule="proportional").collect()
     assert (row.n_tokens, row.n_crossing, row.n_outside) == (2, 1, 0)
     assert [tuple(section) for section in row.sections] == [("a", 0, 3, 0.6), ("b", 3, 11, 1.4)]

@@ -75,7 +75,7 @@ def test_files_hold_every_row_in_the_order_of_ids(spark, tmp_path):
     found = sorted(read_token_files(spark, out).collect(), key=lambda row: row.start)
     ids = sorted(row["doc_id"] for row in rows if row["doc_id"] is not None)
     assert [row.doc_id for row in found] == [*ids, None, None, None]
-    assert [row.start for row in found] == np.cumsum([0, *(r.n_tokens for r in found)])[:-1].tolist()
+    assert [row.start for row in found] == [0, *(row.start + row.n_tokens for row in found[:-1])]
     expected = zip((row["doc_id"] for row in rows), library_ids((r["text"] for r in rows), end_id))
     assert sorted(((row.doc_id, row.ids) for row in found), key=repr) == sorted(expected, key=repr)
     with pytest.raises(FileExistsError):

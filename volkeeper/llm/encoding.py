@@ -110,7 +110,8 @@ class PieceEncoder(Encoder):
         distinct = np.frombuffer(b"".join(encoded), np.uint32)
         bounds = offsets_of(np.fromiter(map(len, encoded), np.int64)) // distinct.itemsize
         starts, stops = bounds[numbers], bounds[numbers + 1]
-        return distinct[ranges(starts, stops)], offsets_of(stops - starts)[cuts.searchsorted(offsets)]
+        first_pieces = cuts.searchsorted(offsets)
+        return distinct[ranges(starts, stops)], offsets_of(stops - starts)[first_pieces]
 
     def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, offsets = self.ids(texts)

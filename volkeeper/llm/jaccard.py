@@ -138,7 +138,7 @@ def _terms(rarest_first: np.ndarray, percent: int) -> np.ndarray:
     Two sets meet in the class of the smaller one, so those of unlike sizes never share a list.
     """
     size, classes = len(rarest_first), _size_classes(percent)
-    largest = np.concatenate([np.full(_spare(size, percent), size), largest_partners(size, percent)])
+    largest = np.append(np.full(_spare(size, percent), size), largest_partners(size, percent))
     leading = rarest_first[: len(largest)].view(np.int64)
     lower = classes.searchsorted(smallest_partner(size, percent), "right")
     upper = classes.searchsorted(largest, "right")

@@ -97,7 +97,8 @@ def fit_languages(
     usable = labelled.select(valid_text(), "lang").dropna().where(F.col("text").rlike(_LETTER))
     usable = usable.withColumn("lot", F.xxhash64("text") / 2.0**64 + 0.5)
     with Workspace(spark, "language") as workspace:
-        counts = workspace.step(usable.groupBy("lang").agg(F.approx_count_distinct("lot").alias("n")))
+        distinct_texts = F.approx_count_distinct("lot").alias("n")
+        counts = workspace.step(usable.groupBy("lang").agg(distinct_texts))
         languages = tuple(sorted(row.lang for row in counts.take(landmarks + 1)))
         if len(languages) > landmarks:
             raise ValueError(f"there are more languages than the {landmarks} landmarks")
@@ -166,7 +167,8 @@ def _identified(spark: SparkSession, model: LanguageModel) -> Column:
 
 
 def _spectra(texts: pa.Array, max_order: int) -> list[np.ndarray]:
-    return [spectrum(text, max_order) for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist()]
+    lowered = pc.utf8_lower(texts).cast(pa.binary())
+    return [spectrum(text, max_order) for text in lowered.to_pylist()]
 
 
 def _products(
@@ -216,7 +218,7 @@ def _landmark_bits(chosen: DataFrame, max_order: int) -> tuple[np.ndarray, int]:
     rows = sorted(chosen.select("lang", "rank", packed("text")).collect())
     holders = np.zeros((_N_FEATURES, -(-len(rows) // 8)), np.uint8)
     for number, (_, _, bitmap) in enumerate(rows):
-        holders[np.unpackbits(np.frombuffer(bitmap, np.uint8)) > 0, number // 8] |= 128 >> number % 8
+        holders[:, number // 8] |= np.unpackbits(np.frombuffer(bitmap, np.uint8)) << 7 - number % 8
     return holders, len(rows)
 
 

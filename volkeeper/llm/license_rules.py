@@ -125,7 +125,7 @@ TEXTS: list[Signature] = [
     ("unicode", "unicode", "any person obtaining a copy of the unicode data files"),
     ("commons-clause", "sell", "does not grant to you the right to sell the software"),
     ("proprietary", "reproduced", "no part of this (?:[^ ]+ ){1,3}may be reproduced"),
-    ("proprietary", "strictly", "unauthori[sz]ed copying of this (?:[^ ]+ ){1,6}strictly prohibited"),
+    ("proprietary", "strictly", "unauthori[sz]ed copying (?:[^ ]+ ){1,8}strictly prohibited"),
     ("proprietary", "written", "(?:reproduced|copied) without (?:[^ ]+ ){0,3}written permission"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
 ]
@@ -219,7 +219,7 @@ NAMES: list[Signature] = [
     ("cc-by-sa", "commons", f"{_CC_NAME} {_SHARE_ALIKE}"),
     ("cc-by", "commons", _CC_NAME),
     ("cc-by-sa", "namensnennung", "namensnennung weitergabe unter gleichen bedingungen"),
-    ("cc-by-nc", "namensnennung", "namensnennung (?:nicht ?kommerziell|keine kommerzielle nutzung)"),
+    ("cc-by-nc", "namensnennung", "namensnennung (?:nicht ?kommerziell|keine kommerzielle)"),
     ("cc-by-nd", "namensnennung", "namensnennung keine ?bearbeitung(?:en)?"),
     ("cc-by-sa", "partage", "attribution partage dans les mêmes conditions"),
     ("cc-by-nc", "commerciale", "attribution pas d utilisation commerciale"),

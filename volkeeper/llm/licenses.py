@@ -34,7 +34,7 @@ _FINDINGS = """n_words bigint, detections array<struct<
 
 @dataclass(frozen=True)
 class Rule:
-    """A signature of a license. The higher ``priority`` wins; without a label it only suppresses."""
+    """A signature. The higher ``priority`` wins, and a rule without a label only suppresses."""
 
     label: str | None
     keyword: str
@@ -76,7 +76,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
         found = []
         for text in texts.to_pylist():
             words = text.translate(_WORDS_ONLY).split()
-            opened = {number: rules[number] for key in gates.keys() & words for number in gates[key]}
+            opened = {n: rules[n] for keyword in gates.keys() & words for n in gates[keyword]}
             found.append({"n_words": len(words), "detections": _detections(text, words, opened)})
         return pa.array(found, findings)
 

@@ -126,14 +126,19 @@ def _counted(
 
 
 def allocate(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: Rule
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    rule: Rule,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of each of the ascending, disjoint sections, and how many each token overlaps."""
     first, stop = ends.searchsorted(token_starts, "right"), starts.searchsorted(token_ends)
     overlapped = stop - first
     counts = np.bincount(first[overlapped == 1], minlength=len(starts)).astype(float)
     crossing = np.flatnonzero(overlapped > 1)
-    tokens, sections = crossing.repeat(overlapped[crossing]), ranges(first[crossing], stop[crossing])
+    tokens = crossing.repeat(overlapped[crossing])
+    sections = ranges(first[crossing], stop[crossing])
     overlaps = np.minimum(token_ends[tokens], ends[sections])
     overlaps -= np.maximum(token_starts[tokens], starts[sections])
     pairs = offsets_of(overlapped[crossing])

@@ -168,7 +168,8 @@ class Segment:
         if magic != MAGIC or zlib.crc32(body) != checksum:
             raise ValueError("the token segment is damaged")
         sizes = n_documents, n_documents, 2 * (-(-n_ids // simple8b.BLOCK_IDS) + 1), n_words
-        doc_ids, lengths, blocks, words, rest = np.split(np.frombuffer(body, "<i8"), np.cumsum(sizes))
+        numbers = np.frombuffer(body, "<i8")
+        doc_ids, lengths, blocks, words, rest = np.split(numbers, np.cumsum(sizes))
         coded = simple8b.Coded(
             n_ids, blocks.reshape(-1, 2), words.view("<u8"), rest.view("<u4")[:n_escapes]
         )

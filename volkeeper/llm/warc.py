@@ -16,6 +16,7 @@ from volkeeper.llm.runtime import in_batches, located
 
 _CONTENT_LENGTH = re.compile(rb"^content-length:\s*([0-9]+)", re.IGNORECASE | re.MULTILINE)
 _URL = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]+)([^?#]*)\??([^#]*)"
+_DEFAULT_PORT = r"\A(?:(http:.*):80|(https:.*):443)\z"
 # Query parameters that only tell a site where its visitor came from.
 _TRACKING = r"(?i)\A(?:utm_[a-z]+|gclid|fbclid|msclkid)="
 
@@ -24,7 +25,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The bytes of each ``record`` in the WARC files at a path or pattern.
 
     Files that end in ``.gz`` are decompressed. Each is streamed by one task, and PyArrow on the
-    executors must reach it. The last record of a file that is cut off is returned as far as it goes.
+    executors must reach it. A record that is cut off is returned as far as it goes.
     """
     schema = pa.schema({"record": pa.binary()})
 
@@ -53,6 +54,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         return F.nullif(value, F.lit(""))
 
     length = field("content-length").try_cast("int")
+    is_whole = (F.col("n_bytes") == length) & field("warc-truncated").isNull()
     status = F.regexp_extract(message, r"\AHTTP/[0-9.]+ +([0-9]{3})", 1).try_cast("int")
     return (
         records.select(*_at_blank_line(F.col("record"), "head", "rest"))
@@ -70,8 +72,7 @@ def parse_records(records: DataFrame) -> DataFrame:
             field("warc-profile").alias("profile"),
             field("warc-refers-to").alias("refers_to"),
             field("warc-refers-to-date").try_cast("timestamp").alias("refers_to_date"),
-            F.coalesce((F.col("n_bytes") == length) & field("warc-truncated").isNull(), F.lit(False))
-            .alias("is_whole"),
+            is_whole.eqNullSafe(True).alias("is_whole"),
             status.alias("status"),
             F.when(status.isNotNull(), _headers(message)).alias("headers"),
             F.when(status.isNotNull(), F.col("body")).alias("payload"),
@@ -87,10 +88,9 @@ def canonical_url(url: Column) -> Column:
     for tracking.
     """
     scheme, host, path, query = (F.regexp_extract(F.trim(url), _URL, n) for n in range(1, 5))
-    origin = F.regexp_replace(
-        F.lower(F.concat(scheme, F.lit("://"), host)), r"\A(?:(http:.*):80|(https:.*):443)\z", "$1$2"
-    )
-    parameters = F.filter(F.split(_unescaped(query), "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))
+    origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), _DEFAULT_PORT, "$1$2")
+    parameters = F.array_remove(F.split(_unescaped(query), "&"), "")
+    parameters = F.filter(parameters, lambda parameter: ~parameter.rlike(_TRACKING))
     rest = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     resource = F.concat(origin, _without_dot_segments(_unescaped(path)))
     return F.when(scheme != "", F.concat_ws("?", resource, rest))
