@@ -327,7 +327,9 @@ CALLS = {
 }
 ON_CALLS = {
     "stream_transitions": Case(
-        "*", [("a", "completed", 2, at(120)), ("b", "removed", None, at(180)), ("c", "running", 1, None)]
+        "*",
+        [("a", "completed", 2, at(120)), ("b", "removed", None, at(180))]
+        + [("c", "running", 1, None)],
     ),
     "backup_durations": Case(
         "backup_id final_status duration_ms polls failed_polls",
@@ -392,7 +394,7 @@ ON_REQUESTS = {
         "version request_id backup_status reason valid_to",
         [(1, 20, 2, "b", at(0)), (2, 21, 2, "a", at(1)), (3, 19, None, None, None)],
     ),
-    "stream_dedup": Case("volume_id requests admitted_request_id", [("v0", 2, 30), ("v1", 1, None)]),
+    "stream_dedup": Case("*", [("v0", 2, 30, ago(minutes=5)), ("v1", 1, None, None)]),
     "conform_queue": Case(
         "request_id problem reason volume_name",
         [(33, "bad_json", None, None), (34, None, "1.50", "1e3")]

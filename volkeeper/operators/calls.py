@@ -66,7 +66,7 @@ def refused_deletes(calls: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def polled_statuses(calls: DataFrame, tasks: DataFrame, now: datetime) -> DataFrame:
-    """What the latest answered poll up to ``now`` saw of each task's backup, or that it is ``gone``."""
+    """The ``status`` of each task's backup by its last poll up to ``now``, or if it is ``gone``."""
     answered = f"{POLL} AND (http_status = 404 OR status IS NOT NULL) AND ts <= {sql_instant(now)}"
     polls = calls.where(answered).selectExpr(
         "backup_id", "ts", "event_id", "status", "http_status <=> 404 AS gone"

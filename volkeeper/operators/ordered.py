@@ -3,8 +3,8 @@
 A plain window hands a whole group to one task, which fails when one volume, server or project
 holds a large share of a table. :class:`OrderedGroups` cuts such groups into slices of consecutive
 rows, runs the window inside each slice, and adds what the slices before it contribute. Small
-groups stay in one piece. Only the rows of large groups are set aside and read again, to sum up their
-slices.
+groups stay in one piece. Only the rows of large groups are set aside and read again, to sum up
+their slices.
 
 A sample chooses where the cuts fall. It decides only how the work is divided: every row is
 processed, and the result is the same wherever the cuts are.

@@ -139,22 +139,21 @@ def with_server_rank(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def with_turn(rows: DataFrame) -> DataFrame:
-    """Number stored rows :func:`with_server_rank` across the fleet: by server, then newest first."""
+    """Number stored rows :func:`with_server_rank` across the fleet: by server, newest first."""
     fleet = rows.withColumn("fleet", F.lit(0))
     turns = OrderedGroups(fleet, "fleet", "server_rank", "instance_id", "created_at", "id")
     return turns.scan(fleet, {"turn": Total("1", backward=True)})
 
 
 def fates(rows: DataFrame, projects: DataFrame, remote: DataFrame, later: DataFrame) -> DataFrame:
-    """What a ``later`` listing shows of each backup in ``remote``. ``rows`` are :func:`aged` by it."""
+    """What became of each backup in ``remote``. ``rows`` are :func:`aged` as of ``later``."""
     children = (
         later.where("parent_id <> backup_id")
         .groupBy(F.expr("parent_id AS backup_id"))
         .agg(F.expr("count(*) AS children"))
     )
-    overdue = F.when(
-        F.expr("expired AND later_status IS NOT NULL"), whole_seconds_between("created_at", "cutoff")
-    )
+    lingers = F.expr("expired AND later_status IS NOT NULL")
+    overdue = F.when(lingers, whole_seconds_between("created_at", "cutoff"))
     return (
         with_listed(rows, projects)
         .join(remote.select("backup_id", "size_gb"), "backup_id")

@@ -130,7 +130,7 @@ def with_remote_status(tasks: DataFrame, remote: DataFrame) -> DataFrame:
 
 
 def with_polled_status(tasks: DataFrame, calls: DataFrame, now: datetime) -> DataFrame:
-    """Like :func:`with_remote_status`, by the polls up to ``now``. Without any it is being created."""
+    """Like :func:`with_remote_status`, by the polls up to ``now``; ``creating`` without any."""
     return lookup(tasks, call_log.polled_statuses(calls, tasks, now), "backup_id").selectExpr(
         "* EXCEPT (status, gone)", "IF(gone, NULL, coalesce(status, 'creating')) AS remote_status"
     )
@@ -191,10 +191,11 @@ def follow_by_age(tasks: DataFrame, refusals: DataFrame, deadline: datetime) ->
     """
     overdue = f"""backup_status <=> previous_status
         AND coalesce(updated_at, created_at) <= {sql_instant(deadline)}"""
+    assumed = "coalesce(remote_status, IF(overdue, NULL, 'creating'))"
     rated = (
         with_delete_error(tasks, refusals)
         .withColumn("overdue", F.expr(overdue))
-        .withColumn("remote_status", F.expr("coalesce(remote_status, IF(overdue, NULL, 'creating'))"))
+        .withColumn("remote_status", F.expr(assumed))
     )
     effects = {"unanswered": {"backup_status": FAILED, "reason": fill(_UNANSWERED)}}
     done = cancel(follow(rated), "overdue")

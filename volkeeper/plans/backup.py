@@ -339,7 +339,9 @@ def _plan(
 ) -> DataFrame:
     """Store the new tasks in ``change`` and return them."""
     wanted = planning.candidates(tables.servers, tables.projects, tables.volumes, settings)
-    queue = tables.queue.replace(CLAIMED, PLANNED, "backup_status") if claims_block else tables.queue
+    queue = tables.queue
+    if claims_block:
+        queue = queue.replace(CLAIMED, PLANNED, "backup_status")
     planned = planning.new_tasks(wanted, tables.history, queue, settings, now)
     numbered = with_new_ids(planned, tables.used_task_ids(), "volume_id").selectExpr(
         "*", f"{sql_instant(now)} AS created_at", "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at"
@@ -379,7 +381,8 @@ def _work_off(
     observed = tasks.with_remote_status(started, tables.remote)
     refusals = tasks.delete_refusals(started, tables.calls)
     if timeout_by_age:
-        followed = tasks.follow_by_age(observed, refusals, settings.cycle_timeout.before(as_utc(now)))
+        deadline = settings.cycle_timeout.before(as_utc(now))
+        followed = tasks.follow_by_age(observed, refusals, deadline)
     else:
         followed = tasks.follow_until_timeout(observed, refusals)
     done = change.record(_TASKS, followed)

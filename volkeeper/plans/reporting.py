@@ -121,8 +121,8 @@ def report_outbox(
     tables, change = begin_job(spark, data_dir, out_dir, job, now)
     if change.is_new:
         with_tasks = tables.queue.where(IS_FINISHED).select("project_id").distinct()
-        listed = tables.projects.select("project_id", "project_name")
-        projects = change.record("addressed_projects", listed.join(with_tasks, "project_id", "semi"))
+        due = tables.projects.join(with_tasks, "project_id", "semi")
+        projects = change.record("addressed_projects", due.select("project_id", "project_name"))
         lines, unreachable = None, projects.where("false")
         if "members" in map(reports.delivery_mode, deliveries):
             roles = lookup(tables.roles, projects.select("project_id"), "project_id", "semi")

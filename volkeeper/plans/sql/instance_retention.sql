@@ -1,6 +1,6 @@
 WITH cutoffs AS (
-    SELECT *, TIMESTAMP '2024-03-31 12:00:00' - to_months(span_months) - to_microseconds(span_micros)
-              AS reach,
+    SELECT *, TIMESTAMP '2024-03-31 12:00:00'
+              - to_months(span_months) - to_microseconds(span_micros) AS reach,
            coalesce(well_formed AND reach >= TIMESTAMP '0001-01-01', false) AS valid
     FROM $retention_spans
 )

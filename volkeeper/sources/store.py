@@ -91,8 +91,8 @@ class Version:
 class Store:
     """The versions in one folder.
 
-    With a ``seed_dir``, the service's tables are those that lie there right now, plain or in a store
-    of their own, until a job changes one of them here. They are referred to in place, not copied.
+    With a ``seed_dir``, the service's tables are those that lie there right now, plain or in a
+    store of their own, until a job changes one here. They are referred to in place, not copied.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, seed_dir: str | None = None):
