@@ -50,10 +50,10 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write(self, name: str, data: bytes) -> None:
         stream = self._fs.create(self._entry(name), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(data))
         finally:
             stream.close()
 

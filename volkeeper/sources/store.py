@@ -346,7 +346,7 @@ class Change:
             self.version.tables[name] == self.base.tables[name] for name in SERVICE_TABLES
         )
         draft = f"drafts/{uuid.uuid4().hex}.json"
-        self.store.folder.write_text(draft, json.dumps(asdict(self.version), indent=1))
+        self.store.folder.write(draft, json.dumps(asdict(self.version), indent=1).encode())
         try:
             self.store.folder.publish(draft, _manifest_name(self.version.number))
         except FileExistsError as error:
