@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import itertools
 from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
+from threading import Lock
 from urllib.parse import quote
+from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +16,18 @@ import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from volkeeper.session import configure, new_folder
+from volkeeper.session import checkpoint_root, configure, new_folder
 from volkeeper.sources.files import Folder
 
 # A Python worker needs some tens of times the size of the texts that it is handed at once.
 _BATCH_BYTES = 2 << 20
 _CORPUS_CONF = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LIBRARY_ZIP = "volkeeper-for-workers.zip"
 _SUM_SLICES = 64
 
+_shipping = Lock()
+
 
 def prepare(spark: SparkSession) -> None:
     """Apply the settings that corpus jobs count on, except where the user chose others."""
@@ -28,6 +35,20 @@ def prepare(spark: SparkSession) -> None:
     for key, value in _CORPUS_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    with _shipping:
+        if not any(name.endswith(_LIBRARY_ZIP) for name in spark.sparkContext.listFiles):
+            _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Hand the library's code to the Python workers, so executors need not have it installed."""
+    package, archive = Path(__file__).parents[1], io.BytesIO()
+    with ZipFile(archive, "w") as zipped:
+        for module in package.rglob("*.py"):
+            zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = Folder(spark, Folder(spark, checkpoint_root(spark)).make_temporary())
+    folder.write(_LIBRARY_ZIP, archive.getvalue())
+    spark.sparkContext.addPyFile(folder.path(_LIBRARY_ZIP))
 
 
 def stored(rows: DataFrame, path: str) -> DataFrame:
