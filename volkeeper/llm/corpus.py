@@ -26,10 +26,14 @@ def valid_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit(""))).alias(name)
 
 
-def row_id() -> Column:
-    """A key for the row that is never null. Rows share it if they have the same id and text."""
-    parts = F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    return F.struct(*parts).alias("row_id")
+def row_id(*more: Column) -> Column:
+    """A key that is never null, and that rows share if they agree in id, text and any ``more``.
+
+    Its type is the one that it has when read back from a table. With any other, a join of the two
+    would cast it, and so shuffle rows again that are already partitioned by it.
+    """
+    key = F.struct("doc_id", F.xxhash64("text", *more))
+    return key.cast("struct<doc_id: bigint, content: bigint>").alias("row_id")
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:
