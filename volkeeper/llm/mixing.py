@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from volkeeper.llm.corpus import NON_SPACE
+from volkeeper.llm.corpus import NON_SPACE, row_id
 from volkeeper.llm.runtime import Workspace
 from volkeeper.operators.keyed import lookup
 from volkeeper.operators.ordered import OrderedGroups, Total
@@ -66,35 +66,33 @@ def mix_plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     A null or blank text has size 0 and is not taken. Repeated rows are rounded one by one.
     """
-    return _planned(documents, recipe).drop("row_key")
+    return _planned(documents, recipe).drop("row_id")
 
 
 def mixed(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Every row of ``documents`` as often as the :func:`mix_plan` takes it."""
-    wanted = _planned(documents, recipe).groupBy("row_key").agg(F.sum("copies").alias("copies"))
-    rows = documents.select(_row_key(documents), F.struct("*").alias("row"))
+    wanted = _planned(documents, recipe).groupBy("row_id").agg(F.sum("copies").alias("copies"))
+    rows = documents.select(_whole_row_id(documents), F.struct("*").alias("row"))
     # In two steps, so that a row repeated by the million needs no array of that length.
     return (
-        rows.dropDuplicates(["row_key"])
-        .join(wanted.where("copies > 0"), "row_key")
+        rows.dropDuplicates(["row_id"])
+        .join(wanted.where("copies > 0"), "row_id")
         .selectExpr("*", f"explode(sequence(0, copies - 1, {_BATCH_ROWS})) AS done")
         .selectExpr("row", f"explode(sequence(1, least(copies - done, {_BATCH_ROWS})))")
         .select("row.*")
     )
 
 
-def _row_key(documents: DataFrame) -> Column:
-    """A key that only rows equal in every column share."""
+def _whole_row_id(documents: DataFrame) -> Column:
     others = [F.col(f"`{name}`") for name in documents.columns if name != "text"]
-    content = F.xxhash64("text", F.struct(*others).cast("string"))
-    return F.struct("doc_id", content.alias("content")).alias("row_key")
+    return row_id(F.struct(*others).cast("string"))
 
 
 def _planned(documents: DataFrame, recipe: Recipe) -> DataFrame:
     with Workspace(documents.sparkSession, "mixing") as workspace:
         sized = workspace.step(
             documents.select(
-                _row_key(documents),
+                _whole_row_id(documents),
                 "source",
                 F.coalesce(F.regexp_count("text", F.lit(NON_SPACE)), F.lit(0))
                 .cast("bigint")
@@ -129,14 +127,14 @@ def _planned(documents: DataFrame, recipe: Recipe) -> DataFrame:
                 }
             )
     return reduce(DataFrame.unionByName, decided).selectExpr(
-        "row_key.doc_id",
+        "row_id.doc_id",
         "size",
         "source_size",
         "target",
         "size * copies AS taken",
         "copies",
         "source",
-        "row_key",
+        "row_id",
     )
 
 
@@ -188,7 +186,7 @@ def _duels(undecided: DataFrame) -> DataFrame:
     # Large documents come first, so that what remains in the end is likely to be a small one.
     return (
         undecided.repartition("source", "node")
-        .sortWithinPartitions("source", "node", F.desc("size"), "lot", "mass", "row_key")
+        .sortWithinPartitions("source", "node", F.desc("size"), "lot", "mass", "row_id")
         .mapInArrow(settle, undecided.schema)
     )
 
