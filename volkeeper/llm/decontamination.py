@@ -24,7 +24,8 @@ from volkeeper.operators.keyed import lookup
 WINDOW = 10
 SLOP = 2
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# The separators are listed singly: Java looks those up in a table, but tries ranges one by one.
+_WORD = "[^{}]+".format("".join(rf"\x{n:02X}" for n in range(128) if not chr(n).isalnum()))
 # Tables of a few numbers per benchmark word are broadcast up to this many rows, and else shuffled.
 _BROADCAST_ROWS = 1_000_000
 # Lists are intersected within zones of positions, which keeps long documents from being hot keys.
