@@ -120,7 +120,8 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, *, window: int = WINDOW, slop: int = 0
 ) -> DataFrame:
     """The rows without any of the :func:`benchmark_matches`, by default the exact ones."""
-    return without_rows(documents, benchmark_matches(documents, benchmark, window=window, slop=slop))
+    matches = benchmark_matches(documents, benchmark, window=window, slop=slop)
+    return without_rows(documents, matches)
 
 
 def _words() -> Column:
@@ -157,9 +158,8 @@ def _rarest_terms(terms: DataFrame, index: DataFrame, lists: int) -> DataFrame:
     ranked = counted.groupBy("phrase").agg(
         F.expr("sort_array(collect_list(struct(count, offset, term))) AS terms")
     )
-    return ranked.where("terms[0].count IS NOT NULL").selectExpr(
-        "phrase", f"transform(sequence(1, {lists}), n -> terms[least(n, size(terms)) - 1]) AS rarest"
-    )
+    rarest = f"transform(sequence(1, {lists}), n -> terms[least(n, size(terms)) - 1]) AS rarest"
+    return ranked.where("terms[0].count IS NOT NULL").selectExpr("phrase", rarest)
 
 
 def _intersected(index: DataFrame, queries: DataFrame, lists: int, slop: int) -> DataFrame:
@@ -196,12 +196,12 @@ def _verified(documents: DataFrame, places: DataFrame, slop: int) -> DataFrame:
             F.slice(text, anchor + 2, F.size(words) - offset - 1 + slop),
             F.slice(words, offset + 2, F.size(words)),
         )
-        gaps = F.when(_folded(F.get(text, anchor)) == words[offset], back + ahead + 1 - F.size(words))
+        is_anchored = _folded(F.get(text, anchor)) == words[offset]
         return F.struct(
             words.alias("words"),
             (anchor - back).cast("bigint").alias("first_word"),
             (anchor + ahead).cast("bigint").alias("last_word"),
-            gaps.alias("gaps"),
+            F.when(is_anchored, back + ahead + 1 - F.size(words)).alias("gaps"),
         )
 
     per_document = places.groupBy("document").agg(
