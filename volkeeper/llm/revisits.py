@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from volkeeper.functions.binding import let
 from volkeeper.llm.runtime import Workspace
-from volkeeper.llm.warc import canonical_url, parse_records
+from volkeeper.llm.warc import canonical_url, header, parse_records
 from volkeeper.operators.keyed import lookup
 from volkeeper.operators.ordered import Nearest, OrderedGroups
 
@@ -110,27 +111,26 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
-def _values(headers: Column, name: str) -> Column:
-    return F.filter(headers, lambda header: header["name"] == name)["value"]
-
-
 def _validators_agree(stored: Column, fresh: Column) -> Column:
     """Whether a 304 confirms the stored response; null if it has no validator.
 
     A strong entity tag needs the same strong tag, and a weak one the same tag of either kind. Only
     without a tag does the modification date decide.
     """
-    tag, stored_tag = (F.get(_values(headers, "etag"), 0) for headers in (fresh, stored))
-    date, stored_date = (F.get(_values(headers, "last-modified"), 0) for headers in (fresh, stored))
+    tag, stored_tag = header(fresh, "etag"), header(stored, "etag")
+    date, stored_date = header(fresh, "last-modified"), header(stored, "last-modified")
     same_tag = tag.eqNullSafe(stored_tag) | tag.eqNullSafe(F.concat(F.lit("W/"), stored_tag))
     return F.when(tag.isNotNull(), same_tag).when(date.isNotNull(), date.eqNullSafe(stored_date))
 
 
 def _merged(stored: Column, fresh: Column) -> Column:
     """The stored headers that the 304 does not replace, followed by its permitted ones."""
-    per_hop = F.split(F.lower(F.concat_ws(",", _values(fresh, "connection"))), r"\s*,\s*")
-    permitted = F.filter(
-        fresh, lambda h: ~h["name"].isin(*PROTECTED_HEADERS) & ~F.array_contains(per_hop, h["name"])
-    )
-    unchanged = F.filter(stored, lambda h: ~F.array_contains(permitted["name"], h["name"]))
-    return F.when(fresh.isNull(), stored).otherwise(F.concat(unchanged, permitted))
+    connection = F.filter(fresh, lambda each: each["name"] == "connection")["value"]
+    per_hop = F.split(F.lower(F.replace(F.concat_ws(",", connection), F.lit(" "))), ",")
+    permitted = _without(F.filter(fresh, lambda h: ~h["name"].isin(*PROTECTED_HEADERS)), per_hop)
+    merged = let(permitted, lambda new: F.concat(_without(stored, new["name"]), new))
+    return F.coalesce(merged, stored)
+
+
+def _without(headers: Column, names: Column) -> Column:
+    return let(names, lambda gone: F.filter(headers, lambda h: ~F.array_contains(gone, h["name"])))

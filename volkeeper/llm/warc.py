@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volkeeper.functions.binding import let
 from volkeeper.llm.runtime import in_batches, located
 
 _CONTENT_LENGTH = re.compile(rb"^content-length:\s*([0-9]+)", re.IGNORECASE | re.MULTILINE)
@@ -47,23 +48,20 @@ def parse_records(records: DataFrame) -> DataFrame:
     lower case. ``is_whole`` is false if the record is marked as truncated or is shorter than it
     says.
     """
-    head, message = F.col("head"), F.col("message")
 
     def field(name: str) -> Column:
-        value = F.regexp_extract(head, rf"(?i)\r\n{name}:[ \t]*<?([^\r\n]*?)>?[ \t]*(?:\r|\z)", 1)
-        return F.nullif(value, F.lit(""))
+        return F.nullif(F.btrim(header(F.col("fields"), name), F.lit("<>")), F.lit(""))
 
     length = field("content-length").try_cast("int")
-    is_whole = (F.col("n_bytes") == length) & field("warc-truncated").isNull()
-    status = F.regexp_extract(message, r"\AHTTP/[0-9.]+ +([0-9]{3})", 1).try_cast("int")
-    return (
+    is_whole = (F.length("block") == length) & field("warc-truncated").isNull()
+    status = F.regexp_extract("message", r"\AHTTP/[0-9.]+ +([0-9]{3})", 1).try_cast("int")
+    is_http = F.col("status").isNotNull()
+    parsed = (
         records.select(*_at_blank_line(F.col("record"), "head", "rest"))
-        .select("head", F.substring("rest", 1, length).alias("block"))
-        .select(
-            "head",
-            F.length("block").alias("n_bytes"),
-            *_at_blank_line(F.col("block"), "message", "body"),
-        )
+        .select(_headers(F.col("head")).alias("fields"), "rest")
+        .withColumn("block", F.substring("rest", 1, length))
+        .select("*", *_at_blank_line(F.col("block"), "message", "body"))
+        .withColumn("status", status)
         .select(
             field("warc-record-id").alias("record_id"),
             F.lower(field("warc-type")).alias("type"),
@@ -73,11 +71,18 @@ def parse_records(records: DataFrame) -> DataFrame:
             field("warc-refers-to").alias("refers_to"),
             field("warc-refers-to-date").try_cast("timestamp").alias("refers_to_date"),
             is_whole.eqNullSafe(True).alias("is_whole"),
-            status.alias("status"),
-            F.when(status.isNotNull(), _headers(message)).alias("headers"),
-            F.when(status.isNotNull(), F.col("body")).alias("payload"),
+            "status",
+            F.when(is_http, _headers(F.col("message"))).alias("headers"),
+            F.when(is_http, F.col("body")).alias("payload"),
         )
     )
+    # No filter is pushed below a generator, where it would parse the record again for each field.
+    return parsed.select(F.inline(F.array(F.struct("*"))))
+
+
+def header(headers: Column, name: str) -> Column:
+    """The value of the first of the headers with a name, which is given in lower case."""
+    return F.get(headers["value"], F.array_position(headers["name"], name).cast("int") - 1)
 
 
 def canonical_url(url: Column) -> Column:
@@ -89,10 +94,10 @@ def canonical_url(url: Column) -> Column:
     """
     scheme, host, path, query = (F.regexp_extract(F.trim(url), _URL, n) for n in range(1, 5))
     origin = F.regexp_replace(F.lower(F.concat(scheme, F.lit("://"), host)), _DEFAULT_PORT, "$1$2")
-    parameters = F.array_remove(F.split(_unescaped(query), "&"), "")
+    parameters = F.array_remove(F.split(let(query, _unescaped), "&"), "")
     parameters = F.filter(parameters, lambda parameter: ~parameter.rlike(_TRACKING))
     rest = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    resource = F.concat(origin, _without_dot_segments(_unescaped(path)))
+    resource = F.concat(origin, let(let(path, _unescaped), _without_dot_segments))
     return F.when(scheme != "", F.concat_ws("?", resource, rest))
 
 
