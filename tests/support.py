@@ -12,7 +12,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.fleets import INPUT_TABLES
 from volkeeper.operators.ordered import SLICE_ROWS_CONF
 from volkeeper.sources.files import Folder
 
@@ -20,9 +19,9 @@ from volkeeper.sources.files import Folder
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over an input folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
