@@ -111,15 +111,34 @@ def test_shingles_of_one_rank_are_ordered_alike_in_every_text():
     assert one == other and len(one) == 3
 
 
-@pytest.mark.parametrize(("width", "percent", "tile"), [(3, 90, 250_000), (2, 70, 700)])
-def test_classes_equal_a_comparison_of_all_pairs(spark, width, percent, tile):
-    rows = drifting_families(percent) + odd_documents(long_words=300 if tile < 1000 else 30_000)
+@pytest.mark.parametrize(("width", "percent", "chunk"), [(3, 90, 250_000), (2, 70, 700)])
+def test_classes_equal_a_comparison_of_all_pairs(spark, width, percent, chunk):
+    rows = drifting_families(percent) + odd_documents(long_words=300 if chunk < 1000 else 30_000)
     found = jaccard.jaccard_classes(
-        frame(spark, rows), width=width, percent=percent, tile_shingles=tile
+        frame(spark, rows), width=width, percent=percent, chunk_shingles=chunk
     )
     assert bag(found) == by_all_pairs(rows, width, percent)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_tiles_of_its_own(spark):
+    page = prose("page", 150)
+    rows = [doc(n, " ".join([*page[: n % 150], str(n), *page[n % 150 + 1 :]])) for n in range(6000)]
+    rows.append(doc(-1, " ".join(page[:135])))
+    documents = frame(spark, rows)
+
+    def few_edges(edges, workspace):
+        assert edges.count() < 2 * len(rows)
+        return smallest_reachable(edges, workspace)
+
+    with mock.patch.object(jaccard, "smallest_reachable", few_edges):
+        found = jaccard.jaccard_classes(documents, width=3, percent=89, chunk_shingles=9000)
+    stub = shingle_set(rows[-1]["text"], 3)
+    near_stub = {r["doc_id"] for r in rows[:-1] if are_similar(shingle_set(r["text"], 3), stub, 89)}
+    assert 0 < len(near_stub) < 6000
+    expected = {n: (-1, 5999 + (n in near_stub)) for n in range(6000)} | {-1: (-1, len(near_stub))}
+    assert by_key(found, "doc_id", "component_id", "n_links") == expected
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     words = prose(1, 14)
     rows = [

@@ -3,13 +3,11 @@
 1. Each set posts only its rarest shingles, as many as guarantee that similar sets share several.
 2. The sets in a posting list gather at the list's *anchor*, its first member. Near copies have the
    same anchor in most of their lists, so a set travels to few places, and no pairs are formed.
-3. Anchors are packed into bins, and an overfull bin is cut into chunks. A *tile* is one chunk or
-   two of a bin, and is joined by :mod:`volkeeper.llm.set_skipping`. A pair that meets in several
-   bins is counted in the lowest.
+3. The gathered sets are divided into :mod:`tiles <volkeeper.llm.tiles>` of a bounded size, each of
+   which is joined with :mod:`set-relation skipping <volkeeper.llm.set_skipping>`.
 4. A tile returns a row for each linked set, not for each link. Those rows form the components.
 
-Copies are one set throughout. Counting the links among *different* near copies takes time that is
-quadratic in their number, but is spread over tiles of a fixed size.
+Copies are one set throughout.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +25,14 @@ from volkeeper.llm.arrays import offsets_of
 from volkeeper.llm.components import smallest_reachable
 from volkeeper.llm.corpus import keyed_rows, row_id
 from volkeeper.llm.runtime import Workspace
-from volkeeper.llm.set_skipping import largest_partners, similar_sets, smallest_partner
+from volkeeper.llm.set_skipping import largest_partners, smallest_partner
 from volkeeper.llm.shingles import Rarity, Shingles
+from volkeeper.llm.tiles import CHUNK_SHINGLES, TiledJoin
 from volkeeper.operators.keyed import lookup
 
-TILE_SHINGLES = 250_000
-
 
 def jaccard_classes(
-    documents: DataFrame, *, width: int = 5, percent: int = 80, tile_shingles: int = TILE_SHINGLES
+    documents: DataFrame, *, width: int = 5, percent: int = 80, chunk_shingles: int = CHUNK_SHINGLES
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles are at least ``percent`` similar.
 
@@ -45,10 +41,10 @@ def jaccard_classes(
 
     A text that is null or has no words is linked with nothing. Repeated rows are linked like any
     copies. A row without an id takes part in links, but names a component only if no row of it has
-    an id; the name is then null. ``tile_shingles`` sets the memory of a task, not the result.
+    an id; the name is then null. ``chunk_shingles`` sets the memory of a task, not the result.
     """
     with Workspace(documents.sparkSession, "jaccard") as workspace:
-        classes = _classes(documents, width, percent, tile_shingles, workspace)
+        classes = _classes(documents, TiledJoin(width, percent, chunk_shingles), workspace)
     return classes.select(
         "row_id.doc_id", "n_shingles", F.col("first_row.doc_id").alias("component_id"), "n_links"
     )
@@ -61,17 +57,13 @@ def drop_near_duplicates(documents: DataFrame, *, width: int = 5, percent: int =
     and text, one stays.
     """
     with Workspace(documents.sparkSession, "jaccard") as workspace:
-        classes = _classes(documents, width, percent, TILE_SHINGLES, workspace)
+        classes = _classes(documents, TiledJoin(width, percent), workspace)
     return _one_row_each(keyed_rows(documents), classes.where("row_id = first_row")).select("row.*")
 
 
-def _classes(
-    documents: DataFrame, width: int, percent: int, tile_shingles: int, workspace: Workspace
-) -> DataFrame:
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent from 1 to 100")
+def _classes(documents: DataFrame, join: TiledJoin, workspace: Workspace) -> DataFrame:
     texts = documents.select(row_id(), "text")
-    rows = workspace.step(_described(texts, width, percent))
+    rows = workspace.step(_described(texts, join.width, join.percent))
     sets = workspace.step(
         rows.where("n_shingles > 0")
         .groupBy("set_key", "n_shingles", "least_shared")
@@ -80,8 +72,8 @@ def _classes(
             F.expr("min(struct(row_id.doc_id IS NULL AS nameless, row_id)) AS first"),
         )
     )
-    seats = workspace.step(_seats(_gathered(rows, sets, workspace), tile_shingles))
-    links = workspace.step(_joined_tiles(texts, seats, width, percent))
+    gathered = workspace.step(_one_row_each(texts, _gathered(rows, sets, workspace)))
+    links = workspace.step(join.links(gathered, workspace))
     roots = smallest_reachable(links.withColumnRenamed("set_key", "node"), workspace)
     linked = links.groupBy("set_key").agg(F.sum("linked").alias("linked"))
     members = (
@@ -168,7 +160,10 @@ def _gathered(rows: DataFrame, sets: DataFrame, workspace: Workspace) -> DataFra
         .groupBy("member", "anchor")
         .count()
         .groupBy("member")
-        .agg(F.sum("count").alias("shared"), F.collect_list("anchor").alias("anchors"))
+        .agg(
+            F.expr("sum(count) AS shared"),
+            F.expr("sort_array(collect_list(struct(count, anchor)), false).anchor AS anchors"),
+        )
     )
     return workspace.step(
         sets.join(shared, F.xxhash64("set_key") == F.col("member"))
@@ -177,67 +172,6 @@ def _gathered(rows: DataFrame, sets: DataFrame, workspace: Workspace) -> DataFra
     )
 
 
-def _seats(gathered: DataFrame, tile_shingles: int) -> DataFrame:
-    """For each set the bins that it goes to, with its chunk and the number of chunks in each."""
-    load = gathered.selectExpr("coalesce(sum(n_shingles * size(anchors)), 0)").first()[0]
-    tasks = int(gathered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_bins = max(tasks, 2 * load // tile_shingles)
-    binned = gathered.selectExpr(
-        "*", f"explode(array_distinct(transform(anchors, a -> pmod(a, {n_bins}L)))) AS bin"
-    )
-    chunks = binned.groupBy("bin").agg(
-        F.expr(f"least(ceil(sum(n_shingles) / {tile_shingles}), count(*)) AS chunks")
-    )
-    seat = "struct(bin, chunks, pmod(xxhash64(bin, set_key), chunks) AS chunk)"
-    return (
-        lookup(binned, chunks, "bin")
-        .groupBy("row_id", "set_key", "n_shingles", "copies")
-        .agg(F.expr(f"collect_list({seat}) AS seats"))
-    )
-
-
-def _joined_tiles(texts: DataFrame, seats: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each tile and linked set: the rows it is ``linked`` with there, and its local ``root``.
-
-    Texts travel instead of their sets, being smaller.
-    """
-
-    def join(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("n_shingles").combine_chunks()
-        sets = list(Shingles(tile["text"].chunk(0), width).sets())
-        marks = tile["marks"].to_numpy(zero_copy_only=False)
-        copies = tile["copies"].to_numpy()
-        by_key = pc.sort_indices(tile["set_key"]).to_numpy()
-        roots, linked = by_key.argsort(), np.zeros_like(copies)
-        for number, partners in similar_sets(sets, marks, percent):
-            linked[number] += copies[partners].sum()
-            linked[partners] += copies[number]
-            met = np.append(roots[partners], roots[number])
-            if met.min() != met.max():
-                roots[np.isin(roots, met, kind="table")] = met.min()
-        keys = tile["set_key"]
-        found = pa.table({"set_key": keys, "root": keys.take(by_key[roots]), "linked": linked})
-        return found.filter(linked > 0)
-
-    # Sets that share a mark meet elsewhere: in a lower bin, or in the tile of their own chunk.
-    marks = "concat(filter(seats.bin, b -> b < bin), IF(other = chunk, array(), array(-1 - chunk)))"
-    return (
-        _one_row_each(texts, seats)
-        .selectExpr("*", "inline(seats)")
-        .selectExpr("*", "explode(sequence(0, chunks - 1)) AS other")
-        .selectExpr(
-            "struct(bin, least(chunk, other), greatest(chunk, other)) AS tile",
-            "set_key",
-            "n_shingles",
-            "copies",
-            "text",
-            f"{marks} AS marks",
-        )
-        .groupBy("tile")
-        .applyInArrow(join, "set_key binary, root binary, linked bigint")
-    )
-
-
 def _one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row for each ``row_id`` that is ``wanted``, with the columns of both."""
     return rows.dropDuplicates(["row_id"]).join(wanted.dropDuplicates(["row_id"]), "row_id")
