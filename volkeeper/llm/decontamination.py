@@ -37,9 +37,9 @@ def postings(documents: DataFrame) -> DataFrame:
 
     Store it to test several benchmarks against one corpus.
     """
-    words = documents.select(
-        F.xxhash64(row_id()).alias("document"), F.posexplode(_words()).alias("position", "word")
-    )
+    # Beside a generator, the key would be computed from the whole text once for every word.
+    texts = documents.select(F.xxhash64(row_id()).alias("document"), "text")
+    words = texts.select("document", F.posexplode(_words()).alias("position", "word"))
     return words.select(F.xxhash64(_folded(F.col("word"))).alias("term"), "document", "position")
 
 
