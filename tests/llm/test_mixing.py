@@ -84,6 +84,13 @@ def test_the_mix_holds_each_row_as_often_as_planned(spark):
     assert bag(taken, "doc_id", "source") == +expected
 
 
+def test_a_flood_of_one_row_is_spread_over_tasks_and_still_meets_its_target(spark):
+    rows = [doc(1, "word", source="a")] * 28_000 + [doc(2, "word", source="b")] * 14_000
+    taken = mixed(frame(spark, rows), Recipe((5, 2)))
+    assert bag(taken, "doc_id") == {(1,): 30_000, (2,): 12_000}
+    assert len(bag(taken.where("doc_id = 1").selectExpr("spark_partition_id()"))) > 1
+
+
 def test_named_weights_and_a_budget_that_the_sources_cannot_fill(spark):
     rows = [doc(n, "two words", source=source) for n, source in enumerate(["a", "b", None] * 10)]
     weights = spark.createDataFrame(pa.table({"source": ["a", None, "gone"], "weight": [9, 1, 5]}))

@@ -66,20 +66,29 @@ def mix_plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     A null or blank text has size 0 and is not taken. Repeated rows are rounded one by one.
     """
-    return _planned(documents, recipe).drop("row_id")
+    with Workspace(documents.sparkSession, "mixing") as workspace:
+        return _planned(documents, recipe, workspace).drop("row_id")
 
 
 def mixed(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Every row of ``documents`` as often as the :func:`mix_plan` takes it."""
-    wanted = _planned(documents, recipe).groupBy("row_id").agg(F.sum("copies").alias("copies"))
+    with Workspace(documents.sparkSession, "mixing") as workspace:
+        plan = _planned(documents, recipe, workspace)
+        wanted = workspace.result(plan.groupBy("row_id").agg(F.sum("copies").alias("times")))
     rows = documents.select(_whole_row_id(documents), F.struct("*").alias("row"))
-    # In two steps, so that a row repeated by the million needs no array of that length.
-    return (
-        rows.dropDuplicates(["row_id"])
-        .join(wanted.where("copies > 0"), "row_id")
-        .selectExpr("*", f"explode(sequence(0, copies - 1, {_BATCH_ROWS})) AS done")
-        .selectExpr("row", f"explode(sequence(1, least(copies - done, {_BATCH_ROWS})))")
-        .select("row.*")
+    return _repeated(rows.dropDuplicates(["row_id"]).join(wanted, "row_id")).select("row.*")
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row so many ``times``, numbered in ``repeat``. Long runs are shared among tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    short = rows.where(f"times BETWEEN 1 AND {_BATCH_ROWS}").selectExpr("*", "0L AS done")
+    long = rows.where(f"times > {_BATCH_ROWS}").selectExpr(
+        "*", f"explode(sequence(0, times - 1, {_BATCH_ROWS})) AS done"
+    )
+    return short.unionByName(long.repartition(tasks, "row_id", "done")).selectExpr(
+        "* EXCEPT (times, done)",
+        f"explode(sequence(done, least(done + {_BATCH_ROWS}, times) - 1)) AS repeat",
     )
 
 
@@ -88,45 +97,37 @@ def _whole_row_id(documents: DataFrame) -> Column:
     return row_id(F.struct(*others).cast("string"))
 
 
-def _planned(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    with Workspace(documents.sparkSession, "mixing") as workspace:
-        sized = workspace.step(
-            documents.select(
-                _whole_row_id(documents),
-                "source",
-                F.coalesce(F.regexp_count("text", F.lit(NON_SPACE)), F.lit(0))
-                .cast("bigint")
-                .alias("size"),
-                F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("lot"),
-            )
-        )
-        sources = workspace.step(
-            sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+def _planned(documents: DataFrame, recipe: Recipe, workspace: Workspace) -> DataFrame:
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(NON_SPACE))
+    sized = documents.select(
+        _whole_row_id(documents),
+        "source",
+        words.cast("bigint").alias("size"),
+        F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("lot"),
+    )
+    # Repeated rows are counted and numbered, so that each of them draws a lot of its own.
+    distinct = workspace.step(sized.groupBy(*sized.columns).agg(F.count("*").alias("times")))
+    sources = workspace.step(
+        distinct.groupBy("source").agg(
+            F.expr("sum(size * times) AS source_size"),
+            F.expr(f"ceil(sum(times) / {recipe.fan_in}) AS nodes"),
         )
-        targets = _targets(workspace.step(_weighted(sources, recipe.weights)), recipe)
-        rate = f"coalesce(least(try_divide(target, source_size), {recipe.max_copies}), 0)"
-        undecided = lookup(sized, targets, "source", nulls_match=True).selectExpr(
-            "* EXCEPT (n)",
-            f"ceil(n / {recipe.fan_in}) AS nodes",
-            f"pmod(lot, ceil(n / {recipe.fan_in})) AS node",
+    )
+    targets = _targets(workspace.step(_weighted(sources, recipe.weights)), recipe)
+    rate = f"least(coalesce(try_divide(target, source_size), 0), {recipe.max_copies})"
+    leaves = (
+        lookup(_repeated(distinct), targets, "source", nulls_match=True)
+        .withColumn("lot", F.xxhash64("lot", "repeat"))
+        .selectExpr(
+            "* EXCEPT (repeat)",
+            "pmod(lot, nodes) AS node",
             f"IF(size = 0, 0, floor({rate})) AS copies",
             f"({rate} % 1) * size AS mass",
         )
-        nodes = sources.selectExpr(f"coalesce(ceil(max(n) / {recipe.fan_in}), 1)").first()[0]
-        decided = []
-        while True:
-            level = workspace.result(_duels(undecided))
-            decided.append(level.where("mass = 0"))
-            if nodes == 1:
-                break
-            nodes = -(-nodes // recipe.fan_in)
-            undecided = level.where("mass > 0").withColumns(
-                {
-                    "node": F.expr(f"node DIV {recipe.fan_in}"),
-                    "nodes": F.expr(f"ceil(nodes / {recipe.fan_in})"),
-                }
-            )
-    return reduce(DataFrame.unionByName, decided).selectExpr(
+    )
+    widest = sources.selectExpr("coalesce(max(nodes), 1)").first()[0]
+    levels = _climb(leaves, widest, recipe.fan_in, workspace)
+    return reduce(DataFrame.unionByName, levels).selectExpr(
         "row_id.doc_id",
         "size",
         "source_size",
@@ -138,6 +139,19 @@ def _planned(documents: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
+def _climb(rows: DataFrame, widest: int, fan_in: int, workspace: Workspace) -> Iterator[DataFrame]:
+    """The rows that each level of the trees decides. The widest tree has so many leaves."""
+    while True:
+        level = workspace.result(_duels(rows))
+        yield level.where("mass = 0")
+        if widest == 1:
+            return
+        widest = -(-widest // fan_in)
+        rows = level.where("mass > 0").withColumns(
+            {"node": F.expr(f"node DIV {fan_in}"), "nodes": F.expr(f"ceil(nodes / {fan_in})")}
+        )
+
+
 def _weighted(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:
     if isinstance(weights, DataFrame):
         given = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
