@@ -6,14 +6,11 @@ import random
 import re
 from string import ascii_lowercase, ascii_uppercase
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volkeeper.statements import statement
-
 DOCUMENTS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -84,13 +81,6 @@ def table_rows(data_dir: str, table: str = "documents") -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def by_statement(data_dir: str, name: str) -> pa.Table:
-    """What the SQL statement of a job gives on a folder's documents."""
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        return connection.sql(statement(name)).to_arrow_table()
-
-
 def spaced_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_FOLD))
 

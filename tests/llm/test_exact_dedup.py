@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.llm.corpora import by_statement, doc, frame, odd_documents, prose
-from tests.support import assert_matches, bag, by_key
+from tests.llm.corpora import doc, frame, odd_documents, prose
+from tests.support import assert_matches, bag, by_key, run_sql
 from volkeeper.llm import jobs
 from volkeeper.llm.exact_dedup import Directory, exact_duplicates
+from volkeeper.statements import statement
 
 
 def by_grouping(rows):
@@ -35,7 +36,7 @@ def test_groups_are_those_of_equal_texts(spark, options):
 def test_only_overfull_buckets_split_and_the_directory_doubles_for_them():
     directory = Directory()
     directory.split_overfull(np.array([6, 6, 2, 2, 1, 1, 1, 1]), capacity=10)
-    assert (directory.buckets() >> 60).tolist() == [0, 1, 2, 2, 4, 4, 4, 4]
+    assert directory.buckets().tolist() == [0, 1, 2, 2, 3, 3, 3, 3]
     assert directory.local_depths.tolist() == [3, 3, 2, 2, 1, 1, 1, 1]
 
 
@@ -70,5 +71,5 @@ def test_copies_reach_their_owner_once_per_task(spark, out):
 
 
 def test_the_job_returns_what_its_statement_says(spark, sample):
-    data = sample(0.01)
-    assert_matches(jobs.duplicate_report(spark, data), by_statement(data, "duplicate_report"))
+    expected = run_sql(sample(0.01), statement("duplicate_report"))
+    assert_matches(jobs.duplicate_report(spark, sample(0.01)), expected)

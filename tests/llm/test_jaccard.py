@@ -9,13 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import by_statement, doc, frame, odd_documents, prose, spaced_words
-from tests.support import assert_matches, bag, by_key
+from tests.llm.corpora import doc, frame, odd_documents, prose, spaced_words
+from tests.support import assert_matches, bag, by_key, run_sql
 from volkeeper.llm import jaccard, jobs, set_skipping
 from volkeeper.llm.components import smallest_reachable
 from volkeeper.llm.runtime import Workspace
 from volkeeper.llm.set_skipping import similar_sets, smallest_partner
 from volkeeper.llm.shingles import Rarity, Shingles
+from volkeeper.statements import statement
 
 
 def shingle_set(text, width):
@@ -166,5 +167,5 @@ def test_components_of_long_paths_and_stars(spark):
 
 
 def test_the_job_returns_what_its_statement_says(spark, sample):
-    data = sample(0.01)
-    assert_matches(jobs.similar_documents(spark, data), by_statement(data, "similar_documents"))
+    expected = run_sql(sample(0.01), statement("similar_documents"))
+    assert_matches(jobs.similar_documents(spark, sample(0.01)), expected)

@@ -35,7 +35,7 @@ _ID_BYTES = 40
 _ODD_SPACING = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 _PAGE = pa.schema(
     {
-        "bucket": pa.int64(),
+        "bucket": pa.int32(),
         "key": pa.int64(),
         "text": pa.binary(),
         "n_bytes": pa.int32(),
@@ -92,8 +92,7 @@ def exact_duplicates(
         directory.split_overfull(_loads(entries, directory.depth, bucket_bytes), bucket_bytes)
         slots = stored(spark.createDataFrame(directory.slots()), f"{index_dir}/directory")
         routed = entries.join(F.broadcast(slots), _slot(directory.depth) == F.col("slot"))
-        owned = routed.groupBy("bucket").applyInArrow(_own_bucket, from_arrow_schema(_PAGE))
-        pages = stored(owned, f"{index_dir}/pages")
+        pages = stored(_pages(routed, int(directory.buckets()[-1]) + 1), f"{index_dir}/pages")
         verdicts = pages.selectExpr("explode(tickets) AS ticket", "keep_id", "group_size", "keeper")
         return workspace.result(
             runs.select("ticket", "ids", "text_sha256")
@@ -113,8 +112,7 @@ def exact_duplicates(
 class Directory:
     """The local depth of the bucket behind each slot.
 
-    A bucket of local depth ``d`` holds the keys that agree in their first ``d`` bits, and is named
-    by the lowest of them.
+    A bucket of local depth ``d`` holds the keys that agree in their first ``d`` bits.
     """
 
     local_depths: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int32))
@@ -130,9 +128,9 @@ class Directory:
         return cls(slots["local_depth"].to_numpy().copy())
 
     def buckets(self) -> np.ndarray:
-        """The bucket of each slot."""
-        leading = np.arange(len(self.local_depths)) >> self.depth - self.local_depths
-        return leading << KEY_BITS - self.local_depths
+        """The bucket of each slot. Buckets are numbered in the order of their keys."""
+        is_first = np.arange(len(self.local_depths)) % (1 << self.depth - self.local_depths) == 0
+        return is_first.cumsum(dtype=np.int32) - 1
 
     def slots(self) -> pa.Table:
         columns = [np.arange(len(self.local_depths)), self.buckets(), self.local_depths]
@@ -142,7 +140,7 @@ class Directory:
         """Split buckets until they fit. ``loads`` are by first bits, and no split goes deeper."""
         deepest = len(loads).bit_length() - 1
         while True:
-            _, buckets = np.unique(self.buckets(), return_inverse=True)
+            buckets = self.buckets()
             filled = np.bincount(buckets, loads.reshape(len(buckets), -1).sum(axis=1))
             splits = (filled[buckets] > capacity) & (self.local_depths < deepest)
             if not splits.any():
@@ -191,6 +189,18 @@ def _loads(entries: DataFrame, least_depth: int, bucket_bytes: int) -> np.ndarra
     return loads
 
 
+def _pages(entries: DataFrame, n_buckets: int) -> DataFrame:
+    """Deal the buckets out to their owners, each of which gets a range of them."""
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_owner = max(n_buckets // tasks, 1)
+    return (
+        entries.withColumn("owner", F.expr(f"int(bucket DIV {per_owner})"))
+        .repartitionById(-(-n_buckets // per_owner), "owner")
+        .groupBy("owner", "bucket")
+        .applyInArrow(_own_bucket, from_arrow_schema(_PAGE))
+    )
+
+
 def _own_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Insert a bucket's entries, and note for each distinct text the tickets that led to it.
 
