@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from volkeeper.llm.arrays import offsets_of
 from volkeeper.llm.components import smallest_reachable
 from volkeeper.llm.corpus import keyed_rows, row_id
-from volkeeper.llm.runtime import Workspace
+from volkeeper.llm.runtime import Workspace, mapped
 from volkeeper.llm.set_skipping import largest_partners, smallest_partner
 from volkeeper.llm.shingles import Rarity, Shingles
 from volkeeper.llm.tiles import CHUNK_SHINGLES, TiledJoin
@@ -115,7 +115,7 @@ def _described(texts: DataFrame, width: int, percent: int) -> DataFrame:
             )
 
     columns = "set_key binary, n_shingles bigint, least_shared bigint, terms array<bigint>"
-    return texts.mapInArrow(describe, f"row_id {dict(texts.dtypes)['row_id']}, {columns}")
+    return mapped(texts, describe, f"row_id {dict(texts.dtypes)['row_id']}, {columns}")
 
 
 def _spare(size: int, percent: int) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import itertools
 from collections.abc import Callable, Iterable, Iterator
@@ -15,6 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from volkeeper.session import checkpoint_root, configure, new_folder
 from volkeeper.sources.files import Folder
@@ -28,6 +30,8 @@ _SUM_SLICES = 64
 
 _shipping = Lock()
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def prepare(spark: SparkSession) -> None:
     """Apply the settings that corpus jobs count on, except where the user chose others."""
@@ -95,6 +99,23 @@ class Workspace(Folder):
         return stored(rows, self.path(f"results/{next(self._numbers)}"))
 
 
+def release_memory() -> None:
+    """Give back what the allocators hold free, since a worker lives on beside later stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
+def mapped(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for a function that needs much memory, which each task releases at its end."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def located(path: str) -> tuple[FileSystem, str]:
     """For a full Hadoop path, the file system and path through which a Python worker reaches it."""
     return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
@@ -144,7 +165,7 @@ def summed(
         yield packed(key[0].as_py(), sum(parts))
 
     total = np.zeros(size, dtype)
-    slices = rows.mapInArrow(fill, schema).groupBy("slice").applyInArrow(merge, schema)
+    slices = mapped(rows, fill, schema).groupBy("slice").applyInArrow(merge, schema)
     for number, cells in slices.collect():
         total[bounds[number] : bounds[number + 1]] = unpacked(cells)
     return total

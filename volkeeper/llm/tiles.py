@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volkeeper.llm.runtime import Workspace
+from volkeeper.llm.runtime import Workspace, release_memory
 from volkeeper.llm.set_skipping import similar_sets
 from volkeeper.llm.shingles import Shingles
 from volkeeper.operators.keyed import lookup
@@ -28,7 +28,6 @@ from volkeeper.operators.keyed import lookup
 CHUNK_SHINGLES = 250_000
 # So many sets of a crowd vote on its consensus. That decides how much work is saved, no more.
 _VOTERS = 9
-_LINKS = "set_key binary, root binary, linked bigint"
 
 
 @dataclass(frozen=True)
@@ -116,6 +115,11 @@ class TiledJoin:
         )
 
     def _joined(self, seated: DataFrame) -> DataFrame:
+        def join(tile: pa.Table) -> pa.Table:
+            links = self._join_tile(tile)
+            release_memory()
+            return links
+
         number = "pmod(xxhash64(bin, set_key), filter(parts, p -> p.part <=> clique)[0].chunks)"
         # Sets that share a mark meet elsewhere: in a lower bin, or in the tile of their own chunk.
         marks = "concat(filter(seats.bin, b -> b < bin), array_remove(array(own), other)) AS marks"
@@ -130,7 +134,7 @@ class TiledJoin:
                 *("set_key", "n_shingles", "copies", "text", marks),
             )
             .groupBy("tile")
-            .applyInArrow(lambda tile: self._join_tile(tile), _LINKS)
+            .applyInArrow(join, "set_key binary, root binary, linked bigint")
         )
 
     def _join_tile(self, tile: pa.Table) -> pa.Table:

@@ -34,7 +34,7 @@ from volkeeper.llm import simple8b
 from volkeeper.llm.arrays import binary_array, offsets_of
 from volkeeper.llm.corpus import valid_text
 from volkeeper.llm.encoding import encoder_for, tokenizer_file
-from volkeeper.llm.runtime import Workspace, located, prepare, stored
+from volkeeper.llm.runtime import Workspace, located, mapped, prepare, stored
 from volkeeper.operators.ordered import OrderedGroups, Total
 from volkeeper.sources.files import Folder
 
@@ -98,7 +98,7 @@ def write_token_files(
     order = F.asc_nulls_last("doc_id"), "text_hash"
     ordered = texts.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
     with Workspace(documents.sparkSession, "token-files") as workspace:
-        entries = ordered.select("doc_id", "text").mapInArrow(write, from_arrow_schema(_INDEX))
+        entries = mapped(ordered.select("doc_id", "text"), write, from_arrow_schema(_INDEX))
         segments = workspace.step(entries).withColumn("corpus", F.lit(0))
         starts = {"start": Total("n_tokens", inclusive=False)}
         placed = OrderedGroups(segments, "corpus", "shard", "offset").scan(segments, starts)
@@ -132,7 +132,7 @@ def read_token_files(spark: SparkSession, token_dir: str) -> DataFrame:
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = spark.read.parquet(folder.path("index")).repartition(tasks)
-    return index.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return mapped(index, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 @dataclass(frozen=True)
