@@ -110,7 +110,9 @@ def _parsed_lines(documents: DataFrame, depth: int) -> DataFrame:
 
     A line of nothing but numbers stays as it is; masked, it would match any row of figures.
     """
-    lines = documents.select(row_id(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Beside a generator, the key would be computed from the whole text once for every line.
+    texts = documents.select(row_id(), "text")
+    lines = texts.select("row_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     line = F.col("line")
     has_fields = line.rlike("[0-9]") & line.rlike(_TOKEN_WITHOUT_DIGIT)
     masked = F.when(has_fields, F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(line)
