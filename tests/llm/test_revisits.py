@@ -4,6 +4,8 @@ import gzip
 import random
 
 import pyarrow as pa
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support import as_if_huge, by_key, values
@@ -148,4 +150,23 @@ def test_records_are_read_from_plain_and_compressed_files(spark, tmp_path):
     (tmp_path / "c.warc.gz").write_bytes(b"".join(members[2:])[:-20_000])
     *whole, cut = values(read_records(spark, str(tmp_path)), "record")
     assert whole == records[:4]
-    assert records[4].startswith(cut) and cut != records[4]
+    assert records[4].startswith(cut) and 25_000 < len(cut) < len(records[4])
+
+
+@pytest.mark.parametrize("length", [2**50, 10**30])
+def test_a_length_beyond_the_end_of_the_file_takes_what_is_there(spark, tmp_path, length):
+    records = [
+        record("good", "http://a.example", 1, 200, body=b"x" * 3_000_000),
+        b"WARC/1.1\r\nContent-Length: %d\r\n\r\nshort" % length,
+    ]
+    (tmp_path / "a.warc").write_bytes(b"\r\n\r\n".join(records))
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"\r\n\r\n".join(records)))
+    assert values(read_records(spark, str(tmp_path)), "record") == sorted(records * 2)
+
+
+def test_damaged_compression_is_reported_with_its_file(spark, tmp_path):
+    # The second member is corrupted on purpose.
+    member = gzip.compress(record("good", "http://a.example", 1, 200))
+    (tmp_path / "broken.warc.gz").write_bytes(member + member[:10] + b"\xff" * 40)
+    with pytest.raises(PythonException, match="broken.warc.gz is damaged"):
+        read_records(spark, str(tmp_path)).collect()

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import gzip
 import re
+import zlib
 from collections.abc import Iterator
-from io import BufferedReader
-from typing import BinaryIO
+from io import BufferedIOBase, BufferedReader
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volkeeper.functions.binding import let
-from volkeeper.llm.runtime import in_batches, located
+from volkeeper.llm.runtime import in_batches, located, prepare
 
+_READ_BYTES = 1 << 20
 _CONTENT_LENGTH = re.compile(rb"^content-length:\s*([0-9]+)", re.IGNORECASE | re.MULTILINE)
 _URL = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]+)([^?#]*)\??([^#]*)"
 _DEFAULT_PORT = r"\A(?:(http:.*):80|(https:.*):443)\z"
@@ -26,16 +27,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The bytes of each ``record`` in the WARC files at a path or pattern.
 
     Files that end in ``.gz`` are decompressed. Each is streamed by one task, and PyArrow on the
-    executors must reach it. A record that is cut off is returned as far as it goes.
+    executors must reach it. A record that is cut off, or states a length beyond the end of its
+    file, is returned as far as it goes. Damaged compression raises an error that names the file.
     """
+    prepare(spark)
     schema = pa.schema({"record": pa.binary()})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (name for batch in batches for name in batch["path"].to_pylist()):
-            files, source = located(name)
-            with files.open_input_stream(source, compression=None) as raw:
-                stream = gzip.open(raw) if name.endswith(".gz") else BufferedReader(raw)
-                yield from in_batches(({"record": r} for r in _split(stream)), schema, "record")
+            yield from in_batches(({"record": r} for r in _records_of(name)), schema, "record")
 
     listed = spark.read.format("binaryFile").load(path).select("path")
     return listed.mapInArrow(read, "record binary")
@@ -101,7 +101,16 @@ def canonical_url(url: Column) -> Column:
     return F.when(scheme != "", F.concat_ws("?", resource, rest))
 
 
-def _split(stream: BinaryIO) -> Iterator[bytes]:
+def _records_of(name: str) -> Iterator[bytes]:
+    files, source = located(name)
+    with files.open_input_stream(source, compression=None) as raw:
+        try:
+            yield from _split(gzip.open(raw) if name.endswith(".gz") else BufferedReader(raw))
+        except (gzip.BadGzipFile, zlib.error) as error:
+            raise ValueError(f"{name} is damaged: {error}") from error
+
+
+def _split(stream: BufferedIOBase) -> Iterator[bytes]:
     record = bytearray()
     try:
         for line in stream:
@@ -110,7 +119,11 @@ def _split(stream: BinaryIO) -> Iterator[bytes]:
             elif record:
                 stated = _CONTENT_LENGTH.search(bytes(record))
                 record += line
-                record += stream.read(int(stated[1])) if stated else b""
+                # The stated length may be wrong, so no room is reserved for it.
+                missing = int(stated[1]) if stated else 0
+                while missing and (piece := stream.read1(min(missing, _READ_BYTES))):
+                    record += piece
+                    missing -= len(piece)
                 yield bytes(record)
                 record.clear()
     except EOFError:
