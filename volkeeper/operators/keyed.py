@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most keys that are collected to filter a scan. More would let few row groups be skipped.
+MAX_PROBED_KEYS = 1000
+
 
 def lookup(
     rows: DataFrame,
@@ -53,6 +56,18 @@ def restricted(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return lookup(table, wanted.select(key).distinct(), key, "semi")
 
 
+def probed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """:func:`restricted` for stored rows that are often few, such as those of one trigger.
+
+    Few keys become a filter of the scan, which skips each row group whose Bloom filter has none
+    of them. Beyond ``MAX_PROBED_KEYS`` they are joined, with the same result.
+    """
+    keys = wanted.select(key).dropna().distinct().take(MAX_PROBED_KEYS + 1)
+    if len(keys) > MAX_PROBED_KEYS:
+        return restricted(table, wanted, key)
+    return table.where(F.col(key).isin([value for (value,) in keys]))
+
+
 def first_per(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """The first row of each key in the given order. Each task ships one row per key."""
     return _extreme_per(rows, key, order, "min")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from volkeeper.functions.times import as_utc
 from volkeeper.operators.keyed import last_per
-from volkeeper.schemas import COLUMNS, SERVICE_TABLES, ddl
+from volkeeper.schemas import COLUMNS, HISTORY, SERVICE_TABLES, STREAMED_BACKUPS, ddl
 from volkeeper.session import new_folder, run_together
 from volkeeper.sources.files import Folder
 from volkeeper.sources.tables import conformed, empty_table, file_name
@@ -41,6 +41,16 @@ REWRITE_SHARE = 0.125
 _PATCH_NUMBER = "_patch"
 _HALF = "half"
 _ID = {"id": "bigint"}
+# Streams seek a few backups in these tables at every trigger. Backup ids are random, so a row
+# group's smallest and largest say nothing; it gets a Bloom filter of a size that fits its rows.
+_PROBED_FOLDERS = (f"tables/{HISTORY}/", f"tables/{STREAMED_BACKUPS}/")
+_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#backup_id": "true",
+    "parquet.bloom.filter.fpp#backup_id": "0.0001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#backup_id": "13",
+    "parquet.bloom.filter.max.bytes": str(8 << 20),
+}
 
 _log = logging.getLogger(__name__)
 
@@ -373,13 +383,14 @@ class Change:
 
     def _write(self, folders: list[str]) -> None:
         due = [folder for folder in folders if folder in self._unwritten]
-        run_together(
-            self.store.spark,
-            (partial(self._unwritten[f].write.parquet, self.store.folder.path(f)) for f in due),
-        )
+        run_together(self.store.spark, (partial(self._write_folder, folder) for folder in due))
         for folder in due:
             del self._unwritten[folder]
 
+    def _write_folder(self, folder: str) -> None:
+        options = _BLOOM_FILTER if folder.startswith(_PROBED_FOLDERS) else {}
+        self._unwritten[folder].write.options(**options).parquet(self.store.folder.path(folder))
+
 
 def _manifest_name(number: int) -> str:
     return f"versions/{number:08d}.json"

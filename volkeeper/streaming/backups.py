@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from volkeeper.functions.durations import time_after
 from volkeeper.functions.times import EPOCH, as_utc, present, sql_instant, unix_seconds
 from volkeeper.operators.calls import CLOSING_POLL, CREATE, FINAL_POLL, POLL, earliest
-from volkeeper.operators.keyed import flag, lookup, restricted, stacked
+from volkeeper.operators.keyed import flag, lookup, probed, restricted, stacked
 from volkeeper.operators.numbering import with_rising_ids
 from volkeeper.operators.permission import with_managed
 from volkeeper.schemas import (
@@ -229,8 +229,8 @@ def stream_history_append(
 
 def _record_backups(changed: DataFrame, change: Change) -> None:
     """Append backups seen for the first time, and correct own rows that a late call changed."""
-    history = restricted(change.read(HISTORY), changed, "backup_id")
-    streamed = restricted(change.read(STREAMED_BACKUPS), changed, "backup_id")
+    history = probed(change.read(HISTORY), changed, "backup_id")
+    streamed = probed(change.read(STREAMED_BACKUPS), changed, "backup_id")
     seen = streamed.selectExpr("backup_id", "id", "true AS seen")
     matched = with_managed(changed, history).join(seen, "backup_id", "left")
     matched = change.record("matched_backups", matched)

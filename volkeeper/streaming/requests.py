@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volkeeper.operators import permission, requests
-from volkeeper.operators.keyed import restricted
+from volkeeper.operators.keyed import probed
 from volkeeper.plans.storage import patch_queue
 from volkeeper.schemas import (
     ADMISSIONS,
@@ -71,7 +71,7 @@ def stream_delete_permission(
     asked = first_deliveries(stream.log(DELETE_REQUESTS).drop("project_id"))
 
     def answer(batch: DataFrame, change: Change) -> None:
-        recorded = restricted(change.read(HISTORY), batch, "backup_id")
+        recorded = probed(change.read(HISTORY), batch, "backup_id")
         change.send(DELETE_ANSWERS, permission.answers(batch, recorded))
 
     stream.run(asked, answer)
