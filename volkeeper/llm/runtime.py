@@ -16,6 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from volkeeper.session import checkpoint_root, configure, new_folder
@@ -27,6 +28,7 @@ _CORPUS_CONF = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LIBRARY_ZIP = "volkeeper-for-workers.zip"
 _SUM_SLICES = 64
+_SUM_FAN_IN = 1024
 
 _shipping = Lock()
 
@@ -139,8 +141,9 @@ def summed(
 ) -> np.ndarray:
     """A vector of a fixed ``size`` to which ``add`` has added every batch of ``rows``.
 
-    Each task fills a vector of its own. They are summed slice by slice on the executors, so only
-    the total is collected, however many tasks there are.
+    Each task fills a vector of its own. They are summed slice by slice on the executors, first
+    within teams of tasks and then across the teams. Even of a million tasks, no sum has more than
+    about a thousand terms, and only the total is collected.
     """
     schema = "slice int, cells binary"
     bounds = np.linspace(0, size, _SUM_SLICES + 1).astype(int)
@@ -165,7 +168,9 @@ def summed(
         yield packed(key[0].as_py(), sum(parts))
 
     total = np.zeros(size, dtype)
-    slices = mapped(rows, fill, schema).groupBy("slice").applyInArrow(merge, schema)
-    for number, cells in slices.collect():
+    team = F.expr(f"spark_partition_id() DIV {_SUM_FAN_IN}")
+    per_task = mapped(rows, fill, schema).withColumn("team", team)
+    per_team = per_task.groupBy("slice", "team").applyInArrow(merge, schema)
+    for number, cells in per_team.groupBy("slice").applyInArrow(merge, schema).collect():
         total[bounds[number] : bounds[number + 1]] = unpacked(cells)
     return total
