@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -34,6 +35,18 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(data)])
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All runs of anything but ASCII white space, in order, and the number of each one's text."""
+    split = pc.ascii_split_whitespace(texts)
+    is_word = pc.not_equal(split.flatten(), "")
+    return split.flatten().filter(is_word), pc.list_parent_indices(split).filter(is_word).to_numpy()
+
+
+def codes_of(values: pa.Array) -> np.ndarray:
+    """A number from 0 for each value, the same exactly for equal values."""
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values with their bits mixed, one to one, by the SplitMix64 finalizer."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -21,6 +21,16 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{file_name('benchmark')}")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judgements of some documents: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1."""
+    return spark.read.parquet(f"{data_dir}/{file_name('labels')}")
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of chats: ``conv_id``, ``turn``, ``role`` and ``text``."""
+    return spark.read.parquet(f"{data_dir}/{file_name('conversations')}")
+
+
 def valid_text(name: str = "text") -> Column:
     """A text that Python can decode: null is empty, and a broken byte is U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit(""))).alias(name)

@@ -1,18 +1,21 @@
-"""Each operator on the corpus in a folder, with production settings and a row per document."""
+"""Each operator on the corpus in a folder, with production settings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volkeeper.llm.corpus import read_benchmark, read_documents
+from volkeeper.llm.corpus import read_benchmark, read_conversations, read_documents, read_labels
 from volkeeper.llm.decontamination import contamination
+from volkeeper.llm.divergence import source_divergences
 from volkeeper.llm.exact_dedup import exact_duplicates
 from volkeeper.llm.jaccard import jaccard_classes
 from volkeeper.llm.language import fit_languages, identify_languages
 from volkeeper.llm.licenses import scan_licenses
 from volkeeper.llm.line_templates import drop_recurring_lines
 from volkeeper.llm.mixing import Recipe, mix_plan
+from volkeeper.llm.prefix_trie import prefix_trie, with_end_digests
+from volkeeper.llm.quality import fit_quality, rate_quality
 from volkeeper.llm.token_counts import count_by_section
 from volkeeper.llm.token_files import read_token_files, write_token_files
 from volkeeper.session import new_folder
@@ -98,3 +101,19 @@ def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "sections.end AS sentence_ends",
         "CAST(sections.n_tokens AS array<bigint>) AS sentence_tokens",
     )
+
+
+def divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank for each source how far the others of its language lie, and its most telling terms."""
+    return source_divergences(read_documents(spark, data_dir))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labelled documents, and tell for every document whether it stays."""
+    documents = read_documents(spark, data_dir)
+    return rate_quality(documents, fit_quality(documents, read_labels(spark, data_dir)))
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the distinct beginnings of the conversations, and what storing each once would save."""
+    return with_end_digests(prefix_trie(read_conversations(spark, data_dir)))
