@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -83,6 +84,26 @@ def as_if_huge(spark: SparkSession, slice_rows: int = 4):
     return configured(spark, huge_table_settings(slice_rows))
 
 
+@contextmanager
+def metered(spark: SparkSession):
+    """After the block: its ``jobs``, and the rows ``read``, ``shuffled`` and ``written``."""
+    context, tag, used = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield used
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = [list(job.stageIds) for job in jobs]
+    used["jobs"] = len(stages)
+    for stage in map(inner.statusStore().lastStageAttempt, set(sum(stages, []))):
+        used["read"] += stage.inputRecords()
+        used["shuffled"] += stage.shuffleWriteRecords()
+        used["written"] += stage.outputRecords()
+
+
 @contextmanager
 def stopped_before(prefix: str):
     """Expect the block's job to die just before it publishes a store entry with this prefix."""

@@ -1,5 +1,7 @@
 """What the backup jobs store and send, how settings steer them, and how they restart."""
 
+from unittest import mock
+
 import pytest
 
 from tests.fleets import NOW, ago, call, held, project, recorded, server, task, volume
@@ -257,3 +259,23 @@ def test_a_failed_backup_that_the_cloud_will_not_delete_stays_out_of_the_history
     store = Store(spark, out)
     assert values(store.read(HISTORY), "backup_id") == ["b1"]
     assert values(store.outbox(CLOUD_DELETES), "backup_id") == ["b1", "b2"]
+
+
+@pytest.mark.parametrize("timeout", ["5min", "1h"])
+def test_a_cycle_that_adjoins_or_overlaps_the_last_one_polls_too(spark, fleet, out, timeout):
+    data = fleet(
+        cloud_projects=[project()],
+        queue_data=[task(1, RUNNING, backup_id="slow"), task(2, CLAIMED)],
+        backup_calls=[
+            call(1, "create", NOW, task_id=2, backup_id="next"),
+            call(2, "status", NOW, backup_id="next", status="available"),
+        ],
+    )
+    store, settings = Store(spark, out), Settings(backup_cycle_timeout=timeout)
+    with mock.patch.object(backup, "POLL_SECONDS", 3300):
+        backup.backup_polling(spark, data, out, settings)
+        backup.create_results(spark, data, out)
+        for _ in range(2):
+            polled = backup.backup_polling(spark, data, out, settings, ago(minutes=-5))
+            assert by_key(polled, "id", "outcome", "decided_at") == {2: ("completed", NOW)}
+    assert by_key(store.read(HISTORY), "backup_id", "backup_completed") == {"slow": 0, "next": 1}

@@ -54,13 +54,13 @@ def shuffles(plan):
     return len(re.findall(r"\bExchange", plan))
 
 
-def test_permissions_and_statuses_take_one_join_each(spark, sample):
+def test_the_history_and_the_listing_are_each_joined_once(spark, sample):
     tables = Tables(spark, sample(0.001))
     with as_if_huge(spark):
         answers = plan_of(permission.answers(tables.delete_requests.distinct(), tables.history))
         statuses = plan_of(tasks.with_remote_status(tables.queue, tables.remote))
     assert (shuffles(answers), answers.count("FileScan")) == (4, 2)
-    assert (shuffles(statuses), statuses.count("FileScan")) == (2, 2)
+    assert (shuffles(statuses), statuses.count("remote_backups.parquet")) == (4, 1)
 
 
 def test_replies_are_folded_only_for_open_tasks(spark, sample):

@@ -171,3 +171,16 @@ def test_deletes_that_match_nothing_are_kept(spark, fleet, out):
     assert (values(store.read(HISTORY), "id"), values(store.read(QUEUE), "id")) == ([1, 2], [])
     assert values(store.read(REJECTED_REQUESTS), "request_id") == [2, 3]
     assert sorted(Path(data).rglob("*")) == before
+
+
+@pytest.mark.parametrize("rewrite_rows", [1, 1_000_000])
+def test_a_repeated_delete_spares_a_newer_row(spark, fleet, out, monkeypatch, rewrite_rows):
+    monkeypatch.setattr("volkeeper.sources.store.REWRITE_ROWS", rewrite_rows)
+    data, store, first_id = fleet(), Store(spark, out), None
+    for number, name in enumerate(["first", "second"]):
+        add_file(data, STORE_REQUESTS, [request(number, HISTORY, "insert", {"backup_id": name})])
+        storage.append_backups(spark, data, out)
+        first_id = first_id or values(store.read(HISTORY), "id")[0]
+        add_file(data, STORE_REQUESTS, [request(10 + number, HISTORY, "delete", row_id=first_id)])
+        storage.delete_rows(spark, data, out)
+    assert values(store.read(HISTORY), "backup_id") == ["second"]

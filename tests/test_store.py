@@ -6,9 +6,10 @@ from unittest import mock
 import pytest
 
 from tests.fleets import NOW, ago, task
-from tests.support import by_key, configured, stopped_before, values
+from tests.support import by_key, configured, metered, stopped_before, values
 from volkeeper import session
 from volkeeper.schemas import CLOUD_CREATES, COLUMNS, QUEUE, SERVICE_TABLES
+from volkeeper.sources import observed
 from volkeeper.sources import store as store_module
 from volkeeper.sources.files import Folder
 from volkeeper.sources.fleet import Tables
@@ -129,7 +130,7 @@ def test_removals_are_merged_and_in_the_end_rewritten(spark, out, monkeypatch):
         assert values(store.read("t"), "id") == list(range(32 - gone))
         highest = max(values(store.used_ids("t", store.latest()), "id"))
         shapes.append((len(store.latest().tables["t"].removals), highest))
-    assert shapes == [(0, 31), (1, 31), (2, 31), (1, 31), (0, 27)]
+    assert shapes == [(0, 31), (1, 31), (2, 31), (1, 31), (0, 31)]
 
 
 def test_a_store_follows_its_seed_until_it_changes_a_service_table(spark, fleet, out):
@@ -172,3 +173,20 @@ def test_settings_that_the_user_chose_are_left_alone(spark):
     with configured(spark, {key: "false"}):
         session.configure(spark)
         assert spark.conf.get(key) == "false"
+
+
+def test_a_write_tells_its_rows_and_ids_without_a_further_job(spark, out):
+    store = Store(spark, out)
+    with metered(spark) as used:
+        change = store.begin("test")
+        change.record("t", spark.range(5, 9))
+        assert change.figures("t") == (4, 5, 8)
+        change.append("t", spark.range(9).where("id < 0"))
+        change.commit()
+        table = store.latest().tables["t"]
+    assert (used["jobs"], len(table.parts), table.highest_id) == (2, 1, 8)
+
+
+def test_figures_whose_report_is_lost_are_read_from_the_files(spark, out, monkeypatch):
+    monkeypatch.setattr(observed, "PATIENCE_SECONDS", 0)
+    assert observed.write_observed(spark.range(5, 9), out) == (4, 5, 8)

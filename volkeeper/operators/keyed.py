@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most keys that are collected to filter a scan. More would let few row groups be skipped.
 MAX_PROBED_KEYS = 1000
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def lookup(
     rows: DataFrame,
@@ -56,16 +58,27 @@ def restricted(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return lookup(table, wanted.select(key).distinct(), key, "semi")
 
 
-def probed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """:func:`restricted` for stored rows that are often few, such as those of one trigger.
+def among_few(wanted: DataFrame, key: str) -> Column | None:
+    """A filter for the keys of stored rows, or None if they are more than ``MAX_PROBED_KEYS``.
 
-    Few keys become a filter of the scan, which skips each row group whose Bloom filter has none
-    of them. Beyond ``MAX_PROBED_KEYS`` they are joined, with the same result.
+    A scan can use it to skip buckets, and row groups by their range or their Bloom filter.
     """
     keys = wanted.select(key).dropna().distinct().take(MAX_PROBED_KEYS + 1)
-    if len(keys) > MAX_PROBED_KEYS:
-        return restricted(table, wanted, key)
-    return table.where(F.col(key).isin([value for (value,) in keys]))
+    return F.col(key).isin([value for (value,) in keys]) if len(keys) <= MAX_PROBED_KEYS else None
+
+
+def probe(wanted: DataFrame, key: str) -> Narrowing:
+    """:func:`restricted`, for any table, to stored rows that are often few, as those of a trigger.
+
+    Few keys become a filter of the scan and many are joined, with the same result.
+    """
+    few = among_few(wanted, key)
+    return lambda table: restricted(table, wanted, key) if few is None else table.where(few)
+
+
+def probed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of one table that a :func:`probe` finds."""
+    return probe(wanted, key)(table)
 
 
 def first_per(rows: DataFrame, key: str, *order: str) -> DataFrame:

@@ -71,10 +71,14 @@ def without_outdated(report_times: DataFrame, settings: Settings, now: datetime)
 
 
 def next_report_times(
-    report_times: DataFrame, published: DataFrame, settings: Settings, now: datetime
+    report_times: DataFrame,
+    published: DataFrame,
+    used_ids: DataFrame,
+    settings: Settings,
+    now: datetime,
 ) -> DataFrame:
     """The report times without outdated rows, and with a new one per published project."""
-    stamps = with_new_ids(published.select("project_id"), report_times, "project_id").select(
+    stamps = with_new_ids(published.select("project_id"), used_ids, "project_id").select(
         "id",
         F.lit(settings.sender_email or LOG_SENDER).alias("sender"),
         instant(now).alias("created_at"),

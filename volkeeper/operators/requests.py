@@ -205,9 +205,9 @@ def versions(requests: DataFrame, queue: DataFrame) -> DataFrame:
     )
 
 
-def deleted_ids(rows: DataFrame, deletes: DataFrame) -> DataFrame:
-    """The ``id`` of each of the rows that a delete names."""
-    return restricted(rows.select("id"), deletes.selectExpr("row_id AS id"), "id")
+def deleted_rows(rows: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Those of the rows that a delete names."""
+    return restricted(rows, deletes.selectExpr("row_id AS id"), "id")
 
 
 def unmatched(requests: DataFrame, rows: DataFrame) -> DataFrame:

@@ -125,8 +125,15 @@ def start(tasks: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def with_remote_status(tasks: DataFrame, remote: DataFrame) -> DataFrame:
-    """Add the ``remote_status`` of each task's backup, null if the cloud does not hold it."""
-    return lookup(tasks, remote.selectExpr("backup_id", "status AS remote_status"), "backup_id")
+    """Add the ``remote_status`` of each running task's backup, null if the cloud lacks it.
+
+    The listing meets the stored ``tasks`` in an inner join on the plain key, which Spark knows how
+    to shrink. It broadcasts few tasks. Of more it builds a Bloom filter for the listing's scan, so
+    that little besides their backups is shuffled. A backup that many tasks name is split as usual.
+    """
+    running = tasks.where(f"backup_status = {RUNNING}").select("id", "backup_id")
+    listed = running.join(remote, "backup_id").selectExpr("id", "status AS remote_status")
+    return tasks.join(listed, "id", "left")
 
 
 def with_polled_status(tasks: DataFrame, calls: DataFrame, now: datetime) -> DataFrame:

@@ -26,6 +26,7 @@ from volkeeper.schemas import (
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.fleet import Tables, begin_job
 from volkeeper.sources.store import Change, Store
+from volkeeper.sources.task_queue import active_tasks, closed_tasks, replace_active, replace_all
 
 POLL_SECONDS = 60
 
@@ -60,9 +61,14 @@ def backup_cycle(
     """
     tables, change = begin_job(spark, data_dir, out_dir, "backup_cycle", now)
     if change.is_new:
-        queue = stacked(tables.queue, _plan(tables, change, settings, now, timeout_by_age))
+        queue = stacked(tables.active_queue, _plan(tables, change, settings, now, timeout_by_age))
         worked = _work_off(queue, tables, change, settings, now, timeout_by_age)
-        change.replace(QUEUE, publish_reports(worked, tables, change, settings, now))
+        whole = stacked(closed_tasks(change.store, change.base), worked)
+        remaining = publish_reports(whole, tables, change, settings, now)
+        if remaining is whole:
+            replace_active(change, worked)
+        else:
+            replace_all(change, remaining)
         change.commit()
     old_id = F.when(~_is_among(change.read(_NEW_TASKS)), F.col("id")).alias("old_id")
     return change.read(QUEUE).select(
@@ -84,8 +90,8 @@ def worker_cycle(
     """
     tables, change = begin_job(spark, data_dir, out_dir, "worker_cycle", now)
     if change.is_new:
-        worked = _work_off(tables.queue, tables, change, settings, now, timeout_by_age)
-        change.replace(QUEUE, worked)
+        worked = _work_off(tables.active_queue, tables, change, settings, now, timeout_by_age)
+        replace_active(change, worked)
         change.commit()
     return change.read(QUEUE).select(
         "id", "project_id", "volume_id", "backup_id", "backup_status", "incremental", "reason"
@@ -116,9 +122,9 @@ def backup_dispatch(
     """
     tables, change = begin_job(spark, data_dir, out_dir, "backup_dispatch", now)
     if change.is_new:
-        planned = tasks.open_tasks(tables.queue.where(_IS_PLANNED), tables.projects)
-        done = change.record(_TASKS, tasks.drop_unstartable(tasks.claim(planned, tables.queue)))
-        change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_PLANNED, now))
+        planned = tasks.open_tasks(tables.active_queue.where(_IS_PLANNED), tables.projects)
+        done = change.record(_TASKS, tasks.drop_unstartable(tasks.claim(planned, tables.active_queue)))
+        replace_active(change, tasks.next_queue(tables.active_queue, done, _IS_PLANNED, now))
         change.send(CLOUD_CREATES, tasks.create_requests(done.where(_IS_CLAIMED), now))
         change.commit()
     return (
@@ -142,10 +148,10 @@ def create_results(
     """Start, replan or fail each claimed task by the cloud's reply; return the outcomes."""
     tables, change = begin_job(spark, data_dir, out_dir, "create_results", now)
     if change.is_new:
-        claimed = tasks.open_tasks(tables.queue.where(_IS_CLAIMED), tables.projects)
+        claimed = tasks.open_tasks(tables.active_queue.where(_IS_CLAIMED), tables.projects)
         done = change.record(_TASKS, tasks.start(claimed, _replies(tables, change)))
         change.replace(SPENT_REFUSALS, tasks.spent_refusals(change.read(SPENT_REFUSALS), done))
-        change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_CLAIMED, now))
+        replace_active(change, tasks.next_queue(tables.active_queue, done, _IS_CLAIMED, now))
         change.commit()
     return change.read(_TASKS).select(
         "id", "outcome", "backup_status", "backup_id", "incremental", "reason"
@@ -191,16 +197,18 @@ def backup_polling(
     """Follow the running tasks minute by minute through the call log, until the timeout at ``now``.
 
     Each poll commits the backups that it saw end, and polling stops once none runs. Those still
-    running at the timeout are cancelled. Returns each task's outcome and when it was decided.
+    running at the timeout are cancelled. Returns each task's outcome and when it was decided. A
+    cycle with a later timeout makes all its polls, even at instants that an earlier one covered.
     """
     store, timeout = Store(spark, out_dir), as_utc(now)
     moment = settings.cycle_timeout.before(timeout)
     while True:
-        tables, change = begin_job(spark, data_dir, store.folder.root, "backup_polling", moment)
+        step = f"{timeout.isoformat()} polled at {moment.isoformat()}"
+        tables, change = begin_job(spark, data_dir, store.folder.root, "backup_polling", step)
         if change.is_new:
             _poll(tables, change, settings, moment, timeout)
             change.commit()
-        if moment == timeout or change.read(QUEUE).where(_IS_RUNNING).isEmpty():
+        if moment == timeout or active_tasks(store, change.version).where(_IS_RUNNING).isEmpty():
             return change.read(_POLLED_TASKS)
         moment = min(moment + timedelta(seconds=POLL_SECONDS), timeout)
 
@@ -209,7 +217,7 @@ def _poll(
     tables: Tables, change: Change, settings: Settings, moment: datetime, timeout: datetime
 ) -> None:
     """Add one poll to ``change``, or at the timeout the cancelling of what still runs."""
-    running = tables.queue.where(_IS_RUNNING)
+    running = tables.active_queue.where(_IS_RUNNING)
     if moment < timeout:
         seen, stage = tasks.with_polled_status(running, tables.calls, moment), tasks.follow
     else:
@@ -249,7 +257,7 @@ def cancel_overdue(
     elif change.is_new:
         done = change.record(_TASKS, done)
         cancelled = done.where("outcome = 'cancelled'")
-        change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_RUNNING, now))
+        replace_active(change, tasks.next_queue(tables.active_queue, done, _IS_RUNNING, now))
         change.append(HISTORY, _history_rows(cancelled, change, settings, now))
         change.send(CLOUD_DELETES, tasks.delete_requests(cancelled, now))
         change.commit()
@@ -313,9 +321,9 @@ def store_claims(spark: SparkSession, data_dir: str, out_dir: str, now: datetime
     """First step of a restart: store which tasks still owe the cloud a create request."""
     tables, change = begin_job(spark, data_dir, out_dir, "restart_claims", now)
     if change.is_new:
-        found = tasks.open_tasks(tables.queue, tables.projects)
+        found = tasks.open_tasks(tables.active_queue, tables.projects)
         done = change.record(_TASKS, tasks.reclaim(found, _replies(tables, change)))
-        change.replace(QUEUE, tasks.next_queue(tables.queue, done, IS_OPEN, now))
+        replace_active(change, tasks.next_queue(tables.active_queue, done, IS_OPEN, now))
         change.commit()
 
 
@@ -339,7 +347,7 @@ def _plan(
 ) -> DataFrame:
     """Store the new tasks in ``change`` and return them."""
     wanted = planning.candidates(tables.servers, tables.projects, tables.volumes, settings)
-    queue = tables.queue
+    queue = tables.active_queue
     if claims_block:
         queue = queue.replace(CLAIMED, PLANNED, "backup_status")
     planned = planning.new_tasks(wanted, tables.history, queue, settings, now)
@@ -347,20 +355,20 @@ def _plan(
         "*", f"{sql_instant(now)} AS created_at", "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at"
     )
     stored = change.record(_NEW_TASKS, numbered)
-    tables.note_task_ids(stored)
+    tables.note_task_ids(_NEW_TASKS)
     return stored
 
 
 def _running_tasks(tables: Tables) -> DataFrame:
-    return tasks.running_tasks(tables.queue, tables.projects, tables.remote)
+    return tasks.running_tasks(tables.active_queue, tables.projects, tables.remote)
 
 
 def _replies(tables: Tables, change: Change) -> DataFrame:
-    return tasks.fresh_replies(tables.queue, tables.calls, change.read(SPENT_REFUSALS))
+    return tasks.fresh_replies(tables.active_queue, tables.calls, change.read(SPENT_REFUSALS))
 
 
 def _refusals(tables: Tables) -> DataFrame:
-    return tasks.delete_refusals(tables.queue, tables.calls)
+    return tasks.delete_refusals(tables.active_queue, tables.calls)
 
 
 def _history_rows(done: DataFrame, change: Change, settings: Settings, now: datetime) -> DataFrame:
@@ -398,7 +406,7 @@ def _conclude(
 ) -> DataFrame:
     """Store what became of the running tasks, and add its effects to ``change``."""
     done = change.record(_TASKS, followed)
-    change.replace(QUEUE, tasks.next_queue(tables.queue, done, _IS_RUNNING, now))
+    replace_active(change, tasks.next_queue(tables.active_queue, done, _IS_RUNNING, now))
     _settle(done, change, settings, now)
     return done
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volkeeper.functions.times import instant
+from volkeeper.functions.times import as_utc, instant
 from volkeeper.operators import reports
 from volkeeper.operators.keyed import lookup, stacked
 from volkeeper.schemas import (
@@ -18,6 +18,7 @@ from volkeeper.schemas import (
     QUEUE,
     REPORT_PAGES,
     REPORT_RECEIVERS,
+    REPORT_SUMMARIES,
     REPORT_TIMES,
 )
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
@@ -32,6 +33,8 @@ DELIVERY_EXAMPLES = (
     DEFAULTS,
 )
 
+_LAST_REPORT = "last_report_at"
+
 
 def report_cycle(
     spark: SparkSession,
@@ -50,16 +53,7 @@ def report_cycle(
         if remaining is not tables.queue:
             change.replace(QUEUE, remaining)
         change.commit()
-    return change.read("report_summaries").select(
-        "project_id",
-        "succeeded",
-        "failed",
-        "quota_usage",
-        "quota_color",
-        "receivers",
-        "published",
-        "purged",
-    )
+    return change.read(REPORT_SUMMARIES)
 
 
 def publish_reports(
@@ -70,24 +64,56 @@ def publish_reports(
     The purge takes effect with the commit, by when the reports have been written.
     """
     members = reports.member_addresses(tables.roles, tables.users)
-    summaries = reports.summaries(queue, tables.projects, tables.servers, members, settings)
-    served = reports.within_period(change.read(PROJECT_REPORTS), settings, now)
-    if settings.report_per_project:
-        summaries = summaries.join(served, "project_id", "anti")
-    elif not reports.within_period(tables.report_times, settings, now).isEmpty():
-        change.record("report_summaries", summaries.where("false"))
+    summaries = due_reports(queue, members, tables, change, settings, now)
+    if summaries is None:
+        change.version.tables.pop(REPORT_SUMMARIES, None)
         return queue
-    published = change.record("report_summaries", summaries).where("published")
-    just_served = published.select("project_id", instant(now).alias("created_at"))
-    change.replace(PROJECT_REPORTS, stacked(served, just_served))
+    summaries = change.record("reported_projects", summaries)
+    change.replace(REPORT_SUMMARIES, summaries)
+    published = summaries.where("published")
     change.send(REPORT_PAGES, reports.pages(queue, published, settings, now))
     change.send(REPORT_RECEIVERS, reports.envelopes(published, members, settings))
-    change.replace(
-        REPORT_TIMES, reports.next_report_times(tables.report_times, published, settings, now)
-    )
+    note_reports(published, change, settings, now)
     return reports.without_finished(queue, published)
 
 
+def due_reports(
+    queue: DataFrame,
+    members: DataFrame,
+    tables: Tables,
+    change: Change,
+    settings: Settings,
+    now: datetime,
+) -> DataFrame | None:
+    """The summaries of the projects whose report is due, or None within the fleet's period.
+
+    The manifest remembers the last report time that was seen, so a period is looked up only once.
+    """
+    if not settings.report_per_project:
+        period_start = as_utc(now) - timedelta(seconds=settings.report_period)
+        noted = change.base.progress.get(_LAST_REPORT)
+        if noted and as_utc(noted.step) > period_start:
+            return None
+        recent = reports.within_period(tables.report_times, settings, now)
+        if last := recent.selectExpr("max(created_at)").first()[0]:
+            change.advance(_LAST_REPORT, last)
+            return None
+    summaries = reports.summaries(queue, tables.projects, tables.servers, members, settings)
+    if not settings.report_per_project:
+        return summaries
+    served = reports.within_period(change.read(PROJECT_REPORTS), settings, now)
+    return summaries.join(served, "project_id", "anti")
+
+
+def note_reports(projects: DataFrame, change: Change, settings: Settings, now: datetime) -> None:
+    """Add a report time for each of the projects, and drop the outdated ones."""
+    served = reports.within_period(change.read(PROJECT_REPORTS), settings, now)
+    just_served = projects.select("project_id", instant(now).alias("created_at"))
+    change.replace(PROJECT_REPORTS, stacked(served, just_served))
+    times, used = change.read(REPORT_TIMES), change.used_ids(REPORT_TIMES)
+    change.replace(REPORT_TIMES, reports.next_report_times(times, projects, used, settings, now))
+
+
 def report_html(
     spark: SparkSession,
     data_dir: str,

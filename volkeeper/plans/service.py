@@ -27,6 +27,7 @@ from volkeeper.plans.retention import retention_cycle
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.store import Store, Version
 from volkeeper.sources.tables import empty_table
+from volkeeper.sources.task_queue import has_open_tasks
 
 RETRY_SECONDS = 60
 
@@ -64,7 +65,7 @@ def next_cycle(
         "backup_cycle": after("backup_cycle", settings.backup_service_period),
         "retention_cycle": after("retention_cycle", settings.retention_service_period),
     }
-    if not store.read(schemas.QUEUE, latest).where(schemas.IS_OPEN).isEmpty():
+    if has_open_tasks(store, latest):
         due["worker_cycle"] = max(after(n, POLL_SECONDS) for n in ("backup_cycle", "worker_cycle"))
     moment, name = min((max(at, retry_at.get(name, at)), name) for name, at in due.items())
     return max(moment, now), name

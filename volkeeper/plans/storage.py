@@ -153,7 +153,7 @@ def queue_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     named = inserted.withColumn("backup_id", F.coalesce(given_id, drawn_short_id("request_id")))
     numbered = with_rising_ids(named, tables.used_task_ids(), "created_at", "request_id")
     added = change.record("inserted_tasks", numbered)
-    tables.note_task_ids(added)
+    tables.note_task_ids("inserted_tasks")
     change.append(QUEUE, added)
     change.append(REJECTED_REQUESTS, requests.without_effect(writes, tables.queue))
     change.commit()
@@ -187,7 +187,7 @@ def delete_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     deletes = _take_new(change, log)
     for table in targets:
         rows, own = tables.read(table), requests.addressed_to(deletes, table, "delete")
-        change.remove(table, requests.deleted_ids(rows, own))
+        change.remove(table, requests.deleted_rows(rows, own))
         change.append(REJECTED_REQUESTS, requests.unmatched(own, rows))
     change.commit()
     remaining = stacked(*(_named(change.read(table), table) for table in targets))

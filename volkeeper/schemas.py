@@ -18,6 +18,9 @@ HISTORY = "backup_data"
 QUEUE = "queue_data"
 REPORT_TIMES = "report_timestamp"
 SERVICE_TABLES = (HISTORY, QUEUE, REPORT_TIMES)
+# The two kinds of folders in which cycles store the queue.
+OPEN_TASKS = "open_tasks"
+CLOSED_TASKS = "closed_tasks"
 
 # Logs. Rows with the same id are copies, and rows may arrive late.
 CALLS = "backup_calls"
@@ -39,6 +42,8 @@ SPENT_REFUSALS = "spent_refusals"
 
 # When each project was last reported to, if within its period. Report times name no project.
 PROJECT_REPORTS = "project_reports"
+# What the last report cycle had to say to each project.
+REPORT_SUMMARIES = "report_summaries"
 
 # Which store requests have been applied, and those of them that had no effect.
 APPLIED_REQUESTS = "applied_requests"
@@ -178,6 +183,16 @@ COLUMNS: dict[str, dict[str, str]] = {
     STORE_REQUESTS: _STORE_REQUEST,
     SPENT_REFUSALS: {"id": "bigint", "reply_id": "bigint"},
     PROJECT_REPORTS: {"project_id": "string", "created_at": "timestamp_ntz"},
+    REPORT_SUMMARIES: {
+        "project_id": "string",
+        "succeeded": "bigint",
+        "failed": "bigint",
+        "quota_usage": "double",
+        "quota_color": "string",
+        "receivers": "bigint",
+        "published": "boolean",
+        "purged": "bigint",
+    },
     APPLIED_REQUESTS: {"request_id": "bigint"},
     REJECTED_REQUESTS: {**_STORE_REQUEST, "cause": "string"},
     CLOUD_CREATES: {
@@ -260,6 +275,7 @@ TASK_MEMBERS = tuple(name for name in COLUMNS[QUEUE] if name not in ("id", *_ROW
 HISTORY_MEMBERS = tuple(name for name in COLUMNS[HISTORY] if name not in ("id", *_ROW_TIMES))
 
 COLUMNS[LATER_REMOTE] = COLUMNS[REMOTE]
+COLUMNS[OPEN_TASKS] = COLUMNS[CLOSED_TASKS] = COLUMNS[QUEUE]
 COLUMNS[APPLIED_UPDATES] = {"id": "bigint"} | {
     f"{name}_set_by": "struct<ts:timestamp_ntz,request_id:bigint>" for name in TASK_MEMBERS
 }

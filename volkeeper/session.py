@@ -17,6 +17,11 @@ from volkeeper.sources.files import Folder
 _JOB_CONF = {
     # Otherwise Spark leaves a hot key in one task whenever splitting it costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Open tasks that are too many to broadcast still make a Bloom filter for a large listing.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256MB",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "2GB",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(64 << 20),
     # Otherwise rows that are divided between two folders are sorted before they are written.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
     # A stream's state grows with the fleet, so it is kept on disk and only changes are uploaded.

@@ -12,6 +12,7 @@ from volkeeper.session import configure
 from volkeeper.sources.files import Folder
 from volkeeper.sources.store import Change, Store, Version
 from volkeeper.sources.tables import file_name, read_table
+from volkeeper.sources.task_queue import active_tasks
 
 _HIGHEST_TASK_ID = "highest_task_id"
 
@@ -68,11 +69,16 @@ class Tables:
             return ids.union(self.calls.select("task_id"))
         return ids
 
-    def note_task_ids(self, new_tasks: DataFrame) -> None:
-        """Keep the highest id of these stored tasks in the manifest."""
-        if (highest := new_tasks.selectExpr("max(id)").first()[0]) is not None:
+    def note_task_ids(self, new_tasks: str) -> None:
+        """Keep in the manifest the highest id of the tasks just recorded under this name."""
+        if (highest := self._change.figures(new_tasks).highest_id) is not None:
             self._change.advance(_HIGHEST_TASK_ID, highest)
 
+    @cached_property
+    def active_queue(self) -> DataFrame:
+        """The part of the queue that holds all open tasks."""
+        return active_tasks(*self._state)
+
     @cached_property
     def _state(self) -> tuple[Store, Version]:
         if self._change:
@@ -82,7 +88,11 @@ class Tables:
 
 
 def begin_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None, job: str, now: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    job: str,
+    step: datetime | str | None = None,
 ) -> tuple[Tables, Change]:
     """A job's inputs and its change to the store in ``out_dir``.
 
@@ -90,5 +100,5 @@ def begin_job(
     as no job has changed one there. Streams go by the same rule. Without ``out_dir``, the store is
     a new folder in ``spark.checkpoint.dir``.
     """
-    change = Store(spark, out_dir, seed_dir=data_dir).begin(job, now)
+    change = Store(spark, out_dir, seed_dir=data_dir).begin(job, step)
     return Tables(spark, data_dir, change), change

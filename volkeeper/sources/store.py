@@ -27,10 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volkeeper.functions.times import as_utc
-from volkeeper.operators.keyed import last_per
+from volkeeper.operators.keyed import Narrowing, last_per
 from volkeeper.schemas import COLUMNS, HISTORY, SERVICE_TABLES, STREAMED_BACKUPS, ddl
 from volkeeper.session import new_folder, run_together
 from volkeeper.sources.files import Folder
+from volkeeper.sources.observed import Figures, id_column, write_observed
 from volkeeper.sources.tables import conformed, empty_table, file_name
 
 # Once a table has gathered this many folders of appends, upserts or removals, they are merged.
@@ -41,6 +42,8 @@ REWRITE_SHARE = 0.125
 _PATCH_NUMBER = "_patch"
 _HALF = "half"
 _ID = {"id": "bigint"}
+# What is kept of a removed row. With these keys, it can be taken out of a bucket without a shuffle.
+REMOVAL_KEYS = _ID | {"volume_id": "string", "backup_id": "string"}
 # Streams seek a few backups in these tables at every trigger. Backup ids are random, so a row
 # group's smallest and largest say nothing; it gets a Bloom filter of a size that fits its rows.
 _PROBED_FOLDERS = (f"tables/{HISTORY}/", f"tables/{STREAMED_BACKUPS}/")
@@ -62,13 +65,18 @@ class ConcurrentCommit(RuntimeError):
 @dataclass
 class StoredTable:
     """A table is its ``parts``, overridden by the newest row of each ``key`` in ``patches``, less
-    the rows whose ``id`` is in ``removals``."""
+    the ``removed`` rows, whose ``id`` is in ``removals``.
+
+    ``highest_id`` is the highest that it has ever held. It is unknown for a plain input table.
+    """
 
     columns: dict[str, str]
     parts: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     key: str | None = None
     removals: list[str] = field(default_factory=list)
+    removed: int = 0
+    highest_id: int | None = None
 
     @property
     def folders(self) -> list[str]:
@@ -97,6 +105,10 @@ class Version:
     progress: dict[str, Progress] = field(default_factory=dict)
     follows_seed: bool = False
 
+    def table(self, name: str) -> StoredTable:
+        """A table of this version. A declared table starts out empty."""
+        return self.tables.get(name) or StoredTable(COLUMNS[name], highest_id=0)
+
 
 class Store:
     """The versions in one folder.
@@ -141,25 +153,38 @@ class Store:
         return self.version(self.latest().progress[job].version)
 
     def read(self, name: str, version: Version | None = None) -> DataFrame:
-        """A table as of a version, by default the newest. A declared table starts out empty."""
-        table = (version or self.latest()).tables.get(name)
-        if table is None:
-            return empty_table(self.spark, COLUMNS[name])
-        rows = self.read_folders(table.parts, table.columns)
+        """A table as of a version, by default the newest."""
+        return self.rows_of((version or self.latest()).table(name))
+
+    def rows_of(self, table: StoredTable, only: Narrowing = lambda rows: rows) -> DataFrame:
+        """A table's rows. ``only`` picks some by their key, before any patch is applied."""
+        rows = only(self.read_folders(table.parts, table.columns))
         if table.patches:
-            patches = self.read_folders(table.patches, table.columns | {_PATCH_NUMBER: "int"})
+            patches = only(self.read_folders(table.patches, table.columns | {_PATCH_NUMBER: "int"}))
             newest = last_per(patches, table.key, _PATCH_NUMBER).drop(_PATCH_NUMBER)
             rows = rows.join(patches.select(table.key), table.key, "anti").unionByName(newest)
         if table.removals:
             rows = rows.join(self.read_folders(table.removals, _ID), "id", "anti")
         return rows.select(*table.columns)
 
+    def highest_id(self, table: StoredTable) -> int:
+        """The highest id that a table has ever held. Only a plain input table is read for it."""
+        number = id_column(table.columns)
+        if table.highest_id is not None or number is None:
+            return table.highest_id or 0
+        ids = self.read_folders(table.folders, {number: "bigint"})
+        return ids.selectExpr(f"greatest(max({number}), 0)").first()[0]
+
     def used_ids(self, name: str, version: Version) -> DataFrame:
-        """Each ``id`` that a new row of a table must avoid, which includes the removed ones."""
-        table = version.tables.get(name)
-        return self.read_folders(table.folders, _ID) if table else empty_table(self.spark, _ID)
+        """A new row of a table must have an ``id`` above these, which cover the removed ones."""
+        table = version.table(name)
+        if table.highest_id is None:
+            return self.read_folders(table.folders, _ID)
+        return self.spark.sql(f"SELECT {table.highest_id}L AS id")
 
     def read_folders(self, folders: list[str], columns: dict[str, str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, columns)
         return self.spark.read.schema(ddl(columns)).parquet(*map(self.folder.path, folders))
 
     def outbox(self, name: str) -> DataFrame:
@@ -181,7 +206,7 @@ class Store:
                 change.replace(name, empty_table(self.spark, COLUMNS[name]))
             change.commit()
 
-    def begin(self, job: str, step: datetime | int | None = None) -> Change:
+    def begin(self, job: str, step: datetime | int | str | None = None) -> Change:
         """Start the next version. ``step`` is the instant or batch that the job is running for."""
         latest = self.latest()
         self.release(latest)
@@ -210,7 +235,7 @@ class Store:
             version = self.version(number)
             used.update(version.outbox.values())
             for table in version.tables.values():
-                used.update(part.partition(f"/{_HALF}=")[0] for part in table.folders)
+                used.update(map(_written_as, table.folders))
         older = self.folder.older_than(_manifest_name(recent[0]), "{tables/*,drafts}/*")
         return [self.folder.path(name) for name in older if name not in used]
 
@@ -244,7 +269,7 @@ class Change:
     Rows are written when they are first read back, or else all at once by the commit.
     """
 
-    def __init__(self, store: Store, base: Version, job: str, step: datetime | int | None):
+    def __init__(self, store: Store, base: Version, job: str, step: datetime | int | str | None):
         self.store = store
         self.base = base
         self.version = Version(
@@ -253,13 +278,14 @@ class Change:
         # The folder that each frame was given, and the frames that are still to be written there.
         self._folders: dict[DataFrame, str] = {}
         self._unwritten: dict[str, DataFrame] = {}
+        self._figures: dict[str, Figures] = {}
         if step is not None:
             self.advance(job, step)
         self.is_new = step is None or self.version.progress[job].version == self.version.number
         if not self.is_new:
             self.version = store.version(base.progress[job].version)
 
-    def advance(self, name: str, step: datetime | int) -> str | int:
+    def advance(self, name: str, step: datetime | int | str) -> str | int:
         """Move a job or a clock forward to ``step``, never back; return where it stands."""
         wanted = as_utc(step).isoformat() if isinstance(step, datetime) else step
         progress = self.version.progress
@@ -280,11 +306,16 @@ class Change:
         self._folders[stored] = self._folders[rows]
         return stored
 
+    def figures(self, name: str) -> Figures:
+        """What was seen of a table's rows while this change :meth:`recorded <record>` them."""
+        (folder,) = self.version.tables[name].parts
+        return self._figures[folder]
+
     def divide(self, rows: DataFrame, condition: str, met: str, unmet: str) -> list[DataFrame]:
         """:meth:`record` two tables in one pass: the rows that meet a condition, and the rest."""
         folder = f"tables/{unmet}/{uuid.uuid4().hex}"
         labelled = rows.withColumn(_HALF, F.expr(f"IF({condition}, '{met}', '{unmet}')"))
-        labelled.write.partitionBy(_HALF).parquet(self.store.folder.path(folder))
+        self._figures[folder] = write_observed(labelled, self.store.folder.path(folder), by=_HALF)
         halves = []
         for name in (met, unmet):
             part = f"{folder}/{_HALF}={name}"
@@ -324,18 +355,21 @@ class Change:
         table.patches.append(self._schedule(f"tables/{name}", patch))
 
     def remove(self, name: str, rows: DataFrame) -> None:
-        """Drop a table's rows by their ``id``, for good. As a rule, only these ids are written."""
-        table, read = self.version.tables.get(name), self.store.read_folders
-        folder = self._schedule(f"tables/{name}", rows.select("id"))
-        self._write([folder, *(table.folders if table else ())])
-        if table is None or read([folder], _ID).isEmpty():
+        """Drop a table's rows by their ``id``, for good. As a rule, only keys are written."""
+        table, read = self.version.table(name), self.store.read_folders
+        keys = {key: kind for key, kind in REMOVAL_KEYS.items() if key in table.columns}
+        if not keys.keys() <= set(rows.columns):
+            rows = self.read(name).join(rows.select("id"), "id", "semi")
+        folder = self._schedule(f"tables/{name}", rows.select(*keys))
+        self._write([folder, *table.folders])
+        if not self._figures[folder].rows:
             return
         table.removals.append(folder)
-        removed = read(table.removals, _ID)
-        if REWRITE_ROWS <= removed.count() >= REWRITE_SHARE * read(table.parts, _ID).count():
+        table.removed += self._figures[folder].rows
+        if REWRITE_ROWS <= table.removed >= REWRITE_SHARE * read(table.parts, _ID).count():
             self.replace(name, self.read(name))
         elif len(table.removals) > MAX_FOLDERS:
-            table.removals = [self._schedule(f"tables/{name}", removed)]
+            table.removals = [self._schedule(f"tables/{name}", read(table.removals, keys))]
 
     def used_ids(self, name: str) -> DataFrame:
         """The :meth:`Store.used_ids` of the version that this change builds on."""
@@ -351,9 +385,14 @@ class Change:
 
     def commit(self) -> None:
         """Write what is still unwritten, publish the version, and release its outbox batches."""
-        self._write(list(self._unwritten))
+        tables, before = self.version.tables, self.base.tables
+        changed = [name for name in tables if tables[name] != before.get(name)]
+        lookups = [partial(self._carry_highest_id, name) for name in changed]
+        run_together(self.store.spark, [partial(self._write, list(self._unwritten)), *lookups])
+        for name in changed:
+            self._take_stock(tables[name])
         self.version.follows_seed = self.base.follows_seed and all(
-            self.version.tables[name] == self.base.tables[name] for name in SERVICE_TABLES
+            name not in changed for name in SERVICE_TABLES
         )
         draft = f"drafts/{uuid.uuid4().hex}.json"
         self.store.folder.write(draft, json.dumps(asdict(self.version), indent=1).encode())
@@ -369,6 +408,19 @@ class Change:
             self.store.folder.root,
         )
 
+    def _carry_highest_id(self, name: str) -> None:
+        before = self.base.tables.get(name)
+        self.version.tables[name].highest_id = self.store.highest_id(before) if before else 0
+
+    def _take_stock(self, table: StoredTable) -> None:
+        """Raise a table's highest id by its new folders, and leave out those that stayed empty."""
+        for folders in (table.parts, table.patches):
+            for folder in list(folders):
+                if figures := self._figures.get(_written_as(folder)):
+                    table.highest_id = max(table.highest_id, figures.highest_id or 0)
+                    if not figures.rows:
+                        folders.remove(folder)
+
     def _folder_for(self, name: str, rows: DataFrame) -> str:
         """The folder that will hold ``rows``. A frame used for two tables is written once."""
         if rows not in self._folders:
@@ -389,7 +441,13 @@ class Change:
 
     def _write_folder(self, folder: str) -> None:
         options = _BLOOM_FILTER if folder.startswith(_PROBED_FOLDERS) else {}
-        self._unwritten[folder].write.options(**options).parquet(self.store.folder.path(folder))
+        path = self.store.folder.path(folder)
+        self._figures[folder] = write_observed(self._unwritten[folder], path, options)
+
+
+def _written_as(part: str) -> str:
+    """The folder that one write made, for that folder or a part within it."""
+    return "/".join(part.split("/")[: 2 if part.startswith("drafts/") else 3])
 
 
 def _manifest_name(number: int) -> str:
