@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import doc, frame, odd_documents, table_rows
+from tests.llm.corpora import doc, frame, odd_documents, prose, table_rows
 from tests.support import bag
 from volkeeper.llm import jobs, language
 from volkeeper.llm.language import LanguageModel, fit_languages, identify_languages, spectrum
@@ -110,3 +110,51 @@ def test_the_job_is_accurate_on_held_out_documents(spark, sample):
         doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in labels
     }
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in found if row.held_out]) >= 0.97
+
+
+def test_fewer_landmarks_than_texts_give_the_dense_nystrom_solution(spark):
+    def grams(text):
+        padded = f" {text} ".encode()
+        return {padded[at : at + n] for n in range(1, 5) for at in range(len(padded) - n + 1)}
+
+    def dense(texts, others):
+        ours, theirs = list(map(grams, texts)), list(map(grams, others))
+        return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in theirs] for a in ours])
+
+    documents, texts = frame(spark, LABELLED), [row["text"] for row in LABELLED]
+    drawn = documents.selectExpr("text", "rank() OVER (PARTITION BY lang ORDER BY xxhash64(text))")
+    marks = [text for text, rank in drawn.collect() if rank <= 2]
+    labels = np.array([[row["lang"] == lang for lang in SYLLABLES] for row in LABELLED], float)
+    near, tests = dense(texts, marks), [sentence(lang, 99, 2) for lang in SYLLABLES]
+    solution = np.linalg.solve(near.T @ near + 0.21 * dense(marks, marks), near.T @ labels)
+    found = fit_languages(documents, landmarks=6, ridge=0.01).predict(pa.array(tests))
+    expected = (dense(tests, marks) @ solution).max(axis=1).clip(0, 1)
+    assert found.field("score").to_pylist() == pytest.approx(expected, abs=0.01)
+
+
+@pytest.mark.parametrize(("most_landmarks", "max_rows"), [(1024, 16_000), (200, 280)])
+def test_hundreds_of_languages(spark, monkeypatch, out, most_landmarks, max_rows):
+    monkeypatch.setattr(language, "MAX_LANDMARKS", most_landmarks)
+    rows = [doc(n, " ".join(prose(n % 300, 8) + prose(-n, 1)), str(n % 300)) for n in range(600)]
+    documents = frame(spark, rows)
+    fit_languages(documents, max_rows=max_rows).save(spark, out)
+    model = LanguageModel.load(spark, out)
+    assert model.weights.nbytes + model.holders.nbytes < 11e6
+    right = identify_languages(documents, model).where("lang_pred = string(doc_id % 300)")
+    assert right.count() >= 0.9 * 2 * len(model.languages) >= 0.9 * 560
+    assert language.drop_unidentified(documents, model).count() >= 2 * min(most_landmarks, 300)
+
+
+def test_of_equal_scores_the_first_language_wins(model):
+    twins = LanguageModel(("a", "b"), model.weights[:, [0, 0]], model.max_order)
+    assert twins.predict(pa.array([sentence("ka", 1)])).field("lang_pred").to_pylist() == ["a"]
+
+
+def test_held_out_labels_have_no_effect(spark, tmp_path):
+    found = []
+    for label in ("ka", "unheard-of"):
+        is_held_out = [zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2 for row in LABELLED]
+        rows = [row | {"lang": label} if out else row for row, out in zip(LABELLED, is_held_out)]
+        frame(spark, rows).write.parquet(str(tmp_path / label / "documents.parquet"))
+        found.append(bag(jobs.language_report(spark, str(tmp_path / label))))
+    assert found[0] == found[1]

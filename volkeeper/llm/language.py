@@ -7,7 +7,8 @@ learns to give 1 for that language and 0 for the rest.
 
 The executors sum up the normal equations, whose size depends only on the number of landmarks. The
 landmarks and their coefficients then fold into one matrix, and a block of texts is scored by one
-product with it.
+product with it. With very many languages that matrix would be the larger, so its two factors are
+kept apart and multiplied in turn.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from volkeeper.operators.keyed import lookup
 UNDETERMINED = "und"
 MIN_SCORE = 0.25
 
-# N-grams are hashed to this many features, so a model takes 1 MB for each language.
+# A landmark takes 32 KB, and a language 1 MB once they are folded.
+MAX_LANDMARKS = 1024
+MAX_FOLDED_LANGUAGES = 64
 _FEATURE_BITS = 18
 _N_FEATURES = 1 << _FEATURE_BITS
 _BLOCK_TEXTS = 64
@@ -42,19 +45,25 @@ _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(25
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, and each n-gram feature's weight for each of them."""
+    """The languages, and each n-gram feature's weight for each of them.
+
+    With ``holders``, the weights are instead those of the landmarks, and that has for each feature
+    a bit per landmark that holds it.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
     max_order: int
+    holders: np.ndarray | None = None
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """``lang_pred`` and ``score`` of texts that are valid UTF-8."""
         known = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages and known.any():
-            scores = _products(texts.filter(known), self.max_order, self.weights.__getitem__)
-            best[known], score[known] = scores.argmax(axis=1), scores.max(axis=1).clip(0, 1)
+            blocks = self._scores(texts.filter(known))
+            winners = [(block.argmax(axis=1), block.max(axis=1).clip(0, 1)) for block in blocks]
+            best[known], score[known] = map(np.concatenate, zip(*winners))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, score.round(4)], ["lang_pred", "score"])
 
@@ -66,14 +75,26 @@ class LanguageModel:
                 "weights": pa.array([own.tobytes() for own in self.weights.T], pa.binary()),
             }
         )
+        if self.holders is not None:
+            unnamed = pa.table([[None], [self.holders.tobytes()]], schema=table.schema)
+            table = pa.concat_tables([table, unnamed])
         rows = spark.createDataFrame(table).withColumn("max_order", F.lit(self.max_order))
         rows.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LanguageModel:
         saved = spark.read.parquet(path).toArrow().sort_by("lang").to_pydict()
-        weights = np.frombuffer(b"".join(saved["weights"]), np.float32).reshape(-1, _N_FEATURES)
-        return cls(tuple(saved["lang"]), weights.T.copy(), max(saved["max_order"], default=1))
+        columns = dict(zip(saved["lang"], saved["weights"]))
+        bits = columns.pop(None, None)
+        holders = bits and np.frombuffer(bits, np.uint8).reshape(_N_FEATURES, -1)
+        weights = np.array([np.frombuffer(column, np.float32) for column in columns.values()])
+        return cls(tuple(columns), weights.T.copy(), max(saved["max_order"], default=1), holders)
+
+    def _scores(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        if self.holders is None:
+            return _products(texts, self.max_order, self.weights.__getitem__)
+        kernels = _kernels(texts, self.max_order, self.holders)
+        return (kernel[:, : len(self.weights)] @ self.weights for kernel in kernels)
 
 
 def fit_languages(
@@ -88,8 +109,10 @@ def fit_languages(
 
     Args:
         max_rows: the most texts to learn from. Each language has an equal part of that, filled
-            with its distinct texts in the order of their hashes.
-        landmarks: how many of those are landmarks; it must not be less than the languages.
+            with its distinct texts in the order of their hashes. If that leaves less than a text
+            for each, the commonest languages have one.
+        landmarks: how many of those are landmarks. With more languages than that, each has one, or
+            each of the ``MAX_LANDMARKS`` commonest; the others are learned through theirs.
         max_order: the length of the longest n-grams, in bytes.
         ridge: the penalty on the norm of each regression, per text.
     """
@@ -99,21 +122,25 @@ def fit_languages(
     with Workspace(spark, "language") as workspace:
         distinct_texts = F.approx_count_distinct("lot").alias("n")
         counts = workspace.step(usable.groupBy("lang").agg(distinct_texts))
-        languages = tuple(sorted(row.lang for row in counts.take(landmarks + 1)))
-        if len(languages) > landmarks:
-            raise ValueError(f"there are more languages than the {landmarks} landmarks")
+        counts = counts.orderBy(F.desc("n"), "lang").limit(max_rows)
+        commonest = [row.lang for row in counts.collect()]
+        languages = tuple(sorted(commonest))
         if not languages:
             return LanguageModel((), np.zeros((_N_FEATURES, 0), np.float32), max_order)
-        examples = workspace.step(_examples(usable, counts, max(max_rows // len(languages), 1)))
-        chosen = examples.where(F.col("rank") <= landmarks // len(languages))
+        examples = workspace.step(_examples(usable, counts, max_rows // len(languages)))
+        chosen = examples.where(F.col("rank") <= max(landmarks // len(languages), 1))
+        chosen = chosen.where(F.col("lang").isin(commonest[:MAX_LANDMARKS]))
         holders, n_landmarks = _landmark_bits(chosen, max_order)
         gram, moments, n_rows = _normal_equations(examples, languages, holders, max_order)
-    among = sum(block.T.astype(float) @ block for block in _unpacked_blocks(holders))
+    among = sum(block.T.astype(np.float32) @ block for block in _unpacked_blocks(holders))
+    among = among.astype(float)
     # Dividing by the landmarks' norms gives the normalized kernel, and a well-scaled system.
     norms = np.sqrt(among.diagonal()[:n_landmarks])
     system = (gram + ridge * n_rows * among)[:n_landmarks, :n_landmarks] / np.outer(norms, norms)
     solution = np.linalg.lstsq(system, moments[:n_landmarks] / norms[:, None], rcond=1e-10)[0]
     coefficients = solution / norms[:, None]
+    if len(languages) > MAX_FOLDED_LANGUAGES:
+        return LanguageModel(languages, coefficients.astype(np.float32), max_order, holders)
     weights = [block[:, :n_landmarks] @ coefficients for block in _unpacked_blocks(holders)]
     return LanguageModel(languages, np.concatenate(weights, dtype=np.float32), max_order)
 
@@ -173,12 +200,11 @@ def _spectra(texts: pa.Array, max_order: int) -> list[np.ndarray]:
 
 def _products(
     texts: pa.Array, max_order: int, rows_of: Callable[[np.ndarray], np.ndarray]
-) -> np.ndarray:
+) -> Iterator[np.ndarray]:
     """The texts' presence vectors, scaled to length 1, times a matrix with a row per feature.
 
     Each block of texts is multiplied with only the rows of the features that occur in it.
     """
-    products = []
     column_of = np.empty(_N_FEATURES, np.intp)
     for begin in range(0, len(texts), _BLOCK_TEXTS):
         spectra = _spectra(texts[begin : begin + _BLOCK_TEXTS], max_order)
@@ -191,14 +217,17 @@ def _products(
             row[column_of[own]] = 1
         parts = (slice(at, at + _BLOCK_FEATURES) for at in range(0, len(features), _BLOCK_FEATURES))
         product = sum(presence[:, part] @ rows_of(features[part]) for part in parts)
-        products.append(product / np.sqrt([[len(own)] for own in spectra]))
-    return np.concatenate(products)
+        yield product / np.sqrt([[len(own)] for own in spectra])
+
+
+def _kernels(texts: pa.Array, max_order: int, holders: np.ndarray) -> Iterator[np.ndarray]:
+    return _products(texts, max_order, lambda features: np.unpackbits(holders[features], axis=1))
 
 
 def _examples(usable: DataFrame, counts: DataFrame, quota: int) -> DataFrame:
     """The first ``quota`` distinct texts of each language, ranked by their ``lot``.
 
-    The counts, one row per language, thin the rows out to about twice that before any are shuffled.
+    The chosen languages' counts thin the rows out to about twice that before any is shuffled.
     """
     thinned = lookup(usable, F.broadcast(counts), "lang").where(f"lot * n <= {2 * quota + 50}")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
@@ -235,13 +264,13 @@ def _normal_equations(
     width = 8 * holders.shape[1]
 
     def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
-        kernel = _products(
-            batch["text"], max_order, lambda features: np.unpackbits(shared.value[features], axis=1)
-        )
-        labels = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
-        sums[:-1] += (kernel.T @ np.hstack([kernel, labels])).ravel()
+        kernel = np.concatenate(list(_kernels(batch["text"], max_order, shared.value)))
+        labels = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
+        products = sums[:-1].reshape(-1, width)
+        products[:width] += kernel.T @ kernel
+        np.add.at(products, width + labels, kernel)
         sums[-1] += len(kernel)
 
     sums = summed(examples.select("text", "lang"), add, width * (width + len(languages)) + 1, float)
-    products = sums[:-1].reshape(width, -1)
-    return products[:, :width], products[:, width:], sums[-1]
+    products = sums[:-1].reshape(-1, width)
+    return products[:width], products[width:].T, sums[-1]
