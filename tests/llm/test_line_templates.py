@@ -33,9 +33,9 @@ def by_hand(rows, depth=2, similarity="0.6", min_documents=3):
             bar = ranked[math.ceil(Fraction(similarity) * len(rest)) - 1] if rest else 0
             fields = (token if support[place, token] >= bar else "<*>" for place, token in rest)
             templates[line] = (*line[:depth], *fields)
-    for key, own in lines.items():
+    for (_, text), own in lines.items():
         for line in filter(None, map(masked, own)):
-            holders[templates[line]].add(key)
+            holders[templates[line]].add(text)
     expected = Counter()
     for row in rows:
         own = lines[row["doc_id"], row["text"]]
@@ -94,3 +94,10 @@ def test_the_result_equals_parsing_by_hand(spark, depth, similarity, min_documen
 def test_the_job_equals_parsing_by_hand(spark, sample):
     found = jobs.boilerplate_removal(spark, sample(0.01))
     assert bag(found.drop("dropped_lines")) == by_hand(table_rows(sample(0.01)))
+
+
+def test_copies_of_an_article_stay_whole_while_a_shared_footer_goes(spark):
+    bodies = ["the article\nin two lines"] * 3 + ["a note", "another note"]
+    rows = [doc(n, f"{body}\nfooter") for n, body in enumerate(bodies)]
+    cleaned = drop_recurring_lines(frame(spark, rows))
+    assert by_key(cleaned, "doc_id", "text") == dict(enumerate(bodies))

@@ -38,8 +38,8 @@ def recurring_lines(
     """The lines whose template occurs in at least ``min_documents`` documents.
 
     Returns ``row_id``, ``doc_id``, ``line_no`` (from 0), ``template`` and ``n_documents``. Lines
-    end at line feeds, and a blank one has no template. Rows that repeat in id and text are one
-    document, but copies under different ids are several, so deduplicate documents first.
+    end at line feeds, and a blank one has no template. Rows with the same text count as one
+    document, whatever their ids, so an article does not become boilerplate by being copied.
 
     Args:
         depth: how many leading tokens choose the leaf.
@@ -63,7 +63,7 @@ def recurring_lines(
         keys = ["leaf", "pattern"]
         recurring = (
             matched.groupBy(*keys)
-            .agg(F.count_distinct("row_id").alias("n_documents"))
+            .agg(F.count_distinct("row_id.content").alias("n_documents"))
             .where(F.col("n_documents") >= min_documents)
             .join(templates.select(*keys, "template").distinct(), keys)
         )
