@@ -107,3 +107,17 @@ def test_the_job_reports_every_place_of_the_commonest_names(spark, sample):
         assert row[1:6] == (len(words), len(places), first, last, ",".join(labels))
         assert set(labels) <= set(row.labels.split(",")) and 0 <= row.score <= 1
     assert {"cc-by,cc-by-nc", "gpl,gpl-3.0", "proprietary"} <= {r.labels for r in found.values()}
+
+
+def test_every_operand_of_an_spdx_expression_is_reported(spark):
+    expected = {
+        "MIT OR Apache-2.0": ["apache-2.0", "mit"],
+        "GPL-2.0+": ["gpl-2.0-or-later"],
+        "GPL-2.0 + more": ["gpl-2.0"],
+        "ISC AND (GPL-3.0+ OR BSD-3-Clause)": ["bsd-3-clause", "gpl-3.0-or-later", "isc"],
+        "GPL-2.0-or-later WITH Linux-syscall-note": ["gpl-2.0-or-later", "linux-syscall-note"],
+        "MIT\nneeds curl and zlib": ["mit"],
+    }
+    rows = [doc(n, f"é SPDX-License-Identifier: {tag}") for n, tag in enumerate(expected)]
+    found = scan_licenses(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [row.labels for row in found] == list(expected.values())

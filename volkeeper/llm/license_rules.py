@@ -2,7 +2,8 @@
 
 Each is a label, a keyword and a regular expression. The expression is matched against whole words
 of the text, lower-cased and joined by single spaces, so ``GPL-2.0`` reads ``gpl 2 0``. The keyword
-is a word that every match holds; an expression is tried only on texts that have it.
+is a word that every match holds; an expression is tried only on texts that have it. If it has a
+group ``own``, only that is detected, and the rest is context.
 """
 
 from __future__ import annotations
@@ -39,43 +40,63 @@ DISCLAIMERS: list[Signature] = [
     (None, "domain", "not (?:yet )?in the public domain"),
 ]
 
-# SPDX tags.
-TAGS: list[Signature] = [
-    ("mit-0", "spdx", f"{_SPDX} mit 0"),
-    ("mit", "spdx", f"{_SPDX} mit"),
-    ("apache-2.0", "spdx", f"{_SPDX} apache 2 0"),
-    ("apache-1.1", "spdx", f"{_SPDX} apache 1 1"),
-    ("gpl-2.0-or-later", "spdx", f"{_SPDX} gpl 2 0 or later"),
-    ("gpl-3.0-or-later", "spdx", f"{_SPDX} gpl 3 0 or later"),
-    ("gpl-2.0", "spdx", f"{_SPDX} gpl 2 0(?: only)?"),
-    ("gpl-3.0", "spdx", f"{_SPDX} gpl 3 0(?: only)?"),
-    ("lgpl-2.0", "spdx", f"{_SPDX} lgpl 2 0(?: only| or later)?"),
-    ("lgpl-2.1", "spdx", f"{_SPDX} lgpl 2 1(?: only| or later)?"),
-    ("lgpl-3.0", "spdx", f"{_SPDX} lgpl 3 0(?: only| or later)?"),
-    ("agpl-3.0", "spdx", f"{_SPDX} agpl 3 0(?: only| or later)?"),
-    ("gfdl", "spdx", f"{_SPDX} gfdl 1 [123]"),
-    ("bsd-2-clause", "spdx", f"{_SPDX} bsd 2 clause"),
-    ("bsd-3-clause", "spdx", f"{_SPDX} bsd 3 clause"),
-    ("bsd-4-clause", "spdx", f"{_SPDX} bsd 4 clause"),
-    ("0bsd", "spdx", f"{_SPDX} 0bsd"),
-    ("isc", "spdx", f"{_SPDX} isc"),
-    ("mpl-1.1", "spdx", f"{_SPDX} mpl 1 1"),
-    ("mpl-2.0", "spdx", f"{_SPDX} mpl 2 0"),
-    ("epl-1.0", "spdx", f"{_SPDX} epl 1 0"),
-    ("epl-2.0", "spdx", f"{_SPDX} epl 2 0"),
-    ("eupl", "spdx", f"{_SPDX} eupl 1 [012]"),
-    ("cddl", "spdx", f"{_SPDX} cddl 1 [01]"),
-    ("bsl-1.0", "spdx", f"{_SPDX} bsl 1 0"),
-    ("busl-1.1", "spdx", f"{_SPDX} busl 1 1"),
-    ("zlib", "spdx", f"{_SPDX} zlib"),
-    ("unlicense", "spdx", f"{_SPDX} unlicense"),
-    ("artistic-2.0", "spdx", f"{_SPDX} artistic 2 0"),
-    ("ofl", "spdx", f"{_SPDX} ofl 1 [01]"),
-    ("cc0", "spdx", f"{_SPDX} cc0 1 0"),
-    ("cc-by", "spdx", f"{_SPDX} cc by [1-4] [05]"),
-    ("cc-by-sa", "spdx", f"{_SPDX} cc by sa [1-4] [05]"),
-    ("proprietary", "spdx", f"{_SPDX} (?:licenseref )?(?:proprietary|unlicensed)"),
-]
+# SPDX identifiers of licenses and of exceptions to them, by label.
+_IDENTIFIERS = {
+    "mit-0": "mit 0",
+    "mit": "mit",
+    "apache-2.0": "apache 2 0",
+    "apache-1.1": "apache 1 1",
+    "gpl-2.0-or-later": "gpl 2 0 or later",
+    "gpl-3.0-or-later": "gpl 3 0 or later",
+    "gpl-2.0": "gpl 2 0(?: only)?",
+    "gpl-3.0": "gpl 3 0(?: only)?",
+    "lgpl-2.0": "lgpl 2 0(?: only| or later)?",
+    "lgpl-2.1": "lgpl 2 1(?: only| or later)?",
+    "lgpl-3.0": "lgpl 3 0(?: only| or later)?",
+    "agpl-3.0": "agpl 3 0(?: only| or later)?",
+    "gfdl": "gfdl 1 [123]",
+    "bsd-2-clause": "bsd 2 clause",
+    "bsd-3-clause": "bsd 3 clause",
+    "bsd-4-clause": "bsd 4 clause",
+    "0bsd": "0bsd",
+    "isc": "isc",
+    "mpl-1.1": "mpl 1 1",
+    "mpl-2.0": "mpl 2 0",
+    "epl-1.0": "epl 1 0",
+    "epl-2.0": "epl 2 0",
+    "eupl": "eupl 1 [012]",
+    "cddl": "cddl 1 [01]",
+    "bsl-1.0": "bsl 1 0",
+    "busl-1.1": "busl 1 1",
+    "zlib": "zlib",
+    "unlicense": "unlicense",
+    "artistic-2.0": "artistic 2 0",
+    "ofl": "ofl 1 [01]",
+    "cc0": "cc0 1 0",
+    "cc-by": "cc by [1-4] [05]",
+    "cc-by-sa": "cc by sa [1-4] [05]",
+    "proprietary": "(?:licenseref )?(?:proprietary|unlicensed)",
+    "classpath-exception": "classpath exception 2 0",
+    "gcc-exception": "gcc exception (?:2 0|3 1)",
+    "llvm-exception": "llvm exception",
+    "linux-syscall-note": "linux syscall note",
+}
+# The operands that may precede an identifier in an expression such as "MIT OR Apache-2.0".
+_OPERANDS = f"(?:(?:{'|'.join(_IDENTIFIERS.values())}) (?:or|and|with) )+"
+
+
+def _tags(identifiers: dict[str, str]) -> list[Signature]:
+    """Each identifier at the start of a tag, and further on in it."""
+    return [
+        (label, "spdx", f"{_SPDX} {expression}")
+        for label, identifier in identifiers.items()
+        for expression in (identifier, f"{_OPERANDS}(?P<own>{identifier})")
+    ]
+
+
+TAGS = _tags(_IDENTIFIERS)
+# The older way to allow later versions, as in "GPL-2.0+".
+PLUS_TAGS = _tags({f"gpl-{major}.0-or-later": f"gpl {major} 0" for major in (1, 2, 3)})
 
 # Wording from the licenses themselves and from their standard headers.
 TEXTS: list[Signature] = [
@@ -315,6 +336,7 @@ BASE_PHRASES: list[Signature] = [
 # Each kind with the confidence that it deserves, from the highest priority to the lowest.
 KINDS: list[tuple[str, float, list[Signature]]] = [
     ("disclaimer", 0.0, DISCLAIMERS),
+    ("plus-tag", 1.0, PLUS_TAGS),
     ("tag", 1.0, TAGS),
     ("text", 0.95, TEXTS),
     ("link", 0.9, LINKS),
@@ -323,3 +345,5 @@ KINDS: list[tuple[str, float, list[Signature]]] = [
     ("mention", 0.4, MENTIONS),
     ("base", 0.4, BASE_PHRASES),
 ]
+# What must follow a match in the text itself, for the kinds that need a sign which no word holds.
+SUFFIXES = {"plus-tag": "+"}

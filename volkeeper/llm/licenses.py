@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from volkeeper.llm.corpus import valid_text
-from volkeeper.llm.license_rules import KINDS
+from volkeeper.llm.license_rules import KINDS, SUFFIXES
 from volkeeper.llm.runtime import prepare
 
 # Lower-cases A-Z, and turns every other ASCII byte but a letter or digit into a space.
@@ -34,7 +34,10 @@ _FINDINGS = """n_words bigint, detections array<struct<
 
 @dataclass(frozen=True)
 class Rule:
-    """A signature. The higher ``priority`` wins, and a rule without a label only suppresses."""
+    """A signature. The higher ``priority`` wins, and a rule without a label only suppresses.
+
+    A match counts only if the text goes on with ``suffix`` right after its last word.
+    """
 
     label: str | None
     keyword: str
@@ -42,6 +45,7 @@ class Rule:
     kind: str
     priority: int
     confidence: float
+    suffix: str = ""
 
     @cached_property
     def regex(self) -> re.Pattern[bytes]:
@@ -49,7 +53,7 @@ class Rule:
 
 
 RULES = tuple(
-    Rule(*signature, kind, len(KINDS) - rank, confidence)
+    Rule(*signature, kind, len(KINDS) - rank, confidence, SUFFIXES.get(kind, ""))
     for rank, (kind, confidence, signatures) in enumerate(KINDS)
     for signature in signatures
 )
@@ -95,8 +99,13 @@ def _detections(text: bytes, words: list[bytes], rules: dict[int, Rule]) -> list
     if not matches:
         return []
     spaces = np.flatnonzero(np.frombuffer(stream, np.uint8) == 32)
-    places = [(*spaces.searchsorted(match.span()).tolist(), number) for number, match in matches]
-    standing, (starts, ends) = _standing(places, rules), _word_spans(text)
+    places, characters, (starts, ends) = [], text.decode(), _word_spans(text)
+    for number, match in matches:
+        begin = match.start("own") - 1 if "own" in match.re.groupindex else match.start()
+        first, stop = spaces.searchsorted((begin, match.end())).tolist()
+        if characters.startswith(rules[number].suffix, ends[stop - 1]):
+            places.append((first, stop, number))
+    standing = _standing(places, rules)
     return [
         {
             "label": rules[number].label,
