@@ -9,14 +9,15 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support import as_if_huge, by_key, values
-from volkeeper.llm.revisits import resolve_revisits
-from volkeeper.llm.warc import canonical_url, read_records
+from volkeeper.llm import warc_stream
+from volkeeper.llm.revisits import PROTECTED_HEADERS, resolve_revisits
+from volkeeper.llm.warc import canonical_url, parse_records, read_records
 
 NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 
 
-def record(name, url, second, status, *headers, body=b"", fields=(), kind=None):
-    block = "\r\n".join([f"HTTP/1.1 {status} Text", *headers, "", ""]).encode() + body
+def record(name, url, second, status, *headers, body=b"", fields=(), kind=None, end="\r\n"):
+    block = end.join([f"HTTP/1.1 {status} Text", *headers, "", ""]).encode() + body
     block = block if status else b""
     head = [
         "WARC/1.1",
@@ -170,3 +171,68 @@ def test_damaged_compression_is_reported_with_its_file(spark, tmp_path):
     (tmp_path / "broken.warc.gz").write_bytes(member + member[:10] + b"\xff" * 40)
     with pytest.raises(PythonException, match="broken.warc.gz is damaged"):
         read_records(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("trusted_bytes", [100, 1 << 20])
+@pytest.mark.parametrize("length", [3, 60, 4999, 5001, 2**50])
+@pytest.mark.parametrize("name", ["a.warc", "a.warc.gz"])
+def test_one_wrong_length_costs_no_other_record(tmp_path, monkeypatch, name, length, trusted_bytes):
+    monkeypatch.setattr(warc_stream, "TRUSTED_BYTES", trusted_bytes)
+    monkeypatch.setattr(warc_stream, "_READ_BYTES", 97)
+    records = [record(n, "http://a.example", n, 200, body=b"page") for n in range(100)]
+    records[1] = records[1].replace(b"Content-Length: 25", b"Content-Length: %d" % length)
+    records[2] = record("nested", "http://a.example", 2, 200, body=b"\r\n\r\n".join(records[3:6]))
+    pack = gzip.compress if name.endswith(".gz") else bytes
+    (tmp_path / name).write_bytes(b"".join(pack(each + b"\r\n\r\n") for each in records))
+    assert list(warc_stream.records_of(f"file:{tmp_path / name}")) == records
+
+
+def test_a_record_is_whole_only_if_its_length_holds_and_its_headers_end(spark):
+    whole = record("r", "http://a.example", 1, 200, body=b"page")
+    records = [
+        whole + b"\r\n\r\n",
+        whole.replace(b"Length: 25", b"Length: 23"),
+        whole.replace(b"Length: 25", b"Length: 27"),
+        whole.replace(b"Text\r\n\r\npage", b"Text\r\nAge: 1"),
+    ]
+    parsed = parse_records(spark.createDataFrame(pa.table({"record": records})))
+    assert [row.is_whole for row in parsed.collect()] == [True, False, False, False]
+
+
+def test_a_random_crawl_resolves_like_a_cache_that_replays_it(spark, tmp_path):
+    dice, cache, records, expected = random.Random(2), {}, [], {}
+    choices = {
+        "etag": ['"1"', 'W/"1"', '"2"', None, None],
+        "last-modified": ["Mon", "Tue", None],
+        "content-type": ["a/b", "c/d", None],
+        "age": ["1", "2", None],
+    }
+    for n in range(400):
+        url, status = f"http://a.example/{dice.randrange(30)}", dice.choice([200, 304, 304, 500])
+        fresh = {name: value for name, each in choices.items() if (value := dice.choice(each))}
+        body = dice.choice([b"\n", b"\r\n", b"a\n\n\r\n\r\n"]) + b"%d" % n if status == 200 else b""
+        fields = dice.choice([[], [], ["WARC-Refers-To: <elsewhere>"]])
+        lines, end = (f"{k.title()}: {v}" for k, v in fresh.items()), dice.choice(["\r\n", "\n"])
+        records.append(record(n, url, n, status, *lines, body=body, fields=fields, end=end))
+        if status == 200:
+            cache[url] = fresh, body
+        elif status == 304:
+            expected[str(n)] = replayed(cache.get(url), fresh, bool(fields))
+    (tmp_path / "crawl.warc").write_bytes(b"\r\n\r\n".join(records))
+    found = resolve_revisits(read_records(spark, str(tmp_path))).collect()
+    assert {r.record_id: (r.outcome, dict(r.headers or ()), r.payload) for r in found} == expected
+    assert len({outcome for outcome, _, _ in expected.values()}) == 4
+
+
+def replayed(entry, fresh, refers_elsewhere):
+    if entry is None:
+        return "no_original", {}, None
+    (stored, body), agrees = entry, True
+    if "etag" in fresh:
+        agrees = fresh["etag"] in (stored.get("etag"), f"W/{stored.get('etag')}")
+    elif "last-modified" in fresh:
+        agrees = fresh["last-modified"] == stored.get("last-modified")
+    elif refers_elsewhere:
+        return "refers_elsewhere", {}, None
+    permitted = {name: value for name, value in fresh.items() if name not in PROTECTED_HEADERS}
+    return ("resolved", stored | permitted, body) if agrees else ("validator_mismatch", {}, None)

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import gzip
-import re
-import zlib
 from collections.abc import Iterator
-from io import BufferedIOBase, BufferedReader
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volkeeper.functions.binding import let
-from volkeeper.llm.runtime import in_batches, located, prepare
+from volkeeper.llm.runtime import in_batches, prepare
+from volkeeper.llm.warc_stream import records_of
 
-_READ_BYTES = 1 << 20
-_CONTENT_LENGTH = re.compile(rb"^content-length:\s*([0-9]+)", re.IGNORECASE | re.MULTILINE)
 _URL = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]+)([^?#]*)\??([^#]*)"
 _DEFAULT_PORT = r"\A(?:(http:.*):80|(https:.*):443)\z"
 # Query parameters that only tell a site where its visitor came from.
@@ -27,15 +22,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The bytes of each ``record`` in the WARC files at a path or pattern.
 
     Files that end in ``.gz`` are decompressed. Each is streamed by one task, and PyArrow on the
-    executors must reach it. A record that is cut off, or states a length beyond the end of its
-    file, is returned as far as it goes. Damaged compression raises an error that names the file.
+    executors must reach it. A record that does not end where it says is returned as far as the next
+    one or the end of the file, and :func:`parse_records` finds it not whole. Damaged compression
+    raises an error that names the file.
     """
     prepare(spark)
     schema = pa.schema({"record": pa.binary()})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (name for batch in batches for name in batch["path"].to_pylist()):
-            yield from in_batches(({"record": r} for r in _records_of(name)), schema, "record")
+            yield from in_batches(({"record": r} for r in records_of(name)), schema, "record")
 
     listed = spark.read.format("binaryFile").load(path).select("path")
     return listed.mapInArrow(read, "record binary")
@@ -45,17 +41,19 @@ def parse_records(records: DataFrame) -> DataFrame:
     """The fields of each ``record``. Those that it lacks or that cannot be read are null.
 
     ``status``, ``headers`` and ``payload`` are those of its HTTP message, with header names in
-    lower case. ``is_whole`` is false if the record is marked as truncated or is shorter than it
-    says.
+    lower case. Lines may end in CRLF or in a bare LF. ``is_whole`` is false if the record is marked
+    as truncated, is shorter or longer than it says, or has HTTP headers that never end.
     """
 
     def field(name: str) -> Column:
         return F.nullif(F.btrim(header(F.col("fields"), name), F.lit("<>")), F.lit(""))
 
     length = field("content-length").try_cast("int")
-    is_whole = (F.length("block") == length) & field("warc-truncated").isNull()
     status = F.regexp_extract("message", r"\AHTTP/[0-9.]+ +([0-9]{3})", 1).try_cast("int")
     is_http = F.col("status").isNotNull()
+    beyond = F.substr("rest", F.length("block") + 1).cast("string")
+    is_as_long = (F.length("block") == length) & (F.btrim(beyond, F.lit("\r\n")) == "")
+    is_whole = is_as_long & field("warc-truncated").isNull() & ~(is_http & F.isnull("body"))
     parsed = (
         records.select(*_at_blank_line(F.col("record"), "head", "rest"))
         .select(_headers(F.col("head")).alias("fields"), "rest")
@@ -101,48 +99,18 @@ def canonical_url(url: Column) -> Column:
     return F.when(scheme != "", F.concat_ws("?", resource, rest))
 
 
-def _records_of(name: str) -> Iterator[bytes]:
-    files, source = located(name)
-    with files.open_input_stream(source, compression=None) as raw:
-        try:
-            yield from _split(gzip.open(raw) if name.endswith(".gz") else BufferedReader(raw))
-        except (gzip.BadGzipFile, zlib.error) as error:
-            raise ValueError(f"{name} is damaged: {error}") from error
-
-
-def _split(stream: BufferedIOBase) -> Iterator[bytes]:
-    record = bytearray()
-    try:
-        for line in stream:
-            if line.strip():
-                record += line
-            elif record:
-                stated = _CONTENT_LENGTH.search(bytes(record))
-                record += line
-                # The stated length may be wrong, so no room is reserved for it.
-                missing = int(stated[1]) if stated else 0
-                while missing and (piece := stream.read1(min(missing, _READ_BYTES))):
-                    record += piece
-                    missing -= len(piece)
-                yield bytes(record)
-                record.clear()
-    except EOFError:
-        pass
-    if record:
-        yield bytes(record)
-
-
 def _at_blank_line(data: Column, before: str, after: str) -> tuple[Column, Column]:
-    """The text before the first blank line of some bytes, and the bytes after it."""
-    head = F.substring_index(data.cast("string"), "\r\n\r\n", 1)
-    rest = F.substring(data, F.octet_length(head) + 5, F.length(data))
-    return F.make_valid_utf8(head).alias(before), rest.alias(after)
+    """The text before the first blank line of some bytes, and the bytes after it if it has one."""
+    crlf, bare = (F.substring_index(data.cast("string"), end, 1) for end in ("\n\r\n", "\n\n"))
+    place = F.least(F.octet_length(crlf) + 3, F.octet_length(bare) + 2)
+    rest = F.when(place <= F.length(data), F.substring(data, place + 1, F.length(data)))
+    return F.make_valid_utf8(F.least(crlf, bare)).alias(before), rest.alias(after)
 
 
 def _headers(message: Column) -> Column:
-    unfolded = F.regexp_replace(message, r"\r\n[ \t]+", " ")
+    unfolded = F.regexp_replace(message, r"\r?\n[ \t]+", " ")
     return F.transform(
-        F.regexp_extract_all(unfolded, F.lit(r"\r\n([^:\r\n]+:[^\r\n]*)"), 1),
+        F.regexp_extract_all(unfolded, F.lit(r"\n([^:\r\n]+:[^\r\n]*)"), 1),
         lambda line: F.struct(
             F.lower(F.trim(F.substring_index(line, ":", 1))).alias("name"),
             F.btrim(F.substr(line, F.instr(line, ":") + 1), F.lit(" \t")).alias("value"),
