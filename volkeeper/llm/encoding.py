@@ -63,17 +63,20 @@ class Encoder:
     def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each token starts and ends, and the offsets of each text's tokens.
 
-        Places count the code points of all the texts end to end.
+        Every text is encoded whole, and the spans are the tokenizer's own. Places count the code
+        points of all the texts end to end.
         """
-        found = self._tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
-        counts = [len(each) for each in found]
-        spans = np.array([span for each in found for span in each.offsets], int).reshape(-1, 2)
+        found = [np.empty(0, np.int64)]
+        for text in texts.to_pylist():
+            offsets = self._tokenizer.encode(text, add_special_tokens=False).offsets
+            found.append(np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets)))
+        spans, counts = np.concatenate(found).reshape(-1, 2), [len(own) // 2 for own in found[1:]]
         shifts = np.repeat(offsets_of(pc.utf8_length(texts).to_numpy())[:-1], counts)
         return spans[:, 0] + shifts, spans[:, 1] + shifts, offsets_of(counts)
 
 
 class PieceEncoder(Encoder):
-    """Encodes each distinct word once, and remembers the common ones."""
+    """For ids, encodes each distinct word once, and remembers the common ones."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
@@ -113,13 +116,6 @@ class PieceEncoder(Encoder):
         first_pieces = cuts.searchsorted(offsets)
         return distinct[ranges(starts, stops)], offsets_of(stops - starts)[first_pieces]
 
-    def spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, offsets = self.ids(texts)
-        bounds = offsets_of(self._token_bytes[ids])
-        # A token that holds part of a character spans all of it.
-        characters_begun = np.cumsum(text_bytes(texts)[0] & 0xC0 != 0x80)
-        return characters_begun[bounds[:-1]] - 1, characters_begun[bounds[1:] - 1], offsets
-
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Byte offsets at which the tokenizer is certain to split.
 
