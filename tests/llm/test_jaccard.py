@@ -16,6 +16,7 @@ from volkeeper.llm.components import smallest_reachable
 from volkeeper.llm.runtime import Workspace
 from volkeeper.llm.set_skipping import similar_sets, smallest_partner
 from volkeeper.llm.shingles import Rarity, Shingles
+from volkeeper.llm.tiles import TiledJoin
 from volkeeper.statements import statement
 
 
@@ -140,6 +141,37 @@ def test_a_crowd_of_near_copies_is_counted_without_tiles_of_its_own(spark):
     assert by_key(found, "doc_id", "component_id", "n_links") == expected
 
 
+def templated_pages(count, changes):
+    dice, pages = random.Random(count), []
+    for number in range(count):
+        words = prose("page", 100)
+        for place in dice.sample(range(100), dice.choice(changes)):
+            words[place] = f"{number}-{place}"
+        pages.append(doc(10_000 + number, " ".join(words)))
+    return pages
+
+
+def test_components_without_counts_equal_a_comparison_of_all_pairs(spark):
+    rows = templated_pages(300, [2, 3, 4, 5, 6]) + drifting_families(5) + odd_documents(300)
+    options = {"width": 3, "percent": 72, "chunk_shingles": 5000}
+    found = jaccard.jaccard_classes(frame(spark, rows), count_links=False, **options)
+    assert bag(found) == Counter(row[:3] for row in by_all_pairs(rows, 3, 72).elements())
+
+
+def test_templated_pages_far_from_their_consensus_go_to_a_few_tiles_each(spark):
+    rows, join_tiles, sent = templated_pages(4000, [3]), TiledJoin._tile_links, []
+
+    def counted(join, tiles):
+        sent.append(tiles.count())
+        return join_tiles(join, tiles)
+
+    options = {"width": 3, "percent": 72, "chunk_shingles": 15_000}
+    with mock.patch.object(TiledJoin, "_tile_links", counted):
+        found = jaccard.jaccard_classes(frame(spark, rows), count_links=False, **options)
+    assert bag(found, "component_id") == {(10_000,): 4000}
+    assert sum(sent) < 5 * len(rows)
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     words = prose(1, 14)
     rows = [

@@ -32,22 +32,29 @@ from volkeeper.operators.keyed import lookup
 
 
 def jaccard_classes(
-    documents: DataFrame, *, width: int = 5, percent: int = 80, chunk_shingles: int = CHUNK_SHINGLES
+    documents: DataFrame,
+    *,
+    width: int = 5,
+    percent: int = 80,
+    count_links: bool = True,
+    chunk_shingles: int = CHUNK_SHINGLES,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles are at least ``percent`` similar.
 
     Returns for each row its ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
     links lead to, its own included) and ``n_links`` (the other rows that it is linked with).
+    Without ``count_links`` that last column is left out. The components are the same, but the
+    variants of a templated page, which have a quadratic number of links, then cost linear time.
 
     A text that is null or has no words is linked with nothing. Repeated rows are linked like any
     copies. A row without an id takes part in links, but names a component only if no row of it has
     an id; the name is then null. ``chunk_shingles`` sets the memory of a task, not the result.
     """
     with Workspace(documents.sparkSession, "jaccard") as workspace:
-        classes = _classes(documents, TiledJoin(width, percent, chunk_shingles), workspace)
-    return classes.select(
-        "row_id.doc_id", "n_shingles", F.col("first_row.doc_id").alias("component_id"), "n_links"
-    )
+        join = TiledJoin(width, percent, chunk_shingles)
+        classes = _classes(documents, join, workspace, count_links)
+    columns = "row_id.doc_id", "n_shingles", F.col("first_row.doc_id").alias("component_id")
+    return classes.select(*columns, "n_links") if count_links else classes.select(*columns)
 
 
 def drop_near_duplicates(documents: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
@@ -57,11 +64,13 @@ def drop_near_duplicates(documents: DataFrame, *, width: int = 5, percent: int =
     and text, one stays.
     """
     with Workspace(documents.sparkSession, "jaccard") as workspace:
-        classes = _classes(documents, TiledJoin(width, percent), workspace)
+        classes = _classes(documents, TiledJoin(width, percent), workspace, count_links=False)
     return _one_row_each(keyed_rows(documents), classes.where("row_id = first_row")).select("row.*")
 
 
-def _classes(documents: DataFrame, join: TiledJoin, workspace: Workspace) -> DataFrame:
+def _classes(
+    documents: DataFrame, join: TiledJoin, workspace: Workspace, count_links: bool
+) -> DataFrame:
     texts = documents.select(row_id(), "text")
     rows = workspace.step(_described(texts, join.width, join.percent))
     sets = workspace.step(
@@ -73,7 +82,8 @@ def _classes(documents: DataFrame, join: TiledJoin, workspace: Workspace) -> Dat
         )
     )
     gathered = workspace.step(_one_row_each(texts, _gathered(rows, sets, workspace)))
-    links = workspace.step(join.links(gathered, workspace))
+    find_links = join.links if count_links else join.spanning_links
+    links = workspace.step(find_links(gathered, workspace))
     roots = smallest_reachable(links.withColumnRenamed("set_key", "node"), workspace)
     linked = links.groupBy("set_key").agg(F.sum("linked").alias("linked"))
     members = (

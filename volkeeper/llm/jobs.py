@@ -26,7 +26,7 @@ RECIPE = Recipe(weights=(5, 2, 1), budget=1.0, max_copies=3)
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles are at least 90% alike."""
-    return jaccard_classes(read_documents(spark, data_dir), width=3, percent=90)
+    return jaccard_classes(read_documents(spark, data_dir), width=3, percent=90, count_links=False)
 
 
 def token_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,5 @@ WITH RECURSIVE worded AS (
 )
 SELECT doc_id,
        (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles,
-       min(other) AS component_id,
-       (SELECT count(*) FROM links l WHERE l.doc_id = r.doc_id) AS n_links
+       min(other) AS component_id
 FROM reachable r GROUP BY doc_id

@@ -7,6 +7,10 @@ A crowd of near copies would need a number of tiles that is quadratic in its siz
 compared with its own consensus. The Jaccard distance is a metric: sets that lie within half the
 threshold of the consensus are all similar to one another. They form a *clique*, whose links are
 only counted, and whose chunks never share a tile.
+
+Where only components are wanted, a looser crowd costs no more. It is *scouted*: dealt into chunks
+twice over, each of which is joined on its own. Every set then ties two chunks together, so whatever
+is well linked comes out as one component, and that takes the place of a clique.
 """
 
 from __future__ import annotations
@@ -20,14 +24,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from volkeeper.llm.components import smallest_reachable
 from volkeeper.llm.runtime import Workspace, release_memory
 from volkeeper.llm.set_skipping import similar_sets
 from volkeeper.llm.shingles import Shingles
 from volkeeper.operators.keyed import lookup
 
 CHUNK_SHINGLES = 250_000
+_LINKS = "set_key binary, root binary, linked bigint"
 # So many sets of a crowd vote on its consensus. That decides how much work is saved, no more.
 _VOTERS = 9
+# A crowd is scouted in so many deals, with at least so many sets in a chunk however long they are.
+_DEALS = 2
+_FEWEST_SCOUTS = 4
 
 
 @dataclass(frozen=True)
@@ -59,11 +68,46 @@ class TiledJoin:
             counted.selectExpr("set_key", "root", "total - copies AS linked")
         )
 
+    def spanning_links(self, sets: DataFrame, workspace: Workspace) -> DataFrame:
+        """Like :meth:`links`, but with only enough of them to connect every component."""
+        members, crowds = self._crowds(sets, workspace)
+        scouted, known = None, members.limit(0)
+        if not crowds.isEmpty():
+            scouted = workspace.step(self._scouted(members, crowds))
+            known = workspace.step(self._large_components(scouted, sets, workspace))
+        rest = self._joined(sets.join(workspace.step(self._seats(sets, known)), "set_key"))
+        return rest if scouted is None else rest.unionByName(scouted)
+
+    def _crowds(self, sets: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+        """The sets with their main anchor as ``clique``, and the anchors that overfill a chunk."""
+        members = sets.selectExpr("set_key", "n_shingles", "copies", "text", "anchors[0] AS clique")
+        return members, workspace.step(self._overfull(members))
+
+    def _overfull(self, members: DataFrame) -> DataFrame:
+        loads = members.groupBy("clique").agg(F.expr("sum(n_shingles) load"), F.expr("count(*) n"))
+        return loads.where(F.col("load") > self.chunk_shingles)
+
+    def _scouted(self, members: DataFrame, crowds: DataFrame) -> DataFrame:
+        chunks = f"ceil(least(load / {self.chunk_shingles}, n / {_FEWEST_SCOUTS}))"
+        dealt = lookup(members, crowds, "clique", "inner").selectExpr(
+            "*", f"explode(sequence(1, {_DEALS})) AS deal", "CAST(array() AS array<bigint>) marks"
+        )
+        tile = F.expr(f"struct(clique, deal, pmod(xxhash64(deal, set_key), {chunks}))")
+        return self._tile_links(dealt.withColumn("tile", tile))
+
+    def _large_components(
+        self, links: DataFrame, sets: DataFrame, workspace: Workspace
+    ) -> DataFrame:
+        """The sets of the components that overfill a chunk, each with its root as ``clique``."""
+        roots = smallest_reachable(links.withColumnRenamed("set_key", "node"), workspace)
+        members = sets.join(roots, F.expr("set_key = node"), "left").selectExpr(
+            "set_key", "n_shingles", "coalesce(root, set_key) AS clique"
+        )
+        return lookup(members, self._overfull(members), "clique", "semi")
+
     def _cliques(self, sets: DataFrame, workspace: Workspace) -> DataFrame:
         """The sets that are close to the consensus of a crowd, each with that ``clique``."""
-        members = sets.selectExpr("set_key", "n_shingles", "copies", "text", "anchors[0] AS clique")
-        loads = members.groupBy("clique").agg(F.sum("n_shingles").alias("load"))
-        crowds = workspace.step(loads.where(F.col("load") > self.chunk_shingles))
+        members, crowds = self._crowds(sets, workspace)
         centres = workspace.step(
             lookup(members, crowds, "clique", "semi")
             .selectExpr("*", "row_number() OVER (PARTITION BY clique ORDER BY set_key) AS rank")
@@ -115,15 +159,10 @@ class TiledJoin:
         )
 
     def _joined(self, seated: DataFrame) -> DataFrame:
-        def join(tile: pa.Table) -> pa.Table:
-            links = self._join_tile(tile)
-            release_memory()
-            return links
-
         number = "pmod(xxhash64(bin, set_key), filter(parts, p -> p.part <=> clique)[0].chunks)"
         # Sets that share a mark meet elsewhere: in a lower bin, or in the tile of their own chunk.
         marks = "concat(filter(seats.bin, b -> b < bin), array_remove(array(own), other)) AS marks"
-        return (
+        return self._tile_links(
             seated.selectExpr("*", "inline(seats)")
             .selectExpr("*", f"xxhash64(clique, {number}) AS own", "inline(parts)")
             .where("(part = clique) IS NOT TRUE")
@@ -133,10 +172,16 @@ class TiledJoin:
                 "struct(bin, least(own, other), greatest(own, other)) AS tile",
                 *("set_key", "n_shingles", "copies", "text", marks),
             )
-            .groupBy("tile")
-            .applyInArrow(join, "set_key binary, root binary, linked bigint")
         )
 
+    def _tile_links(self, tiles: DataFrame) -> DataFrame:
+        def join(tile: pa.Table) -> pa.Table:
+            links = self._join_tile(tile)
+            release_memory()
+            return links
+
+        return tiles.groupBy("tile").applyInArrow(join, _LINKS)
+
     def _join_tile(self, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("n_shingles")
         sets, marks = self._sets(tile["text"].combine_chunks()), tile["marks"].to_numpy()
