@@ -103,5 +103,10 @@ def test_named_weights_and_a_budget_that_the_sources_cannot_fill(spark):
     }
 
 
+def test_very_long_texts_count_in_full(spark):
+    rows = [*uneven_corpus()[:50], *odd_documents(long_words=200_000)]
+    assert_meets_targets(mix_plan(frame(spark, rows), Recipe((5, 2, 1))), rows)
+
+
 def test_the_job_meets_its_targets(spark, sample):
     assert_meets_targets(jobs.source_mix(spark, sample(0.01)), table_rows(sample(0.01)))

@@ -38,7 +38,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample, tmp_path):
         doc(1004, f"{second} {item}"),
         doc(1005, "12 34 56 !!"),
     ]
-    docs, kept = frame(spark, rows + planted + odd_documents(long_words=50)), {}
+    docs, kept = frame(spark, rows + planted + odd_documents(long_words=30_000)), {}
     *filters, (_, last) = corpus_pipeline.STAGES
     for name, stage in filters:
         stage(spark, docs, data).write.parquet(str(tmp_path / name))

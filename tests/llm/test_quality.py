@@ -53,7 +53,7 @@ def model(spark):
 
 def test_counts_equal_brute_force(spark, model):
     dice, eight = random.Random(1), prose("eight", 8)
-    pieces = ["a", "A", "b", " ", " ", "\n", "\r\n", "\t", "#", "|", "é", "𝔘", "\x1f", "\xa0", "a "]
+    pieces = ["a", "A", "b", " ", " ", "\n", "\r\n", "\t", "#", "|", "é", "𝔘", "\x1f", "\xa0"]
     texts = ["".join(dice.choices(pieces, k=dice.randrange(400))) for _ in range(200)]
     texts += [" ".join(dice.choices("ab", k=n)) for n in range(60)]
     texts += [" ".join(eight), " ".join(eight), "x " * 9, "x\nx\nx \n\n\n \n \nx\r"]
