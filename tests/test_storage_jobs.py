@@ -184,3 +184,14 @@ def test_a_repeated_delete_spares_a_newer_row(spark, fleet, out, monkeypatch, re
         add_file(data, STORE_REQUESTS, [request(10 + number, HISTORY, "delete", row_id=first_id)])
         storage.delete_rows(spark, data, out)
     assert values(store.read(HISTORY), "backup_id") == ["second"]
+
+
+@pytest.mark.parametrize("merge", [storage.queue_merge, stream_queue_merge])
+def test_an_old_delete_of_an_unknown_id_spares_a_later_task(spark, fleet, out, merge):
+    data = fleet(queue_data=[task(1, 0)], store_requests=[request(1, QUEUE, "delete", row_id=7)])
+    merge(spark, data, out)
+    change = Store(spark, out).begin("test")
+    change.append(QUEUE, spark.createDataFrame(arrow_table(QUEUE, [task(7, 0)])))
+    change.commit()
+    add_file(data, STORE_REQUESTS, [request(2, QUEUE, "update", {"reason": "new"}, row_id=7)])
+    assert values(merge(spark, data, out).dropna(subset="reason"), "reason") == ["new"]

@@ -11,19 +11,12 @@ import pytest
 from tests.fleets import LOGS, NOW, add_file, ago, call, hostile_fleet, recorded, request, task
 from tests.support import assert_matches, bag, by_key, run_sql, stopped_before, values
 from volkeeper.jobs import JOBS
-from volkeeper.schemas import (
-    CALLS,
-    DELETE_REQUESTS,
-    HISTORY,
-    QUEUE,
-    STORE_REQUESTS,
-    TIMEOUT_NOTICES,
-)
+from volkeeper.schemas import CALLS, HISTORY, QUEUE, STORE_REQUESTS, TIMEOUT_NOTICES
 from volkeeper.sources.store import Change, Store
-from volkeeper.sources.tables import read_log_stream
 from volkeeper.statements import statement
 from volkeeper.streaming import backups, requests
 from volkeeper.streaming.runner import Trigger
+from volkeeper.streaming.timeouts import stream_timeouts
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
@@ -56,10 +49,10 @@ def test_a_late_poll_withdraws_a_timeout(spark, fleet, out):
             call(3, "create", ago(seconds=299), backup_id="young"),
         ]
     )
-    assert values(backups.stream_timeouts(spark, data, out), "backup_id") == ["quick", "silent"]
+    assert values(stream_timeouts(spark, data, out), "backup_id") == ["quick", "silent"]
     late = call(4, "status", ago(minutes=119), backup_id="quick", status="available")
     add_file(data, CALLS, [late])
-    timeouts = backups.stream_timeouts(spark, data, out, now=ago(seconds=-1))
+    timeouts = stream_timeouts(spark, data, out, now=ago(seconds=-1))
     assert values(timeouts, "backup_id") == ["silent", "young"]
     assert bag(Store(spark, out).outbox(TIMEOUT_NOTICES), "backup_id", "notice") == Counter(
         [("quick", "raised"), ("quick", "withdrawn"), ("silent", "raised"), ("young", "raised")]
@@ -91,23 +84,6 @@ def test_a_late_poll_empties_the_period_that_its_backup_leaves(spark, fleet, out
     assert counts == {ago(hours=36): (0, 1)}
 
 
-def test_copies_are_merged_before_the_shuffle_and_come_out_once(spark, fleet, out):
-    copy, other = {"request_id": 1, "ts": ago(hours=1)}, {"request_id": 2, "ts": ago(days=900)}
-    data = fleet(delete_requests=[copy] * 50)
-    add_file(data, DELETE_REQUESTS, [copy, other, other])
-    log, seen = read_log_stream(spark, data, DELETE_REQUESTS, files_per_trigger=1), []
-    query = (
-        requests.first_deliveries(log)
-        .writeStream.foreachBatch(lambda batch, _: seen.extend(values(batch, "request_id")))
-        .trigger(availableNow=True)
-        .start(outputMode="update", checkpointLocation=out)
-    )
-    query.awaitTermination()
-    assert sorted(seen) == [1, 2]
-    _, before_shuffle = query._jsq.explainInternal(False).split("Exchange")
-    assert "partial_min" in before_shuffle
-
-
 def test_a_batch_is_applied_on_top_of_a_job_that_committed_first(spark, fleet, out):
     data = fleet(
         queue_data=[task(n, 0) for n in (1, 2, 3)],
@@ -170,7 +146,7 @@ def test_a_silent_log_raises_timeouts_and_a_future_row_does_not(spark, fleet, ou
         ]
     )
     store, clock = Store(spark, out), mock.Mock(return_value=NOW)
-    with running_stream(spark, backups.stream_timeouts, data, out, clock=clock) as (_, wait_until):
+    with running_stream(spark, stream_timeouts, data, out, clock=clock) as (_, wait_until):
         wait_until(lambda: store.version_count() == 1)
         clock.return_value = ago(minutes=-4)
         wait_until(lambda: store.version_count() == 2)

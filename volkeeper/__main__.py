@@ -66,6 +66,9 @@ _OPTIONS = {
     "shortest": _Option("--shortest", int, "fewest failures in a row that count as a streak"),
     "share": _Option("--share", float, "share of all requests from which a backup is reported"),
     "version": _Option("--version", int, "number of a version of the store"),
+    "volume_ids": _Option("--volumes", str.split, "volume ids to look up, separated by spaces"),
+    "backup_ids": _Option("--backups", str.split, "backup ids to look up, separated by spaces"),
+    "buckets": _Option("--buckets", int, "number of buckets; by default it follows the size"),
     "keep": _Option("--keep", int, "number of versions that must stay readable"),
     "options": _Option("--jdbc", _json_file, "JSON file with JDBC properties such as the login"),
     "connections": _Option("--connections", int, "database connections to read over at once"),

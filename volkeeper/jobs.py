@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from volkeeper.plans import (
     audits,
     backup,
+    delivery,
     estimates,
     insights,
+    listings,
     lookups,
     previews,
     reporting,
@@ -20,11 +22,11 @@ from volkeeper.plans import (
     storage,
     upkeep,
 )
-from volkeeper.streaming import backups, requests
+from volkeeper.streaming import backups, calls, requests, timeouts
 
-_CHANGING = (backup, retention, reporting, service, storage, upkeep)
+_CHANGING = (backup, retention, reporting, delivery, service, storage, listings, upkeep)
 _ANSWERING = (lookups, previews, audits, insights, estimates)
-_STREAMS = (backups, requests)
+_STREAMS = (calls, backups, timeouts, requests)
 
 
 def _is_job(function: Callable) -> bool:

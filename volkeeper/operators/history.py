@@ -252,3 +252,15 @@ def daily_totals(history: DataFrame, remote: DataFrame) -> DataFrame:
         )
         .selectExpr("level", "* EXCEPT (level)", "completed / backups AS success_rate")
     )
+
+
+def numbered_matches(matches: DataFrame, asked: DataFrame, key: str) -> DataFrame:
+    """Each ``asked`` key with its stored ``matches``, numbered from the last recorded.
+
+    A key without any has one row, at ``position`` 0.
+    """
+    numbered = OrderedGroups(matches, key, "id").scan(
+        matches.withColumn("lookup_key", F.col(key)), {"position": Total("1", backward=True)}
+    )
+    unmatched = asked.join(matches.select(key).distinct(), key, "anti")
+    return stacked(unmatched.selectExpr(f"{key} AS lookup_key", "0L AS position"), numbered)

@@ -16,7 +16,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volkeeper.operators.keyed import lookup
@@ -38,6 +38,12 @@ _GROUP_NUMBER = f"spark_partition_id() * {_RANGE}L + monotonically_increasing_id
 _SMALL_TABLE_SLICES = 8
 
 
+def rows_per_slice(spark: SparkSession, row_count: int) -> int:
+    """About how many rows of one group a task is given, in a table of ``row_count`` rows."""
+    wanted = int(spark.conf.get(SLICE_ROWS_CONF, str(DEFAULT_SLICE_ROWS)))
+    return max(wanted, row_count // _MAX_SLICES)
+
+
 @dataclass(frozen=True)
 class Running(ABC):
     """A value accumulated along a group. Null values are passed over.
@@ -130,8 +136,7 @@ class OrderedGroups:
         self.key = key
         self.order = order
         self.row_count = table.count()
-        wanted = int(table.sparkSession.conf.get(SLICE_ROWS_CONF, str(DEFAULT_SLICE_ROWS)))
-        self.slice_rows = max(wanted, self.row_count // _MAX_SLICES)
+        self.slice_rows = rows_per_slice(table.sparkSession, self.row_count)
         self._place = f"struct({', '.join(order)})"
         self._cuts, self._most_cuts = self._choose_cuts(table)
 

@@ -22,6 +22,7 @@ from volkeeper.schemas import BLOCKS_NEW_TASK, FAILED, IS_FULL, NAME_LENGTH, NO_
 from volkeeper.settings import Settings
 
 _CAN_BACK_UP = "status IN ('available', 'in-use')"
+_BY_VOLUME = "PARTITION BY volume_id ORDER BY"
 _BAD_STATUS = "Volume {volume_id} is not trigger new backup task because it is in {status} status"
 
 
@@ -48,6 +49,18 @@ def newest_full(history: DataFrame, depth: int) -> DataFrame:
     )
 
 
+def deciding_rows(history: DataFrame, depth: int) -> DataFrame:
+    """All that planning needs of each volume: its last ``depth`` rows, and its newest one."""
+    ranks = {"id": max(depth, 1), "created_at DESC, id": 1}
+    picks = (
+        history.withColumn("rank", F.expr(f"row_number() OVER ({_BY_VOLUME} {order} DESC)"))
+        .where(f"rank <= {most:d}")
+        .drop("rank")
+        for order, most in ranks.items()
+    )
+    return stacked(*picks).distinct()
+
+
 def candidates(
     servers: DataFrame, projects: DataFrame, volumes: DataFrame, settings: Settings
 ) -> DataFrame:
@@ -79,12 +92,11 @@ def new_tasks(
     project hears of it in the next report.
     """
     history = counted_history(history, settings)
-    busy = stacked(
-        queue.where(BLOCKS_NEW_TASK).select("volume_id"),
-        history.where(_is_recent(settings.backup_min_interval, now)).select("volume_id"),
-    )
+    recent = history.where(_is_recent(settings.backup_min_interval, now))
+    busy = queue.where(BLOCKS_NEW_TASK)
     return (
-        wanted.join(busy.distinct(), "volume_id", "anti")
+        wanted.join(busy.select("volume_id").distinct(), "volume_id", "anti")
+        .join(recent.select("volume_id").distinct(), "volume_id", "anti")
         .join(newest_full(history, settings.full_backup_depth), "volume_id", "left")
         .withColumn("refusal", fill(_BAD_STATUS))
         .selectExpr(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volkeeper.functions import quotas
@@ -133,21 +133,23 @@ def delivery_mode(settings: Settings) -> str:
     return "domain" if settings.project_receiver_domain else "members"
 
 
+def common_receiver(settings: Settings) -> Column:
+    """Where a project's whole report goes; null if it goes to the members or to the log."""
+    mode = delivery_mode(settings)
+    if mode == "domain":
+        return F.concat("project_name", F.lit(f"@{settings.project_receiver_domain}"))
+    return F.lit(", ".join(settings.receiver) if mode == "list" else None).cast("string")
+
+
 def envelopes(projects: DataFrame, members: DataFrame | None, settings: Settings) -> DataFrame:
     """Sender, receiver and subject of each project's report.
 
     A project gets one row, or in ``members`` mode one for each of its rows in ``members``.
     """
-    mode = delivery_mode(settings)
+    mode, receiver = delivery_mode(settings), common_receiver(settings)
     if mode == "members":
         projects = lookup(members, projects.select("project_id"), "project_id", "semi")
         receiver = F.col("email")
-    elif mode == "domain":
-        receiver = F.concat("project_name", F.lit(f"@{settings.project_receiver_domain}"))
-    elif mode == "list":
-        receiver = F.lit(", ".join(settings.receiver))
-    else:
-        receiver = F.expr("string(NULL)")
     fields = {
         "mode": F.lit(mode),
         "sender": F.lit(settings.sender_email or LOG_SENDER),

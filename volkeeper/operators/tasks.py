@@ -17,7 +17,7 @@ from volkeeper.functions.text import fill
 from volkeeper.functions.times import instant, sql_instant, unix_seconds
 from volkeeper.operators import calls as call_log
 from volkeeper.operators.inventory import with_listed
-from volkeeper.operators.keyed import first_per, lookup, restricted, stacked
+from volkeeper.operators.keyed import first_per, lookup, stacked
 from volkeeper.operators.numbering import with_new_ids
 from volkeeper.schemas import (
     CLAIMED,
@@ -282,9 +282,9 @@ def delete_requests(tasks: DataFrame, now: datetime) -> DataFrame:
 
 
 def history_rows(
-    tasks: DataFrame, history: DataFrame, used_ids: DataFrame, settings: Settings, now: datetime
+    tasks: DataFrame, recorded: DataFrame, used_ids: DataFrame, settings: Settings, now: datetime
 ) -> DataFrame:
-    """The rows that finished tasks add to the history, which keeps each backup once.
+    """The rows that finished tasks add to the history, unless it has their backup ``recorded``.
 
     A failed backup is dated back, so that retention soon checks whether the cloud has let it go.
     """
@@ -301,7 +301,6 @@ def history_rows(
         f"IF({completed}, {sql_instant(now)}, {backdated}) AS created_at",
         "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at",
     )
-    recorded = restricted(history, tasks, "backup_id")
     unrecorded = first_per(rows, "backup_id", "id").join(recorded, "backup_id", "anti")
     return with_new_ids(unrecorded, used_ids, "backup_id").select(*COLUMNS[HISTORY])
 

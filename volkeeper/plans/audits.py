@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,9 @@ def backup_method(
 ) -> DataFrame:
     """Tell per volume and (depth, minimum interval) whether a backup is due, and in what mode."""
     tables = Tables(spark, data_dir)
-    return planning.schedule_choices(tables.volumes, tables.history, schedules, now)
+    deepest = max(depth for depth, _ in schedules)
+    rows = tables.keyed_history.by_volume(partial(planning.deciding_rows, depth=deepest))
+    return planning.schedule_choices(tables.volumes, rows, schedules, now)
 
 
 def plan_skip_reasons(
@@ -101,7 +104,8 @@ def quota_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_streaks(spark: SparkSession, data_dir: str, shortest: int = 2) -> DataFrame:
     """Find volumes whose backups failed several times in a row, and whether they recovered."""
-    return history.streaks(Tables(spark, data_dir).history, shortest)
+    keyed = Tables(spark, data_dir).keyed_history
+    return keyed.per_volume(partial(history.streaks, shortest=shortest))
 
 
 def failure_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from volkeeper.schemas import (
 )
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.fleet import Tables, begin_job
+from volkeeper.sources.history import History
 from volkeeper.sources.store import Change, Store
 from volkeeper.sources.task_queue import active_tasks, closed_tasks, replace_active, replace_all
 
@@ -50,6 +51,7 @@ def backup_cycle(
     settings: Settings = DEFAULTS,
     now: datetime = DEFAULT_NOW,
     timeout_by_age: bool = False,
+    ingested: bool = False,
 ) -> DataFrame:
     """Run the leader's cycle: plan, start, follow and time out tasks, then report and purge.
 
@@ -58,13 +60,18 @@ def backup_cycle(
     A cycle ends at its timeout, and cancels whatever still runs. With ``timeout_by_age``, later
     cycles carry on instead: each claimed or running task has the whole timeout from its last change
     of status, and its volume gets no other task meanwhile.
+
+    If the call log is ``ingested`` into the same store, the replies are taken from there and the
+    log is not read. With the setting ``report_spool``, reports are left to ``deliver_reports``.
     """
     tables, change = begin_job(spark, data_dir, out_dir, "backup_cycle", now)
     if change.is_new:
         queue = stacked(tables.active_queue, _plan(tables, change, settings, now, timeout_by_age))
-        worked = _work_off(queue, tables, change, settings, now, timeout_by_age)
+        worked = _work_off(queue, tables, change, settings, now, timeout_by_age, ingested)
         whole = stacked(closed_tasks(change.store, change.base), worked)
-        remaining = publish_reports(whole, tables, change, settings, now)
+        remaining = whole
+        if not settings.report_spool:
+            remaining = publish_reports(whole, tables, change, settings, now)
         if remaining is whole:
             replace_active(change, worked)
         else:
@@ -83,14 +90,18 @@ def worker_cycle(
     settings: Settings = DEFAULTS,
     now: datetime = DEFAULT_NOW,
     timeout_by_age: bool = False,
+    ingested: bool = False,
 ) -> DataFrame:
     """Claim, start, follow and time out the queued tasks, without planning or reporting.
 
-    Returns the queue afterwards. Tasks time out as in :func:`backup_cycle`.
+    Returns the queue afterwards. The options are those of :func:`backup_cycle`. Finished tasks
+    that an earlier cycle has seen are neither read nor written.
+    
     """
     tables, change = begin_job(spark, data_dir, out_dir, "worker_cycle", now)
     if change.is_new:
-        worked = _work_off(tables.active_queue, tables, change, settings, now, timeout_by_age)
+        queue = tables.active_queue
+        worked = _work_off(queue, tables, change, settings, now, timeout_by_age, ingested)
         replace_active(change, worked)
         change.commit()
     return change.read(QUEUE).select(
@@ -123,7 +134,8 @@ def backup_dispatch(
     tables, change = begin_job(spark, data_dir, out_dir, "backup_dispatch", now)
     if change.is_new:
         planned = tasks.open_tasks(tables.active_queue.where(_IS_PLANNED), tables.projects)
-        done = change.record(_TASKS, tasks.drop_unstartable(tasks.claim(planned, tables.active_queue)))
+        claimed = tasks.claim(planned, tables.active_queue)
+        done = change.record(_TASKS, tasks.drop_unstartable(claimed))
         replace_active(change, tasks.next_queue(tables.active_queue, done, _IS_PLANNED, now))
         change.send(CLOUD_CREATES, tasks.create_requests(done.where(_IS_CLAIMED), now))
         change.commit()
@@ -143,13 +155,17 @@ def backup_dispatch(
 
 
 def create_results(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = DEFAULT_NOW
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    ingested: bool = False,
 ) -> DataFrame:
     """Start, replan or fail each claimed task by the cloud's reply; return the outcomes."""
     tables, change = begin_job(spark, data_dir, out_dir, "create_results", now)
     if change.is_new:
         claimed = tasks.open_tasks(tables.active_queue.where(_IS_CLAIMED), tables.projects)
-        done = change.record(_TASKS, tasks.start(claimed, _replies(tables, change)))
+        done = change.record(_TASKS, tasks.start(claimed, _replies(tables, change, ingested)))
         change.replace(SPENT_REFUSALS, tasks.spent_refusals(change.read(SPENT_REFUSALS), done))
         replace_active(change, tasks.next_queue(tables.active_queue, done, _IS_CLAIMED, now))
         change.commit()
@@ -350,7 +366,12 @@ def _plan(
     queue = tables.active_queue
     if claims_block:
         queue = queue.replace(CLAIMED, PLANNED, "backup_status")
-    planned = planning.new_tasks(wanted, tables.history, queue, settings, now)
+    history = tables.keyed_history.by_volume(
+        lambda rows: planning.deciding_rows(
+            planning.counted_history(rows, settings), settings.full_backup_depth
+        )
+    )
+    planned = planning.new_tasks(wanted, history, queue, settings, now)
     numbered = with_new_ids(planned, tables.used_task_ids(), "volume_id").selectExpr(
         "*", f"{sql_instant(now)} AS created_at", "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at"
     )
@@ -363,8 +384,9 @@ def _running_tasks(tables: Tables) -> DataFrame:
     return tasks.running_tasks(tables.active_queue, tables.projects, tables.remote)
 
 
-def _replies(tables: Tables, change: Change) -> DataFrame:
-    return tasks.fresh_replies(tables.active_queue, tables.calls, change.read(SPENT_REFUSALS))
+def _replies(tables: Tables, change: Change, ingested: bool = False) -> DataFrame:
+    calls = tables.calls_about(tables.active_queue, "create", ingested)
+    return tasks.fresh_replies(tables.active_queue, calls, change.read(SPENT_REFUSALS))
 
 
 def _refusals(tables: Tables) -> DataFrame:
@@ -372,7 +394,8 @@ def _refusals(tables: Tables) -> DataFrame:
 
 
 def _history_rows(done: DataFrame, change: Change, settings: Settings, now: datetime) -> DataFrame:
-    return tasks.history_rows(done, change.read(HISTORY), change.used_ids(HISTORY), settings, now)
+    recorded = History(change.store, change.base).matching(done, "backup_id")
+    return tasks.history_rows(done, recorded, change.used_ids(HISTORY), settings, now)
 
 
 def _work_off(
@@ -382,12 +405,13 @@ def _work_off(
     settings: Settings,
     now: datetime,
     timeout_by_age: bool,
+    ingested: bool,
 ) -> DataFrame:
     """Run all stages on a queue, add their effects to ``change``, and return the next queue."""
     claimed = tasks.claim(tasks.open_tasks(queue, tables.projects), queue)
-    started = change.record(_TASKS, tasks.start(claimed, _replies(tables, change)))
+    started = change.record(_TASKS, tasks.start(claimed, _replies(tables, change, ingested)))
     observed = tasks.with_remote_status(started, tables.remote)
-    refusals = tasks.delete_refusals(started, tables.calls)
+    refusals = tasks.delete_refusals(started, tables.calls_about(started, "delete", ingested))
     if timeout_by_age:
         deadline = settings.cycle_timeout.before(as_utc(now))
         followed = tasks.follow_by_age(observed, refusals, deadline)

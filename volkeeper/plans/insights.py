@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from volkeeper.functions.times import DAY
-from volkeeper.operators import calls, history, lineage, planning
+from volkeeper.operators import calls, history, lineage, planning, server_restores
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.fleet import Tables
 
@@ -60,6 +60,19 @@ def restore_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.restore_paths(Tables(spark, data_dir).remote)
 
 
+def server_restore_plan(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find each server's latest moment with restorable backups of all its volumes, and name them.
+
+    The backups must lie within one backup period. A server without such a moment has only each
+    volume's ``newest_at``, which shows the volume that holds it back.
+    """
+    tables = Tables(spark, data_dir)
+    backups = server_restores.restorable_backups(tables.remote, tables.history)
+    return server_restores.restore_plan(tables.servers, backups, settings.backup_service_period)
+
+
 def backup_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each backup the incrementals that would be lost with it, direct or not."""
     tables = Tables(spark, data_dir)
@@ -68,7 +81,7 @@ def backup_dependents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backup_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every volume's history into chains of a full backup and the incrementals after it."""
-    return history.chains(Tables(spark, data_dir).history)
+    return Tables(spark, data_dir).keyed_history.per_volume(history.chains)
 
 
 def backup_spacing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

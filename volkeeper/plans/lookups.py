@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from volkeeper.functions.ids import short_id_of
 from volkeeper.functions.times import as_utc
 from volkeeper.operators import listing, permission, requests
+from volkeeper.operators.history import numbered_matches
 from volkeeper.operators.keyed import stacked
 from volkeeper.schemas import (
     COLUMNS,
@@ -23,8 +25,10 @@ from volkeeper.schemas import (
     RUNNING,
     SERVICE_TABLES,
 )
+from volkeeper.session import written
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.fleet import Tables, begin_job
+from volkeeper.sources.history import History, cluster
 
 
 @dataclass(frozen=True)
@@ -166,10 +170,43 @@ def short_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select("backup_id", short_id_of("backup_id").alias("short_id"))
 
 
+def history_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    volume_ids: Collection[str] | DataFrame | None = None,
+    backup_ids: Collection[str] | DataFrame | None = None,
+) -> DataFrame:
+    """Fetch the history rows of volumes and of backups by key, the last recorded first.
+
+    Ids are given as texts or as a table of one column, and compared exactly. Without any, the job
+    asks for the volumes in the queue and for the backups that tenants want to delete. The history
+    is clustered first, unless the store has it so already. A key without a row gets position 0.
+    """
+    tables, change = begin_job(spark, data_dir, out_dir, "cluster_history")
+    if not tables.keyed_history.layout:
+        cluster(change)
+        change.commit()
+    keyed = History(change.store, change.version)
+    if volume_ids is None and backup_ids is None:
+        volume_ids = tables.queue.select("volume_id")
+        backup_ids = tables.delete_requests.select("backup_id")
+    answers = []
+    for kind, ids in (("volume", volume_ids), ("backup", backup_ids)):
+        if not isinstance(ids, DataFrame):
+            ids = spark.createDataFrame(pa.table([pa.array(list(ids or ()), pa.string())], ["id"]))
+        key = f"{kind}_id"
+        asked = written(ids.toDF(key).dropna().distinct())
+        found = numbered_matches(written(keyed.matching(asked, key)), asked, key)
+        answers.append(found.selectExpr(f"'{kind}' AS kind", "* EXCEPT (updated_at)"))
+    return stacked(*answers)
+
+
 def delete_permission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer tenants' delete requests: only backups that the service does not manage may go."""
     tables, change = begin_job(spark, data_dir, out_dir, "delete_permission")
     asked = tables.delete_requests.select("request_id", "backup_id").distinct()
-    answers = change.record("delete_permissions", permission.answers(asked, tables.history))
+    recorded = tables.keyed_history.matching(tables.delete_requests, "backup_id")
+    answers = change.record("delete_permissions", permission.answers(asked, recorded))
     change.commit()
     return answers

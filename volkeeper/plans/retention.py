@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from volkeeper.functions.durations import UNITS
 from volkeeper.functions.times import as_utc, sql_instant
-from volkeeper.operators import forecast, retention
-from volkeeper.operators.keyed import stacked
+from volkeeper.operators import expiries, forecast, retention
+from volkeeper.operators.keyed import restricted, stacked
 from volkeeper.schemas import CLOUD_DELETES, HISTORY, PACED_DELETES
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
+from volkeeper.sources.expiry_index import ExpiryIndex
 from volkeeper.sources.fleet import Tables, begin_job
 
 # The seconds that the cloud is given for each expired backup.
 TURN_SECONDS = 2
 
 # Tables in which a version keeps its job's decisions, for the job to return now and on a rerun.
-_CUTOFFS = "server_cutoffs"
+_SPANS = "server_spans"
 _EXPIRED = "expired_backups"
 
 _TO_REQUEST = "action = 'request_delete'"
 _IS_GONE = "action = 'delete_row'"
+_ACTION_COLUMNS = ("backup_id", "instance_id", "cutoff", "action", "delete_order")
 
 
 def retention_cycle(
@@ -41,19 +43,82 @@ def retention_cycle(
     tables, change = begin_job(spark, data_dir, out_dir, "retention_cycle", now)
     default = settings.retention.before(as_utc(change.version.progress["retention_cycle"].step))
     if change.is_new:
-        cutoffs = change.record(_CUTOFFS, retention.own_cutoffs(tables.servers, settings, now))
-        rows = retention.aged(tables.history, cutoffs, default)
-        decided = change.record(_EXPIRED, _expired_actions(rows, tables))
-        deletes = retention.with_delete_order(decided.where(_TO_REQUEST))
-        change.remove(HISTORY, decided.where(_IS_GONE))
-        change.send(CLOUD_DELETES, _as_requests(deletes, now))
+        spans = change.record(_SPANS, expiries.own_spans(tables.servers, settings, now))
+        rows = retention.aged(tables.history, spans.drop("span"), default)
+        _carry_out(_expired_actions(rows, tables), tables, change, settings, now)
+        change.commit()
+    rows = retention.aged(change.read(HISTORY), change.read(_SPANS).drop("span"), default)
+    kept = rows.where("NOT expired").selectExpr("*", "'keep' AS action")
+    return stacked(kept, _actions_taken(change)).select(*_ACTION_COLUMNS)
+
+
+def due_retention(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    now: datetime = DEFAULT_NOW,
+) -> DataFrame:
+    """Run the retention cycle on only those volumes that have an expired backup.
+
+    It requests and removes exactly what ``retention_cycle`` would, and counts as that cycle. An
+    index by day, which the cycles keep in the store, tells the volumes. Returns the action taken on
+    each expired backup.
+    """
+    default = settings.retention.before(as_utc(now))
+    tables, change = begin_job(spark, data_dir, out_dir, "retention_cycle", now)
+    if change.is_new:
+        spans = change.record(_SPANS, expiries.own_spans(tables.servers, settings, now))
+        index = ExpiryIndex(change, spans, settings, now)
+        due = index.due_backups()
+        rows = retention.aged(due, spans.drop("span"), default)
+        held = restricted(tables.remote, due, "backup_id")
+        expired = retention.expired_with_pinned(rows, due, held)
+        actions = retention.with_action(expired, tables.projects)
+        index.refile(_carry_out(actions, tables, change, settings, now))
         change.commit()
-    rows = retention.aged(change.read(HISTORY), change.read(_CUTOFFS), default)
+    return _actions_taken(change).select(*_ACTION_COLUMNS)
+
+
+def _carry_out(
+    actions: DataFrame, tables: Tables, change: Change, settings: Settings, now: datetime
+) -> DataFrame:
+    """Add the actions on expired backups to ``change``; return the rows that leave the history."""
+    decided = change.record(_EXPIRED, actions)
+    deletes = retention.with_delete_order(decided.where(_TO_REQUEST))
+    if settings.delete_pause:
+        paced = _paced(decided, tables, change, settings.delete_pause, now)
+        deletes = deletes.join(paced.select("id", "not_before"), "id")
+    change.remove(HISTORY, decided.where(_IS_GONE))
+    change.send(CLOUD_DELETES, _as_requests(deletes, now))
+    return decided.where(_IS_GONE)
+
+
+def _actions_taken(change: Change) -> DataFrame:
     return stacked(
-        rows.where("NOT expired").selectExpr("*", "'keep' AS action"),
         change.read(_EXPIRED).where(f"NOT {_TO_REQUEST}"),
         change.sent(CLOUD_DELETES).selectExpr("*", "'request_delete' AS action"),
-    ).select("backup_id", "instance_id", "cutoff", "action", "delete_order")
+    )
+
+
+def _paced(
+    actions: DataFrame, tables: Tables, change: Change, seconds: int, now: datetime
+) -> DataFrame:
+    """The requests among the actions, each with its ``turn`` and the time ``not_before``."""
+    ranked = change.record("ranked_backups", retention.with_server_rank(actions, tables.history))
+    not_before = f"timestampadd(SECOND, {seconds} * (turn - 1), {sql_instant(now)})"
+    requests = retention.with_turn(ranked).where(_TO_REQUEST)
+    return requests.selectExpr("*", f"{not_before} AS not_before")
+
+
+def expiry_schedule(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Tell for each volume and server the day from which retention has to look at its backups."""
+    tables = Tables(spark, data_dir)
+    spans = expiries.own_spans(tables.servers, settings, now)
+    dated = expiries.with_day(expiries.entries_of(tables.history), spans, settings, now)
+    return dated.withColumnsRenamed({"created_at": "oldest_at", "day": "due_day"})
 
 
 def delete_pacing(
@@ -67,16 +132,13 @@ def delete_pacing(
 
     Every expired backup takes a turn of two seconds, whether or not it leads to a request. Servers
     follow one another in the order in which they entered the history. The requests are released to
-    the outbox ``paced_deletes``, for a cloud that cannot take those of the cycle all at once.
+    the outbox ``paced_deletes``. To have the cycles pace their own requests, set ``delete_pause``.
     """
     tables, change = begin_job(spark, data_dir, out_dir, "delete_pacing", now)
     if change.is_new:
         rows = retention.with_cutoff(tables.history, tables.servers, settings, now)
-        expired = _expired_actions(rows, tables)
-        ranked = change.record(_EXPIRED, retention.with_server_rank(expired, tables.history))
-        not_before = f"timestampadd(SECOND, {TURN_SECONDS} * (turn - 1), {sql_instant(now)})"
-        requests = retention.with_turn(ranked).where(_TO_REQUEST)
-        change.send(PACED_DELETES, requests.selectExpr("*", f"{not_before} AS not_before"))
+        actions = _expired_actions(rows, tables)
+        change.send(PACED_DELETES, _paced(actions, tables, change, TURN_SECONDS, now))
         change.commit()
     return change.sent(PACED_DELETES)
 

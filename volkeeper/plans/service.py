@@ -4,6 +4,9 @@ The cloud answers a backup cycle's requests after that cycle has committed. Whil
 a worker cycle therefore follows every minute. It records the backups that finished, and gives up
 on tasks that have been running or unanswered for the cycle timeout.
 
+No cycle pays for what has not changed. The cloud's replies are taken in once, retention looks only
+at the volumes that are due, and a large history is kept clustered by key.
+
 All that the service remembers is in the store, including when each cycle last ran. A new process
 therefore carries on where the last one stopped.
 """
@@ -14,7 +17,6 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,19 +25,18 @@ from volkeeper.functions.durations import Duration
 from volkeeper.functions.times import as_utc, present, sql_instant
 from volkeeper.operators.keyed import stacked
 from volkeeper.plans.backup import POLL_SECONDS, backup_cycle, worker_cycle
-from volkeeper.plans.retention import retention_cycle
+from volkeeper.plans.delivery import deliver_reports
+from volkeeper.plans.retention import due_retention
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
+from volkeeper.sources.fleet import begin_job
+from volkeeper.sources.history import cluster
 from volkeeper.sources.store import Store, Version
 from volkeeper.sources.tables import empty_table
 from volkeeper.sources.task_queue import has_open_tasks
+from volkeeper.streaming.calls import stream_call_ingest
 
 RETRY_SECONDS = 60
 
-CYCLES = {
-    "backup_cycle": partial(backup_cycle, timeout_by_age=True),
-    "worker_cycle": partial(worker_cycle, timeout_by_age=True),
-    "retention_cycle": retention_cycle,
-}
 _OUTBOXES = (schemas.CLOUD_CREATES, schemas.CLOUD_DELETES, schemas.REPORT_PAGES)
 _COUNTED = (schemas.QUEUE, schemas.HISTORY, *_OUTBOXES)
 _JOURNAL = {
@@ -48,6 +49,35 @@ _JOURNAL = {
 _log = logging.getLogger(__name__)
 
 
+def _lead(
+    spark: SparkSession, data_dir: str, out_dir: str, settings: Settings, now: datetime
+) -> None:
+    stream_call_ingest(spark, data_dir, out_dir)
+    backup_cycle(spark, data_dir, out_dir, settings, now, timeout_by_age=True, ingested=True)
+    if settings.report_spool:
+        deliver_reports(spark, data_dir, out_dir, settings, now)
+
+
+def _work(
+    spark: SparkSession, data_dir: str, out_dir: str, settings: Settings, now: datetime
+) -> None:
+    stream_call_ingest(spark, data_dir, out_dir)
+    worker_cycle(spark, data_dir, out_dir, settings, now, timeout_by_age=True, ingested=True)
+
+
+def _expire(
+    spark: SparkSession, data_dir: str, out_dir: str, settings: Settings, now: datetime
+) -> None:
+    tables, change = begin_job(spark, data_dir, out_dir, "cluster_history")
+    if tables.keyed_history.is_stale():
+        cluster(change)
+        change.commit()
+    due_retention(spark, data_dir, out_dir, settings, now)
+
+
+CYCLES = {"backup_cycle": _lead, "worker_cycle": _work, "retention_cycle": _expire}
+
+
 def next_cycle(
     store: Store, settings: Settings, now: datetime, retry_at: Mapping[str, datetime]
 ) -> tuple[datetime, str]:
@@ -136,7 +166,8 @@ def conductor_service(
 
     _run_cycles(data_dir, store, settings, lambda: now, skip, until)
     versions = map(store.version, range(first_version, store.version_count()))
-    return stacked(empty_table(spark, _JOURNAL), *(_journal_row(store, v) for v in versions))
+    rows = (_journal_row(store, version) for version in versions if version.job in CYCLES)
+    return stacked(empty_table(spark, _JOURNAL), *rows)
 
 
 def _journal_row(store: Store, version: Version) -> DataFrame:

@@ -10,7 +10,10 @@ from volkeeper.operators import profiles
 from volkeeper.operators.keyed import stacked
 from volkeeper.schemas import QUEUE, SERVICE_TABLES
 from volkeeper.sources.database import read_database_table
+from volkeeper.sources.fleet import begin_job
+from volkeeper.sources.history import cluster
 from volkeeper.sources.store import Store, Version
+from volkeeper.streaming.journal import read_journal
 
 
 def create_store(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -53,6 +56,25 @@ def version_changes(
     return profiles.differences(before, after)
 
 
+def cluster_history(
+    spark: SparkSession, data_dir: str, out_dir: str, buckets: int | None = None
+) -> DataFrame:
+    """Rewrite the history in buckets by volume and by backup; return a profile of each table.
+
+    Lookups then read only a few pages, and planning no longer shuffles the history. Later changes
+    are seen at once, but lie outside the buckets until this job, or the service, clusters again.
+    """
+    _, change = begin_job(spark, data_dir, out_dir, "cluster_history")
+    cluster(change, buckets)
+    change.commit()
+    return table_profiles(change.store, change.version)
+
+
+def trigger_journal(spark: SparkSession, store_dir: str) -> DataFrame:
+    """List every trigger of a store's streams, with its rows, time and size of state."""
+    return read_journal(Store(spark, store_dir))
+
+
 def unused_folders(spark: SparkSession, store_dir: str, keep: int = 10) -> DataFrame:
     """List the folders of a store that can be removed if only its last versions must stay."""
     paths = [(path,) for path in Store(spark, store_dir).unused_folders(keep)]

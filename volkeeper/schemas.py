@@ -13,6 +13,10 @@ LISTINGS = (PROJECTS, SERVERS, VOLUMES, REMOTE, ROLES, USERS)
 # The cloud's backups once more, as they stand some days after the other listings.
 LATER_REMOTE = "remote_backups_later"
 
+# A row per server and attached volume, and what the last landing of the listings changed in it.
+INVENTORY = "inventory"
+INVENTORY_CHANGES = "inventory_changes"
+
 # State that the backup service owns.
 HISTORY = "backup_data"
 QUEUE = "queue_data"
@@ -36,6 +40,16 @@ REPORT_RECEIVERS = "report_receivers"
 EXAMPLE_RECEIVERS = "example_receivers"
 DELETE_ANSWERS = "delete_answers"
 TIMEOUT_NOTICES = "timeout_notices"
+ATTEMPT_PAGES = "attempt_pages"
+ATTEMPT_RECEIVERS = "attempt_receivers"
+
+# The reports that were last handed to a sender, and all that senders have ever answered.
+ATTEMPTS = "report_attempts"
+ACKNOWLEDGEMENTS = "report_acknowledgements"
+
+# Volumes by the day of their next expiry, and those whose day has come.
+EXPIRY_INDEX = "expiry_index"
+PENDING_EXPIRIES = "pending_expiries"
 
 # Refusals of an incremental that have been acted on, for tasks that are still open.
 SPENT_REFUSALS = "spent_refusals"
@@ -53,12 +67,14 @@ APPLIED_UPDATES = "applied_updates"
 
 # Tables that streams keep up to date.
 BACKUP_STATES = "backup_states"
-AWAITED_BACKUPS = "awaited_backups"
 TIMEOUTS = "backup_timeouts"
 BACKUP_ENDS = "backup_ends"
 PERIOD_COUNTS = "period_counts"
 STREAMED_BACKUPS = "streamed_backups"
 ADMISSIONS = "task_admissions"
+CALL_ARCHIVE = "call_archive"
+LATEST_CALLS = "latest_calls"
+STREAM_JOURNAL = "stream_journal"
 
 # Codes of queue_data.backup_status.
 PLANNED = 0
@@ -88,13 +104,12 @@ _STORE_REQUEST = {
     "payload": "string",
 }
 _ENVELOPE = dict.fromkeys(("project_id", "mode", "sender", "receiver", "subject"), "string")
-_DEADLINE = {
-    "backup_id": "string",
-    "task_id": "bigint",
-    "volume_id": "string",
-    "started_at": "timestamp_ntz",
-    "deadline": "timestamp_ntz",
-    "closed_late_at": "timestamp_ntz",
+_ATTEMPT = {
+    "project_id": "string",
+    "attempt": "int",
+    "cycle_at": "timestamp_ntz",
+    "receiver": "string",
+    "tasks": "bigint",
 }
 
 COLUMNS: dict[str, dict[str, str]] = {
@@ -212,6 +227,7 @@ COLUMNS: dict[str, dict[str, str]] = {
         "cutoff": "timestamp_ntz",
         "delete_order": "bigint",
         "requested_at": "timestamp_ntz",
+        "not_before": "timestamp_ntz",
     },
     PACED_DELETES: {
         "backup_id": "string",
@@ -236,8 +252,64 @@ COLUMNS: dict[str, dict[str, str]] = {
         "backup_status": "int",
         "decided_at": "timestamp_ntz",
     },
-    AWAITED_BACKUPS: _DEADLINE,
-    TIMEOUTS: {**_DEADLINE, "timed_out": "boolean"},
+    TIMEOUTS: {
+        "backup_id": "string",
+        "task_id": "bigint",
+        "volume_id": "string",
+        "started_at": "timestamp_ntz",
+        "event_id": "bigint",
+        "deadline": "timestamp_ntz",
+        "closed_late_at": "timestamp_ntz",
+        "timed_out": "boolean",
+    },
+    LATEST_CALLS: {
+        "kind": "string",
+        "subject": "string",
+        "event_id": "bigint",
+        "ts": "timestamp_ntz",
+        "backup_id": "string",
+        "http_status": "int",
+        "status": "string",
+        "error": "string",
+        "calls": "bigint",
+        "late_calls": "bigint",
+        "call_key": "string",
+    },
+    STREAM_JOURNAL: {
+        "job": "string",
+        "batch": "bigint",
+        "started_at": "timestamp_ntz",
+        "seconds": "double",
+        **dict.fromkeys(("input_rows", "state_rows", "evicted_rows", "dropped_rows"), "bigint"),
+    },
+    EXPIRY_INDEX: {
+        "volume_id": "string",
+        "instance_id": "string",
+        "created_at": "timestamp_ntz",
+        "day": "date",
+    },
+    INVENTORY: {
+        "instance_id": "string",
+        "position": "int",
+        "project_id": "string",
+        "project_name": "string",
+        "instance_name": "string",
+        "volume_id": "string",
+        "volume_name": "string",
+        "backup_flag": "string",
+        "retention_text": "string",
+        "volume_status": "string",
+        "size_gb": "int",
+    },
+    ATTEMPTS: {**_ATTEMPT, "project_name": "string", "backup_gigabytes": _QUOTA},
+    ACKNOWLEDGEMENTS: {**_ATTEMPT, "outcome": "string", "cause": "string"},
+    ATTEMPT_RECEIVERS: {**_ENVELOPE, "attempt": "int"},
+    ATTEMPT_PAGES: {
+        "project_id": "string",
+        "attempt": "int",
+        "page": "int",
+        **dict.fromkeys(("sender", "receiver", "subject", "content"), "string"),
+    },
     BACKUP_ENDS: {
         "backup_id": "string",
         "project_id": "string",
@@ -276,10 +348,24 @@ HISTORY_MEMBERS = tuple(name for name in COLUMNS[HISTORY] if name not in ("id",
 
 COLUMNS[LATER_REMOTE] = COLUMNS[REMOTE]
 COLUMNS[OPEN_TASKS] = COLUMNS[CLOSED_TASKS] = COLUMNS[QUEUE]
+COLUMNS[CALL_ARCHIVE] = COLUMNS[CALLS] | {"day": "date"}
+COLUMNS[INVENTORY_CHANGES] = {
+    "instance_id": "string",
+    "position": "int",
+    "change": "string",
+} | COLUMNS[INVENTORY]
 COLUMNS[APPLIED_UPDATES] = {"id": "bigint"} | {
     f"{name}_set_by": "struct<ts:timestamp_ntz,request_id:bigint>" for name in TASK_MEMBERS
 }
 
+# The tables in which streams seek a few rows at every trigger, and by which column.
+PROBED_KEYS = {
+    HISTORY: "backup_id",
+    STREAMED_BACKUPS: "backup_id",
+    TIMEOUTS: "backup_id",
+    LATEST_CALLS: "call_key",
+}
+
 # Widths of the text columns, in code points.
 NAME_LENGTH = 100
 REASON_LENGTH = 255

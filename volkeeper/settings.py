@@ -21,6 +21,7 @@ _MINIMUM = {
     "full_backup_depth": 0,
     "failed_backup_age": 0,
     "retention_service_period": 60,
+    "delete_pause": 0,
     "report_period": 600,
     "report_page_size": 1,
 }
@@ -46,10 +47,13 @@ class Settings:
         retention_service_period: time between retention cycles.
         retention_time: how long backups are kept unless their server says otherwise.
         retention_metadata_key: server metadata key with its own retention; unset ignores them.
+        delete_pause: time that the cloud is given for each expired backup; 0 sends all at once.
         report_period: least time between two reports.
         report_per_project: whether each project has a period of its own. If not, a project that
             could not be reached waits until the whole fleet is reported to again.
         report_page_size: tasks on one page of a report.
+        report_spool: folder of a mail system. If set, the service delivers reports there and
+            purges only the tasks of those that it took. Unset, reports go to an outbox.
         sender_email: sender of reports; unset records them in the log only.
         receiver: addresses that get the reports of all projects.
         project_receiver_domain: without ``receiver``, reports go to the project's name at this
@@ -66,9 +70,11 @@ class Settings:
     retention_service_period: int = 1200
     retention_time: str = "2w3d"
     retention_metadata_key: str | None = "retention"
+    delete_pause: int = 0
     report_period: int = 86_400
     report_per_project: bool = False
     report_page_size: int = 500
+    report_spool: str | None = None
     sender_email: str | None = "backups@cloud.example"
     receiver: tuple[str, ...] = ()
     project_receiver_domain: str | None = None

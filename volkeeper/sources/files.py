@@ -23,14 +23,19 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern."""
+        return [self._name_of(found) for found in self._matches(pattern)]
+
+    def changed_at(self, pattern: str) -> int:
+        """When the last of the entries that match a glob pattern was changed, in milliseconds."""
+        return max((found.getModificationTime() for found in self._matches(pattern)), default=0)
+
     def older_than(self, name: str, pattern: str) -> list[str]:
         """The entries that match a glob pattern and were last changed before another entry was."""
         moment = self._fs.getFileStatus(self._entry(name)).getModificationTime()
-        return [
-            found.getPath().toString().removeprefix(f"{self.root}/")
-            for found in self._fs.globStatus(self._entry(pattern)) or ()
-            if found.getModificationTime() < moment
-        ]
+        older = (found for found in self._matches(pattern) if found.getModificationTime() < moment)
+        return [self._name_of(found) for found in older]
 
     def make(self, name: str) -> None:
         """Create a folder unless it exists."""
@@ -67,5 +72,11 @@ class Folder:
             raise FileExistsError(self.path(name))
         raise OSError(f"could not rename {self.path(draft)} to {self.path(name)}")
 
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._entry(pattern)) or ()
+
+    def _name_of(self, status) -> str:
+        return status.getPath().toString().removeprefix(f"{self.root}/")
+
     def _entry(self, name: str):
         return self._path_type(self.path(name))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from volkeeper import schemas
+from volkeeper.operators import replies
+from volkeeper.operators.keyed import restricted
 from volkeeper.session import configure
 from volkeeper.sources.files import Folder
+from volkeeper.sources.history import History
 from volkeeper.sources.store import Change, Store, Version
 from volkeeper.sources.tables import file_name, read_table
 from volkeeper.sources.task_queue import active_tasks
@@ -25,7 +28,8 @@ class Tables:
     """The tables of ``data_dir``, each opened when it is first used.
 
     The service's own tables all come from one version: the one that ``change`` builds on, or else
-    the newest of a store in ``data_dir`` itself. Without either, they are plain tables there.
+    the newest of a store in ``data_dir`` itself. Without either, they are plain tables there. A
+    listing comes from that version too if a refresh of the inventory has stored it there.
     """
 
     projects = _table(schemas.PROJECTS)
@@ -35,7 +39,6 @@ class Tables:
     later_remote = _table(schemas.LATER_REMOTE)
     roles = _table(schemas.ROLES)
     users = _table(schemas.USERS)
-    history = _table(schemas.HISTORY)
     queue = _table(schemas.QUEUE)
     report_times = _table(schemas.REPORT_TIMES)
     calls = _table(schemas.CALLS)
@@ -49,10 +52,30 @@ class Tables:
         self._change = change
 
     def read(self, table: str) -> DataFrame:
-        if table not in schemas.SERVICE_TABLES:
-            return read_table(self.spark, self._data_dir, table)
         store, version = self._state
-        return store.read(table, version)
+        if table in schemas.SERVICE_TABLES or table in version.tables:
+            return store.read(table, version)
+        return read_table(self.spark, self._data_dir, table)
+
+    @cached_property
+    def keyed_history(self) -> History:
+        """The history, to be read by volume or by backup."""
+        return History(*self._state)
+
+    @property
+    def history(self) -> DataFrame:
+        return self.keyed_history.rows
+
+    def calls_about(self, tasks: DataFrame, kind: str, ingested: bool) -> DataFrame:
+        """Calls that include the latest one of a kind about each of the tasks.
+
+        That is the whole log, or if it is ``ingested``, just those rows of the latest calls.
+        """
+        if not ingested:
+            return self.calls
+        (store, version), keys = self._state, replies.keys_for(tasks, kind)
+        only = partial(restricted, wanted=keys, key="call_key")
+        return replies.as_calls(store.rows_of(version.table(schemas.LATEST_CALLS), only))
 
     def used_task_ids(self) -> DataFrame:
         """Every ``id`` that a new task must avoid.

@@ -22,13 +22,14 @@ from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volkeeper.functions.times import as_utc
 from volkeeper.operators.keyed import Narrowing, last_per
-from volkeeper.schemas import COLUMNS, HISTORY, SERVICE_TABLES, STREAMED_BACKUPS, ddl
+from volkeeper.schemas import COLUMNS, PROBED_KEYS, SERVICE_TABLES, ddl
 from volkeeper.session import new_folder, run_together
 from volkeeper.sources.files import Folder
 from volkeeper.sources.observed import Figures, id_column, write_observed
@@ -44,14 +45,13 @@ _HALF = "half"
 _ID = {"id": "bigint"}
 # What is kept of a removed row. With these keys, it can be taken out of a bucket without a shuffle.
 REMOVAL_KEYS = _ID | {"volume_id": "string", "backup_id": "string"}
-# Streams seek a few backups in these tables at every trigger. Backup ids are random, so a row
-# group's smallest and largest say nothing; it gets a Bloom filter of a size that fits its rows.
-_PROBED_FOLDERS = (f"tables/{HISTORY}/", f"tables/{STREAMED_BACKUPS}/")
+# The keys that streams seek are random, so a row group's smallest and largest say nothing. It gets
+# a Bloom filter of a size that fits its rows.
 _BLOOM_FILTER = {
-    "parquet.bloom.filter.enabled#backup_id": "true",
-    "parquet.bloom.filter.fpp#backup_id": "0.0001",
+    "parquet.bloom.filter.enabled#{}": "true",
+    "parquet.bloom.filter.fpp#{}": "0.0001",
     "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.bloom.filter.candidates.number#backup_id": "13",
+    "parquet.bloom.filter.candidates.number#{}": "13",
     "parquet.bloom.filter.max.bytes": str(8 << 20),
 }
 
@@ -96,6 +96,8 @@ class Version:
     """A manifest: every table, the outbox batches to release, and how far each job has come.
 
     It ``follows_seed`` as long as no job has changed one of the service's tables in this store.
+    ``filings`` are further drafts to release, each with its final name. ``notes`` are small values
+    that a job leaves for its next run.
     """
 
     number: int
@@ -104,6 +106,8 @@ class Version:
     outbox: dict[str, str] = field(default_factory=dict)
     progress: dict[str, Progress] = field(default_factory=dict)
     follows_seed: bool = False
+    filings: dict[str, str] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def table(self, name: str) -> StoredTable:
         """A table of this version. A declared table starts out empty."""
@@ -214,10 +218,11 @@ class Store:
 
     def release(self, version: Version) -> None:
         """Move a committed version's outbox batches into view, unless another job has done so."""
-        for name, draft in version.outbox.items():
+        batches = {draft: _batch_name(n, version.number) for n, draft in version.outbox.items()}
+        for draft, name in (batches | version.filings).items():
             if self.folder.exists(draft):
                 with suppress(FileExistsError):
-                    self.folder.publish(draft, _batch_name(name, version.number))
+                    self.folder.publish(draft, name)
 
     def unused_folders(self, keep: int) -> list[str]:
         """What neither the last ``keep`` versions need, nor the last step of any job.
@@ -233,7 +238,7 @@ class Store:
         used = set()
         for number in {*recent, *(last.version for last in latest.progress.values())}:
             version = self.version(number)
-            used.update(version.outbox.values())
+            used.update(version.outbox.values(), map(_written_as, version.filings))
             for table in version.tables.values():
                 used.update(map(_written_as, table.folders))
         older = self.folder.older_than(_manifest_name(recent[0]), "{tables/*,drafts}/*")
@@ -272,9 +277,8 @@ class Change:
     def __init__(self, store: Store, base: Version, job: str, step: datetime | int | str | None):
         self.store = store
         self.base = base
-        self.version = Version(
-            base.number + 1, job, copy.deepcopy(base.tables), progress=dict(base.progress)
-        )
+        tables, progress, notes = copy.deepcopy((base.tables, base.progress, base.notes))
+        self.version = Version(base.number + 1, job, tables, progress=progress, notes=notes)
         # The folder that each frame was given, and the frames that are still to be written there.
         self._folders: dict[DataFrame, str] = {}
         self._unwritten: dict[str, DataFrame] = {}
@@ -306,6 +310,11 @@ class Change:
         self._folders[stored] = self._folders[rows]
         return stored
 
+    def record_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """:meth:`record` several tables side by side."""
+        self._write([self._folder_for(name, rows) for name, rows in tables.items()])
+        return {name: self.record(name, rows) for name, rows in tables.items()}
+
     def figures(self, name: str) -> Figures:
         """What was seen of a table's rows while this change :meth:`recorded <record>` them."""
         (folder,) = self.version.tables[name].parts
@@ -440,7 +449,8 @@ class Change:
             del self._unwritten[folder]
 
     def _write_folder(self, folder: str) -> None:
-        options = _BLOOM_FILTER if folder.startswith(_PROBED_FOLDERS) else {}
+        key = PROBED_KEYS.get(folder.split("/")[1])
+        options = {name.format(key): value for name, value in _BLOOM_FILTER.items() if key}
         path = self.store.folder.path(folder)
         self._figures[folder] = write_observed(self._unwritten[folder], path, options)
 

@@ -1,22 +1,16 @@
-"""Streams over the cloud's replies: backup states, timeouts, period counts and the history."""
+"""Streams over the cloud's replies: backup states, period counts and the history."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import suppress
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volkeeper.functions.durations import time_after
-from volkeeper.functions.times import EPOCH, as_utc, present, sql_instant, unix_seconds
+from volkeeper.functions.times import EPOCH, sql_instant, unix_seconds
 from volkeeper.operators.calls import CLOSING_POLL, CREATE, FINAL_POLL, POLL, earliest
-from volkeeper.operators.keyed import flag, lookup, probed, restricted, stacked
+from volkeeper.operators.keyed import lookup, probed, stacked
 from volkeeper.operators.numbering import with_rising_ids
 from volkeeper.operators.permission import with_managed
 from volkeeper.schemas import (
-    AWAITED_BACKUPS,
     BACKUP_ENDS,
     BACKUP_STATES,
     CALLS,
@@ -27,13 +21,12 @@ from volkeeper.schemas import (
     PERIOD_COUNTS,
     RUNNING,
     STREAMED_BACKUPS,
-    TIMEOUT_NOTICES,
-    TIMEOUTS,
 )
-from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
-from volkeeper.sources.store import Change, ConcurrentCommit
+from volkeeper.settings import DEFAULTS, Settings
+from volkeeper.sources.history import History
+from volkeeper.sources.store import Change
 from volkeeper.sources.tables import conformed
-from volkeeper.streaming.runner import ONCE, StoreStream, Trigger
+from volkeeper.streaming.runner import ONCE, Batch, StoreStream, Trigger
 
 
 def stream_transitions(
@@ -58,84 +51,10 @@ def stream_transitions(
             "closing.ts AS decided_at",
         )
     )
-    stream.run(states, lambda changed, change: change.upsert(BACKUP_STATES, changed, "backup_id"))
+    stream.run(states, lambda batch, change: change.upsert(BACKUP_STATES, batch.rows, "backup_id"))
     return stream.store.read(BACKUP_STATES)
 
 
-def stream_timeouts(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    trigger: Trigger = ONCE,
-    settings: Settings = DEFAULTS,
-    now: datetime = DEFAULT_NOW,
-    clock: Callable[[], datetime] = present,
-) -> DataFrame:
-    """Raise a timeout for every backup that is not seen to end within the cycle timeout.
-
-    Time follows the log, but never passes the present. That is ``now`` for a stream that runs once,
-    and it ends there. A periodic stream reads the ``clock`` every period, so backups time out even
-    while the log is silent. Timeouts are raised, and withdrawn if a late row disproves them,
-    through an outbox.
-    """
-    stream = StoreStream(spark, data_dir, out_dir, "stream_timeouts", trigger)
-    read_clock = clock if trigger.period else lambda: now
-    watched = (
-        stream.log(CALLS)
-        .where(f"backup_id IS NOT NULL AND ({CREATE} OR {POLL})")
-        .groupBy("backup_id")
-        .agg(
-            F.expr(f"{earliest(CREATE, 'task_id', 'volume_id')} AS start"),
-            F.expr(f"min(ts) FILTER (WHERE {CLOSING_POLL}) AS closed_late_at"),
-            F.expr("max(ts) AS last_call_at"),
-        )
-        .withColumn("timeout", settings.cycle_timeout.span())
-        .withColumn("deadline", time_after("start.ts", "timeout"))
-        .selectExpr(
-            "* EXCEPT (start, timeout)", "start.task_id", "start.volume_id", "start.ts started_at"
-        )
-    )
-
-    def watch(changed: DataFrame, change: Change) -> None:
-        unchanged = change.read(AWAITED_BACKUPS).join(changed, "backup_id", "anti")
-        seen = changed.selectExpr("max(last_call_at)").first()[0] or datetime.min
-        _advance_clock(change, stacked(unchanged, changed), min(seen, as_utc(read_clock())))
-
-    def catch_up() -> None:
-        while True:
-            change, moment = stream.store.begin("stream_timeouts_clock"), as_utc(read_clock())
-            awaited = change.read(AWAITED_BACKUPS)
-            if awaited.where(f"deadline <= {sql_instant(moment)}").isEmpty():
-                return
-            _advance_clock(change, awaited, moment)
-            with suppress(ConcurrentCommit):
-                return change.commit()
-
-    stream.run(watched, watch, catch_up)
-    if not trigger.period:
-        catch_up()
-    return stream.store.read(TIMEOUTS).where("timed_out").drop("timed_out")
-
-
-def _advance_clock(change: Change, backups: DataFrame, clock: datetime) -> None:
-    """Rate the awaited and the changed backups by the clock, and give notice of each difference.
-
-    Only backups whose deadline lies ahead are awaited, so a trigger rewrites none from the past.
-    """
-    now = sql_instant(change.advance("timeout_clock", clock))
-    unclosed = "deadline IS NOT NULL AND (closed_late_at < deadline) IS NOT TRUE"
-    raised = change.read(TIMEOUTS).where("timed_out").select("backup_id")
-    rated = flag(backups, restricted(raised, backups, "backup_id"), "was_raised").selectExpr(
-        "*", f"{unclosed} AND deadline <= {now} AS timed_out"
-    )
-    notices = rated.where("timed_out <> was_raised").selectExpr(
-        "backup_id", "IF(timed_out, 'raised', 'withdrawn') AS notice", f"{now} AS noticed_at"
-    )
-    change.replace(AWAITED_BACKUPS, backups.where(f"{unclosed} AND deadline > {now}"))
-    change.upsert(TIMEOUTS, rated.where("timed_out OR was_raised"), "backup_id")
-    change.send(TIMEOUT_NOTICES, notices)
-
-
 def stream_report(
     spark: SparkSession,
     data_dir: str,
@@ -164,14 +83,14 @@ def stream_report(
     return stream.store.read(PERIOD_COUNTS).where("completed + failed > 0").drop("period_key")
 
 
-def _recount_periods(changed: DataFrame, change: Change) -> None:
+def _recount_periods(batch: Batch, change: Change) -> None:
     """Count again the periods that backups entered or, because of a late poll, left.
 
     A late poll only ever moves a backup to an earlier time, so no stored backup from before the
     earliest changed period is concerned, and the files that hold those are skipped. A period that
     its last backup has left keeps a row of zeros.
     """
-    group = ["project_id", "period_start"]
+    changed, group = batch.rows, ["project_id", "period_start"]
     first_period = changed.selectExpr("min(period_start)").scalar()
     stored = change.read(BACKUP_ENDS).where(F.col("period_start") >= first_period)
     moved = stacked(changed, stored.join(changed, "backup_id", "semi"))
@@ -227,9 +146,10 @@ def stream_history_append(
     return streamed.selectExpr("* EXCEPT (id)", "id IS NOT NULL AS appended")
 
 
-def _record_backups(changed: DataFrame, change: Change) -> None:
+def _record_backups(batch: Batch, change: Change) -> None:
     """Append backups seen for the first time, and correct own rows that a late call changed."""
-    history = probed(change.read(HISTORY), changed, "backup_id")
+    changed = batch.rows
+    history = History(change.store, change.base).matching(changed, "backup_id", often_few=True)
     streamed = probed(change.read(STREAMED_BACKUPS), changed, "backup_id")
     seen = streamed.selectExpr("backup_id", "id", "true AS seen")
     matched = with_managed(changed, history).join(seen, "backup_id", "left")

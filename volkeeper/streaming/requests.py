@@ -3,36 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from volkeeper.operators import permission, requests
-from volkeeper.operators.keyed import probed
 from volkeeper.plans.storage import patch_queue
 from volkeeper.schemas import (
     ADMISSIONS,
+    APPLIED_REQUESTS,
     DELETE_ANSWERS,
     DELETE_REQUESTS,
     HISTORY,
     QUEUE,
     STORE_REQUESTS,
 )
+from volkeeper.sources.history import History
 from volkeeper.sources.store import Change
-from volkeeper.streaming.runner import ONCE, StoreStream, Trigger
-
-
-def first_deliveries(log: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives.
-
-    ``dropDuplicates`` would send all copies of a row to one task, while an aggregation merges them
-    before the shuffle. In a stream, the current time is that of the batch, so it names the batch.
-    """
-    return (
-        log.withColumn("batch", F.current_timestamp())
-        .groupBy(*log.columns)
-        .agg(F.expr("min(batch) = max(batch) AS is_first"))
-        .where("is_first")
-        .drop("is_first")
-    )
+from volkeeper.sources.task_queue import active_tasks
+from volkeeper.streaming.copies import first_deliveries, without_recent_copies
+from volkeeper.streaming.runner import ONCE, Batch, StoreStream, Trigger
 
 
 def stream_dedup(
@@ -40,23 +27,33 @@ def stream_dedup(
 ) -> DataFrame:
     """Admit each volume's earliest request for a task, unless the volume has one under way."""
     stream = StoreStream(spark, data_dir, out_dir, "stream_dedup", trigger)
-    asked = first_deliveries(requests.planned_task_requests(stream.log(STORE_REQUESTS)))
+    asked = requests.planned_task_requests(stream.log(STORE_REQUESTS))
 
-    def admit(batch: DataFrame, change: Change) -> None:
-        changed = requests.admissions(batch, change.read(ADMISSIONS), change.read(QUEUE))
+    def admit(batch: Batch, change: Change) -> None:
+        fresh = first_deliveries(batch, change, "counted_requests")
+        queue = active_tasks(change.store, change.base)
+        changed = requests.admissions(fresh, change.read(ADMISSIONS), queue)
         change.upsert(ADMISSIONS, changed, "volume_id")
 
-    stream.run(asked, admit)
+    stream.run(without_recent_copies(asked, trigger.memory), admit)
     return stream.store.read(ADMISSIONS)
 
 
 def stream_queue_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger: Trigger = ONCE
 ) -> DataFrame:
-    """Merge streamed updates and deletes into the queue, one whole version per trigger."""
+    """Merge streamed updates and deletes into the queue, one whole version per trigger.
+
+    Every request is applied once, by this stream or by ``queue_merge``, to the queue as it is then.
+    """
     stream = StoreStream(spark, data_dir, out_dir, "stream_queue_merge", trigger)
     writes = requests.addressed_to(stream.log(STORE_REQUESTS), QUEUE, "update", "delete")
-    stream.run(requests.task_patches(requests.parsed(writes)), patch_queue)
+
+    def merge(batch: Batch, change: Change) -> None:
+        fresh = requests.parsed(first_deliveries(batch, change, APPLIED_REQUESTS))
+        patch_queue(change.record("task_patches", requests.task_patches(fresh)), change)
+
+    stream.run(without_recent_copies(writes, trigger.memory), merge)
     return stream.store.read(QUEUE).select("id", *requests.TASK_STATE, "updated_at")
 
 
@@ -68,11 +65,12 @@ def stream_delete_permission(
     Every trigger looks at the history anew, so backups are protected as soon as they are recorded.
     """
     stream = StoreStream(spark, data_dir, out_dir, "stream_delete_permission", trigger)
-    asked = first_deliveries(stream.log(DELETE_REQUESTS).drop("project_id"))
+    asked = stream.log(DELETE_REQUESTS).drop("project_id")
 
-    def answer(batch: DataFrame, change: Change) -> None:
-        recorded = probed(change.read(HISTORY), batch, "backup_id")
-        change.send(DELETE_ANSWERS, permission.answers(batch, recorded))
+    def answer(batch: Batch, change: Change) -> None:
+        fresh = first_deliveries(batch, change, "answered_requests")
+        recorded = History(change.store, change.base).matching(fresh, "backup_id", often_few=True)
+        change.send(DELETE_ANSWERS, permission.answers(fresh, recorded))
 
-    stream.run(asked, answer)
+    stream.run(without_recent_copies(asked, trigger.memory), answer)
     return stream.store.outbox(DELETE_ANSWERS).drop("version")

@@ -5,15 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from volkeeper.session import configure
+from volkeeper.sources.observed import Figures
 from volkeeper.sources.store import Change, ConcurrentCommit, Store
 from volkeeper.sources.tables import read_log_stream
+from volkeeper.streaming.journal import Journal
 
-Apply = Callable[[DataFrame, Change], None]
+
+class Batch(NamedTuple):
+    """The stored rows of one trigger, and what was seen of them while they were written."""
+
+    rows: DataFrame
+    figures: Figures
+
+
+Apply = Callable[[Batch, Change], None]
 
 
 @dataclass(frozen=True)
@@ -24,10 +34,13 @@ class Trigger:
         period: seconds between triggers of a stream that runs until it is stopped. Unset, the
             stream works off what has arrived and ends.
         max_files: most files to read in one trigger; the rest wait for the next.
+        memory: seconds for which Spark's state remembers a request. A copy that comes later is
+            still recognized, but has to be looked up in the store.
     """
 
     period: int | None = None
     max_files: int | None = None
+    memory: int = 3600
 
 
 ONCE = Trigger()
@@ -48,7 +61,6 @@ class StoreStream:
         self._data_dir = data_dir
         self._job = job
         self._trigger = trigger
-        self._turn = Lock()
 
     def log(self, table: str) -> DataFrame:
         """A log of the input folder as a stream."""
@@ -57,34 +69,33 @@ class StoreStream:
     def run(self, rows: DataFrame, apply: Apply, tick: Callable[[], None] = lambda: None) -> None:
         """At every trigger, have ``apply`` turn the new and changed ``rows`` into a version.
 
-        A periodic stream also calls ``tick`` once a period, between batches, even if no row comes.
+        A periodic stream also calls ``tick`` once a period, even if no row comes.
         """
         period = self._trigger.period
         timing = {"processingTime": f"{period} seconds"} if period else {"availableNow": True}
-        query = (
+        writer = (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", self.store.folder.path(f"streams/{self._job}"))
             .foreachBatch(partial(self._commit_batch, apply))
             .trigger(**timing)
-            .start()
         )
-        try:
-            while period and not query.awaitTermination(period):
-                with self._turn:
+        with Journal(self.store, self._job) as journal:
+            query = writer.start(queryName=journal.query_name)
+            try:
+                while period and not query.awaitTermination(period):
                     tick()
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-    def _commit_batch(self, apply: Apply, batch: DataFrame, number: int) -> None:
-        """Commit one batch. If another job commits first, apply the batch to what that one left."""
-        with self._turn:
-            change = self.store.begin(self._job, number)
-            # A batch that was committed before a stop runs too, since that rebuilds Spark's state.
-            stored = change.record("batch", batch)
-            while change.is_new:
-                apply(stored, change)
-                try:
-                    return change.commit()
-                except ConcurrentCommit:
-                    change = self.store.begin(self._job, number)
+                query.awaitTermination()
+            finally:
+                query.stop()
+
+    def _commit_batch(self, apply: Apply, rows: DataFrame, number: int) -> None:
+        """Commit a batch that has rows. If another job commits first, build on what it left."""
+        change = self.store.begin(self._job, number)
+        # A batch that was committed before a stop runs too, since that rebuilds Spark's state.
+        batch = Batch(change.record("batch", rows), change.figures("batch"))
+        while change.is_new and batch.figures.rows:
+            apply(batch, change)
+            try:
+                return change.commit()
+            except ConcurrentCommit:
+                change = self.store.begin(self._job, number)
