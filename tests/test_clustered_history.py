@@ -131,12 +131,13 @@ def twins(spark, hostile, tmp_path_factory):
 @pytest.mark.parametrize(
     "name",
     [
-        *("backup_method", "backup_chains", "failure_streaks", "backup_plan"),
-        *("delete_permission", "record_history", "due_retention"),
+        *("backup_method", "backup_chains", "failure_streaks", "backup_spacing", "backup_plan"),
+        *("method_rule_audit", "delete_permission", "record_history", "due_retention"),
     ],
 )
 def test_jobs_agree_on_a_plain_and_on_a_changed_clustered_history(spark, twins, name):
     plain, clustered = twins
     expected = bag(JOBS[name](spark, plain))
+    assert bag(JOBS[name](spark, clustered)) == expected
     with as_if_huge(spark, 40), mock.patch.object(keyed, "MAX_PROBED_KEYS", 5):
         assert bag(JOBS[name](spark, clustered)) == expected

@@ -190,3 +190,13 @@ def test_a_write_tells_its_rows_and_ids_without_a_further_job(spark, out):
 def test_figures_whose_report_is_lost_are_read_from_the_files(spark, out, monkeypatch):
     monkeypatch.setattr(observed, "PATIENCE_SECONDS", 0)
     assert observed.write_observed(spark.range(5, 9), out) == (4, 5, 8)
+
+
+def test_small_patches_are_merged_without_rewriting_their_table(spark, out, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    store = Store(spark, out)
+    for step, size in enumerate([100, 3, 2, 1]):
+        commit(store, "upsert", "t", spark.range(size).selectExpr("id", f"{step} AS step"), "id")
+    assert by_key(store.read("t").where("id < 4"), "id", "step") == {0: 3, 1: 2, 2: 1, 3: 0}
+    table = store.latest().tables["t"]
+    assert (table.parts, len(table.patches)) == (store.version(0).tables["t"].parts, 2)

@@ -39,6 +39,7 @@ def test_shuffled_batches_and_stops_change_nothing(spark, fleet, out, name):
     with stopped_before("versions/00000002"):
         JOBS[name](spark, data, out, Trigger(max_files=1))
     assert_matches(JOBS[name](spark, data, out), run_sql(data, statement(name)))
+    assert set(values(JOBS["trigger_journal"](spark, out), "dropped_rows")) == {0}
 
 
 def test_a_late_poll_withdraws_a_timeout(spark, fleet, out):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from volkeeper.functions.times import HOUR, MICROS, micros_between
 from volkeeper.operators.calls import CREATE
+from volkeeper.schemas import IS_OPEN
 
 # A call that is received longer than this after it happened is late.
 LATE_SECONDS = HOUR
@@ -44,9 +45,10 @@ def merged(summaries: DataFrame) -> DataFrame:
 
 
 def keys_for(tasks: DataFrame, kind: str) -> DataFrame:
-    """The ``call_key`` under which calls of one kind about each of the tasks are summed up."""
+    """The ``call_key`` under which calls of one kind about each open task are summed up."""
     subject = "string(id)" if kind == "create" else "backup_id"
-    return tasks.selectExpr(f"'{kind}' AS kind", f"{subject} AS subject").selectExpr(_CALL_KEY)
+    subjects = tasks.where(IS_OPEN).selectExpr(f"'{kind}' AS kind", f"{subject} AS subject")
+    return subjects.selectExpr(_CALL_KEY)
 
 
 def as_calls(summaries: DataFrame) -> DataFrame:

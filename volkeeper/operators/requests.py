@@ -246,7 +246,7 @@ def admissions(asked: DataFrame, earlier: DataFrame, queue: DataFrame) -> DataFr
     )
     under_way = restricted(queue.where(BLOCKS_NEW_TASK), asked, "volume_id")
     busy = under_way.selectExpr("volume_id", "true AS busy").distinct()
-    known = restricted(earlier, asked, "volume_id").selectExpr(
+    known = earlier.selectExpr(
         "volume_id",
         "requests",
         """IF(admitted_at IS NULL, NULL,

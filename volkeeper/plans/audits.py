@@ -60,8 +60,8 @@ def method_rule_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find recorded backups whose full or incremental mode departs from the depth rule."""
-    tables = Tables(spark, data_dir)
-    return history.depth_rule_departures(tables.history, settings.full_backup_depth)
+    departures = partial(history.depth_rule_departures, depth=settings.full_backup_depth)
+    return Tables(spark, data_dir).keyed_history.per_volume(departures)
 
 
 def queue_health(

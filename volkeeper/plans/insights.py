@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,7 +87,8 @@ def backup_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backup_spacing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the gaps between each volume's successful backups against the minimum interval."""
-    return history.spacing(Tables(spark, data_dir).history, settings.backup_min_interval)
+    spacing = partial(history.spacing, min_interval=settings.backup_min_interval)
+    return Tables(spark, data_dir).keyed_history.per_volume(spacing)
 
 
 def daily_backup_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,17 +146,19 @@ def queue_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     tables, change = begin_job(spark, data_dir, out_dir, "queue_merge")
     writes = _take_new(change, tables.store_requests.where(f"target = '{QUEUE}'"))
-    patch_queue(change.record("task_patches", requests.task_patches(writes)), change)
-    kept = change.read(QUEUE)
     inserted = requests.inserted_rows(writes.where("op = 'insert'"), TASK_MEMBERS)
     given_id = F.expr("nullif(backup_id, '')")
     named = inserted.withColumn("backup_id", F.coalesce(given_id, drawn_short_id("request_id")))
     numbered = with_rising_ids(named, tables.used_task_ids(), "created_at", "request_id")
-    added = change.record("inserted_tasks", numbered)
+    staged = {"task_patches": requests.task_patches(writes), "inserted_tasks": numbered}
+    patches, added = change.record_all(staged).values()
+    patch_queue(patches, change)
     tables.note_task_ids("inserted_tasks")
+    first_added = change.figures("inserted_tasks").lowest_id
     change.append(QUEUE, added)
     change.append(REJECTED_REQUESTS, requests.without_effect(writes, tables.queue))
     change.commit()
+    kept = change.read(QUEUE).where("true" if first_added is None else f"id < {first_added}")
     return stacked(
         kept.selectExpr("'queue' AS source", "id AS source_id", "*"),
         inserted.selectExpr("'request' AS source", "request_id AS source_id", "*"),

@@ -72,6 +72,9 @@ BACKUP_ENDS = "backup_ends"
 PERIOD_COUNTS = "period_counts"
 STREAMED_BACKUPS = "streamed_backups"
 ADMISSIONS = "task_admissions"
+CLOSING_POLLS = "first_closing_polls"
+FINAL_POLLS = "first_final_polls"
+BACKUP_RUNS = "backup_runs"
 CALL_ARCHIVE = "call_archive"
 LATEST_CALLS = "latest_calls"
 STREAM_JOURNAL = "stream_journal"
@@ -359,12 +362,9 @@ COLUMNS[APPLIED_UPDATES] = {"id": "bigint"} | {
 }
 
 # The tables in which streams seek a few rows at every trigger, and by which column.
-PROBED_KEYS = {
-    HISTORY: "backup_id",
-    STREAMED_BACKUPS: "backup_id",
-    TIMEOUTS: "backup_id",
-    LATEST_CALLS: "call_key",
-}
+PROBED_KEYS = {LATEST_CALLS: "call_key", ADMISSIONS: "volume_id"} | dict.fromkeys(
+    (HISTORY, STREAMED_BACKUPS, TIMEOUTS, CLOSING_POLLS, FINAL_POLLS, BACKUP_RUNS), "backup_id"
+)
 
 # Widths of the text columns, in code points.
 NAME_LENGTH = 100

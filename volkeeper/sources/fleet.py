@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from volkeeper import schemas
 from volkeeper.operators import replies
-from volkeeper.operators.keyed import restricted
+from volkeeper.operators.keyed import probe
 from volkeeper.session import configure
 from volkeeper.sources.files import Folder
 from volkeeper.sources.history import History
@@ -67,14 +67,13 @@ class Tables:
         return self.keyed_history.rows
 
     def calls_about(self, tasks: DataFrame, kind: str, ingested: bool) -> DataFrame:
-        """Calls that include the latest one of a kind about each of the tasks.
+        """Calls that include the latest one of a kind about each of the open tasks.
 
         That is the whole log, or if it is ``ingested``, just those rows of the latest calls.
         """
         if not ingested:
             return self.calls
-        (store, version), keys = self._state, replies.keys_for(tasks, kind)
-        only = partial(restricted, wanted=keys, key="call_key")
+        (store, version), only = self._state, probe(replies.keys_for(tasks, kind), "call_key")
         return replies.as_calls(store.rows_of(version.table(schemas.LATEST_CALLS), only))
 
     def used_task_ids(self) -> DataFrame:

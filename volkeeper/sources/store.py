@@ -357,7 +357,7 @@ class Change:
             self.replace(name, rows)
             return
         if len(self.version.tables[name].patches) >= MAX_FOLDERS:
-            self.replace(name, self.read(name))
+            self._merge_patches(name)
         table = self.version.tables[name]
         table.key = key
         patch = rows.select(*table.columns).withColumn(_PATCH_NUMBER, F.lit(len(table.patches)))
@@ -417,6 +417,18 @@ class Change:
             self.store.folder.root,
         )
 
+    def _merge_patches(self, name: str) -> None:
+        """Make one patch of them all, or rewrite the table if they are a fair share of it."""
+        table, read = self.version.tables[name], self.store.read_folders
+        self._write(table.folders)
+        patched, held = (read(part, table.columns).count() for part in (table.patches, table.parts))
+        if patched >= REWRITE_SHARE * held:
+            self.replace(name, self.read(name))
+        else:
+            newest = self.store.rows_of(StoredTable(table.columns, [], table.patches, table.key))
+            table.patches = []
+            self.upsert(name, newest, table.key)
+
     def _carry_highest_id(self, name: str) -> None:
         before = self.base.tables.get(name)
         self.version.tables[name].highest_id = self.store.highest_id(before) if before else 0

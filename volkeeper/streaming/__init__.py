@@ -1,6 +1,7 @@
 """Structured Streaming jobs over the three logs.
 
 A log row may come twice or arbitrarily late and must still count exactly once, so no watermark
-drops anything. Each job folds its rows per key with operations that ignore order and repeats,
-keeps that state in RocksDB, and commits the keys that changed to the store at every trigger.
+drops anything. Spark's state holds only what is recent: the backups under way, and the requests of
+the last hour. All that is older lies in tables of the store, where a trigger looks up its own keys
+and commits those that changed.
 """

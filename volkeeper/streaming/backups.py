@@ -1,4 +1,8 @@
-"""Streams over the cloud's replies: backup states, period counts and the history."""
+"""Streams over the cloud's replies: backup states, period counts and the history.
+
+Each depends only on a backup's earliest calls of one or two kinds. Those are kept in a table of the
+store and not in Spark's state, which would have to remember every backup for its late calls.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +11,19 @@ from pyspark.sql import functions as F
 
 from volkeeper.functions.times import EPOCH, sql_instant, unix_seconds
 from volkeeper.operators.calls import CLOSING_POLL, CREATE, FINAL_POLL, POLL, earliest
-from volkeeper.operators.keyed import lookup, probed, stacked
+from volkeeper.operators.keyed import lookup, probe, probed, stacked
 from volkeeper.operators.numbering import with_rising_ids
 from volkeeper.operators.permission import with_managed
 from volkeeper.schemas import (
     BACKUP_ENDS,
+    BACKUP_RUNS,
     BACKUP_STATES,
     CALLS,
+    CLOSING_POLLS,
     COLUMNS,
     COMPLETED,
     FAILED,
+    FINAL_POLLS,
     HISTORY,
     PERIOD_COUNTS,
     RUNNING,
@@ -28,33 +35,54 @@ from volkeeper.sources.store import Change
 from volkeeper.sources.tables import conformed
 from volkeeper.streaming.runner import ONCE, Batch, StoreStream, Trigger
 
+_CALL = ("backup_id", "kind", "ts", "event_id", "status")
+
 
 def stream_transitions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger: Trigger = ONCE
 ) -> DataFrame:
     """Keep the state of every polled backup up to date; its earliest closing poll decides."""
     stream = StoreStream(spark, data_dir, out_dir, "stream_transitions", trigger)
-    states = (
-        stream.log(CALLS)
-        .where(f"{POLL} AND backup_id IS NOT NULL")
-        .groupBy("backup_id")
-        .agg(F.expr(f"{earliest(CLOSING_POLL, 'http_status', 'status')} AS closing"))
-        .selectExpr(
-            "backup_id",
-            """CASE WHEN closing IS NULL THEN 'running'
-                    WHEN closing.http_status = 404 THEN 'removed'
-                    WHEN closing.status = 'error' THEN 'failed'
-                    ELSE 'completed' END AS outcome""",
-            f"""CASE outcome WHEN 'running' THEN {RUNNING}
-                             WHEN 'failed' THEN {FAILED}
-                             WHEN 'completed' THEN {COMPLETED} END AS backup_status""",
-            "closing.ts AS decided_at",
-        )
-    )
-    stream.run(states, lambda batch, change: change.upsert(BACKUP_STATES, batch.rows, "backup_id"))
+    polls = stream.log(CALLS).where(f"{POLL} AND backup_id IS NOT NULL")
+    stream.run(polls.select(*_CALL, "http_status"), _update_states)
     return stream.store.read(BACKUP_STATES)
 
 
+def _update_states(batch: Batch, change: Change) -> None:
+    closing = earliest(CLOSING_POLL, "http_status", "status")
+    states = _changed_backups(batch, change, CLOSING_POLLS, closing=closing).selectExpr(
+        "backup_id",
+        """CASE WHEN closing IS NULL THEN 'running'
+                WHEN closing.http_status = 404 THEN 'removed'
+                WHEN closing.status = 'error' THEN 'failed'
+                ELSE 'completed' END AS outcome""",
+        f"""CASE outcome WHEN 'running' THEN {RUNNING}
+                         WHEN 'failed' THEN {FAILED}
+                         WHEN 'completed' THEN {COMPLETED} END AS backup_status""",
+        "closing.ts AS decided_at",
+    )
+    change.upsert(BACKUP_STATES, states, "backup_id")
+
+
+def _changed_backups(batch: Batch, change: Change, table: str, **firsts: str) -> DataFrame:
+    """Bring a table of each backup's :func:`earliest` calls up to a batch; return what changed."""
+    aggregates = (F.expr(first).alias(name) for name, first in firsts.items())
+    found = batch.rows.groupBy("backup_id").agg(*aggregates)
+    if stored := change.base.tables.get(table):
+        calls = f"struct({', '.join(firsts)})"
+        known = change.store.rows_of(stored, probe(batch.rows, "backup_id"))
+        found = (
+            found.join(known.selectExpr("backup_id", f"{calls} AS known"), "backup_id", "left")
+            .withColumns({name: F.least(name, f"known.{name}") for name in firsts})
+            .where(f"NOT {calls} <=> known")
+            .drop("known")
+        )
+    changed = change.record("changed_backups", found)
+    # As a new frame, even the first batch is written for the table, with its Bloom filters.
+    change.upsert(table, changed.select("*"), "backup_id")
+    return changed
+
+
 def stream_report(
     spark: SparkSession,
     data_dir: str,
@@ -65,32 +93,32 @@ def stream_report(
     """Keep count of each project's completed and failed backups per report period."""
     stream = StoreStream(spark, data_dir, out_dir, "stream_report", trigger)
     period_start = f"second - pmod(second, {settings.report_period})"
-    ends = (
-        stream.log(CALLS)
-        .where(f"{FINAL_POLL} AND backup_id IS NOT NULL")
-        .groupBy("backup_id")
-        .agg(F.expr(f"{earliest(FINAL_POLL, 'project_id', 'status')} AS final"))
-        .withColumn("second", unix_seconds("final.ts"))
-        .selectExpr(
+
+    def count(batch: Batch, change: Change) -> None:
+        final = earliest(FINAL_POLL, "project_id", "status")
+        changed = _changed_backups(batch, change, FINAL_POLLS, final=final)
+        ends = changed.withColumn("second", unix_seconds("final.ts")).selectExpr(
             "backup_id",
             "final.project_id",
             f"timestampadd(SECOND, {period_start}, {sql_instant(EPOCH)}) AS period_start",
             "final.ts AS finished_at",
             "final.status = 'error' AS failed",
         )
-    )
-    stream.run(ends, _recount_periods)
+        _recount_periods(ends, change)
+
+    polls = stream.log(CALLS).where(f"{FINAL_POLL} AND backup_id IS NOT NULL")
+    stream.run(polls.select(*_CALL, "project_id"), count)
     return stream.store.read(PERIOD_COUNTS).where("completed + failed > 0").drop("period_key")
 
 
-def _recount_periods(batch: Batch, change: Change) -> None:
+def _recount_periods(changed: DataFrame, change: Change) -> None:
     """Count again the periods that backups entered or, because of a late poll, left.
 
     A late poll only ever moves a backup to an earlier time, so no stored backup from before the
     earliest changed period is concerned, and the files that hold those are skipped. A period that
     its last backup has left keeps a row of zeros.
     """
-    changed, group = batch.rows, ["project_id", "period_start"]
+    group = ["project_id", "period_start"]
     first_period = changed.selectExpr("min(period_start)").scalar()
     stored = change.read(BACKUP_ENDS).where(F.col("period_start") >= first_period)
     moved = stacked(changed, stored.join(changed, "backup_id", "semi"))
@@ -123,16 +151,14 @@ def stream_history_append(
     """
     stream = StoreStream(spark, data_dir, out_dir, "stream_history_append", trigger)
     age = f"IF(final.status = 'error', {settings.failed_backup_age}, 0)"
-    finished = (
-        stream.log(CALLS)
-        .where(f"backup_id IS NOT NULL AND ({CREATE} OR {FINAL_POLL})")
-        .groupBy("backup_id")
-        .agg(
-            F.expr(f"{earliest(CREATE, 'project_id', 'volume_id', 'incremental')} AS start"),
-            F.expr(f"{earliest(FINAL_POLL, 'status')} AS final"),
-        )
-        .where("start IS NOT NULL AND final IS NOT NULL")
-        .selectExpr(
+    firsts = {
+        "start": earliest(CREATE, "project_id", "volume_id", "incremental"),
+        "final": earliest(FINAL_POLL, "status"),
+    }
+
+    def record(batch: Batch, change: Change) -> None:
+        changed = _changed_backups(batch, change, BACKUP_RUNS, **firsts)
+        finished = changed.where("start IS NOT NULL AND final IS NOT NULL").selectExpr(
             "backup_id",
             "start.project_id",
             "start.volume_id",
@@ -140,15 +166,16 @@ def stream_history_append(
             "int(final.status <> 'error') AS backup_completed",
             f"timestampadd(SECOND, -{age}, final.ts) AS created_at",
         )
-    )
-    stream.run(finished, _record_backups)
+        _record_backups(finished, change)
+
+    calls = stream.log(CALLS).where(f"backup_id IS NOT NULL AND ({CREATE} OR {FINAL_POLL})")
+    stream.run(calls.select(*_CALL, "project_id", "volume_id", "incremental"), record)
     streamed = stream.store.read(STREAMED_BACKUPS)
     return streamed.selectExpr("* EXCEPT (id)", "id IS NOT NULL AS appended")
 
 
-def _record_backups(batch: Batch, change: Change) -> None:
+def _record_backups(changed: DataFrame, change: Change) -> None:
     """Append backups seen for the first time, and correct own rows that a late call changed."""
-    changed = batch.rows
     history = History(change.store, change.base).matching(changed, "backup_id", often_few=True)
     streamed = probed(change.read(STREAMED_BACKUPS), changed, "backup_id")
     seen = streamed.selectExpr("backup_id", "id", "true AS seen")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from volkeeper.operators import permission, requests
+from volkeeper.operators.keyed import probe
 from volkeeper.plans.storage import patch_queue
 from volkeeper.schemas import (
     ADMISSIONS,
@@ -31,8 +32,8 @@ def stream_dedup(
 
     def admit(batch: Batch, change: Change) -> None:
         fresh = first_deliveries(batch, change, "counted_requests")
-        queue = active_tasks(change.store, change.base)
-        changed = requests.admissions(fresh, change.read(ADMISSIONS), queue)
+        earlier = change.store.rows_of(change.base.table(ADMISSIONS), probe(fresh, "volume_id"))
+        changed = requests.admissions(fresh, earlier, active_tasks(change.store, change.base))
         change.upsert(ADMISSIONS, changed, "volume_id")
 
     stream.run(without_recent_copies(asked, trigger.memory), admit)
