@@ -32,7 +32,7 @@ def test_a_page_needs_no_sort_of_the_table(spark, sample):
 
 
 def test_the_depth_rule_trims_the_history_before_shuffling_it(spark, sample):
-    plan = plan_of(planning.newest_full(Tables(spark, sample(0.001)).history, depth=2))
+    plan = plan_of(planning.last_modes(Tables(spark, sample(0.001)).history, depth=2))
     _, before_shuffle = plan.split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
     assert "struct<id:bigint,volume_id:string,incremental:boolean>" in before_shuffle

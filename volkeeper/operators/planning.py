@@ -22,7 +22,6 @@ from volkeeper.schemas import BLOCKS_NEW_TASK, FAILED, IS_FULL, NAME_LENGTH, NO_
 from volkeeper.settings import Settings
 
 _CAN_BACK_UP = "status IN ('available', 'in-use')"
-_BY_VOLUME = "PARTITION BY volume_id ORDER BY"
 _BAD_STATUS = "Volume {volume_id} is not trigger new backup task because it is in {status} status"
 
 
@@ -35,30 +34,43 @@ def counted_history(history: DataFrame, settings: Settings) -> DataFrame:
     return history if settings.count_failed_backups else history.where("backup_completed = 1")
 
 
-def newest_full(history: DataFrame, depth: int) -> DataFrame:
-    """Volumes with a full backup among their last ``depth``, with its ``full_rank`` from the end.
+def last_modes(history: DataFrame, depth: int) -> DataFrame:
+    """Per volume, the ``modes`` of its last ``depth`` backups: their id and if each ``is_full``.
 
-    Filtering on the rank lets every task keep only ``depth`` rows per volume before the shuffle.
+    Filtering on the rank lets every task keep only ``depth`` rows per volume before any shuffle.
     """
     return (
         history.where("volume_id IS NOT NULL")
         .selectExpr("*", "row_number() OVER (PARTITION BY volume_id ORDER BY id DESC) AS rank")
-        .where(f"rank <= {depth:d} AND {IS_FULL}")
+        .where(f"rank <= {depth:d}")
         .groupBy("volume_id")
-        .agg(F.expr("min(rank) AS full_rank"))
+        .agg(F.expr(f"collect_list(struct(id, {IS_FULL} AS is_full)) AS modes"))
     )
 
 
-def deciding_rows(history: DataFrame, depth: int) -> DataFrame:
-    """All that planning needs of each volume: its last ``depth`` rows, and its newest one."""
-    ranks = {"id": max(depth, 1), "created_at DESC, id": 1}
-    picks = (
-        history.withColumn("rank", F.expr(f"row_number() OVER ({_BY_VOLUME} {order} DESC)"))
-        .where(f"rank <= {most:d}")
-        .drop("rank")
-        for order, most in ranks.items()
-    )
-    return stacked(*picks).distinct()
+def with_last_backups(
+    volumes: DataFrame, history: Sequence[DataFrame], depth: int, interval: int, now: datetime
+) -> DataFrame:
+    """Add the ``created_at`` of each volume's newest backup if it lies within the ``interval``, and
+    the ``full_rank`` from the end of its last full one if that is among its last ``depth``.
+
+    The history comes in any number of parts. Each is summed up and joined on its own, so one that
+    is partitioned by volume stays where it is.
+    """
+    rows = volumes.selectExpr("*", "NULL AS created_at", "array() AS known")
+    for part in history:
+        recent = part.where(_is_recent(interval, now)).groupBy("volume_id")
+        rows = (
+            rows.join(recent.agg(F.expr("max(created_at) AS newest")), "volume_id", "left")
+            .join(last_modes(part, depth), "volume_id", "left")
+            .selectExpr(
+                *volumes.columns,
+                "greatest(created_at, newest) AS created_at",
+                "concat(known, coalesce(modes, array())) AS known",
+            )
+        )
+    rank = f"array_position(slice(sort_array(known, false), 1, {depth:d}).is_full, true)"
+    return rows.selectExpr("* EXCEPT (known)", f"nullif({rank}, 0) AS full_rank")
 
 
 def candidates(
@@ -84,20 +96,23 @@ def candidates(
 
 
 def new_tasks(
-    wanted: DataFrame, history: DataFrame, queue: DataFrame, settings: Settings, now: datetime
+    wanted: DataFrame,
+    history: Sequence[DataFrame],
+    queue: DataFrame,
+    settings: Settings,
+    now: datetime,
 ) -> DataFrame:
     """A task for each of the :func:`candidates` that has no recent backup and no task under way.
 
     A volume that cannot be backed up in its present status gets a failed task, so that its
     project hears of it in the next report.
     """
-    history = counted_history(history, settings)
-    recent = history.where(_is_recent(settings.backup_min_interval, now))
-    busy = queue.where(BLOCKS_NEW_TASK)
+    counted = [counted_history(part, settings) for part in history]
+    busy = queue.where(BLOCKS_NEW_TASK).select("volume_id").distinct()
+    depth, interval = settings.full_backup_depth, settings.backup_min_interval
     return (
-        wanted.join(busy.select("volume_id").distinct(), "volume_id", "anti")
-        .join(recent.select("volume_id").distinct(), "volume_id", "anti")
-        .join(newest_full(history, settings.full_backup_depth), "volume_id", "left")
+        with_last_backups(wanted.join(busy, "volume_id", "anti"), counted, depth, interval, now)
+        .where("created_at IS NULL")
         .withColumn("refusal", fill(_BAD_STATUS))
         .selectExpr(
             "volume_id",
@@ -114,15 +129,13 @@ def new_tasks(
 
 
 def schedule_choices(
-    volumes: DataFrame, history: DataFrame, schedules: Sequence[tuple[int, int]], now: datetime
+    volumes: DataFrame,
+    history: Sequence[DataFrame],
+    schedules: Sequence[tuple[int, int]],
+    now: datetime,
 ) -> DataFrame:
     """For each volume and (depth, minimum interval): is a backup due, and is it incremental?"""
     depths, intervals = zip(*schedules)
-    latest = (
-        history.where(_is_recent(max(intervals), now))
-        .groupBy("volume_id")
-        .agg(F.expr("max(created_at) AS created_at"))
-    )
     choices = ", ".join(
         f"""struct({depth:d} AS depth,
                    {interval:d} AS min_interval_s,
@@ -130,12 +143,8 @@ def schedule_choices(
                    (full_rank <= {depth:d}) IS TRUE AS incremental)"""
         for depth, interval in schedules
     )
-    return (
-        volumes.select("volume_id")
-        .join(latest, "volume_id", "left")
-        .join(newest_full(history, max(depths)), "volume_id", "left")
-        .selectExpr("volume_id", f"inline(array({choices}))")
-    )
+    known = with_last_backups(volumes, history, max(depths), max(intervals), now)
+    return known.selectExpr("volume_id", f"inline(array({choices}))")
 
 
 def skip_reasons(

@@ -21,9 +21,8 @@ def backup_method(
 ) -> DataFrame:
     """Tell per volume and (depth, minimum interval) whether a backup is due, and in what mode."""
     tables = Tables(spark, data_dir)
-    deepest = max(depth for depth, _ in schedules)
-    rows = tables.keyed_history.by_volume(partial(planning.deciding_rows, depth=deepest))
-    return planning.schedule_choices(tables.volumes, rows, schedules, now)
+    parts = tables.keyed_history.parts_by_volume()
+    return planning.schedule_choices(tables.volumes, parts, schedules, now)
 
 
 def plan_skip_reasons(

@@ -366,11 +366,7 @@ def _plan(
     queue = tables.active_queue
     if claims_block:
         queue = queue.replace(CLAIMED, PLANNED, "backup_status")
-    history = tables.keyed_history.by_volume(
-        lambda rows: planning.deciding_rows(
-            planning.counted_history(rows, settings), settings.full_backup_depth
-        )
-    )
+    history = tables.keyed_history.parts_by_volume()
     planned = planning.new_tasks(wanted, history, queue, settings, now)
     numbered = with_new_ids(planned, tables.used_task_ids(), "volume_id").selectExpr(
         "*", f"{sql_instant(now)} AS created_at", "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at"

@@ -22,6 +22,8 @@ _JOB_CONF = {
     "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "2GB",
     "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
     "spark.sql.optimizer.runtime.bloomFilter.numBits": str(64 << 20),
+    # Spark 4.1 may plan on a union's partitioning and then not deliver it, which fails the join.
+    "spark.sql.unionOutputPartitioning": "false",
     # Otherwise rows that are divided between two folders are sorted before they are written.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
     # A stream's state grows with the fleet, so it is kept on disk and only changes are uploaded.

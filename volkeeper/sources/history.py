@@ -66,7 +66,7 @@ def cluster(change: Change, buckets: int | None = None) -> None:
 
     def write(key: str) -> None:
         folder = store.folder.path(f"{layout.folder}/{key}")
-        small, large = _by_size(rows, _large_keys(rows, key, n_rows), key)
+        small, large = _by_size(rows, key, n_rows)
         writer = small.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, "id")
         writer.saveAsTable(layout.table_name(key), "parquet", path=f"{folder}/buckets")
         if write_observed(large.orderBy(key, "id"), f"{folder}/slices").rows:
@@ -120,44 +120,26 @@ class History:
         found = self._buckets(key).join(wanted.select(key).distinct(), key, "semi")
         return stacked(restricted(self._loose(key), wanted, key), found)
 
-    def by_volume(self, trim: Operator) -> DataFrame:
-        """Rows for a rule that needs only a few of each volume, already partitioned by volume.
+    def parts_by_volume(self) -> list[DataFrame]:
+        """All rows, in parts for a rule that can sum up each on its own.
 
-        ``trim`` picks those few. It is applied to the rows outside the buckets before they join
-        them, so a large volume does not end up in one task.
+        The buckets are one part, which is already partitioned by volume.
         """
-        if not self.layout:
-            return self.rows
-        return self._dealt_into(self._buckets("volume_id"), trim(self._loose("volume_id")))
+        key = "volume_id"
+        return [self._buckets(key), self._loose(key)] if self.layout else [self.rows]
 
     def per_volume(self, operator: Operator) -> DataFrame:
         """Apply an operator that treats each volume on its own and copes with large ones.
 
-        It sees the small volumes already partitioned, and the large ones in a call of their own.
+        Volumes that lie wholly in the buckets reach it already partitioned. Those that are large or
+        have new rows follow in a call of their own.
         """
-        key = "volume_id"
         if not self.layout:
             return operator(self.rows)
-        buckets, loose = self._buckets(key), self._loose(key)
-        if not (n_loose := loose.count()):
-            return operator(buckets)
-        keys = _large_keys(loose, key, self.layout.rows + n_loose)
-        small, large = _by_size(loose, keys, key)
-        staying = buckets.join(F.broadcast(keys), key, "anti").select(*loose.columns)
-        return stacked(
-            operator(self._dealt_into(staying, small)),
-            operator(stacked(large, probe(keys, key)(buckets))),
-        )
-
-    def _dealt_into(self, buckets: DataFrame, rows: DataFrame) -> DataFrame:
-        """The buckets by volume, each with those of the rows that belong in it.
-
-        Spark keeps the partitioning of a union only if the first branch names its key just as that
-        branch's partitioning does. An alias with metadata is never dropped, and sees to that.
-        """
-        key = "volume_id"
-        marked = buckets.withMetadata(key, {"bucketed": True})
-        return stacked(marked, rows.repartition(self.layout.buckets, key))
+        buckets, loose = self.parts_by_volume()
+        others = loose.select("volume_id").distinct()
+        whole, begun = (buckets.join(others, "volume_id", how) for how in ("anti", "semi"))
+        return stacked(operator(whole), operator(stacked(begun, loose)))
 
     def _buckets(self, key: str, keys: Column | str = "true") -> DataFrame:
         """What is left of a key's buckets. Any session can declare them, since they are external.
@@ -191,14 +173,12 @@ class History:
         return self._store.rows_of(replace(self._table, parts=parts))
 
 
-def _large_keys(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Null, and the keys with more than half a slice of rows. Slices bound their number too."""
-    counts = rows.groupBy(key).count()
-    most = rows_per_slice(rows.sparkSession, n_rows) // 2
-    return written(counts.where(f"{key} IS NULL OR count > {most}").select(key))
-
+def _by_size(rows: DataFrame, key: str, n_rows: int) -> list[DataFrame]:
+    """The rows of the small keys, and those of null and of keys with over half a slice of rows.
 
-def _by_size(rows: DataFrame, large_keys: DataFrame, key: str) -> list[DataFrame]:
-    """The rows of the small keys, and those of the large ones."""
-    keys = F.broadcast(large_keys)
+    Slices grow with the table, which bounds the number of such keys.
+    """
+    most = rows_per_slice(rows.sparkSession, n_rows) // 2
+    large = written(rows.groupBy(key).count().where(f"{key} IS NULL OR count > {most}").select(key))
+    keys = F.broadcast(large)
     return [lookup(rows, keys, key, how, nulls_match=True) for how in ("anti", "semi")]

@@ -52,20 +52,26 @@ class Deadlines(StatefulProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
     ) -> Iterator[Row]:
-        start = awaited = self._start.get()
-        closed_at, clock = None, timerValues.getCurrentWatermarkInMs() * 1000
+        start = closed_at = None
         for call in rows:
             if not call.opens:
                 closed_at = call.moment if closed_at is None else min(closed_at, call.moment)
             elif start is None or (call.moment, call.event_id) < start[:2]:
                 start = call.moment, call.event_id, call.task_id, call.volume_id, call.deadline
-        if awaited:
+        clock = timerValues.getCurrentWatermarkInMs() * 1000
+        # Most backups of a backlog open and close in one batch, and never touch the state.
+        if not (start and _is_in_time(start, closed_at)):
+            self._await(start, closed_at, clock)
+        yield _signal(key, start or _NO_START, closed_at, clock)
+
+    def _await(self, start: tuple | None, closed_at: int | None, clock: int) -> None:
+        if awaited := self._start.get():
             self._handle.deleteTimer(_timer(awaited))
             self._start.clear()
-        if start and start[-1] > clock and (closed_at is None or closed_at >= start[-1]):
+            start = start if start and start[:2] < awaited[:2] else awaited
+        if start and start[-1] > clock and not _is_in_time(start, closed_at):
             self._handle.registerTimer(_timer(start))
             self._start.update(start)
-        yield _signal(key, start or _NO_START, closed_at, clock)
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
@@ -75,6 +81,10 @@ class Deadlines(StatefulProcessor):
         yield _signal(key, start or _NO_START, None, timerValues.getCurrentWatermarkInMs() * 1000)
 
 
+def _is_in_time(start: tuple, closed_at: int | None) -> bool:
+    return closed_at is not None and closed_at < start[-1]
+
+
 def _timer(start: tuple) -> int:
     """The deadline of a start, rounded up to a millisecond."""
     return -(-start[-1] // 1000)
