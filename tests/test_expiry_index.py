@@ -69,6 +69,16 @@ def test_only_due_and_pending_volumes_are_decided(spark, fleet, out):
     assert decided(0.52) == [["stuck", "tomorrow", "young"]] * 2
 
 
+def test_younger_chains_of_a_due_volume_are_only_filed(spark, fleet, out):
+    rows = [recorded(n, created_at=ago(days=18 - n), incremental=n % 3 > 0) for n in range(12)]
+    listed = [held(row["backup_id"]) for row in rows[4:]]
+    data = fleet(cloud_projects=[project()], backup_data=rows, remote_backups=listed)
+    for days, decided in ((0, [0, 1, 2, 3]), (4, [1, 2, 3, 4, 5, 6])):
+        actions = due_retention(spark, data, out, now=ago(days=-days))
+        assert values(Store(spark, out).read("due_backups"), "id") == decided
+    assert bag(actions, "action") == {("delete_row",): 3, ("blocked",): 1}
+
+
 @pytest.mark.parametrize(
     ("retention", "created_at"),
     [("1mon", ago(days=31, seconds=1)), ("1mon2d", ago(days=33, seconds=1))],

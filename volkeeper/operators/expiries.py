@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from volkeeper.functions.times import sql_instant
 from volkeeper.operators.keyed import lookup, stacked
 from volkeeper.operators.retention import server_retentions
+from volkeeper.schemas import IS_FULL
 from volkeeper.settings import Settings
 
 # Entries are filed at most this far ahead, which bounds the folders that one cycle writes to.
@@ -41,6 +42,15 @@ def entries_of(*backups: DataFrame) -> DataFrame:
     return pairs.agg(F.min("created_at").alias("created_at"))
 
 
+def chain_ends(rows: DataFrame) -> DataFrame:
+    """Per volume ``chains_end``, the time of its first full backup from its latest ``cutoff`` on.
+
+    No backup after that has expired or can need one that has.
+    """
+    first_young = f"min(created_at) FILTER (WHERE {IS_FULL} AND created_at >= cutoff)"
+    return rows.groupBy("volume_id").agg(F.expr(f"{first_young} AS chains_end"))
+
+
 def with_day(entries: DataFrame, spans: DataFrame, settings: Settings, now: datetime) -> DataFrame:
     """Add the ``day`` before which an entry cannot expire, or else the horizon.
 

@@ -8,6 +8,7 @@ a volume whose deletion is blocked, or asked for but not yet done, is decided ag
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,21 +49,18 @@ class ExpiryIndex:
         self._history = History(store, change.base)
 
     def due_backups(self) -> DataFrame:
-        """All history rows of the volumes that have an expired one, and those without a volume."""
-        change, default = self._change, self._settings.retention.before(self._now)
-        watched = change.record("watched_expiries", expiries.entries_of(*self._sources()))
-        expired = retention.aged(watched, self._spans.drop("span"), default).where("expired")
-        due = change.record("due_volumes", expired.select("volume_id").distinct())
+        """The expired history rows, the rest of their chains, and all rows without a volume."""
+        due = self._rows_of_due_volumes.where("(created_at > chains_end) IS NOT TRUE")
         without_volume = self._history.rows.where("volume_id IS NULL")
-        rows = stacked(self._history.matching(due, "volume_id"), without_volume)
-        return change.record("due_backups", rows)
+        return self._change.record("due_backups", stacked(due.drop("chains_end"), without_volume))
 
     def refile(self, removed: DataFrame) -> None:
         """File the due volumes by what is left of them after ``removed``, and all new entries."""
-        change = self._change
+        change, young = self._change, self._rows_of_due_volumes.where("created_at > chains_end")
         left = change.read("due_backups").join(removed.select("id"), "id", "anti")
         watched, due = change.read("watched_expiries"), change.read("due_volumes")
-        entries = stacked(lookup(watched, due, "volume_id", "anti"), expiries.entries_of(left))
+        not_due = lookup(watched, due, "volume_id", "anti")
+        entries = stacked(not_due, expiries.entries_of(left, young))
         dated = expiries.with_day(entries, self._spans, self._settings, self._now)
         is_pending = f"day <= DATE '{self._note['day']}'"
         _, later = change.divide(dated, is_pending, PENDING_EXPIRIES, "later_expiries")
@@ -70,6 +68,16 @@ class ExpiryIndex:
         change.replace(_SPANS, self._spans)
         change.version.notes[EXPIRY_INDEX] = self._note
 
+    @cached_property
+    def _rows_of_due_volumes(self) -> DataFrame:
+        change, default = self._change, self._settings.retention.before(self._now)
+        watched = change.record("watched_expiries", expiries.entries_of(*self._sources()))
+        expired = retention.aged(watched, self._spans.drop("span"), default).where("expired")
+        cutoffs = expired.groupBy("volume_id").agg(F.max("cutoff").alias("cutoff"))
+        due = change.record("due_volumes", cutoffs)
+        ends = change.record("chain_ends", expiries.chain_ends(self._history.of_volumes(due)))
+        return self._history.of_volumes(ends)
+
     def _sources(self) -> list[DataFrame]:
         """The entries whose day has come, and the rows that are new or have a new retention."""
         change, last, rows = self._change, self._last, self._history.rows

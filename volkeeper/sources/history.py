@@ -120,6 +120,16 @@ class History:
         found = self._buckets(key).join(wanted.select(key).distinct(), key, "semi")
         return stacked(restricted(self._loose(key), wanted, key), found)
 
+    def of_volumes(self, volumes: DataFrame) -> DataFrame:
+        """Like :meth:`matching` for stored rows that name each volume once, with their columns."""
+        key = "volume_id"
+        if not self.layout:
+            return lookup(self.rows, volumes, key, "inner")
+        few = among_few(volumes, key)
+        keys = F.lit(True) if few is None else few
+        loose = lookup(self._loose(key).where(keys), volumes, key, "inner")
+        return stacked(loose, self._buckets(key, keys).join(volumes, key))
+
     def parts_by_volume(self) -> list[DataFrame]:
         """All rows, in parts for a rule that can sum up each on its own.
 
