@@ -4,7 +4,7 @@ from itertools import count
 
 import pytest
 
-from tests.fleets import hostile_fleet, project, server, volume, write_fleet
+from tests.fleets import NOW, hostile_fleet, project, recorded, server, volume, write_fleet
 from tests.support import assert_matches, bag, run_sql, stopped_before, values
 from volkeeper import Settings
 from volkeeper.plans.backup import backup_plan
@@ -44,7 +44,7 @@ def test_any_landing_leads_to_its_full_load_by_the_listed_changes(spark, landed,
         assert set(flat.values()) == set(bag(store.read(INVENTORY)))
 
 
-def test_changes_reach_only_the_servers_that_they_concern(spark, landed, empty, out):
+def test_changes_reach_only_the_servers_that_they_concern(spark, landed, fleet, out):
     servers = [server("a", ["v"]), server("b", ["w"], project_id="q"), server("c", ["x", None])]
     tables = {"cloud_servers": servers * 2, "cloud_projects": [project(), project("q")]}
     store = Store(spark, out)
@@ -60,6 +60,14 @@ def test_changes_reach_only_the_servers_that_they_concern(spark, landed, empty,
 
     assert refresh_inventory(spark, second, out).isEmpty() and store.version_count() == 2
     assert bag(store.read(INVENTORY_CHANGES)) == bag(changes)
-    assert values(backup_plan(spark, empty, out), "volume_id") == ["v", "x"]
+    data = fleet(backup_data=[recorded(1, volume_id="x", created_at=NOW)])
+    assert values(backup_plan(spark, data, out), "volume_id") == ["v"]
     rekeyed = refresh_inventory(spark, second, out, Settings(backup_metadata_key="other"))
     assert bag(rekeyed, "change", "backup_flag") == {("changed", None): 4}
+
+
+def test_a_refresh_in_the_input_folder_serves_dry_runs_and_hides_no_history(spark, landed, fleet):
+    data = fleet(backup_data=[recorded(1)])
+    listings = {PROJECTS: [project()], SERVERS: [server()], VOLUMES: [volume()]}
+    refresh_inventory(spark, landed(**listings), data)
+    assert bag(backup_plan(spark, data), "volume_id", "incremental") == {("v", True): 1}

@@ -96,7 +96,6 @@ def worker_cycle(
 
     Returns the queue afterwards. The options are those of :func:`backup_cycle`. Finished tasks
     that an earlier cycle has seen are neither read nor written.
-    
     """
     tables, change = begin_job(spark, data_dir, out_dir, "worker_cycle", now)
     if change.is_new:

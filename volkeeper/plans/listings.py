@@ -28,7 +28,7 @@ def refresh_inventory(
     servers are joined anew.
     """
     configure(spark)
-    change = Store(spark, out_dir).begin("refresh_inventory")
+    change = Store(spark, out_dir, seed_dir=out_dir).begin("refresh_inventory")
     stored = {name: change.read(name) for name in _KEYS}
     landed = change.record_all({name: read_listing(spark, landing_dir, name) for name in _KEYS})
     keys = change.record_all(

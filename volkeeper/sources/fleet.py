@@ -29,7 +29,7 @@ class Tables:
 
     The service's own tables all come from one version: the one that ``change`` builds on, or else
     the newest of a store in ``data_dir`` itself. Without either, they are plain tables there. A
-    listing comes from that version too if a refresh of the inventory has stored it there.
+    listing comes from the first of those two stores in which a refresh has put it.
     """
 
     projects = _table(schemas.PROJECTS)
@@ -53,6 +53,8 @@ class Tables:
 
     def read(self, table: str) -> DataFrame:
         store, version = self._state
+        if table in schemas.LISTINGS and table not in version.tables:
+            store, version = self._input_state
         if table in schemas.SERVICE_TABLES or table in version.tables:
             return store.read(table, version)
         return read_table(self.spark, self._data_dir, table)
@@ -103,8 +105,10 @@ class Tables:
 
     @cached_property
     def _state(self) -> tuple[Store, Version]:
-        if self._change:
-            return self._change.store, self._change.base
+        return (self._change.store, self._change.base) if self._change else self._input_state
+
+    @cached_property
+    def _input_state(self) -> tuple[Store, Version]:
         store = Store(self.spark, self._data_dir, seed_dir=self._data_dir)
         return store, store.latest()
 

@@ -12,7 +12,6 @@ from volkeeper.schemas import (
     APPLIED_REQUESTS,
     DELETE_ANSWERS,
     DELETE_REQUESTS,
-    HISTORY,
     QUEUE,
     STORE_REQUESTS,
 )
