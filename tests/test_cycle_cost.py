@@ -1,13 +1,17 @@
 """What the minute cycle reads, shuffles and writes follows the open tasks, and nothing else."""
 
+import random
+
 import pytest
 
 from tests.fleets import NOW, add_file, ago, call, held, project, task, write_fleet
 from tests.support import as_if_huge, bag, by_key, configured, metered, plan_of, values
+from volkeeper.operators import calls
 from volkeeper.plans import backup, previews, reporting, service
 from volkeeper.schemas import CALL_ARCHIVE, CALLS, CLAIMED, COMPLETED, QUEUE, RUNNING
 from volkeeper.settings import DEFAULTS
 from volkeeper.sources.daily import read_days
+from volkeeper.sources.fleet import Tables, begin_job
 from volkeeper.sources.store import Store
 from volkeeper.streaming.calls import stream_call_ingest
 from volkeeper.streaming.journal import read_journal
@@ -63,6 +67,68 @@ def test_few_rows_of_the_listing_are_shuffled_for_few_tasks(spark, tmp_path, can
     assert used["shuffled"] < 100
 
 
+def test_all_polls_of_a_cycle_read_the_log_once(spark, fleet):
+    size = 20_000
+    data = fleet(
+        cloud_projects=[project()],
+        queue_data=[task(1, RUNNING, backup_id="b0")],
+        backup_calls=[
+            call(n, "status", ago(seconds=n), backup_id=f"b{n % 3}", status="creating")
+            for n in range(size)
+        ],
+    )
+    with metered(spark) as used:
+        assert by_key(backup.backup_polling(spark, data), "id", "outcome") == {1: "timed_out"}
+    assert size <= used["read"] < 1.1 * size
+    assert used["written"] < 50
+
+
+def test_the_deciding_calls_tell_each_poll_what_the_log_does(spark, fleet):
+    dice = random.Random(0)
+    log = [
+        call(
+            n,
+            dice.choice(["status", "status", "delete", "create"]),
+            ago(seconds=30 * dice.randint(-2, 9), microseconds=dice.randint(-1, 1)),
+            backup_id=dice.choice([None, *(f"b{n}" for n in range(30))]),
+            http_status=dice.choice([200, 200, 404, 500, None]),
+            status=dice.choice(["creating", "available", "error", None]),
+            error=dice.choice([None, f"refusal {n} " * 20]),
+        )
+        for n in range(900)
+    ]
+    running = [task(n, RUNNING, backup_id=f"b{n % 25}") for n in range(30)]
+    tables = Tables(spark, fleet(queue_data=running, backup_calls=log + log[:50]))
+    whole, queue = tables.calls, tables.queue
+    few = calls.deciding_calls(whole, queue, ago(minutes=3), NOW, 60)
+    assert few.count() <= 25 * 5
+    assert bag(calls.refused_deletes(few, queue)) == bag(calls.refused_deletes(whole, queue))
+    for moment in (ago(minutes=minutes) for minutes in range(4)):
+        expected = bag(calls.polled_statuses(whole, queue, moment))
+        assert bag(calls.polled_statuses(few, queue, moment)) == expected
+
+
+def test_a_task_that_another_job_starts_between_polls_is_followed(spark, fleet, out, monkeypatch):
+    data = fleet(
+        cloud_projects=[project()],
+        queue_data=[task(1, RUNNING, backup_id="b1"), task(2, CLAIMED)],
+        backup_calls=[
+            call(1, "create", ago(minutes=5), task_id=2, backup_id="b2"),
+            call(2, "status", ago(minutes=4), backup_id="b1", status="available"),
+            call(3, "status", ago(minutes=4), backup_id="b2", status="available"),
+        ],
+    )
+
+    def begin_after_another_job(spark, data_dir, out_dir, job, step):
+        if job == "backup_polling" and step.endswith(ago(minutes=4).isoformat()):
+            backup.create_results(spark, data_dir, out_dir)
+        return begin_job(spark, data_dir, out_dir, job, step)
+
+    monkeypatch.setattr(backup, "begin_job", begin_after_another_job)
+    polled = backup.backup_polling(spark, data, out)
+    assert by_key(polled, "id", "outcome") == {1: "completed", 2: "completed"}
+
+
 def test_the_gates_between_cycles_cost_no_job(spark, fleet, out):
     data = fleet(
         cloud_projects=[project()],

@@ -24,6 +24,8 @@ DELETE = "kind = 'delete'"
 # A poll that saw the backup end, and one that saw it end or found it gone.
 FINAL_POLL = f"({POLL} AND status <> 'creating')"
 CLOSING_POLL = f"({POLL} AND (http_status = 404 OR status <> 'creating'))"
+# A poll that did not fail.
+ANSWERED_POLL = f"({POLL} AND (http_status = 404 OR status IS NOT NULL))"
 
 # The cloud's words for the two refusals that the service acts on.
 NO_PARENT_ERROR = "No backups available to do an incremental backup"
@@ -67,14 +69,42 @@ def refused_deletes(calls: DataFrame, tasks: DataFrame) -> DataFrame:
 
 def polled_statuses(calls: DataFrame, tasks: DataFrame, now: datetime) -> DataFrame:
     """The ``status`` of each task's backup by its last poll up to ``now``, or if it is ``gone``."""
-    answered = f"{POLL} AND (http_status = 404 OR status IS NOT NULL) AND ts <= {sql_instant(now)}"
-    polls = calls.where(answered).selectExpr(
+    polls = calls.where(f"{ANSWERED_POLL} AND ts <= {sql_instant(now)}").selectExpr(
         "backup_id", "ts", "event_id", "status", "http_status <=> 404 AS gone"
     )
     latest = last_per(restricted(polls, tasks, "backup_id"), "backup_id", "ts", "event_id")
     return latest.select("backup_id", "status", "gone")
 
 
+def deciding_calls(
+    calls: DataFrame, tasks: DataFrame, start: datetime, end: datetime, seconds: int
+) -> DataFrame:
+    """The calls that matter to tasks polled every so many ``seconds`` from ``start`` to ``end``.
+
+    For each of their backups, those are its latest delete and the latest answer that each poll is
+    the first to see. :func:`polled_statuses` at those instants, and :func:`refused_deletes`, make
+    the same of them as of the whole log.
+    """
+    period = seconds * MICROS
+    relevant = (
+        calls.where(f"{DELETE} OR {ANSWERED_POLL} AND ts <= {sql_instant(end)}")
+        .withColumn("elapsed", micros_between(sql_instant(start), "ts"))
+        .selectExpr(
+            "backup_id",
+            "kind",
+            f"IF({POLL} AND elapsed > 0, (elapsed - 1) DIV {period} + 1, 0) AS first_poll",
+            f"""struct(ts, event_id, http_status, status,
+                       left(error, {QUOTED_ERROR_LENGTH}) AS error) AS reply""",
+        )
+    )
+    return (
+        restricted(relevant, tasks, "backup_id")
+        .groupBy("backup_id", "kind", "first_poll")
+        .agg(F.max("reply").alias("reply"))
+        .select("backup_id", "kind", "reply.*")
+    )
+
+
 def delete_attempts(calls: DataFrame, remote: DataFrame) -> DataFrame:
     """Per backup: how often its deletion was asked for and refused, and where that stands."""
     attempts = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from volkeeper.functions.times import as_utc, sql_instant
 from volkeeper.operators import planning, tasks
+from volkeeper.operators.calls import deciding_calls
 from volkeeper.operators.keyed import stacked
 from volkeeper.operators.numbering import with_new_ids
 from volkeeper.plans.reporting import publish_reports
@@ -23,6 +24,7 @@ from volkeeper.schemas import (
     RUNNING,
     SPENT_REFUSALS,
 )
+from volkeeper.session import written
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.fleet import Tables, begin_job
 from volkeeper.sources.history import History
@@ -214,30 +216,45 @@ def backup_polling(
     Each poll commits the backups that it saw end, and polling stops once none runs. Those still
     running at the timeout are cancelled. Returns each task's outcome and when it was decided. A
     cycle with a later timeout makes all its polls, even at instants that an earlier one covered.
+
+    The log is read once for all polls, and again only if another job has committed between two of
+    them, since more tasks may be running then.
     """
     store, timeout = Store(spark, out_dir), as_utc(now)
     moment = settings.cycle_timeout.before(timeout)
+    calls = own_version = None
     while True:
         step = f"{timeout.isoformat()} polled at {moment.isoformat()}"
         tables, change = begin_job(spark, data_dir, store.folder.root, "backup_polling", step)
         if change.is_new:
-            _poll(tables, change, settings, moment, timeout)
+            if change.base.number != own_version:
+                running = tables.active_queue.where(_IS_RUNNING)
+                calls = deciding_calls(tables.calls, running, moment, timeout, POLL_SECONDS)
+                calls = written(calls)
+            _poll(tables, calls, change, settings, moment, timeout)
             change.commit()
+            own_version = change.version.number
         if moment == timeout or active_tasks(store, change.version).where(_IS_RUNNING).isEmpty():
             return change.read(_POLLED_TASKS)
         moment = min(moment + timedelta(seconds=POLL_SECONDS), timeout)
 
 
 def _poll(
-    tables: Tables, change: Change, settings: Settings, moment: datetime, timeout: datetime
+    tables: Tables,
+    calls: DataFrame,
+    change: Change,
+    settings: Settings,
+    moment: datetime,
+    timeout: datetime,
 ) -> None:
     """Add one poll to ``change``, or at the timeout the cancelling of what still runs."""
     running = tables.active_queue.where(_IS_RUNNING)
     if moment < timeout:
-        seen, stage = tasks.with_polled_status(running, tables.calls, moment), tasks.follow
+        seen, stage = tasks.with_polled_status(running, calls, moment), tasks.follow
     else:
         seen, stage = running.withColumn("remote_status", F.lit("creating")), tasks.cancel
-    ready = tasks.with_delete_error(tasks.open_tasks(seen, tables.projects), _refusals(tables))
+    refusals = tasks.delete_refusals(running, calls)
+    ready = tasks.with_delete_error(tasks.open_tasks(seen, tables.projects), refusals)
     done = _conclude(stage(ready), tables, change, settings, moment)
     decided = done.where("outcome <> 'running'").selectExpr(
         "id",
