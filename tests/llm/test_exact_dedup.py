@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import doc, frame, odd_documents, prose
-from tests.support import assert_matches, bag, by_key, run_sql
+from tests.support import assert_matches, bag, by_key, metered, run_sql
 from volkeeper.llm import jobs
 from volkeeper.llm.exact_dedup import Directory, exact_duplicates
+from volkeeper.llm.shelf import Shelf
 from volkeeper.statements import statement
 
 
@@ -64,6 +65,48 @@ def test_a_later_batch_is_held_against_the_stored_index(spark, tmp_path):
     assert all(after.buckets()[key >> 63 - after.depth] == bucket for key, bucket in pages.items())
 
 
+@pytest.mark.parametrize("key_bits", [63, 2])
+def test_batches_in_a_row_find_what_all_earlier_ones_kept(spark, tmp_path, key_bits):
+    batches = [
+        [doc(500 + n, f"text {n % 40}") for n in range(60)] + odd_documents(),
+        [doc(400, "text\t7"), doc(401, "long enough to split its bucket " * 300)],
+        [],
+        [doc(n, f"text {n % 90}") for n in range(120)] + odd_documents(),
+    ]
+    known, earlier = {}, None
+    for number, rows in enumerate(batches):
+        index, expected, before = str(tmp_path / f"batch {number}"), Counter(), dict(known)
+        for own, first, size, kept, digest in by_grouping(rows).elements():
+            keep_id, seen = before.get(digest, (first, 0))
+            known[digest] = keep_id, seen + size
+            expected[own, *known[digest], kept and not seen, digest] += 1
+        options = {"index_dir": index, "earlier_index": earlier, "key_bits": key_bits}
+        assert bag(exact_duplicates(frame(spark, rows), bucket_bytes=3000, **options)) == expected
+        earlier = index
+
+
+def test_a_small_batch_moves_no_earlier_text_and_rewrites_only_its_buckets(spark, tmp_path):
+    first, second = tmp_path / "first", tmp_path / "second"
+    old = frame(spark, [doc(n, f"text {n}") for n in range(3000)])
+    exact_duplicates(old, index_dir=str(first), bucket_bytes=30_000)
+    new = frame(spark, [doc(-1, "text 17"), doc(-2, "another text")])
+    with metered(spark) as used:
+        found = exact_duplicates(
+            new, index_dir=str(second), earlier_index=str(first), bucket_bytes=30_000
+        )
+    assert by_key(found, "doc_id", "keep_id") == {-1: 17, -2: -2}
+    assert used["shuffled"] < 50
+    assert [len(list(index.glob("pages/*/*.parquet"))) for index in (first, second)] == [32, 2]
+
+
+def test_a_folder_whose_pages_are_all_replaced_leaves_the_shelf():
+    shelf = Shelf().with_batch("a", np.array([0]), np.array([80])).split(np.array([0, 1 << 62]))
+    shelf = shelf.with_batch("b", np.array([1]), np.array([50]))
+    assert (shelf.folders, shelf.loads.tolist()) == (["a", "b"], [40, 50])
+    shelf = shelf.with_batch("c", np.array([0]), np.array([45]))
+    assert (shelf.folders, shelf.batches.tolist()) == (["b", "c"], [1, 0])
+
+
 def test_copies_reach_their_owner_once_per_task(spark, out):
     exact_duplicates(frame(spark, [doc(n, "the same") for n in range(3000)]), index_dir=out)
     (page,) = spark.read.parquet(f"{out}/pages").collect()

@@ -1,18 +1,22 @@
 """Exact deduplication through an extendible-hash index that is kept in shared files.
 
-An index is a folder of two tables. ``directory`` maps the first bits of a text's key to a bucket,
+An index is a folder of tables. ``directory`` maps the first bits of a text's key to a bucket,
 which is a range of keys, and ``pages`` holds each bucket's distinct texts in key order. A bucket
 that would be overfull is split by one more bit, and the directory doubles whenever that is a bit
 more than it has. One task owns each bucket. It chains the texts that share a key and tells them
 apart by their bytes, so a collision never merges different texts.
 
+A later batch shuffles only its own texts. The owners of the buckets that it reaches fetch their
+pages from the :mod:`shelf <volkeeper.llm.shelf>`, and no other page is read or written.
+
 Texts are equal if they are identical once every run of ASCII white space is a single space.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from volkeeper.llm.runtime import Workspace, in_batches, stored
+from volkeeper.llm.shelf import KEY_BITS, Shelf
+from volkeeper.sources.files import Folder
 
 BUCKET_BYTES = 16 << 20
-KEY_BITS = 63
 # Bounds the directory, which is broadcast, to four million slots. Buckets then grow instead.
 MAX_DEPTH = 22
 # A task merges the copies among this many bytes of distinct texts before it passes them on.
@@ -64,14 +69,14 @@ def exact_duplicates(
     Args:
         index_dir: a new folder to keep the index in.
         earlier_index: the index of documents that were deduplicated before. Their rows stay and
-            count toward the groups, and the new index holds their texts too.
+            count toward the groups. It is not changed, but the new index goes on using some of its
+            pages: keep the folders that the new one lists in its table ``batches``.
         bucket_bytes: the distinct text that one owner task holds at a time.
         key_bits: how many of a key's bits come from the text; the same as in ``earlier_index``.
     """
     spark = documents.sparkSession
     key = F.xxhash64("text").bitwiseAND(2**KEY_BITS - 2 ** (KEY_BITS - key_bits)).alias("key")
     with Workspace(spark, "exact-dedup") as workspace:
-        index_dir = index_dir or workspace.path("steps/index")
         runs = workspace.step(
             _merged_copies(documents).select(
                 "*",
@@ -84,15 +89,18 @@ def exact_duplicates(
         entries = runs.selectExpr(
             "key", "text", "n_bytes", "ticket", "ids[0] AS keep_id", "size(ids) AS group_size"
         )
-        directory = Directory()
+        directory, shelf = Directory(), Shelf()
         if earlier_index:
             directory = Directory.read(spark, f"{earlier_index}/directory")
-            earlier = spark.read.parquet(f"{earlier_index}/pages").withColumn("ticket", F.lit(None))
-            entries = entries.unionByName(earlier.select(entries.columns))
-        directory.split_overfull(_loads(entries, directory.depth, bucket_bytes), bucket_bytes)
-        slots = stored(spark.createDataFrame(directory.slots()), f"{index_dir}/directory")
+            shelf = Shelf.read(spark, earlier_index)
+        loads = _loads(entries, shelf, directory.depth, bucket_bytes)
+        directory.split_overfull(loads, bucket_bytes)
+        shelf = shelf.split(directory.first_keys())
+        home = index_dir or workspace.path("steps")
+        slots = stored(spark.createDataFrame(directory.slots()), f"{home}/directory")
         routed = entries.join(F.broadcast(slots), _slot(directory.depth) == F.col("slot"))
-        pages = stored(_pages(routed, int(directory.buckets()[-1]) + 1), f"{index_dir}/pages")
+        pages = _pages(routed, shelf)
+        pages = _shelved(pages, shelf, index_dir) if index_dir else workspace.step(pages)
         verdicts = pages.selectExpr("explode(tickets) AS ticket", "keep_id", "group_size", "keeper")
         return workspace.result(
             runs.select("ticket", "ids", "text_sha256")
@@ -132,6 +140,10 @@ class Directory:
         is_first = np.arange(len(self.local_depths)) % (1 << self.depth - self.local_depths) == 0
         return is_first.cumsum(dtype=np.int32) - 1
 
+    def first_keys(self) -> np.ndarray:
+        """The lowest key of each bucket."""
+        return np.unique(self.buckets(), return_index=True)[1] << KEY_BITS - self.depth
+
     def slots(self) -> pa.Table:
         columns = [np.arange(len(self.local_depths)), self.buckets(), self.local_depths]
         return pa.table(columns, ["slot", "bucket", "local_depth"])
@@ -178,42 +190,61 @@ def _slot(depth: int) -> Column:
     return F.shiftright("key", KEY_BITS - depth)
 
 
-def _loads(entries: DataFrame, least_depth: int, bucket_bytes: int) -> np.ndarray:
+def _loads(entries: DataFrame, shelf: Shelf, least_depth: int, bucket_bytes: int) -> np.ndarray:
     """The bytes of distinct text by first bits of the key, a few more than buckets will need."""
     sizes = entries.selectExpr("key", f"n_bytes + {_ENTRY_BYTES}L AS size")
-    total = sizes.selectExpr("coalesce(sum(size), 0)").first()[0]
+    total = sizes.selectExpr("coalesce(sum(size), 0)").first()[0] + int(shelf.loads.sum())
     depth = max(least_depth, min((total // bucket_bytes).bit_length() + 2, MAX_DEPTH))
     cells = sizes.distinct().groupBy(_slot(depth)).sum("size").toArrow()
-    loads = np.zeros(1 << depth, np.int64)
-    loads[cells[0].to_numpy()] = cells[1].to_numpy()
+    loads = shelf.split(np.arange(1 << depth) << KEY_BITS - depth).loads
+    loads[cells[0].to_numpy()] += cells[1].to_numpy()
     return loads
 
 
-def _pages(entries: DataFrame, n_buckets: int) -> DataFrame:
+def _pages(entries: DataFrame, shelf: Shelf) -> DataFrame:
     """Deal the buckets out to their owners, each of which gets a range of them."""
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_owner = max(n_buckets // tasks, 1)
+    spark, n_buckets = entries.sparkSession, len(shelf.first_keys)
+    per_owner = max(n_buckets // int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    earlier = spark.sparkContext.broadcast(shelf)
+
+    def own(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket = key[1].as_py()
+        held = (old | {"bucket": bucket, "ticket": None} for old in earlier.value.entries(bucket))
+        yield from _page(chain(held, (entry for batch in batches for entry in batch.to_pylist())))
+
     return (
         entries.withColumn("owner", F.expr(f"int(bucket DIV {per_owner})"))
         .repartitionById(-(-n_buckets // per_owner), "owner")
         .groupBy("owner", "bucket")
-        .applyInArrow(_own_bucket, from_arrow_schema(_PAGE))
+        .applyInArrow(own, from_arrow_schema(_PAGE))
     )
 
 
-def _own_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shelved(pages: DataFrame, shelf: Shelf, index_dir: str) -> DataFrame:
+    """Store each page as a file of its own, and then the shelf that leads to them."""
+    spark = pages.sparkSession
+    folder = Folder(spark, index_dir).path("pages")
+    in_order = pages.sortWithinPartitions("bucket", "key")
+    in_order.write.parquet(folder, partitionBy="bucket", compression="zstd")
+    written = spark.read.schema(pages.schema).parquet(folder)
+    loads = written.groupBy("bucket").agg(F.expr(f"sum(n_bytes + {_ENTRY_BYTES}L)")).toArrow()
+    shelf.with_batch(folder, loads[0].to_numpy(), loads[1].to_numpy()).write(spark, index_dir)
+    return written
+
+
+def _page(entries: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     """Insert a bucket's entries, and note for each distinct text the tickets that led to it.
 
     An entry of an earlier index has no ticket, and its row stays whatever ids follow.
     """
     chains: dict[int, list[dict]] = {}
-    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+    for entry in entries:
         ticket = entry["ticket"]
-        chain = chains.setdefault(entry["key"], [])
-        link = next((link for link in chain if link["text"] == entry["text"]), None)
+        links = chains.setdefault(entry["key"], [])
+        link = next((link for link in links if link["text"] == entry["text"]), None)
         claim = (ticket is not None, _id_order(entry["keep_id"]), ticket)
         if link is None:
-            chain.append(link := entry | {"group_size": 0, "tickets": [], "claim": claim})
+            links.append(link := entry | {"group_size": 0, "tickets": [], "claim": claim})
         if claim <= link["claim"]:
             link.update(claim=claim, keep_id=entry["keep_id"], keeper=ticket)
         link["group_size"] += entry["group_size"]
