@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volkeeper.llm.sieve import Sieve
 from volkeeper.sources.tables import file_name
 
 # A run of anything but ASCII white space.
@@ -52,5 +53,11 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 
 
 def without_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``row_id`` does not occur in ``unwanted``."""
-    return keyed_rows(documents).join(unwanted.select("row_id"), "row_id", "anti").select("row.*")
+    """The documents whose ``row_id`` does not occur in the stored table ``unwanted``.
+
+    Those that a sieve shows to be wanted stay where they were read.
+    """
+    rows, keys = keyed_rows(documents), unwanted.select("row_id").distinct()
+    sieve = Sieve(keys, "row_id")
+    cleared = sieve.caught(rows).join(keys, "row_id", "anti")
+    return sieve.passed(rows).unionByName(cleared).select("row.*")

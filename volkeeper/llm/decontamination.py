@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from volkeeper.functions.binding import let
 from volkeeper.llm.corpus import row_id, without_rows
 from volkeeper.llm.runtime import Workspace
+from volkeeper.llm.sieve import Sieve
 from volkeeper.operators.keyed import lookup
 
 WINDOW = 10
@@ -78,8 +79,11 @@ def benchmark_matches(
         else:
             index = index.join(vocabulary, "term", "semi")
         queries = workspace.step(_rarest_terms(terms, index, lists))
-        places = lookup(_intersected(index, queries, lists, slop), phrases, "phrase", "inner")
-        found = _verified(documents, places, slop).join(windows, "words")
+        anchors = workspace.step(_intersected(index, queries, lists, slop))
+        texts = documents.select(row_id(), F.xxhash64(row_id()).alias("document"), "text")
+        suspects = Sieve(anchors.select("document").distinct(), "document").caught(texts)
+        places = lookup(anchors, phrases, "phrase", "inner")
+        found = _verified(suspects, places, slop).join(windows, "words")
         columns = "row_id", "row_id.doc_id", "item_id", "first_word", "last_word", "gaps"
         return workspace.result(found.select(*columns).distinct())
 
@@ -183,7 +187,7 @@ def _intersected(index: DataFrame, queries: DataFrame, lists: int, slop: int) ->
     return places.drop("rarest")
 
 
-def _verified(documents: DataFrame, places: DataFrame, slop: int) -> DataFrame:
+def _verified(texts: DataFrame, places: DataFrame, slop: int) -> DataFrame:
     """The tightest span around each place that holds the phrase's ``words`` in order."""
 
     def span(text: Column, place: Column) -> Column:
@@ -207,7 +211,6 @@ def _verified(documents: DataFrame, places: DataFrame, slop: int) -> DataFrame:
     per_document = places.groupBy("document").agg(
         F.collect_set(F.struct("words", "anchor", "offset")).alias("places")
     )
-    texts = documents.select(row_id(), F.xxhash64(row_id()).alias("document"), "text")
     spans = let(_words(), lambda text: F.transform("places", lambda place: span(text, place)))
     candidates = lookup(texts, per_document, "document", "inner")
     return candidates.select("row_id", F.inline(spans)).where(F.col("gaps") <= slop)

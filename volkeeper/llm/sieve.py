@@ -1,0 +1,45 @@
+"""Keep texts out of a join that concerns few of them.
+
+Deciding about documents takes narrow tables, but joining the decisions back would move every text.
+A sieve is a Bloom filter of the narrow table's keys, applied where the texts are scanned. Only the
+rows that it catches go on to the exact join. It is made and applied by DataFrame operations alone.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Bounds the filter, which is broadcast. Beyond ten million keys it catches ever more rows in vain.
+MAX_WORDS = 1 << 21
+# Each key sets some bits of one 64-bit word. With these numbers, one other row in 100 is caught.
+_KEYS_PER_WORD = 5
+_BITS_PER_KEY = 4
+
+
+class Sieve:
+    """Divides rows into those that may have one of the stored ``keys`` and those that cannot.
+
+    The keys may repeat, and the column ``key`` must have the same type in them and in the rows.
+    """
+
+    def __init__(self, keys: DataFrame, key: str, max_words: int = MAX_WORDS):
+        word = F.pmod(F.xxhash64(key), F.lit(min(keys.count() // _KEYS_PER_WORD + 1, max_words)))
+        bits = reduce(Column.bitwiseOR, (_bit(key, number) for number in range(_BITS_PER_KEY)))
+        words = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+        self._words = F.broadcast(words)
+        self._holds = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.expr("~sieve_bits")) == 0)
+
+    def caught(self, rows: DataFrame) -> DataFrame:
+        """Every row that has one of the keys, and a few others."""
+        return rows.join(self._words, self._holds, "semi")
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """All rows that are not :meth:`caught`."""
+        return rows.join(self._words, self._holds, "anti")
+
+
+def _bit(key: str, number: int) -> Column:
+    return F.expr(f"shiftleft(1L, int(xxhash64({key}, {number}) & 63))")
