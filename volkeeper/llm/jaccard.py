@@ -27,6 +27,7 @@ from volkeeper.llm.corpus import keyed_rows, row_id
 from volkeeper.llm.runtime import Workspace, mapped
 from volkeeper.llm.set_skipping import largest_partners, smallest_partner
 from volkeeper.llm.shingles import Rarity, Shingles
+from volkeeper.llm.sieve import Sieve
 from volkeeper.llm.tiles import CHUNK_SHINGLES, TiledJoin
 from volkeeper.operators.keyed import lookup
 
@@ -61,11 +62,18 @@ def drop_near_duplicates(documents: DataFrame, *, width: int = 5, percent: int =
     """One row of each component of :func:`jaccard_classes`: that with the smallest id.
 
     Null ids come last, and a hash of the text decides between equal ids. Of rows that repeat in id
-    and text, one stays.
+    and text, one stays. Rows that a sieve shows to be neither dropped nor repeated are not moved.
     """
     with Workspace(documents.sparkSession, "jaccard") as workspace:
         classes = _classes(documents, TiledJoin(width, percent), workspace, count_links=False)
-    return _one_row_each(keyed_rows(documents), classes.where("row_id = first_row")).select("row.*")
+        surplus = workspace.result(
+            classes.groupBy("row_id", F.expr("row_id != first_row AS dropped"))
+            .count()
+            .where("dropped OR count > 1")
+        )
+    rows, sieve = keyed_rows(documents), Sieve(surplus, "row_id")
+    firsts = lookup(sieve.caught(rows), surplus.where("dropped"), "row_id", "anti")
+    return sieve.passed(rows).unionByName(firsts.dropDuplicates(["row_id"])).select("row.*")
 
 
 def _classes(
@@ -183,5 +191,5 @@ def _gathered(rows: DataFrame, sets: DataFrame, workspace: Workspace) -> DataFra
 
 
 def _one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row for each ``row_id`` that is ``wanted``, with the columns of both."""
-    return rows.dropDuplicates(["row_id"]).join(wanted.dropDuplicates(["row_id"]), "row_id")
+    """One row for each of the distinct, stored ``wanted`` ids, with the columns of both."""
+    return Sieve(wanted, "row_id").caught(rows).dropDuplicates(["row_id"]).join(wanted, "row_id")
