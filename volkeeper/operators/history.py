@@ -234,21 +234,15 @@ def daily_totals(history: DataFrame, remote: DataFrame) -> DataFrame:
     """Totals per project and day, per project, per day and for the fleet."""
     return (
         history.join(remote.select("backup_id", "size_gb"), "backup_id", "left")
-        .groupBy("project_id", F.expr("date(created_at) AS day"), "volume_id")
+        .withColumn("day", F.expr("date(created_at)"))
+        .cube("project_id", "day")
         .agg(
+            F.expr("array('project_day', 'project', 'day', 'fleet')[int(grouping_id())] AS level"),
             F.expr("count(*) AS backups"),
             F.expr("count_if(backup_completed = 1) AS completed"),
             F.expr("count_if(incremental) AS incrementals"),
-            F.expr("coalesce(sum(size_gb), 0) AS stored_gb"),
-        )
-        .cube("project_id", "day")
-        .agg(
-            F.expr("array('project_day', 'project', 'day', 'fleet')[int(grouping_id())] AS level"),
-            F.expr("sum(backups) AS backups"),
-            F.expr("sum(completed) AS completed"),
-            F.expr("sum(incrementals) AS incrementals"),
             F.expr("count(DISTINCT volume_id) AS volumes"),
-            F.expr("sum(stored_gb) AS stored_gb"),
+            F.expr("coalesce(sum(size_gb), 0) AS stored_gb"),
         )
         .selectExpr("level", "* EXCEPT (level)", "completed / backups AS success_rate")
     )
