@@ -7,10 +7,10 @@ from unittest import mock
 
 import pytest
 
-from tests.fleets import ago, arrow_table, recorded
+from tests.fleets import ago, arrow_table, every_chain, held, project, recorded, server, write_fleet
 from tests.support import as_if_huge, bag, by_key, configured, metered, plan_of, values
 from volkeeper.jobs import JOBS
-from volkeeper.operators import keyed
+from volkeeper.operators import colocated, keyed
 from volkeeper.plans.lookups import history_lookup
 from volkeeper.plans.upkeep import cluster_history
 from volkeeper.schemas import COLUMNS, HISTORY
@@ -133,11 +133,59 @@ def twins(spark, hostile, tmp_path_factory):
     [
         *("backup_method", "backup_chains", "failure_streaks", "backup_spacing", "backup_plan"),
         *("method_rule_audit", "delete_permission", "record_history", "due_retention"),
+        *("retention_cycle", "retention_effective", "expiry_calendar", "queue_health"),
     ],
 )
 def test_jobs_agree_on_a_plain_and_on_a_changed_clustered_history(spark, twins, name):
     plain, clustered = twins
     expected = bag(JOBS[name](spark, plain))
     assert bag(JOBS[name](spark, clustered)) == expected
-    with as_if_huge(spark, 40), mock.patch.object(keyed, "MAX_PROBED_KEYS", 5):
+    with (
+        as_if_huge(spark, 40),
+        mock.patch.object(keyed, "MAX_PROBED_KEYS", 5),
+        mock.patch.object(colocated, "MOST_GUESTS", 5),
+    ):
         assert bag(JOBS[name](spark, clustered)) == expected
+
+
+def test_retention_decides_every_short_chain_alike_in_the_buckets(spark, fleet):
+    data = fleet(**every_chain())
+    expected = bag(JOBS["retention_cycle"](spark, data))
+    cluster_history(spark, data, data)
+    assert bag(JOBS["retention_cycle"](spark, data)) == expected
+
+
+VOLUMES, BACKUPS_EACH = 200, 200
+
+
+@pytest.fixture(scope="module")
+def busy(spark, tmp_path_factory):
+    """A clustered history in which every volume has an expired backup, and a new one since."""
+
+    def backup(number):
+        turn, volume = divmod(number, VOLUMES)
+        keys = {"volume_id": f"v{volume}", "instance_id": f"s{volume}"}
+        created_at = ago(minutes=BACKUPS_EACH - turn, days=0 if turn else 40)
+        return recorded(number, **keys, created_at=created_at, incremental=turn % 3 == 2)
+
+    rows = [backup(number) for number in range(VOLUMES * BACKUPS_EACH)]
+    data = write_fleet(
+        tmp_path_factory.mktemp("busy"),
+        cloud_projects=[project()],
+        cloud_servers=[server(f"s{n}", metadata={"retention": "1mon"}) for n in range(50)],
+        backup_data=rows[:-VOLUMES],
+        remote_backups=[held(row["backup_id"]) for row in rows[:VOLUMES]],
+    )
+    cluster_history(spark, data, data)
+    change = Store(spark, data).begin("change")
+    change.append(HISTORY, history_rows(spark, rows[-VOLUMES:]))
+    change.commit()
+    return data
+
+
+@pytest.mark.parametrize("name", ["backup_chains", "expiry_calendar", "retention_cycle"])
+def test_new_rows_and_retentions_travel_to_the_buckets(spark, busy, name):
+    with as_if_huge(spark, 2000), metered(spark) as used:
+        rows = JOBS[name](spark, busy).toArrow()
+    assert len(rows) == VOLUMES * BACKUPS_EACH
+    assert used["shuffled"] < len(rows) / 5

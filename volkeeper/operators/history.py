@@ -17,12 +17,12 @@ from volkeeper.functions.times import (
 )
 from volkeeper.operators.inventory import attachments, opted_in
 from volkeeper.operators.keyed import lookup, stacked
-from volkeeper.operators.ordered import Greatest, Nearest, OrderedGroups, Total
+from volkeeper.operators.ordered import Greatest, Nearest, OrderedGroups, Ordering, Total
 from volkeeper.schemas import IS_FULL
 from volkeeper.settings import Settings
 
 
-def chains(history: DataFrame) -> DataFrame:
+def chains(history: DataFrame, volumes: Ordering) -> DataFrame:
     """Each backup's chain within its volume and its place there.
 
     Incrementals before a volume's first full backup form chain 0, which has no base.
@@ -40,8 +40,8 @@ def chains(history: DataFrame) -> DataFrame:
         "first_no": Greatest("IF(is_full, row_no, 1)"),
         "last_no": Nearest("IF(continued, NULL, row_no)", backward=True),
     }
-    volumes = OrderedGroups(history, "volume_id", "created_at", "id")
-    return volumes.scan(rows, numbers, bounds).selectExpr(
+    numbered = volumes("created_at", "id").scan(rows, numbers, bounds)
+    return numbered.selectExpr(
         "backup_id",
         "volume_id",
         "chain_no",
@@ -51,14 +51,14 @@ def chains(history: DataFrame) -> DataFrame:
     )
 
 
-def depth_rule_departures(history: DataFrame, depth: int) -> DataFrame:
+def depth_rule_departures(history: DataFrame, volumes: Ordering, depth: int) -> DataFrame:
     """The backups whose mode is not what the ``depth`` rows recorded before them called for."""
     rows = history.where("volume_id IS NOT NULL").selectExpr(
         "id", "backup_id", "volume_id", f"{IS_FULL} AS is_full"
     )
     last_full = Greatest("IF(is_full, row_no, NULL)", inclusive=False)
     return (
-        OrderedGroups(history, "volume_id", "id")
+        volumes("id")
         .scan(rows, {"row_no": Total("1")}, {"full_no": last_full})
         .selectExpr("*", "row_no - 1 - coalesce(full_no, 0) AS incrementals_before")
         .where(f"row_no > {depth:d} AND is_full <> (incrementals_before >= {depth:d})")
@@ -71,7 +71,7 @@ def depth_rule_departures(history: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def streaks(history: DataFrame, shortest: int) -> DataFrame:
+def streaks(history: DataFrame, volumes: Ordering, shortest: int) -> DataFrame:
     """Each unbroken run of at least ``shortest`` failed backups of a volume.
 
     Rows are ordered by id, because failed ones may be dated back. A run is grouped with the
@@ -86,7 +86,7 @@ def streaks(history: DataFrame, shortest: int) -> DataFrame:
         "follows_failure": Nearest("good_at IS NULL", inclusive=False),
     }
     return (
-        OrderedGroups(history, "volume_id", "id")
+        volumes("id")
         .scan(rows, before)
         .where("good_at IS NULL OR follows_failure")
         .groupBy("volume_id", "successes_before")
@@ -102,7 +102,7 @@ def streaks(history: DataFrame, shortest: int) -> DataFrame:
     )
 
 
-def spacing(history: DataFrame, min_interval: int) -> DataFrame:
+def spacing(history: DataFrame, volumes: Ordering, min_interval: int) -> DataFrame:
     """Per volume, the exact smallest, middle and largest gap between successful backups.
 
     The median comes from a count per gap length. A volume's gaps add up to the time it spans, so
@@ -113,7 +113,7 @@ def spacing(history: DataFrame, min_interval: int) -> DataFrame:
         "id", "volume_id", "created_at"
     )
     lengths = (
-        OrderedGroups(history, "volume_id", "created_at", "id")
+        volumes("created_at", "id")
         .scan(rows, {"previous_at": Nearest("created_at", inclusive=False)})
         .where("previous_at IS NOT NULL")
         .withColumn("gap", whole_seconds_between("previous_at", "created_at"))

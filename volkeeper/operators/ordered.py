@@ -13,7 +13,7 @@ processed, and the result is the same wherever the cuts are.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -218,6 +218,22 @@ class OrderedGroups:
         return summaries.selectExpr(SLICE, *earlier)
 
 
+class SmallGroups(OrderedGroups):
+    """Groups that are known to fit a task, so no table is counted, sampled or cut.
+
+    Rows that are already partitioned by the key stay where they are.
+    """
+
+    def __init__(self, key: str, *order: str):
+        self.key = key
+        self.order = order
+        self._cuts, self._most_cuts = None, 0
+
+
+# Given the columns to order by, the groups of a table and key that the caller has chosen.
+Ordering = Callable[..., OrderedGroups]
+
+
 def _merged(within: DataFrame, carried: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
     """Join what was accumulated within each slice to what is carried into it."""
     totals = {name: F.expr(r.merge(name, f"_{name}_carried")) for name, r in columns.items()}

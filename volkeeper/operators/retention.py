@@ -18,7 +18,7 @@ from volkeeper.functions.times import as_utc, sql_instant, whole_seconds_between
 from volkeeper.operators import forest
 from volkeeper.operators.inventory import metadata_value, of_listed_projects, with_listed
 from volkeeper.operators.keyed import lookup, restricted, stacked
-from volkeeper.operators.ordered import Greatest, Nearest, OrderedGroups, Total
+from volkeeper.operators.ordered import Greatest, Nearest, OrderedGroups, Ordering, Total
 from volkeeper.schemas import IS_FULL
 from volkeeper.settings import Settings
 
@@ -63,11 +63,25 @@ def with_cutoff(
 
 def aged(history: DataFrame, cutoffs: DataFrame, default: datetime) -> DataFrame:
     """:func:`with_cutoff`, given the servers' :func:`own_cutoffs` and the default one."""
-    return (
-        lookup(history, cutoffs, "instance_id")
-        .withColumn("cutoff", F.expr(f"coalesce(cutoff, {sql_instant(default)})"))
-        .selectExpr("*", "created_at < cutoff AS expired")
-    )
+    return with_expired(lookup(history, cutoffs, "instance_id"), default)
+
+
+def with_expired(rows: DataFrame, default: datetime) -> DataFrame:
+    """:func:`aged`, for rows that already have their server's ``cutoff`` or a null."""
+    dated = rows.withColumn("cutoff", F.expr(f"coalesce(cutoff, {sql_instant(default)})"))
+    return dated.selectExpr("*", "created_at < cutoff AS expired")
+
+
+def expiring_chains(rows: DataFrame, volumes: Ordering, default: datetime) -> DataFrame:
+    """Of rows with their server's ``cutoff``, the :func:`aged` ones that a cycle must see.
+
+    Those are the expired ones, all that follow one in its chain, and the full backup that ends such
+    a chain. The same of them are pinned among these as in the whole history.
+    """
+    state = f"CASE WHEN expired THEN true WHEN {IS_FULL} THEN false END"
+    follows = {"follows_expired": Nearest(state, inclusive=False)}
+    marked = volumes("created_at", "id").scan(with_expired(rows, default), follows, joined=True)
+    return marked.where("expired OR follows_expired").drop("follows_expired")
 
 
 def with_standing(
@@ -254,16 +268,20 @@ def default_choices(
     )
 
 
-def release_times(
-    history: DataFrame, servers: DataFrame, settings: Settings, now: datetime
-) -> DataFrame:
-    """Add ``retention``, ``expires_at``, ``releasable_at`` and the backup it is ``held_by``."""
-    own = server_retentions(servers, settings, now).selectExpr(
+def own_retentions(servers: DataFrame, settings: Settings, now: datetime) -> DataFrame:
+    """The text and span of each server's ``own`` retention; null if that is not valid."""
+    return server_retentions(servers, settings, now).selectExpr(
         "instance_id", "IF(cutoff IS NULL, NULL, struct(duration, span)) AS own"
     )
+
+
+def release_times(history: DataFrame, volumes: Ordering, settings: Settings) -> DataFrame:
+    """Add ``retention``, ``expires_at``, ``releasable_at`` and the backup it is ``held_by``.
+
+    The rows come with their server's :func:`own_retentions`.
+    """
     rows = (
-        lookup(history, own, "instance_id")
-        .withColumn("retention", F.coalesce("own.duration", F.lit(settings.retention_time)))
+        history.withColumn("retention", F.coalesce("own.duration", F.lit(settings.retention_time)))
         .withColumn("span", F.coalesce("own.span", settings.retention.span()))
         .withColumn("expires_at", durations.time_after("created_at", "span"))
         .drop("own", "span")
@@ -272,9 +290,9 @@ def release_times(
     # Of the rows from this one on, those of its own chain have the most chains after them.
     outlasts = "struct(later_chains, expires_at, created_at, id, backup_id)"
     is_held = "volume_id IS NOT NULL AND holder.expires_at > expires_at"
-    volumes = OrderedGroups(history, "volume_id", "created_at", "id")
     holder = {"holder": Greatest(outlasts, backward=True)}
-    return volumes.scan(rows, chains, holder, joined=True).selectExpr(
+    scanned = volumes("created_at", "id").scan(rows, chains, holder, joined=True)
+    return scanned.selectExpr(
         "* EXCEPT (later_chains, holder)",
         f"IF({is_held}, holder.expires_at, expires_at) AS releasable_at",
         f"IF({is_held}, holder.backup_id, NULL) AS held_by",

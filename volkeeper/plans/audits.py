@@ -68,7 +68,8 @@ def queue_health(
 ) -> DataFrame:
     """Find tasks that are doubled, stuck or out of step with the history."""
     tables = Tables(spark, data_dir)
-    return audits.queue_findings(tables.queue, tables.history, settings, now)
+    recorded = tables.keyed_history.matching(tables.queue, "backup_id")
+    return audits.queue_findings(tables.queue, recorded, settings, now)
 
 
 def history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +127,5 @@ def call_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which projects keep asking to delete managed backups or those of other projects."""
     tables = Tables(spark, data_dir)
-    return permission.requests_by_caller(tables.delete_requests, tables.history, tables.remote)
+    recorded = tables.keyed_history.matching(tables.delete_requests, "backup_id")
+    return permission.requests_by_caller(tables.delete_requests, recorded, tables.remote)

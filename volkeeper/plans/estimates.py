@@ -34,7 +34,7 @@ def approx_hot_delete_targets(
     """Find the backups that at least a share of delete requests name, a sign of stuck scripts."""
     tables = Tables(spark, data_dir)
     hot = written(sketches.frequent_ids(tables.delete_requests, share))
-    return permission.with_managed(hot, tables.history)
+    return permission.with_managed(hot, tables.keyed_history.matching(hot, "backup_id"))
 
 
 def approx_delete_screen(

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volkeeper.functions.times import as_utc
 from volkeeper.operators import inventory, planning, reports, retention, tasks
 from volkeeper.schemas import BLOCKS_NEW_TASK
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
@@ -54,7 +55,8 @@ def retention_effective(
 ) -> DataFrame:
     """Show the cutoff that holds for each backup, its server's or the default, and if it passed."""
     tables = Tables(spark, data_dir)
-    rows = retention.with_cutoff(tables.history, tables.servers, settings, now)
+    dated = tables.keyed_history.with_servers(retention.own_cutoffs(tables.servers, settings, now))
+    rows = retention.with_expired(dated, settings.retention.before(as_utc(now)))
     return rows.select("backup_id", "instance_id", "created_at", "cutoff", "expired")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,12 @@ from volkeeper.functions.times import as_utc, sql_instant
 from volkeeper.operators import expiries, forecast, retention
 from volkeeper.operators.keyed import restricted, stacked
 from volkeeper.schemas import CLOUD_DELETES, HISTORY, PACED_DELETES
+from volkeeper.session import written
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.expiry_index import ExpiryIndex
 from volkeeper.sources.fleet import Tables, begin_job
+from volkeeper.sources.history import History
+from volkeeper.sources.store import Change
 
 # The seconds that the cloud is given for each expired backup.
 TURN_SECONDS = 2
@@ -44,10 +48,11 @@ def retention_cycle(
     default = settings.retention.before(as_utc(change.version.progress["retention_cycle"].step))
     if change.is_new:
         spans = change.record(_SPANS, expiries.own_spans(tables.servers, settings, now))
-        rows = retention.aged(tables.history, spans.drop("span"), default)
-        _carry_out(_expired_actions(rows, tables), tables, change, settings, now)
+        actions = _expired_actions(tables, spans.drop("span"), default)
+        _carry_out(actions, tables, change, settings, now)
         change.commit()
-    rows = retention.aged(change.read(HISTORY), change.read(_SPANS).drop("span"), default)
+    left = History(change.store, change.version).with_servers(change.read(_SPANS).drop("span"))
+    rows = retention.with_expired(left, default)
     kept = rows.where("NOT expired").selectExpr("*", "'keep' AS action")
     return stacked(kept, _actions_taken(change)).select(*_ACTION_COLUMNS)
 
@@ -136,16 +141,24 @@ def delete_pacing(
     """
     tables, change = begin_job(spark, data_dir, out_dir, "delete_pacing", now)
     if change.is_new:
-        rows = retention.with_cutoff(tables.history, tables.servers, settings, now)
-        actions = _expired_actions(rows, tables)
+        cutoffs = retention.own_cutoffs(tables.servers, settings, now)
+        actions = _expired_actions(tables, cutoffs, settings.retention.before(as_utc(now)))
         change.send(PACED_DELETES, _paced(actions, tables, change, TURN_SECONDS, now))
         change.commit()
     return change.sent(PACED_DELETES)
 
 
-def _expired_actions(rows: DataFrame, tables: Tables) -> DataFrame:
+def _expired_actions(tables: Tables, cutoffs: DataFrame, default: datetime) -> DataFrame:
+    """The action on each expired backup. Only chains with one leave the history's buckets."""
+    history, remote = tables.keyed_history, tables.remote
+    if history.layout:
+        chains = history.per_volume(partial(retention.expiring_chains, default=default), cutoffs)
+        rows = stored = written(chains)
+        remote = restricted(remote, stored, "backup_id")
+    else:
+        rows, stored = retention.aged(history.rows, cutoffs, default), history.rows
     narrow = rows.drop("backup_completed", "updated_at")
-    expired = retention.expired_with_pinned(narrow, tables.history, tables.remote)
+    expired = retention.expired_with_pinned(narrow, stored, remote)
     return retention.with_action(expired, tables.projects)
 
 
@@ -210,12 +223,16 @@ def expiry_calendar(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Tell for every backup when it expires and when its chain will let it go."""
-    tables = Tables(spark, data_dir)
-    return retention.release_times(tables.history, tables.servers, settings, now).select(
+    return _release_times(Tables(spark, data_dir), settings, now).select(
         "backup_id", "retention", "expires_at", "releasable_at", "held_by"
     )
 
 
+def _release_times(tables: Tables, settings: Settings, now: datetime) -> DataFrame:
+    own = retention.own_retentions(tables.servers, settings, now)
+    return tables.keyed_history.per_volume(partial(retention.release_times, settings=settings), own)
+
+
 def delete_waves(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
@@ -247,6 +264,6 @@ def quota_forecast(
 ) -> DataFrame:
     """Forecast when each project's size quota turns red, from its new backups and its expiries."""
     tables = Tables(spark, data_dir)
-    released = retention.release_times(tables.history, tables.servers, settings, now)
+    released = _release_times(tables, settings, now)
     held = released.join(tables.remote.select("backup_id", "size_gb"), "backup_id")
     return forecast.quota_outlook(held, tables.projects, now)

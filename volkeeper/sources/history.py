@@ -22,8 +22,9 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from volkeeper.operators import colocated
 from volkeeper.operators.keyed import among_few, lookup, probe, restricted, stacked
-from volkeeper.operators.ordered import rows_per_slice
+from volkeeper.operators.ordered import OrderedGroups, Ordering, SmallGroups, rows_per_slice
 from volkeeper.schemas import HISTORY, ddl
 from volkeeper.session import run_together, written
 from volkeeper.sources.observed import write_observed
@@ -40,7 +41,7 @@ STALE_SHARE = 1 / 16
 _FIRST_PART = "/volume_id/*"
 _LAYOUT = "layout.json"
 
-Operator = Callable[[DataFrame], DataFrame]
+Operator = Callable[[DataFrame, Ordering], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -138,18 +139,28 @@ class History:
         key = "volume_id"
         return [self._buckets(key), self._loose(key)] if self.layout else [self.rows]
 
-    def per_volume(self, operator: Operator) -> DataFrame:
-        """Apply an operator that treats each volume on its own and copes with large ones.
+    def with_servers(self, servers: DataFrame) -> DataFrame:
+        """All rows, each with the columns of its server in a table that has each of those once."""
+        *buckets, loose = self.parts_by_volume()
+        in_place = (colocated.looked_up(part, servers, _pairs(part)) for part in buckets)
+        return stacked(*in_place, lookup(loose, servers, "instance_id"))
 
-        Volumes that lie wholly in the buckets reach it already partitioned. Those that are large or
-        have new rows follow in a call of their own.
+    def per_volume(self, operator: Operator, servers: DataFrame | None = None) -> DataFrame:
+        """Apply an operator that treats each volume on its own.
+
+        It is given whole volumes, if asked :meth:`with_servers`, and the way to put them in order.
+        Those in the buckets stay there, and their new rows are sent to them. Large and new volumes
+        follow in a call of their own.
         """
-        if not self.layout:
-            return operator(self.rows)
-        buckets, loose = self.parts_by_volume()
-        others = loose.select("volume_id").distinct()
-        whole, begun = (buckets.join(others, "volume_id", how) for how in ("anti", "semi"))
-        return stacked(operator(whole), operator(stacked(begun, loose)))
+        key, rest, results = "volume_id", self.rows, []
+        if self.layout:
+            parts = self.parts_by_volume()
+            rows, rest = colocated.gathered(*parts, key)
+            if servers is not None:
+                rows = colocated.looked_up(rows, servers, _pairs(*parts))
+            results.append(operator(rows, partial(SmallGroups, key)))
+        rows = rest if servers is None else lookup(rest, servers, "instance_id")
+        return stacked(*results, operator(rows, partial(OrderedGroups, rest, key)))
 
     def _buckets(self, key: str, keys: Column | str = "true") -> DataFrame:
         """What is left of a key's buckets. Any session can declare them, since they are external.
@@ -183,6 +194,10 @@ class History:
         return self._store.rows_of(replace(self._table, parts=parts))
 
 
+def _pairs(*parts: DataFrame) -> DataFrame:
+    return stacked(*parts).select("volume_id", "instance_id")
+
+
 def _by_size(rows: DataFrame, key: str, n_rows: int) -> list[DataFrame]:
     """The rows of the small keys, and those of null and of keys with over half a slice of rows.
 
