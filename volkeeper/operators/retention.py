@@ -146,19 +146,6 @@ def with_delete_order(rows: DataFrame) -> DataFrame:
     return servers.scan(rows, {"delete_order": Total("1", backward=True)})
 
 
-def with_server_rank(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``server_rank``, which is the higher the earlier a row's server entered the history."""
-    ranks = history.groupBy("instance_id").agg(F.expr("~min(id) AS server_rank"))
-    return lookup(rows, ranks, "instance_id", nulls_match=True)
-
-
-def with_turn(rows: DataFrame) -> DataFrame:
-    """Number stored rows :func:`with_server_rank` across the fleet: by server, newest first."""
-    fleet = rows.withColumn("fleet", F.lit(0))
-    turns = OrderedGroups(fleet, "fleet", "server_rank", "instance_id", "created_at", "id")
-    return turns.scan(fleet, {"turn": Total("1", backward=True)})
-
-
 def fates(rows: DataFrame, projects: DataFrame, remote: DataFrame, later: DataFrame) -> DataFrame:
     """What became of each backup in ``remote``. ``rows`` are :func:`aged` as of ``later``."""
     children = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -10,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from volkeeper.functions.durations import UNITS
 from volkeeper.functions.times import as_utc, sql_instant
-from volkeeper.operators import expiries, forecast, retention
+from volkeeper.operators import expiries, forecast, pacing, retention
 from volkeeper.operators.keyed import restricted, stacked
-from volkeeper.schemas import CLOUD_DELETES, HISTORY, PACED_DELETES
+from volkeeper.operators.pacing import TO_REQUEST
+from volkeeper.schemas import BUSY_PROJECTS, CLOUD_DELETES, HISTORY, PACED_DELETES
 from volkeeper.session import written
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.expiry_index import ExpiryIndex
@@ -27,7 +29,6 @@ TURN_SECONDS = 2
 _SPANS = "server_spans"
 _EXPIRED = "expired_backups"
 
-_TO_REQUEST = "action = 'request_delete'"
 _IS_GONE = "action = 'delete_row'"
 _ACTION_COLUMNS = ("backup_id", "instance_id", "cutoff", "action", "delete_order")
 
@@ -42,7 +43,8 @@ def retention_cycle(
     """Ask the cloud to delete expired backups that no live incremental needs, newest first.
 
     Expired backups that the cloud no longer holds leave the history, whose other rows stay where
-    they are. Returns the action taken on every history row.
+    they are. Returns the action taken on every history row. With a ``delete_pause``, that is
+    ``wait`` for a backup whose request must let those of an earlier cycle go first.
     """
     tables, change = begin_job(spark, data_dir, out_dir, "retention_cycle", now)
     default = settings.retention.before(as_utc(change.version.progress["retention_cycle"].step))
@@ -70,52 +72,58 @@ def due_retention(
     index by day, which the cycles keep in the store, tells the volumes. Returns the action taken on
     each expired backup.
     """
-    default = settings.retention.before(as_utc(now))
     tables, change = begin_job(spark, data_dir, out_dir, "retention_cycle", now)
     if change.is_new:
-        spans = change.record(_SPANS, expiries.own_spans(tables.servers, settings, now))
-        index = ExpiryIndex(change, spans, settings, now)
-        due = index.due_backups()
-        rows = retention.aged(due, spans.drop("span"), default)
-        held = restricted(tables.remote, due, "backup_id")
-        expired = retention.expired_with_pinned(rows, due, held)
-        actions = retention.with_action(expired, tables.projects)
-        index.refile(_carry_out(actions, tables, change, settings, now))
+        _expire_by_index(tables, change, settings, now)
         change.commit()
     return _actions_taken(change).select(*_ACTION_COLUMNS)
 
 
+def _expire_by_index(tables: Tables, change: Change, settings: Settings, now: datetime) -> None:
+    default = settings.retention.before(as_utc(now))
+    spans = change.record(_SPANS, expiries.own_spans(tables.servers, settings, now))
+    index = ExpiryIndex(change, spans, settings, now)
+    due = index.due_backups()
+    rows = retention.aged(due, spans.drop("span"), default)
+    held = restricted(tables.remote, due, "backup_id")
+    actions = retention.with_action(retention.expired_with_pinned(rows, due, held), tables.projects)
+    index.refile(_carry_out(actions, tables, change, settings, now))
+
+
 def _carry_out(
     actions: DataFrame, tables: Tables, change: Change, settings: Settings, now: datetime
 ) -> DataFrame:
     """Add the actions on expired backups to ``change``; return the rows that leave the history."""
-    decided = change.record(_EXPIRED, actions)
-    deletes = retention.with_delete_order(decided.where(_TO_REQUEST))
     if settings.delete_pause:
-        paced = _paced(decided, tables, change, settings.delete_pause, now)
-        deletes = deletes.join(paced.select("id", "not_before"), "id")
-    change.remove(HISTORY, decided.where(_IS_GONE))
-    change.send(CLOUD_DELETES, _as_requests(deletes, now))
-    return decided.where(_IS_GONE)
+        deletes = _paced_deletes(actions, tables, change, settings, now)
+    else:
+        deletes = change.record(_EXPIRED, actions).where(TO_REQUEST)
+    gone = change.read(_EXPIRED).where(_IS_GONE)
+    change.remove(HISTORY, gone)
+    change.send(CLOUD_DELETES, _as_requests(retention.with_delete_order(deletes), now))
+    return gone
+
+
+def _paced_deletes(
+    actions: DataFrame, tables: Tables, change: Change, settings: Settings, now: datetime
+) -> DataFrame:
+    """Record the actions and who is busy afterwards; return the requests with their times."""
+    pause, per_project = settings.delete_pause, settings.pace_per_project
+    busy = change.read(BUSY_PROJECTS).where(f"busy_until > {sql_instant(now)}")
+    decided = change.record(_EXPIRED, pacing.held_back(actions, busy, per_project))
+    ranked = change.record("ranked_backups", pacing.with_server_rank(decided, tables.history))
+    timed = change.record("timed_deletes", pacing.timed_requests(ranked, pause, per_project, now))
+    change.replace(BUSY_PROJECTS, stacked(busy, pacing.busy_projects(timed, pause)))
+    return timed
 
 
 def _actions_taken(change: Change) -> DataFrame:
     return stacked(
-        change.read(_EXPIRED).where(f"NOT {_TO_REQUEST}"),
+        change.read(_EXPIRED).where(f"NOT {TO_REQUEST}"),
         change.sent(CLOUD_DELETES).selectExpr("*", "'request_delete' AS action"),
     )
 
 
-def _paced(
-    actions: DataFrame, tables: Tables, change: Change, seconds: int, now: datetime
-) -> DataFrame:
-    """The requests among the actions, each with its ``turn`` and the time ``not_before``."""
-    ranked = change.record("ranked_backups", retention.with_server_rank(actions, tables.history))
-    not_before = f"timestampadd(SECOND, {seconds} * (turn - 1), {sql_instant(now)})"
-    requests = retention.with_turn(ranked).where(_TO_REQUEST)
-    return requests.selectExpr("*", f"{not_before} AS not_before")
-
-
 def expiry_schedule(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
@@ -141,13 +149,52 @@ def delete_pacing(
     """
     tables, change = begin_job(spark, data_dir, out_dir, "delete_pacing", now)
     if change.is_new:
-        cutoffs = retention.own_cutoffs(tables.servers, settings, now)
-        actions = _expired_actions(tables, cutoffs, settings.retention.before(as_utc(now)))
-        change.send(PACED_DELETES, _paced(actions, tables, change, TURN_SECONDS, now))
+        ranked = _ranked_actions(tables, settings, now)
+        change.send(PACED_DELETES, pacing.timed_requests(ranked, TURN_SECONDS, False, now))
         change.commit()
     return change.sent(PACED_DELETES)
 
 
+def paced_retention(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    now: datetime = DEFAULT_NOW,
+) -> DataFrame:
+    """Run a retention cycle that paces each project's deletes on their own; return its requests.
+
+    One sequence for the fleet allows 43,200 deletes a day at two seconds each, which a large fleet
+    outgrows. Here, a project that is still working off an earlier cycle's requests sits this one
+    out, and all others go ahead. The pause is ``delete_pause``, or two seconds if that is 0.
+    """
+    tables, change = begin_job(spark, data_dir, out_dir, "retention_cycle", now)
+    if change.is_new:
+        paced = replace(settings, delete_pause=_pause(settings), pace_per_project=True)
+        _expire_by_index(tables, change, paced, now)
+        change.commit()
+    sent = change.sent(CLOUD_DELETES)
+    return sent.select("backup_id", "project_id", "instance_id", "delete_order", "not_before")
+
+
+def delete_backlog(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Show per project how long its deletes would take, paced across the fleet and on their own."""
+    ranked = _ranked_actions(Tables(spark, data_dir), settings, now)
+    return pacing.backlog(ranked, _pause(settings), settings.retention_service_period)
+
+
+def _pause(settings: Settings) -> int:
+    return settings.delete_pause or TURN_SECONDS
+
+
+def _ranked_actions(tables: Tables, settings: Settings, now: datetime) -> DataFrame:
+    cutoffs = retention.own_cutoffs(tables.servers, settings, now)
+    actions = _expired_actions(tables, cutoffs, settings.retention.before(as_utc(now)))
+    return written(pacing.with_server_rank(actions, tables.history))
+
+
 def _expired_actions(tables: Tables, cutoffs: DataFrame, default: datetime) -> DataFrame:
     """The action on each expired backup. Only chains with one leave the history's buckets."""
     history, remote = tables.keyed_history, tables.remote
@@ -176,7 +223,7 @@ def soft_remove(
         old = retention.gentle_removal(tables.history, tables.remote, cutoff)
         decided = change.record(_EXPIRED, old)
         change.remove(HISTORY, decided.where(_IS_GONE))
-        change.send(CLOUD_DELETES, _as_requests(decided.where(_TO_REQUEST), now))
+        change.send(CLOUD_DELETES, _as_requests(decided.where(TO_REQUEST), now))
         change.commit()
     return change.read(_EXPIRED).select("backup_id", "remote_status", "action")
 

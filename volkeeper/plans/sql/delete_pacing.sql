@@ -1,9 +1,3 @@
-WITH turns AS (
-    SELECT b.*, action, row_number() OVER (ORDER BY first_id, created_at DESC, id DESC) AS turn
-    FROM (SELECT *, min(id) OVER (PARTITION BY instance_id) AS first_id FROM backup_data) b
-    JOIN $retention_cycle USING (backup_id)
-    WHERE action <> 'keep'
-)
 SELECT backup_id, project_id, instance_id, turn,
        TIMESTAMP '2024-03-31 12:00:00' + to_seconds(2 * (turn - 1)) AS not_before
-FROM turns WHERE action = 'request_delete'
+FROM $expired_turns WHERE action = 'request_delete'

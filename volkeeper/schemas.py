@@ -51,6 +51,9 @@ ACKNOWLEDGEMENTS = "report_acknowledgements"
 EXPIRY_INDEX = "expiry_index"
 PENDING_EXPIRIES = "pending_expiries"
 
+# The projects whose paced delete requests are not all due yet.
+BUSY_PROJECTS = "busy_projects"
+
 # Refusals of an incremental that have been acted on, for tasks that are still open.
 SPENT_REFUSALS = "spent_refusals"
 
@@ -239,6 +242,7 @@ COLUMNS: dict[str, dict[str, str]] = {
         "turn": "bigint",
         "not_before": "timestamp_ntz",
     },
+    BUSY_PROJECTS: {"project_id": "string", "busy_until": "timestamp_ntz"},
     REPORT_PAGES: {"project_id": "string", "page": "int", "subject": "string", "content": "string"},
     REPORT_RECEIVERS: _ENVELOPE,
     EXAMPLE_RECEIVERS: _ENVELOPE,

@@ -48,6 +48,7 @@ class Settings:
         retention_time: how long backups are kept unless their server says otherwise.
         retention_metadata_key: server metadata key with its own retention; unset ignores them.
         delete_pause: time that the cloud is given for each expired backup; 0 sends all at once.
+        pace_per_project: whether that pause holds within each project, or else across the fleet.
         report_period: least time between two reports.
         report_per_project: whether each project has a period of its own. If not, a project that
             could not be reached waits until the whole fleet is reported to again.
@@ -71,6 +72,7 @@ class Settings:
     retention_time: str = "2w3d"
     retention_metadata_key: str | None = "retention"
     delete_pause: int = 0
+    pace_per_project: bool = False
     report_period: int = 86_400
     report_per_project: bool = False
     report_page_size: int = 500
