@@ -1,6 +1,7 @@
 """What the minute cycle reads, shuffles and writes follows the open tasks, and nothing else."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -8,8 +9,18 @@ from tests.fleets import NOW, add_file, ago, call, held, project, task, write_fl
 from tests.support import as_if_huge, bag, by_key, configured, metered, plan_of, values
 from volkeeper.operators import calls
 from volkeeper.plans import backup, previews, reporting, service
-from volkeeper.schemas import CALL_ARCHIVE, CALLS, CLAIMED, COMPLETED, QUEUE, RUNNING
-from volkeeper.settings import DEFAULTS
+from volkeeper.schemas import (
+    CALL_ARCHIVE,
+    CALLS,
+    CLAIMED,
+    COMPLETED,
+    FAILED,
+    HISTORY,
+    QUEUE,
+    REMOTE,
+    RUNNING,
+)
+from volkeeper.settings import DEFAULTS, Settings
 from volkeeper.sources.daily import read_days
 from volkeeper.sources.fleet import Tables, begin_job
 from volkeeper.sources.store import Store
@@ -176,3 +187,31 @@ def test_a_cycle_decides_alike_from_the_log_and_from_the_latest_calls(spark, hos
     stream_call_ingest(spark, hostile, out)
     ingested = backup.worker_cycle(spark, hostile, out, ingested=True)
     assert bag(ingested) == bag(backup.worker_cycle(spark, hostile))
+
+
+def test_the_service_follows_polls_without_the_listing_or_old_calls(spark, fleet, out):
+    def poll(event_id, backup_id, seconds, **reply):
+        return call(event_id, "status", ago(seconds=seconds), backup_id=backup_id, **reply)
+
+    data = fleet(
+        cloud_projects=[project()],
+        queue_data=[task(n, RUNNING, backup_id=f"b{n}", updated_at=NOW) for n in range(1, 5)],
+        backup_calls=[poll(n, f"b{n}", 30, status="creating") for n in range(1, 4)],
+    )
+    work, settings = service.CYCLES["worker_cycle"], Settings(follow_polls=True)
+    work(spark, data, out, settings, NOW)
+    # These two files are damaged on purpose, so a cycle that opened one would fail.
+    for table in (REMOTE, CALLS):
+        Path(data, f"{table}.parquet", "0000.parquet").write_text("unreadable")
+    news = [
+        poll(4, "b1", 20, status="available"),
+        poll(5, "b1", 10, http_status=500, error="a failed poll hides no answer"),
+        poll(6, "b2", 20, status="error"),
+        poll(7, "b3", 90, status="error", received_at=NOW),
+    ]
+    add_file(data, CALLS, news)
+    work(spark, data, out, settings, ago(minutes=-1))
+    store = Store(spark, out)
+    statuses = by_key(store.read(QUEUE), "id", "backup_status")
+    assert statuses == {1: COMPLETED, 2: FAILED, 3: RUNNING, 4: RUNNING}
+    assert by_key(store.read(HISTORY), "backup_id", "backup_completed") == {"b1": 1, "b2": 0}

@@ -1,7 +1,8 @@
 """The latest call about each task and backup, in a form that can be kept up to date.
 
 A call's *subject* is the task that a create was for, and else the backup. Summaries of disjoint
-sets of calls merge in any order, so a late call is counted without displacing a later one.
+sets of calls merge in any order, so a late call is counted without displacing a later one. A failed
+poll says nothing about its backup, so the latest ``answer`` to any poll is kept beside it.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volkeeper.functions.times import HOUR, MICROS, micros_between
-from volkeeper.operators.calls import CREATE
+from volkeeper.operators.calls import ANSWERED_POLL, CREATE, POLL
 from volkeeper.schemas import IS_OPEN
 
 # A call that is received longer than this after it happened is late.
 LATE_SECONDS = HOUR
 
 _LATEST = ("ts", "event_id", "backup_id", "http_status", "status", "error")
+_ANSWER = ("ts", "event_id", "http_status", "status")
 _CALL_KEY = "concat(length(kind), ':', kind, subject) AS call_key"
 
 
@@ -26,8 +28,9 @@ def as_summaries(calls: DataFrame) -> DataFrame:
     return (
         calls.withColumn("late_calls", is_late.cast("bigint"))
         .withColumn("subject", F.expr(f"IF({CREATE}, string(task_id), backup_id)"))
+        .withColumn("answer", F.when(F.expr(ANSWERED_POLL), F.struct(*_ANSWER)))
         .where("subject IS NOT NULL")
-        .selectExpr("kind", "subject", *_LATEST, "1L AS calls", "late_calls", _CALL_KEY)
+        .selectExpr("kind", "subject", *_LATEST, "1L AS calls", "late_calls", _CALL_KEY, "answer")
     )
 
 
@@ -39,8 +42,9 @@ def merged(summaries: DataFrame) -> DataFrame:
             F.max(F.struct(*_LATEST)).alias("latest"),
             F.expr("sum(calls) AS calls"),
             F.expr("sum(late_calls) AS late_calls"),
+            F.expr("max(answer) AS answer"),
         )
-        .selectExpr("kind", "subject", "latest.*", "calls", "late_calls", _CALL_KEY)
+        .selectExpr("kind", "subject", "latest.*", "calls", "late_calls", _CALL_KEY, "answer")
     )
 
 
@@ -52,6 +56,7 @@ def keys_for(tasks: DataFrame, kind: str) -> DataFrame:
 
 
 def as_calls(summaries: DataFrame) -> DataFrame:
-    """The latest calls, for the rules that ask the log for nothing earlier."""
+    """The latest creates, deletes and answered polls, for rules that need nothing earlier."""
     task_id = f"IF({CREATE}, try_cast(subject AS BIGINT), NULL) AS task_id"
-    return summaries.selectExpr("kind", task_id, *_LATEST)
+    answered = {name: F.expr(f"IF({POLL}, answer.{name}, {name})") for name in _ANSWER}
+    return summaries.withColumns(answered).selectExpr("kind", task_id, *_LATEST)

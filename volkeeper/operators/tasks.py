@@ -136,7 +136,9 @@ def with_remote_status(tasks: DataFrame, remote: DataFrame) -> DataFrame:
     return tasks.join(listed, "id", "left")
 
 
-def with_polled_status(tasks: DataFrame, calls: DataFrame, now: datetime) -> DataFrame:
+def with_polled_status(
+    tasks: DataFrame, calls: DataFrame, now: datetime = datetime.max
+) -> DataFrame:
     """Like :func:`with_remote_status`, by the polls up to ``now``; ``creating`` without any."""
     return lookup(tasks, call_log.polled_statuses(calls, tasks, now), "backup_id").selectExpr(
         "* EXCEPT (status, gone)", "IF(gone, NULL, coalesce(status, 'creating')) AS remote_status"

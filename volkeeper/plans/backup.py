@@ -64,7 +64,8 @@ def backup_cycle(
     of status, and its volume gets no other task meanwhile.
 
     If the call log is ``ingested`` into the same store, the replies are taken from there and the
-    log is not read. With the setting ``report_spool``, reports are left to ``deliver_reports``.
+    log is not read. With the setting ``follow_polls``, neither is the cloud's listing of backups.
+    With ``report_spool``, reports are left to ``deliver_reports``.
     """
     tables, change = begin_job(spark, data_dir, out_dir, "backup_cycle", now)
     if change.is_new:
@@ -422,7 +423,11 @@ def _work_off(
     """Run all stages on a queue, add their effects to ``change``, and return the next queue."""
     claimed = tasks.claim(tasks.open_tasks(queue, tables.projects), queue)
     started = change.record(_TASKS, tasks.start(claimed, _replies(tables, change, ingested)))
-    observed = tasks.with_remote_status(started, tables.remote)
+    if settings.follow_polls:
+        polls = tables.calls_about(started, "status", ingested)
+        observed = tasks.with_polled_status(started, polls)
+    else:
+        observed = tasks.with_remote_status(started, tables.remote)
     refusals = tasks.delete_refusals(started, tables.calls_about(started, "delete", ingested))
     if timeout_by_age:
         deadline = settings.cycle_timeout.before(as_utc(now))

@@ -16,6 +16,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,24 @@ def _expire(
 CYCLES = {"backup_cycle": _lead, "worker_cycle": _work, "retention_cycle": _expire}
 
 
+def polled_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    now: datetime = DEFAULT_NOW,
+) -> DataFrame:
+    """Take in the new replies, and run a worker cycle that follows its tasks by their polls.
+
+    It opens neither the cloud's listing of backups nor a file of calls that an earlier run has
+    read. A backup that no poll has answered for is taken to be under way, and is cancelled like
+    any other that outlasts the cycle. Returns the queue afterwards.
+    """
+    store_dir, polling = Store(spark, out_dir).folder.root, replace(settings, follow_polls=True)
+    stream_call_ingest(spark, data_dir, store_dir)
+    return worker_cycle(spark, data_dir, store_dir, polling, now, ingested=True)
+
+
 def next_cycle(
     store: Store, settings: Settings, now: datetime, retry_at: Mapping[str, datetime]
 ) -> tuple[datetime, str]:

@@ -281,6 +281,7 @@ COLUMNS: dict[str, dict[str, str]] = {
         "calls": "bigint",
         "late_calls": "bigint",
         "call_key": "string",
+        "answer": "struct<ts:timestamp_ntz,event_id:bigint,http_status:int,status:string>",
     },
     STREAM_JOURNAL: {
         "job": "string",

@@ -40,6 +40,8 @@ class Settings:
         backup_service_period: time between backup cycles.
         backup_min_interval: least time between two backups of a volume; 0 turns the check off.
         backup_cycle_timeout: how long a cycle waits for its backups; invalid text means 5min.
+        follow_polls: whether cycles take a backup's status from the latest answered poll in the
+            call log, or else from the cloud's listing of all backups.
         backup_metadata_key: server metadata key that opts in; unset selects every server.
         full_backup_depth: incrementals between two full backups; 0 makes every backup full.
         count_failed_backups: whether failed backups count for the interval and the depth.
@@ -64,6 +66,7 @@ class Settings:
     backup_service_period: int = 1800
     backup_min_interval: int = 1800
     backup_cycle_timeout: str = DEFAULT_CYCLE_TIMEOUT
+    follow_polls: bool = False
     backup_metadata_key: str | None = "backup"
     full_backup_depth: int = 2
     count_failed_backups: bool = True

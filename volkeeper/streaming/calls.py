@@ -29,7 +29,7 @@ def stream_call_ingest(
     """
     stream = StoreStream(spark, data_dir, out_dir, "stream_call_ingest", trigger)
     stream.run(stream.log(CALLS).withColumn("day", F.expr("date(received_at)")), _take_in)
-    return stream.store.read(LATEST_CALLS).drop("call_key")
+    return stream.store.read(LATEST_CALLS).drop("call_key", "answer")
 
 
 def _take_in(batch: Batch, change: Change) -> None:
