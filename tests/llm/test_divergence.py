@@ -8,8 +8,14 @@ import pytest
 
 from tests.llm.corpora import doc, frame, odd_documents, prose
 from tests.support import assert_matches, bag, configured, run_sql
-from volkeeper.llm.divergence import frequencies, source_divergences
+from volkeeper.llm.divergence import (
+    frequencies,
+    source_divergences,
+    stripe_divergences,
+    term_stripes,
+)
 from volkeeper.llm.jobs import divergence_report
+from volkeeper.session import written
 from volkeeper.statements import statement
 
 
@@ -66,6 +72,13 @@ def test_divergences_equal_brute_force(spark, options, batch_rows):
     assert ("rare", "a", "pair", "b", 0, 1) in found
 
 
+def test_stored_stripes_and_a_later_batch_give_the_divergences_of_both(spark):
+    rows = [row for row in varied_documents() if (row["n_chars"] or 0) < 9999]
+    earlier = written(term_stripes(frame(spark, rows[::2])))
+    both = term_stripes(frame(spark, rows[1::2]), earlier)
+    assert bag(stripe_divergences(both)) == by_brute_force(rows)
+
+
 def test_many_sources_with_few_terms_each(spark):
     rows = [doc(n, " ".join(prose(n, 6, 40)), source=f"s{n % 70}") for n in range(140)]
     assert bag(source_divergences(frame(spark, rows))) == by_brute_force(rows)

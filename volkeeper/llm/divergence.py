@@ -22,9 +22,14 @@ from pyspark.sql import functions as F
 
 from volkeeper.llm.arrays import binary_array, codes_of, offsets_of, split_words, text_bytes
 from volkeeper.llm.corpus import valid_text
-from volkeeper.llm.runtime import Workspace, mapped
+from volkeeper.llm.runtime import Workspace, mapped, prepare
 from volkeeper.operators.keyed import lookup, stacked
 
+MIN_DOCUMENTS = 3
+TOP_TERMS = 200
+SPILL_CELLS = 500_000
+SHARD_CELLS = 100_000
+
 # No text holds the empty term. Its stripe names every source of a language, even one without terms.
 _ROLL_CALL = ""
 _STRIPES = "lang string, term string, docs bigint, sources array<string>, counts array<bigint>"
@@ -36,10 +41,10 @@ _TERM_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)
 def source_divergences(
     documents: DataFrame,
     *,
-    min_documents: int = 3,
-    top_terms: int = 200,
-    spill_cells: int = 500_000,
-    shard_cells: int = 100_000,
+    min_documents: int = MIN_DOCUMENTS,
+    top_terms: int = TOP_TERMS,
+    spill_cells: int = SPILL_CELLS,
+    shard_cells: int = SHARD_CELLS,
 ) -> DataFrame:
     """Rank, for each ``lang`` and ``source``, the other sources and its own most telling terms.
 
@@ -62,13 +67,41 @@ def source_divergences(
         spill_cells: the number of (term, source) counts from which a task spills its stripes.
         shard_cells: about how many such counts one task turns into divergences at a time.
     """
+    stripes = term_stripes(documents, spill_cells=spill_cells)
+    return stripe_divergences(
+        stripes, min_documents=min_documents, top_terms=top_terms, shard_cells=shard_cells
+    )
+
+
+def term_stripes(
+    documents: DataFrame, *earlier: DataFrame, spill_cells: int = SPILL_CELLS
+) -> DataFrame:
+    """For each ``lang`` and ``term``: the ``docs`` that hold it, and its ``counts`` by ``sources``.
+
+    Rare terms are included, and the empty term names all sources of its language. Store the stripes
+    and pass them as ``earlier`` with the next batch, and the result is that of both batches
+    although only the new texts are read. Odd rows count as in :func:`source_divergences`.
+    """
+    prepare(documents.sparkSession)
     rows = documents.select(valid_text("lang"), valid_text("source"), valid_text())
-    with Workspace(documents.sparkSession, "divergence") as workspace:
-        spilled = mapped(rows, partial(_fold, spill_cells=spill_cells), _STRIPES)
-        by_key = spilled.repartition("term", "lang").sortWithinPartitions("term", "lang")
+    folded = mapped(rows, partial(_fold, spill_cells=spill_cells), _STRIPES)
+    spilled = stacked(folded, *(stripes.select(folded.columns) for stripes in earlier))
+    by_key = spilled.repartition("term", "lang").sortWithinPartitions("term", "lang")
+    return mapped(by_key, _merge, _STRIPES)
+
+
+def stripe_divergences(
+    stripes: DataFrame,
+    *,
+    min_documents: int = MIN_DOCUMENTS,
+    top_terms: int = TOP_TERMS,
+    shard_cells: int = SHARD_CELLS,
+) -> DataFrame:
+    """The :func:`source_divergences` of the documents behind these :func:`term_stripes`."""
+    with Workspace(stripes.sparkSession, "divergence") as workspace:
         is_kept = (F.col("docs") >= min_documents) | (F.col("term") == _ROLL_CALL)
-        stripes = workspace.step(mapped(by_key, _merge, _STRIPES).where(is_kept))
-        shards = _with_totals(stripes, shard_cells, workspace).groupBy("lang", "shard")
+        kept = workspace.step(stripes.where(is_kept))
+        shards = _with_totals(kept, shard_cells, workspace).groupBy("lang", "shard")
 
         def emit(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _shares(key[0], pa.Table.from_batches(batches), top_terms)
