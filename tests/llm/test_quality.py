@@ -15,6 +15,7 @@ from volkeeper.llm.quality import (
     COUNTS,
     QualityModel,
     Thresholds,
+    calibration,
     drop_low_quality,
     fit_quality,
     platt_scaling,
@@ -105,6 +106,24 @@ def test_no_more_than_the_most_rows_are_learned_from(spark):
     assert 10 <= np.count_nonzero(few.weights) <= 20
 
 
+def test_the_bands_of_scores_equal_those_counted_by_hand(spark, model):
+    documents = frame(spark, made_up(range(1000, 1060)) + odd_documents(long_words=5000))
+    truth = {n: int(n % 2 == 0 or n % 7 == 0) for n in range(1000, 1050)} | {9001: 1, 9007: 1}
+    labels = labelled(spark, [*truth.items(), (1003, 1), (None, 1), (1051, None), (5, 0)])
+    rated = bag(rate_quality(documents, model).where("NOT base_failed"), "doc_id", "score")
+    pairs = [(min(score // 0.25, 3) / 4, truth[n]) for n, score in rated.elements() if n in truth]
+    expected = {}
+    for least in {band for band, _ in pairs}:
+        own = [good for band, good in pairs if band == least]
+        kept = [good for band, good in pairs if band >= least]
+        recall = sum(kept) / sum(good for _, good in pairs)
+        expected[least] = len(own), sum(own) / len(own), sum(kept) / len(kept), recall
+    bands = calibration(documents, labels, model, bands=4)
+    measures = ("documents", "good_share", "precision", "recall")
+    assert by_key(bands, "least_score", *measures) == expected and len(expected) > 1
+    assert calibration(frame(spark, []), labelled(spark, []), model).isEmpty()
+
+
 def test_calibration_recovers_the_true_odds():
     dice = np.random.default_rng(0)
     log_odds = dice.normal(0, 6, 20_000)

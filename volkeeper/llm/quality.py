@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from volkeeper.llm.corpus import valid_text
 from volkeeper.llm.runtime import Workspace, prepare
+from volkeeper.llm.sieve import Sieve
 from volkeeper.llm.text_signals import N_FEATURES, TextBlock
+from volkeeper.operators.keyed import lookup
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -117,6 +119,47 @@ def drop_low_quality(
     return judged.where("kept").select("row.*")
 
 
+def calibration(
+    documents: DataFrame,
+    labels: DataFrame,
+    model: QualityModel,
+    thresholds: Thresholds = Thresholds(),
+    *,
+    bands: int = 10,
+) -> DataFrame:
+    """Hold a model's scores against labels that it has not learned from, to choose its thresholds.
+
+    Scores are cut into ``bands`` of equal width; one on a border belongs to the upper. Each band
+    with a labelled row that passes the rules has its ``least_score``, its ``documents``, their
+    ``mean_score`` and the ``good_share`` of them, which a calibrated model brings close together.
+    ``precision`` and ``recall`` are those of keeping all such rows from ``least_score`` up; recall
+    is null if none is good. Labels are read as by :func:`fit_quality`, but all of them count, and
+    so does every repeat of a document's row.
+    """
+    judged = _usable(labels).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    with Workspace(documents.sparkSession, "calibration") as workspace:
+        judged = workspace.result(judged.withColumn("doc_id", F.col("doc_id").cast("bigint")))
+    texts = Sieve(judged, "doc_id").caught(documents.selectExpr("bigint(doc_id) AS doc_id", "text"))
+    passed = rate_quality(texts, model, thresholds).where("NOT base_failed")
+    band = f"least(floor(CAST(score AS DECIMAL(5, 4)) * {bands:d}), {bands - 1:d})"
+    from_here_up = "OVER (ORDER BY least_score DESC)"
+    return (
+        lookup(passed, judged, "doc_id", "inner")
+        .groupBy(F.expr(f"double({band}) / {bands:d} AS least_score"))
+        .agg(
+            F.expr("count(*) AS documents"),
+            F.expr("avg(score) AS mean_score"),
+            F.expr("sum(quality) AS good"),
+        )
+        .selectExpr(
+            "* EXCEPT (good)",
+            "good / documents AS good_share",
+            f"sum(good) {from_here_up} / sum(documents) {from_here_up} AS precision",
+            f"try_divide(sum(good) {from_here_up}, sum(good) OVER ()) AS recall",
+        )
+    )
+
+
 def platt_scaling(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """The slope and shift that make log-odds fit held-out labels best.
 
@@ -169,14 +212,17 @@ def _judged(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
     )
 
 
+def _usable(labels: DataFrame) -> DataFrame:
+    valid = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
+    return valid.select("doc_id", F.col("quality").cast("int"))
+
+
 def _examples(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``doc_id``, ``quality`` and ``text`` of the first ``max_rows`` labelled ids by hash.
 
     The labels are thinned out to about twice that before any is shuffled.
     """
-    usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select(
-        "doc_id", F.col("quality").cast("int"), (F.xxhash64("doc_id") / 2.0**64 + 0.5).alias("lot")
-    )
+    usable = _usable(labels).withColumn("lot", F.xxhash64("doc_id") / 2.0**64 + 0.5)
     n_ids = usable.select(F.approx_count_distinct("doc_id")).scalar()
     thinned = usable.where(F.col("lot") * n_ids <= 2 * max_rows + 50)
     once = thinned.groupBy("lot", "doc_id").agg(F.min("quality").alias("quality"))
