@@ -12,7 +12,7 @@ from tests.llm.corpora import table_rows
 from tests.support import as_if_huge, bag, by_key, configured, values
 from volkeeper.llm.count_min import CountMin
 from volkeeper.llm.jobs import shared_prefixes
-from volkeeper.llm.prefix_trie import prefix_trie, with_end_digests
+from volkeeper.llm.prefix_trie import drop_contained, node_turns, prefix_trie, with_end_digests
 from volkeeper.llm.runtime import prepare
 
 TURNS = pa.schema(
@@ -27,15 +27,20 @@ def turns_of(spark, rows):
     return spark.createDataFrame(table).repartition(3).withColumns(extra)
 
 
-def by_brute_force(rows, turnless=()):
-    chats, members = {conv_id: [] for conv_id in turnless}, defaultdict(list)
+def chats_of(rows, turnless=()):
+    """Each conversation's roles and texts in their order."""
+    chats = {conv_id: [] for conv_id in turnless}
     for conv_id, turn, role, text in rows:
         role, text = role or "", text or ""
         content = sha256(f"{len(role)}:{role}{text}".encode()).digest()
         if conv_id is not None:
             chats.setdefault(conv_id, []).append((turn is not None, turn or 0, content, role, text))
-    for conv_id, turns in sorted(chats.items()):
-        said = tuple(turn[3:] for turn in sorted(turns))
+    return {conv_id: tuple(turn[3:] for turn in sorted(turns)) for conv_id, turns in chats.items()}
+
+
+def by_brute_force(rows, turnless=()):
+    chats, members = chats_of(rows, turnless), defaultdict(list)
+    for conv_id, said in sorted(chats.items()):
         for depth in range(len(said) + 1):
             members[said[:depth]].append(conv_id)
     children, leaves, saved, nodes = Counter(), Counter(), Counter(), Counter()
@@ -83,6 +88,41 @@ def test_the_trie_equals_brute_force_with_any_sketch_and_slices(spark, sketch_by
     assert values(trie.ends, "member") == sorted({row[0] for row in rows} - {None} | {20, 21})
 
 
+@pytest.fixture(scope="module", params=[branching_chats, list])
+def built(request, spark):
+    """Rows, their table and its trie: of the branching chats, and of none."""
+    rows = request.param()
+    turns = turns_of(spark, rows)
+    return rows, turns, prefix_trie(turns)
+
+
+def test_every_conversation_is_read_back_from_turns_stored_once(built):
+    rows, turns, trie = built
+    stored = node_turns(trie, turns).toArrow().to_pylist()
+    nodes, chats = {(node["conv_id"], node["depth"]): node for node in stored}, chats_of(rows)
+
+    def said(conv_id, depth):
+        if depth == 0:
+            return ()
+        node = nodes[conv_id, depth]
+        return *said(node["parent_conv_id"], depth - 1), (node["role"], node["text"])
+
+    ends = by_key(trie.ends, "member", "conv_id", "depth")
+    assert {member: said(*end) for member, end in ends.items()} == chats
+    beginnings = {chat[: place + 1] for chat in chats.values() for place in range(len(chat))}
+    assert len(stored) == len(beginnings)
+
+
+def test_copies_and_beginnings_of_other_conversations_go(built):
+    rows, turns, trie = built
+    chats = chats_of(rows)
+    continued = {chat[:depth] for chat in chats.values() for depth in range(len(chat))}
+    firsts = {chats[c]: c for c in sorted(chats, reverse=True) if chats[c] not in continued}
+    kept = drop_contained(trie, turns)
+    assert kept.columns == turns.columns
+    assert bag(kept, *TURNS.names) == Counter(row for row in rows if row[0] in firsts.values())
+
+
 def test_a_small_trie_by_hand(spark):
     chats = {5: ["hello", "a"], 6: ["hello", "bb"], 7: ["hello", "bb"], 8: ["hello"], 9: ["bye"]}
     rows = [(c, n, "user", text) for c, texts in chats.items() for n, text in enumerate(texts)]

@@ -29,6 +29,7 @@ from volkeeper.operators.keyed import lookup, stacked
 from volkeeper.operators.ordered import Nearest, OrderedGroups, Running, Total
 
 _PREFIX = ["depth", "high", "low"]
+_TURN_ORDER = ("turn", "content", "line")
 # The owner of a node's parent, as the node's own owner sees it.
 _PARENT = "CASE WHEN depth = fork.depth + 1 THEN fork.owner WHEN depth > 0 THEN conv_id END"
 # Members are listed in runs of neighbouring ids: at most two to this power of them.
@@ -81,7 +82,8 @@ def prefix_trie(
     """
     spark = turns.sparkSession
     with Workspace(spark, "trie") as workspace:
-        prefixes = workspace.step(_prefixes(workspace.step(_digested(turns)), conversations))
+        digests = workspace.step(_with_digests(turns).drop("role", "text"))
+        prefixes = workspace.step(_prefixes(digests, conversations))
         sketch = spark.sparkContext.broadcast(CountMin.of(prefixes.select("low"), sketch_bytes))
 
         @F.arrow_udf("boolean")
@@ -138,6 +140,32 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
     )
 
 
+def node_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The ``turns`` of which a trie was built, with every shared beginning stored once.
+
+    Returns each node but the root: its ``conv_id``, ``depth``, ``parent_conv_id`` and ``n_convs``,
+    and the ``role`` and ``text`` of its last turn, null as empty. Going from one of the trie's
+    ``ends`` from parent to parent gives that conversation back, last turn first.
+    """
+    with Workspace(turns.sparkSession, "node-turns") as workspace:
+        rows = workspace.result(_with_digests(turns))
+    numbered = OrderedGroups(rows, "conv_id", *_TURN_ORDER).scan(rows, {"depth": Total("1")})
+    node = ["conv_id", "depth"]
+    found = trie.nodes.join(numbered, node)
+    return found.select(*node, "parent_conv_id", "n_convs", "role", "text")
+
+
+def drop_contained(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The ``turns`` of a trie, less the conversations that say nothing beyond another.
+
+    Those are the beginnings of longer ones, and of equal ones all but that with the smallest id.
+    The rows keep all their columns; one without ``conv_id`` goes.
+    """
+    leaves = trie.nodes.where("n_children = 0").select("conv_id")
+    rows = turns.select(F.col("conv_id").cast("bigint"), F.struct("*").alias("row"))
+    return lookup(rows, leaves, "conv_id", "semi").select("row.*")
+
+
 def _hashed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digests() -> Iterator[dict]:
         rows = (row for batch in batches for row in batch.to_pylist())
@@ -150,12 +178,12 @@ def _hashed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return in_batches(digests(), _END_DIGESTS, "ends_sha256")
 
 
-def _digested(turns: DataFrame) -> DataFrame:
-    """Each turn without its text. ``line`` lets even a flood of equal rows be cut into slices."""
+def _with_digests(turns: DataFrame) -> DataFrame:
+    """Each turn with its digest. ``line`` lets even a flood of equal rows be cut into slices."""
     rows = turns.select("conv_id", "turn", valid_text("role"), valid_text())
     return rows.where("conv_id IS NOT NULL").selectExpr(
         "bigint(conv_id) AS conv_id",
-        "turn",
+        "* EXCEPT (conv_id)",
         "unhex(sha2(concat(length(role), ':', role, text), 256)) AS content",
         "length(text) AS size",
         "monotonically_increasing_id() AS line",
@@ -175,7 +203,7 @@ def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
         "goes_on": Nearest("true", backward=True, inclusive=False),
     }
     hashes = {half: f"xxhash64('{half}', depth, content)" for half in ("high", "low")}
-    in_order = OrderedGroups(turns, "conv_id", "turn", "content", "line")
+    in_order = OrderedGroups(turns, "conv_id", *_TURN_ORDER)
     deeper = in_order.scan(turns, places, {half: _Parity(own) for half, own in hashes.items()})
     members = turns.selectExpr("conv_id", "false AS is_last")
     if conversations is not None:
