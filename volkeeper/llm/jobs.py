@@ -14,8 +14,8 @@ from volkeeper.llm.language import fit_languages, identify_languages
 from volkeeper.llm.licenses import scan_licenses
 from volkeeper.llm.line_templates import drop_recurring_lines
 from volkeeper.llm.mixing import Recipe, mix_plan
-from volkeeper.llm.prefix_trie import prefix_trie, with_end_digests
-from volkeeper.llm.quality import fit_quality, rate_quality
+from volkeeper.llm.prefix_trie import node_turns, prefix_trie, with_end_digests
+from volkeeper.llm.quality import calibration, fit_quality, rate_quality
 from volkeeper.llm.token_counts import count_by_section
 from volkeeper.llm.token_files import read_token_files, write_token_files
 from volkeeper.session import new_folder
@@ -114,6 +114,20 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_quality(documents, fit_quality(documents, read_labels(spark, data_dir)))
 
 
+def quality_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from three quarters of the labels, and hold the scores against the rest."""
+    documents, labels = read_documents(spark, data_dir), read_labels(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 0
+    model = fit_quality(documents, labels.where(~held_out))
+    return calibration(documents, labels.where(held_out), model)
+
+
 def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct beginnings of the conversations, and what storing each once would save."""
     return with_end_digests(prefix_trie(read_conversations(spark, data_dir)))
+
+
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the turns of all conversations as a tree, in which a shared beginning occurs once."""
+    turns = read_conversations(spark, data_dir)
+    return node_turns(prefix_trie(turns), turns)
