@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Otherwise Spark forgets stages of a long session before a test has added them up.
+            "spark.ui.retainedStages": "1000000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the zone. This one changes its clocks within the test data.
             "spark.sql.session.timeZone": "America/New_York",

@@ -5,7 +5,7 @@ import pytest
 from tests.llm.corpora import doc, frame, odd_documents
 from tests.support import bag, metered, plan_of, values
 from volkeeper.llm.corpus import row_id, without_rows
-from volkeeper.llm.sieve import MAX_WORDS, Sieve
+from volkeeper.operators.sieve import MAX_WORDS, Sieve
 from volkeeper.session import written
 
 

@@ -86,7 +86,10 @@ def as_if_huge(spark: SparkSession, slice_rows: int = 4):
 
 @contextmanager
 def metered(spark: SparkSession):
-    """After the block: its ``jobs``, and the rows ``read``, ``shuffled`` and ``written``."""
+    """After the block: its ``jobs``, and the rows ``read``, ``shuffled`` and ``written``.
+
+    The last two are also given as ``shuffled_bytes`` and ``written_bytes``.
+    """
     context, tag, used = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -102,6 +105,8 @@ def metered(spark: SparkSession):
         used["read"] += stage.inputRecords()
         used["shuffled"] += stage.shuffleWriteRecords()
         used["written"] += stage.outputRecords()
+        used["shuffled_bytes"] += stage.shuffleWriteBytes()
+        used["written_bytes"] += stage.outputBytes()
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volkeeper.llm.sieve import Sieve
+from volkeeper.operators.sieve import Sieve
 from volkeeper.sources.tables import file_name
 
 # A run of anything but ASCII white space.

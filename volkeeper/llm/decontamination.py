@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from volkeeper.functions.binding import let
 from volkeeper.llm.corpus import row_id, without_rows
 from volkeeper.llm.runtime import Workspace
-from volkeeper.llm.sieve import Sieve
 from volkeeper.operators.keyed import lookup
+from volkeeper.operators.sieve import Sieve
 
 WINDOW = 10
 SLOP = 2

@@ -27,9 +27,9 @@ from volkeeper.llm.corpus import keyed_rows, row_id
 from volkeeper.llm.runtime import Workspace, mapped
 from volkeeper.llm.set_skipping import largest_partners, smallest_partner
 from volkeeper.llm.shingles import Rarity, Shingles
-from volkeeper.llm.sieve import Sieve
 from volkeeper.llm.tiles import CHUNK_SHINGLES, TiledJoin
 from volkeeper.operators.keyed import lookup
+from volkeeper.operators.sieve import Sieve
 
 
 def jaccard_classes(

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from volkeeper.llm.corpus import valid_text
 from volkeeper.llm.runtime import Workspace, prepare
-from volkeeper.llm.sieve import Sieve
 from volkeeper.llm.text_signals import N_FEATURES, TextBlock
 from volkeeper.operators.keyed import lookup
+from volkeeper.operators.sieve import Sieve
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from volkeeper.operators.sieve import Sieve
+from volkeeper.session import written
+
 # The most keys that are collected to filter a scan. More would let few row groups be skipped.
 MAX_PROBED_KEYS = 1000
 
@@ -70,10 +73,13 @@ def among_few(wanted: DataFrame, key: str) -> Column | None:
 def probe(wanted: DataFrame, key: str) -> Narrowing:
     """:func:`restricted`, for any table, to stored rows that are often few, as those of a trigger.
 
-    Few keys become a filter of the scan and many are joined, with the same result.
+    Few keys become a filter of the scan. Many are joined to the rows that their sieve catches, with
+    the same result.
     """
-    few = among_few(wanted, key)
-    return lambda table: restricted(table, wanted, key) if few is None else table.where(few)
+    if (few := among_few(wanted, key)) is not None:
+        return lambda table: table.where(few)
+    sieve = Sieve(wanted, key)
+    return lambda table: restricted(sieve.caught(table), wanted, key)
 
 
 def probed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -81,6 +87,29 @@ def probed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return probe(wanted, key)(table)
 
 
+def screened(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The :func:`probed` rows and perhaps a few others, unshuffled, for an exact join to follow."""
+    few = among_few(wanted, key)
+    return Sieve(wanted, key).caught(table) if few is None else table.where(few)
+
+
+def without(rows: DataFrame, unwanted: DataFrame, key: str, n_unwanted: int) -> DataFrame:
+    """The rows whose key is not in the stored ``unwanted`` ones. Hardly any of them is shuffled."""
+    keys = unwanted.select(key)
+    if n_unwanted <= MAX_PROBED_KEYS:
+        return rows.join(keys, key, "anti")
+    sieve = Sieve(keys, key, n_keys=n_unwanted)
+    return stacked(sieve.caught(rows).join(keys, key, "anti"), sieve.passed(rows))
+
+
+def distinct_rows(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Stored rows without their copies. Of a row whose ``key`` is unique, only that is shuffled."""
+    if n_rows <= MAX_PROBED_KEYS:
+        return rows.distinct()
+    sieve = Sieve(written(rows.groupBy(key).count().where("count > 1").select(key)), key)
+    return stacked(sieve.caught(rows).distinct(), sieve.passed(rows))
+
+
 def first_per(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """The first row of each key in the given order. Each task ships one row per key."""
     return _extreme_per(rows, key, order, "min")

@@ -19,7 +19,9 @@ from volkeeper.operators import forest
 from volkeeper.operators.inventory import metadata_value, of_listed_projects, with_listed
 from volkeeper.operators.keyed import lookup, restricted, stacked
 from volkeeper.operators.ordered import Greatest, Nearest, OrderedGroups, Ordering, Total
+from volkeeper.operators.sieve import Sieve
 from volkeeper.schemas import IS_FULL
+from volkeeper.session import written
 from volkeeper.settings import Settings
 
 # Statuses in which the cloud deletes a backup without being forced to.
@@ -115,13 +117,17 @@ def expired_with_pinned(rows: DataFrame, history: DataFrame, remote: DataFrame)
     """Of the :func:`aged` rows of a history the expired ones, with ``held`` and ``pinned``.
 
     Unexpired rows take part only for volumes that have an expired one, and only with the columns
-    that their chains need.
+    that their chains need. The listing meets just the backup ids of the stored ``history``, and a
+    whole row is shuffled by its backup only if the cloud may lack that.
     """
     expired = rows.where("expired")
     young = rows.where("NOT expired").drop("project_id", "instance_id", "cutoff")
     concerned = stacked(expired, restricted(young, expired, "volume_id"))
-    in_cloud = concerned.join(remote.selectExpr("backup_id", "true AS held"), "backup_id", "left")
-    return with_pinned(in_cloud.fillna({"held": False}), history).where("expired")
+    lacking = written(history.select("backup_id").join(remote, "backup_id", "anti").distinct())
+    sieve, marks = Sieve(lacking, "backup_id"), lacking.selectExpr("*", "false AS held")
+    doubtful = lookup(sieve.caught(concerned), marks, "backup_id", nulls_match=True)
+    in_cloud = stacked(doubtful, sieve.passed(concerned)).fillna({"held": True})
+    return with_pinned(in_cloud, history).where("expired")
 
 
 def with_action(rows: DataFrame, projects: DataFrame) -> DataFrame:

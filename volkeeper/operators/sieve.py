@@ -1,7 +1,7 @@
-"""Keep texts out of a join that concerns few of them.
+"""Keep rows out of a join that concerns few of them.
 
-Deciding about documents takes narrow tables, but joining the decisions back would move every text.
-A sieve is a Bloom filter of the narrow table's keys, applied where the texts are scanned. Only the
+Joining a table that is too large to broadcast moves every row of the other side, matched or not.
+A sieve is a Bloom filter of the smaller table's keys, applied where the rows are scanned. Only the
 rows that it catches go on to the exact join. It is made and applied by DataFrame operations alone.
 """
 
@@ -23,10 +23,14 @@ class Sieve:
     """Divides rows into those that may have one of the stored ``keys`` and those that cannot.
 
     The keys may repeat, and the column ``key`` must have the same type in them and in the rows.
+    They are counted, unless the caller knows about how many there are and gives ``n_keys``.
     """
 
-    def __init__(self, keys: DataFrame, key: str, max_words: int = MAX_WORDS):
-        word = F.pmod(F.xxhash64(key), F.lit(min(keys.count() // _KEYS_PER_WORD + 1, max_words)))
+    def __init__(
+        self, keys: DataFrame, key: str, max_words: int = MAX_WORDS, n_keys: int | None = None
+    ):
+        n_keys = keys.count() if n_keys is None else n_keys
+        word = F.pmod(F.xxhash64(key), F.lit(min(n_keys // _KEYS_PER_WORD + 1, max_words)))
         bits = reduce(Column.bitwiseOR, (_bit(key, number) for number in range(_BITS_PER_KEY)))
         words = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
         self._words = F.broadcast(words)

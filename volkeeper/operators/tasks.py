@@ -17,7 +17,7 @@ from volkeeper.functions.text import fill
 from volkeeper.functions.times import instant, sql_instant, unix_seconds
 from volkeeper.operators import calls as call_log
 from volkeeper.operators.inventory import with_listed
-from volkeeper.operators.keyed import first_per, lookup, stacked
+from volkeeper.operators.keyed import first_per, lookup, screened, stacked
 from volkeeper.operators.numbering import with_new_ids
 from volkeeper.schemas import (
     CLAIMED,
@@ -127,12 +127,12 @@ def start(tasks: DataFrame, replies: DataFrame) -> DataFrame:
 def with_remote_status(tasks: DataFrame, remote: DataFrame) -> DataFrame:
     """Add the ``remote_status`` of each running task's backup, null if the cloud lacks it.
 
-    The listing meets the stored ``tasks`` in an inner join on the plain key, which Spark knows how
-    to shrink. It broadcasts few tasks. Of more it builds a Bloom filter for the listing's scan, so
-    that little besides their backups is shuffled. A backup that many tasks name is split as usual.
+    The listing is screened by the stored ``tasks`` where it is scanned, so that little besides
+    their backups is shuffled at any size. A backup that many tasks name is split as usual.
     """
     running = tasks.where(f"backup_status = {RUNNING}").select("id", "backup_id")
-    listed = running.join(remote, "backup_id").selectExpr("id", "status AS remote_status")
+    theirs = screened(remote, running, "backup_id")
+    listed = running.join(theirs, "backup_id").selectExpr("id", "status AS remote_status")
     return tasks.join(listed, "id", "left")
 
 

@@ -407,7 +407,7 @@ def _refusals(tables: Tables) -> DataFrame:
 
 
 def _history_rows(done: DataFrame, change: Change, settings: Settings, now: datetime) -> DataFrame:
-    recorded = History(change.store, change.base).matching(done, "backup_id")
+    recorded = History(change.store, change.base).matching(done, "backup_id", often_few=True)
     return tasks.history_rows(done, recorded, change.used_ids(HISTORY), settings, now)
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from volkeeper.functions.durations import UNITS
 from volkeeper.functions.times import as_utc, sql_instant
 from volkeeper.operators import expiries, forecast, pacing, retention
-from volkeeper.operators.keyed import restricted, stacked
+from volkeeper.operators.keyed import stacked
 from volkeeper.operators.pacing import TO_REQUEST
+from volkeeper.operators.sieve import Sieve
 from volkeeper.schemas import BUSY_PROJECTS, CLOUD_DELETES, HISTORY, PACED_DELETES
 from volkeeper.session import written
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
@@ -85,7 +86,7 @@ def _expire_by_index(tables: Tables, change: Change, settings: Settings, now: da
     index = ExpiryIndex(change, spans, settings, now)
     due = index.due_backups()
     rows = retention.aged(due, spans.drop("span"), default)
-    held = restricted(tables.remote, due, "backup_id")
+    held = Sieve(due, "backup_id").caught(tables.remote)
     actions = retention.with_action(retention.expired_with_pinned(rows, due, held), tables.projects)
     index.refile(_carry_out(actions, tables, change, settings, now))
 
@@ -201,7 +202,7 @@ def _expired_actions(tables: Tables, cutoffs: DataFrame, default: datetime) -> D
     if history.layout:
         chains = history.per_volume(partial(retention.expiring_chains, default=default), cutoffs)
         rows = stored = written(chains)
-        remote = restricted(remote, stored, "backup_id")
+        remote = Sieve(stored, "backup_id").caught(remote)
     else:
         rows, stored = retention.aged(history.rows, cutoffs, default), history.rows
     narrow = rows.drop("backup_completed", "updated_at")

@@ -12,17 +12,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from volkeeper.schemas import COLUMNS, ddl
+from volkeeper.sources.observed import COMPRESSION
 from volkeeper.sources.store import Change, Store
 from volkeeper.sources.tables import empty_table
 
 
-def add_by_day(change: Change, name: str, rows: DataFrame) -> None:
-    """Write ``rows`` now, to be filed under their ``day`` when ``change`` is committed."""
+def add_by_day(change: Change, name: str, rows: DataFrame) -> str:
+    """Write ``rows`` now, to be filed under their ``day`` when ``change`` is committed.
+
+    Returns the folder of the store from which they can be read until then.
+    """
     folder, draft = change.store.folder, f"drafts/{uuid.uuid4().hex}"
-    rows.select(*COLUMNS[name]).write.parquet(folder.path(draft), partitionBy="day")
+    writer = rows.select(*COLUMNS[name]).write
+    writer.parquet(folder.path(draft), partitionBy="day", compression=COMPRESSION)
     for part in folder.names(f"{draft}/day=*"):
         day = part.removeprefix(draft)
         change.version.filings[part] = f"days/{name}{day}/version={change.version.number}"
+    return draft
 
 
 def read_days(store: Store, name: str, wanted: Callable[[str], bool] = bool) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from volkeeper.functions.times import as_utc
 from volkeeper.operators import expiries, retention
-from volkeeper.operators.keyed import lookup, restricted, stacked
+from volkeeper.operators.keyed import lookup, restricted, stacked, without
 from volkeeper.schemas import EXPIRY_INDEX, HISTORY, PENDING_EXPIRIES
 from volkeeper.settings import Settings
 from volkeeper.sources.daily import add_by_day, read_days
@@ -57,7 +57,7 @@ class ExpiryIndex:
     def refile(self, removed: DataFrame) -> None:
         """File the due volumes by what is left of them after ``removed``, and all new entries."""
         change, young = self._change, self._rows_of_due_volumes.where("created_at > chains_end")
-        left = change.read("due_backups").join(removed.select("id"), "id", "anti")
+        left = without(change.read("due_backups"), removed, "id", removed.count())
         watched, due = change.read("watched_expiries"), change.read("due_volumes")
         not_due = lookup(watched, due, "volume_id", "anti")
         entries = stacked(not_due, expiries.entries_of(left, young))

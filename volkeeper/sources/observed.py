@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 _ID_COLUMNS = ("id", "request_id", "event_id")
 # Observed values travel as an event, which an overloaded Spark driver may drop.
 PATIENCE_SECONDS = 20
+# Stored rows are mostly random ids written out as text, which Snappy leaves at their full size.
+COMPRESSION = "zstd"
 
 
 class Figures(NamedTuple):
@@ -38,7 +40,7 @@ def write_observed(
     number, observation = id_column(dict(rows.dtypes)), Observation()
     measures = ["count(1)", *(f"{end}({number})" for end in ("min", "max") if number)]
     watched = rows.observe(observation, *map(F.expr, measures))
-    watched.write.options(**options or {}).parquet(path, partitionBy=by)
+    watched.write.options(**options or {}).parquet(path, partitionBy=by, compression=COMPRESSION)
     if _arrives(observation):
         return Figures(*observation.get.values())
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)

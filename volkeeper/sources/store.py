@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volkeeper.functions.times import as_utc
-from volkeeper.operators.keyed import Narrowing, last_per
+from volkeeper.operators.keyed import Narrowing, last_per, without
 from volkeeper.schemas import COLUMNS, PROBED_KEYS, SERVICE_TABLES, ddl
 from volkeeper.session import new_folder, run_together
 from volkeeper.sources.files import Folder
@@ -168,7 +168,7 @@ class Store:
             newest = last_per(patches, table.key, _PATCH_NUMBER).drop(_PATCH_NUMBER)
             rows = rows.join(patches.select(table.key), table.key, "anti").unionByName(newest)
         if table.removals:
-            rows = rows.join(self.read_folders(table.removals, _ID), "id", "anti")
+            rows = without(rows, self.read_folders(table.removals, _ID), "id", table.removed)
         return rows.select(*table.columns)
 
     def highest_id(self, table: StoredTable) -> int:

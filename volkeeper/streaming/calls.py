@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volkeeper.operators import replies
-from volkeeper.operators.keyed import probe, probed, stacked
-from volkeeper.schemas import CALL_ARCHIVE, CALLS, LATEST_CALLS
+from volkeeper.operators.keyed import distinct_rows, probe, probed, stacked
+from volkeeper.schemas import CALL_ARCHIVE, CALLS, COLUMNS, LATEST_CALLS
 from volkeeper.sources.daily import add_by_day, read_days
 from volkeeper.sources.store import Change
 from volkeeper.streaming.runner import ONCE, Batch, StoreStream, Trigger
@@ -33,8 +33,8 @@ def stream_call_ingest(
 
 
 def _take_in(batch: Batch, change: Change) -> None:
-    new = change.record("new_calls", _unfiled(batch, change))
-    add_by_day(change, CALL_ARCHIVE, new)
+    draft = add_by_day(change, CALL_ARCHIVE, _unfiled(batch, change))
+    new = change.store.read_folders([draft], COLUMNS[CALL_ARCHIVE])
     change.advance(_HIGHEST_EVENT_ID, batch.figures.highest_id)
     summaries = replies.as_summaries(new)
     if stored := change.base.tables.get(LATEST_CALLS):
@@ -44,7 +44,8 @@ def _take_in(batch: Batch, change: Change) -> None:
 
 def _unfiled(batch: Batch, change: Change) -> DataFrame:
     """The distinct calls that the archive lacks. Ids above all that it has are not looked up."""
-    calls, highest = batch.rows.distinct(), change.base.progress.get(_HIGHEST_EVENT_ID)
+    calls = distinct_rows(batch.rows, "event_id", batch.figures.rows)
+    highest = change.base.progress.get(_HIGHEST_EVENT_ID)
     if highest is None or batch.figures.lowest_id > highest.step:
         return calls
     suspects = batch.rows.where(F.col("event_id") <= highest.step)
