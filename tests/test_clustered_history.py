@@ -189,3 +189,34 @@ def test_new_rows_and_retentions_travel_to_the_buckets(spark, busy, name):
         rows = JOBS[name](spark, busy).toArrow()
     assert len(rows) == VOLUMES * BACKUPS_EACH
     assert used["shuffled"] < len(rows) / 5
+
+
+def test_clustering_shuffles_each_row_once_per_key(spark, fleet):
+    size = 20_000
+    data = fleet(backup_data=[recorded(n, volume_id=f"v{n // 2}") for n in range(size)])
+    with metered(spark) as used:
+        history.cluster(Store(spark, seed_dir=data).begin("cluster"))
+    assert 2 * size <= used["shuffled"] < 2.1 * size
+
+
+@pytest.mark.parametrize("width", [10, 100])
+def test_no_bucket_outgrows_its_room_however_wide_the_rows_are(spark, fleet, out, width):
+    room, names = 50_000, [f"{n:0{width}d}" for n in range(4000)]
+    rows = [recorded(n, backup_id=name, volume_id=name) for n, name in enumerate(names)]
+    with mock.patch.object(history, "BUCKET_BYTES", room):
+        found = history_lookup(spark, fleet(backup_data=rows), out, names[:1], names[-1:])
+    assert by_key(found, "kind", "id") == {"volume": 0, "backup": len(rows) - 1}
+    files = spark.read.parquet(f"{out}/tables/{HISTORY}/*/*/buckets")
+    counts = values(files.groupBy("_metadata.file_path").count(), "count")
+    assert sum(counts) == 2 * len(rows)
+    assert max(counts) * (8 * len(files.columns) + 2 * width) < 1.3 * room
+
+
+@pytest.mark.parametrize("partitions", [5, 24])
+def test_many_keys_travel_to_the_buckets_whatever_the_partitions(spark, large, partitions):
+    asked = spark.range(100, 1200).selectExpr("'b' || id AS backup_id")
+    with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+        with as_if_huge(spark, 2000), metered(spark) as used:
+            found = history_lookup(spark, large, large, backup_ids=asked)
+            assert values(found, "id") == list(range(100, 1200))
+    assert used["shuffled"] < ROWS / 5

@@ -27,16 +27,19 @@ from volkeeper.operators.keyed import among_few, lookup, probe, restricted, stac
 from volkeeper.operators.ordered import OrderedGroups, Ordering, SmallGroups, rows_per_slice
 from volkeeper.schemas import HISTORY, ddl
 from volkeeper.session import run_together, written
-from volkeeper.sources.observed import write_observed
+from volkeeper.sources.observed import COMPRESSION, write_observed
 from volkeeper.sources.store import REMOVAL_KEYS, Change, Store, StoredTable, Version
 
 KEYS = ("volume_id", "backup_id")
-# A bucket gets about this many rows. Spark allows no more buckets than the upper bound.
-BUCKET_ROWS = 2_000_000
+# One task sorts a bucket whenever it is written or joined, so its rows must fit that task's memory.
+# They take about this many bytes there. Spark allows no more buckets than the upper bound.
+BUCKET_BYTES = 64 << 20
 _FEWEST_BUCKETS, _MOST_BUCKETS = 8, 100_000
 # Clustering is worth repeating once the changed rows are both this many and this share of the rest.
 STALE_ROWS = 500_000
 STALE_SHARE = 1 / 16
+# Large keys are sought in bins that hold, on average, this many times fewer rows than one of them.
+_BIN_MARGIN = 4
 
 _FIRST_PART = "/volume_id/*"
 _LAYOUT = "layout.json"
@@ -61,15 +64,16 @@ class Layout:
 def cluster(change: Change, buckets: int | None = None) -> None:
     """Let ``change`` hold the same history, clustered. By default its size decides the buckets."""
     store, rows = change.store, change.read(HISTORY)
-    n_rows = rows.count()
-    buckets = buckets or min(max(n_rows // BUCKET_ROWS, _FEWEST_BUCKETS), _MOST_BUCKETS)
+    n_rows, n_bytes = _size(rows)
+    buckets = buckets or min(max(n_bytes // BUCKET_BYTES + 1, _FEWEST_BUCKETS), _MOST_BUCKETS)
     layout = Layout(f"tables/{HISTORY}/{uuid.uuid4().hex}", n_rows, buckets, [])
 
     def write(key: str) -> None:
         folder = store.folder.path(f"{layout.folder}/{key}")
         small, large = _by_size(rows, key, n_rows)
         writer = small.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, "id")
-        writer.saveAsTable(layout.table_name(key), "parquet", path=f"{folder}/buckets")
+        options = {"path": f"{folder}/buckets", "compression": COMPRESSION}
+        writer.saveAsTable(layout.table_name(key), "parquet", **options)
         if write_observed(large.orderBy(key, "id"), f"{folder}/slices").rows:
             layout.sliced.append(key)
 
@@ -118,7 +122,9 @@ class History:
             return narrow(self.rows)
         if (few := among_few(wanted, key)) is not None:
             return stacked(self._loose(key).where(few), self._buckets(key, few))
-        found = self._buckets(key).join(wanted.select(key).distinct(), key, "semi")
+        # Were the keys in more partitions than there are buckets, Spark would move the buckets.
+        keys = wanted.select(key).distinct().repartition(self.layout.buckets, key)
+        found = self._buckets(key).join(keys, key, "semi")
         return stacked(restricted(self._loose(key), wanted, key), found)
 
     def of_volumes(self, volumes: DataFrame) -> DataFrame:
@@ -198,12 +204,23 @@ def _pairs(*parts: DataFrame) -> DataFrame:
     return stacked(*parts).select("volume_id", "instance_id")
 
 
+def _size(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and about how many bytes they take in memory."""
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")
+    width = " + ".join([f"{8 * len(rows.columns)}L", *texts])
+    return tuple(rows.selectExpr("count(*)", f"coalesce(sum({width}), 0)").first())
+
+
 def _by_size(rows: DataFrame, key: str, n_rows: int) -> list[DataFrame]:
     """The rows of the small keys, and those of null and of keys with over half a slice of rows.
 
-    Slices grow with the table, which bounds the number of such keys.
+    Slices grow with the table, which bounds the number of such keys. Rows are first counted by a
+    hash of their key, and keys are counted only in the bins that are full enough to hold one.
     """
     most = rows_per_slice(rows.sparkSession, n_rows) // 2
-    large = written(rows.groupBy(key).count().where(f"{key} IS NULL OR count > {most}").select(key))
-    keys = F.broadcast(large)
+    bins = _BIN_MARGIN * n_rows // max(most, 1) + 1
+    binned = rows.selectExpr(key, f"IF({key} IS NULL, -1, pmod(xxhash64({key}), {bins})) AS bin")
+    full = binned.groupBy("bin").count().where(f"bin < 0 OR count > {most}")
+    sizes = binned.join(F.broadcast(full), "bin", "semi").groupBy(key).count()
+    keys = F.broadcast(written(sizes.where(f"{key} IS NULL OR count > {most}").select(key)))
     return [lookup(rows, keys, key, how, nulls_match=True) for how in ("anti", "semi")]
