@@ -6,12 +6,12 @@ from unittest import mock
 import pyarrow as pa
 
 from tests.fleets import NOW, add_file, ago, call, request
-from tests.support import bag, by_key, values
+from tests.support import bag, by_key, configured, values
 from volkeeper.plans.upkeep import trigger_journal
 from volkeeper.schemas import CALLS, DELETE_REQUESTS, QUEUE, STORE_REQUESTS, TIMEOUT_NOTICES
 from volkeeper.sources.store import Store
 from volkeeper.streaming import copies
-from volkeeper.streaming.deadlines import first_calls
+from volkeeper.streaming.deadlines import first_calls, paired_calls
 from volkeeper.streaming.requests import stream_dedup, stream_delete_permission
 from volkeeper.streaming.runner import Trigger
 from volkeeper.streaming.timeouts import stream_timeouts
@@ -70,6 +70,45 @@ def test_a_flood_of_calls_is_thinned_before_the_shuffle():
     assert sorted(thinned["event_id"].to_pylist()) == [1, 2]
 
 
+def test_backups_that_close_in_time_pass_the_timers_by(spark, fleet, out):
+    size = 1000
+    opened = [call(n, "create", ago(minutes=20), backup_id=f"b{n}") for n in range(size)]
+    closed = [
+        call(size + n, "status", ago(minutes=18 if n else 15), backup_id=f"b{n}", status="error")
+        for n in range(size)
+    ]
+    nameless = call(2 * size, "create", ago(hours=1), backup_id=None)
+    data = fleet()
+    add_file(data, CALLS, [*opened, *opened[:9], nameless])
+    add_file(data, CALLS, closed)
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        timeouts = stream_timeouts(spark, data, out)
+    assert by_key(timeouts, "backup_id", "closed_late_at") == {"b0": ago(minutes=15)}
+    store = Store(spark, out)
+    signals = store.read("batch", store.version(0))
+    assert signals.count() == size
+    assert 0 < signals.where("clock IS NOT NULL").count() < size / 20
+
+
+def test_pairs_keep_lone_calls_and_unknown_details():
+    columns = {
+        "backup_id": ["both", "both", "both", "opened", "closed", ""],
+        "opens": [False, True, True, True, False, True],
+        "moment": [9, 2, 2, 3, 4, 5],
+        "event_id": [1, 3, 2, 4, 5, 6],
+        "task_id": [7, 8, None, 9, 9, 9],
+        "volume_id": ["v", "v", None, "v", "v", "v"],
+        "deadline": [19, 12, 12, 13, 14, 15],
+    }
+    pairs = pa.Table.from_batches(paired_calls(iter([pa.record_batch(columns)])))
+    assert by_key(pairs, "backup_id", "started_at", "task_id", "deadline", "closed_at") == {
+        "both": (2, None, 12, 9),
+        "opened": (3, 9, 13, None),
+        "closed": (None, None, None, 4),
+        "": (5, 9, 15, None),
+    }
+
+
 def test_requests_are_forgotten_and_a_much_later_copy_counts_once(spark, fleet, out):
     def asked(number):
         payload = {"volume_id": f"v{number % 2}", "backup_status": 0}

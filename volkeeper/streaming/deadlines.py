stream_timeouts: keep backups that close in time away from the timers

Symptom: Working off a backlog of calls spent most of its CPU in Python, although few backups ever need a timer.
Evidence: The timer stage took 82 of 97 task seconds. It was called once per backup, for 291,421 calls, and each backup costs a round trip to the state server and an Arrow batch of its own.
Fix: Creates and closing calls are paired in bulk, one bounded batch at a time. Backups that closed in time go straight to the store; the others reach the timers as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2046 -> 831 s, shuffle 0.42 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 72 -> 75 MB; at 6 GB of input CPU 6076 -> 1900 s, shuffle 2.52 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.40 GB, longest task 44 -> 13 s, peak JVM execution memory of a task 173 -> 201 MB; with hot keys, at 1 GB of input CPU 1449 -> 866 s, shuffle 0.42 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 72 -> 75 MB.

@@ -10,6 +10,7 @@ import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import (
@@ -22,7 +23,10 @@ from pyspark.sql.streaming.stateful_processor import (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _START = "started_at bigint, event_id bigint, task_id bigint, volume_id string, deadline bigint"
-SIGNALS = f"backup_id string, {_START}, closed_at bigint, clock bigint"
+_START_DETAILS = ("event_id", "task_id", "volume_id", "deadline")
+_RUN = f"backup_id string, {_START}, closed_at bigint"
+PAIRS = f"{_RUN}, place bigint"
+SIGNALS = f"{_RUN}, clock bigint"
 _NO_START = (None,) * 5
 
 
@@ -38,6 +42,19 @@ def first_calls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield calls.take(firsts["place_min"].combine_chunks())
 
 
+def paired_calls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The :func:`first_calls` of each batch as ``PAIRS``: a row per backup, numbered from 0."""
+    for firsts in first_calls(batches):
+        calls, opens = pa.table(firsts), pc.field("opens")
+        starts = calls.filter(opens).select(["backup_id", "moment", *_START_DETAILS])
+        starts = starts.rename_columns(["backup_id", "started_at", *_START_DETAILS])
+        ends = calls.filter(~opens).select(["backup_id", "moment"])
+        ends = ends.rename_columns(["backup_id", "closed_at"])
+        pairs = starts.join(ends, "backup_id", join_type="full outer", use_threads=False)
+        places = pa.array(range(len(pairs)), pa.int64())
+        yield from pairs.append_column("place", places).to_batches()
+
+
 class Deadlines(StatefulProcessor):
     """Signals a backup whenever it opens or closes, and when its deadline passes while it is open.
 
@@ -53,13 +70,13 @@ class Deadlines(StatefulProcessor):
         self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
     ) -> Iterator[Row]:
         start = closed_at = None
-        for call in rows:
-            if not call.opens:
-                closed_at = call.moment if closed_at is None else min(closed_at, call.moment)
-            elif start is None or (call.moment, call.event_id) < start[:2]:
-                start = call.moment, call.event_id, call.task_id, call.volume_id, call.deadline
+        for pair in rows:
+            if pair.closed_at is not None and (closed_at is None or pair.closed_at < closed_at):
+                closed_at = pair.closed_at
+            opened = pair.started_at, pair.event_id, pair.task_id, pair.volume_id, pair.deadline
+            if pair.started_at is not None and (start is None or opened[:2] < start[:2]):
+                start = opened
         clock = timerValues.getCurrentWatermarkInMs() * 1000
-        # Most backups of a backlog open and close in one batch, and never touch the state.
         if not (start and _is_in_time(start, closed_at)):
             self._await(start, closed_at, clock)
         yield _signal(key, start or _NO_START, closed_at, clock)

@@ -25,11 +25,13 @@ from volkeeper.operators.keyed import probe, stacked
 from volkeeper.schemas import CALLS, TIMEOUT_NOTICES, TIMEOUTS
 from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.store import Change, Store
-from volkeeper.streaming.deadlines import SIGNALS, Deadlines, first_calls
+from volkeeper.streaming.deadlines import PAIRS, SIGNALS, Deadlines, first_calls, paired_calls
 from volkeeper.streaming.runner import ONCE, Batch, StoreStream, Trigger
 
 _TICKS = "streams/timeout_ticks"
 _END_OF_TIME = "TIMESTAMP '9999-12-31 23:59:59Z'"
+# Calls are paired in lanes of backups, since Python pays for every group that it is handed.
+_LANES_PER_PARTITION = 16
 
 
 def stream_timeouts(
@@ -51,11 +53,9 @@ def stream_timeouts(
     stream = StoreStream(spark, data_dir, out_dir, "stream_timeouts", trigger)
     read_clock = clock if trigger.period else lambda: now
     log = stream.log(CALLS)
-    calls = _deciding_calls(log, settings.cycle_timeout).withColumn("clock", F.expr(_END_OF_TIME))
+    calls = _deciding_calls(log, settings.cycle_timeout)
     signals = (
-        stacked(_watermark(stream.store, log, read_clock()), calls)
-        .groupBy("backup_id")
-        .transformWithState(Deadlines(), SIGNALS, "Update", "EventTime")
+        _signals(calls, _watermark(stream.store, log, read_clock()))
         .withColumns({name: _time(name) for name in ("started_at", "deadline", "clock")})
         .withColumn("closed_late_at", _time("closed_at"))
     )
@@ -93,6 +93,24 @@ def _deciding_calls(log: DataFrame, timeout: Duration) -> DataFrame:
     return calls.mapInArrow(first_calls, calls.schema)
 
 
+def _signals(calls: DataFrame, watermark: DataFrame) -> DataFrame:
+    """What a trigger learns of each backup. One that opens and closes in time needs no timer.
+
+    The first backup of a lane goes to the timers regardless, since only they can tell the clock.
+    """
+    lanes = _LANES_PER_PARTITION * int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laned = calls.withColumn("lane", F.expr(f"pmod(xxhash64(backup_id), {lanes})"))
+    pairs = laned.groupBy("lane").applyInArrow(paired_calls, PAIRS)
+    is_settled = F.expr("(closed_at < deadline) IS TRUE AND place > 0")
+    awaited = pairs.where(~is_settled).drop("place").withColumn("clock", F.expr(_END_OF_TIME))
+    timed = (
+        stacked(watermark, awaited)
+        .groupBy("backup_id")
+        .transformWithState(Deadlines(), SIGNALS, "Update", "EventTime")
+    )
+    return stacked(timed, pairs.where(is_settled).drop("place"))
+
+
 def _watermark(store: Store, log: DataFrame, now: datetime) -> DataFrame:
     """A stream without rows whose watermark follows the ticks, and the log as far as ``now``."""
     store.folder.make(_TICKS)
