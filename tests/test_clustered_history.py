@@ -75,6 +75,7 @@ def test_a_new_catalog_answers_from_a_small_part_and_sees_the_changes(spark, lar
         spark.sql(f"DROP TABLE IF EXISTS {layout.table_name(key)}")
     with metered(spark) as used:
         found = history_lookup(spark, large, large, ["v1", "v1", "V1"], ["b7", "b31", f"b{ROWS}"])
+        found = found.toArrow()
     assert bag(found, "lookup_key", "position", "id") == Counter(
         [("v1", 1, ROWS), ("v1", 2, 59), ("v1", 3, 58), ("V1", 0, None)]
         + [("b7", 1, 7), ("b31", 0, None), (f"b{ROWS}", 1, ROWS)]
@@ -220,3 +221,36 @@ def test_many_keys_travel_to_the_buckets_whatever_the_partitions(spark, large, p
             found = history_lookup(spark, large, large, backup_ids=asked)
             assert values(found, "id") == list(range(100, 1200))
     assert used["shuffled"] < ROWS / 5
+
+
+def test_a_first_lookup_reads_the_history_only_a_few_times(spark, fleet, out):
+    size = 20_000
+    rows = [recorded(n, volume_id=f"v{n // 100}" if n else None) for n in range(size)]
+    data, volumes = fleet(backup_data=rows), [f"v{n}" for n in range(200)]
+    with as_if_huge(spark, 2000), metered(spark) as used:
+        found = history_lookup(spark, data, out, volumes, ["b0"]).toArrow()
+    assert len(found) == size
+    assert used["read"] < 7 * size
+    assert Store(spark, out).latest().table(HISTORY).highest_id == size - 1
+
+
+@pytest.mark.parametrize("slice_rows", [2, 2000])
+def test_lookups_number_copies_and_odd_keys(spark, fleet, out, slice_rows):
+    hot = [recorded(n, volume_id="hot") for n in range(40)]
+    odd = [recorded(50, volume_id=None), *[recorded(51, volume_id="")] * 2]
+    nameless = recorded(52, volume_id="lone") | {"id": None}
+    data, volumes = fleet(backup_data=[*hot, *odd, nameless]), ["hot", "", None, "lone", "none"]
+    with as_if_huge(spark, slice_rows):
+        found = history_lookup(spark, data, out, volumes, ["b50", "b50"]).toArrow()
+    assert bag(found, "lookup_key", "position", "id", "volume_id") == Counter(
+        [("hot", 40 - n, n, "hot") for n in range(40)]
+        + [("", 1, 51, ""), ("", 2, 51, ""), ("lone", 1, None, "lone")]
+        + [("none", 0, None, None), ("b50", 1, 50, None)]
+    )
+
+
+def test_a_hot_volume_is_still_numbered_in_slices(spark, large):
+    with as_if_huge(spark, 2000):
+        found = history_lookup(spark, large, large, ["hot"])
+        assert "_slice" in plan_of(found)
+        assert values(found, "position") == list(range(1, ROWS // 3 - 9 + 1))

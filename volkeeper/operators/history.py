@@ -248,13 +248,20 @@ def daily_totals(history: DataFrame, remote: DataFrame) -> DataFrame:
     )
 
 
-def numbered_matches(matches: DataFrame, asked: DataFrame, key: str) -> DataFrame:
-    """Each ``asked`` key with its stored ``matches``, numbered from the last recorded.
+def numbered_matches(
+    matches: DataFrame, asked: DataFrame, key: str, overflow: DataFrame
+) -> DataFrame:
+    """Each ``asked`` key with its ``matches``, numbered from the last recorded.
 
-    A key without any has one row, at ``position`` 0.
+    A key without any has one row, at ``position`` 0: every key is numbered behind its own matches,
+    and kept if none came before it. Large keys are sought in the stored rows ``overflow``.
     """
-    numbered = OrderedGroups(matches, key, "id").scan(
-        matches.withColumn("lookup_key", F.col(key)), {"position": Total("1", backward=True)}
+    is_match = {"is_match": F.lit(True)}
+    groups = OrderedGroups(overflow.withColumns(is_match), key, "is_match", "id")
+    rows = stacked(matches.withColumns(is_match), asked.withColumn("is_match", F.lit(False)))
+    numbered = groups.scan(rows, {"position": Total("int(is_match)", backward=True)}, joined=True)
+    return (
+        numbered.where("is_match OR position = 0")
+        .selectExpr(f"{key} AS lookup_key", "position", *matches.columns)
+        .withColumn(key, F.expr(f"IF(position > 0, {key}, NULL)"))
     )
-    unmatched = asked.join(matches.select(key).distinct(), key, "anti")
-    return stacked(unmatched.selectExpr(f"{key} AS lookup_key", "0L AS position"), numbered)

@@ -197,7 +197,7 @@ def history_lookup(
             ids = spark.createDataFrame(pa.table([pa.array(list(ids or ()), pa.string())], ["id"]))
         key = f"{kind}_id"
         asked = written(ids.toDF(key).dropna().distinct())
-        found = numbered_matches(written(keyed.matching(asked, key)), asked, key)
+        found = numbered_matches(keyed.matching(asked, key), asked, key, keyed.overflow(asked, key))
         answers.append(found.selectExpr(f"'{kind}' AS kind", "* EXCEPT (updated_at)"))
     return stacked(*answers)
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volkeeper.operators import colocated
-from volkeeper.operators.keyed import among_few, lookup, probe, restricted, stacked
+from volkeeper.operators.keyed import MAX_PROBED_KEYS, among_few, lookup, probe, restricted, stacked
 from volkeeper.operators.ordered import OrderedGroups, Ordering, SmallGroups, rows_per_slice
 from volkeeper.schemas import HISTORY, ddl
 from volkeeper.session import run_together, written
@@ -64,17 +64,20 @@ class Layout:
 def cluster(change: Change, buckets: int | None = None) -> None:
     """Let ``change`` hold the same history, clustered. By default its size decides the buckets."""
     store, rows = change.store, change.read(HISTORY)
-    n_rows, n_bytes = _size(rows)
+    n_rows, n_bytes, highest_id = _size(rows)
+    change.note_highest_id(HISTORY, highest_id)
+    large_keys = _large_keys(rows, n_rows)
     buckets = buckets or min(max(n_bytes // BUCKET_BYTES + 1, _FEWEST_BUCKETS), _MOST_BUCKETS)
     layout = Layout(f"tables/{HISTORY}/{uuid.uuid4().hex}", n_rows, buckets, [])
 
     def write(key: str) -> None:
         folder = store.folder.path(f"{layout.folder}/{key}")
-        small, large = _by_size(rows, key, n_rows)
+        small, large = _by_size(rows, key, large_keys)
         writer = small.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, "id")
         options = {"path": f"{folder}/buckets", "compression": COMPRESSION}
         writer.saveAsTable(layout.table_name(key), "parquet", **options)
-        if write_observed(large.orderBy(key, "id"), f"{folder}/slices").rows:
+        # Sorting reads its input twice, so the large keys' rows are set aside first.
+        if write_observed(written(large).orderBy(key, "id"), f"{folder}/slices").rows:
             layout.sliced.append(key)
 
     run_together(store.spark, (partial(write, key) for key in KEYS))
@@ -127,6 +130,17 @@ class History:
         found = self._buckets(key).join(keys, key, "semi")
         return stacked(restricted(self._loose(key), wanted, key), found)
 
+    def overflow(self, wanted: DataFrame, key: str) -> DataFrame:
+        """Stored rows that show which keys are large, of stored rows that name each key once.
+
+        A key has at most half a slice of rows in its bucket, so only the others need be looked at.
+        They include removed rows, and those of further keys if many are ``wanted``.
+        """
+        table, few = self._table, among_few(wanted.limit(MAX_PROBED_KEYS + 1), key)
+        parts = self._slices(key) + table.parts[1:] if self.layout else table.parts
+        rows = self._store.read_folders(parts + table.patches, table.columns)
+        return rows.dropna(subset=key) if few is None else rows.where(few)
+
     def of_volumes(self, volumes: DataFrame) -> DataFrame:
         """Like :meth:`matching` for stored rows that name each volume once, with their columns."""
         key = "volume_id"
@@ -204,23 +218,31 @@ def _pairs(*parts: DataFrame) -> DataFrame:
     return stacked(*parts).select("volume_id", "instance_id")
 
 
-def _size(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows, and about how many bytes they take in memory."""
+def _size(rows: DataFrame) -> tuple[int, int, int | None]:
+    """The number of rows, about how many bytes they take in memory, and their highest id."""
     texts = (f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")
     width = " + ".join([f"{8 * len(rows.columns)}L", *texts])
-    return tuple(rows.selectExpr("count(*)", f"coalesce(sum({width}), 0)").first())
+    return tuple(rows.selectExpr("count(*)", f"coalesce(sum({width}), 0)", "max(id)").first())
 
 
-def _by_size(rows: DataFrame, key: str, n_rows: int) -> list[DataFrame]:
-    """The rows of the small keys, and those of null and of keys with over half a slice of rows.
+def _large_keys(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The ``name`` and ``value`` of each key that is null or has over half a slice of rows.
 
     Slices grow with the table, which bounds the number of such keys. Rows are first counted by a
-    hash of their key, and keys are counted only in the bins that are full enough to hold one.
+    hash of each key, and keys are counted only in the bins that are full enough to hold one.
     """
     most = rows_per_slice(rows.sparkSession, n_rows) // 2
     bins = _BIN_MARGIN * n_rows // max(most, 1) + 1
-    binned = rows.selectExpr(key, f"IF({key} IS NULL, -1, pmod(xxhash64({key}), {bins})) AS bin")
-    full = binned.groupBy("bin").count().where(f"bin < 0 OR count > {most}")
-    sizes = binned.join(F.broadcast(full), "bin", "semi").groupBy(key).count()
-    keys = F.broadcast(written(sizes.where(f"{key} IS NULL OR count > {most}").select(key)))
+    named = ", ".join(f"'{key}', {key}" for key in KEYS)
+    keys = rows.selectExpr(f"stack({len(KEYS)}, {named}) AS (name, value)")
+    binned = keys.selectExpr("*", f"IF(value IS NULL, -1, pmod(xxhash64(value), {bins})) AS bin")
+    full = written(binned.groupBy("name", "bin").count().where(f"bin < 0 OR count > {most}"))
+    suspects = binned.join(F.broadcast(full.where("bin >= 0")), ["name", "bin"], "semi")
+    large = suspects.groupBy("name", "value").count().where(f"count > {most}")
+    return written(stacked(large, full.where("bin < 0")).select("name", "value"))
+
+
+def _by_size(rows: DataFrame, key: str, large_keys: DataFrame) -> list[DataFrame]:
+    """The rows of the small keys, and those of the :func:`_large_keys`."""
+    keys = F.broadcast(large_keys.where(f"name = '{key}'").selectExpr(f"value AS {key}"))
     return [lookup(rows, keys, key, how, nulls_match=True) for how in ("anti", "semi")]

@@ -283,6 +283,7 @@ class Change:
         self._folders: dict[DataFrame, str] = {}
         self._unwritten: dict[str, DataFrame] = {}
         self._figures: dict[str, Figures] = {}
+        self._highest_ids: dict[str, int] = {}
         if step is not None:
             self.advance(job, step)
         self.is_new = step is None or self.version.progress[job].version == self.version.number
@@ -384,6 +385,12 @@ class Change:
         """The :meth:`Store.used_ids` of the version that this change builds on."""
         return self.store.used_ids(name, self.base)
 
+    def note_highest_id(self, name: str, highest: int | None) -> None:
+        """Spare the commit a scan of a plain input table whose ids the job has all seen."""
+        table = self.base.table(name)
+        if table.highest_id is None and table == self.version.table(name):
+            self._highest_ids[name] = max(highest or 0, 0)
+
     def send(self, name: str, rows: DataFrame) -> None:
         """Release rows to an outbox once the version is committed."""
         self.version.outbox[name] = self._schedule("drafts", conformed(rows, COLUMNS[name]))
@@ -430,8 +437,10 @@ class Change:
             self.upsert(name, newest, table.key)
 
     def _carry_highest_id(self, name: str) -> None:
-        before = self.base.tables.get(name)
-        self.version.tables[name].highest_id = self.store.highest_id(before) if before else 0
+        before, highest = self.base.tables.get(name), self._highest_ids.get(name)
+        if highest is None:
+            highest = self.store.highest_id(before) if before else 0
+        self.version.tables[name].highest_id = highest
 
     def _take_stock(self, table: StoredTable) -> None:
         """Raise a table's highest id by its new folders, and leave out those that stayed empty."""
