@@ -123,19 +123,20 @@ class Nearest(Running):
 class OrderedGroups:
     """The groups of a table, each in ascending ``order``. Null keys form one group.
 
-    ``table`` is counted, and sampled if it is large, so it should be stored and unfiltered. The
-    rows that are later scanned may be any selection of it, joined to anything. ``order`` must tell
-    the scanned rows of a group apart. This numbers each volume's backups and finds the next one::
+    ``table`` is counted, unless ``n_rows`` is given, and sampled if it is large, so it should be
+    stored and unfiltered. The rows that are later scanned may be any selection of it, joined to
+    anything. ``order`` must tell the scanned rows of a group apart. This numbers each volume's
+    backups and finds the next one::
 
         volumes = OrderedGroups(history, "volume_id", "created_at", "id")
         following = Nearest("backup_id", backward=True, inclusive=False)
         volumes.scan(history, {"number": Total("1"), "next_id": following})
     """
 
-    def __init__(self, table: DataFrame, key: str, *order: str):
+    def __init__(self, table: DataFrame, key: str, *order: str, n_rows: int | None = None):
         self.key = key
         self.order = order
-        self.row_count = table.count()
+        self.row_count = table.count() if n_rows is None else n_rows
         self.slice_rows = rows_per_slice(table.sparkSession, self.row_count)
         self._place = f"struct({', '.join(order)})"
         self._cuts, self._most_cuts = self._choose_cuts(table)

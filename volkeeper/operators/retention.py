@@ -23,6 +23,7 @@ from volkeeper.operators.sieve import Sieve
 from volkeeper.schemas import IS_FULL
 from volkeeper.session import written
 from volkeeper.settings import Settings
+from volkeeper.sources.observed import Selection
 
 # Statuses in which the cloud deletes a backup without being forced to.
 _DELETABLE = "('available', 'error', 'error_restoring')"
@@ -98,8 +99,8 @@ def with_standing(
     )
 
 
-def with_pinned(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``pinned`` to the rows of a history, given :func:`with_standing`.
+def with_pinned(rows: DataFrame, history: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Add ``pinned`` to the rows of a history of ``n_rows``, given :func:`with_standing`.
 
     A row is pinned if a later row of its chain is unexpired and held by the cloud. Looking ahead
     from the row, that is so if such a row comes before the next full backup does.
@@ -107,27 +108,31 @@ def with_pinned(rows: DataFrame, history: DataFrame) -> DataFrame:
     needs_earlier = f"CASE WHEN {IS_FULL} THEN false WHEN held AND NOT expired THEN true END"
     pinned = {"pinned": Nearest(needs_earlier, backward=True, inclusive=False)}
     return (
-        OrderedGroups(history, "volume_id", "created_at", "id")
+        OrderedGroups(history, "volume_id", "created_at", "id", n_rows=n_rows)
         .scan(rows, pinned, joined=True)
         .withColumn("pinned", F.expr("pinned IS TRUE AND volume_id IS NOT NULL"))
     )
 
 
-def expired_with_pinned(rows: DataFrame, history: DataFrame, remote: DataFrame) -> DataFrame:
+def expired_with_pinned(
+    rows: DataFrame, history: DataFrame, remote: DataFrame, set_aside: Selection | None = None
+) -> DataFrame:
     """Of the :func:`aged` rows of a history the expired ones, with ``held`` and ``pinned``.
 
     Unexpired rows take part only for volumes that have an expired one, and only with the columns
     that their chains need. The listing meets just the backup ids of the stored ``history``, and a
-    whole row is shuffled by its backup only if the cloud may lack that.
+    whole row is shuffled by its backup only if the cloud may lack that. The expired rows are needed
+    three times, so a caller whose ``rows`` are a whole history should have ``set_aside`` those.
     """
-    expired = rows.where("expired")
+    expired = set_aside.rows if set_aside else rows.where("expired")
+    n_rows = set_aside.whole.rows if set_aside else None
     young = rows.where("NOT expired").drop("project_id", "instance_id", "cutoff")
     concerned = stacked(expired, restricted(young, expired, "volume_id"))
     lacking = written(history.select("backup_id").join(remote, "backup_id", "anti").distinct())
     sieve, marks = Sieve(lacking, "backup_id"), lacking.selectExpr("*", "false AS held")
     doubtful = lookup(sieve.caught(concerned), marks, "backup_id", nulls_match=True)
     in_cloud = stacked(doubtful, sieve.passed(concerned)).fillna({"held": True})
-    return with_pinned(in_cloud, history).where("expired")
+    return with_pinned(in_cloud, history, n_rows).where("expired")
 
 
 def with_action(rows: DataFrame, projects: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from volkeeper.settings import DEFAULT_NOW, DEFAULTS, Settings
 from volkeeper.sources.expiry_index import ExpiryIndex
 from volkeeper.sources.fleet import Tables, begin_job
 from volkeeper.sources.history import History
+from volkeeper.sources.observed import written_where
 from volkeeper.sources.store import Change
 
 # The seconds that the cloud is given for each expired backup.
@@ -199,14 +200,17 @@ def _ranked_actions(tables: Tables, settings: Settings, now: datetime) -> DataFr
 def _expired_actions(tables: Tables, cutoffs: DataFrame, default: datetime) -> DataFrame:
     """The action on each expired backup. Only chains with one leave the history's buckets."""
     history, remote = tables.keyed_history, tables.remote
+    unused = ("backup_completed", "updated_at")
     if history.layout:
         chains = history.per_volume(partial(retention.expiring_chains, default=default), cutoffs)
-        rows = stored = written(chains)
+        stored = written(chains)
         remote = Sieve(stored, "backup_id").caught(remote)
+        expired = retention.expired_with_pinned(stored.drop(*unused), stored, remote)
     else:
-        rows, stored = retention.aged(history.rows, cutoffs, default), history.rows
-    narrow = rows.drop("backup_completed", "updated_at")
-    expired = retention.expired_with_pinned(narrow, stored, remote)
+        rows = retention.aged(history.rows, cutoffs, default).drop(*unused)
+        set_aside = written_where(rows, "expired")
+        tables.note_highest_id(HISTORY, set_aside.whole.highest_id)
+        expired = retention.expired_with_pinned(rows, history.rows, remote, set_aside)
     return retention.with_action(expired, tables.projects)
 
 

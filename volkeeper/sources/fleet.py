@@ -98,6 +98,11 @@ class Tables:
         if (highest := self._change.figures(new_tasks).highest_id) is not None:
             self._change.advance(_HIGHEST_TASK_ID, highest)
 
+    def note_highest_id(self, table: str, highest: int | None) -> None:
+        """Tell the job's change, if it has one, the highest id among all rows of a table."""
+        if self._change:
+            self._change.note_highest_id(table, highest)
+
     @cached_property
     def active_queue(self) -> DataFrame:
         """The part of the queue that holds all open tasks."""

@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from volkeeper.session import written
+
 # The columns that number rows. Of several, the first in this order counts.
 _ID_COLUMNS = ("id", "request_id", "event_id")
 # Observed values travel as an event, which an overloaded Spark driver may drop.
@@ -25,6 +27,13 @@ class Figures(NamedTuple):
     highest_id: int | None = None
 
 
+class Selection(NamedTuple):
+    """Some stored rows of a table, and the figures of the whole table."""
+
+    rows: DataFrame
+    whole: Figures
+
+
 def id_column(columns: Mapping[str, str]) -> str | None:
     """The column that numbers the rows of a table with these names and types."""
     return next((name for name in _ID_COLUMNS if columns.get(name) == "bigint"), None)
@@ -37,8 +46,7 @@ def write_observed(
 
     The writing tasks work them out. Only if their report is lost is the folder read back.
     """
-    number, observation = id_column(dict(rows.dtypes)), Observation()
-    measures = ["count(1)", *(f"{end}({number})" for end in ("min", "max") if number)]
+    measures, observation = _measures(rows), Observation()
     watched = rows.observe(observation, *map(F.expr, measures))
     watched.write.options(**options or {}).parquet(path, partitionBy=by, compression=COMPRESSION)
     if _arrives(observation):
@@ -47,6 +55,19 @@ def write_observed(
     return Figures(*stored.selectExpr(*measures).first())
 
 
+def written_where(rows: DataFrame, condition: str) -> Selection:
+    """Store the rows that meet a condition, and take the figures of all rows in the same pass."""
+    measures, observation = _measures(rows), Observation()
+    chosen = written(rows.observe(observation, *map(F.expr, measures)).where(condition))
+    seen = observation.get.values() if _arrives(observation) else rows.selectExpr(*measures).first()
+    return Selection(chosen, Figures(*seen))
+
+
+def _measures(rows: DataFrame) -> list[str]:
+    number = id_column(dict(rows.dtypes))
+    return ["count(1)", *(f"{end}({number})" for end in ("min", "max") if number)]
+
+
 def _arrives(observation: Observation) -> bool:
     report, deadline = observation._jo.future(), time.monotonic() + PATIENCE_SECONDS
     while time.monotonic() < deadline:
